@@ -42,9 +42,11 @@ def cell_table(recommendations: DataFrame) -> DataFrame:
             THEN array_remove(split(text, ';'), '')
         WHEN text <> '' THEN array(text) END"""
     tool_order = f"int(array_position(array({listed(TOOL_PARAMETERS)}, tool), tool))"
+    tools = recommendations.selectExpr("recommendation_id", f"inline({evidence_tools('evidence')})")
     return (
-        recommendations.selectExpr("recommendation_id", f"inline({evidence_tools('evidence')})")
-        .selectExpr("recommendation_id", "tool", f"{tool_order} AS tool_order", "posexplode_outer(rows) AS (row_no, cells)")
+        tools.selectExpr("* EXCEPT (rows)", f"{tool_order} AS tool_order", "posexplode_outer(rows) AS (row_no, cells)")
+        .where("cells IS NULL OR size(cells) > 0")
         .selectExpr("* EXCEPT (cells)", "inline_outer(cells)")
-        .selectExpr("* EXCEPT (text, typed)", f"posexplode_outer({items}) AS (item_no, value)")
+        .selectExpr("* EXCEPT (text, typed)", f"posexplode_outer({items}) AS (place, value)")
+        .selectExpr("* EXCEPT (place, value)", "if(field IS NULL, NULL, coalesce(place, 0)) AS item_no", "value")
     )

@@ -72,8 +72,8 @@ def rejected_records(records: DataFrame) -> DataFrame:
         WHEN NOT {known_kind} THEN 'unknown_kind'
         WHEN kind = 'url_detail' AND url_detail.query_status IS DISTINCT FROM 'ok' THEN 'not_ok'
         ELSE 'no_indicator' END"""
-    judged = computed_once(parse_records(records), reason=reason)
-    return judged.where("reason IS NOT NULL").selectExpr("record_id", "pulled_at", "kind", "reason", "body")
+    checked = computed_once(parse_records(records), reason=reason)
+    return checked.where("reason IS NOT NULL").selectExpr("record_id", "pulled_at", "kind", "reason", "body")
 
 
 def _fields(kind: str) -> str:

@@ -55,8 +55,8 @@ def screen_rules(rules: DataFrame) -> DataFrame:
     """
     names = f"sort_array(array_distinct(transform({problems('steps')}, found -> found.problem)))"
     repaired = repair_plans(rules.selectExpr("*", "action_plan AS _draft"))
-    judged = computed_once(repaired, problems=f"if(beyond_repair, array('args_not_an_object'), {names})")
-    return judged.selectExpr(
+    checked = computed_once(repaired, problems=f"if(beyond_repair, array('args_not_an_object'), {names})")
+    return checked.selectExpr(
         "* EXCEPT (action_plan, _draft, steps, beyond_repair)",
         "if(size(problems) = 0, action_plan, _draft) AS action_plan",
         "size(problems) = 0 AS kept",

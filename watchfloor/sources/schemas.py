@@ -151,5 +151,6 @@ TABLES = {
     "redacted_recommendations": Table(
         f"{_RECOMMENDATION_FIELDS}, readable boolean, texts_masked int, scores_masked int", derived=True
     ),
+    "predicted_scenarios": Table("incident_id string, predicted_scenario string, confidence double", derived=True),
     "conversations": Table("conv_id bigint, turn bigint, role string, text string"),
 }

@@ -1,17 +1,20 @@
 """Build small tables and compare results."""
 
 import inspect
+import itertools
 import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from watchfloor import Warehouse
 from watchfloor.sources.schemas import TABLES
 
 
@@ -124,3 +127,22 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
 }
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+@contextmanager
+def stopping_at(method, table_name, after=0):
+    """Make the job stop just before it writes to a table, having let ``after`` such writes through."""
+    write = getattr(Warehouse, method)
+    attempts = itertools.count()
+
+    def interrupted(warehouse, name, *arguments, **options):
+        if name == table_name and next(attempts) >= after:
+            raise Stopped(f"stopped before writing to {name}")
+        return write(warehouse, name, *arguments, **options)
+
+    with mock.patch.object(Warehouse, method, interrupted):
+        yield

@@ -14,7 +14,7 @@ from watchfloor.cases.files import case_files
 from watchfloor.feed.exports import publish_feed, publish_urls
 from watchfloor.feed.merge import merge_feed
 from watchfloor.feed.statuses import upsert_url_statuses
-from watchfloor.foundation.catalog import inventory, publish_catalog
+from watchfloor.foundation.catalog import inventory, publish_catalog, tools_in_scope
 from watchfloor.foundation.job import build_foundation
 from watchfloor.foundation.tenants import Tenant
 from watchfloor.functions.sql import constant_table
@@ -71,8 +71,10 @@ def _foundation(warehouse: Warehouse, options: Options) -> None:
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
     """Bring the catalog up to date with the warehouse and run a statement."""
-    publish_catalog(warehouse, Tenant.of_user(warehouse.spark, options.user, options.prefix), options.policy)
-    warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
+    tenant = Tenant.of_user(warehouse.spark, options.user, options.prefix)
+    publish_catalog(warehouse, tenant, options.policy)
+    with tools_in_scope(warehouse.spark, tenant):
+        warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
 def _publish_feed(warehouse: Warehouse, options: Options) -> None:

@@ -1,5 +1,7 @@
 """Publish a warehouse in the Spark catalog, so that plain SQL gets its tables, masks, safe views and tools."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,17 @@ def publish_catalog(warehouse: Warehouse, tenant: Tenant, policy: Policy) -> Non
     create_tool_functions(spark, relations, tenant.namespace("tools"))
 
 
+@contextmanager
+def tools_in_scope(spark: SparkSession, tenant: Tenant) -> Iterator[None]:
+    """Make the tenant's tools callable. Spark finds a table function only in the current namespace."""
+    before = spark.catalog.currentDatabase()
+    spark.sql(f"USE {tenant.namespace('tools')}")
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def inventory(spark: SparkSession, tenant: Tenant) -> DataFrame:
     """Rows and null cells of every published table, unmasked, and the rows of every safe view."""
 

@@ -9,10 +9,10 @@ from watchfloor import GUEST
 from watchfloor.governance.masks import REDACTED
 from watchfloor.runbook.mining import scenario_plan
 from watchfloor.runbook.review import NoApprovedRules
+from watchfloor.triage import matching
 from watchfloor.triage.evidence import ROWS_SHOWN, full_evidence
 from watchfloor.triage.job import recover_stopped_run, run_triage
 from watchfloor.triage.loop import loop_state, reset_loop, run_closed_loop
-from watchfloor.triage.matching import match_incidents
 from watchfloor.triage.scoring import audit_recommendations
 from watchfloor.vocabulary import SCENARIOS
 
@@ -56,8 +56,9 @@ def assert_all_advised_once(warehouse):
     assert by_key(warehouse["incidents"].groupBy("status").count(), "status", "count") == {"triaged": 25, "uncovered": 1}
 
 
-@pytest.mark.parametrize("inline_tokens", [1000, 3], ids=["inline", "joined"])
-def test_matching_equals_exact_fractions(spark, inline_tokens):
+@pytest.mark.parametrize("inline_terms", [matching.INLINE_TERMS, 3], ids=["inline", "joined"])
+def test_matching_equals_exact_fractions(spark, monkeypatch, inline_terms):
+    monkeypatch.setattr(matching, "INLINE_TERMS", inline_terms)
     chance = random.Random(5)
     words = [f"<{letter}>" for letter in "abcdefg"]
     rules = {f"R{n}": (chance.sample(words, chance.randrange(5)), chance.choice([None, 0, 5])) for n in range(14)}
@@ -79,7 +80,7 @@ def test_matching_equals_exact_fractions(spark, inline_tokens):
     ]
     unapproved = {"rule_id": "A", "symptom_pattern": ",".join(words), "status": "proposed"}
     incidents = table(spark, "incidents", *({"incident_id": text, "narrative": text.upper()} for text in narratives))
-    matched = match_incidents(incidents, table(spark, "runbook_rules", *rule_rows, unapproved), inline_tokens)
+    matched = matching.match_incidents(incidents, table(spark, "runbook_rules", *rule_rows, unapproved))
     assert bag(matched.select("incident_id", "matched_rule_id", "score", "matched_tokens")) == bag(map(winner, narratives))
 
 
@@ -98,8 +99,8 @@ def test_a_run_advises_once_keeps_all_evidence_and_leaves_nothing_for_the_next(q
     assert evidence_of(queue, "I01")["get_account_risk"] == []
 
     *shown, pointer = evidence["blast_radius"]
-    assert (len(shown), pointer["more_rows"], pointer["argument"]) == (ROWS_SHOWN, 26 - ROWS_SHOWN, "hot.example")
-    reach = full_evidence(queue, "I00").where(f"tool = 'blast_radius' AND run_id = '{pointer['run_id']}'")
+    assert (len(shown), pointer["more_rows"]) == (ROWS_SHOWN, 26 - ROWS_SHOWN)
+    reach = full_evidence(queue, "I00").where(f"tool = 'blast_radius' AND call_id = '{pointer['call_id']}'")
     assert sorted(json.loads(row.output)["account_id"] for row in reach.collect()) == [f"A{n:02}" for n in range(26)]
     assert queue["tool_outputs"].count() == 26 + 1
     assert audit_recommendations(queue["triage_recommendations"], queue["runbook_rules"]).where("NOT passed").isEmpty()

@@ -64,7 +64,8 @@ def feed_indicators(records: DataFrame) -> DataFrame:
         "url_detail.url AS linked_url",
         "struct(kind = 'url_detail', record_id, place) AS precedence",
     )
-    return first_per_key(described, ["indicator_type", "indicator"], ["precedence"]).drop("precedence")
+    first = first_per_key(described, ["indicator", "indicator_type"], ["precedence"])
+    return first.selectExpr(*described.columns).drop("precedence")
 
 
 def typed_indicators(indicators: DataFrame, pull_date: date) -> DataFrame:

@@ -17,7 +17,7 @@ from watchfloor.models.replies import reply_object, with_decision
 from watchfloor.session import stage
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.tools.registry import TOOLS, tool_specs
-from watchfloor.triage.evidence import evidence_json, with_results
+from watchfloor.triage.evidence import call_id, evidence_json, with_results
 from watchfloor.triage.job import as_recommendations, record_tool_outputs
 from watchfloor.vocabulary import AGENT, PLAYS
 
@@ -87,7 +87,7 @@ def _answer_calls(warehouse: Warehouse, asking: DataFrame, run_id: str) -> DataF
     result = f"""if(call.tool IN ({listed(TOOLS)}), result, '[{{"error":"there is no such tool"}}]')"""
     finding = f"struct(call.tool, call.argument, {result} AS result) AS finding"
     answers = (
-        with_results(calls, outputs)
+        with_results(calls.selectExpr("*", f"{call_id('call.tool', 'call.argument')} AS call_id"), outputs)
         .groupBy("incident_id")
         .agg(F.expr(f"sort_array(collect_list(struct(place, {finding}))).finding AS answers"))
     )

@@ -1,16 +1,15 @@
 """Joins from many rows to one, shaped so that adaptive execution can split a hot key."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.functions.sql import constant_table, listed
 from watchfloor.operators.reduce import first_per_key
 
-# What to look up: one value, or a DataFrame whose first column holds any number of them.
-Keys = str | DataFrame
+# What to look up: one value, a short list, or a DataFrame whose first column holds any number of them.
+Keys = str | Sequence[str | None] | DataFrame
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,22 +34,23 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how:
     return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def distinct_keys(keys: DataFrame, name: str) -> DataFrame:
-    """The distinct values in the first column of ``keys``, as the column ``name``."""
-    return keys.selectExpr(f"`{keys.columns[0]}` AS {name}").distinct()
+def distinct_keys(spark: SparkSession, keys: Keys, name: str) -> DataFrame:
+    """The distinct ``keys`` as a table with the one column ``name``."""
+    if isinstance(keys, DataFrame):
+        return keys.selectExpr(f"`{keys.columns[0]}` AS {name}").distinct()
+    return constant_table(spark, [{name: key} for key in _literal_keys(keys)], f"{name} string")
 
 
 def restrict(rows: DataFrame, column: str, keys: Keys | None) -> DataFrame:
     """The rows whose ``column`` is among ``keys``; all of them for ``None``.
 
-    A single key becomes a filter that reaches the scan. For a table of keys that is small enough to
-    broadcast, Catalyst moves the semi join below any aggregation that produced ``rows``.
+    Literal keys become a filter that reaches the scan. A table of keys is joined.
     """
     if keys is None:
         return rows
-    if isinstance(keys, str):
-        return rows.where(F.col(column) == F.lit(keys))
-    return lookup(rows, distinct_keys(keys, column), [column], "left_semi")
+    if isinstance(keys, DataFrame):
+        return lookup(rows, distinct_keys(rows.sparkSession, keys, column), [column], "left_semi")
+    return rows.where(_among(column, keys))
 
 
 def index_by_any(
@@ -60,7 +60,16 @@ def index_by_any(
 
     Joining to this index replaces ``a = key OR b = key``, which Spark could only run as a nested loop.
     """
-    if isinstance(keys, str):
-        rows = rows.where(reduce(or_, (F.col(column) == F.lit(keys) for column in columns)))
-    entries = rows.selectExpr("*", f"explode(array_distinct(array({', '.join(columns)}))) AS {name}")
-    return restrict(first_per_key(entries.where(f"{name} IS NOT NULL"), [name], order), name, keys)
+    if isinstance(keys, Sequence):
+        rows = rows.where(" OR ".join(_among(column, keys) for column in columns))
+    entries = rows.selectExpr("*", f"explode(array({', '.join(columns)})) AS {name}").where(f"{name} IS NOT NULL")
+    return restrict(first_per_key(entries, [name], order), name, keys)
+
+
+def _literal_keys(keys: str | Sequence[str | None]) -> list[str | None]:
+    return [keys] if isinstance(keys, str) else list(dict.fromkeys(keys))
+
+
+def _among(column: str, keys: str | Sequence[str | None]) -> str:
+    values = listed(key for key in _literal_keys(keys) if key is not None)
+    return f"{column} IN ({values})" if values else "false"

@@ -143,10 +143,12 @@ TABLES = {
         "run_id string, decided_at timestamp, incident_id string, created_at timestamp, narrative string, "
         "account_id string, indicator_value string, matched_rule_id string, scenario_hint string, score double, "
         "matched_tokens array<string>, status string, recommended_play string, rationale string, "
-        "calls array<struct<tool string, argument string>>",
+        "calls array<struct<tool string, argument string, call_id string>>",
         derived=True,
     ),
-    "tool_outputs": Table("run_id string, tool string, argument string, rank bigint, output string", derived=True),
+    "tool_outputs": Table(
+        "run_id string, call_id string, tool string, argument string, rank bigint, output string", derived=True
+    ),
     "triage_recommendations": Table(_RECOMMENDATION_FIELDS, derived=True),
     "redacted_recommendations": Table(
         f"{_RECOMMENDATION_FIELDS}, readable boolean, texts_masked int, scores_masked int", derived=True

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import constant_table, exprs
+from watchfloor.functions.sql import exprs
 from watchfloor.operators.joins import Keys, distinct_keys, index_by_any, lookup, restrict
 from watchfloor.sources.warehouse import Tables
 from watchfloor.tools.accounts import latest_scores
@@ -26,10 +26,7 @@ def enrich_indicator(tables: Tables, artifacts: Keys) -> DataFrame:
     """The feed's verdict on each artifact: exactly one row each, 'ok' if it is known and else 'no_results'."""
     intel = tables["indicator_intel"]
     verdict = ("threat", "url_status", "tags", "family")
-    if isinstance(artifacts, str):
-        asked = constant_table(intel.sparkSession, [{"artifact": artifacts}], "artifact string")
-    else:
-        asked = distinct_keys(artifacts, "artifact")
+    asked = distinct_keys(intel.sparkSession, artifacts, "artifact")
     return asked.join(verdicts_by_artifact(intel, *verdict, artifacts=artifacts), "artifact", "left").selectExpr(
         "artifact AS indicator", "if(indicator_id IS NULL, 'no_results', 'ok') AS query_status", *verdict, "indicator_id"
     )

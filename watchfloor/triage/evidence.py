@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import constant_table
-from watchfloor.operators.joins import lookup
+from watchfloor.operators.joins import Keys, lookup, restrict
 from watchfloor.sources.files import TIMESTAMP_FORMAT
 from watchfloor.sources.warehouse import Tables
 from watchfloor.tools.registry import TOOLS
@@ -20,52 +20,66 @@ from watchfloor.tools.registry import TOOLS
 # How many rows of one tool's output are repeated inside a recommendation.
 ROWS_SHOWN = 10
 
+# The arguments of a batch with at most this many calls become filters on the scans, in place of joins.
+FILTERED_CALLS = 200
+
 _JSON = f"""map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', "{TIMESTAMP_FORMAT}")"""
 
 
-def run_tools(tables: Tables, calls: DataFrame) -> DataFrame:
+def call_id(tool: str, argument: str) -> str:
+    """The id that all equal calls of the run in the column ``run_id`` share, and their output rows with them."""
+    return f"left(sha2(concat_ws('/', run_id, {tool}, {argument}), 256), 32)"
+
+
+def run_tools(tables: Tables, calls: DataFrame, run_id: str) -> DataFrame:
     """Answer all ``(tool, argument)`` calls: one row per output row, as JSON, with its ``rank`` in the output.
 
     ``calls`` is read once per tool, so pass rows that are stored or pinned.
     """
-    used = {row.tool for row in calls.where(F.col("tool").isin(*TOOLS)).select("tool").distinct().collect()}
-    outputs = [
-        tool.run(tables, calls.where(f"tool = '{name}'").select("argument")).selectExpr(
-            f"'{name}'", tool.key, tool.rank, f"to_json(struct({', '.join(tool.outputs)}), {_JSON})"
-        )
-        for name, tool in TOOLS.items()
-        if name in used
-    ]
-    columns = "tool string, argument string, rank bigint, output string"
-    return reduce(DataFrame.union, outputs, constant_table(calls.sparkSession, [], columns))
+    outputs = []
+    for name, arguments in _arguments(calls).items():
+        tool = TOOLS[name]
+        as_json = f"to_json(struct({', '.join(tool.outputs)}), {_JSON})"
+        outputs.append(tool.run(tables, arguments).selectExpr(f"'{name}'", tool.key, tool.rank, as_json))
+    none = constant_table(calls.sparkSession, [], "tool string, argument string, rank bigint, output string")
+    combined = reduce(DataFrame.union, outputs, none).withColumn("run_id", F.lit(run_id))
+    return combined.selectExpr("*", f"{call_id('tool', 'argument')} AS call_id")
+
+
+def _arguments(calls: DataFrame) -> dict[str, Keys]:
+    """The arguments of each tool that is called at all."""
+    calls = restrict(calls, "tool", list(TOOLS)).select("tool", "argument")
+    counts = dict(calls.groupBy("tool").count().collect())
+    if sum(counts.values()) > FILTERED_CALLS:
+        return {name: calls.where(f"tool = '{name}'").drop("tool") for name in sorted(counts)}
+    few = calls.collect()
+    return {name: [call.argument for call in few if call.tool == name] for name in sorted(counts)}
 
 
 def output_sizes(outputs: DataFrame) -> DataFrame:
-    """``(run_id, call, row_count)`` of the calls that returned anything. In a struct, a null argument joins too."""
-    return outputs.groupBy("run_id", F.expr("struct(tool, argument) AS call")).agg(F.expr("count(*) AS row_count"))
+    """``(call_id, row_count)`` of the calls that returned anything."""
+    return outputs.groupBy("call_id").agg(F.expr("count(*) AS row_count"))
 
 
 def with_results(calls: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Add to each ``(run_id, call)`` its ``result``: a JSON list of rows from the stored ``outputs``.
+    """Add to each ``call_id`` its ``result``: a JSON list of rows from the stored ``outputs``.
 
-    A list that had to be shortened ends in ``{"more_rows": ..., "run_id": ..., "argument": ...}``, which
-    names the rows of ``tool_outputs`` that hold the whole output.
+    A list that had to be shortened ends in ``{"more_rows": ..., "call_id": ...}``, which names the rows of
+    ``tool_outputs`` that hold the whole output.
     """
     # Spark applies this rank filter in every task before the shuffle, so a huge output arrives trimmed.
     leading = (
-        outputs.selectExpr("struct(tool, argument) AS call", "run_id", "rank", "output")
-        .selectExpr("*", "row_number() OVER (PARTITION BY run_id, call ORDER BY rank, output) AS place")
+        outputs.selectExpr("call_id", "output", "row_number() OVER (PARTITION BY call_id ORDER BY rank, output) AS place")
         .where(f"place <= {ROWS_SHOWN}")
-        .groupBy("run_id", "call")
+        .groupBy("call_id")
         .agg(F.expr("sort_array(collect_list(struct(place, output))).output AS shown"))
     )
-    rest = f"to_json(struct(row_count - {ROWS_SHOWN} AS more_rows, run_id, call.argument))"
-    results = leading.join(output_sizes(outputs), ["run_id", "call"]).selectExpr(
-        "run_id",
-        "call",
-        f"concat('[', concat_ws(',', shown, if(row_count > {ROWS_SHOWN}, {rest}, NULL)), ']') AS result",
+    long_outputs = output_sizes(outputs).where(f"row_count > {ROWS_SHOWN}")
+    pointers = long_outputs.selectExpr("call_id", f"to_json(struct(row_count - {ROWS_SHOWN} AS more_rows, call_id)) AS rest")
+    results = leading.join(pointers, "call_id", "left").selectExpr(
+        "call_id", "concat('[', concat_ws(',', shown, rest), ']') AS result"
     )
-    return lookup(calls, results, ["run_id", "call"]).fillna("[]", ["result"])
+    return lookup(calls, results, ["call_id"]).fillna("[]", ["result"])
 
 
 def evidence_json(results: str) -> str:
@@ -75,8 +89,6 @@ def evidence_json(results: str) -> str:
 
 
 def full_evidence(tables: Tables, incident_id: str) -> DataFrame:
-    """Every row that the tools returned for an incident: ``(run_id, tool, argument, rank, output)``."""
-    decisions = tables["match_audit"].where(F.col("incident_id") == F.lit(incident_id))
-    calls = decisions.selectExpr("run_id", "explode(calls) AS call").distinct()
-    outputs = tables["tool_outputs"].selectExpr("*", "struct(tool, argument) AS call")
-    return lookup(outputs, calls, ["run_id", "call"], "left_semi").drop("call")
+    """Every row that the tools of its plan returned for an incident, as rows of ``tool_outputs``."""
+    calls = restrict(tables["match_audit"], "incident_id", incident_id).selectExpr("explode(calls.call_id) AS call_id")
+    return restrict(tables["tool_outputs"], "call_id", calls)

@@ -11,7 +11,7 @@ from watchfloor.operators.joins import lookup
 from watchfloor.plans.binding import bound, plan_outlines
 from watchfloor.runbook.review import approved_rules, require_approved_rules
 from watchfloor.sources.warehouse import Tables, Warehouse, new_batch_name
-from watchfloor.triage.evidence import evidence_json, output_sizes, run_tools, with_results
+from watchfloor.triage.evidence import call_id, evidence_json, output_sizes, run_tools, with_results
 from watchfloor.triage.matching import match_incidents, new_incidents
 from watchfloor.vocabulary import NO_RULE
 
@@ -51,12 +51,12 @@ class TriageRecord:
 
     def tool_calls(self) -> DataFrame:
         """Each incident's tool calls, with the number of rows that came back."""
-        return self._sized_calls("explode").selectExpr("incident_id", "call.*", "coalesce(row_count, 0) AS row_count")
+        return self._sized_calls("inline").selectExpr("incident_id", "tool", "argument", "row_count")
 
     def outcomes(self, *extra_columns: str) -> DataFrame:
         """What became of each incident, and how many rows of evidence stand behind it."""
-        calls = self._sized_calls("explode_outer")
-        return calls.groupBy(*OUTCOME_COLUMNS, *extra_columns).agg(F.expr("coalesce(sum(row_count), 0) AS evidence_rows"))
+        calls = self._sized_calls("inline_outer")
+        return calls.groupBy(*OUTCOME_COLUMNS, *extra_columns).agg(F.expr("sum(row_count) AS evidence_rows"))
 
     def summary(self) -> Summary:
         counts = self.decisions.selectExpr("count_if(status = 'triaged')", "count_if(status = 'uncovered')").first()
@@ -66,8 +66,8 @@ class TriageRecord:
         return Summary(*counts, samples.take(REPORTED_SAMPLES))
 
     def _sized_calls(self, generator: str) -> DataFrame:
-        calls = self.decisions.selectExpr("*", f"{generator}(calls) AS call")
-        return lookup(calls, output_sizes(self.outputs), ["run_id", "call"])
+        calls = self.decisions.selectExpr("*", f"{generator}(calls)")
+        return lookup(calls, output_sizes(self.outputs), ["call_id"]).fillna(0, ["row_count"])
 
 
 def run_triage(warehouse: Warehouse, limit: int | None = None, router: Router = match_incidents) -> TriageRecord:
@@ -113,29 +113,29 @@ def record_decisions(
     warehouse: Warehouse, incidents: DataFrame, rules: DataFrame, run_id: str, router: Router = match_incidents
 ) -> DataFrame:
     """Route the incidents and append each decision, with the narrative it rests on, to ``match_audit``."""
-    decisions = decide(router(incidents, rules), approved_rules(rules))
-    stamp = {"run_id": F.lit(run_id), "decided_at": F.current_timestamp()}
-    return warehouse.append("match_audit", decisions.withColumns(stamp), run_id)
+    matches = router(incidents, rules).withColumns({"run_id": F.lit(run_id), "decided_at": F.current_timestamp()})
+    return warehouse.append("match_audit", _decide(matches, approved_rules(rules)), run_id)
 
 
 def record_tool_outputs(warehouse: Warehouse, tables: Tables, calls: DataFrame, run_id: str) -> DataFrame:
     """Answer the ``(tool, argument)`` calls and append every output row to ``tool_outputs``."""
-    return warehouse.append("tool_outputs", run_tools(tables, calls).withColumn("run_id", F.lit(run_id)), run_id)
+    return warehouse.append("tool_outputs", run_tools(tables, calls, run_id), run_id)
 
 
-def decide(matches: DataFrame, rules: DataFrame) -> DataFrame:
+def _decide(matches: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each matched incident's new ``status``, its rule's play and rationale, and its bound tool ``calls``.
 
     A match makes an incident 'triaged' even if the rule's plan recommends nothing.
     """
     plans = plan_outlines(rules).selectExpr("rule_id AS matched_rule_id", "play", "decision_rationale", "calls")
-    bound_calls = f"transform(calls, call -> struct(call.tool AS tool, {bound('call.argument')} AS argument))"
+    argument = bound("call.argument")
+    bound_call = f"struct(call.tool, {argument} AS argument, {call_id('call.tool', argument)} AS call_id)"
     return lookup(matches, plans, ["matched_rule_id"]).selectExpr(
         *matches.columns,
         f"if(matched_rule_id = '{NO_RULE}', 'uncovered', 'triaged') AS status",
         "if(play <> '', play, NULL) AS recommended_play",
         "if(play <> '', coalesce(decision_rationale, ''), NULL) AS rationale",
-        f"{bound_calls} AS calls",
+        f"transform(calls, call -> {bound_call}) AS calls",
     )
 
 
@@ -154,7 +154,7 @@ def _with_evidence(decisions: DataFrame, outputs: DataFrame) -> DataFrame:
     calls = decisions.selectExpr("run_id", *OUTCOME_COLUMNS, "posexplode_outer(calls) AS (place, call)")
     results = "sort_array(collect_list(struct(place, call.tool, result)))"  # at most one per tool
     return (
-        with_results(calls, outputs)
-        .groupBy("run_id", *OUTCOME_COLUMNS)
+        with_results(calls.selectExpr("*", "call.call_id"), outputs)
+        .groupBy(*OUTCOME_COLUMNS, "run_id")
         .agg(F.expr(f"{evidence_json(results)} AS evidence"))
     )

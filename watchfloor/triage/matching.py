@@ -5,19 +5,23 @@ that token, so a symptom peculiar to one rule outweighs a common one. Among equa
 wins, and then the smaller id.
 """
 
+import math
 from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import computed_once, constant, exprs
+from watchfloor.functions.sql import constant, exprs, listed, quoted
 from watchfloor.functions.text import folded, pattern_tokens
-from watchfloor.operators.mentions import INLINE_TOKENS, with_mentions
+from watchfloor.operators.joins import lookup
+from watchfloor.operators.mentions import with_mentions
 from watchfloor.operators.reduce import first_per_key
 from watchfloor.runbook.review import approved_rules
+from watchfloor.session import stage
 from watchfloor.vocabulary import NO_RULE
 
-_RULEBOOK = "array<struct<rule_id string, scenario_hint string, terms array<struct<token string, share double>>>>"
+# A runbook with up to this many (rule, token) pairs is written into the plan, with one bit per token.
+INLINE_TERMS = 63
 
 
 def new_incidents(incidents: DataFrame) -> DataFrame:
@@ -25,65 +29,72 @@ def new_incidents(incidents: DataFrame) -> DataFrame:
     return incidents.where("status = 'new'").drop("status", "scenario_label")
 
 
-def match_incidents(incidents: DataFrame, rules: DataFrame, inline_tokens: int = INLINE_TOKENS) -> DataFrame:
+def match_incidents(incidents: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``matched_rule_id``, ``scenario_hint``, ``score`` and ``matched_tokens`` to each incident.
 
-    A runbook of up to ``inline_tokens`` tokens becomes a literal of the plan, so matching is one pass
+    A runbook of the usual size becomes plain column expressions, so matching is one code-generated pass
     without a shuffle. A larger one is joined, with the same result.
     """
     terms = approved_rules(rules).selectExpr(
         "rule_id", "scenario_hint", "evidence_count", f"explode({pattern_tokens('symptom_pattern')}) AS token"
     )
-    few = terms.limit(inline_tokens + 1).collect()
-    if len(few) <= inline_tokens:
-        matched = _match_inline(incidents, few)
-    else:
-        matched = _match_by_join(incidents, terms, inline_tokens)
-    return matched.selectExpr(
+    few = terms.take(INLINE_TERMS + 1)
+    matches = _match_inline(incidents, few) if 0 < len(few) <= INLINE_TERMS else _match_by_join(incidents, terms)
+    return matches.selectExpr(
         *incidents.columns,
         f"coalesce(rule_id, '{NO_RULE}') AS matched_rule_id",
         "scenario_hint",
-        f"coalesce({_score('found')}, 0) AS score",
-        "coalesce(found.token, array()) AS matched_tokens",
+        "coalesce(score, 0) AS score",
+        "coalesce(matched_tokens, array()) AS matched_tokens",
     )
 
 
-def _score(terms: str) -> str:
-    return f"aggregate({terms}, 0D, (total, term) -> total + term.share)"
-
-
-def _comparable(score: str) -> str:
-    """A score without its floating-point dust, so that 1/2 + 1/3 + 1/6 ties with 1."""
-    return f"rint({score} * 1e10)"
-
-
 def _match_inline(incidents: DataFrame, terms: list[Row]) -> DataFrame:
     holders = Counter(term.token for term in terms)
-    by_rule = defaultdict(list)
-    for term in sorted(terms, key=lambda t: (t.evidence_count is None, -(t.evidence_count or 0), t.rule_id, t.token)):
-        by_rule[term.rule_id, term.scenario_hint].append({"token": term.token, "share": 1 / holders[term.token]})
-    rulebook = [{"rule_id": rule, "scenario_hint": hint, "terms": shares} for (rule, hint), shares in by_rule.items()]
-
-    def found(rule: str) -> str:
-        return f"filter({rule}.terms, term -> contains(_text, term.token))"
-
-    texts = computed_once(incidents, _text=folded("narrative")).withColumn("_rules", constant(rulebook, _RULEBOOK))
-    scored = computed_once(texts, _scores=f"transform(_rules, rule -> {_comparable(_score(found('rule')))})")
-    # The rulebook is in tie-break order, so the first of the best scores is the winner.
-    best = "if(array_max(_scores) > 0, _rules[int(array_position(_scores, array_max(_scores))) - 1], NULL)"
-    return scored.selectExpr("*", f"{best} AS _best").selectExpr(
-        *incidents.columns, "_best.rule_id", "_best.scenario_hint", f"{found('_best')} AS found"
+    bits = {token: bit for bit, token in enumerate(sorted(holders))}
+    scale = math.lcm(*holders.values())  # makes every share a whole number, so that ties are exact
+    tokens_of = defaultdict(list)
+    for term in sorted(terms, key=lambda t: (t.evidence_count is None, -(t.evidence_count or 0), t.rule_id), reverse=True):
+        tokens_of[term.rule_id, term.scenario_hint].append(term.token)
+
+    # Each rule bids its score, with its rank in the tie-break as the last digit. The top rank stands for
+    # "no rule", whose score of 0 thus beats every other 0.
+    ranks = len(tokens_of) + 1
+    bids, by_rank = [str(ranks - 1)], []
+    for rank, ((rule_id, hint), tokens) in enumerate(tokens_of.items()):
+        score = " + ".join(f"(shiftright(_seen, {bits[token]}) & 1) * {scale // holders[token]}" for token in tokens)
+        bids.append(f"({score}) * {ranks} + {rank}")
+        by_rank.append({"rule_id": rule_id, "scenario_hint": hint, "own": sum(1 << bits[token] for token in tokens)})
+
+    seen = " + ".join(f"if(contains(_text, {quoted(token)}), {1 << bit}L, 0)" for token, bit in bits.items())
+    rulebook = constant(by_rank, "array<struct<rule_id string, scenario_hint string, own bigint>>")
+    return (
+        incidents.selectExpr("*", f"{folded('narrative')} AS _text")
+        .selectExpr("*", f"{seen} AS _seen")
+        .selectExpr("*", f"greatest({', '.join(bids)}) AS _bid")
+        .withColumn("_winner", F.get(rulebook, F.expr(f"int(_bid % {ranks})")))
+        .selectExpr(
+            *incidents.columns,
+            "_winner.rule_id",
+            "_winner.scenario_hint",
+            f"(_bid DIV {ranks}) / {scale} AS score",
+            f"filter(array({listed(bits)}), (token, bit) -> getbit(_seen & _winner.own, bit) = 1) AS matched_tokens",
+        )
     )
 
 
-def _match_by_join(incidents: DataFrame, terms: DataFrame, inline_tokens: int) -> DataFrame:
-    shares = terms.join(terms.groupBy("token").agg(F.expr("1 / count(*) AS share")), "token")
-    mentions = with_mentions(incidents, "incident_id", folded("narrative"), terms, inline_tokens)
+def _match_by_join(incidents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Find the winner once per distinct set of mentioned tokens, so that rules never meet single incidents."""
+    searched = stage(with_mentions(incidents, "incident_id", folded("narrative"), terms))
+    shares = lookup(terms, terms.groupBy("token").agg(F.expr("1 / count(*) AS share")), ["token"])
     candidates = (
-        mentions.selectExpr("incident_id", "explode(mentions) AS token")
+        searched.select("mentions")
+        .distinct()
+        .selectExpr("mentions", "explode(mentions) AS token")
         .join(shares, "token")
-        .groupBy("incident_id", "rule_id", "scenario_hint", "evidence_count")
-        .agg(*exprs("sort_array(collect_list(struct(token, share))) AS found"))
+        .groupBy("mentions", "rule_id", "scenario_hint", "evidence_count")
+        .agg(*exprs("sum(share) AS score", "sort_array(collect_list(token)) AS matched_tokens"))
     )
-    order = [f"-{_comparable(_score('found'))}", "evidence_count IS NULL", "-bigint(evidence_count)", "rule_id"]
-    return incidents.join(first_per_key(candidates, ["incident_id"], order), "incident_id", "left")
+    # Without its floating-point dust, 1/2 + 1/3 + 1/6 ties with 1.
+    order = ["-rint(score * 1e12)", "evidence_count IS NULL", "-bigint(evidence_count)", "rule_id"]
+    return lookup(searched, first_per_key(candidates, ["mentions"], order), ["mentions"])

@@ -26,7 +26,16 @@ REQUIRED = {
 }
 REDELIVERED = ("risk_signals", "account_risk_scores", "account_actions", "conversations")
 
-TEXTS = ["", " ", " padded\t", 'a "quote", a comma', "two\nlines\r\nor\rthree", "back\\slash\\", "#1 o'clock", "Ünï 😀 ｚ"]
+TEXTS = [
+    "",
+    " ",
+    " padded\t",
+    'a "quote", a comma',
+    "two\nlines\r\nor\rthree",
+    "back\\slash\\",
+    "#1 o'clock",
+    "Ünï 😀 ｚ",
+]
 NUMBERS = [float("nan"), float("inf"), float("-inf"), 0.8, -3.5]
 
 BODIES = [
@@ -36,7 +45,10 @@ BODIES = [
     ("url", '{"url": "http://one.example/"}{"url": "http://two.example/"}'),
     ("url", ' {"id": 7, "url": "http://typed.example/", "host": "010.001.000.255", "larted": true, "tags": 5}\n'),
     ("url", '{"url": "http://tags.example/", "host": "1.2.3.256", "tags": [null, "", "MIRAI", "mozi", "MIRAI"]}'),
-    ("url", '{"url": "http://lone.example/", "host": "1.2.3.4\\n", "tags": "[\\"Mozi\\"]", "date_added": "2026-02-30"}'),
+    (
+        "url",
+        '{"url": "http://lone.example/", "host": "1.2.3.4\\n", "tags": "[\\"Mozi\\"]", "date_added": "2026-02-30"}',
+    ),
     ("url", '{"url": "", "host": "only-host.example", "date_added": " 2026-03-04T05"}'),
     ("url", "{}"),
     ("url", "null"),
@@ -58,7 +70,10 @@ PLANS = [
     '[{"action": "blast_radius", "args": {"indicator": "$incident.indicator_value"}}] and more',
     '["{\\"action\\": \\"blast_radius\\"}", null, 7, [], {}]',
     '[{"action": 5, "when": 5}, {"action": "get_account_risk", "args": "{}", "when": ""}]',
-    *(f'[{{"action": "pivot_indicator", "args": {blank}}}]' for blank in ("null", "false", "0", '""', "[]", '"0"', "true")),
+    *(
+        f'[{{"action": "pivot_indicator", "args": {blank}}}]'
+        for blank in ("null", "false", "0", '""', "[]", '"0"', "true")
+    ),
     '[{"action": "get_account_actions", "args": {"account_id": "$incident.account_id", "indicator": 1, "a-b": 1.5, '
     '"a": {"z": [1, null], "b": true}, "n": null, "s": "null", "q": "it\'s \\"$\\" é", "r": "$incident.narrative"}}, '
     '{"action": "enrich_indicator"}, {"action": "recommend_action", "args": {"play": "", "rationale": "unused"}}]',
@@ -134,14 +149,18 @@ def _extra_rows(name, template):
             for n, plan in enumerate(PLANS)
         ]
     elif name == "incidents":
-        extras = [{"incident_id": f"INC-x{n}", "status": "new", "narrative": f"ODD PLAN-{n}."} for n in range(len(PLANS))]
+        extras = [
+            {"incident_id": f"INC-x{n}", "status": "new", "narrative": f"ODD PLAN-{n}."} for n in range(len(PLANS))
+        ]
     elif name == "triage_recommendations":
         extras = [
             {"recommendation_id": f"REC-x{n}", "incident_id": f"INC-y{n}", "evidence": evidence}
             for n, evidence in enumerate(EVIDENCE)
         ]
     elif name == "indicators":
-        extras = [{"indicator_id": odd} for odd in ("IOC-999990", "IOC-", "IOC-99999999x", "ioc-88888888", "IOC-77777777\n")]
+        extras = [
+            {"indicator_id": odd} for odd in ("IOC-999990", "IOC-", "IOC-99999999x", "ioc-88888888", "IOC-77777777\n")
+        ]
     else:
         extras = []
     return [{**template, **extra} for extra in extras]

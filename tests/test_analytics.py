@@ -20,7 +20,9 @@ def test_the_signal_window_is_open_at_its_start_and_closed_at_its_end(spark):
         {"incident_id": key, "account_id": account, "created_at": time}
         for key, account, time in (("edge", "A", at(2)), ("later", "A", at(9)), ("nobody", None, at(2)))
     ]
-    found = timelines.preceding_signals(table(spark, "incidents", *incidents), table(spark, "risk_signals", *signals * 2), 24)
+    found = timelines.preceding_signals(
+        table(spark, "incidents", *incidents), table(spark, "risk_signals", *signals * 2), 24
+    )
     assert by_key(found, "incident_id", "signals", "strong_signals", "last_signal_at") == {
         "edge": (3, 1, at(2)),
         "later": (0, 0, None),
@@ -29,12 +31,21 @@ def test_the_signal_window_is_open_at_its_start_and_closed_at_its_end(spark):
 
 
 def test_a_follow_up_counts_from_the_same_instant_to_the_last_of_the_window(spark):
-    advised = {"same": at(8), "after": at(8) + TICK, "last": at(1), "early": at(1) - TICK, "floor": at(8) - 999_999 * TICK}
+    advised = {
+        "same": at(8),
+        "after": at(8) + TICK,
+        "last": at(1),
+        "early": at(1) - TICK,
+        "floor": at(8) - 999_999 * TICK,
+    }
     recommendations = [
         {"recommendation_id": key, "account_id": "A", "recommended_play": "p", "recommended_at": time}
         for key, time in {**advised, "never": None}.items()
     ]
-    actions = [{"action_id": key, "account_id": "A", "action_type": play, "taken_at": at(8)} for key, play in ("2p", "1p", "0q")]
+    actions = [
+        {"action_id": key, "account_id": "A", "action_type": play, "taken_at": at(8)}
+        for key, play in ("2p", "1p", "0q")
+    ]
     found = timelines.follow_ups(
         table(spark, "triage_recommendations", *recommendations), table(spark, "account_actions", *actions), 168
     )
@@ -50,7 +61,9 @@ def test_a_value_in_a_thousand_campaigns_counts_for_each(spark):
     campaigns = [{"campaign_id": f"C{n}"} for n in range(1000)]
     indicators = [{"indicator_value": "shared", **campaign} for campaign in campaigns[1:]] * 2
     indicators.append({"indicator_value": "own", "campaign_id": "C1"})
-    incidents = [{"indicator_value": value, "account_id": account} for value in ("shared", "own") for account in ("A", value)]
+    incidents = [
+        {"indicator_value": value, "account_id": account} for value in ("shared", "own") for account in ("A", value)
+    ]
     reach = campaign_reach(tables_of(spark, campaigns=campaigns, indicators=indicators, incidents=incidents))
     expected = {**{f"C{n}": (1, 2, 2) for n in range(1000)}, "C0": (0, 0, 0), "C1": (2, 4, 3)}
     assert by_key(reach, "campaign_id", "indicator_values", "incidents", "accounts") == expected
@@ -67,7 +80,9 @@ def test_estimated_reach_is_close_to_the_exact_count(spark, request, tables):
 
 def test_estimated_reach_counts_an_account_once_over_all_months(spark):
     incidents = spark.range(150_000).selectExpr(
-        "'hot' AS indicator_value", "string(id DIV 3) AS account_id", "timestamp_seconds(id % 3 * 3000000) AS created_at"
+        "'hot' AS indicator_value",
+        "string(id DIV 3) AS account_id",
+        "timestamp_seconds(id % 3 * 3000000) AS created_at",
     )
     estimates = estimated_reach(incidents).collect()
     assert len(estimates) == 4 and all(row.approx_accounts == pytest.approx(50_000, rel=0.03) for row in estimates)

@@ -14,7 +14,11 @@ def run(stocked, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["foundation", "exports"], ["--privileged-group", " ", "foundation", "exports"], ["--privileged-group", "soc", "foundation"]],
+    [
+        ["foundation", "exports"],
+        ["--privileged-group", " ", "foundation", "exports"],
+        ["--privileged-group", "soc", "foundation"],
+    ],
 )
 def test_the_foundation_needs_a_privileged_group_and_a_source_folder(arguments):
     with pytest.raises(SystemExit):

@@ -127,15 +127,15 @@ def assert_merged_once(warehouse):
 
 def test_merging_a_pull_twice_adds_nothing_twice(intel, pull):
     for _ in range(2):
-        merge_feed(intel, pull, PULL_DATE)
+        merge_feed(intel, feed_indicators(pull), PULL_DATE)
         assert_merged_once(intel)
 
 
 @pytest.mark.parametrize("stop", ["campaigns", "indicators", "indicator_intel"])
 def test_a_stopped_merge_is_completed_by_the_next(intel, pull, stop):
     with stopping_at("append", stop), pytest.raises(Stopped):
-        merge_feed(intel, pull, PULL_DATE)
-    merge_feed(intel, pull, PULL_DATE)
+        merge_feed(intel, feed_indicators(pull), PULL_DATE)
+    merge_feed(intel, feed_indicators(pull), PULL_DATE)
     assert_merged_once(intel)
 
 

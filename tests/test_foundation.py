@@ -56,7 +56,8 @@ def test_the_job_refuses_to_start_without_its_sources(warehouse, tmp_path):
 def test_sql_readers_and_tools_get_the_masks_of_the_current_user(spark, built):
     me = spark.sql("SELECT current_user()").first()[0]
     statements = (
-        "SELECT customer_name, risk_score FROM 7_up_risk.accounts JOIN 7_up_risk.account_risk_scores USING (account_id)",
+        "SELECT customer_name, risk_score "
+        "FROM 7_up_risk.accounts JOIN 7_up_risk.account_risk_scores USING (account_id)",
         "SELECT customer_name, risk_score FROM get_account_risk('ACC-1')",
     )
     for group, expected in (("soc", (' Vel "T",\nOr', 91)), ("support", (REDACTED, None))):

@@ -24,8 +24,22 @@ def test_quoted_text_stays_data(spark, value):
 
 
 def test_only_one_complete_json_value_is_parsed(spark):
-    broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {}', "{'a': 1}", '{"a": NaN}', '{"a": 1', '[{"a": 1}]', "", None]
-    cases = {' {"a": 1, "b": [2]}\n': "1", '{"a": {"z": 1.0, "b": true}}': '{"z":1.0,"b":true}', **dict.fromkeys(broken)}
+    broken = [
+        '{"a": 1} x',
+        '{"a": 1}{"a": 2}',
+        '{"a": 1}, {}',
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1',
+        '[{"a": 1}]',
+        "",
+        None,
+    ]
+    cases = {
+        ' {"a": 1, "b": [2]}\n': "1",
+        '{"a": {"z": 1.0, "b": true}}': '{"z":1.0,"b":true}',
+        **dict.fromkeys(broken),
+    }
     check(spark, f"{jsontext.parsed('x', 'struct<a string>')}.a", cases)
 
 

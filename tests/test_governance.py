@@ -11,7 +11,8 @@ from watchfloor.governance.masks import REDACTED
 
 def test_members_and_extra_users_are_privileged():
     policy = Policy("soc", " ben , ,", {"ana": ["soc"], "cy": ["support", "social"]})
-    assert [name for name in ("ana", "ben", "cy", "", "Ana", "unknown") if policy.caller(name).privileged] == ["ana", "ben"]
+    users = ("ana", "ben", "cy", "", "Ana", "unknown")
+    assert [name for name in users if policy.caller(name).privileged] == ["ana", "ben"]
 
 
 @pytest.mark.parametrize("arguments", [(" ",), ("soc", "", {"cy": "social"})])

@@ -34,7 +34,9 @@ def is_function(pairs):
 
 def test_the_classifier_is_right_on_held_back_incidents(spark, sample_tables, tables):
     new = by_key(tables["incidents"].where("status = 'new'"), "incident_id", "narrative", "scenario_label")
-    predicted = by_key(queries.scenario_classifier(spark, sample_tables), "incident_id", "predicted_scenario", "confidence")
+    predicted = by_key(
+        queries.scenario_classifier(spark, sample_tables), "incident_id", "predicted_scenario", "confidence"
+    )
     assert predicted.keys() == new.keys() and all(0 < confidence <= 1 for _, confidence in predicted.values())
     assert is_function((narrative or "", predicted[key]) for key, (narrative, _) in new.items())
     right = [predicted[key][0] == label for key, (_, label) in new.items() if label is not None]
@@ -66,7 +68,11 @@ def test_learned_plays_are_right_for_most_incidents(spark, sample_tables, tables
     assert advice.keys() == new.keys()
     assert all(0 <= advice[key][1] <= 1 if seen else advice[key] == (None, None) for key, (seen, _) in new.items())
     assert is_function((seen, advice[key]) for key, (seen, _) in new.items())
-    right = [advice[key][0] == EXPECTED_PLAYS[label] for key, (seen, label) in new.items() if seen and label in EXPECTED_PLAYS]
+    right = [
+        advice[key][0] == EXPECTED_PLAYS[label]
+        for key, (seen, label) in new.items()
+        if seen and label in EXPECTED_PLAYS
+    ]
     assert sum(right) / len(right) >= 0.8
 
 

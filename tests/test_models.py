@@ -5,7 +5,6 @@ from functools import partial
 
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from tests.support import bag, by_key, frame, table
 from watchfloor.models import replies
@@ -20,13 +19,13 @@ from watchfloor.triage.job import run_triage
 
 @pytest.mark.parametrize("concurrency", [1, 4])
 def test_each_row_gets_its_own_reply(spark, concurrency):
-    asked = ask(spark.range(50), F.expr("string(id)"), lambda prompt: prompt * 2 if prompt != "7" else {}, concurrency)
+    asked = ask(spark.range(50), "", "string(id)", lambda prompt: prompt * 2 if prompt != "7" else {}, concurrency)
     assert by_key(asked, "id", "reply") == {n: None if n == 7 else str(n) * 2 for n in range(50)}
 
 
 def test_an_outage_fails_the_job_instead_of_giving_empty_replies(spark):
     with pytest.raises(PythonException, match="ZeroDivisionError"):
-        ask(spark.range(1), F.lit("x"), lambda prompt: 1 / 0).collect()
+        ask(spark.range(1), "x", "NULL", lambda prompt: 1 / 0).collect()
 
 
 def test_decisions(spark):
@@ -56,8 +55,14 @@ def test_the_last_user_message_names_the_incident(spark):
 
 
 def test_drafted_rules_get_defaults_and_survive_wrong_types(spark):
-    rules = [{"rule_id": "", "evidence_count": "many", "confidence": "0.5"}, 7, {"rule_id": "X", "action_plan": [{"a": 1}]}]
-    drafts = replies.drafted_rules(frame(spark, "reply string", [(f"```json\n{json.dumps({'rules': rules})}```",), ("no",)]))
+    rules = [
+        {"rule_id": "", "evidence_count": "many", "confidence": "0.5"},
+        7,
+        {"rule_id": "X", "action_plan": [{"a": 1}]},
+    ]
+    drafts = replies.drafted_rules(
+        frame(spark, "reply string", [(f"```json\n{json.dumps({'rules': rules})}```",), ("no",)])
+    )
     assert bag(drafts) == bag(
         [
             (1, "RB-001", "RB-001", "", "", "", 0, 0.5, None),
@@ -69,28 +74,44 @@ def test_drafted_rules_get_defaults_and_survive_wrong_types(spark):
 
 def test_a_model_builds_a_runbook_that_is_screened_like_any_other(spark, warehouse):
     def reader(prompt):
-        features = {"symptoms": ["mfa_fatigue", "invented"], "containment_actions": ["mfa_enforced"], "investigative_steps": 3}
+        features = {
+            "symptoms": ["mfa_fatigue", "invented"],
+            "containment_actions": ["mfa_enforced"],
+            "investigative_steps": 3,
+        }
         return json.dumps(features) if prompt.endswith("SUMMARY: \nNOTES: many prompts") else "no answer"
 
     def writer(prompt):
         commonest = json.loads(prompt.split("PATTERNS:\n")[1].splitlines()[0])
-        plan = [{"action": "get_account_risk"}, {"action": "recommend_action", "args": {"play": max(commonest["plays"])}}]
+        plan = [
+            {"action": "get_account_risk"},
+            {"action": "recommend_action", "args": {"play": max(commonest["plays"])}},
+        ]
         rule = {"rule_id": "R", "symptom_pattern": commonest["symptoms"], "evidence_count": commonest["support"]}
         return json.dumps({"rules": [{**rule, "action_plan": plan}, {**rule, "action_plan": "wait and see"}]})
 
     notes = [{"investigation_id": str(n), "detailed_notes": "many prompts" if n else None} for n in range(4)]
     warehouse.replace("investigations", table(spark, "investigations", *notes))
     rules = build_runbook(warehouse, partial(extract_with_model, model=reader), partial(draft_with_model, model=writer))
-    assert by_key(rules, "rule_id", "symptom_pattern", "evidence_count", "status") == {"R": ("mfa_fatigue", 3, "proposed")}
+    assert by_key(rules, "rule_id", "symptom_pattern", "evidence_count", "status") == {
+        "R": ("mfa_fatigue", 3, "proposed")
+    }
     assert json.loads(rules.first().action_plan)[0]["args"] == {"account_id": "$incident.account_id"}
     assert by_key(warehouse["dropped_rules"], "rule_id", "problems") == {"R#2": ("empty_plan",)}
-    assert by_key(warehouse["investigation_features"], "investigation_id", "symptoms", "raw_reply")["0"] == (None, "no answer")
+    assert by_key(warehouse["investigation_features"], "investigation_id", "symptoms", "raw_reply")["0"] == (
+        None, "no answer"
+    )
 
 
 def test_a_routing_prompt_lists_the_approved_rules_and_the_narrative_but_no_label(spark):
-    rules = [{"rule_id": key, "status": status} for key, status in (("R2", "approved"), ("R1", "approved"), ("R3", "proposed"))]
+    rules = [
+        {"rule_id": key, "status": status}
+        for key, status in (("R2", "approved"), ("R1", "approved"), ("R3", "proposed"))
+    ]
     incident = table(spark, "incidents", {"narrative": "the story", "scenario_label": "secret_label"})
-    routed = route_with_model(incident, table(spark, "runbook_rules", *rules), lambda prompt: json.dumps({"rule_id": prompt}))
+    routed = route_with_model(
+        incident, table(spark, "runbook_rules", *rules), lambda prompt: json.dumps({"rule_id": prompt})
+    )
     prompt, matched = routed.select("answered_rule_id", "matched_rule_id").first()
     assert prompt.index("R1") < prompt.index("R2") < prompt.index("the story")
     assert "R3" not in prompt and "secret_label" not in prompt and matched == "NONE"
@@ -107,7 +128,9 @@ def test_the_agent_follows_up_on_tool_results_and_is_stopped_when_it_never_decid
         def calls(*pairs):
             return json.dumps({"tool_calls": [{"tool": tool, "argument": argument} for tool, argument in pairs]})
 
-        results = [json.loads(line[len("TOOL RESULT: ") :]) for line in prompt.splitlines() if line.startswith("TOOL RESULT")]
+        results = [
+            json.loads(line[len("TOOL RESULT: ") :]) for line in prompt.splitlines() if line.startswith("TOOL RESULT")
+        ]
         if '"restless"' in prompt:
             return calls(("enrich_indicator", "again"))
         if '"confused"' in prompt:
@@ -127,7 +150,8 @@ def test_the_agent_follows_up_on_tool_results_and_is_stopped_when_it_never_decid
         "confused": ("no_valid_play", 1),
     }
     (advice,) = warehouse["triage_recommendations"].collect()
-    assert (advice.recommended_by, advice.matched_rule_id, advice.rationale) == ("triage-agent", None, "there is no such tool")
-    assert {tool: [(row["indicator"], row["query_status"]) for row in rows] for tool, rows in json.loads(advice.evidence).items()} == {
-        "enrich_indicator": [("first", "ok"), ("second", "no_results")]
-    }
+    assert (advice.recommended_by, advice.matched_rule_id) == ("triage-agent", None)
+    assert advice.rationale == "there is no such tool"
+    ((tool, rows),) = json.loads(advice.evidence).items()
+    assert tool == "enrich_indicator"
+    assert [(row["indicator"], row["query_status"]) for row in rows] == [("first", "ok"), ("second", "no_results")]

@@ -21,7 +21,9 @@ def several_partitions(spark):
 
 
 def test_one_whole_row_is_chosen_per_key(spark):
-    rows = frame(spark, "k string, t int, v string", [("a", 1, "old"), ("a", 2, None), ("a", None, "x"), (None, 1, "n")])
+    rows = frame(
+        spark, "k string, t int, v string", [("a", 1, "old"), ("a", 2, None), ("a", None, "x"), (None, 1, "n")]
+    )
     assert bag(last_per_key(rows, ["k"], ["t"])) == bag([("a", 2, None), (None, 1, "n")])
     assert bag(first_per_key(rows, ["k"], ["t"])) == bag([("a", None, "x"), (None, 1, "n")])
 
@@ -34,7 +36,9 @@ def test_lookup_matches_no_nulls(spark):
 
 
 def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 > 0, 'hot', string(id)) AS k", "md5(string(id)) AS payload")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 3 > 0, 'hot', string(id)) AS k", "md5(string(id)) AS payload"
+    )
     totals = rows.groupBy("k").count()
     scaled_down = {
         "spark.sql.shuffle.partitions": "16",

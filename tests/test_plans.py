@@ -27,7 +27,10 @@ DECISION = step("recommend_action", play="manual_review")
         ([step("pivot_indicator", indicator="$steps.enrich_indicator.indicator")], []),
         ([], [(None, "empty_plan", None)]),
         (DECISION, [(None, "empty_plan", None)]),
-        (["text", step("frobnicate", x="$nothing"), DECISION], [(0, "not_an_object", None), (1, "unknown_action", None)]),
+        (
+            ["text", step("frobnicate", x="$nothing"), DECISION],
+            [(0, "not_an_object", None), (1, "unknown_action", None)],
+        ),
         ([{"action": "blast_radius", "args": ["x"]}], [(0, "args_not_an_object", None)]),
         ([{"action": "recommend_action", "args": []}], [(0, "play_not_allowed", None)]),
         (

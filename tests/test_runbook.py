@@ -78,7 +78,10 @@ def test_without_a_sound_rule_the_old_runbook_stays(spark, reviewed):
 def test_approving_all_touches_only_proposed_rules_and_only_once(reviewed):
     for day in (2, 3):
         approve_all(reviewed, at(day))
-    assert review_state(reviewed) == {"P": ("kept", "approved", "lead", at(2)), "A": ("kept", "approved", "earlier", at(1))}
+    assert review_state(reviewed) == {
+        "P": ("kept", "approved", "lead", at(2)),
+        "A": ("kept", "approved", "earlier", at(1)),
+    }
 
 
 def test_a_decision_can_overturn_a_review(spark, reviewed):

@@ -45,7 +45,9 @@ def run_with_a_stop(start, warehouse, landing, method, name):
 
 def test_back_filled_scores_never_overwrite_newer_ones(spark, warehouse, landing):
     def scores(*rows):
-        records = ({"score_id": key, "account_id": account, "score_date": day and at(day).date()} for key, account, day in rows)
+        records = (
+            {"score_id": key, "account_id": account, "score_date": day and at(day).date()} for key, account, day in rows
+        )
         return table(spark, "account_risk_scores", *records)
 
     land(landing, scores(("1", "A", 5), ("2", "B", None), ("3", None, 5)), scores(("4", "A", 4), ("0", "B", 1)))
@@ -67,7 +69,9 @@ def test_the_feed_register_and_quarantine_end_like_the_batch(stocked, landing, s
 
 def test_exposures_add_up_over_batches(spark, warehouse, landing):
     def incidents(*rows):
-        records = ({"indicator_value": value, "account_id": account, "created_at": at(day)} for value, account, day in rows)
+        records = (
+            {"indicator_value": value, "account_id": account, "created_at": at(day)} for value, account, day in rows
+        )
         return table(spark, "incidents", *records)
 
     verdicts = [
@@ -84,7 +88,11 @@ def test_exposures_add_up_over_batches(spark, warehouse, landing):
 
 def test_a_late_signal_completes_a_burst_and_a_repeat_does_not(spark, warehouse, landing):
     early = [("1", "A", "x", 0.5, 1.0, at(1, 0, 15)), ("2", "A", "X", float("nan"), 1.0, at(1, 0, 29, 59))]
-    other = [("3", "B", "x", 0.1, 1.0, at(1)), ("4", "B", "x", 0.1, 1.0, at(1)), ("5", "B", "x", 0.1, 1.0, at(1, 0, 15))]
+    other = [
+        ("3", "B", "x", 0.1, 1.0, at(1)),
+        ("4", "B", "x", 0.1, 1.0, at(1)),
+        ("5", "B", "x", 0.1, 1.0, at(1, 0, 15)),
+    ]
     late = ("6", "A", None, 0.7, 1.0, at(1, 0, 20))
     land(landing, table(spark, "risk_signals", *early, *other, ("7", "A", "x", 0.1, 1.0, at(28))))
     land(landing, table(spark, "risk_signals", late, *other), table(spark, "risk_signals", late, *early))

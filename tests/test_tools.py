@@ -64,7 +64,9 @@ def test_specs_name_each_tools_one_required_parameter():
 
 def test_tools_and_case_files_are_masked_for_an_unprivileged_caller(tables):
     guest = tables.as_caller(GUEST)
-    for rows in (call_tool(guest, "get_account_risk", "ACC-001024"), case_files(guest).where("account_id = 'ACC-001024'")):
+    for rows in (
+        call_tool(guest, "get_account_risk", "ACC-001024"), case_files(guest).where("account_id = 'ACC-001024'")
+    ):
         assert bag(rows.select("customer_name", "risk_score").distinct()) == bag([(REDACTED, None)])
 
 
@@ -88,7 +90,7 @@ def test_siblings_keep_repeats_and_leave_out_the_own_value(spark):
 def test_enrichment_matches_values_and_hashes_but_no_ids_or_blanks(spark):
     intel = [{"indicator_id": "IOC-1", "indicator_value": "u", "payload_md5": "m", "payload_sha256": "", "family": "F"}]
     verdicts = enrich_indicator(tables_of(spark, indicator_intel=intel), keys(spark, "u", "m", "U", "IOC-1", "", None))
-    assert by_key(verdicts, "indicator", "family") == {"u": "F", "m": "F", "U": None, "IOC-1": None, "": None, None: None}
+    assert by_key(verdicts, "indicator", "family") == {"u": "F", "m": "F", **dict.fromkeys(["U", "IOC-1", "", None])}
 
 
 def test_stored_enrichments_keep_their_id_and_are_refreshed(spark, warehouse):

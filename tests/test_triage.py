@@ -53,7 +53,7 @@ def assert_all_advised_once(warehouse):
     advice = warehouse["triage_recommendations"]
     assert by_key(advice, "incident_id", "recommended_play") == {f"I{n:02}": SCENARIOS[0].play for n in range(MATCHED)}
     assert len(by_key(advice.where("recommended_at IS NOT NULL"), "recommendation_id", "incident_id")) == MATCHED
-    assert by_key(warehouse["incidents"].groupBy("status").count(), "status", "count") == {"triaged": 25, "uncovered": 1}
+    assert bag(warehouse["incidents"].select("status")) == {("triaged",): MATCHED, ("uncovered",): 1}
 
 
 @pytest.mark.parametrize("inline_terms", [matching.INLINE_TERMS, 3], ids=["inline", "joined"])
@@ -81,7 +81,8 @@ def test_matching_equals_exact_fractions(spark, monkeypatch, inline_terms):
     unapproved = {"rule_id": "A", "symptom_pattern": ",".join(words), "status": "proposed"}
     incidents = table(spark, "incidents", *({"incident_id": text, "narrative": text.upper()} for text in narratives))
     matched = matching.match_incidents(incidents, table(spark, "runbook_rules", *rule_rows, unapproved))
-    assert bag(matched.select("incident_id", "matched_rule_id", "score", "matched_tokens")) == bag(map(winner, narratives))
+    decisions = matched.select("incident_id", "matched_rule_id", "score", "matched_tokens")
+    assert bag(decisions) == bag(map(winner, narratives))
 
 
 def test_a_run_advises_once_keeps_all_evidence_and_leaves_nothing_for_the_next(queue):
@@ -116,7 +117,9 @@ def test_batches_take_the_oldest_incidents_in_turn_under_the_callers_masks(queue
     assert (risk["customer_name"], risk["risk_score"], risk["risk_band"]) == (REDACTED, None, "critical")
 
 
-@pytest.mark.parametrize("stop", [("append", "tool_outputs"), ("append", "triage_recommendations"), ("update", "incidents")])
+@pytest.mark.parametrize(
+    "stop", [("append", "tool_outputs"), ("append", "triage_recommendations"), ("update", "incidents")]
+)
 def test_a_stop_between_any_two_writes_is_safe_to_restart(queue, stop):
     with stopping_at(*stop), pytest.raises(Stopped):
         run_triage(queue)
@@ -149,4 +152,5 @@ def test_the_closed_loop_passes_its_gate_and_stores_what_it_scored(stocked):
     result = run_closed_loop(stocked)
     assert result.passed and result.pct >= 80
     triaged = sum(row.triaged for row in result.by_label.collect())
-    assert stocked["triage_recommendations"].count() == stocked["incidents"].where("status = 'triaged'").count() == triaged
+    assert stocked["triage_recommendations"].count() == triaged
+    assert stocked["incidents"].where("status = 'triaged'").count() == triaged

@@ -33,7 +33,9 @@ def test_a_reader_keeps_the_version_it_opened(spark, warehouse):
 
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, warehouse):
     warehouse.replace("url_statuses", statuses(spark, a="online"))
-    failing = spark.range(0, 4, 1, 4).selectExpr("string(id) AS url", "if(id = 3, raise_error('lost'), '') AS url_status")
+    failing = spark.range(0, 4, 1, 4).selectExpr(
+        "string(id) AS url", "if(id = 3, raise_error('lost'), '') AS url_status"
+    )
     with pytest.raises(PySparkException):
         warehouse.append("url_statuses", failing, "pull-1")
     assert bag(warehouse["url_statuses"]) == bag([("a", "online")])
@@ -103,7 +105,23 @@ COLUMNS = "text string, whole int, real double, flag boolean, day date, moment t
     ("write", "read"), [(files.write_csv, files.read_csv), (files.write_json_lines, files.read_json_lines)]
 )
 def test_files_return_every_value_as_written(spark, tmp_path, write, read):
-    texts = ["text", " a ", " ", '"', 'x "y", z', "a\nb", "a\r\nb", "a\rb", "\n", "end\\", '\\"', "#1", "null", "é😀", "a\0b"]
+    texts = [
+        "text",
+        " a ",
+        " ",
+        '"',
+        'x "y", z',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        "end\\",
+        '\\"',
+        "#1",
+        "null",
+        "é😀",
+        "a\0b",
+    ]
     rows = [(text, -1, 0.1 + 0.2, True, date(2026, 3, 4), at(4, 5, 6, 7, 123456)) for text in texts]
     rows += [(None, None, real, None, None, None) for real in (None, float("nan"), float("inf"), float("-inf"))]
     write(frame(spark, COLUMNS, rows).repartition(3), str(tmp_path / "out"))
@@ -111,7 +129,11 @@ def test_files_return_every_value_as_written(spark, tmp_path, write, read):
 
 
 def test_bad_csv_cells_become_null_and_their_rows_stay(spark, tmp_path):
-    lines = ["text,whole,real,flag,day,moment", "a,low,1.5,True,unknown,2026-03-04 05:06:07", '"",7,x,maybe,2026-03-04,']
+    lines = [
+        "text,whole,real,flag,day,moment",
+        "a,low,1.5,True,unknown,2026-03-04 05:06:07",
+        '"",7,x,maybe,2026-03-04,',
+    ]
     (tmp_path / "export.csv").write_bytes("\r\n".join(lines).encode())
     expected = [("a", None, 1.5, True, None, at(4, 5, 6, 7)), (None, 7, None, None, date(2026, 3, 4), None)]
     assert bag(files.read_csv(spark, str(tmp_path / "export.csv"), COLUMNS)) == bag(expected)

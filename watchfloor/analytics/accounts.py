@@ -44,10 +44,11 @@ def signal_history(signals: DataFrame, account_id: str) -> DataFrame:
 
 def signal_quantiles(signals: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of each signal type's values, counting redeliveries once."""
-    values = signals.where(f"{finite('signal_value')} IS NOT NULL").selectExpr("signal_id", "signal_type", "signal_value")
     quantiles = f"percentile_approx(signal_value, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS quantiles"
     return (
-        values.distinct()
+        signals.where(f"{finite('signal_value')} IS NOT NULL")
+        .selectExpr("signal_id", "signal_type", "signal_value")
+        .distinct()
         .groupBy("signal_type")
         .agg(*exprs("count(*) AS signals", quantiles))
         .selectExpr("signal_type", "signals", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
@@ -56,27 +57,27 @@ def signal_quantiles(signals: DataFrame) -> DataFrame:
 
 def monthly_trend(tables: Tables) -> DataFrame:
     """Scores, scored accounts, high scores and the mean score per month and customer segment."""
-    scores = tables["account_risk_scores"].where("score_date IS NOT NULL")
-    scores = scores.selectExpr(
-        "score_id", "account_id", "trunc(score_date, 'month') AS score_month", "risk_score", f"{is_severe('risk_band')} AS high"
+    scores = (
+        tables["account_risk_scores"]
+        .where("score_date IS NOT NULL")
+        .selectExpr("score_id", "account_id", "trunc(score_date, 'month') AS score_month", "risk_score", "risk_band")
+        .distinct()
     )
-    per_account = (
-        scores.distinct()
-        .groupBy("score_month", "account_id")
-        .agg(*exprs("count(*) AS scores", "count_if(high) AS high", "sum(risk_score) AS total", "count(risk_score) AS rated"))
+    account_totals = exprs(
+        "count(*) AS scores",
+        f"count_if({is_severe('risk_band')}) AS high_scores",
+        "sum(risk_score) AS total",
+        "count(risk_score) AS rated",
     )
-    return (
-        with_parent(per_account, "account_risk_scores", tables, "segment")
-        .groupBy("score_month", "segment")
-        .agg(
-            *exprs(
-                "sum(scores) AS scores",
-                "count(account_id) AS accounts",
-                "sum(high) AS high_scores",
-                "try_divide(sum(total), sum(rated)) AS avg_score",
-            )
-        )
+    segment_totals = exprs(
+        "sum(scores) AS scores",
+        "count(account_id) AS accounts",
+        "sum(high_scores) AS high_scores",
+        "try_divide(sum(total), sum(rated)) AS avg_score",
     )
+    per_account = scores.groupBy("score_month", "account_id").agg(*account_totals)
+    segmented = with_parent(per_account, "account_risk_scores", tables, "segment")
+    return segmented.groupBy("score_month", "segment").agg(*segment_totals)
 
 
 def neglected_accounts(tables: Tables, since: datetime) -> DataFrame:

@@ -1,5 +1,7 @@
 """How far indicators and campaigns have reached into the customer base."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,7 @@ def campaign_reach(tables: Tables) -> DataFrame:
     such campaign and account, sets of campaigns travel as bit masks, and are only unpacked once equal masks
     have been counted together.
     """
-    group = f"pmod(hash(campaign_id), {_NUMBERING_GROUPS})"
-    slots = (
-        tables["campaigns"]
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY campaign_id) - 1 AS number")
-        .selectExpr(
-            "campaign_id", "actor.actor_name", f"number DIV 64 * {_NUMBERING_GROUPS} + {group} AS word", "number % 64 AS bit"
-        )
-    )
+    slots = _bit_slots(tables["campaigns"].selectExpr("campaign_id", "actor.actor_name"))
     values = (
         lookup(tables["indicators"].where("indicator_value IS NOT NULL"), slots, ["campaign_id"], "inner")
         .groupBy("indicator_value", "word")
@@ -45,23 +40,32 @@ def campaign_reach(tables: Tables) -> DataFrame:
         .agg(F.expr("bit_or(mask) AS mask"))
         .join(latest_scores(tables["account_risk_scores"], "risk_band"), "account_id", "left")
     )
+    contributions = (
+        values.selectExpr("word", "mask", "1 AS indicator_values"),
+        incidents.selectExpr("word", "mask", "1 AS incidents", "created_at AS last_seen"),
+        accounts.selectExpr("word", "mask", "1 AS accounts", f"int({is_severe('risk_band')}) AS high_risk_accounts"),
+    )
 
-    counted = ("indicator_values", "incidents", "accounts", "high_risk_accounts")
+    counted = ["indicator_values", "incidents", "accounts", "high_risk_accounts"]
     totals = exprs(*(f"sum({column}) AS {column}" for column in counted), "max(last_seen) AS last_seen")
     per_slot = (
-        values.selectExpr("word", "mask", "1 AS indicator_values")
-        .unionByName(incidents.selectExpr("word", "mask", "1 AS incidents", "created_at AS last_seen"), True)
-        .unionByName(
-            accounts.selectExpr("word", "mask", "1 AS accounts", f"int({is_severe('risk_band')}) AS high_risk_accounts"),
-            True,
-        )
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), contributions)
         .groupBy("word", "mask")
         .agg(*totals)
         .selectExpr("*", "explode(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1)) AS bit")
         .groupBy("word", "bit")
         .agg(*totals)
     )
-    return slots.join(per_slot, ["word", "bit"], "left").drop("word", "bit").fillna(0, list(counted))
+    return slots.join(per_slot, ["word", "bit"], "left").drop("word", "bit").fillna(0, counted)
+
+
+def _bit_slots(campaigns: DataFrame) -> DataFrame:
+    """Give each campaign its own ``bit`` in one of a few densely filled 64-bit words, numbered by ``word``."""
+    group = f"pmod(hash(campaign_id), {_NUMBERING_GROUPS})"
+    numbered = campaigns.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY campaign_id) - 1 AS number")
+    return numbered.selectExpr(
+        *campaigns.columns, f"number DIV 64 * {_NUMBERING_GROUPS} + {group} AS word", "number % 64 AS bit"
+    )
 
 
 def connected_accounts(tables: Tables) -> DataFrame:

@@ -11,7 +11,8 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from watchfloor.cases.files import case_files
-from watchfloor.feed.exports import publish_feed, publish_urls
+from watchfloor.feed.exports import publish_feed, publish_urls, published_indicators
+from watchfloor.feed.indicators import feed_indicators
 from watchfloor.feed.merge import merge_feed
 from watchfloor.feed.statuses import upsert_url_statuses
 from watchfloor.foundation.catalog import inventory, publish_catalog, tools_in_scope
@@ -85,8 +86,12 @@ def _publish_feed(warehouse: Warehouse, options: Options) -> None:
 
 def _merge_feed(warehouse: Warehouse, options: Options) -> None:
     """Merge the landed feed into URL statuses, indicators, verdicts and campaigns."""
-    upsert_url_statuses(warehouse, warehouse["feed_records"])
-    merge_feed(warehouse, warehouse["feed_records"], options.pull_date)
+    if options.indicators:
+        indicators = published_indicators(warehouse.spark, options.indicators)
+    else:
+        upsert_url_statuses(warehouse, warehouse["feed_records"])
+        indicators = feed_indicators(warehouse["feed_records"])
+    merge_feed(warehouse, indicators, options.pull_date)
 
 
 def _enrich(warehouse: Warehouse, options: Options) -> None:
@@ -224,7 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     job("foundation", _foundation).add_argument("csv_folder", type=_filled, help="folder of <table>.csv exports")
     job("sql", _sql).add_argument("statement")
     job("publish-feed", _publish_feed).add_argument("folder", type=_filled)
-    job("merge-feed", _merge_feed).add_argument(
+    merge = job("merge-feed", _merge_feed)
+    merge.add_argument("--indicators", help="published JSON lines to merge in place of the landed records")
+    merge.add_argument(
         "--pull-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="for entries without a date"
     )
     job("enrich", _enrich)

@@ -52,7 +52,8 @@ SELECT * EXCLUDE (indicator_type, indicator), i.indicator_type AS feed_type, ind
              AND list_max([TRY_CAST(part AS DOUBLE) FOR part IN string_split(indicator, '.')]) <= 255 THEN 'ipv4'
             ELSE 'domain' END AS indicator_type,
        coalesce(CASE WHEN lower({trim("signature")}) NOT IN ('', 'none', 'null') THEN {trim("signature")} END,
-                flatten([[known FOR known IN {words(MALWARE_FAMILIES)} IF lower(known) = lower(tag)] FOR tag IN tags])[1],
+                flatten([[known FOR known IN {words(MALWARE_FAMILIES)} IF lower(known) = lower(tag)]
+                         FOR tag IN tags])[1],
                 'Generic') AS family,
        coalesce(CASE WHEN regexp_matches({trim("date_added")}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                      THEN TRY_CAST(left({trim("date_added")}, 10) AS DATE) END, DATE '2026-06-11') AS seen_date,
@@ -61,6 +62,11 @@ FROM ({FEED_INGEST}) i)"""
 
 FEED_INDICATOR_TYPING = f"SELECT feed_type, indicator_value, indicator_type, family, seen_date, is_active FROM {_TYPED}"
 
+FEED_INDICATOR_COUNTS = f"""
+SELECT feed_type, family, count(*) AS indicators, count(*) FILTER (is_active) AS active,
+       min(seen_date) AS first_seen, max(seen_date) AS last_seen
+FROM {_TYPED} GROUP BY ALL"""
+
 
 def _highest(table: str, column: str, prefix: str) -> str:
     return f"""(SELECT coalesce(max(CAST({column}[5:] AS HUGEINT)), 0) FROM {table}
@@ -122,6 +128,12 @@ SELECT record_id, j ->> 'id' AS id, j ->> 'url' AS url, j ->> 'host' AS host, j
 FROM readable LEFT JOIN linked ON linked_url = (j ->> 'url')
 WHERE kind = 'url'"""
 
+FEED_URL_PAYLOADS = f"""
+WITH {NAMED}
+SELECT j ->> 'url' AS url, CAST(place AS INT) AS position, p ->> 'response_md5' AS md5,
+       p ->> 'response_sha256' AS sha256, p ->> 'file_type' AS file_type, p ->> 'signature' AS signature
+FROM served WHERE url <> '' QUALIFY record_id = max(record_id) OVER (PARTITION BY url)"""
+
 FEED_QUARANTINE = f"""
 WITH {NAMED}
 SELECT record_id, f.kind,
@@ -168,7 +180,8 @@ serves AS (
     WHERE url <> '' AND (p ->> 'response_sha256') <> ''),
 neighbours AS MATERIALIZED (SELECT DISTINCT x.host, y.host AS other FROM serves x JOIN serves y USING (hash)),
 reach(host, origin) AS (
-    SELECT host, host FROM hosts h WHERE NOT EXISTS (SELECT 1 FROM neighbours n WHERE n.host = h.host AND other < h.host)
+    SELECT host, host FROM hosts h
+    WHERE NOT EXISTS (SELECT 1 FROM neighbours n WHERE n.host = h.host AND other < h.host)
     UNION
     SELECT other, origin FROM reach JOIN neighbours USING (host))
 SELECT host, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size

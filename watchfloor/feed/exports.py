@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.feed.indicators import FEED_INDICATOR_COLUMNS, FEED_TYPES, feed_indicators
@@ -62,8 +62,12 @@ def publish_feed(records: DataFrame, folder: str) -> FeedRelease:
 
     path = Versions(spark, folder).publish(write_release)
     log.info("published the feed in %s: %s, %s", path, rows_per_file, rows_per_type)
-    indicators = read_json_lines(spark, f"{path}/indicators", FEED_INDICATOR_COLUMNS)
-    return FeedRelease(path, indicators, rows_per_type, rows_per_file)
+    return FeedRelease(path, published_indicators(spark, f"{path}/indicators"), rows_per_type, rows_per_file)
+
+
+def published_indicators(spark: SparkSession, path: str) -> DataFrame:
+    """Read indicators back from JSON lines, such as the ``indicators`` folder of a release."""
+    return read_json_lines(spark, path, FEED_INDICATOR_COLUMNS)
 
 
 def publish_urls(records: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.feed.indicators import feed_indicators, typed_indicators
+from watchfloor.feed.indicators import typed_indicators
 from watchfloor.functions.sql import exprs
 from watchfloor.functions.text import sequence_id, sequence_number
 from watchfloor.operators.joins import lookup
@@ -79,15 +79,17 @@ def with_verdicts(indicators: DataFrame) -> DataFrame:
     return indicators.withColumns({name: F.expr(f"nullif({value}, '')") for name, value in columns.items()})
 
 
-def merge_feed(warehouse: Warehouse, records: DataFrame, pull_date: date) -> None:
-    """Add the new indicators of ``records``, their verdicts and their families' campaigns.
+def merge_feed(warehouse: Warehouse, indicators: DataFrame, pull_date: date) -> None:
+    """Add those of a pull's ``indicators`` that are new, with their verdicts and their families' campaigns.
+
+    ``indicators`` come from ``feed_indicators`` or from a published release.
 
     The new rows are staged with their ids before any of them is appended, and both appends carry the staged
     batch's name. A run that stopped halfway is therefore completed by the next one, with the same ids, and a
     pull that is merged again adds nothing.
     """
     _apply_staged(warehouse)
-    typed = stage(typed_indicators(feed_indicators(records), pull_date))
+    typed = stage(typed_indicators(indicators, pull_date))
 
     def open_campaigns() -> DataFrame:
         campaigns = warehouse["campaigns"]

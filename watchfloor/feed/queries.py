@@ -8,6 +8,7 @@ from watchfloor.feed import exports, hunting, merge
 from watchfloor.feed.indicators import feed_indicators, typed_indicators
 from watchfloor.feed.records import rejected_records
 from watchfloor.feed.statuses import upsert_url_statuses
+from watchfloor.functions.sql import exprs
 from watchfloor.sources.schemas import TABLES
 from watchfloor.sources.warehouse import Warehouse
 
@@ -28,6 +29,17 @@ def feed_indicator_typing(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def feed_indicator_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a pull holds: indicators per type and malware family, how many are active, and the dates they span."""
+    totals = exprs(
+        "count(*) AS indicators",
+        "count_if(is_active) AS active",
+        "min(seen_date) AS first_seen",
+        "max(seen_date) AS last_seen",
+    )
+    return _typed(Warehouse.reading(spark, sf_dir)).groupBy("feed_type", "family").agg(*totals)
+
+
 def feed_family_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One campaign per malware family in the feed, continuing the campaign id sequence."""
     tables = Warehouse.reading(spark, sf_dir)
@@ -45,7 +57,7 @@ def feed_verdict_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feed_merge_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the pull into indicators, verdicts and campaigns, and return the whole indicator table."""
     warehouse = Warehouse.trial(spark, sf_dir)
-    merge.merge_feed(warehouse, warehouse["feed_records"], PULL_DATE)
+    merge.merge_feed(warehouse, feed_indicators(warehouse["feed_records"]), PULL_DATE)
     return warehouse["indicators"]
 
 
@@ -55,6 +67,19 @@ def feed_url_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exports.publish_urls(warehouse["feed_records"], warehouse.folder("feed_urls"))
 
 
+def feed_url_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The files that each URL was last seen to serve, one row per URL and file."""
+    served = exports.url_payloads(Warehouse.reading(spark, sf_dir)["feed_records"])
+    return served.selectExpr("url", "posexplode(payloads) AS (place, payload)").selectExpr(
+        "url",
+        "place + 1 AS position",
+        "payload.response_md5 AS md5",
+        "payload.response_sha256 AS sha256",
+        "payload.file_type",
+        "payload.signature",
+    )
+
+
 def feed_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set aside the records that yield no indicator, with their raw body, and list them with the reason."""
     warehouse = Warehouse.trial(spark, sf_dir)

@@ -97,4 +97,5 @@ def risk_band_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _accounts_with_risk(tables: Tables, how: str) -> DataFrame:
     scores = latest_scores(tables["account_risk_scores"], "risk_score", "risk_band")
-    return tables["accounts"].selectExpr("account_id", "customer_name", "email", "segment").join(scores, "account_id", how)
+    accounts = tables["accounts"].selectExpr("account_id", "customer_name", "email", "segment")
+    return accounts.join(scores, "account_id", how)

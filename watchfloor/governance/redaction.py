@@ -26,7 +26,8 @@ def redact_evidence(recommendations: DataFrame) -> DataFrame:
     evidence = _joined("tools", "entry", f"concat({json_string('entry.tool')}, ':', {rows})", "{}")
 
     def occurrences(fields: tuple[str, ...]) -> str:
-        return f"coalesce(array_size(filter(flatten(flatten(tools.rows)), cell -> cell.field IN ({listed(fields)}))), 0)"
+        cells = f"filter(flatten(flatten(tools.rows)), cell -> cell.field IN ({listed(fields)}))"
+        return f"coalesce(array_size({cells}), 0)"
 
     return computed_once(recommendations, tools=evidence_tools("evidence")).selectExpr(
         "* EXCEPT (evidence, tools)",

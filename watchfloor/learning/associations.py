@@ -28,16 +28,17 @@ def association_rules(
 
     Subsets are enumerated for the distinct symptom sets only, so a single pass over the data suffices.
     """
-    subsets = "transform(sequence(0, shiftleft(1, size(symptoms)) - 1), pick -> filter(symptoms, (s, i) -> getbit(pick, i) = 1))"
-    per_play = ", ".join(f"'{play}', {play}" for play in PLAYS)
+    picks = "sequence(0, shiftleft(1, size(symptoms)) - 1)"
+    subsets = f"transform({picks}, pick -> filter(symptoms, (symptom, bit) -> getbit(pick, bit) = 1))"
     candidates = (
         play_counts(features)
         .selectExpr("*", f"explode({subsets}) AS subset")
         .groupBy(F.expr("concat_ws(',', subset) AS symptom_signature"))
         .agg(*exprs(*(f"sum({column}) AS {column}" for column in ("cases", *PLAYS))))
-        .selectExpr("symptom_signature", "cases", f"stack({len(PLAYS)}, {per_play}) AS (play, support)")
+        .unpivot(["symptom_signature", "cases"], PLAYS, "play", "support")
     )
     # The empty set is part of every case, so its counts are the largest: all cases, and all with the play.
+    # Each window holds one row per symptom set, which the vocabulary bounds.
     return (
         candidates.selectExpr(
             "*",

@@ -27,7 +27,8 @@ def train_classifier(incidents: DataFrame) -> PipelineModel | None:
         NaiveBayes(),
     ]
     # Spark ML refuses an empty label, so each gets a mark in front that scoring takes off again.
-    return Pipeline(stages=stages).fit(_with_phrases(labelled).selectExpr("phrases", "concat('=', scenario_label) AS label_text"))
+    examples = _with_phrases(labelled).selectExpr("phrases", "concat('=', scenario_label) AS label_text")
+    return Pipeline(stages=stages).fit(examples)
 
 
 def classify(incidents: DataFrame, model: PipelineModel | None) -> DataFrame:

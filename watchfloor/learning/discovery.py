@@ -30,8 +30,8 @@ def discover_scenarios(features: DataFrame, clusters: int = MAX_CLUSTERS, seed:
     bits = " + ".join(
         f"if(array_contains({feature}, '{token}'), {1 << bit}, 0)" for bit, (feature, token) in enumerate(_TOKENS)
     )
-    symptom_bits = sum(1 << bit for bit, (feature, _) in enumerate(_TOKENS) if feature == "symptoms")
-    cases = stage(features.selectExpr("investigation_id", f"{bits} AS profile")).where(f"(profile & {symptom_bits}) > 0")
+    cases = stage(features.selectExpr("investigation_id", f"{bits} AS profile", "size(symptoms) > 0 AS symptomatic"))
+    cases = cases.where("symptomatic").drop("symptomatic")
     profiles = stage(cases.groupBy("profile").agg(F.expr("count(*) AS cases")))
     return lookup(cases, _cluster(profiles, clusters, seed), ["profile"])
 
@@ -47,9 +47,8 @@ def describe_clusters(clustered: DataFrame, tokens: int = 3) -> DataFrame:
         )
         return f"slice(filter(sort_array(array({counts})), entry -> entry.rarity < 0).token, 1, {tokens})"
 
-    return clustered.groupBy("cluster_id").agg(
-        *exprs("count(*) AS size", f"{commonest('symptoms')} AS symptoms", f"{commonest('containment_actions')} AS plays")
-    )
+    traits = f"{commonest('symptoms')} AS symptoms", f"{commonest('containment_actions')} AS plays"
+    return clustered.groupBy("cluster_id").agg(*exprs("count(*) AS size", *traits))
 
 
 def _cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:

@@ -20,14 +20,13 @@ def recommend_plays(features: DataFrame, incidents: DataFrame) -> DataFrame:
     play's overall rate.
     """
     incidents = with_symptom_signature(incidents).select("incident_id", "symptom_signature")
-    per_play = ", ".join(f"'{play}', {play}" for play in PLAYS)
-    exact = play_counts(features).selectExpr("symptoms", "cases", f"stack({len(PLAYS)}, {per_play}) AS (play, taken)")
+    exact = play_counts(features).unpivot(["symptoms", "cases"], PLAYS, "play", "taken")
 
-    has_it = "FILTER (WHERE array_contains(symptoms, symptom))"
+    with_it = (f"sum({name}) FILTER (WHERE array_contains(symptoms, symptom)) AS {name}" for name in ("taken", "cases"))
     single = (
         exact.selectExpr("*", f"explode(array({listed(SYMPTOMS)})) AS symptom")
         .groupBy("symptom", "play")
-        .agg(*exprs(f"sum(taken) {has_it} AS taken", f"sum(cases) {has_it} AS cases", "sum(taken) / sum(cases) AS prior"))
+        .agg(*exprs(*with_it, "sum(taken) / sum(cases) AS prior"))
         .where("prior > 0")
         .selectExpr("symptom", "play", f"{_smoothed_rate()} AS rate")
     )

@@ -74,9 +74,9 @@ def _take_turn(cases: DataFrame, model: Model, concurrency: int) -> DataFrame:
     """Show the model each incident with all findings so far, and read its tool ``calls`` or its decision."""
     incident = f"concat('{INCIDENT_HEADING}', to_json(struct({', '.join(_CASE)})))"
     finding = f"""concat('{RESULT_HEADING}{{"call":', to_json(struct(found.tool, found.argument)),
-                         ',"rows":', found.result, '}}')"""
+                         ',"rows":[', found.result, ']}}')"""
     transcript = rf"concat_ws('\n', {incident}, transform(findings, found -> {finding}))"
-    replies = ask(cases, F.concat(F.lit(INSTRUCTIONS), F.expr(transcript)), model, concurrency)
+    replies = ask(cases, INSTRUCTIONS, transcript, model, concurrency)
     calls = f"array_distinct(array_compact(try_cast({reply_object('tool_calls variant')}.tool_calls AS {_CALLS})))"
     return with_decision(computed_once(replies, calls=f"coalesce({calls}, array())")).drop("reply")
 
@@ -84,7 +84,7 @@ def _take_turn(cases: DataFrame, model: Model, concurrency: int) -> DataFrame:
 def _answer_calls(warehouse: Warehouse, asking: DataFrame, run_id: str) -> DataFrame:
     outputs = record_tool_outputs(warehouse, warehouse, asking.selectExpr("inline(calls)"), run_id)
     calls = asking.selectExpr("incident_id", f"'{run_id}' AS run_id", "posexplode(calls) AS (place, call)")
-    result = f"""if(call.tool IN ({listed(TOOLS)}), result, '[{{"error":"there is no such tool"}}]')"""
+    result = f"""if(call.tool IN ({listed(TOOLS)}), result, '{{"error":"there is no such tool"}}')"""
     finding = f"struct(call.tool, call.argument, {result} AS result) AS finding"
     answers = (
         with_results(calls.selectExpr("*", f"{call_id('call.tool', 'call.argument')} AS call_id"), outputs)
@@ -96,15 +96,16 @@ def _answer_calls(warehouse: Warehouse, asking: DataFrame, run_id: str) -> DataF
 
 def _reports(closed: DataFrame) -> DataFrame:
     # A tool that was called several times gets the rows of all its calls in one list.
-    own = "filter(findings, found -> found.tool = name AND found.result <> '[]')"
-    rows = f"array_join(transform({own}, found -> substring(found.result, 2, length(found.result) - 2)), ',')"
-    results = f"transform(tools_called, name -> struct(name AS tool, concat('[', {rows}, ']') AS result))"
+    rows = "concat_ws(',', filter(findings, found -> found.tool = name AND found.result <> '').result)"
+    results = f"transform(tools_called, name -> struct(name AS tool, {rows} AS result))"
     called = closed.selectExpr("*", f"array_intersect(findings.tool, array({listed(TOOLS)})) AS tools_called")
     return called.selectExpr(
         "incident_id",
         "account_id",
         "indicator_value",
-        "CASE WHEN size(calls) > 0 THEN 'out_of_turns' WHEN play IS NULL THEN 'no_valid_play' ELSE 'decided' END AS outcome",
+        """CASE WHEN size(calls) > 0 THEN 'out_of_turns'
+                WHEN play IS NULL THEN 'no_valid_play'
+                ELSE 'decided' END AS outcome""",
         "if(size(calls) = 0, play, NULL) AS recommended_play",
         "rationale",
         "turns",

@@ -1,7 +1,6 @@
 """Have a model read case notes, which also catches symptoms that the analyst paraphrased."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import computed_once
 from watchfloor.models.prompting import Model, ask
@@ -28,7 +27,7 @@ def extract_with_model(investigations: DataFrame, model: Model, concurrency: int
     """
     tail = r"concat('SUMMARY: ', coalesce(summary, ''), '\nNOTES: ', coalesce(detailed_notes, ''))"
     prompts = investigations.selectExpr(*CASE_COLUMNS, f"{tail} AS prompt_tail")
-    replies = ask(prompts, F.concat(F.lit(INSTRUCTIONS), "prompt_tail"), model, concurrency)
+    replies = ask(prompts, INSTRUCTIONS, "prompt_tail", model, concurrency)
     lists = ", ".join(f"{name} variant" for name in FEATURE_VOCABULARIES)
     return computed_once(replies, features=reply_object(f"{lists}, outcome string")).selectExpr(
         *prompts.columns,

@@ -4,25 +4,26 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Model = Callable[[str], str | None]
 
 
-def ask(rows: DataFrame, prompt: Column, model: Model, concurrency: int = 1) -> DataFrame:
-    """Add the model's ``reply`` to each row's ``prompt``, with ``concurrency`` calls in flight per task.
+def ask(rows: DataFrame, instructions: str, text: str, model: Model, concurrency: int = 1) -> DataFrame:
+    """Add the model's ``reply`` to ``instructions`` followed by each row's value of the expression ``text``.
 
-    Write or pin the result before using it twice, or the model is asked twice. An exception from the model
-    fails the task, so that Spark retries it and an outage is not recorded as a run of empty answers.
+    Each task keeps ``concurrency`` calls in flight. Write or pin the result before using it twice, or the
+    model is asked twice. An exception from the model fails the task, so that Spark retries it and an outage
+    is not recorded as a run of empty answers.
     """
 
     @F.pandas_udf("string")
     def replies(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         with ThreadPoolExecutor(concurrency) as pool:
             call_each = pool.map if concurrency > 1 else map
-            for prompts in batches:
-                answers = call_each(model, prompts)
+            for texts in batches:
+                answers = call_each(model, (instructions + tail for tail in texts))
                 yield pd.Series([answer if isinstance(answer, str) else None for answer in answers], dtype=object)
 
-    return rows.withColumn("reply", replies.asNondeterministic()(prompt))
+    return rows.withColumn("reply", replies.asNondeterministic()(F.expr(f"coalesce({text}, '')")))

@@ -1,7 +1,6 @@
 """Have a model choose each incident's rule. It can only choose among those that a person approved."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import computed_once
 from watchfloor.models.prompting import Model, ask
@@ -16,7 +15,7 @@ MAX_PROMPT_RULES = 1_000
 
 def routing_instructions(rules: DataFrame) -> str:
     """The start of every routing prompt: the task and the approved rules by id. The narrative follows it."""
-    listing = approved_rules(rules).selectExpr("rule_id", "coalesce(scenario_hint, '')", "coalesce(symptom_pattern, '')")
+    listing = approved_rules(rules).select("rule_id", "scenario_hint", "symptom_pattern").fillna("")
     runbook = listing.orderBy("rule_id").take(MAX_PROMPT_RULES + 1)
     if len(runbook) > MAX_PROMPT_RULES:
         raise ValueError(f"over {MAX_PROMPT_RULES} rules do not fit in a prompt; route with match_incidents instead")
@@ -32,8 +31,7 @@ def routing_instructions(rules: DataFrame) -> str:
 
 def route_with_model(incidents: DataFrame, rules: DataFrame, model: Model, concurrency: int = 1) -> DataFrame:
     """A router for the triage job that shows ``model`` the runbook and each narrative, and nothing else."""
-    prompt = F.concat(F.lit(routing_instructions(rules)), F.expr("coalesce(narrative, '')"))
-    routed = accept_answers(ask(incidents, prompt, model, concurrency), rules)
+    routed = accept_answers(ask(incidents, routing_instructions(rules), "narrative", model, concurrency), rules)
     return routed.selectExpr("*", "double(NULL) AS score", "CAST(array() AS array<string>) AS matched_tokens")
 
 

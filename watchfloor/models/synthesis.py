@@ -55,6 +55,6 @@ def draft_with_model(features: DataFrame, model: Model) -> DataFrame:
     """
     lines = "sort_array(collect_list(struct(-support, to_json(struct(symptoms, support, tools, plays)) AS line))).line"
     evidence = pattern_digest(features).selectExpr(rf"array_join({lines}, '\n') AS evidence")
-    drafts = drafted_rules(ask(evidence, F.concat(F.lit(INSTRUCTIONS), "evidence"), model).select("reply"))
+    drafts = drafted_rules(ask(evidence, INSTRUCTIONS, "evidence", model).select("reply"))
     repeated = "row_number() OVER (PARTITION BY rule_id ORDER BY position) > 1"
     return drafts.withColumn("rule_id", F.expr(f"if({repeated}, concat(rule_id, '#', position), rule_id)"))

@@ -137,8 +137,9 @@ def _finish_small_components(
     def search(component: pa.Table) -> pa.Table:
         return _search_component(component, hops)
 
-    finished = sized.where(f"size <= {block_edges}").groupBy("component").applyInArrow(search, "member string, hops int")
-    return finished, stage(sized.where(f"size > {block_edges}").select("member", "link"))
+    small, large = sized.where(f"size <= {block_edges}"), sized.where(f"size > {block_edges}")
+    finished = small.groupBy("component").applyInArrow(search, "member string, hops int")
+    return finished, stage(large.select("member", "link"))
 
 
 def _search_component(component: pa.Table, hops: int) -> pa.Table:

@@ -16,7 +16,8 @@ STEPS = f"""(
 
 # One row per step and argument.
 ARGUMENTS = f"""(
-    SELECT rule_id, step_no, action, unnest(json_keys(args)) AS arg_name, unnest(args ->> '$.*') AS text FROM {STEPS})"""
+    SELECT rule_id, step_no, action, unnest(json_keys(args)) AS arg_name, unnest(args ->> '$.*') AS text
+    FROM {STEPS})"""
 
 _UNRESOLVABLE = """starts_with(text, '$') AND NOT starts_with(text, '$steps.')
     AND NOT regexp_full_match(text, '[$]incident[.](indicator_value|account_id|indicator_type|incident_id)')"""

@@ -22,7 +22,8 @@ SELECT investigation_id, related_account_id, title, severity,
        {mentions(INVESTIGATIVE_STEPS, "summary", "detailed_notes")} AS investigative_steps,
        {mentions(PLAYS, "summary", "detailed_notes")} AS containment_actions,
        CASE WHEN contains(rest, '.') THEN nullif({trim("split_part(rest, '.', 1)")}, '') END AS outcome
-FROM (SELECT *, substr(detailed_notes, nullif(strpos(detailed_notes, 'Outcome: '), 0) + 9) AS rest FROM investigations)"""
+FROM (SELECT *, substr(detailed_notes, nullif(strpos(detailed_notes, 'Outcome: '), 0) + 9) AS rest
+      FROM investigations)"""
 
 PATTERN_SUPPORT = f"""
 SELECT coalesce(array_to_string(symptoms, ','), '') AS symptom_signature,
@@ -35,6 +36,15 @@ SELECT coalesce(array_to_string({mentions(SYMPTOMS, "narrative")}, ','), '') AS
        count(DISTINCT account_id) AS accounts, min(created_at) AS first_seen, max(created_at) AS last_seen
 FROM incidents WHERE status = 'uncovered' GROUP BY 1"""
 
+UNLISTED_SYMPTOMS = f"""
+WITH pieces AS (
+    SELECT *, unnest(regexp_extract_all(lower(narrative), '[a-z0-9_/@.-]+')) AS piece
+    FROM incidents WHERE status = 'uncovered')
+SELECT regexp_extract(piece, '^([a-z]+(_[a-z]+)+)($|[.]($|[/@.-]))', 1) AS token,
+       count(DISTINCT incident_id) AS support, count(DISTINCT account_id) AS accounts,
+       min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM pieces WHERE token <> '' AND token NOT IN {words(SYMPTOMS)} GROUP BY token"""
+
 _SCENARIOS = ", ".join(f"('{s.name}', {words(s.symptoms)}, {words(s.tools)}, '{s.play}')" for s in SCENARIOS)
 
 # The mined runbook without ids and plan texts, of which more than one form is right.
@@ -64,7 +74,8 @@ FROM runbook_rules WHERE status = 'proposed'"""
 
 RULE_BACKTEST = f"""
 WITH texts AS MATERIALIZED (SELECT incident_id, scenario_label, {fold("narrative")} AS text FROM incidents),
-firings AS (SELECT DISTINCT rule_id, incident_id, scenario_label FROM {RULE_TOKENS} JOIN texts ON contains(text, token)),
+firings AS (
+    SELECT DISTINCT rule_id, incident_id, scenario_label FROM {RULE_TOKENS} JOIN texts ON contains(text, token)),
 plays AS (SELECT rule_id, args ->> 'play' AS play FROM {LAST_STEPS} WHERE action = 'recommend_action')
 SELECT rule_id, play, count(incident_id) AS fired, count(right_play) AS labelled,
        count(*) FILTER (play = right_play) AS correct, correct / nullif(labelled, 0) AS "precision"

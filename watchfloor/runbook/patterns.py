@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from watchfloor.functions.sql import exprs
+from watchfloor.functions.sql import exprs, listed
 from watchfloor.functions.text import folded, signature
 from watchfloor.vocabulary import SYMPTOMS
 
@@ -33,17 +33,27 @@ def response_patterns(features: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_symptoms(incidents: DataFrame) -> DataFrame:
+    """The snake_case words in the narratives that are no known symptom, with their incidents and accounts.
+
+    Detectors name their findings that way, so a frequent one is a symptom that the vocabulary lacks. Words
+    inside paths, addresses and file names are left out.
+    """
+    word = r"r'(?<![\w/@.-])[a-z]++(?:_[a-z]++)++(?![\w/@-]|\.\w)'"
+    unlisted = f"array_except(regexp_extract_all(lower(narrative), {word}, 0), array({listed(SYMPTOMS)}))"
+    return _spread(incidents.selectExpr("*", f"explode({unlisted}) AS token"), "token")
+
+
 def incident_patterns(incidents: DataFrame) -> DataFrame:
     """Incidents grouped by the symptoms that they name, with how many accounts and what period each spans."""
-    return (
-        with_symptom_signature(incidents)
-        .groupBy("symptom_signature")
-        .agg(
-            *exprs(
-                "count(*) AS support",
-                "count(DISTINCT account_id) AS accounts",
-                "min(created_at) AS first_seen",
-                "max(created_at) AS last_seen",
-            )
-        )
+    return _spread(with_symptom_signature(incidents), "symptom_signature")
+
+
+def _spread(incidents: DataFrame, group: str) -> DataFrame:
+    totals = exprs(
+        "count(*) AS support",
+        "count(DISTINCT account_id) AS accounts",
+        "min(created_at) AS first_seen",
+        "max(created_at) AS last_seen",
     )
+    return incidents.groupBy(group).agg(*totals)

@@ -34,6 +34,11 @@ def uncovered_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     return patterns.incident_patterns(Warehouse.reading(spark, sf_dir)["incidents"].where("status = 'uncovered'"))
 
 
+def unlisted_symptoms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Findings in the uncovered incidents that the symptom vocabulary lacks, so that no mined rule can cover them."""
+    return patterns.unlisted_symptoms(Warehouse.reading(spark, sf_dir)["incidents"].where("status = 'uncovered'"))
+
+
 def runbook_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mine the investigations into a runbook of proposed rules, and list the rules as written."""
     return plan_outlines(build_runbook(Warehouse.trial(spark, sf_dir))).selectExpr(

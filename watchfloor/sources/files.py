@@ -23,8 +23,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    """Read one JSON object per line as ``columns``, skipping blank lines."""
-    return spark.read.schema(columns).options(timeZone="UTC").json(path)
+    """Read one JSON object per line as ``columns``, skipping blank lines. A broken line is an error."""
+    return spark.read.schema(columns).options(timeZone="UTC", mode="FAILFAST").json(path)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:

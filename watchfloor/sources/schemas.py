@@ -102,10 +102,6 @@ TABLES = {
         key=("indicator_value", "account_id"),
         derived=True,
     ),
-    "windowed_signals": Table(
-        "signal_id string, account_id string, window_start timestamp, signal_type string, signal_value double",
-        derived=True,
-    ),
     "signal_bursts": Table(
         "account_id string, window_start timestamp, signals bigint, signal_types bigint, max_value double",
         key=("account_id", "window_start"),

@@ -5,10 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.functions.sql import exprs
 from watchfloor.operators.joins import lookup
+from watchfloor.operators.reduce import last_per_key
 from watchfloor.runbook.review import require_approved_rules
 from watchfloor.session import stage
 from watchfloor.sources.warehouse import Warehouse
 from watchfloor.streaming.landing import Landing
+from watchfloor.tools.accounts import SCORE_ORDER
 from watchfloor.tools.indicators import verdicts_by_artifact
 from watchfloor.tools.sql_functions import TOOL_TABLES
 from watchfloor.triage.job import Router, triage_incidents
@@ -19,6 +21,8 @@ def start_triage(warehouse: Warehouse, landing: Landing, router: Router = match_
     """Triage each incident that lands as 'new' exactly once, by the rules and tables as they are at the start."""
     tables = {name: warehouse[name] for name in ("runbook_rules", *TOOL_TABLES)}
     require_approved_rules(tables["runbook_rules"])
+    # The tools only ever use an account's latest score, so the long history is read once and not per batch.
+    tables["account_risk_scores"] = stage(last_per_key(tables["account_risk_scores"], ["account_id"], SCORE_ORDER))
 
     def triage(arrived: DataFrame, batch: str) -> None:
         undecided = arrived.dropDuplicates(["incident_id"]).join(warehouse["match_audit"], "incident_id", "left_anti")

@@ -6,9 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from watchfloor.session import defaults
 from watchfloor.sources.schemas import TABLES
 from watchfloor.sources.warehouse import Warehouse
 
+# State is never evicted, so it must not live on the heap. RocksDB keeps it on the executors' disks and sends
+# only each batch's changes to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -34,13 +45,14 @@ class Landing:
     ) -> StreamingQuery:
         """Hand ``write`` each batch's new or changed rows, with a batch name that a replay repeats."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+        writer = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", warehouse.folder(f"streams/{name}"))
             .foreachBatch(lambda batch, number: write(batch, f"{name}-{number}"))
             .trigger(**trigger)
-            .start()
         )
+        with defaults(warehouse.spark, STATE_SETTINGS):  # a query copies the session's settings as it starts
+            return writer.start()
 
     def keep_current(self, warehouse: Warehouse, table: str, aggregate: DataFrame) -> StreamingQuery:
         """Upsert the changed rows of a streaming aggregate, so a batch costs what it touches.

@@ -1,13 +1,11 @@
 """Current risk and bursts of signals, per account."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.functions.measures import finite
 from watchfloor.functions.sql import exprs
 from watchfloor.functions.times import period_start
-from watchfloor.operators.joins import lookup
 from watchfloor.sources.warehouse import Warehouse
 from watchfloor.streaming.landing import Landing
 from watchfloor.tools.accounts import latest_scores
@@ -16,8 +14,6 @@ from watchfloor.tools.accounts import latest_scores
 BURST_SIGNALS = 3
 BURST_WINDOW_SECONDS = 15 * 60
 
-_WINDOW = ("account_id", "window_start")
-
 
 def start_current_risk(warehouse: Warehouse, landing: Landing) -> list[StreamingQuery]:
     """Keep ``current_risk`` at each account's latest score. A back-filled older score changes nothing."""
@@ -27,28 +23,24 @@ def start_current_risk(warehouse: Warehouse, landing: Landing) -> list[Streaming
 
 
 def start_signal_bursts(warehouse: Warehouse, landing: Landing) -> list[StreamingQuery]:
-    """Keep ``signal_bursts`` current, counting each signal once however late it or its repeat arrives.
+    """Keep ``signal_bursts`` current, counting each signal once however late it or its repeat arrives."""
+    return [landing.keep_current(warehouse, "signal_bursts", bursts(landing.read(warehouse.spark, "risk_signals")))]
+
+
+def bursts(signals: DataFrame) -> DataFrame:
+    """The intervals that hold enough of an account's signals, with their number of types and strongest value.
 
-    That takes a memory of every signal, which is too much for a state store. The signals go to the table
-    ``windowed_signals`` instead, and each batch recounts just the windows that it touched.
+    Repeats are dropped by signal id before grouping, so a busy account's ids are spread over all tasks.
     """
-    signals = landing.read(warehouse.spark, "risk_signals").dropna(subset=["account_id", "observed_at"])
-    windowed = signals.selectExpr("*", f"{period_start('observed_at', BURST_WINDOW_SECONDS)} AS window_start")
-
-    def recount(arrived: DataFrame, batch: str) -> None:
-        touched = warehouse.append("windowed_signals", arrived, batch).select(*_WINDOW)
-        oldest = touched.selectExpr("unix_seconds(min(window_start))").first()[0]
-        if oldest is None:
-            return
-        # The bound lets Parquet skip everything older than the batch's latest straggler.
-        recent = warehouse["windowed_signals"].where(F.col("window_start") >= F.timestamp_seconds(F.lit(oldest)))
-        warehouse.upsert("signal_bursts", bursts(lookup(recent, touched.distinct(), _WINDOW, "left_semi")), batch)
-
-    return [landing.start(warehouse, "signal_bursts", windowed, recount)]
-
-
-def bursts(windowed: DataFrame) -> DataFrame:
-    """The windows that hold enough distinct signals, with their number of types and their strongest value."""
-    distinct = windowed.selectExpr(*_WINDOW, "signal_id", "signal_type", f"{finite('signal_value')} AS value").distinct()
-    totals = exprs("count(*) AS signals", "count(DISTINCT signal_type) AS signal_types", "max(value) AS max_value")
-    return distinct.groupBy(*_WINDOW).agg(*totals).where(f"signals >= {BURST_SIGNALS}")
+    windowed = signals.dropna(subset=["account_id", "observed_at"]).selectExpr(
+        "signal_id",
+        "account_id",
+        f"{period_start('observed_at', BURST_WINDOW_SECONDS)} AS window_start",
+        "signal_type",
+        f"{finite('signal_value')} AS value",
+    )
+    totals = exprs(
+        "count(*) AS signals", "bigint(size(collect_set(signal_type))) AS signal_types", "max(value) AS max_value"
+    )
+    windows = windowed.dropDuplicates(["signal_id"]).groupBy("window_start", "account_id").agg(*totals)
+    return windows.where(f"signals >= {BURST_SIGNALS}")

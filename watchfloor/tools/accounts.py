@@ -22,11 +22,15 @@ def latest_scores(scores: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(history, ["account_id"], SCORE_ORDER).selectExpr("account_id", *columns)
 
 
+def current_risk(tables: Tables) -> DataFrame:
+    """Each account's current score, band and top signal. Tools in one plan share this aggregate's shuffle."""
+    return latest_scores(tables["account_risk_scores"], "risk_score", "risk_band", "top_signal")
+
+
 def get_account_risk(tables: Tables, account_ids: Keys | None = None) -> DataFrame:
     """The customer and current risk of each account. Unknown and never scored accounts give no row."""
-    scores = latest_scores(tables["account_risk_scores"], "risk_score", "risk_band", "top_signal")
     customers = tables["accounts"].selectExpr("account_id", "customer_name", "segment")
-    return customers.join(restrict(scores, "account_id", account_ids), "account_id")
+    return customers.join(restrict(current_risk(tables), "account_id", account_ids), "account_id")
 
 
 def get_account_actions(tables: Tables, account_ids: Keys | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.sql import exprs
 from watchfloor.operators.joins import Keys, distinct_keys, index_by_any, lookup, restrict
 from watchfloor.sources.warehouse import Tables
-from watchfloor.tools.accounts import latest_scores
+from watchfloor.tools.accounts import current_risk
 
 # The verdict columns in which an artifact can be found. The internal id is not one: a feed would not know it.
 ARTIFACT_COLUMNS = ("indicator_value", "payload_md5", "payload_sha256")
@@ -28,7 +28,10 @@ def enrich_indicator(tables: Tables, artifacts: Keys) -> DataFrame:
     verdict = ("threat", "url_status", "tags", "family")
     asked = distinct_keys(intel.sparkSession, artifacts, "artifact")
     return asked.join(verdicts_by_artifact(intel, *verdict, artifacts=artifacts), "artifact", "left").selectExpr(
-        "artifact AS indicator", "if(indicator_id IS NULL, 'no_results', 'ok') AS query_status", *verdict, "indicator_id"
+        "artifact AS indicator",
+        "if(indicator_id IS NULL, 'no_results', 'ok') AS query_status",
+        *verdict,
+        "indicator_id",
     )
 
 
@@ -92,7 +95,7 @@ def blast_radius(tables: Tables, values: Keys | None = None) -> DataFrame:
         .agg(*exprs("count(*) AS hits", "max(created_at) AS last_seen"))
     )
     segments = tables["accounts"].selectExpr("account_id", "segment")
-    profiles = segments.join(latest_scores(tables["account_risk_scores"], "risk_band"), "account_id", "full")
+    profiles = segments.join(current_risk(tables), "account_id", "full")
     exposed = lookup(restrict(hits, "indicator_value", values), profiles, ["account_id"]).selectExpr(
         "indicator_value", "account_id", "segment", "risk_band", "hits", "last_seen"
     )

@@ -23,9 +23,10 @@ SMOKE_CALLS = (
 def example_arguments(tables: Tables) -> dict[str, str]:
     """A scored account, a feed indicator seen in an incident, a feed URL and a payload hash, where there is one."""
     intel = tables["indicator_intel"]
+    in_incidents, in_feed = (rows.select("indicator_value").distinct() for rows in (tables["incidents"], intel))
     candidates = {
         "account": tables["account_risk_scores"].select("account_id"),
-        "seen": tables["incidents"].select("indicator_value").distinct().intersect(intel.select("indicator_value").distinct()),
+        "seen": in_incidents.join(in_feed, "indicator_value"),
         "url": intel.where("feed_type = 'url'").select("indicator_value"),
         "hash": intel.select("payload_sha256"),
     }

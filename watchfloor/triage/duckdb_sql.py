@@ -102,6 +102,24 @@ SELECT scenario_label, count(*) AS triaged, count(*) FILTER (recommended_play =
        {rounded_percent("correct", "triaged")} AS pct
 FROM {_SCORED} GROUP BY scenario_label"""
 
+ACCURACY_BY_RULE = f"""
+SELECT matched_rule_id, count(*) AS triaged, count(*) FILTER (recommended_play = right_play) AS correct,
+       {rounded_percent("correct", "triaged")} AS pct
+FROM {_SCORED} WHERE recommended_by <> 'triage-agent' GROUP BY matched_rule_id"""
+
+PLAY_CONFUSION = f"""
+SELECT scenario_label, recommended_play, count(*) AS recommendations,
+       coalesce(recommended_play = right_play, false) AS is_expected
+FROM {_SCORED} GROUP BY ALL"""
+
+RUNBOOK_CHANGE_IMPACT = f"""
+SELECT coalesce(old.rule_id, 'NONE') AS rule_now, coalesce(new.rule_id, 'NONE') AS rule_afterwards,
+       count(*) AS incidents
+FROM {_MATCHES} old
+JOIN {_matches("status = 'new'", f"(FROM {RULE_TOKENS} WHERE status IN ('approved', 'proposed'))")} new
+     USING (incident_id)
+GROUP BY ALL"""
+
 ACCURACY_GATE = f"""
 SELECT count(*) AS triaged, count(*) FILTER (recommended_play = right_play) AS correct,
        coalesce({rounded_percent("correct", "triaged")}, 0) AS pct, pct >= 80 AS passed

@@ -62,29 +62,27 @@ def output_sizes(outputs: DataFrame) -> DataFrame:
 
 
 def with_results(calls: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Add to each ``call_id`` its ``result``: a JSON list of rows from the stored ``outputs``.
+    """Add to each ``call_id`` its ``result``: JSON rows from the stored ``outputs``, joined by commas.
 
-    A list that had to be shortened ends in ``{"more_rows": ..., "call_id": ...}``, which names the rows of
+    A result that had to be shortened ends in ``{"more_rows": ..., "call_id": ...}``, which names the rows of
     ``tool_outputs`` that hold the whole output.
     """
     # Spark applies this rank filter in every task before the shuffle, so a huge output arrives trimmed.
     leading = (
-        outputs.selectExpr("call_id", "output", "row_number() OVER (PARTITION BY call_id ORDER BY rank, output) AS place")
+        outputs.selectExpr("*", "row_number() OVER (PARTITION BY call_id ORDER BY rank, output) AS place")
         .where(f"place <= {ROWS_SHOWN}")
         .groupBy("call_id")
         .agg(F.expr("sort_array(collect_list(struct(place, output))).output AS shown"))
     )
-    long_outputs = output_sizes(outputs).where(f"row_count > {ROWS_SHOWN}")
-    pointers = long_outputs.selectExpr("call_id", f"to_json(struct(row_count - {ROWS_SHOWN} AS more_rows, call_id)) AS rest")
-    results = leading.join(pointers, "call_id", "left").selectExpr(
-        "call_id", "concat('[', concat_ws(',', shown, rest), ']') AS result"
-    )
-    return lookup(calls, results, ["call_id"]).fillna("[]", ["result"])
+    pointer = f"to_json(struct(row_count - {ROWS_SHOWN} AS more_rows, call_id))"
+    pointers = output_sizes(outputs).where(f"row_count > {ROWS_SHOWN}").selectExpr("call_id", f"{pointer} AS rest")
+    results = leading.join(pointers, "call_id", "left").selectExpr("call_id", "concat_ws(',', shown, rest) AS result")
+    return lookup(calls, results, ["call_id"]).fillna("", ["result"])
 
 
 def evidence_json(results: str) -> str:
     """A list of ``(tool, result)`` with distinct tools as one JSON object from tool name to rows."""
-    members = f"""transform({results}, entry -> concat('"', entry.tool, '":', entry.result))"""
+    members = f"""transform({results}, entry -> concat('"', entry.tool, '":[', entry.result, ']'))"""
     return f"concat('{{', array_join({members}, ','), '}}')"
 
 

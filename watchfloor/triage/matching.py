@@ -49,12 +49,26 @@ def match_incidents(incidents: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def routing_changes(incidents: DataFrame, rules: DataFrame, changed_rules: DataFrame) -> DataFrame:
+    """How many incidents would go from which rule to which if the runbook became ``changed_rules``.
+
+    Rules compete for shared tokens, so a new rule can also move incidents between two old ones.
+    """
+    now = match_incidents(incidents, rules).selectExpr("incident_id", "narrative", "matched_rule_id AS rule_now")
+    both = match_incidents(now, changed_rules).withColumnRenamed("matched_rule_id", "rule_afterwards")
+    return both.groupBy("rule_now", "rule_afterwards").agg(F.expr("count(*) AS incidents"))
+
+
+def _tie_break(term: Row) -> tuple[bool, int, str]:
+    return term.evidence_count is None, -(term.evidence_count or 0), term.rule_id
+
+
 def _match_inline(incidents: DataFrame, terms: list[Row]) -> DataFrame:
     holders = Counter(term.token for term in terms)
     bits = {token: bit for bit, token in enumerate(sorted(holders))}
     scale = math.lcm(*holders.values())  # makes every share a whole number, so that ties are exact
     tokens_of = defaultdict(list)
-    for term in sorted(terms, key=lambda t: (t.evidence_count is None, -(t.evidence_count or 0), t.rule_id), reverse=True):
+    for term in sorted(terms, key=_tie_break, reverse=True):
         tokens_of[term.rule_id, term.scenario_hint].append(term.token)
 
     # Each rule bids its score, with its rank in the tie-break as the last digit. The top rank stands for

@@ -9,7 +9,7 @@ from watchfloor.runbook.review import approved_rules
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.triage import job, scoring
 from watchfloor.triage.loop import loop_state, reset_loop, run_closed_loop
-from watchfloor.triage.matching import match_incidents, new_incidents
+from watchfloor.triage.matching import match_incidents, new_incidents, routing_changes
 
 
 def rule_match_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,6 +82,27 @@ def accuracy_by_scenario(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoring.accuracy_by(tables["triage_recommendations"], tables["incidents"], "scenario_label")
 
 
+def accuracy_by_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored rule-driven recommendations scored per rule, to find the rules worth withdrawing."""
+    tables = Warehouse.reading(spark, sf_dir)
+    advice = scoring.rule_driven(tables["triage_recommendations"])
+    return scoring.accuracy_by(advice, tables["incidents"], "matched_rule_id")
+
+
+def play_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where triage goes wrong: every play that each scenario has been given, and how often."""
+    tables = Warehouse.reading(spark, sf_dir)
+    return scoring.play_confusion(tables["triage_recommendations"], tables["incidents"])
+
+
+def runbook_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Before approving in bulk: how the open queue would be routed afterwards, against how it is now."""
+    tables = Warehouse.reading(spark, sf_dir)
+    rules = tables["runbook_rules"]
+    all_approved = rules.replace("proposed", "approved", ["status"])
+    return routing_changes(new_incidents(tables["incidents"]), rules, all_approved)
+
+
 def accuracy_gate(spark: SparkSession, sf_dir: str, threshold: float = scoring.ACCURACY_THRESHOLD) -> DataFrame:
     """The release gate: whether rule-driven triage has been right often enough overall."""
     tables = Warehouse.reading(spark, sf_dir)

@@ -22,6 +22,13 @@ def accuracy_by(recommendations: DataFrame, incidents: DataFrame, *groups: str)
     return labelled.groupBy(*groups).agg(*exprs("count(*) AS triaged", _CORRECT)).selectExpr("*", f"{_PERCENT} AS pct")
 
 
+def play_confusion(recommendations: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Which plays each scenario was given, how often, and which of them is the right one."""
+    return accuracy_by(recommendations, incidents, "scenario_label", "recommended_play").selectExpr(
+        "scenario_label", "recommended_play", "triaged AS recommendations", "correct > 0 AS is_expected"
+    )
+
+
 def gate(scores: DataFrame, threshold: float = ACCURACY_THRESHOLD) -> DataFrame:
     """One row that adds up ``triaged`` and ``correct`` and says whether they reach the threshold."""
     totals = scores.selectExpr("coalesce(sum(triaged), 0) AS triaged", "coalesce(sum(correct), 0) AS correct")
@@ -43,7 +50,8 @@ def queue_accuracy(decisions: DataFrame, incidents: DataFrame) -> DataFrame:
 def audit_recommendations(recommendations: DataFrame, rules: DataFrame) -> DataFrame:
     """Check each recommendation for a disallowed play, an unapproved rule and evidence without a single row."""
     with_rows = f"map_keys(map_filter({list_lengths('evidence')}, (tool, length) -> length > 0))"
-    checked = computed_once(recommendations, tools_with_rows=f"coalesce(sort_array(array_distinct({with_rows})), array())")
+    tools = f"coalesce(sort_array(array_distinct({with_rows})), array())"
+    checked = computed_once(recommendations, tools_with_rows=tools)
     approved = approved_rules(rules).selectExpr("rule_id AS matched_rule_id", "true AS approved")
     return lookup(checked, approved, ["matched_rule_id"]).selectExpr(
         "recommendation_id",

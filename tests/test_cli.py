@@ -35,9 +35,17 @@ def test_from_mining_over_review_to_triage(run, stocked):
     assert {row.recommended_by for row in stocked["redacted_recommendations"].collect()} == {"ana"}
 
 
-def test_a_tool_call_is_masked_by_membership(run, capsys):
+@pytest.mark.parametrize(
+    "job",
+    [
+        ("tool", "get_account_risk", "ACC-001024"),
+        ("sql", "SELECT * FROM get_account_risk('ACC-001024')"),
+        ("sql", "SELECT * FROM accounts WHERE account_id = 'ACC-001024'"),
+    ],
+)
+def test_what_is_printed_is_masked_by_membership(run, capsys, job):
     for user, masked in (("ana", False), ("cy", True)):
-        run("tool", "get_account_risk", "ACC-001024", user=user)
+        run(*job, user=user)
         printed = capsys.readouterr().out
         assert "ACC-001024" in printed and (REDACTED in printed) == masked
 

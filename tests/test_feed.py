@@ -10,7 +10,7 @@ from tests.support import Stopped, assert_matches_sql, at, bag, by_key, stopping
 from watchfloor import Warehouse
 from watchfloor.feed import queries
 from watchfloor.feed.duckdb_sql import MERGED_INDICATORS_UNRATED
-from watchfloor.feed.exports import publish_feed, publish_urls
+from watchfloor.feed.exports import publish_feed, publish_urls, snapshot
 from watchfloor.feed.hunting import host_clusters
 from watchfloor.feed.indicators import feed_indicators
 from watchfloor.feed.merge import merge_feed
@@ -102,6 +102,12 @@ def test_the_url_export_is_standard_csv(spark, pull, tmp_path):
     assert exported == {("elf|mirai", "", "s1|s2"), ("", 'a "b", c', "s1|s2")}
 
 
+def test_a_snapshot_looks_past_any_number_of_unreadable_records(spark):
+    records = feed(spark, *[("url", "broken")] * 9, *[url("u", "h")] * 3, *[("payload", {})] * 9)
+    expected = [("url", 1, 9), ("url", 2, 10), ("payload", 1, 12), ("payload", 2, 13)]
+    assert bag(snapshot(records, 2).drop("body")) == bag(expected)
+
+
 def assert_merged_once(warehouse):
     assert by_key(warehouse["indicators"], "indicator_id", "indicator_type", "campaign_id", "first_seen") == {
         "x": (None, None, None),

@@ -2,7 +2,7 @@ import pytest
 
 from tests.support import Stopped, bag, by_key, stopping_at, table
 from watchfloor import SERVICE, Policy, Warehouse
-from watchfloor.foundation.catalog import inventory, publish_catalog, tools_in_scope
+from watchfloor.foundation.catalog import inventory, publish_catalog, tenant_session
 from watchfloor.foundation.job import build_foundation
 from watchfloor.foundation.load import SOURCE_TIERS
 from watchfloor.foundation.tenants import Tenant
@@ -35,8 +35,7 @@ def built(spark, exports, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("tenant")), caller=SERVICE)
     counts = build_foundation(warehouse, exports, TENANT, Policy("soc"))
     assert counts == {name: len(EXPORTS.get(name, ())) for name in SOURCE_TIERS}
-    with tools_in_scope(spark, TENANT):
-        yield warehouse
+    return warehouse
 
 
 def test_a_tenant_is_named_after_its_user_unless_overridden(spark):
@@ -62,14 +61,16 @@ def test_sql_readers_and_tools_get_the_masks_of_the_current_user(spark, built):
     )
     for group, expected in (("soc", (' Vel "T",\nOr', 91)), ("support", (REDACTED, None))):
         publish_catalog(built, TENANT, Policy("soc", "o'neil", {me: [group]}))
-        assert [tuple(spark.sql(statement).first()) for statement in statements] == [expected] * 2
+        session = tenant_session(spark, TENANT)
+        assert [tuple(session.sql(statement).first()) for statement in statements] == [expected] * 2
 
 
 def test_views_tools_and_tags_are_published(spark, built):
     assert by_key(spark.table("7_up_cs.threat_summary"), "campaign_id", "actor_name") == {"CMP-1": "Newt"}
     explained = spark.table("7_up_cs.account_action_explanations")
     assert by_key(explained, "account_label", "risk_band") == {"Customer-1": "critical"}
-    pivot = spark.sql("SELECT * FROM pivot_indicator(:value)", args={"value": "o'clock.example"})
+    session = tenant_session(spark, TENANT)
+    pivot = session.sql("SELECT * FROM pivot_indicator(:value)", args={"value": "o'clock.example"})
     assert pivot.first().actor_name == "Newt"
     assert spark.table("7_up_intel.investigations").schema["detailed_notes"].metadata["classification"] == "restricted"
 

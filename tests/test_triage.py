@@ -86,7 +86,11 @@ def test_matching_equals_exact_fractions(spark, monkeypatch, inline_terms):
 
 
 def test_a_run_advises_once_keeps_all_evidence_and_leaves_nothing_for_the_next(queue):
-    summary = run_triage(queue).summary()
+    record = run_triage(queue)
+    summary = record.summary()
+    assert by_key(record.evidence().where("argument = 'A01'"), "incident_id", "row_count", "result") == {
+        "I01": (0, "[]")
+    }
     assert (summary.triaged, summary.uncovered, len(summary.samples)) == (MATCHED, 1, 5)
     assert run_triage(queue).outcomes().isEmpty()
     assert_all_advised_once(queue)
@@ -118,7 +122,7 @@ def test_batches_take_the_oldest_incidents_in_turn_under_the_callers_masks(queue
 
 
 @pytest.mark.parametrize(
-    "stop", [("append", "tool_outputs"), ("append", "triage_recommendations"), ("update", "incidents")]
+    "stop", [("append", "tool_results"), ("append", "triage_recommendations"), ("update", "incidents")]
 )
 def test_a_stop_between_any_two_writes_is_safe_to_restart(queue, stop):
     with stopping_at(*stop), pytest.raises(Stopped):

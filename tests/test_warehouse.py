@@ -64,6 +64,20 @@ def test_updates_change_only_mutable_columns_of_existing_rows(spark, warehouse):
     assert by_key(warehouse["incidents"], "incident_id", "status", "narrative") == expected
 
 
+def test_many_updates_neither_rewrite_a_source_table_nor_hide_what_lands_in_it(spark, tmp_path, monkeypatch):
+    def land(*keys):
+        rows = table(spark, "incidents", *({"incident_id": key, "status": "new"} for key in keys))
+        rows.write.mode("append").parquet(f"{tmp_path}/source/incidents.parquet")
+
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 2)
+    warehouse = Warehouse(spark, f"{tmp_path}/root", f"{tmp_path}/source")
+    land("a", "b")
+    for number, key in enumerate("abbbb"):
+        warehouse.update("incidents", table(spark, "incidents", {"incident_id": key, "status": str(number)}))
+    land("c")
+    assert by_key(warehouse["incidents"], "incident_id", "status") == {"a": "0", "b": "4", "c": "new"}
+
+
 def test_changes_to_source_tables_stay_in_the_working_copy(spark, stocked, tiny_tables):
     stocked.clear("runbook_rules")
     assert stocked["runbook_rules"].count() == 0

@@ -15,8 +15,9 @@ from watchfloor.feed.exports import publish_feed, publish_urls, published_indica
 from watchfloor.feed.indicators import feed_indicators
 from watchfloor.feed.merge import merge_feed
 from watchfloor.feed.statuses import upsert_url_statuses
-from watchfloor.foundation.catalog import inventory, publish_catalog, tools_in_scope
+from watchfloor.foundation.catalog import inventory, publish_catalog, register_views
 from watchfloor.foundation.job import build_foundation
+from watchfloor.foundation.load import SOURCE_TIERS, load_table
 from watchfloor.foundation.tenants import Tenant
 from watchfloor.functions.sql import constant_table
 from watchfloor.governance.policy import Policy
@@ -29,6 +30,7 @@ from watchfloor.models.synthesis import draft_with_model
 from watchfloor.runbook.job import build_runbook
 from watchfloor.runbook.review import apply_decisions, approve_all, pending_rules
 from watchfloor.session import build_session
+from watchfloor.sources.schemas import TABLES
 from watchfloor.sources.warehouse import Warehouse
 from watchfloor.streaming.feed import start_feed_register
 from watchfloor.streaming.incidents import start_exposure_tracking, start_triage
@@ -70,12 +72,25 @@ def _foundation(warehouse: Warehouse, options: Options) -> None:
     inventory(warehouse.spark, tenant).show(truncate=False)
 
 
+def _load(warehouse: Warehouse, options: Options) -> None:
+    """Replace one source table by its CSV export."""
+    load_table(warehouse, options.table, options.csv_folder)
+
+
+def _publish_catalog(warehouse: Warehouse, options: Options) -> None:
+    """Bring the tenant's namespaces up to date with the warehouse and the policy."""
+    publish_catalog(warehouse, Tenant.of_user(warehouse.spark, options.user, options.prefix), options.policy)
+
+
+def _compact(warehouse: Warehouse, options: Options) -> None:
+    """Rewrite a table that many small writes have added to as a single version."""
+    warehouse.compact(options.table)
+
+
 def _sql(warehouse: Warehouse, options: Options) -> None:
-    """Bring the catalog up to date with the warehouse and run a statement."""
-    tenant = Tenant.of_user(warehouse.spark, options.user, options.prefix)
-    publish_catalog(warehouse, tenant, options.policy)
-    with tools_in_scope(warehouse.spark, tenant):
-        warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
+    """Run a statement over the tables, safe views and tools as the user may see them."""
+    register_views(warehouse)
+    warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
 def _publish_feed(warehouse: Warehouse, options: Options) -> None:
@@ -227,6 +242,11 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     job("foundation", _foundation).add_argument("csv_folder", type=_filled, help="folder of <table>.csv exports")
+    load = job("load", _load)
+    load.add_argument("table", choices=SOURCE_TIERS)
+    load.add_argument("csv_folder", type=_filled)
+    job("publish-catalog", _publish_catalog)
+    job("compact", _compact).add_argument("table", choices=TABLES, metavar="table")
     job("sql", _sql).add_argument("statement")
     job("publish-feed", _publish_feed).add_argument("folder", type=_filled)
     merge = job("merge-feed", _merge_feed)

@@ -101,8 +101,16 @@ def url_rows(records: DataFrame) -> DataFrame:
 
 def snapshot(records: DataFrame, per_kind: int) -> DataFrame:
     """The first ``per_kind`` readable URL records and as many payload records, in feed order."""
-    urls, payloads = (
-        top(records_of_kind(records, kind).selectExpr("kind", "record_id", "body"), ["record_id"], per_kind)
-        for kind in ("url", "payload")
-    )
+    kinds = ("url", "payload")
+    urls, payloads = side_by_side(records.sparkSession, (partial(_head, records, kind, per_kind) for kind in kinds))
     return urls.unionByName(payloads).selectExpr("kind", "position", "record_id", "body")
+
+
+def _head(records: DataFrame, kind: str, count: int) -> DataFrame:
+    """Look among the first records by id, and read the rest of the feed only if too few of those are usable."""
+    first_ids = records.where(f"kind = '{kind}'").select("record_id").orderBy("record_id").limit(2 * count)
+    cutoff = first_ids.selectExpr("max(record_id)").first()[0]
+    candidates = records_of_kind(records.where(F.col("record_id") <= F.lit(cutoff)), kind)
+    if candidates.count() < count:
+        candidates = records_of_kind(records, kind)
+    return top(candidates.selectExpr("kind", "record_id", "body"), ["record_id"], count)

@@ -115,7 +115,8 @@ def merge_feed(warehouse: Warehouse, indicators: DataFrame, pull_date: date) ->
 
 
 def _apply_staged(warehouse: Warehouse) -> None:
-    for version in warehouse.versions(_STAGED):
+    for batch in (version.batch for version in warehouse.versions(_STAGED) if version.batch):
         staged = warehouse[_STAGED]
         targets = ("indicators", "indicator_intel")
-        side_by_side(warehouse.spark, (partial(warehouse.append, name, staged, version.batch) for name in targets))
+        side_by_side(warehouse.spark, (partial(warehouse.append, name, staged, batch) for name in targets))
+        warehouse.clear(_STAGED)

@@ -1,7 +1,5 @@
 """Publish a warehouse in the Spark catalog, so that plain SQL gets its tables, masks, safe views and tools."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +11,10 @@ from watchfloor.functions.sql import listed, quoted
 from watchfloor.governance.classification import classified
 from watchfloor.governance.masks import MASKS
 from watchfloor.governance.policy import SERVICE, Policy
-from watchfloor.governance.views import SAFE_VIEWS
+from watchfloor.governance.views import SAFE_VIEWS, safe_view
 from watchfloor.sources.schemas import TABLES
 from watchfloor.sources.warehouse import Warehouse
-from watchfloor.tools.sql_functions import create_tool_functions
+from watchfloor.tools.sql_functions import create_tool_functions, register_tools
 
 # The tables that later jobs fill, and the tier of each.
 SINK_TIERS = {"enrichment_results": "intel", "triage_recommendations": "risk"}
@@ -27,6 +25,8 @@ _TABLE_TIERS = {**SOURCE_TIERS, **SINK_TIERS}
 def publish_catalog(warehouse: Warehouse, tenant: Tenant, policy: Policy) -> None:
     """Point the tenant's namespaces at the tables as they are now. Run it again to take up later writes.
 
+    A catalog table is one folder, so tables that have changed since are compacted first.
+
     A table with masks is published as a view of that name over ``<name>_unmasked``. The view asks for
     ``current_user()`` in every query, and the safe views and tools read through it.
     """
@@ -52,15 +52,27 @@ def publish_catalog(warehouse: Warehouse, tenant: Tenant, policy: Policy) -> Non
     create_tool_functions(spark, relations, tenant.namespace("tools"))
 
 
-@contextmanager
-def tools_in_scope(spark: SparkSession, tenant: Tenant) -> Iterator[None]:
-    """Make the tenant's tools callable. Spark finds a table function only in the current namespace."""
-    before = spark.catalog.currentDatabase()
-    spark.sql(f"USE {tenant.namespace('tools')}")
-    try:
-        yield
-    finally:
-        spark.catalog.setCurrentDatabase(before)
+def tenant_session(spark: SparkSession, tenant: Tenant) -> SparkSession:
+    """A session in which the tenant's tools, and no others, answer to their names.
+
+    Spark finds a table function only in the current namespace, and prefers temporary ones.
+    """
+    session = spark.newSession()
+    session.sql(f"USE {tenant.namespace('tools')}")
+    return session
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Give this session's SQL the tables, safe views and tools by their plain names, with the caller's masks.
+
+    Unlike :func:`publish_catalog`, this writes nothing and needs no metastore.
+    """
+    for name, table in TABLES.items():
+        if table.derived or name in warehouse:
+            warehouse[name].createOrReplaceTempView(name)
+    for name in SAFE_VIEWS:
+        safe_view(warehouse, name).createOrReplaceTempView(name)
+    register_tools(warehouse.spark, warehouse)
 
 
 def inventory(spark: SparkSession, tenant: Tenant) -> DataFrame:

@@ -5,20 +5,21 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import exprs
-from watchfloor.vocabulary import PLAYS
+from watchfloor.functions.sql import exprs, listed
+from watchfloor.vocabulary import PLAYS, SYMPTOMS
 
 MIN_SUPPORT = Fraction(5, 1000)
 MIN_CONFIDENCE = Fraction(1, 2)
 
 
 def play_counts(features: DataFrame) -> DataFrame:
-    """Per exact set of ``symptoms``, its ``cases`` and, in one column per play, how many of them took it.
+    """Per exact set of known ``symptoms``, its ``cases`` and, in one column per play, how many of them took it.
 
-    With the 13 known symptoms this has at most 8,192 rows, however many investigations there are.
+    With 13 symptoms this has at most 8,192 rows, however many investigations there are.
     """
     taken = (f"count_if(array_contains(containment_actions, '{play}')) AS {play}" for play in PLAYS)
-    return features.groupBy("symptoms").agg(*exprs("count(*) AS cases", *taken))
+    known = F.expr(f"coalesce(sort_array(array_intersect(symptoms, array({listed(SYMPTOMS)}))), array()) AS symptoms")
+    return features.groupBy(known).agg(*exprs("count(*) AS cases", *taken))
 
 
 def association_rules(

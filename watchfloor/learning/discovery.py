@@ -1,39 +1,57 @@
-"""Find the threat scenarios in past investigations without being told what they are."""
+"""Find the threat scenarios in past investigations without being told what they are.
 
-import itertools
+An investigation's profile has one bit per known symptom, step and play. k-means runs on the distinct profiles,
+weighted by their number of investigations, so the texts are read once and the iterations never return to them.
+Spark ML's k-means is not used because it picks its first centres without regard to weights: the more data, the
+more rare profiles, and the more often it would merge two real scenarios to spend a centre on noise.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import constant, exprs
+from watchfloor.functions.sql import computed_once, constant, exprs
 from watchfloor.operators.joins import lookup
-from watchfloor.operators.ordered import top
 from watchfloor.runbook.features import FEATURE_VOCABULARIES
-from watchfloor.session import stage
+from watchfloor.session import pin, stage
 
 MIN_CLUSTERS, MAX_CLUSTERS = 6, 10
 
+# Beyond the minimum, a further cluster must remove this share of the remaining squared distance.
+MIN_GAIN = 0.1
+
+# The first centres are chosen among this many of the most common profiles.
+SEED_CANDIDATES = 500
+
+MAX_ITERATIONS = 10
+
 # What an analyst saw says more about the scenario than how they went about it.
 FEATURE_WEIGHTS = {"symptoms": 1.0, "investigative_steps": 0.25, "containment_actions": 0.5}
 
 _TOKENS = [(feature, token) for feature, tokens in FEATURE_VOCABULARIES.items() for token in tokens]
 
+# The iterations stop once no coordinate of a centre moves further than this.
+_SETTLED = 0.02
 
-def discover_scenarios(features: DataFrame, clusters: int = MAX_CLUSTERS, seed: int = 1) -> DataFrame:
-    """``(investigation_id, profile, cluster_id)`` for the investigations that name a symptom.
 
-    A profile has one bit per known token. k-means runs on the distinct profiles, weighted by their number of
-    investigations, so the texts are read once and the iterations never return to them.
-    """
+def discover_scenarios(features: DataFrame) -> DataFrame:
+    """``(investigation_id, profile, cluster_id)`` for the investigations that name a symptom."""
     bits = " + ".join(
         f"if(array_contains({feature}, '{token}'), {1 << bit}, 0)" for bit, (feature, token) in enumerate(_TOKENS)
     )
     cases = stage(features.selectExpr("investigation_id", f"{bits} AS profile", "size(symptoms) > 0 AS symptomatic"))
     cases = cases.where("symptomatic").drop("symptomatic")
-    profiles = stage(cases.groupBy("profile").agg(F.expr("count(*) AS cases")))
-    return lookup(cases, _cluster(profiles, clusters, seed), ["profile"])
+    point = ", ".join(f"getbit(profile, {bit}) * {FEATURE_WEIGHTS[name]}D" for bit, (name, _) in enumerate(_TOKENS))
+    profiles = pin(cases.groupBy("profile").agg(*exprs("count(*) AS cases", f"array({point}) AS point")))
+
+    seeds, centres = _seeds(profiles)
+    means = ", ".join(f"sum(point[{axis}] * cases) / sum(cases)" for axis in range(len(_TOKENS)))
+    for _ in range(MAX_ITERATIONS):
+        clusters = _assign(profiles, seeds, centres).groupBy("cluster_id").agg(F.expr(f"array({means}) AS centre"))
+        earlier, centres = centres, [cluster.centre for cluster in sorted(clusters.collect())]
+        if np.allclose(earlier, centres, rtol=0, atol=_SETTLED):
+            break
+    return lookup(cases, _assign(profiles, seeds, centres).select("profile", "cluster_id"), ["profile"])
 
 
 def describe_clusters(clustered: DataFrame, tokens: int = 3) -> DataFrame:
@@ -51,20 +69,27 @@ def describe_clusters(clustered: DataFrame, tokens: int = 3) -> DataFrame:
     return clustered.groupBy("cluster_id").agg(*exprs("count(*) AS size", *traits))
 
 
-def _cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    if profiles.count() <= clusters:
-        return top(profiles, ["profile"], clusters).selectExpr("profile", "position - 1 AS cluster_id")
-    coordinates = ", ".join(
-        f"getbit(profile, {bit}) * {FEATURE_WEIGHTS[feature]}D" for bit, (feature, _) in enumerate(_TOKENS)
-    )
-    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({coordinates})")))
-    # On very little data, a start can leave centres without members. Another seed then does better.
-    for attempt in itertools.count(seed):
-        model = KMeans(k=clusters, weightCol="cases", seed=attempt).fit(points)
-        occupied = [centre for centre, size in enumerate(model.summary.clusterSizes) if size]
-        if len(occupied) >= min(clusters, MIN_CLUSTERS):
-            return (
-                model.transform(points)
-                .withColumn("_occupied", constant(occupied, "array<int>"))
-                .selectExpr("profile", "int(array_position(_occupied, prediction)) - 1 AS cluster_id")
-            )
+def _seeds(profiles: DataFrame) -> tuple[list[int], list[list[float]]]:
+    """The profiles and points to start from. Each is the one that brings the common profiles closest to a seed."""
+    common = profiles.orderBy(F.desc("cases"), "profile").take(SEED_CANDIDATES)
+    if not common:
+        return [], []
+    points, weights = np.array([row.point for row in common]), np.array([row.cases for row in common])
+    distances = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    chosen, nearest = [], np.full(len(common), np.inf)
+    while len(chosen) < min(MAX_CLUSTERS, len(common)):
+        costs = np.minimum(distances, nearest) @ weights
+        if len(chosen) >= MIN_CLUSTERS and costs.min() > (1 - MIN_GAIN) * (nearest @ weights):
+            break
+        chosen.append(common[costs.argmin()])
+        nearest = np.minimum(nearest, distances[costs.argmin()])
+    return [row.profile for row in chosen], [row.point for row in chosen]
+
+
+def _assign(profiles: DataFrame, seeds: list[int], centres: list[list[float]]) -> DataFrame:
+    """Put each profile with its nearest centre. A seed stays with its own, so that no cluster runs empty."""
+    distance = "aggregate(zip_with(point, centre, (x, y) -> (x - y) * (x - y)), 0D, (total, part) -> total + part)"
+    model = {"_seeds": constant(seeds, "array<int>"), "_centres": constant(centres, "array<array<double>>")}
+    measured = computed_once(profiles.withColumns(model), _distances=f"transform(_centres, centre -> {distance})")
+    place = "coalesce(nullif(array_position(_seeds, profile), 0), array_position(_distances, array_min(_distances)))"
+    return measured.selectExpr(*profiles.columns, f"int({place}) - 1 AS cluster_id")

@@ -17,8 +17,8 @@ from watchfloor.models.replies import reply_object, with_decision
 from watchfloor.session import stage
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.tools.registry import TOOLS, tool_specs
-from watchfloor.triage.evidence import call_id, evidence_json, with_results
-from watchfloor.triage.job import as_recommendations, record_tool_outputs
+from watchfloor.triage.evidence import call_id, evidence_json, gather_evidence, with_results
+from watchfloor.triage.job import as_recommendations
 from watchfloor.vocabulary import AGENT, PLAYS
 
 # An investigation that has not come to a decision after this many replies is given up.
@@ -40,6 +40,7 @@ INSTRUCTIONS = "\n".join(
 
 _CASE = ("incident_id", "account_id", "indicator_value", "indicator_type", "narrative")
 _CALLS = "array<struct<tool string, argument string>>"
+_UNKNOWN_TOOL = json.dumps([{"error": "there is no such tool"}])
 
 
 def investigate(
@@ -82,12 +83,11 @@ def _take_turn(cases: DataFrame, model: Model, concurrency: int) -> DataFrame:
 
 
 def _answer_calls(warehouse: Warehouse, asking: DataFrame, run_id: str) -> DataFrame:
-    outputs = record_tool_outputs(warehouse, warehouse, asking.selectExpr("inline(calls)"), run_id)
     calls = asking.selectExpr("incident_id", f"'{run_id}' AS run_id", "posexplode(calls) AS (place, call)")
-    result = f"""if(call.tool IN ({listed(TOOLS)}), result, '{{"error":"there is no such tool"}}')"""
-    finding = f"struct(call.tool, call.argument, {result} AS result) AS finding"
+    calls = calls.selectExpr("incident_id", "place", "call.*", f"{call_id('call.tool', 'call.argument')} AS call_id")
+    finding = f"struct(tool, argument, coalesce(result, '{_UNKNOWN_TOOL}') AS result) AS finding"
     answers = (
-        with_results(calls.selectExpr("*", f"{call_id('call.tool', 'call.argument')} AS call_id"), outputs)
+        with_results(calls, gather_evidence(warehouse, warehouse, calls, run_id))
         .groupBy("incident_id")
         .agg(F.expr(f"sort_array(collect_list(struct(place, {finding}))).finding AS answers"))
     )
@@ -96,7 +96,9 @@ def _answer_calls(warehouse: Warehouse, asking: DataFrame, run_id: str) -> DataF
 
 def _reports(closed: DataFrame) -> DataFrame:
     # A tool that was called several times gets the rows of all its calls in one list.
-    rows = "concat_ws(',', filter(findings, found -> found.tool = name AND found.result <> '').result)"
+    lists = "filter(findings, found -> found.tool = name AND found.result <> '[]').result"
+    joined = "if(so_far = '[]', more, concat(left(so_far, length(so_far) - 1), ',', substring(more, 2)))"
+    rows = f"aggregate({lists}, '[]', (so_far, more) -> {joined})"
     results = f"transform(tools_called, name -> struct(name AS tool, {rows} AS result))"
     called = closed.selectExpr("*", f"array_intersect(findings.tool, array({listed(TOOLS)})) AS tools_called")
     return called.selectExpr(

@@ -55,7 +55,7 @@ def apply_decisions(warehouse: Warehouse, decisions: DataFrame, at: datetime | N
     offender = per_rule.where("NOT acceptable").first()
     if offender:
         raise ValueError(f"the decision on {offender.rule_id} must be exactly one of {' or '.join(VERDICTS)}")
-    _record(warehouse, per_rule, at)
+    _record(warehouse, per_rule.join(warehouse["runbook_rules"], "rule_id", "left_semi"), at)
 
 
 def _require_privilege(warehouse: Warehouse) -> None:

@@ -1,5 +1,7 @@
 """Every table of the warehouse. Schemas are declared, never inferred, so bad data cannot change a type."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,9 +24,11 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def columns_named(self, *names: str) -> str:
-        """The declaration of some of the columns."""
-        return ", ".join(f"{name} {self.schema[name].dataType.simpleString()}" for name in names)
+    @cached_property
+    def changes(self) -> Table:
+        """What an update of this table consists of: the key and the mutable columns."""
+        fields = (self.schema[name] for name in (*self.key, *self.mutable))
+        return Table(", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields), self.key)
 
 
 ACTOR_FIELDS = (
@@ -145,6 +149,9 @@ TABLES = {
     "tool_outputs": Table(
         "run_id string, call_id string, tool string, argument string, rank bigint, output string", derived=True
     ),
+    "tool_results": Table(
+        "run_id string, call_id string, tool string, argument string, row_count bigint, result string", derived=True
+    ),
     "triage_recommendations": Table(_RECOMMENDATION_FIELDS, derived=True),
     "redacted_recommendations": Table(
         f"{_RECOMMENDATION_FIELDS}, readable boolean, texts_masked int, scores_masked int", derived=True

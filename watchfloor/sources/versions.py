@@ -1,7 +1,7 @@
 """All-or-nothing publication on a plain file system.
 
-Every write goes to a new numbered folder, which counts only once its success marker exists. Readers see the
-state before a write or after it, a stopped write is ignored, and nothing is ever overwritten or removed.
+Every write goes to a new numbered folder, which counts only once a marker file stands beside it. Readers see the
+state before a write or after it, a stopped write is ignored, and nothing is ever overwritten, renamed or removed.
 One job at a time may write to a folder.
 """
 
@@ -14,13 +14,12 @@ from pyspark.sql import SparkSession
 # A version of this kind supersedes all earlier ones; any other kind adds to them.
 REPLACE = "replace"
 
-_MARKER = "_SUCCESS"
+_MARKER = ".done"
 _NAME = re.compile(r"(?P<number>[0-9]{9})-(?P<kind>[a-z]+)(?:-(?P<batch>[A-Za-z0-9_-]+))?")
 
 
 @dataclass(frozen=True)
 class Version:
-    number: int
     kind: str
     batch: str | None
     path: str
@@ -30,14 +29,20 @@ class Location:
     """A path on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def children(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
+        """The names in a folder, fetched from the JVM in one piece because there can be many thousands."""
+        if not self.exists():
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)  # "{path,path,...}"
+        return sorted(re.findall(r"/([^/,]+)(?:,|}$)", listing))
 
     def touch(self) -> None:
         self._system.createNewFile(self._path)
@@ -52,13 +57,9 @@ class Versions:
 
     def current(self) -> list[Version]:
         """The finished versions from the last replacement on, oldest first."""
-        found = []
-        for version in reversed(self._started()):
-            if self._finished(version):
-                found.append(version)
-                if version.kind == REPLACE:
-                    break
-        return found[::-1]
+        finished = self._finished(Location(self._spark, self._folder).children())
+        start = max((index for index, version in enumerate(finished) if version.kind == REPLACE), default=0)
+        return finished[start:]
 
     def latest(self) -> str:
         """The path of the newest finished version."""
@@ -72,26 +73,19 @@ class Versions:
 
         A ``batch`` that has been published before is not written again, which makes replays harmless.
         """
-        started = self._started()
-        for version in started:
-            if batch is not None and version.batch == batch and self._finished(version):
+        names = Location(self._spark, self._folder).children()
+        for version in self._finished(names):
+            if batch is not None and version.batch == batch:
                 return version.path
-        number = started[-1].number + 1 if started else 1
+        number = 1 + max((int(started["number"]) for started in map(_NAME.match, names) if started), default=0)
         name = f"{number:09d}-{kind}" + ("" if batch is None else f"-{batch}")
         if not _NAME.fullmatch(name):
             raise ValueError(f"a batch name consists of letters, digits, '_' and '-', unlike {batch!r}")
         path = f"{self._folder}/{name}"
         write(path)
-        Location(self._spark, f"{path}/{_MARKER}").touch()
+        Location(self._spark, path + _MARKER).touch()
         return path
 
-    def _started(self) -> list[Version]:
-        names = map(_NAME.fullmatch, sorted(Location(self._spark, self._folder).children()))
-        return [
-            Version(int(name["number"]), name["kind"], name["batch"], f"{self._folder}/{name.string}")
-            for name in names
-            if name
-        ]
-
-    def _finished(self, version: Version) -> bool:
-        return Location(self._spark, f"{version.path}/{_MARKER}").exists()
+    def _finished(self, names: list[str]) -> list[Version]:
+        marked = (_NAME.fullmatch(name.removesuffix(_MARKER)) for name in names if name.endswith(_MARKER))
+        return [Version(name["kind"], name["batch"], f"{self._folder}/{name.string}") for name in marked if name]

@@ -15,12 +15,15 @@ from watchfloor.governance.policy import GUEST, SERVICE, Caller
 from watchfloor.operators.joins import lookup_null_safe
 from watchfloor.operators.reduce import last_per_key
 from watchfloor.session import scratch_folder
-from watchfloor.sources.schemas import TABLES
+from watchfloor.sources.schemas import TABLES, Table
 from watchfloor.sources.versions import REPLACE, Location, Version, Versions
 
 APPEND, UPSERT, UPDATE = "append", "upsert", "update"
 
-# Readers merge at most this many upserts and updates; the next one folds them into the table.
+# A version of this kind holds the net effect of all updates before it.
+UPDATES_SO_FAR = "updates"
+
+# Readers merge at most this many upserts or updates; the next write first folds them together.
 MAX_PENDING_CHANGES = 16
 
 
@@ -40,7 +43,8 @@ class Warehouse:
     """The tables of one team, as one caller may see them.
 
     ``root`` receives everything that jobs write. ``source`` is an optional folder of ``<table>.parquet``
-    inputs, which is only ever read: changes to those tables are kept under ``root`` as well.
+    inputs, which is only ever read: changes to those tables are kept under ``root`` as well. Files that are
+    added to a source table later show through, until the table is replaced or compacted.
     """
 
     spark: SparkSession
@@ -78,21 +82,29 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` to the table."""
+        if TABLES[name].key and any(self._paths(name)[kind] for kind in (UPSERT, UPDATE)):
+            self.compact(name)  # changes are applied on reading, and older ones must not meet the new rows
         return self._write(name, rows, APPEND, batch)
 
     def upsert(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows``, one per key, in place of any stored rows with their keys."""
         if not TABLES[name].key or TABLES[name].mutable:
             raise ValueError(f"{name} does not take upserts")
+        if len(self._paths(name)[UPSERT]) >= MAX_PENDING_CHANGES:
+            self.compact(name)
         return self._write(name, rows, UPSERT, batch)
 
     def update(self, name: str, changes: DataFrame, batch: str | None = None) -> DataFrame:
         """Set the table's mutable columns for the keys in ``changes``; unknown keys add nothing.
 
-        Only the key and those columns are written, so the cost follows the change and not the table.
+        Only the key and those columns are ever written, so the cost follows the changes and not the table.
         """
-        if not TABLES[name].mutable:
+        table = TABLES[name]
+        if not table.mutable:
             raise ValueError(f"{name} has no mutable columns")
+        pending = self._paths(name)[UPDATE]
+        if len(pending) >= MAX_PENDING_CHANGES:
+            self._write(name, self._newest(table.changes, pending), UPDATES_SO_FAR, None)
         return self._write(name, changes, UPDATE, batch)
 
     def clear(self, name: str) -> None:
@@ -124,53 +136,51 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     def _write(self, name: str, rows: DataFrame, kind: str, batch: str | None) -> DataFrame:
-        table = TABLES[name]
-        if table.key and kind != REPLACE:
-            # Changes apply to all rows on reading, so rows appended later must not meet older changes.
-            pending = sum(version.kind in (UPSERT, UPDATE) for version in self.versions(name))
-            if pending >= (1 if kind == APPEND else MAX_PENDING_CHANGES):
-                self.compact(name)
-        names = (*table.key, *table.mutable) if kind == UPDATE else table.schema.names
-        typed = rows.selectExpr(
-            *(f"CAST({column} AS {table.schema[column].dataType.simpleString()}) AS {column}" for column in names)
-        )
-        path = Versions(self.spark, self.folder(name)).publish(typed.write.parquet, kind, batch)
-        return masked(self._parquet(table.columns_named(*names), [path]), name, self.caller)
+        table = TABLES[name].changes if kind in (UPDATE, UPDATES_SO_FAR) else TABLES[name]
+        casts = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
+        path = Versions(self.spark, self.folder(name)).publish(rows.selectExpr(*casts).write.parquet, kind, batch)
+        return masked(self._read(table, [path]), name, self.caller)
 
     def _stored(self, name: str) -> DataFrame:
-        table = TABLES[name]
-        paths: dict[str, list[str]] = {REPLACE: [], APPEND: [], UPSERT: [], UPDATE: []}
-        for version in self.versions(name):
-            paths[version.kind].append(version.path)
+        table, paths = TABLES[name], self._paths(name)
         if not paths[REPLACE] and self._in_source(name):
             paths[REPLACE] = [self._source_path(name)]
         if not table.derived and not any(paths.values()):
             raise FileNotFoundError(f"table {name} is neither in the source ({self.source}) nor under {self.root}")
 
-        rows = self._parquet(table.columns, paths[REPLACE] + paths[APPEND])
+        rows = self._read(table, paths[REPLACE] + paths[APPEND])
         if paths[UPSERT]:
-            changes = self._newest(table.columns, paths[UPSERT], table.key)
-            rows = lookup_null_safe(rows, changes.select(*table.key), table.key, "left_anti").unionByName(changes)
+            newer = self._newest(table, paths[UPSERT])
+            rows = lookup_null_safe(rows, newer.select(*table.key), table.key, "left_anti").unionByName(newer)
         if paths[UPDATE]:
-            changes = self._newest(table.columns_named(*table.key, *table.mutable), paths[UPDATE], table.key)
+            changes = self._newest(table.changes, paths[UPDATE])
             changes = changes.selectExpr(*table.key, f"struct({', '.join(table.mutable)}) AS _change")
+            changed = {column: f"if(_change IS NULL, {column}, _change.{column})" for column in table.mutable}
             rows = rows.join(changes, list(table.key), "left").selectExpr(
-                *(
-                    f"if(_change IS NULL, {column}, _change.{column}) AS {column}"
-                    if column in table.mutable
-                    else column
-                    for column in table.schema.names
-                )
+                *(f"{changed.get(column, column)} AS {column}" for column in table.schema.names)
             )
         return rows
 
-    def _newest(self, columns: str, paths: Sequence[str], key: Sequence[str]) -> DataFrame:
-        # Version folders are numbered with leading zeros, so their paths sort by age.
-        changes = self._parquet(columns, paths).selectExpr("*", "_metadata.file_path AS _file")
-        return last_per_key(changes, key, ["_file"]).drop("_file")
-
-    def _parquet(self, columns: str, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(*paths) if paths else constant_table(self.spark, [], columns)
+    def _paths(self, name: str) -> dict[str, list[str]]:
+        """The folders that are in force for a table, by the kind of write."""
+        paths = {REPLACE: [], APPEND: [], UPSERT: [], UPDATE: []}
+        for version in self.versions(name):
+            if version.kind == UPDATES_SO_FAR:
+                paths[UPDATE] = [version.path]
+            else:
+                paths[version.kind].append(version.path)
+        return paths
+
+    def _newest(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """Each key's row from the highest-numbered of the version folders ``paths``."""
+        number = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
+        rows = self._read(table, paths).selectExpr("*", f"{number} AS _version")
+        return last_per_key(rows, table.key, ["_version"]).drop("_version")
+
+    def _read(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return constant_table(self.spark, [], table.columns)
+        return self.spark.read.schema(table.columns).parquet(*paths)
 
     def _source_path(self, name: str) -> str:
         return f"{self.source}/{name}.parquet"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.functions.sql import exprs
-from watchfloor.operators.joins import lookup
+from watchfloor.operators.joins import lookup, lookup_null_safe
 from watchfloor.operators.reduce import last_per_key
 from watchfloor.runbook.review import require_approved_rules
 from watchfloor.session import stage
@@ -32,13 +32,27 @@ def start_triage(warehouse: Warehouse, landing: Landing, router: Router = match_
 
 
 def start_exposure_tracking(warehouse: Warehouse, landing: Landing) -> list[StreamingQuery]:
-    """Keep ``exposures`` current: which accounts have met which known-bad artifacts, how often and when."""
-    known_bad = stage(
-        verdicts_by_artifact(warehouse["indicator_intel"], "family").selectExpr("artifact AS indicator_value", "family")
-    )
-    hits = (
-        lookup(landing.read(warehouse.spark, "incidents"), known_bad, ["indicator_value"], "inner")
-        .groupBy("indicator_value", "account_id", "family")
-        .agg(*exprs("count(*) AS hits", "min(created_at) AS first_seen", "max(created_at) AS last_seen"))
-    )
-    return [landing.keep_current(warehouse, "exposures", hits)]
+    """Keep ``exposures`` current: which accounts have met which known-bad artifacts, how often and when.
+
+    Each batch is counted first and then joined to the verdicts and the stored counts. Inside a stateful query,
+    Spark could neither aggregate ahead of that join nor split a hot artifact in it.
+    """
+    verdicts = verdicts_by_artifact(warehouse["indicator_intel"], "family")
+    known_bad = stage(verdicts.selectExpr("artifact AS indicator_value", "family"))
+    key = ["indicator_value", "account_id"]
+
+    def add(arrived: DataFrame, batch: str) -> None:
+        counts = exprs("count(*) AS hits", "min(created_at) AS first_seen", "max(created_at) AS last_seen")
+        fresh = lookup(arrived.groupBy(*key).agg(*counts), known_bad, ["indicator_value"], "inner")
+        stored = warehouse["exposures"].selectExpr(*key, "struct(hits, first_seen, last_seen) AS so_far")
+        totals = lookup_null_safe(fresh, stored, key).selectExpr(
+            *key,
+            "family",
+            "hits + coalesce(so_far.hits, 0) AS hits",
+            "least(first_seen, so_far.first_seen) AS first_seen",
+            "greatest(last_seen, so_far.last_seen) AS last_seen",
+        )
+        warehouse.upsert("exposures", totals, batch)
+
+    incidents = landing.read(warehouse.spark, "incidents").select(*key, "created_at")
+    return [landing.start(warehouse, "exposures", incidents, add)]

@@ -1,9 +1,12 @@
-"""Run the tool calls of many incidents at once, and hand each incident its share of the results.
+"""Run the tool calls of many incidents at once, and keep what they return as evidence.
 
 Every tool runs once, over the distinct arguments of the whole batch, and each output row is stored once in
 ``tool_outputs``. A million incidents on an indicator that touched a million accounts therefore cost two million
-rows and not their product. An incident's evidence repeats short outputs in full; of a long one it shows the
-leading rows and says where all of them are.
+rows and not their product.
+
+``tool_results`` has one row per distinct call, with its row count and its ``result``: the output as a JSON list,
+empty if the tool found nothing. A list that would be too long to read holds the leading rows and ends in
+``{"more_rows": ..., "call_id": ...}``, which names the rows of ``tool_outputs`` with the whole output.
 """
 
 from functools import reduce
@@ -14,10 +17,10 @@ from pyspark.sql import functions as F
 from watchfloor.functions.sql import constant_table
 from watchfloor.operators.joins import Keys, lookup, restrict
 from watchfloor.sources.files import TIMESTAMP_FORMAT
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.warehouse import Tables, Warehouse
 from watchfloor.tools.registry import TOOLS
 
-# How many rows of one tool's output are repeated inside a recommendation.
+# How many rows of one tool's output are repeated in its result, and so inside recommendations.
 ROWS_SHOWN = 10
 
 # The arguments of a batch with at most this many calls become filters on the scans, in place of joins.
@@ -28,45 +31,60 @@ _JSON = f"""map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat
 
 def call_id(tool: str, argument: str) -> str:
     """The id that all equal calls of the run in the column ``run_id`` share, and their output rows with them."""
-    return f"left(sha2(concat_ws('/', run_id, {tool}, {argument}), 256), 32)"
+    return f"left(sha2(concat_ws('/', run_id, length({tool}), {tool}, {argument}), 256), 32)"
 
 
-def run_tools(tables: Tables, calls: DataFrame, run_id: str) -> DataFrame:
-    """Answer all ``(tool, argument)`` calls: one row per output row, as JSON, with its ``rank`` in the output.
+def gather_evidence(warehouse: Warehouse, tables: Tables, calls: DataFrame, run_id: str) -> DataFrame:
+    """Answer a run's ``(tool, argument, call_id)`` calls from ``tables``. Returns its rows of ``tool_results``.
 
-    ``calls`` is read once per tool, so pass rows that are stored or pinned.
+    ``calls`` is read several times, so pass rows that are stored or pinned.
     """
-    outputs = []
+    calls = restrict(calls, "tool", list(TOOLS)).selectExpr("call_id", "tool", "argument")
+    outputs = _run_tools(tables, calls).withColumn("run_id", F.lit(run_id))
+    outputs = warehouse.append(
+        "tool_outputs", outputs.withColumn("call_id", F.expr(call_id("tool", "argument"))), run_id
+    )
+    return warehouse.append("tool_results", _results(calls, outputs).withColumn("run_id", F.lit(run_id)), run_id)
+
+
+def with_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Add the ``row_count`` and ``result`` of each ``call_id``."""
+    return lookup(calls, results.selectExpr("call_id", "row_count", "result"), ["call_id"])
+
+
+def evidence_json(results: str) -> str:
+    """A list of ``(tool, result)`` with distinct tools as one JSON object from tool name to rows."""
+    members = f"""transform({results}, entry -> concat('"', entry.tool, '":', entry.result))"""
+    return f"concat('{{', array_join({members}, ','), '}}')"
+
+
+def full_evidence(tables: Tables, incident_id: str) -> DataFrame:
+    """Every row that the tools of its plan returned for an incident, as rows of ``tool_outputs``."""
+    calls = restrict(tables["match_audit"], "incident_id", incident_id).selectExpr("explode(calls.call_id) AS call_id")
+    return restrict(tables["tool_outputs"], "call_id", calls)
+
+
+def _run_tools(tables: Tables, calls: DataFrame) -> DataFrame:
+    """One row per output row of each distinct call, as JSON, with its ``rank`` in that output."""
+    outputs = [constant_table(calls.sparkSession, [], "tool string, argument string, rank bigint, output string")]
     for name, arguments in _arguments(calls).items():
         tool = TOOLS[name]
         as_json = f"to_json(struct({', '.join(tool.outputs)}), {_JSON})"
         outputs.append(tool.run(tables, arguments).selectExpr(f"'{name}'", tool.key, tool.rank, as_json))
-    none = constant_table(calls.sparkSession, [], "tool string, argument string, rank bigint, output string")
-    combined = reduce(DataFrame.union, outputs, none).withColumn("run_id", F.lit(run_id))
-    return combined.selectExpr("*", f"{call_id('tool', 'argument')} AS call_id")
+    return reduce(DataFrame.union, outputs)
 
 
 def _arguments(calls: DataFrame) -> dict[str, Keys]:
     """The arguments of each tool that is called at all."""
-    calls = restrict(calls, "tool", list(TOOLS)).select("tool", "argument")
     counts = dict(calls.groupBy("tool").count().collect())
     if sum(counts.values()) > FILTERED_CALLS:
-        return {name: calls.where(f"tool = '{name}'").drop("tool") for name in sorted(counts)}
+        return {name: calls.where(f"tool = '{name}'").select("argument") for name in sorted(counts)}
     few = calls.collect()
     return {name: [call.argument for call in few if call.tool == name] for name in sorted(counts)}
 
 
-def output_sizes(outputs: DataFrame) -> DataFrame:
-    """``(call_id, row_count)`` of the calls that returned anything."""
-    return outputs.groupBy("call_id").agg(F.expr("count(*) AS row_count"))
-
-
-def with_results(calls: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Add to each ``call_id`` its ``result``: JSON rows from the stored ``outputs``, joined by commas.
-
-    A result that had to be shortened ends in ``{"more_rows": ..., "call_id": ...}``, which names the rows of
-    ``tool_outputs`` that hold the whole output.
-    """
+def _results(calls: DataFrame, outputs: DataFrame) -> DataFrame:
+    sizes = outputs.groupBy("call_id").agg(F.expr("count(*) AS row_count"))
     # Spark applies this rank filter in every task before the shuffle, so a huge output arrives trimmed.
     leading = (
         outputs.selectExpr("*", "row_number() OVER (PARTITION BY call_id ORDER BY rank, output) AS place")
@@ -74,19 +92,10 @@ def with_results(calls: DataFrame, outputs: DataFrame) -> DataFrame:
         .groupBy("call_id")
         .agg(F.expr("sort_array(collect_list(struct(place, output))).output AS shown"))
     )
-    pointer = f"to_json(struct(row_count - {ROWS_SHOWN} AS more_rows, call_id))"
-    pointers = output_sizes(outputs).where(f"row_count > {ROWS_SHOWN}").selectExpr("call_id", f"{pointer} AS rest")
-    results = leading.join(pointers, "call_id", "left").selectExpr("call_id", "concat_ws(',', shown, rest) AS result")
-    return lookup(calls, results, ["call_id"]).fillna("", ["result"])
-
-
-def evidence_json(results: str) -> str:
-    """A list of ``(tool, result)`` with distinct tools as one JSON object from tool name to rows."""
-    members = f"""transform({results}, entry -> concat('"', entry.tool, '":[', entry.result, ']'))"""
-    return f"concat('{{', array_join({members}, ','), '}}')"
-
-
-def full_evidence(tables: Tables, incident_id: str) -> DataFrame:
-    """Every row that the tools of its plan returned for an incident, as rows of ``tool_outputs``."""
-    calls = restrict(tables["match_audit"], "incident_id", incident_id).selectExpr("explode(calls.call_id) AS call_id")
-    return restrict(tables["tool_outputs"], "call_id", calls)
+    rest = f"if(row_count > {ROWS_SHOWN}, to_json(struct(row_count - {ROWS_SHOWN} AS more_rows, call_id)), NULL)"
+    answered = calls.distinct().join(leading.join(sizes, "call_id"), "call_id", "left")
+    return answered.selectExpr(
+        *calls.columns,
+        "coalesce(row_count, 0) AS row_count",
+        f"concat('[', concat_ws(',', shown, {rest}), ']') AS result",
+    )

@@ -1,4 +1,4 @@
-"""The triage job. However many incidents it takes, it makes the same four writes."""
+"""The triage job. However many incidents it takes, it makes the same five writes."""
 
 import logging
 from collections.abc import Callable
@@ -11,7 +11,7 @@ from watchfloor.operators.joins import lookup
 from watchfloor.plans.binding import bound, plan_outlines
 from watchfloor.runbook.review import approved_rules, require_approved_rules
 from watchfloor.sources.warehouse import Tables, Warehouse, new_batch_name
-from watchfloor.triage.evidence import call_id, evidence_json, output_sizes, run_tools, with_results
+from watchfloor.triage.evidence import call_id, evidence_json, gather_evidence, with_results
 from watchfloor.triage.matching import match_incidents, new_incidents
 from watchfloor.vocabulary import NO_RULE
 
@@ -44,19 +44,21 @@ class Summary:
 
 @dataclass(frozen=True)
 class TriageRecord:
-    """What one or more runs stored: their rows of ``match_audit`` and of ``tool_outputs``."""
+    """What one or more runs stored: their rows of ``match_audit`` and of ``tool_results``."""
 
     decisions: DataFrame
-    outputs: DataFrame
+    results: DataFrame
 
-    def tool_calls(self) -> DataFrame:
-        """Each incident's tool calls, with the number of rows that came back."""
-        return self._sized_calls("inline").selectExpr("incident_id", "tool", "argument", "row_count")
+    def evidence(self) -> DataFrame:
+        """One row per incident and tool, with the call's argument, number of rows and result."""
+        calls = self.decisions.selectExpr("incident_id", "inline(calls)")
+        return with_results(calls, self.results)
 
     def outcomes(self, *extra_columns: str) -> DataFrame:
         """What became of each incident, and how many rows of evidence stand behind it."""
-        calls = self._sized_calls("inline_outer")
-        return calls.groupBy(*OUTCOME_COLUMNS, *extra_columns).agg(F.expr("sum(row_count) AS evidence_rows"))
+        calls = with_results(self.decisions.selectExpr("*", "inline_outer(calls)"), self.results)
+        evidence_rows = F.expr("coalesce(sum(row_count), 0) AS evidence_rows")
+        return calls.groupBy(*OUTCOME_COLUMNS, *extra_columns).agg(evidence_rows)
 
     def summary(self) -> Summary:
         counts = self.decisions.selectExpr("count_if(status = 'triaged')", "count_if(status = 'uncovered')").first()
@@ -65,10 +67,6 @@ class TriageRecord:
         )
         return Summary(*counts, samples.take(REPORTED_SAMPLES))
 
-    def _sized_calls(self, generator: str) -> DataFrame:
-        calls = self.decisions.selectExpr("*", f"{generator}(calls)")
-        return lookup(calls, output_sizes(self.outputs), ["call_id"]).fillna(0, ["row_count"])
-
 
 def run_triage(warehouse: Warehouse, limit: int | None = None, router: Router = match_incidents) -> TriageRecord:
     """Triage the ``limit`` oldest new incidents, or all of them. The tools run under the caller's masks."""
@@ -102,11 +100,11 @@ def triage_incidents(
     chosen and routed exactly once, and repeating a run completes it without doubling anything.
     """
     decisions = record_decisions(warehouse, incidents, tables["runbook_rules"], run_id, router)
-    outputs = record_tool_outputs(warehouse, tables, decisions.selectExpr("inline(calls)"), run_id)
-    advice = _with_evidence(decisions.where("recommended_play IS NOT NULL"), outputs)
+    results = gather_evidence(warehouse, tables, decisions.selectExpr("inline(calls)"), run_id)
+    advice = _with_evidence(decisions.where("recommended_play IS NOT NULL"), results)
     warehouse.append("triage_recommendations", as_recommendations(advice, warehouse.caller.name), run_id)
     warehouse.update("incidents", decisions, run_id)
-    return TriageRecord(decisions, outputs)
+    return TriageRecord(decisions, results)
 
 
 def record_decisions(
@@ -117,11 +115,6 @@ def record_decisions(
     return warehouse.append("match_audit", _decide(matches, approved_rules(rules)), run_id)
 
 
-def record_tool_outputs(warehouse: Warehouse, tables: Tables, calls: DataFrame, run_id: str) -> DataFrame:
-    """Answer the ``(tool, argument)`` calls and append every output row to ``tool_outputs``."""
-    return warehouse.append("tool_outputs", run_tools(tables, calls, run_id), run_id)
-
-
 def _decide(matches: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each matched incident's new ``status``, its rule's play and rationale, and its bound tool ``calls``.
 
@@ -150,11 +143,11 @@ def as_recommendations(advice: DataFrame, author: str) -> DataFrame:
     )
 
 
-def _with_evidence(decisions: DataFrame, outputs: DataFrame) -> DataFrame:
+def _with_evidence(decisions: DataFrame, results: DataFrame) -> DataFrame:
     calls = decisions.selectExpr("run_id", *OUTCOME_COLUMNS, "posexplode_outer(calls) AS (place, call)")
-    results = "sort_array(collect_list(struct(place, call.tool, result)))"  # at most one per tool
+    in_plan_order = "sort_array(collect_list(struct(place, call.tool, result)))"  # at most one per tool
     return (
-        with_results(calls.selectExpr("*", "call.call_id"), outputs)
+        with_results(calls.selectExpr("*", "call.call_id"), results)
         .groupBy(*OUTCOME_COLUMNS, "run_id")
-        .agg(F.expr(f"{evidence_json(results)} AS evidence"))
+        .agg(F.expr(f"{evidence_json(in_plan_order)} AS evidence"))
     )

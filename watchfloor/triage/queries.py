@@ -8,6 +8,7 @@ from watchfloor.plans.binding import bound_arguments
 from watchfloor.runbook.review import approved_rules
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.triage import job, scoring
+from watchfloor.triage.evidence import gather_evidence
 from watchfloor.triage.loop import loop_state, reset_loop, run_closed_loop
 from watchfloor.triage.matching import match_incidents, new_incidents, routing_changes
 
@@ -29,8 +30,8 @@ def triage_evidence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run and store the tool steps of every matched plan, and say how many rows each call returned."""
     warehouse, run_id = Warehouse.trial(spark, sf_dir), new_batch_name()
     decisions = _record_decisions(warehouse, run_id)
-    outputs = job.record_tool_outputs(warehouse, warehouse, decisions.selectExpr("inline(calls)"), run_id)
-    return job.TriageRecord(decisions, outputs).tool_calls()
+    results = gather_evidence(warehouse, warehouse, decisions.selectExpr("inline(calls)"), run_id)
+    return job.TriageRecord(decisions, results).evidence().drop("call_id", "result")
 
 
 def triage_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -51,6 +51,13 @@ def test_elements_and_members_keep_each_value_exactly(spark):
     assert evaluate(spark, jsontext.members("x"), [as_object, "[]"]) == [dict(zip("abcdefghi", compact)), None]
 
 
+def test_only_whole_floats_outside_strings_are_marked(spark):
+    before = r'{"a\" 1.0": [1.0, -20.00, 1.05, 1.0e3, 1.50, 7], "10.0.0.1": 3.0}'
+    after = r'{"a\" 1.0": [1.0e0, -20.00e0, 1.05, 1.0e3, 1.50, 7], "10.0.0.1": 3.0e0}'
+    long = json.dumps(["1.0 \n"] * 50_000)
+    check(spark, jsontext.floats_marked("x"), {before: after, long: long})
+
+
 def test_an_object_is_cut_out_of_prose_and_fences(spark):
     cases = {'{"a": 1}': '{"a": 1}', '```json\n{"a":\n{"b": "}"}}\n```': '{"a":\n{"b": "}"}}', "} none {": ""}
     check(spark, jsontext.embedded_object("x"), cases)

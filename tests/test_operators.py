@@ -12,6 +12,7 @@ from watchfloor.operators.joins import index_by_any, lookup, restrict
 from watchfloor.operators.mentions import with_mentions
 from watchfloor.operators.ordered import number_rows, running, top
 from watchfloor.operators.reduce import first_per_key, last_per_key
+from watchfloor.operators.spread import spread
 
 
 @pytest.fixture(autouse=True)
@@ -57,6 +58,15 @@ def test_index_by_any_takes_the_first_row_over_all_columns(spark):
     assert by_key(index_by_any(rows, ["a", "b"], "key", ["id"], "x"), "key", "id") == {"x": 1}
 
 
+def test_only_a_small_scan_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, cores):
+        spark.range(0, 20_000, 1, files).selectExpr("md5(string(id)) AS text").write.parquet(f"{tmp_path}/a b/{files}")
+    small, large = (spark.read.parquet(f"{tmp_path}/a b/{files}") for files in (1, cores))
+    assert spread(large) is large
+    assert (spread(small) is small) == (cores < 3) and spread(small).count() == 20_000
+
+
 def test_top(spark):
     assert bag(top(spark.range(100), [F.desc("id")], 2)) == bag([(1, 99), (2, 98)])
 

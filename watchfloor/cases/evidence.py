@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from watchfloor.functions.jsontext import parsed
-from watchfloor.functions.sql import listed
+from watchfloor.functions.sql import computed_once, listed
+from watchfloor.operators.spread import spread
 from watchfloor.vocabulary import TOOL_PARAMETERS
 
 # Fields that may hold a list as text joined by ';'.
@@ -16,18 +17,10 @@ def list_lengths(evidence: str) -> str:
     return f"transform_values({tools}, (tool, value) -> coalesce(array_size(try_cast(value AS array<variant>)), 0))"
 
 
-def evidence_tools(evidence: str) -> str:
-    """The evidence as a list of ``(tool, rows)``; null unless it is an object of lists of objects throughout.
-
-    A row is a list of cells ``(field, text, typed)``, holding the value both as text and as a variant.
-    """
-    texts, variants = (parsed(evidence, f"map<string, array<map<string, {leaf}>>>") for leaf in ("string", "variant"))
-    cells = """zip_with(map_entries(text_row), map_values(typed_row),
-                        (pair, typed) -> struct(pair.key AS field, pair.value AS text, typed AS typed))"""
-    rows = f"zip_with(text_tool.value, typed_rows, (text_row, typed_row) -> {cells})"
-    tools = f"""zip_with(map_entries({texts}), map_values({variants}),
-                         (text_tool, typed_rows) -> struct(text_tool.key AS tool, {rows} AS rows))"""
-    complete = "forall(tools, entry -> entry.rows IS NOT NULL AND forall(entry.rows, cells -> cells IS NOT NULL))"
+def readable_evidence(evidence: str, cell_type: str) -> str:
+    """A map from tool to rows, each a map from field to cell; null unless the evidence has that form throughout."""
+    tools = parsed(evidence, f"map<string, array<map<string, {cell_type}>>>")
+    complete = "forall(map_values(tools), rows -> rows IS NOT NULL AND forall(rows, cells -> cells IS NOT NULL))"
     return f"transform(array({tools}), tools -> if({complete}, tools, NULL))[0]"
 
 
@@ -36,17 +29,29 @@ def cell_table(recommendations: DataFrame) -> DataFrame:
 
     A tool that found nothing and a cell that holds nothing each keep one row, with nulls.
     """
+    # Cells are read as text, in which a list looks just like a string that spells one. Only evidence that may
+    # hold such a string is read a second time, with types, to tell which cells are strings.
+    lookalikes = r"""evidence RLIKE r'"(?:[\[{]|\\u00[57][bB])'"""
+    is_string = """transform_values(cells, (field, value) -> startswith(to_json(value), '"'))"""
+    typed = readable_evidence("evidence", "variant")
+    strings = f"transform_values({typed}, (tool, rows) -> transform(rows, cells -> {is_string}))"
+    documents = computed_once(
+        spread(recommendations),
+        tools=readable_evidence("evidence", "string"),
+        strings=f"if({lookalikes}, {strings}, NULL)",
+    )
     items = f"""CASE
-        WHEN startswith(text, '[') AND startswith(to_json(typed), '[') THEN from_json(text, 'array<string>')
-        WHEN field IN ({listed(DELIMITED_FIELDS)}) AND startswith(to_json(typed), '"')
-            THEN array_remove(split(text, ';'), '')
+        WHEN startswith(text, '[') AND NOT spelled THEN from_json(text, 'array<string>')
+        WHEN startswith(text, '{{') AND NOT spelled THEN array(text)
+        WHEN field IN ({listed(DELIMITED_FIELDS)}) THEN array_remove(split(text, ';'), '')
         WHEN text <> '' THEN array(text) END"""
     tool_order = f"int(array_position(array({listed(TOOL_PARAMETERS)}, tool), tool))"
-    tools = recommendations.selectExpr("recommendation_id", f"inline({evidence_tools('evidence')})")
     return (
-        tools.selectExpr("* EXCEPT (rows)", f"{tool_order} AS tool_order", "posexplode_outer(rows) AS (row_no, cells)")
+        documents.selectExpr("recommendation_id", "strings", "explode(tools) AS (tool, rows)")
+        .selectExpr("* EXCEPT (rows)", f"{tool_order} AS tool_order", "posexplode_outer(rows) AS (row_no, cells)")
         .where("cells IS NULL OR size(cells) > 0")
-        .selectExpr("* EXCEPT (cells)", "inline_outer(cells)")
-        .selectExpr("* EXCEPT (text, typed)", f"posexplode_outer({items}) AS (place, value)")
+        .selectExpr("* EXCEPT (cells)", "explode_outer(cells) AS (field, text)")
+        .selectExpr("* EXCEPT (strings)", "strings[tool][row_no][field] IS TRUE AS spelled")
+        .selectExpr("* EXCEPT (text, spelled)", f"posexplode_outer({items}) AS (place, value)")
         .selectExpr("* EXCEPT (place, value)", "if(field IS NULL, NULL, coalesce(place, 0)) AS item_no", "value")
     )

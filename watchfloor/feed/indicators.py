@@ -8,6 +8,7 @@ from watchfloor.feed.records import parse_records, tag_list
 from watchfloor.functions.sql import translated
 from watchfloor.functions.text import trimmed
 from watchfloor.operators.reduce import first_per_key
+from watchfloor.operators.spread import spread
 
 # Malware families that may be recognised among a URL's tags, in their canonical spelling.
 MALWARE_FAMILIES = (
@@ -47,7 +48,7 @@ def feed_indicators(records: DataFrame) -> DataFrame:
     A payload record outranks a URL's payload list, because it knows more about the file. The records are
     read once and shuffled once, after each task has dropped its own repeats.
     """
-    occurrences = parse_records(records).selectExpr("*", "posexplode(named) AS (place, entry)")
+    occurrences = parse_records(spread(records)).selectExpr("*", "posexplode(named) AS (place, entry)")
     described = occurrences.selectExpr(
         "entry.indicator_type",
         "entry.indicator",

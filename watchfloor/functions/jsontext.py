@@ -26,6 +26,13 @@ def embedded_object(reply: str) -> str:
     return rf"regexp_extract({reply}, r'(?s)\A[^{{]*+(\{{.*\}})', 1)"
 
 
+def floats_marked(json: str) -> str:
+    """``json`` with numbers like ``1.0`` spelled ``1.0e0``; a variant would otherwise write them back as ``1``."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    up_to_next = rf'\G(?:[^".]++|{string}|\.(?!0++[^0-9eE]))*+\.0++'
+    return f"if(contains({json}, '.0'), regexp_replace({json}, r'{up_to_next}', '$0e0'), {json})"
+
+
 def json_of(text: str, variant: str) -> str:
     """The compact JSON of a value that was read both as a string and as a variant.
 

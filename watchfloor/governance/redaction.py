@@ -1,13 +1,12 @@
 """Redact stored evidence. Masks guard the source tables, but not what a privileged job copied out of them."""
 
-import json
-
 from pyspark.sql import DataFrame
 
-from watchfloor.cases.evidence import evidence_tools
-from watchfloor.functions.jsontext import json_of, json_string
-from watchfloor.functions.sql import computed_once, listed, translated
-from watchfloor.governance.masks import REDACTED
+from watchfloor.cases.evidence import readable_evidence
+from watchfloor.functions.jsontext import floats_marked
+from watchfloor.functions.sql import computed_once, listed
+from watchfloor.governance.masks import HIDDEN_TEXT
+from watchfloor.operators.spread import spread
 
 TEXT_FIELDS = ("customer_name", "email")
 SCORE_FIELDS = ("risk_score",)
@@ -19,24 +18,19 @@ def redact_evidence(recommendations: DataFrame) -> DataFrame:
     Evidence is rebuilt from what was parsed. Whatever cannot be parsed is withheld as a whole, with
     ``readable`` false, because nobody can tell what it holds.
     """
-    hidden = {**dict.fromkeys(TEXT_FIELDS, json.dumps(REDACTED)), **dict.fromkeys(SCORE_FIELDS, "null")}
-    value = f"coalesce({translated('cell.field', hidden)}, {json_of('cell.text', 'cell.typed')})"
-    row = _joined("cells", "cell", f"concat({json_string('cell.field')}, ':', {value})", "{}")
-    rows = _joined("entry.rows", "cells", row, "[]")
-    evidence = _joined("tools", "entry", f"concat({json_string('entry.tool')}, ':', {rows})", "{}")
+    cell = f"""CASE WHEN field IN ({listed(TEXT_FIELDS)}) THEN CAST({HIDDEN_TEXT} AS variant)
+                    WHEN field NOT IN ({listed(SCORE_FIELDS)}) THEN value END"""
+    rows = f"transform(rows, cells -> transform_values(cells, (field, value) -> {cell}))"
 
     def occurrences(fields: tuple[str, ...]) -> str:
-        cells = f"filter(flatten(flatten(tools.rows)), cell -> cell.field IN ({listed(fields)}))"
-        return f"coalesce(array_size({cells}), 0)"
+        in_row = f"size(array_intersect(map_keys(cells), array({listed(fields)})))"
+        return f"coalesce(aggregate(flatten(map_values(tools)), 0, (total, cells) -> total + {in_row}), 0)"
 
-    return computed_once(recommendations, tools=evidence_tools("evidence")).selectExpr(
+    documents = computed_once(spread(recommendations), tools=readable_evidence(floats_marked("evidence"), "variant"))
+    return documents.selectExpr(
         "* EXCEPT (evidence, tools)",
-        f"{evidence} AS evidence",
+        f"to_json(transform_values(tools, (tool, rows) -> {rows})) AS evidence",
         "tools IS NOT NULL AS readable",
         f"{occurrences(TEXT_FIELDS)} AS texts_masked",
         f"{occurrences(SCORE_FIELDS)} AS scores_masked",
     )
-
-
-def _joined(items: str, item: str, as_json: str, brackets: str) -> str:
-    return f"concat('{brackets[0]}', array_join(transform({items}, {item} -> {as_json}), ','), '{brackets[1]}')"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.sql import computed_once, listed
 from watchfloor.models.prompting import Model, ask
 from watchfloor.models.replies import reply_object, with_decision
+from watchfloor.operators.spread import spread
 from watchfloor.session import stage
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.tools.registry import TOOLS, tool_specs
@@ -52,7 +53,7 @@ def investigate(
     the ``turns`` taken and the ``outcome``: 'decided', 'no_valid_play' or 'out_of_turns'.
     """
     run_id = new_batch_name()
-    cases = incidents.selectExpr(
+    cases = spread(incidents).selectExpr(
         *_CASE, "CAST(array() AS array<struct<tool string, argument string, result string>>) AS findings"
     )
     closed = []

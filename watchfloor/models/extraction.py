@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from watchfloor.functions.sql import computed_once
 from watchfloor.models.prompting import Model, ask
 from watchfloor.models.replies import reply_object
+from watchfloor.operators.spread import spread
 from watchfloor.runbook.features import CASE_COLUMNS, FEATURE_VOCABULARIES
 
 INSTRUCTIONS = "\n".join(
@@ -26,7 +27,7 @@ def extract_with_model(investigations: DataFrame, model: Model, concurrency: int
     An investigation whose reply cannot be ``parsed`` keeps its row, with null features.
     """
     tail = r"concat('SUMMARY: ', coalesce(summary, ''), '\nNOTES: ', coalesce(detailed_notes, ''))"
-    prompts = investigations.selectExpr(*CASE_COLUMNS, f"{tail} AS prompt_tail")
+    prompts = spread(investigations).selectExpr(*CASE_COLUMNS, f"{tail} AS prompt_tail")
     replies = ask(prompts, INSTRUCTIONS, "prompt_tail", model, concurrency)
     lists = ", ".join(f"{name} variant" for name in FEATURE_VOCABULARIES)
     return computed_once(replies, features=reply_object(f"{lists}, outcome string")).selectExpr(

@@ -6,6 +6,7 @@ from watchfloor.functions.sql import computed_once
 from watchfloor.models.prompting import Model, ask
 from watchfloor.models.replies import reply_object
 from watchfloor.operators.joins import lookup
+from watchfloor.operators.spread import spread
 from watchfloor.runbook.review import approved_rules
 from watchfloor.vocabulary import NO_RULE
 
@@ -31,7 +32,7 @@ def routing_instructions(rules: DataFrame) -> str:
 
 def route_with_model(incidents: DataFrame, rules: DataFrame, model: Model, concurrency: int = 1) -> DataFrame:
     """A router for the triage job that shows ``model`` the runbook and each narrative, and nothing else."""
-    routed = accept_answers(ask(incidents, routing_instructions(rules), "narrative", model, concurrency), rules)
+    routed = accept_answers(ask(spread(incidents), routing_instructions(rules), "narrative", model, concurrency), rules)
     return routed.selectExpr("*", "double(NULL) AS score", "CAST(array() AS array<string>) AS matched_tokens")
 
 

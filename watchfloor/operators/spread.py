@@ -1,0 +1,28 @@
+"""Use the whole cluster for costly per-row work on a small input."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from watchfloor.sources.versions import Location
+
+# By default, Spark does not cut files into pieces smaller than this.
+_SMALLEST_SPLIT = 4 * 2**20
+
+# Below this size, starting more tasks costs more than it saves.
+_TRIVIAL = 2**18
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores if its files would keep no more than a third of them busy.
+
+    A few megabytes of Parquet can hold seconds of parsing or hours of model calls. Large inputs and streams
+    are left as they are, so at scale this never adds a shuffle.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if len(files) > cores / 3:
+        return rows
+    size = sum(Location(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores) if _TRIVIAL < size <= cores / 3 * _SMALLEST_SPLIT else rows

@@ -36,6 +36,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         """The names in a folder, fetched from the JVM in one piece because there can be many thousands."""
         if not self.exists():

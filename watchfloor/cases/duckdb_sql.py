@@ -48,7 +48,7 @@ unreadable AS (
     SELECT recommendation_id FROM tools WHERE json_type(output) IS DISTINCT FROM 'ARRAY'
     UNION SELECT recommendation_id FROM lines WHERE json_type(line) IS DISTINCT FROM 'OBJECT'),
 cells AS (
-    SELECT *, CASE WHEN json_type(cell) = 'ARRAY' THEN cell ->> '$[*]'
+    SELECT *, CASE WHEN json_type(cell) = 'ARRAY' THEN [coalesce(item, 'null') FOR item IN (cell ->> '$[*]')]
                    WHEN json_type(cell) = 'VARCHAR' AND field IN ('tags', 'sibling_indicators')
                    THEN [piece FOR piece IN string_split(cell ->> '$', ';') IF piece <> '']
                    ELSE [nullif(cell ->> '$', '')] END AS items

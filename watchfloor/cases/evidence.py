@@ -41,7 +41,8 @@ def cell_table(recommendations: DataFrame) -> DataFrame:
         strings=f"if({lookalikes}, {strings}, NULL)",
     )
     items = f"""CASE
-        WHEN startswith(text, '[') AND NOT spelled THEN from_json(text, 'array<string>')
+        WHEN startswith(text, '[') AND NOT spelled
+            THEN transform(from_json(text, 'array<string>'), item -> coalesce(item, 'null'))
         WHEN startswith(text, '{{') AND NOT spelled THEN array(text)
         WHEN field IN ({listed(DELIMITED_FIELDS)}) THEN array_remove(split(text, ';'), '')
         WHEN text <> '' THEN array(text) END"""

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.feed.indicators import FEED_INDICATOR_COLUMNS, FEED_TYPES, feed_indicators
+from watchfloor.feed.indicators import FEED_TYPES, feed_indicators
 from watchfloor.feed.records import records_of_kind, rejected_records, served_payloads, tag_list
 from watchfloor.functions.sql import constant_table, exprs
 from watchfloor.operators.joins import lookup
@@ -19,6 +19,13 @@ from watchfloor.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+# The size is read as text because other producers of such files quote it.
+_INDICATOR_FIELDS = (
+    "indicator_type string, indicator string, host string, url_status string, threat string, tags array<string>, "
+    "date_added string, reporter string, source_ref string, file_type string, file_size string, signature string, "
+    "linked_url string"
+)
+
 
 @dataclass(frozen=True)
 class FeedRelease:
@@ -67,7 +74,8 @@ def publish_feed(records: DataFrame, folder: str) -> FeedRelease:
 
 def published_indicators(spark: SparkSession, path: str) -> DataFrame:
     """Read indicators back from JSON lines, such as the ``indicators`` folder of a release."""
-    return read_json_lines(spark, path, FEED_INDICATOR_COLUMNS)
+    rows = read_json_lines(spark, path, _INDICATOR_FIELDS)
+    return rows.withColumn("file_size", F.expr("try_cast(file_size AS bigint)"))
 
 
 def publish_urls(records: DataFrame, folder: str) -> DataFrame:

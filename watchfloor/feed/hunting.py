@@ -1,11 +1,12 @@
 """What a feed pull reveals: incidents on newly known artifacts, and hosts that are run together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchfloor.feed.records import records_of_kind, served_payloads
 from watchfloor.functions.sql import exprs
 from watchfloor.operators.graph import connected_components
-from watchfloor.operators.joins import lookup, restrict
+from watchfloor.operators.joins import lookup
 from watchfloor.operators.reduce import first_per_key
 from watchfloor.session import stage
 from watchfloor.sources.warehouse import Tables
@@ -26,23 +27,22 @@ def retro_hunt(typed: DataFrame, tables: Tables) -> DataFrame:
 def host_clusters(records: DataFrame) -> DataFrame:
     """Group hosts that serve a common payload, directly or through any chain of other hosts.
 
-    URLs and hashes stay nodes of the graph, so a payload on a million hosts makes a million edges and not a
-    trillion pairs. A cluster is named after its smallest host.
+    Hosts are never paired up: each is tied only to the smallest host that it shares a URL or a payload with, so
+    a payload on a million hosts makes a million edges. A cluster is named after its smallest host.
     """
-    hosts = records_of_kind(records, "url").where("host <> ''").selectExpr("url", "host", "string(NULL) AS sha256")
-    served = served_payloads(records).selectExpr(
-        "url", "string(NULL) AS host", "explode(payloads.response_sha256) AS sha256"
-    )
-    ties = stage(hosts.unionByName(served.where("sha256 <> ''")).distinct())
-
-    # A URL without a payload must not tie its hosts together, nor one without a host its payloads.
-    urls = ties.groupBy("url").agg(*exprs("count(host) AS hosts", "count(sha256) AS hashes"))
-    edges = restrict(ties, "url", urls.where("hosts > 0 AND hashes > 0")).selectExpr(
-        "concat('url:', url) AS a", "coalesce(concat('host:', host), concat('sha256:', sha256)) AS b"
-    )
-    nodes = ties.where("host IS NOT NULL").selectExpr("host", "concat('host:', host) AS node").distinct()
-    members = nodes.join(connected_components(edges), "node", "left").selectExpr(
-        "host", "coalesce(component, node) AS component"
-    )
+    hosts = stage(records_of_kind(records, "url").where("host <> ''").select("url", "host").distinct())
+    served = served_payloads(records).selectExpr("url", "explode(payloads.response_sha256) AS sha256")
+    leaders = hosts.groupBy("url").agg(F.expr("min(host) AS leader"))
+    served = stage(lookup(served.where("sha256 <> ''").distinct(), leaders, ["url"], "inner"))
+
+    # A URL ties its hosts together only if it served something.
+    by_url = lookup(hosts, served.select("url", "leader").distinct(), ["url"], "inner")
+    shared = served.groupBy("sha256").agg(*exprs("min(leader) AS host", "max(leader) AS other")).where("host <> other")
+    by_payload = lookup(served, shared, ["sha256"], "inner")
+    edges = by_url.select("host", "leader").union(by_payload.select("host", "leader")).where("host <> leader")
+
+    components = connected_components(edges.distinct().toDF("a", "b")).withColumnRenamed("node", "host")
+    members = hosts.select("host").distinct().join(components, "host", "left")
+    members = members.selectExpr("host", "coalesce(component, host) AS component")
     clusters = members.groupBy("component").agg(*exprs("min(host) AS cluster_id", "count(*) AS cluster_size"))
     return lookup(members, clusters, ["component"]).drop("component")

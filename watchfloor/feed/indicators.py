@@ -35,12 +35,6 @@ UNKNOWN_FAMILY = "Generic"
 
 FEED_TYPES = ("url", "host", "md5", "sha256")
 
-FEED_INDICATOR_COLUMNS = (
-    "indicator_type string, indicator string, host string, url_status string, threat string, tags array<string>, "
-    "date_added string, reporter string, source_ref string, file_type string, file_size bigint, signature string, "
-    "linked_url string"
-)
-
 
 def feed_indicators(records: DataFrame) -> DataFrame:
     """Each distinct indicator, described by its first occurrence in the feed.

@@ -2,5 +2,5 @@
 
 Most take Spark SQL expressions as text and return one, ready for ``selectExpr``, ``where`` or a view
 definition. All of them run in the JVM. Values that come from users or data enter a plan through
-``pyspark.sql.functions.lit`` or :func:`watchfloor.functions.sql.constant`.
+``pyspark.sql.functions.lit``, or through ``quoted`` or ``constant`` in :mod:`watchfloor.functions.sql`.
 """

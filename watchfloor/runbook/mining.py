@@ -59,7 +59,7 @@ def mine_rules(features: DataFrame) -> DataFrame:
 
     return top(support, ["scenario_hint"], len(SCENARIOS)).selectExpr(
         f"{rule_id('position')} AS rule_id",
-        f"{per_scenario(lambda scenario: _spelled(scenario).capitalize())} AS name",
+        f"{per_scenario(_title)} AS name",
         "scenario_hint",
         f"{per_scenario(lambda scenario: ', '.join(scenario.symptoms))} AS symptom_pattern",
         f"{per_scenario(scenario_plan)} AS action_plan",
@@ -75,9 +75,8 @@ def scenario_plan(scenario: Scenario) -> str:
         {"action": tool, "args": {TOOL_PARAMETERS[tool]: TOOL_ARGUMENTS[TOOL_PARAMETERS[tool]]}}
         for tool in scenario.tools
     ]
-    decision = {"play": scenario.play, "rationale": f"The symptoms point to the scenario '{_spelled(scenario)}'."}
-    return json.dumps([*steps, {"action": DECISION, "args": decision}])
+    return json.dumps([*steps, {"action": DECISION, "args": {"play": scenario.play}}])
 
 
-def _spelled(scenario: Scenario) -> str:
-    return scenario.name.replace("_", " ")
+def _title(scenario: Scenario) -> str:
+    return scenario.name.replace("_", " ").capitalize()

@@ -19,11 +19,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split hot partitions, and join without sorting where the measured partitions fit in memory.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.checkpoint.compress": "true",
+    # A triage batch generates more classes than the default cache holds, so each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The library ships no per-session code, and looking for it slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -61,13 +67,18 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="watchfloor-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        folder = _own_temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _own_temporary_folder() -> str:
+    created = tempfile.mkdtemp(prefix="watchfloor-")
+    atexit.register(shutil.rmtree, created, ignore_errors=True)
+    return created
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Triage and exposure tracking for incidents as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.functions.sql import exprs
@@ -25,7 +26,9 @@ def start_triage(warehouse: Warehouse, landing: Landing, router: Router = match_
     tables["account_risk_scores"] = stage(last_per_key(tables["account_risk_scores"], ["account_id"], SCORE_ORDER))
 
     def triage(arrived: DataFrame, batch: str) -> None:
-        undecided = arrived.dropDuplicates(["incident_id"]).join(warehouse["match_audit"], "incident_id", "left_anti")
+        # A redelivered incident keeps its creation time, so older decisions need not be read to recognise it.
+        decided = warehouse["match_audit"].where(F.col("created_at") >= arrived.selectExpr("min(created_at)").scalar())
+        undecided = arrived.dropDuplicates(["incident_id"]).join(decided, "incident_id", "left_anti")
         triage_incidents(warehouse, tables, undecided, batch, router)
 
     return [landing.start(warehouse, "triage", new_incidents(landing.read(warehouse.spark, "incidents")), triage)]

@@ -36,6 +36,7 @@ class Landing:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The landed files as a stream with the declared schema of ``table``."""
         reader = spark.readStream.format(self.file_format).schema(TABLES[table].columns)
+        reader = reader.option("maxFileAge", "3650d")  # by default, a file dated a week back is silently skipped
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.folder)

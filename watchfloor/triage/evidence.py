@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import constant_table
+from watchfloor.functions.sql import constant_table, quoted
 from watchfloor.operators.joins import Keys, lookup, restrict
 from watchfloor.sources.files import TIMESTAMP_FORMAT
 from watchfloor.sources.warehouse import Tables, Warehouse
@@ -26,7 +26,7 @@ ROWS_SHOWN = 10
 # The arguments of a batch with at most this many calls become filters on the scans, in place of joins.
 FILTERED_CALLS = 200
 
-_JSON = f"""map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', "{TIMESTAMP_FORMAT}")"""
+_JSON = f"map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', {quoted(TIMESTAMP_FORMAT)})"
 
 
 def call_id(tool: str, argument: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from watchfloor.plans.steps import ends_in_decision, with_steps
 from watchfloor.runbook.job import build_runbook
 from watchfloor.runbook.review import approve_all
-from watchfloor.session import side_by_side
+from watchfloor.session import pin, side_by_side
 from watchfloor.sources.warehouse import Tables, Warehouse
 from watchfloor.triage.job import run_triage
 from watchfloor.triage.scoring import ACCURACY_THRESHOLD, gate, queue_accuracy
@@ -62,7 +62,7 @@ def run_closed_loop(warehouse: Warehouse, threshold: float = ACCURACY_THRESHOLD)
     if undecided:
         raise ValueError(f"the plan of {undecided.rule_id} does not end in a decision")
     approve_all(warehouse)
-    by_label = queue_accuracy(run_triage(warehouse).decisions, warehouse["incidents"])
+    by_label = pin(queue_accuracy(run_triage(warehouse).decisions, warehouse["incidents"]))
     overall = gate(by_label, threshold).first()
     log.info("%s%% of the plays are right, which %s", overall.pct, "passes" if overall.passed else "fails")
     return LoopResult(by_label, overall.pct, overall.passed)

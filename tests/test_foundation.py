@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tests.support import Stopped, bag, by_key, stopping_at, table
@@ -32,7 +34,7 @@ def exports(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def built(spark, exports, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("tenant")), caller=SERVICE)
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path_factory.mktemp("tenant")), caller=SERVICE)
     counts = build_foundation(warehouse, exports, TENANT, Policy("soc"))
     assert counts == {name: len(EXPORTS.get(name, ())) for name in SOURCE_TIERS}
     return warehouse

@@ -13,6 +13,7 @@ from watchfloor.governance.masks import MASKS
 from watchfloor.governance.policy import SERVICE, Policy
 from watchfloor.governance.views import SAFE_VIEWS, safe_view
 from watchfloor.sources.schemas import TABLES
+from watchfloor.sources.versions import Location
 from watchfloor.sources.warehouse import Warehouse
 from watchfloor.tools.sql_functions import create_tool_functions, register_tools
 
@@ -32,13 +33,13 @@ def publish_catalog(warehouse: Warehouse, tenant: Tenant, policy: Policy) -> Non
     """
     spark = warehouse.spark
     for tier, purpose in TIERS.items():
-        location = quoted(warehouse.folder(f"namespaces/{tenant.prefix}_{tier}"))
+        location = quoted(Location(spark, warehouse.folder(f"namespaces/{tenant.prefix}_{tier}")).absolute())
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {tenant.namespace(tier)} COMMENT '{purpose}' LOCATION {location}")
 
     relations = {name: f"{tenant.namespace(tier)}.{name}" for name, tier in _TABLE_TIERS.items()}
     stored = warehouse.as_caller(SERVICE)
     for name in _TABLE_TIERS:
-        path = stored.compact(name)
+        path = Location(spark, stored.compact(name)).absolute()  # the catalog has its own idea of relative paths
         rows = classified(stored[name], name)
         _point_table(spark, _unmasked_name(tenant, name), rows.drop("actor").schema, path)
         if name in MASKS:

@@ -36,6 +36,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def absolute(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
     def size(self) -> int:
         return self._system.getFileStatus(self._path).getLen()
 

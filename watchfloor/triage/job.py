@@ -41,6 +41,10 @@ class Summary:
     uncovered: int
     samples: list[Row]
 
+    def __str__(self) -> str:
+        examples = ("{} matched {} ({}): {}, with evidence from {}".format(*sample) for sample in self.samples)
+        return "\n  ".join([f"{self.triaged} triaged, {self.uncovered} uncovered", *examples])
+
 
 @dataclass(frozen=True)
 class TriageRecord:

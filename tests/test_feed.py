@@ -1,3 +1,5 @@
+"""The feed jobs. All feed records here, including the broken ones, are made up for the tests."""
+
 import csv
 import json
 from datetime import date

@@ -1,3 +1,5 @@
+"""Row-level expressions. The malformed and hostile texts here are made up for the tests."""
+
 import json
 from datetime import date
 

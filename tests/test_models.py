@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 
 from tests.support import bag, by_key, frame, table
 from watchfloor.models import replies
-from watchfloor.models.agent import investigate
+from watchfloor.models.agent import answer_chats, investigate
 from watchfloor.models.extraction import extract_with_model
 from watchfloor.models.prompting import ask
 from watchfloor.models.routing import route_with_model
@@ -123,6 +123,15 @@ def test_triage_can_route_by_model(stocked):
     assert bag(outcomes.select("matched_rule_id", "status")) == bag([("RB-003", "triaged")] * 5)
 
 
+def test_chats_about_one_incident_share_one_investigation(spark, warehouse):
+    warehouse.replace("incidents", table(spark, "incidents", {"incident_id": "INC-1"}, {"incident_id": "INC-2"}))
+    messages = ("Please look at INC-1.", "INC-1", "And INC-3?")
+    chats = table(spark, "conversations", *((number, 0, "user", text) for number, text in enumerate(messages)))
+    answers = answer_chats(warehouse, chats, lambda prompt: '{"recommended_play": "manual_review"}')
+    assert by_key(answers, "conv_id", "outcome") == {0: "decided", 1: "decided", 2: "not_found"}
+    assert bag(warehouse["triage_recommendations"].select("incident_id")) == bag([("INC-1",)])
+
+
 def test_the_agent_follows_up_on_tool_results_and_is_stopped_when_it_never_decides(spark, warehouse):
     def agent(prompt):
         def calls(*pairs):

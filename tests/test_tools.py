@@ -5,6 +5,7 @@ from tests.support import at, bag, by_key, final_plan, frame, table, tables_of
 from watchfloor import GUEST, Warehouse
 from watchfloor.cases.files import case_files
 from watchfloor.governance.masks import REDACTED
+from watchfloor.operators.joins import FewKeys
 from watchfloor.tools.enrichment import store_enrichments
 from watchfloor.tools.indicators import enrich_indicator, pivot_indicator
 from watchfloor.tools.registry import TOOLS, call_tool, tool_specs
@@ -30,8 +31,12 @@ def test_one_key_a_batch_and_sql_give_the_same_rows(spark, tables, name):
     else:
         arguments = ["hot.example", "IOC-000007", examples["hash"], "#1 o'clock", ""]
     register_tools(spark, tables)
-    batch = tool.run(tables, keys(spark, *arguments, *arguments)).select(tool.key, F.struct(*tool.outputs)).collect()
-    assert batch
+    repeated = keys(spark, *arguments, *arguments)
+    batch, *other_forms = (
+        tool.run(tables, form).select(tool.key, F.struct(*tool.outputs)).collect()
+        for form in (repeated, FewKeys(repeated), arguments * 2)
+    )
+    assert batch and all(bag(rows) == bag(batch) for rows in other_forms)
     for argument in arguments:
         expected = bag(output for key, output in batch if key == argument)
         from_sql = spark.sql(f"SELECT * FROM {name}(:argument)", args={"argument": argument})

@@ -85,7 +85,10 @@ def test_matching_equals_exact_fractions(spark, monkeypatch, inline_terms):
     assert bag(decisions) == bag(map(winner, narratives))
 
 
-def test_a_run_advises_once_keeps_all_evidence_and_leaves_nothing_for_the_next(queue):
+@pytest.mark.parametrize("limits", [(), ("FILTERED_CALLS", "BROADCAST_BYTES")], ids=["filtered", "shuffled"])
+def test_a_run_advises_once_keeps_all_evidence_and_leaves_nothing_for_the_next(queue, monkeypatch, limits):
+    for limit in limits:
+        monkeypatch.setattr(f"watchfloor.triage.evidence.{limit}", 0)
     record = run_triage(queue)
     summary = record.summary()
     assert by_key(record.evidence().where("argument = 'A01'"), "incident_id", "row_count", "result") == {

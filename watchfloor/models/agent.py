@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import computed_once, listed
 from watchfloor.models.prompting import Model, ask
-from watchfloor.models.replies import reply_object, with_decision
+from watchfloor.models.replies import reply_object, requested_incidents, with_decision
+from watchfloor.operators.joins import lookup, restrict
 from watchfloor.operators.spread import spread
 from watchfloor.session import stage
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
@@ -72,6 +73,17 @@ def investigate(
     return reports
 
 
+def answer_chats(warehouse: Warehouse, conversations: DataFrame, model: Model, concurrency: int = 1) -> DataFrame:
+    """One report per chat on the incident that it asks about, with the outcome 'not_found' if there is none.
+
+    An incident that many chats ask about is investigated once.
+    """
+    incidents = warehouse["incidents"]
+    requests = stage(requested_incidents(conversations, incidents).selectExpr("incident_ref AS incident_id", "conv_id"))
+    reports = investigate(warehouse, restrict(incidents, "incident_id", requests), model, concurrency=concurrency)
+    return lookup(requests, reports, ["incident_id"]).fillna("not_found", ["outcome"])
+
+
 def _take_turn(cases: DataFrame, model: Model, concurrency: int) -> DataFrame:
     """Show the model each incident with all findings so far, and read its tool ``calls`` or its decision."""
     incident = f"concat('{INCIDENT_HEADING}', to_json(struct({', '.join(_CASE)})))"
@@ -80,7 +92,9 @@ def _take_turn(cases: DataFrame, model: Model, concurrency: int) -> DataFrame:
     transcript = rf"concat_ws('\n', {incident}, transform(findings, found -> {finding}))"
     replies = ask(cases, INSTRUCTIONS, transcript, model, concurrency)
     calls = f"array_distinct(array_compact(try_cast({reply_object('tool_calls variant')}.tool_calls AS {_CALLS})))"
-    return with_decision(computed_once(replies, calls=f"coalesce({calls}, array())")).drop("reply")
+    replies = computed_once(replies, calls=f"coalesce({calls}, array())")
+    # A reply that still asks for tools is not final, whatever else it says.
+    return with_decision(replies.withColumn("reply", F.expr("if(size(calls) = 0, reply, NULL)"))).drop("reply")
 
 
 def _answer_calls(warehouse: Warehouse, asking: DataFrame, run_id: str) -> DataFrame:
@@ -109,7 +123,7 @@ def _reports(closed: DataFrame) -> DataFrame:
         """CASE WHEN size(calls) > 0 THEN 'out_of_turns'
                 WHEN play IS NULL THEN 'no_valid_play'
                 ELSE 'decided' END AS outcome""",
-        "if(size(calls) = 0, play, NULL) AS recommended_play",
+        "play AS recommended_play",
         "rationale",
         "turns",
         "tools_called",

@@ -1,6 +1,7 @@
 """Joins from many rows to one, shaped so that adaptive execution can split a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,16 @@ from pyspark.sql import functions as F
 from watchfloor.functions.sql import constant_table, listed
 from watchfloor.operators.reduce import first_per_key
 
-# What to look up: one value, a short list, or a DataFrame whose first column holds any number of them.
-Keys = str | Sequence[str | None] | DataFrame
+
+@dataclass(frozen=True)
+class FewKeys:
+    """A one-column table of keys that is known to be small enough to send to every executor."""
+
+    values: DataFrame
+
+
+# What to look up: one value, a short list, a small table, or a DataFrame whose first column holds any number.
+Keys = str | Sequence[str | None] | FewKeys | DataFrame
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,9 +45,15 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how:
 
 def distinct_keys(spark: SparkSession, keys: Keys, name: str) -> DataFrame:
     """The distinct ``keys`` as a table with the one column ``name``."""
-    if isinstance(keys, DataFrame):
-        return keys.selectExpr(f"`{keys.columns[0]}` AS {name}").distinct()
-    return constant_table(spark, [{name: key} for key in _literal_keys(keys)], f"{name} string")
+    if isinstance(keys, Sequence):
+        return constant_table(spark, [{name: key} for key in _literal_keys(keys)], f"{name} string")
+    values = keys.values if isinstance(keys, FewKeys) else keys
+    return values.selectExpr(f"`{values.columns[0]}` AS {name}").distinct()
+
+
+def are_few(keys: Keys | None) -> bool:
+    """Whether rows can be restricted to ``keys`` where they lie, without a shuffle."""
+    return isinstance(keys, (Sequence, FewKeys))
 
 
 def restrict(rows: DataFrame, column: str, keys: Keys | None) -> DataFrame:
@@ -48,9 +63,22 @@ def restrict(rows: DataFrame, column: str, keys: Keys | None) -> DataFrame:
     """
     if keys is None:
         return rows
-    if isinstance(keys, DataFrame):
-        return lookup(rows, distinct_keys(rows.sparkSession, keys, column), [column], "left_semi")
-    return rows.where(_among(column, keys))
+    if isinstance(keys, Sequence):
+        return rows.where(_among(column, keys))
+    if isinstance(keys, FewKeys):
+        return rows.join(F.broadcast(keys.values.toDF("_key")), F.expr(f"{column} = _key"), "left_semi")
+    return lookup(rows, distinct_keys(rows.sparkSession, keys, column), [column], "left_semi")
+
+
+def aggregate_for(
+    rows: DataFrame, column: str, keys: Keys | None, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``aggregate(rows)``, which groups by ``column``, for just the ``keys``.
+
+    Few keys are picked out first, so that only their rows are shuffled. Many are joined to the aggregate, in
+    which hot keys have already shrunk.
+    """
+    return aggregate(restrict(rows, column, keys)) if are_few(keys) else restrict(aggregate(rows), column, keys)
 
 
 def index_by_any(
@@ -63,7 +91,7 @@ def index_by_any(
     if isinstance(keys, Sequence):
         rows = rows.where(" OR ".join(_among(column, keys) for column in columns))
     entries = rows.selectExpr("*", f"explode(array({', '.join(columns)})) AS {name}").where(f"{name} IS NOT NULL")
-    return restrict(first_per_key(entries, [name], order), name, keys)
+    return aggregate_for(entries, name, keys, lambda found: first_per_key(found, [name], order))
 
 
 def _literal_keys(keys: str | Sequence[str | None]) -> list[str | None]:

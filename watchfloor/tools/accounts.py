@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.operators.joins import Keys, restrict
+from watchfloor.operators.joins import Keys, aggregate_for, are_few, restrict
 from watchfloor.operators.ordered import number_rows
 from watchfloor.operators.reduce import last_per_key
 from watchfloor.sources.warehouse import Tables
@@ -22,15 +22,19 @@ def latest_scores(scores: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(history, ["account_id"], SCORE_ORDER).selectExpr("account_id", *columns)
 
 
-def current_risk(tables: Tables) -> DataFrame:
-    """Each account's current score, band and top signal. Tools in one plan share this aggregate's shuffle."""
-    return latest_scores(tables["account_risk_scores"], "risk_score", "risk_band", "top_signal")
+def current_risk(tables: Tables, account_ids: Keys | None = None) -> DataFrame:
+    """The current score, band and top signal of each account that has been scored."""
+    columns = ("risk_score", "risk_band", "top_signal")
+    scores = tables["account_risk_scores"]
+    return aggregate_for(scores, "account_id", account_ids, lambda history: latest_scores(history, *columns))
 
 
 def get_account_risk(tables: Tables, account_ids: Keys | None = None) -> DataFrame:
     """The customer and current risk of each account. Unknown and never scored accounts give no row."""
     customers = tables["accounts"].selectExpr("account_id", "customer_name", "segment")
-    return customers.join(restrict(current_risk(tables), "account_id", account_ids), "account_id")
+    if are_few(account_ids):
+        customers = restrict(customers, "account_id", account_ids)
+    return customers.join(current_risk(tables, account_ids), "account_id")
 
 
 def get_account_actions(tables: Tables, account_ids: Keys | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import exprs
-from watchfloor.operators.joins import Keys, distinct_keys, index_by_any, lookup, restrict
+from watchfloor.operators.joins import FewKeys, Keys, aggregate_for, are_few, distinct_keys, index_by_any, lookup
 from watchfloor.sources.warehouse import Tables
 from watchfloor.tools.accounts import current_risk
 
@@ -43,11 +43,9 @@ def pivot_indicator(tables: Tables, lookup_keys: Keys | None = None) -> DataFram
     """
     indicators = tables["indicators"].selectExpr("indicator_id", "indicator_value", "indicator_type", "campaign_id")
     hits = index_by_any(indicators, ["indicator_value", "indicator_id"], "lookup_key", ["indicator_id"], lookup_keys)
-    copies = (
-        indicators.where("campaign_id IS NOT NULL AND indicator_value IS NOT NULL")
-        .groupBy("campaign_id", "indicator_value")
-        .agg(F.expr("count(*) AS copies"))
-    )
+    members = indicators.where("campaign_id IS NOT NULL AND indicator_value IS NOT NULL")
+    hit_values = FewKeys(hits.select("indicator_value")) if are_few(lookup_keys) else None  # one per key at most
+    copies = aggregate_for(members, "indicator_value", hit_values, _count_copies)
     campaigns = tables["campaigns"].selectExpr(
         "campaign_id",
         "campaign_name",
@@ -59,7 +57,7 @@ def pivot_indicator(tables: Tables, lookup_keys: Keys | None = None) -> DataFram
     verdicts = tables["indicator_intel"].selectExpr("indicator_id", "family", "threat", "tags")
 
     hits = lookup(hits.join(verdicts, "indicator_id", "left"), copies, ["campaign_id", "indicator_value"])
-    hits = lookup(hits, campaigns.join(_campaign_members(copies), "campaign_id", "full"), ["campaign_id"])
+    hits = lookup(hits, campaigns.join(_campaign_summaries(members), "campaign_id", "full"), ["campaign_id"])
     return hits.selectExpr(
         "lookup_key",
         "indicator_value",
@@ -74,29 +72,40 @@ def pivot_indicator(tables: Tables, lookup_keys: Keys | None = None) -> DataFram
     )
 
 
-def _campaign_members(copies: DataFrame) -> DataFrame:
+def _count_copies(members: DataFrame) -> DataFrame:
+    return members.groupBy("campaign_id", "indicator_value").agg(F.expr("count(*) AS copies"))
+
+
+def _campaign_summaries(members: DataFrame) -> DataFrame:
     """Each campaign's size and enough of its first values to fill a sibling list after any one is taken out."""
-    # Spark applies this rank filter in every task before the shuffle, so a huge campaign arrives trimmed.
-    first = copies.selectExpr(
-        "*", "row_number() OVER (PARTITION BY campaign_id ORDER BY indicator_value) AS place"
-    ).where(f"place <= {SIBLINGS_SHOWN + 1}")
+
+    def first_values(rows: DataFrame, group: str) -> DataFrame:
+        ranked = rows.selectExpr("*", f"dense_rank() OVER (PARTITION BY {group} ORDER BY indicator_value) AS place")
+        return ranked.where(f"place <= {SIBLINGS_SHOWN + 1}")
+
+    # Spark applies a rank filter in every task before the shuffle, so only each task's first values move. They
+    # stay apart by task until they are counted, in case one of them has a flood of copies.
+    candidates = first_values(members.selectExpr("*", "spark_partition_id() AS task"), "campaign_id, task")
     repeated = f"array_repeat(indicator_value, int(least(copies, {SIBLINGS_SHOWN})))"
-    lists = first.groupBy("campaign_id").agg(F.expr(f"sort_array(flatten(collect_list({repeated}))) AS first_values"))
-    sizes = copies.groupBy("campaign_id").agg(F.expr("sum(copies) AS campaign_size"))
-    return lists.join(sizes, "campaign_id")
+    lists = (
+        first_values(_count_copies(candidates), "campaign_id")
+        .groupBy("campaign_id")
+        .agg(F.expr(f"sort_array(flatten(collect_list({repeated}))) AS first_values"))
+    )
+    return lists.join(members.groupBy("campaign_id").agg(F.expr("count(*) AS campaign_size")), "campaign_id")
 
 
 def blast_radius(tables: Tables, values: Keys | None = None) -> DataFrame:
     """For each indicator value, the accounts whose incidents show it, with their segment and current band."""
-    hits = (
-        tables["incidents"]
-        .where("indicator_value IS NOT NULL")
-        .groupBy("indicator_value", "account_id")
-        .agg(*exprs("count(*) AS hits", "max(created_at) AS last_seen"))
-    )
-    segments = tables["accounts"].selectExpr("account_id", "segment")
-    profiles = segments.join(current_risk(tables), "account_id", "full")
-    exposed = lookup(restrict(hits, "indicator_value", values), profiles, ["account_id"]).selectExpr(
+
+    def count_hits(incidents: DataFrame) -> DataFrame:
+        totals = exprs("count(*) AS hits", "max(created_at) AS last_seen")
+        return incidents.groupBy("indicator_value", "account_id").agg(*totals)
+
+    incidents = tables["incidents"].where("indicator_value IS NOT NULL")
+    hits = aggregate_for(incidents, "indicator_value", values, count_hits)
+    profiles = tables["accounts"].selectExpr("account_id", "segment").join(current_risk(tables), "account_id", "full")
+    exposed = lookup(hits, profiles, ["account_id"]).selectExpr(
         "indicator_value", "account_id", "segment", "risk_band", "hits", "last_seen"
     )
     return exposed.orderBy(F.desc("hits"), "account_id") if isinstance(values, str) else exposed

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import constant_table, quoted
-from watchfloor.operators.joins import Keys, lookup, restrict
+from watchfloor.functions.sql import constant_table, exprs, quoted
+from watchfloor.operators.joins import FewKeys, Keys, lookup, restrict
 from watchfloor.sources.files import TIMESTAMP_FORMAT
 from watchfloor.sources.warehouse import Tables, Warehouse
 from watchfloor.tools.registry import TOOLS
@@ -23,9 +23,13 @@ from watchfloor.tools.registry import TOOLS
 # How many rows of one tool's output are repeated in its result, and so inside recommendations.
 ROWS_SHOWN = 10
 
-# The arguments of a batch with at most this many calls become filters on the scans, in place of joins.
+# The arguments of a batch with at most this many calls become filters on the scans.
 FILTERED_CALLS = 200
 
+# A tool's arguments are broadcast if they measure at most this many bytes, and shuffled otherwise.
+BROADCAST_BYTES = 16 * 2**20
+_BYTES_PER_ROW = 32
+
 _JSON = f"map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', {quoted(TIMESTAMP_FORMAT)})"
 
 
@@ -75,12 +79,17 @@ def _run_tools(tables: Tables, calls: DataFrame) -> DataFrame:
 
 
 def _arguments(calls: DataFrame) -> dict[str, Keys]:
-    """The arguments of each tool that is called at all."""
-    counts = dict(calls.groupBy("tool").count().collect())
-    if sum(counts.values()) > FILTERED_CALLS:
-        return {name: calls.where(f"tool = '{name}'").select("argument") for name in sorted(counts)}
-    few = calls.collect()
-    return {name: [call.argument for call in few if call.tool == name] for name in sorted(counts)}
+    """The arguments of each tool that is called at all, in the cheapest form that their size allows."""
+    size = f"sum(coalesce(octet_length(argument), 0) + {_BYTES_PER_ROW}) AS size"
+    usage = sorted(calls.groupBy("tool").agg(*exprs("count(*) AS calls", size)).collect())  # one row per tool
+    if sum(used.calls for used in usage) <= FILTERED_CALLS:
+        few = calls.collect()
+        return {used.tool: [call.argument for call in few if call.tool == used.tool] for used in usage}
+    arguments = {}
+    for used in usage:
+        values = restrict(calls, "tool", used.tool).select("argument")
+        arguments[used.tool] = FewKeys(values) if used.size <= BROADCAST_BYTES else values
+    return arguments
 
 
 def _results(calls: DataFrame, outputs: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Each stream is stopped in the middle of a batch, started again, and must end like the batch job."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -67,6 +69,15 @@ def test_the_feed_register_and_quarantine_end_like_the_batch(stocked, landing, s
     assert bag(stocked["quarantined_feed_records"]) == bag(rejected_records(records))
 
 
+def test_a_record_with_a_huge_payload_list_counts_once_per_hash(spark):
+    payloads = [{"response_md5": f"made:up:{number // 2}"} for number in range(100_000)]
+    record = (1, at(1), "url_detail", json.dumps({"query_status": "ok", "payloads": payloads}))
+    register = sightings(table(spark, "feed_records", record))
+    assert tuple(register.selectExpr("count(*)", "max(sightings)", "min(indicator)").first()) == (
+        50_000, 1, "made:up:0"
+    )
+
+
 def test_exposures_add_up_over_batches(spark, warehouse, landing):
     def incidents(*rows):
         records = (

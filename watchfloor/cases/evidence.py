@@ -29,30 +29,37 @@ def cell_table(recommendations: DataFrame) -> DataFrame:
 
     A tool that found nothing and a cell that holds nothing each keep one row, with nulls.
     """
-    # Cells are read as text, in which a list looks just like a string that spells one. Only evidence that may
-    # hold such a string is read a second time, with types, to tell which cells are strings.
-    lookalikes = r"""evidence RLIKE r'"(?:[\[{]|\\u00[57][bB])'"""
-    is_string = """transform_values(cells, (field, value) -> startswith(to_json(value), '"'))"""
-    typed = readable_evidence("evidence", "variant")
-    strings = f"transform_values({typed}, (tool, rows) -> transform(rows, cells -> {is_string}))"
     documents = computed_once(
-        spread(recommendations),
-        tools=readable_evidence("evidence", "string"),
-        strings=f"if({lookalikes}, {strings}, NULL)",
+        spread(recommendations), tools=readable_evidence("evidence", "string"), strings=_string_cells("evidence")
+    )
+    tools = documents.selectExpr("recommendation_id", "strings", "explode(tools) AS (tool, rows)")
+    rows = tools.selectExpr(
+        "recommendation_id",
+        "tool",
+        f"int(array_position(array({listed(TOOL_PARAMETERS)}, tool), tool)) AS tool_order",
+        "posexplode_outer(zip_with(rows, coalesce(strings[tool], array()), (cells, flags) -> struct(cells, flags)))"
+        " AS (row_no, line)",
+    )
+    cells = rows.where("line IS NULL OR size(line.cells) > 0").selectExpr(
+        "*", "explode_outer(line.cells) AS (field, text)"
     )
     items = f"""CASE
-        WHEN startswith(text, '[') AND NOT spelled
-            THEN transform(from_json(text, 'array<string>'), item -> coalesce(item, 'null'))
-        WHEN startswith(text, '{{') AND NOT spelled THEN array(text)
+        WHEN left(text, 1) IN ('[', '{{') AND line.flags[field] IS NOT TRUE
+            THEN coalesce(transform(from_json(text, 'array<string>'), item -> coalesce(item, 'null')), array(text))
         WHEN field IN ({listed(DELIMITED_FIELDS)}) THEN array_remove(split(text, ';'), '')
         WHEN text <> '' THEN array(text) END"""
-    tool_order = f"int(array_position(array({listed(TOOL_PARAMETERS)}, tool), tool))"
-    return (
-        documents.selectExpr("recommendation_id", "strings", "explode(tools) AS (tool, rows)")
-        .selectExpr("* EXCEPT (rows)", f"{tool_order} AS tool_order", "posexplode_outer(rows) AS (row_no, cells)")
-        .where("cells IS NULL OR size(cells) > 0")
-        .selectExpr("* EXCEPT (cells)", "explode_outer(cells) AS (field, text)")
-        .selectExpr("* EXCEPT (strings)", "strings[tool][row_no][field] IS TRUE AS spelled")
-        .selectExpr("* EXCEPT (text, spelled)", f"posexplode_outer({items}) AS (place, value)")
-        .selectExpr("* EXCEPT (place, value)", "if(field IS NULL, NULL, coalesce(place, 0)) AS item_no", "value")
+    return cells.selectExpr("* EXCEPT (line, text)", f"posexplode_outer({items}) AS (place, value)").selectExpr(
+        "* EXCEPT (place, value)", "if(field IS NULL, NULL, coalesce(place, 0)) AS item_no", "value"
     )
+
+
+def _string_cells(evidence: str) -> str:
+    """The evidence with each cell replaced by whether it is a string; null where no cell can be in doubt.
+
+    Read as text, a list or object looks just like a string that spells one. Only evidence with a string that
+    starts with a bracket has to be read a second time, with types.
+    """
+    in_doubt = rf"""{evidence} RLIKE r'"(?:[\[{{]|\\u00[57][bB])'"""
+    is_string = """transform_values(cells, (field, value) -> startswith(to_json(value), '"'))"""
+    typed = readable_evidence(evidence, "variant")
+    return f"if({in_doubt}, transform_values({typed}, (tool, rows) -> transform(rows, cells -> {is_string})), NULL)"

@@ -11,10 +11,12 @@ from watchfloor.streaming.landing import Landing
 
 def sightings(records: DataFrame) -> DataFrame:
     """Per indicator, how many records name it, the first of them, and when it was first and last pulled."""
-    named = "array_distinct(transform(named, entry -> struct(entry.indicator_type, entry.indicator)))"
+    # Spark drops repeats from a list of strings by hashing, but from a list of structs by comparing all pairs.
+    names = "array_distinct(transform(named, entry -> concat(entry.indicator_type, ':', entry.indicator)))"
     return (
         parse_records(records)
-        .selectExpr("record_id", "pulled_at", f"inline({named})")
+        .selectExpr("record_id", "pulled_at", f"explode({names}) AS name")
+        .selectExpr("*", "split(name, ':', 2)[0] AS indicator_type", "split(name, ':', 2)[1] AS indicator")
         .groupBy("indicator_type", "indicator")
         .agg(
             *exprs(

@@ -31,7 +31,8 @@ def stated_queries():
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 
 
-def test_sample_tables(spark, sample_tables, query, sql):
+def test_sample_tables(spark, sample_tables, monkeypatch, query, sql):
+    monkeypatch.setattr("watchfloor.operators.spread._TRIVIAL", 0)  # the other two tests cover unspread scans
     assert_matches_sql(query(spark, sample_tables), sql, sample_tables)
 
 

@@ -1,5 +1,6 @@
 """One typed row per URL, host and file hash that the feed names."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -35,30 +36,51 @@ UNKNOWN_FAMILY = "Generic"
 
 FEED_TYPES = ("url", "host", "md5", "sha256")
 
+# All that ``typed_indicators`` needs to know of an indicator besides its type and value.
+TYPING_INPUTS = ("url_status", "tags", "date_added", "signature")
 
-def feed_indicators(records: DataFrame) -> DataFrame:
+
+def feed_indicators(records: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """Each distinct indicator, described by its first occurrence in the feed.
 
     A payload record outranks a URL's payload list, because it knows more about the file. The records are
-    read once and shuffled once, after each task has dropped its own repeats.
+    read once and shuffled once, after each task has dropped its own repeats. Naming the ``only`` descriptive
+    columns that are needed keeps the others out of that shuffle.
     """
-    occurrences = parse_records(spread(records)).selectExpr("*", "posexplode(named) AS (place, entry)")
-    described = occurrences.selectExpr(
-        "entry.indicator_type",
-        "entry.indicator",
-        "if(entry.indicator_type = 'url', url.host, NULL) AS host",
-        "if(entry.indicator_type = 'url', url.url_status, NULL) AS url_status",
+    flat = parse_records(spread(records)).selectExpr(
+        "record_id",
+        "kind",
+        "named",
+        "url.host",
+        "url.url_status",
         "url.threat",
         f"if(kind = 'url', {tag_list('url.tags')}, NULL) AS tags",
         "coalesce(url.date_added, payload.firstseen) AS date_added",
         "url.reporter",
-        "if(entry.indicator_type = 'url', url.reference, NULL) AS source_ref",
-        "entry.file_type",
+        "url.reference",
         r"if(payload.file_size RLIKE r'\A[0-9]{1,18}\z', bigint(payload.file_size), NULL) AS file_size",
-        "entry.signature",
         "url_detail.url AS linked_url",
+    )
+    # For a plain explode, Catalyst would add a filter that works out the whole list a second and third time.
+    occurrences = flat.selectExpr("*", "posexplode_outer(named) AS (place, entry)").where("place IS NOT NULL")
+    described = occurrences.selectExpr(
+        "entry.indicator_type",
+        "entry.indicator",
+        "if(entry.indicator_type = 'url', host, NULL) AS host",
+        "if(entry.indicator_type = 'url', url_status, NULL) AS url_status",
+        "threat",
+        "tags",
+        "date_added",
+        "reporter",
+        "if(entry.indicator_type = 'url', reference, NULL) AS source_ref",
+        "entry.file_type",
+        "file_size",
+        "entry.signature",
+        "linked_url",
         "struct(kind = 'url_detail', record_id, place) AS precedence",
     )
+    if only is not None:
+        described = described.selectExpr("indicator_type", "indicator", *only, "precedence")
     first = first_per_key(described, ["indicator", "indicator_type"], ["precedence"])
     return first.selectExpr(*described.columns).drop("precedence")
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.feed import exports, hunting, merge
-from watchfloor.feed.indicators import feed_indicators, typed_indicators
+from watchfloor.feed.indicators import TYPING_INPUTS, feed_indicators, typed_indicators
 from watchfloor.feed.records import rejected_records
 from watchfloor.feed.statuses import upsert_url_statuses
 from watchfloor.functions.sql import exprs
@@ -50,7 +50,8 @@ def feed_family_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feed_verdict_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict rows that merging the pull would add, with the ids it would assign."""
     tables = Warehouse.reading(spark, sf_dir)
-    verdicts = merge.with_verdicts(merge.new_indicators(_typed(tables), tables))
+    typed = typed_indicators(feed_indicators(tables["feed_records"]), PULL_DATE)
+    verdicts = merge.with_verdicts(merge.new_indicators(typed, tables))
     return verdicts.selectExpr(*TABLES["indicator_intel"].schema.names)
 
 
@@ -110,4 +111,4 @@ def infrastructure_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _typed(tables: Warehouse) -> DataFrame:
-    return typed_indicators(feed_indicators(tables["feed_records"]), PULL_DATE)
+    return typed_indicators(feed_indicators(tables["feed_records"], TYPING_INPUTS), PULL_DATE)

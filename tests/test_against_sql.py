@@ -1,6 +1,9 @@
 """Hold every query with an exactly defined result to the plain SQL that states it."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from unittest import mock
 
 import pytest
 
@@ -25,25 +28,53 @@ def stated_queries():
         statements = vars(importlib.import_module(f"watchfloor.{package}.duckdb_sql"))
         for query in public_queries(importlib.import_module(f"watchfloor.{package}.queries")):
             if query.__name__.upper() in statements:
-                yield pytest.param(query, statements[query.__name__.upper()], id=query.__name__)
+                yield query.__name__, (query, statements[query.__name__.upper()])
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+STATED = dict(stated_queries())
 
+pytestmark = pytest.mark.parametrize("name", STATED)
 
-def test_sample_tables(spark, sample_tables, monkeypatch, query, sql):
-    monkeypatch.setattr("watchfloor.operators.spread._TRIVIAL", 0)  # the other two tests cover unspread scans
-    assert_matches_sql(query(spark, sample_tables), sql, sample_tables)
 
+def compare_selected(request, spark, folder):
+    """Run the comparisons of all selected tests that use the calling fixture, and keep each one's outcome.
 
-def test_awkward_tables_with_shuffle_joins_in_another_time_zone(spark, awkward_tables, query, sql):
+    Small Spark jobs spend most of their time waiting, so several run at once.
+    """
+
+    def compare(query, sql):
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, *STATED[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_tables):
+    with mock.patch("watchfloor.operators.spread._TRIVIAL", 0):  # the other tables cover scans that are not spread
+        return compare_selected(request, spark, sample_tables)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_tables):
     with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_matches_sql(query(spark, awkward_tables), sql, awkward_tables)
+        return compare_selected(request, spark, awkward_tables)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_tables):
+    return compare_selected(request, spark, empty_tables)
+
+
+def test_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
+
+
+def test_awkward_tables_with_shuffle_joins_in_another_time_zone(on_awkward_tables, name):
+    on_awkward_tables[name].result()
 
 
-def test_empty_tables(spark, empty_tables, query, sql):
-    if query.__name__ in REFUSALS:
-        with pytest.raises(REFUSALS[query.__name__]):
-            query(spark, empty_tables)
-    else:
-        assert_matches_sql(query(spark, empty_tables), sql, empty_tables)
+def test_empty_tables(on_empty_tables, name):
+    with pytest.raises(REFUSALS[name]) if name in REFUSALS else nullcontext():
+        on_empty_tables[name].result()

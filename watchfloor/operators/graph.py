@@ -3,7 +3,7 @@
 import itertools
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -26,27 +26,30 @@ BLOCK_EDGES = 1_000_000
 LEVELS_BEFORE_SPLIT = 8
 
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """Label each node of the undirected text edges ``(a, b)``: ``(node, component)``.
+def connected_components(
+    edges: DataFrame, block_edges: int = BLOCK_EDGES, keep: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
+    """Label each node of the undirected edges ``(a, b)``: ``(node, component)``. ``keep`` stores each pass.
 
     A component's label is one of its nodes. Each pass shuffles the edges by node, merges whatever is
     connected inside each block of edges, and goes on with the smaller graph of merged groups that share a
     node. A group is named after its node with the lowest hash, so that even a chain shrinks by a constant
     factor per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
+    node_type = edges.schema["a"].dataType.simpleString()
     merges = []
     for seed in itertools.count():
         both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        groups = stage(
+        groups = keep(
             both_ways.hint("rebalance", "a")  # unlike a repartition, this splits a hub's oversized partition
             .sortWithinPartitions("a")
             .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_hash", f"xxhash64(b, {seed}) AS b_hash")
-            .mapInArrow(partial(_merge_blocks, block_edges), "node string, label string, home boolean")
+            .mapInArrow(partial(_merge_blocks, block_edges), f"node {node_type}, label {node_type}, home boolean")
         )
         merged = groups.where("home").groupBy("node").agg(F.expr("min(label) AS component"))
         merges.append(merged)
         touching = lookup(groups, merged, ["node"], "inner").where("label <> component")
-        edges = stage(touching.selectExpr("least(label, component) AS a", "greatest(label, component) AS b").distinct())
+        edges = keep(touching.selectExpr("least(label, component) AS a", "greatest(label, component) AS b").distinct())
         if edges.isEmpty():
             break
 

@@ -61,10 +61,16 @@ class Ragged:
 
     def distinct(self) -> "Ragged":
         """Each sequence in ascending order without repeats."""
+        return self.counted()[0]
+
+    def counted(self) -> tuple["Ragged", np.ndarray]:
+        """:meth:`distinct`, and how often each of its values occurs in its sequence."""
         ordered = Ragged(self.values.copy(), self.offsets)
         for sequence in ordered:
             sequence.sort()
-        return ordered.where(run_starts(ordered.values, ordered.owners()))
+        firsts = np.flatnonzero(run_starts(ordered.values, ordered.owners()))
+        counts = np.diff(firsts, append=len(ordered.values))
+        return Ragged(ordered.values[firsts], np.searchsorted(firsts, self.offsets)), counts
 
     def to_binary(self) -> pa.Array:
         offsets = pa.py_buffer(self.offsets.astype(np.int64) * self.values.itemsize)

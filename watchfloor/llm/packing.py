@@ -25,8 +25,8 @@ from watchfloor.llm.hilbert import hilbert_keys
 from watchfloor.llm.words import Lexicon
 from watchfloor.session import stage
 
-CURVE_DIMENSIONS = 4
-CURVE_BITS = 8
+CURVE_DIMENSIONS = 8
+CURVE_BITS = 4
 
 # A document's place is its Hilbert key followed by so many bits of its id's hash. They let range borders fall inside
 # a group of copies, and together the bits stay exact as a double, in which Spark computes quantiles.
@@ -147,11 +147,14 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def curve_keys(ids: Ragged, directions: np.ndarray) -> np.ndarray:
-    """The Hilbert key of each non-empty document. Each distinct token counts once, so common ones do not dominate."""
-    distinct = ids.distinct()
-    sums = np.column_stack([np.add.reduceat(axis[distinct.values], distinct.offsets[:-1]) for axis in directions])
-    points = sums / np.sqrt(distinct.lengths)[:, None]
-    shares = (1 + np.tanh(0.85 * points)) / 2  # close to the normal distribution function
+    """The Hilbert key of each non-empty document, from the direction of its projected vector.
+
+    A token that occurs ``n`` times weighs ``n / (n + 1)``, so neither the commonest tokens nor stray ones dominate.
+    """
+    tokens, counts = ids.counted()
+    weights = counts / (counts + 1)
+    sums = np.column_stack([np.add.reduceat(axis[tokens.values] * weights, tokens.offsets[:-1]) for axis in directions])
+    shares = (1 + sums / np.linalg.norm(sums, axis=1, keepdims=True)) / 2
     return hilbert_keys(np.minimum(shares * 2**CURVE_BITS, 2**CURVE_BITS - 1), CURVE_BITS)
 
 

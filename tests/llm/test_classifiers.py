@@ -20,7 +20,7 @@ from watchfloor.llm.quality_classifier import (
 )
 from watchfloor.llm.toxicity import ToxicityModel, ToxicityTraining, toxicity_score, train_toxicity
 from watchfloor.llm.training import labelled_examples, load_arrays, save_arrays, sigmoid
-from watchfloor.llm.word_vectors import RandomIndexing, learn_word_vectors, pool, token_lexicon
+from watchfloor.llm.word_vectors import RandomIndexing, learn_word_vectors, pool, token_hashes
 
 SMALL = QualityTraining(indexing=RandomIndexing(rows=2**12, dimensions=32))
 
@@ -61,7 +61,7 @@ def test_tokens_in_the_same_company_get_similar_vectors_however_the_corpus_is_sp
     texts = [f"{before} {noun} {after}" for noun in ("cat", "dog") for before, after in pairwise(prose(0, 200).split())]
     docs = documents(spark, [*texts, "1 tax 2", "3 tax 4", None, "alone"])
     vectors = learn_word_vectors(docs, SMALL.indexing)
-    cat, dog, tax, alone = vectors[token_lexicon().encode_texts(pa.array(["cat dog tax alone"])).values % len(vectors)]
+    cat, dog, tax, alone = vectors[token_hashes(pa.array(["cat dog tax alone"])).values % len(vectors)]
     assert cat @ dog > 0.99 and abs(cat @ tax) < 0.6 and not alone.any()
     assert np.array_equal(vectors, learn_word_vectors(docs.repartition(3), SMALL.indexing))
 

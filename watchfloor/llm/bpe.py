@@ -6,6 +6,7 @@ ranks. Token ids are kept as bytes, four per id and little-endian, as ``numpy.fr
 """
 
 import base64
+import codecs
 import struct
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,8 +25,7 @@ from watchfloor.llm.words import Lexicon, dictionary_codes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b is the letter U+0100 + b. None of those is white space or has a meaning to sentencepiece.
-_TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
+_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 
 # Field numbers and enum values of sentencepiece's public model format, a protocol buffer.
 _MODEL_FIELDS = {"piece": 1, "trainer_spec": 2, "normalizer_spec": 3}
@@ -92,7 +92,7 @@ class BytePairCodec:
     @cached_property
     def _tokens(self) -> pa.Array:
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
-        return pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces], pa.large_binary())
+        return pa.array([bytes(map(_LETTERS.index, piece)) for piece in pieces], pa.large_binary())
 
     @cached_property
     def _lexicon(self) -> Lexicon:
@@ -127,7 +127,7 @@ def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def _letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(_TO_LETTERS)
+    return codecs.charmap_decode(token, "strict", _LETTERS)[0]
 
 
 def _message(numbers: dict[str, int], **fields: int | float | str | bytes) -> bytes:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from watchfloor.llm.arrays import Ragged
 from watchfloor.llm.batches import broadcast, map_column
 from watchfloor.llm.training import Arrays, descend, labelled_examples, log_odds, sigmoid
-from watchfloor.llm.word_vectors import RandomIndexing, learn_word_vectors, pool, token_lexicon
+from watchfloor.llm.word_vectors import RandomIndexing, learn_word_vectors, pool, token_hashes
 
 # Below this score a document is rejected. It is under one half because losing good text costs more than keeping bad.
 MIN_SCORE = 0.3
@@ -58,10 +58,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: QualityTraining
     gets the smoothed share of good examples, which is one half if there are none.
     """
     vectors = learn_word_vectors(docs, training.indexing)
-    shared, lexicon = broadcast(docs.sparkSession, vectors), token_lexicon()
+    shared = broadcast(docs.sparkSession, vectors)
 
     def pooled(texts: pa.Array) -> pa.Array:
-        return Ragged.from_rows(pool(shared.value, lexicon.encode_texts(texts))).to_binary()
+        return Ragged.from_rows(pool(shared.value, token_hashes(texts))).to_binary()
 
     examples = labelled_examples(docs, labels, map_column("text", pooled, "binary"), training.max_examples)
     table = examples.toArrow().sort_by("doc_id")
@@ -82,8 +82,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: QualityTraining
 
 def quality_score(spark: SparkSession, model: QualityModel, text: Column | str = "text") -> Column:
     """The probability that the whole text is good. A null or empty text is scored by a pooled vector of zeros."""
-    shared, lexicon = broadcast(spark, model), token_lexicon()
-    return map_column(text, lambda texts: pa.array(shared.value.probabilities(lexicon.encode_texts(texts))), "double")
+    shared = broadcast(spark, model)
+    return map_column(text, lambda texts: pa.array(shared.value.probabilities(token_hashes(texts))), "double")
 
 
 def keep_by_score(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:

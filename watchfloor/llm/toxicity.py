@@ -12,8 +12,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +19,11 @@ from watchfloor.functions.sql import exprs
 from watchfloor.llm.arrays import Ragged
 from watchfloor.llm.batches import map_column
 from watchfloor.llm.scratch import scratch_tables
+from watchfloor.llm.terms import split_terms
 from watchfloor.llm.training import Arrays, descend, labelled_examples, log_odds, sigmoid
-from watchfloor.llm.words import Lexicon
 
-# A longer word also yields its first letters as a term, which its unseen inflections then share.
-STEM_LETTERS = 4
-
-_WORD = regex.compile(r"\w+")
+# A word also yields its beginnings of these lengths as terms, which its unseen inflections then share.
+STEM_LENGTHS = (4, 5, 6, 7)
 
 
 @dataclass(frozen=True)
@@ -39,6 +35,7 @@ class ToxicityTraining:
     min_evidence: float = 10.83  # the G statistic that a term unrelated to the label exceeds once in a thousand
     n_factors: int = 8
     penalty: float = 0.5  # on each weight's size and each factor vector's length, in units of one example's loss
+    dropout: float = 0.2  # the share of terms hidden in each step, so that one toxic word does not lean on the others
     steps: int = 1_000
     rate: float = 0.05
 
@@ -65,7 +62,7 @@ def train_toxicity(
     :func:`~watchfloor.llm.training.labelled_examples` for odd rows. Without examples of both kinds no term has any
     evidence, and every text gets the same score.
     """
-    packed_terms = map_column("text", partial(_packed_terms, Lexicon(_terms_of)), "binary")
+    packed_terms = map_column("text", lambda texts: _hashed_terms(texts).distinct().to_binary(), "binary")
     with scratch_tables(docs.sparkSession) as keep:
         examples = keep(labelled_examples(docs, labels, packed_terms, training.max_examples))
         terms = _telling_terms(examples, training)
@@ -77,10 +74,9 @@ def train_toxicity(
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
     """The probability that the whole text is toxic. A null or empty text gets that of a text without known terms."""
-    lexicon = Lexicon(_terms_of)
 
     def score(texts: pa.Array) -> pa.Array:
-        present = _presence(model.terms, lexicon.encode_texts(texts))
+        present = _presence(model.terms, _hashed_terms(texts))
         return pa.array(sigmoid(model.logits(present.astype(np.float32)).astype(np.float64)))
 
     return map_column(text, score, "double")
@@ -88,15 +84,17 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
 
 def fit_machine(terms: np.ndarray, bits: np.ndarray, labels: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
     """Minimise the penalised logistic loss on examples whose rows of packed ``bits`` say which ``terms`` they hold."""
+    random = np.random.default_rng(1)
     parameters = {
         "bias": np.array(log_odds(labels), np.float32),
         "weights": np.zeros(len(terms), np.float32),
-        "factors": np.random.default_rng(0).normal(0, 0.01, (len(terms), training.n_factors)).astype(np.float32),
+        "factors": random.normal(0, 0.01, (len(terms), training.n_factors)).astype(np.float32),
     }
     model = ToxicityModel(terms, **parameters)
 
     def gradients(rows: np.ndarray) -> Arrays:
         present = np.unpackbits(bits[rows], axis=1, count=len(terms)).astype(np.float32)
+        present *= random.random(present.shape, np.float32) >= training.dropout
         errors = (sigmoid(model.logits(present)) - labels[rows]).astype(np.float32) / len(rows)
         by_term = errors @ present
         pairwise = present.T @ (errors[:, None] * (present @ model.factors)) - by_term[:, None] * model.factors
@@ -133,17 +131,13 @@ def _telling_terms(examples: DataFrame, training: ToxicityTraining) -> np.ndarra
     return np.sort(best["term"].to_numpy().view(np.uint32))
 
 
-def _terms_of(words: list[bytes]) -> list[list[int]]:
-    hashed = []
-    for word in words:
-        terms = _WORD.findall(word.decode(errors="replace").casefold())
-        terms += [f"{term[:STEM_LETTERS]}-" for term in terms if len(term) > STEM_LETTERS]
-        hashed.append([xxhash.xxh32_intdigest(term.encode()) for term in terms])
-    return hashed
-
-
-def _packed_terms(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
-    return lexicon.encode_texts(texts).distinct().to_binary()
+def _hashed_terms(texts: pa.Array) -> Ragged:
+    """Per text, each word without its case, followed by its stems."""
+    words = split_terms(texts, str.casefold).words()
+    stems = [words.hashes(length).values + 1 for length in STEM_LENGTHS]  # a stem is not the word that it spells
+    applies = words.lengths[:, None] > np.array([0, *STEM_LENGTHS])
+    by_word = Ragged.from_rows(np.column_stack([words.hashes().values, *stems]))
+    return Ragged(by_word.values, by_word.offsets[words.starts.offsets]).where(applies.ravel())
 
 
 def _presence(terms: np.ndarray, found: Ragged) -> np.ndarray:

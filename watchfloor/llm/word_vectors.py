@@ -12,16 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
-import xxhash
 from pyspark.sql import DataFrame
 
 from watchfloor.llm.arrays import Ragged
 from watchfloor.llm.batches import chunks, shuffle_partitions
-from watchfloor.llm.words import Lexicon
-
-# Words and runs of other signs are tokens. Case is kept, since shouting says something about a text.
-_TOKEN = regex.compile(r"\w+|[^\w\s]+")
+from watchfloor.llm.terms import split_terms
 
 # Tasks send their sums in this many bands of rows, which are added up side by side.
 _BANDS = 256
@@ -39,9 +34,9 @@ class RandomIndexing:
     signs: int = 2  # non-zero entries of a token's sparse vector, which differs for its left and right neighbour
 
 
-def token_lexicon() -> Lexicon:
-    """Turns texts into the 32-bit hashes of their tokens."""
-    return Lexicon(_tokens_of)
+def token_hashes(texts: pa.Array) -> Ragged:
+    """Per text, its words and runs of other signs. Case is kept, since shouting says something about a text."""
+    return split_terms(texts).hashes()
 
 
 def learn_word_vectors(docs: DataFrame, indexing: RandomIndexing = RandomIndexing()) -> np.ndarray:
@@ -71,18 +66,13 @@ def pool(vectors: np.ndarray, tokens: Ragged) -> np.ndarray:
     return np.hstack([means, np.sqrt(np.maximum(squares - means**2, 0)), likeness]).astype(np.float32)
 
 
-def _tokens_of(words: list[bytes]) -> list[list[int]]:
-    split = (_TOKEN.findall(word.decode(errors="replace")) for word in words)
-    return [[xxhash.xxh32_intdigest(token.encode()) for token in tokens] for tokens in split]
-
-
 def _sum_contexts(indexing: RandomIndexing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     draws = np.random.PCG64(0).random_raw((2, indexing.signs, indexing.rows))
     places, signs = (draws >> 1) % indexing.dimensions, np.where(draws & 1, 1, -1)
     places = places.astype(np.int32)
-    lexicon, sums = token_lexicon(), np.zeros(indexing.rows * indexing.dimensions, np.int64)
+    sums = np.zeros(indexing.rows * indexing.dimensions, np.int64)
     for chunk in chunks(batches):
-        tokens = lexicon.encode_texts(chunk["text"])
+        tokens = token_hashes(chunk["text"])
         rows, pairs = (tokens.values % indexing.rows).astype(np.intp), tokens.windows(2).values
         for side, (token, neighbour) in enumerate([(rows[pairs], rows[pairs + 1]), (rows[pairs + 1], rows[pairs])]):
             for place, sign in zip(places[side], signs[side]):

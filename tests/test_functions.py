@@ -34,6 +34,9 @@ def test_only_one_complete_json_value_is_parsed(spark):
         '{"a": NaN}',
         '{"a": 1',
         '[{"a": 1}]',
+        '{"a": 1}],"x":[1',
+        '{"a": 1}],"closed":true} x',
+        '{}],"value":[{"a": 1}',
         "",
         None,
     ]
@@ -53,6 +56,11 @@ def test_elements_and_members_keep_each_value_exactly(spark):
     assert evaluate(spark, jsontext.members("x"), [as_object, "[]"]) == [dict(zip("abcdefghi", compact)), None]
 
 
+def test_a_repeated_key_takes_its_last_value_and_spoils_nothing_around_it(spark):
+    check(spark, jsontext.elements("x"), {'[{"a": 1, "a": 2}, 3]': ['{"a":1,"a":2}', "3"]})
+    check(spark, jsontext.members("x"), {'{"a":[],"b":{"c":1,"c":2},"a":""}': {"a": '""', "b": '{"c":1,"c":2}'}})
+
+
 def test_only_whole_floats_outside_strings_are_marked(spark):
     before = r'{"a\" 1.0": [1.0, -20.00, 1.05, 1.0e3, 1.50, 7], "10.0.0.1": 3.0}'
     after = r'{"a\" 1.0": [1.0e0, -20.00e0, 1.05, 1.0e3, 1.50, 7], "10.0.0.1": 3.0e0}'

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.feed.indicators import FEED_TYPES, feed_indicators
-from watchfloor.feed.records import records_of_kind, rejected_records, served_payloads, tag_list
+from watchfloor.feed.indicators import FEED_TYPES, first_occurrences
+from watchfloor.feed.records import parse_records, records_of_kind, rejections, served_payloads, with_reason
 from watchfloor.functions.sql import constant_table, exprs
 from watchfloor.operators.joins import lookup
 from watchfloor.operators.ordered import top
 from watchfloor.operators.reduce import last_per_key
-from watchfloor.session import pin, side_by_side
+from watchfloor.session import pin, side_by_side, stage
 from watchfloor.sources.files import read_json_lines, write_csv, write_json_lines
 from watchfloor.sources.versions import Versions
 
@@ -40,14 +40,15 @@ class FeedRelease:
 def publish_feed(records: DataFrame, folder: str) -> FeedRelease:
     """Publish ``indicators``, ``payloads``, ``quarantine`` and ``counts`` together as the next version of ``folder``.
 
-    The release replaces the previous one as a whole, once all its files are complete. Rows are counted while
-    they are written, which saves a pass over each file.
+    The release replaces the previous one as a whole, once all its files are complete. The records are read and
+    parsed once for all files, and rows are counted while they are written.
     """
     spark = records.sparkSession
+    checked = stage(with_reason(parse_records(records)).withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
     outputs = {
-        "indicators": (feed_indicators(records), write_json_lines),
-        "payloads": (payload_rows(records), write_csv),
-        "quarantine": (rejected_records(records), write_json_lines),
+        "indicators": (first_occurrences(checked), write_json_lines),
+        "payloads": (checked.where("payload IS NOT NULL").select("record_id", "payload.*"), write_csv),
+        "quarantine": (rejections(checked), write_json_lines),
     }
     rows_per_type, rows_per_file = {}, {}
 
@@ -85,11 +86,6 @@ def publish_urls(records: DataFrame, folder: str) -> DataFrame:
     return rows
 
 
-def payload_rows(records: DataFrame) -> DataFrame:
-    """Every readable payload record, flat."""
-    return records_of_kind(records, "payload").drop("pulled_at", "kind", "body")
-
-
 def url_payloads(records: DataFrame) -> DataFrame:
     """``(url, payloads)``: what each URL served according to its newest detail lookup that found anything."""
     return last_per_key(served_payloads(records), ["url"], ["record_id"]).drop("record_id")
@@ -103,7 +99,7 @@ def url_rows(records: DataFrame) -> DataFrame:
         "array_join(array_remove(payloads.response_sha256, ''), '|') AS linked_sha256",
     )
     urls = records_of_kind(records, "url").drop("pulled_at", "kind", "body")
-    urls = urls.withColumn("tags", F.expr(f"array_join({tag_list('tags')}, '|')"))
+    urls = urls.withColumn("tags", F.concat_ws("|", "tags"))
     return lookup(urls, linked, ["url"]).fillna("", ["linked_md5", "linked_sha256"])
 
 

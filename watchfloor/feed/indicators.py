@@ -5,11 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from watchfloor.feed.records import parse_records, tag_list
+from watchfloor.feed.records import parse_records
 from watchfloor.functions.sql import translated
 from watchfloor.functions.text import trimmed
 from watchfloor.operators.reduce import first_per_key
-from watchfloor.operators.spread import spread
 
 # Malware families that may be recognised among a URL's tags, in their canonical spelling.
 MALWARE_FAMILIES = (
@@ -47,14 +46,19 @@ def feed_indicators(records: DataFrame, only: Sequence[str] | None = None) -> Da
     read once and shuffled once, after each task has dropped its own repeats. Naming the ``only`` descriptive
     columns that are needed keeps the others out of that shuffle.
     """
-    flat = parse_records(spread(records)).selectExpr(
+    return first_occurrences(parse_records(records), only)
+
+
+def first_occurrences(parsed_records: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """:func:`feed_indicators`, from records that are already parsed."""
+    flat = parsed_records.selectExpr(
         "record_id",
         "kind",
         "named",
         "url.host",
         "url.url_status",
         "url.threat",
-        f"if(kind = 'url', {tag_list('url.tags')}, NULL) AS tags",
+        "if(kind = 'url', coalesce(url.tags, array()), NULL) AS tags",
         "coalesce(url.date_added, payload.firstseen) AS date_added",
         "url.reporter",
         "url.reference",

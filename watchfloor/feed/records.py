@@ -2,34 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from watchfloor.functions.jsontext import parsed
+from watchfloor.functions.jsontext import elements, members, parsed
 from watchfloor.functions.sql import computed_once, listed
 from watchfloor.functions.text import trimmed
 
-# The fields of each kind. Those whose JSON type varies from record to record are read as variants.
+# The fields of each kind. All are read as text, except for the two lists.
 KIND_FIELDS = {
-    "url": (
-        "id string, url string, host string, url_status string, threat string, tags variant, "
-        "date_added string, reporter string, larted string, reference string"
-    ),
-    "payload": (
-        "md5_hash string, sha256_hash string, file_type string, file_size string, signature string, "
-        "firstseen string, imphash string, ssdeep string, download string"
-    ),
-    "url_detail": "query_status string, url string, payloads variant",
+    "url": "id url host url_status threat tags date_added reporter larted reference".split(),
+    "payload": "md5_hash sha256_hash file_type file_size signature firstseen imphash ssdeep download".split(),
+    "url_detail": "query_status url payloads".split(),
 }
 
 _SERVED_PAYLOAD = "struct<response_md5 string, response_sha256 string, file_type string, signature string>"
-
-
-def tag_list(tags: str) -> str:
-    """The ``tags`` field as a list: a lone value is its only element, and no value gives an empty one."""
-    return f"coalesce(try_cast({tags} AS array<string>), array_compact(array(CAST({tags} AS string))))"
-
-
-def payload_list(payloads: str) -> str:
-    """The ``payloads`` field as a list of structs, where an element that is no object is null."""
-    return f"try_cast({payloads} AS array<{_SERVED_PAYLOAD}>)"
+_LIST_TYPES = {"tags": "array<string>", "payloads": f"array<{_SERVED_PAYLOAD}>"}
+
+# What becomes of a list that does not have its type: a lone tag is the only one, and payloads are read one by one.
+_IRREGULAR_LISTS = {
+    "tags": "array(texts.tags)",
+    "payloads": f"""transform(
+        transform(array({members("body")}['payloads']), listing -> {elements("listing")})[0],
+        element -> {parsed("element", _SERVED_PAYLOAD)})""",
+}
 
 
 def records_of_kind(records: DataFrame, kind: str) -> DataFrame:
@@ -41,7 +34,7 @@ def records_of_kind(records: DataFrame, kind: str) -> DataFrame:
 def served_payloads(records: DataFrame) -> DataFrame:
     """``(record_id, url, payloads)`` of the successful detail lookups that list at least one payload."""
     details = records_of_kind(records, "url_detail").where("query_status = 'ok' AND url <> ''")
-    return details.selectExpr("record_id", "url", f"{payload_list('payloads')} AS payloads").where("size(payloads) > 0")
+    return details.selectExpr("record_id", "url", "payloads").where("size(payloads) > 0")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -54,7 +47,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     from_url = f"array({_entry('url', 'url.url')}, {_entry('host', 'url.host')})"
     from_payload = _hash_entries("payload", "md5_hash", "sha256_hash")
     per_served = _hash_entries("served", "response_md5", "response_sha256")
-    from_detail = f"flatten(transform({payload_list('url_detail.payloads')}, served -> {per_served}))"
+    from_detail = f"flatten(transform(url_detail.payloads, served -> {per_served}))"
     entries = f"""CASE WHEN kind = 'url' THEN {from_url}
                        WHEN kind = 'payload' THEN {from_payload}
                        WHEN url_detail.query_status = 'ok' THEN {from_detail} END"""
@@ -63,6 +56,16 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that yield no indicator, with their raw body and the first ``reason`` that applies."""
+    return rejections(with_reason(parse_records(records)))
+
+
+def rejections(checked: DataFrame) -> DataFrame:
+    """:func:`rejected_records`, from the result of :func:`with_reason`."""
+    return checked.where("reason IS NOT NULL").selectExpr("record_id", "pulled_at", "kind", "reason", "body")
+
+
+def with_reason(parsed_records: DataFrame) -> DataFrame:
+    """Add to :func:`parse_records` the ``reason`` why a record yields no indicator, or null if it yields one."""
     known_kind = f"kind IN ({listed(KIND_FIELDS)})"
     unread = " AND ".join(f"{kind} IS NULL" for kind in KIND_FIELDS)
     reason = f"""CASE
@@ -72,12 +75,18 @@ def rejected_records(records: DataFrame) -> DataFrame:
         WHEN NOT {known_kind} THEN 'unknown_kind'
         WHEN kind = 'url_detail' AND url_detail.query_status IS DISTINCT FROM 'ok' THEN 'not_ok'
         ELSE 'no_indicator' END"""
-    checked = computed_once(parse_records(records), reason=reason)
-    return checked.where("reason IS NOT NULL").selectExpr("record_id", "pulled_at", "kind", "reason", "body")
+    return computed_once(parsed_records, reason=reason)
 
 
 def _fields(kind: str) -> str:
-    return parsed("body", f"struct<{KIND_FIELDS[kind]}>")
+    """The fields of a body. Only one that does not fit the usual types is read a second time."""
+    names = KIND_FIELDS[kind]
+    usual = parsed("body", f"struct<{', '.join(f'{name} {_LIST_TYPES.get(name, "string")}' for name in names)}>")
+    if _LIST_TYPES.keys().isdisjoint(names):
+        return usual
+    texts = parsed("body", f"struct<{', '.join(f'{name} string' for name in names)}>")
+    mended = ", ".join(f"'{name}', {_IRREGULAR_LISTS.get(name, f'texts.{name}')}" for name in names)
+    return f"coalesce({usual}, transform(array({texts}), texts -> if(texts IS NULL, NULL, named_struct({mended})))[0])"
 
 
 def _entry(indicator_type: str, value: str, file_type: str = "NULL", signature: str = "NULL") -> str:

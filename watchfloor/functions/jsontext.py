@@ -8,17 +8,23 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 )
 
+# A JSON string with its quotes.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def parsed(text: str, shape: str) -> str:
     """``text`` as a value of the Spark type ``shape``; null unless it is one complete JSON value that fits.
 
-    Where ``shape`` asks for a string, other JSON values arrive as their compact text.
+    Where ``shape`` asks for a string, other JSON values arrive as their compact text. Of a key that an object repeats,
+    a struct gets the last value and a map gets all, while a variant cannot be read.
     """
     # Inside this envelope, anything that trails the value is a syntax error or a second element.
     envelope = f"""concat('{{"value":[', {text}, '],"closed":true}}')"""
     read = f"from_json({envelope}, 'value array<{shape}>, closed boolean, broken string', {_STRICT})"
     whole = "envelope.closed AND envelope.broken IS NULL AND size(envelope.value) = 1"
-    return f"transform(array({read}), envelope -> if({whole}, envelope.value[0], NULL))[0]"
+    # Only a bracket that the text did not open could break out of the envelope, and inside braces that is an error.
+    balanced = f"""(NOT contains({text}, ']') OR json_object_keys(concat('{{"value":', {text}, '}}')) IS NOT NULL)"""
+    return f"transform(array({read}), envelope -> if({whole} AND {balanced}, envelope.value[0], NULL))[0]"
 
 
 def embedded_object(reply: str) -> str:
@@ -28,29 +34,24 @@ def embedded_object(reply: str) -> str:
 
 def floats_marked(json: str) -> str:
     """``json`` with numbers like ``1.0`` spelled ``1.0e0``; a variant would otherwise write them back as ``1``."""
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    up_to_next = rf'\G(?:[^".]++|{string}|\.(?!0++[^0-9eE]))*+\.0++'
+    up_to_next = rf'\G(?:[^".]++|{_STRING}|\.(?!0++[^0-9eE]))*+\.0++'
     return f"if(contains({json}, '.0'), regexp_replace({json}, r'{up_to_next}', '$0e0'), {json})"
 
 
-def json_of(text: str, variant: str) -> str:
-    """The compact JSON of a value that was read both as a string and as a variant.
-
-    Only the variant tells the string ``"[]"`` from a list; only the text keeps key order and ``1.0``.
-    """
-    return f"""if(startswith(to_json({variant}), '"'), to_json({variant}), coalesce({text}, 'null'))"""
-
-
 def elements(json: str) -> str:
     """The JSON of each element of a JSON array; null if ``json`` is anything else."""
-    texts, variants = parsed(json, "array<string>"), parsed(json, "array<variant>")
-    return f"zip_with({texts}, {variants}, (plain, typed) -> {json_of('plain', 'typed')})"
+    blanked = f"from_json({_strings_blanked(json)}, 'array<string>')"
+    return f"zip_with({parsed(json, 'array<string>')}, {blanked}, (plain, blank) -> {_json_of('plain', 'blank')})"
 
 
 def members(json: str) -> str:
-    """A map from each key of a JSON object to its value's JSON; null if ``json`` is anything else."""
-    texts, variants = parsed(json, "map<string, string>"), parsed(json, "map<string, variant>")
-    return f"map_zip_with({texts}, {variants}, (member, plain, typed) -> {json_of('plain', 'typed')})"
+    """A map from each key of a JSON object to the JSON of its last value; null if ``json`` is anything else."""
+    blanked = f"map_values(from_json({_strings_blanked(json)}, 'map<string, string>'))"
+    member = f"named_struct('key', plain.key, 'value', {_json_of('plain.value', 'blank')})"
+    pairs = f"zip_with(map_entries({parsed(json, 'map<string, string>')}), {blanked}, (plain, blank) -> {member})"
+    last_of_each = "filter(pairs, (pair, at) -> NOT array_contains(slice(pairs.key, at + 2, size(pairs)), pair.key))"
+    unique = f"if(size(array_distinct(pairs.key)) = size(pairs), pairs, {last_of_each})"
+    return f"transform(array({pairs}), pairs -> map_from_entries({unique}))[0]"
 
 
 def string_value(json: str) -> str:
@@ -66,3 +67,15 @@ def text_value(json: str) -> str:
 def json_string(text: str) -> str:
     """``text`` as a JSON string, quoted and escaped."""
     return f"to_json(CAST({text} AS variant))"
+
+
+def _strings_blanked(json: str) -> str:
+    return f"""regexp_replace({json}, r'{_STRING}', '""')"""
+
+
+def _json_of(plain: str, blank: str) -> str:
+    """The compact JSON of a value that was read as text, once as it is and once with all strings emptied.
+
+    Only the second reading tells the string ``"[]"`` from a list.
+    """
+    return f"if({blank} = '', {json_string(plain)}, coalesce({plain}, 'null'))"

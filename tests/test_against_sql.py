@@ -3,7 +3,6 @@
 import importlib
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
-from unittest import mock
 
 import pytest
 
@@ -19,6 +18,7 @@ REFUSALS = {
     "closed_loop_accuracy": NoSoundRules,
     "triage_backlog": NoApprovedRules,
     "triage_batch": NoApprovedRules,
+    "triage_evidence_export": NoApprovedRules,
     "triage_resume": NoApprovedRules,
 }
 
@@ -52,8 +52,7 @@ def compare_selected(request, spark, folder):
 
 @pytest.fixture(scope="module")
 def on_sample_tables(request, spark, sample_tables):
-    with mock.patch("watchfloor.operators.spread._TRIVIAL", 0):  # the other tables cover scans that are not spread
-        return compare_selected(request, spark, sample_tables)
+    return compare_selected(request, spark, sample_tables)
 
 
 @pytest.fixture(scope="module")

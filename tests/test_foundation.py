@@ -2,16 +2,20 @@ import os
 
 import pytest
 
-from tests.support import Stopped, bag, by_key, stopping_at, table
-from watchfloor import SERVICE, Policy, Warehouse
-from watchfloor.foundation.catalog import inventory, publish_catalog, tenant_session
+from tests.support import Stopped, bag, by_key, settings, stopping_at, table
+from watchfloor import GUEST, SERVICE, Policy, Warehouse
+from watchfloor.foundation.catalog import PublishedTables, inventory, publish_catalog, tenant_session
 from watchfloor.foundation.job import build_foundation
-from watchfloor.foundation.load import SOURCE_TIERS
+from watchfloor.foundation.load import SOURCE_TIERS, load_table
 from watchfloor.foundation.tenants import Tenant
 from watchfloor.governance.masks import REDACTED
+from watchfloor.governance.memberships import acting_as, caller_now, change_memberships
 from watchfloor.sources.files import write_csv
+from watchfloor.tools.sql_functions import TOOL_TABLES
+from watchfloor.triage.job import run_triage
 
 TENANT = Tenant("7_up")
+POLICY = Policy("soc", extra_users="o'neil")
 
 # Made-up rows; tables not named here are exported empty.
 EXPORTS = {
@@ -35,7 +39,7 @@ def exports(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def built(spark, exports, tmp_path_factory):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path_factory.mktemp("tenant")), caller=SERVICE)
-    counts = build_foundation(warehouse, exports, TENANT, Policy("soc"))
+    counts = build_foundation(warehouse, exports, TENANT, POLICY)
     assert counts == {name: len(EXPORTS.get(name, ())) for name in SOURCE_TIERS}
     return warehouse
 
@@ -49,22 +53,60 @@ def test_a_tenant_is_named_after_its_user_unless_overridden(spark):
 
 def test_the_job_refuses_to_start_without_its_sources(warehouse, tmp_path):
     with pytest.raises(ValueError, match="source folder"):
-        build_foundation(warehouse, " ", TENANT, Policy("soc"))
+        build_foundation(warehouse, " ", TENANT, POLICY)
     with pytest.raises(FileNotFoundError, match="accounts"):
-        build_foundation(warehouse, str(tmp_path), TENANT, Policy("soc"))
+        build_foundation(warehouse, str(tmp_path), TENANT, POLICY)
 
 
-def test_sql_readers_and_tools_get_the_masks_of_the_current_user(spark, built):
-    me = spark.sql("SELECT current_user()").first()[0]
+def test_the_very_next_query_follows_the_stored_memberships(spark, built):
+    session, clear, masked = tenant_session(spark, TENANT), (' Vel "T",\nOr', 91), (REDACTED, None)
     statements = (
         "SELECT customer_name, risk_score "
         "FROM 7_up_risk.accounts JOIN 7_up_risk.account_risk_scores USING (account_id)",
         "SELECT customer_name, risk_score FROM get_account_risk('ACC-1')",
     )
-    for group, expected in (("soc", (' Vel "T",\nOr', 91)), ("support", (REDACTED, None))):
-        publish_catalog(built, TENANT, Policy("soc", "o'neil", {me: [group]}))
-        session = tenant_session(spark, TENANT)
-        assert [tuple(session.sql(statement).first()) for statement in statements] == [expected] * 2
+
+    def seen_by(user):
+        with acting_as(session, user):
+            return {tuple(session.sql(statement).first()) for statement in statements}
+
+    assert (seen_by("ana"), seen_by("o'neil")) == ({masked}, {clear})
+    change_memberships(built, joining=[("ana", "soc"), ("ana", "soc"), ("cy", "support")])
+    assert (seen_by("ana"), seen_by("cy")) == ({clear}, {masked})
+    assert [caller_now(built, POLICY, user).privileged for user in ("ana", "o'neil", "cy")] == [True, True, False]
+    change_memberships(built, leaving=[("ana", "soc")])
+    assert seen_by("ana") == {masked}
+    with pytest.raises(PermissionError):
+        change_memberships(built.as_caller(GUEST), joining=[("guest", "soc")])
+
+
+def test_sql_sees_triage_and_landed_files_without_a_rewrite_or_a_second_publication(spark, tiny_tables, tmp_path):
+    given, source, tenant = Warehouse.reading(spark, tiny_tables), tmp_path / "source", Tenant("live")
+    for name in ("runbook_rules", *TOOL_TABLES):
+        given[name].write.parquet(f"{source}/{name}.parquet")
+    warehouse, published = Warehouse(spark, f"{tmp_path}/root", str(source), SERVICE), PublishedTables(spark, tenant)
+    publish_catalog(warehouse, tenant, POLICY)
+
+    def waiting():
+        return published["incidents"].where("status = 'new'").count()
+
+    assert waiting() > 0 and published["triage_recommendations"].isEmpty()
+    run_triage(warehouse)
+    assert waiting() == 0 and bag(published["triage_recommendations"]) == bag(warehouse["triage_recommendations"])
+    late = table(spark, "incidents", {"incident_id": "late", "status": "new"})
+    late.write.mode("append").parquet(f"{source}/incidents.parquet")
+    assert waiting() == 1
+    assert by_key(run_triage(warehouse).outcomes(), "incident_id", "status") == {"late": "uncovered"}
+    assert waiting() == 0 and {version.kind for version in warehouse.versions("incidents")} == {"update"}
+
+
+def test_a_file_without_line_breaks_in_values_is_split_among_tasks(spark, warehouse, tmp_path):
+    lines = ["signal_id,account_id,signal_type,signal_value,weight,observed_at", *(f"S{n},A,,,," for n in range(900))]
+    (tmp_path / "risk_signals.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        for single_line, n_files in (((), 1), (["risk_signals"], 3)):
+            assert load_table(warehouse, "risk_signals", str(tmp_path), single_line) == 900
+            assert len(warehouse["risk_signals"].inputFiles()) == n_files
 
 
 def test_views_tools_and_tags_are_published(spark, built):
@@ -74,23 +116,25 @@ def test_views_tools_and_tags_are_published(spark, built):
     session = tenant_session(spark, TENANT)
     pivot = session.sql("SELECT * FROM pivot_indicator(:value)", args={"value": "o'clock.example"})
     assert pivot.first().actor_name == "Newt"
-    assert spark.table("7_up_intel.investigations").schema["detailed_notes"].metadata["classification"] == "restricted"
+    tags = by_key(spark.sql("SHOW TBLPROPERTIES 7_up_intel.investigations"), "key", "value")
+    assert tags["classification.detailed_notes"] == "restricted"
+    parameters = by_key(session.sql("SELECT * FROM tool_list WHERE description <> ''"), "tool", "parameter")
+    assert len(parameters) == 5 and (parameters["blast_radius"], parameters["get_account_risk"]) == ("ind", "acct")
 
 
 def test_a_rerun_after_a_stop_ends_in_the_same_state_and_keeps_the_sinks(spark, built, exports):
     built.append("triage_recommendations", table(spark, "triage_recommendations", {"recommendation_id": "R"}))
-    publish_catalog(built, TENANT, Policy("soc"))
     before = bag(inventory(spark, TENANT))
-    assert len(before) == 15 and ("risk", "triage_recommendations", "sink", 1, 9) in before
+    assert len(before) == 15 and ("risk", "triage_recommendations", "sink", 1, 10) in before
     with stopping_at("replace", "accounts"), pytest.raises(Stopped):
-        build_foundation(built, exports, TENANT, Policy("soc"))
-    build_foundation(built, exports, TENANT, Policy("soc"))
+        build_foundation(built, exports, TENANT, POLICY)
+    build_foundation(built, exports, TENANT, POLICY)
     assert bag(inventory(spark, TENANT)) == before
 
 
 def test_a_published_table_with_another_schema_is_replaced(spark, built, tmp_path):
     spark.sql("DROP TABLE 7_up_intel.indicators")
     spark.sql(f"CREATE TABLE 7_up_intel.indicators (outdated int) USING parquet LOCATION '{tmp_path}'")
-    publish_catalog(built, TENANT, Policy("soc"))
+    publish_catalog(built, TENANT, POLICY)
     assert spark.table("7_up_intel.indicators").first().indicator_id == "IOC-1"
     assert tmp_path.exists()

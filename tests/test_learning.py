@@ -11,7 +11,7 @@ from watchfloor.learning.recommender import recommend_plays
 from watchfloor.runbook.features import extract_features
 from watchfloor.runbook.mining import supported_scenario
 from watchfloor.runbook.patterns import with_symptom_signature
-from watchfloor.vocabulary import EXPECTED_PLAYS, SYMPTOMS
+from watchfloor.vocabulary import EXPECTED_PLAYS, PLAYS, SYMPTOMS
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +115,16 @@ def test_few_distinct_cases_still_give_enough_clusters(spark, kinds):
     assert min(kinds, 6) <= len(report) <= min(kinds, 10)
     assert all(row.plays == ["rate_limited"] for row in report)
     assert all(row.symptoms[0] == SYMPTOMS[0] for row in report if row.size > 500)
+
+
+def test_scenarios_made_only_of_rare_profiles_get_clusters_of_their_own(spark):
+    def variants(symptoms):
+        return [(symptoms, [play for bit, play in enumerate(PLAYS) if pick >> bit & 1]) for pick in range(256)]
+
+    # The first two scenarios have the 512 commonest profiles.
+    scenarios = [list(SYMPTOMS[start : start + 2]) for start in range(0, 12, 2)]
+    cases = [case for symptoms in scenarios + scenarios[:2] for case in variants(symptoms)]
+    members = defaultdict(Counter)
+    for row in discover_scenarios(features(spark, *cases)).collect():
+        members[row.cluster_id][cases[int(row.investigation_id)][0][0]] += 1
+    assert sum(max(counts.values()) for counts in members.values()) / len(cases) >= 0.9

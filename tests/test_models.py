@@ -7,19 +7,20 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.support import bag, by_key, frame, table
+from watchfloor import Policy
 from watchfloor.models import replies
-from watchfloor.models.agent import answer_chats, investigate
+from watchfloor.models.agent import RESULT_HEADING, Agent, advise, answer_chats, investigate
 from watchfloor.models.extraction import extract_with_model
-from watchfloor.models.prompting import ask
+from watchfloor.models.prompting import Pace, ask
 from watchfloor.models.routing import route_with_model
 from watchfloor.models.synthesis import draft_with_model
 from watchfloor.runbook.job import build_runbook
 from watchfloor.triage.job import run_triage
 
 
-@pytest.mark.parametrize("concurrency", [1, 4])
-def test_each_row_gets_its_own_reply(spark, concurrency):
-    asked = ask(spark.range(50), "", "string(id)", lambda prompt: prompt * 2 if prompt != "7" else {}, concurrency)
+@pytest.mark.parametrize("pace", [Pace(), Pace(tasks=3, concurrency=4)])
+def test_each_row_gets_its_own_reply(spark, pace):
+    asked = ask(spark.range(50), "", "string(id)", lambda prompt: prompt * 2 if prompt != "7" else {}, pace)
     assert by_key(asked, "id", "reply") == {n: None if n == 7 else str(n) * 2 for n in range(50)}
 
 
@@ -123,13 +124,34 @@ def test_triage_can_route_by_model(stocked):
     assert bag(outcomes.select("matched_rule_id", "status")) == bag([("RB-003", "triaged")] * 5)
 
 
-def test_chats_about_one_incident_share_one_investigation(spark, warehouse):
-    warehouse.replace("incidents", table(spark, "incidents", {"incident_id": "INC-1"}, {"incident_id": "INC-2"}))
-    messages = ("Please look at INC-1.", "INC-1", "And INC-3?")
+def test_each_chat_is_answered_under_the_masks_of_its_own_caller(spark, warehouse):
+    def parrot(prompt):
+        if RESULT_HEADING not in prompt:
+            return json.dumps({"tool_calls": [{"tool": "get_account_risk", "argument": "A"}]})
+        seen = "{customer_name} {risk_score}".format(**json.loads(prompt.rpartition(RESULT_HEADING)[2])["rows"][0])
+        return json.dumps({"recommended_play": "manual_review", "rationale": seen})
+
+    contents = {
+        "incidents": {"incident_id": "INC-1"},
+        "accounts": {"account_id": "A", "customer_name": "Vel"},
+        "account_risk_scores": {"account_id": "A", "risk_score": 91},
+    }
+    for name, row in contents.items():
+        warehouse.replace(name, table(spark, name, row))
+    messages = ("Please look at INC-1.", "INC-1", "And INC-3?", "INC-1 from nobody")
     chats = table(spark, "conversations", *((number, 0, "user", text) for number, text in enumerate(messages)))
-    answers = answer_chats(warehouse, chats, lambda prompt: '{"recommended_play": "manual_review"}')
-    assert by_key(answers, "conv_id", "outcome") == {0: "decided", 1: "decided", 2: "not_found"}
-    assert bag(warehouse["triage_recommendations"].select("incident_id")) == bag([("INC-1",)])
+    callers = frame(spark, "conv_id bigint, caller string", [(0, "ana"), (1, "cy"), (2, "ana")])
+    answers = answer_chats(warehouse, chats, callers, Policy("soc", "ana"), Agent(parrot))
+    assert by_key(answers, "conv_id", "outcome", "turns", "rationale") == {
+        0: ("decided", 2, "Vel 91"),
+        1: ("decided", 2, "***REDACTED*** None"),
+        2: ("not_found", 0, None),
+        3: ("decided", 2, "***REDACTED*** None"),
+    }
+    sent = {chat: json.loads(reply) for chat, reply in by_key(answers, "conv_id", "reply").items()}
+    assert sent[2] == {"error": "not_found", "incident_ref": "INC-3"}
+    assert "Vel" not in by_key(warehouse["tool_outputs"], "call_id", "output")[sent[1]["evidence_calls"][0]["call_id"]]
+    assert "triage_recommendations" not in warehouse and len(warehouse.versions("incidents")) == 1
 
 
 def test_the_agent_follows_up_on_tool_results_and_is_stopped_when_it_never_decides(spark, warehouse):
@@ -153,7 +175,7 @@ def test_the_agent_follows_up_on_tool_results_and_is_stopped_when_it_never_decid
     verdict = {"indicator_id": "I", "indicator_value": "first", "family": "second"}
     warehouse.replace("indicator_intel", table(spark, "indicator_intel", verdict))
     incidents = table(spark, "incidents", *({"incident_id": key} for key in ("thorough", "restless", "confused")))
-    assert by_key(investigate(warehouse, incidents, agent, max_turns=4), "incident_id", "outcome", "turns") == {
+    assert by_key(advise(warehouse, incidents, Agent(agent, max_turns=4)), "incident_id", "outcome", "turns") == {
         "thorough": ("decided", 3),
         "restless": ("out_of_turns", 4),
         "confused": ("no_valid_play", 1),
@@ -161,6 +183,24 @@ def test_the_agent_follows_up_on_tool_results_and_is_stopped_when_it_never_decid
     (advice,) = warehouse["triage_recommendations"].collect()
     assert (advice.recommended_by, advice.matched_rule_id) == ("triage-agent", None)
     assert advice.rationale == "there is no such tool"
-    ((tool, rows),) = json.loads(advice.evidence).items()
-    assert tool == "enrich_indicator"
-    assert [(row["indicator"], row["query_status"]) for row in rows] == [("first", "ok"), ("second", "no_results")]
+    cited = [(call.tool, call.argument, call.row_count) for call in advice.evidence_calls]
+    assert cited == [("enrich_indicator", "first", 1), ("enrich_indicator", "second", 1)]
+    stored = by_key(warehouse["tool_outputs"], "call_id", "output")
+    assert [json.loads(stored[call.call_id])["query_status"] for call in advice.evidence_calls] == ["ok", "no_results"]
+
+
+def test_the_agent_can_read_the_last_of_150_rows(spark, warehouse):
+    def reader(prompt):
+        call = {"tool": "blast_radius", "argument": "hot"}
+        if RESULT_HEADING not in prompt:
+            return json.dumps({"tool_calls": [call]})
+        result = json.loads(prompt.rpartition(RESULT_HEADING)[2])
+        if result["call"]["page"] < result["pages"]:
+            return json.dumps({"tool_calls": [{**call, "page": result["pages"]}]})
+        return json.dumps({"recommended_play": "manual_review", "rationale": result["rows"][-1]["account_id"]})
+
+    rows = [{"incident_id": str(n), "indicator_value": "hot", "account_id": f"A{n:03}"} for n in range(1, 151)]
+    for name, content in {"incidents": rows, "accounts": [], "account_risk_scores": []}.items():
+        warehouse.replace(name, table(spark, name, *content))
+    report = investigate(warehouse, table(spark, "incidents", rows[0]), Agent(reader)).first()
+    assert (report.rationale, report.evidence_rows, warehouse["tool_outputs"].count()) == ("A150", 150, 150)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, bag, by_key, final_plan, frame, settings
 from watchfloor.operators.graph import connected_components, hops_from
-from watchfloor.operators.joins import index_by_any, lookup, restrict
+from watchfloor.operators.joins import index_by_any, lookup, narrow, restrict
 from watchfloor.operators.mentions import with_mentions
 from watchfloor.operators.ordered import number_rows, running, top
 from watchfloor.operators.reduce import first_per_key, last_per_key
-from watchfloor.operators.spread import spread
 
 
 @pytest.fixture(autouse=True)
@@ -58,13 +57,13 @@ def test_index_by_any_takes_the_first_row_over_all_columns(spark):
     assert by_key(index_by_any(rows, ["a", "b"], "key", ["id"], "x"), "key", "id") == {"x": 1}
 
 
-def test_only_a_small_scan_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for files in (1, cores):
-        spark.range(0, 20_000, 1, files).selectExpr("md5(string(id)) AS text").write.parquet(f"{tmp_path}/a b/{files}")
-    small, large = (spark.read.parquet(f"{tmp_path}/a b/{files}") for files in (1, cores))
-    assert spread(large) is large
-    assert (spread(small) is small) == (cores < 3) and spread(small).count() == 20_000
+@pytest.mark.parametrize(("slots", "most"), [(2**20, 12), (16, 10_001)], ids=["few keys", "more keys than slots"])
+def test_narrowing_keeps_every_match(spark, monkeypatch, slots, most):
+    monkeypatch.setattr("watchfloor.operators.joins.NARROWING_SLOTS", slots)
+    rows = spark.range(10_000).selectExpr("nullif(string(id), '0') AS k")
+    keys = rows.where("k IS NULL OR k LIKE '%000'")
+    kept = bag(narrow(rows, keys.union(keys), ["k"]))
+    assert bag(keys) <= kept <= bag(rows) and kept.total() < most
 
 
 def test_top(spark):
@@ -133,10 +132,9 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, block_edges):
     assert groups_of(by_key(labels, "node", "component")) == groups_of(expected)
 
 
-@pytest.mark.parametrize(("chain", "block_edges"), [(500, 1_000_000), (9, 8)], ids=["long chain", "large component"])
-def test_hops_equal_breadth_first_search(spark, chain, block_edges):
+def test_hops_equal_breadth_first_search(spark):
     chance = random.Random(4)
-    pairs = [(f"c{n}", f"c{n + step}") for n in range(chain) for step in (0, 1)] + [("alone", "apart")]
+    pairs = [(f"c{n}", f"c{n + step}") for n in range(9) for step in (0, 1)] + [("alone", "apart")]
     pairs += [(f"m{chance.randrange(60)}", f"l{chance.randrange(60)}") for _ in range(70)] * 2
     start = {"c0", "l1", "l2", "l3", "unused"}
     expected, links, hops = {}, start, 1
@@ -146,7 +144,5 @@ def test_hops_equal_breadth_first_search(spark, chain, block_edges):
     reached = hops_from(
         frame(spark, "member string, link string", pairs),
         frame(spark, "link string", [(link,) for link in start]),
-        levels_before_split=2,
-        block_edges=block_edges,
     )
     assert by_key(reached, "member", "hops") == expected

@@ -119,7 +119,7 @@ def test_streamed_triage_advises_once_despite_replays_and_redelivery(spark, tmp_
     run_with_a_stop(start_triage, warehouse, landing, "update", "incidents")
 
     expected = triage_backlog(spark, tiny_tables)
-    assert bag(TriageRecord(warehouse["match_audit"], warehouse["tool_results"]).outcomes()) == bag(expected)
+    assert bag(TriageRecord(warehouse["triage_outcomes"]).outcomes()) == bag(expected)
     advised = expected.where("recommended_play IS NOT NULL").select("incident_id")
     assert bag(warehouse["triage_recommendations"].select("incident_id")) == bag(advised)
     assert warehouse["incidents"].where("status = 'new'").isEmpty()

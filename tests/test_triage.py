@@ -1,16 +1,27 @@
 import json
 import random
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import Stopped, at, bag, by_key, stopping_at, table
+from tests.support import AS_IF_LARGE, Stopped, at, bag, by_key, settings, shuffled_rows, stopping_at, table
 from watchfloor import GUEST
+from watchfloor.cases.evidence import call_cells, cell_table, rows_by_call
+from watchfloor.cases.files import with_evidence_outline
 from watchfloor.governance.masks import REDACTED
+from watchfloor.governance.redaction import publish_redacted
 from watchfloor.runbook.mining import scenario_plan
 from watchfloor.runbook.review import NoApprovedRules
+from watchfloor.streaming.incidents import start_triage
+from watchfloor.streaming.landing import Landing
+from watchfloor.tools.dossier import dossiers
+from watchfloor.tools.registry import TOOLS
+from watchfloor.tools.sql_functions import TOOL_TABLES, register_tools
+from watchfloor.tools.usage import tool_usage
 from watchfloor.triage import matching
-from watchfloor.triage.evidence import ROWS_SHOWN, full_evidence
 from watchfloor.triage.job import recover_stopped_run, run_triage
 from watchfloor.triage.loop import loop_state, reset_loop, run_closed_loop
 from watchfloor.triage.scoring import audit_recommendations
@@ -40,13 +51,17 @@ def queue(spark, warehouse):
         "accounts": [{"account_id": "A00", "customer_name": "Made Up"}],
         "account_risk_scores": [{"score_id": "S", "account_id": "A00", "risk_score": 95, "risk_band": "critical"}],
     }
-    for name, rows in contents.items():
+    for name, rows in (dict.fromkeys(TOOL_TABLES, ()) | contents).items():
         warehouse.replace(name, table(spark, name, *rows).coalesce(1))
     return warehouse
 
 
 def evidence_of(warehouse, incident_id):
-    return json.loads(warehouse["triage_recommendations"].where(f"incident_id = '{incident_id}'").first().evidence)
+    """Every row that can be reached from an incident's recommendations, by tool."""
+    advice, found = warehouse["triage_recommendations"].where(f"incident_id = '{incident_id}'"), {}
+    for row in rows_by_call(advice, warehouse["tool_outputs"]).orderBy("row_no").collect():
+        found.setdefault(row.tool, []).extend([json.loads(row.output)] if row.output else [])
+    return found
 
 
 def assert_all_advised_once(warehouse):
@@ -54,6 +69,7 @@ def assert_all_advised_once(warehouse):
     assert by_key(advice, "incident_id", "recommended_play") == {f"I{n:02}": SCENARIOS[0].play for n in range(MATCHED)}
     assert len(by_key(advice.where("recommended_at IS NOT NULL"), "recommendation_id", "incident_id")) == MATCHED
     assert bag(warehouse["incidents"].select("status")) == {("triaged",): MATCHED, ("uncovered",): 1}
+    assert len(evidence_of(warehouse, "I00")["blast_radius"]) == MATCHED + 1
 
 
 @pytest.mark.parametrize("inline_terms", [matching.INLINE_TERMS, 3], ids=["inline", "joined"])
@@ -82,7 +98,7 @@ def test_matching_equals_exact_fractions(spark, monkeypatch, inline_terms):
     incidents = table(spark, "incidents", *({"incident_id": text, "narrative": text.upper()} for text in narratives))
     matched = matching.match_incidents(incidents, table(spark, "runbook_rules", *rule_rows, unapproved))
     decisions = matched.select("incident_id", "matched_rule_id", "score", "matched_tokens")
-    assert bag(decisions) == bag(map(winner, narratives))
+    assert sorted(map(tuple, decisions.collect())) == sorted(map(winner, narratives))
 
 
 @pytest.mark.parametrize("limits", [(), ("FILTERED_CALLS", "BROADCAST_BYTES")], ids=["filtered", "shuffled"])
@@ -91,9 +107,7 @@ def test_a_run_advises_once_keeps_all_evidence_and_leaves_nothing_for_the_next(q
         monkeypatch.setattr(f"watchfloor.triage.evidence.{limit}", 0)
     record = run_triage(queue)
     summary = record.summary()
-    assert by_key(record.evidence().where("argument = 'A01'"), "incident_id", "row_count", "result") == {
-        "I01": (0, "[]")
-    }
+    assert by_key(record.evidence().where("argument = 'A01'"), "incident_id", "row_count") == {"I01": 0}
     assert (summary.triaged, summary.uncovered, len(summary.samples)) == (MATCHED, 1, 5)
     assert run_triage(queue).outcomes().isEmpty()
     assert_all_advised_once(queue)
@@ -102,14 +116,11 @@ def test_a_run_advises_once_keeps_all_evidence_and_leaves_nothing_for_the_next(q
 
     evidence = evidence_of(queue, "I00")
     risk = {"account_id": "A00", "customer_name": "Made Up", "risk_score": 95, "risk_band": "critical"}
-    assert list(evidence) == ["get_account_risk", "blast_radius"]
+    assert {tuple(sample.tools) for sample in summary.samples} == {("get_account_risk", "blast_radius")}
     assert evidence["get_account_risk"] == [{**risk, "segment": None, "top_signal": None}]
     assert evidence_of(queue, "I01")["get_account_risk"] == []
 
-    *shown, pointer = evidence["blast_radius"]
-    assert (len(shown), pointer["more_rows"]) == (ROWS_SHOWN, 26 - ROWS_SHOWN)
-    reach = full_evidence(queue, "I00").where(f"tool = 'blast_radius' AND call_id = '{pointer['call_id']}'")
-    assert sorted(json.loads(row.output)["account_id"] for row in reach.collect()) == [f"A{n:02}" for n in range(26)]
+    assert [row["account_id"] for row in evidence["blast_radius"]] == [f"A{n:02}" for n in range(26)]
     assert queue["tool_outputs"].count() == 26 + 1
     assert audit_recommendations(queue["triage_recommendations"], queue["runbook_rules"]).where("NOT passed").isEmpty()
 
@@ -125,16 +136,103 @@ def test_batches_take_the_oldest_incidents_in_turn_under_the_callers_masks(queue
 
 
 @pytest.mark.parametrize(
-    "stop", [("append", "tool_results"), ("append", "triage_recommendations"), ("update", "incidents")]
+    "stop", [("append", "tool_outputs"), ("append", "triage_recommendations"), ("update", "incidents")]
 )
 def test_a_stop_between_any_two_writes_is_safe_to_restart(queue, stop):
     with stopping_at(*stop), pytest.raises(Stopped):
         run_triage(queue)
     earlier = bag(queue["triage_recommendations"])
-    recover_stopped_run(queue)
     run_triage(queue)
     assert_all_advised_once(queue)
     assert earlier <= bag(queue["triage_recommendations"])
+    assert (queue["match_audit"].count(), queue["tool_outputs"].count()) == (26, 26 + 1)
+
+
+def stream(warehouse, folder, rows=None):
+    if rows is not None:
+        rows.write.mode("append").parquet(f"{folder}/landing")
+    start_triage(warehouse, Landing(f"{folder}/landing"))[0].awaitTermination()
+
+
+@pytest.mark.parametrize("stop", [("append", "triage_recommendations"), ("update", "incidents")])
+def test_a_stream_completes_a_stopped_batch_run(queue, tmp_path, stop):
+    with stopping_at(*stop), pytest.raises(Stopped):
+        run_triage(queue, limit=10)
+    stream(queue, tmp_path, queue["incidents"])
+    assert_all_advised_once(queue)
+
+
+def test_a_batch_run_between_the_stop_and_the_restart_of_a_stream_doubles_nothing(queue, tmp_path):
+    with stopping_at("append", "triage_recommendations"), pytest.raises(StreamingQueryException):
+        stream(queue, tmp_path, queue["incidents"])
+    recover_stopped_run(queue)
+    stream(queue, tmp_path)
+    assert_all_advised_once(queue)
+
+
+def test_a_reset_ends_a_stopped_run_and_a_stream_then_triages_everything_again(queue, tmp_path):
+    rules = queue["runbook_rules"]
+    run_triage(queue, limit=10)
+    with stopping_at("update", "incidents"), pytest.raises(Stopped):
+        run_triage(queue)
+    reset_loop(queue)
+    queue.replace("runbook_rules", rules)
+    stream(queue, tmp_path, queue["incidents"])
+    assert_all_advised_once(queue)
+
+
+def test_incidents_that_exist_only_in_a_landed_file_join_the_queue(spark, queue, tmp_path):
+    arrivals = {"incident_id": "X", "narrative": "mfa fatigue", "status": "new"}, {"incident_id": "Y", "status": "old"}
+    for _ in range(2):
+        stream(queue, tmp_path, table(spark, "incidents", *arrivals, *arrivals))
+    stored = queue["incidents"].where("incident_id >= 'X'")
+    assert by_key(stored, "incident_id", "status") == {"X": "triaged", "Y": "old"}
+    assert by_key(queue["triage_recommendations"], "incident_id", "matched_rule_id") == {"X": "R"}
+
+
+def test_every_reader_accounts_for_all_150_rows_of_a_wide_blast_radius(spark, queue):
+    accounts = [*(f"A{n:02}" for n in range(26)), *(f"B{n}" for n in range(100, 224))]
+    handled = ({"incident_id": key, "indicator_value": "hot.example", "account_id": key} for key in accounts[26:])
+    queue.append("incidents", table(spark, "incidents", *handled))
+    run_triage(queue)
+    advice = queue["triage_recommendations"].where("incident_id = 'I01'")
+
+    assert with_evidence_outline(advice).select("evidence_tools", "evidence_rows").collect() == [
+        (["blast_radius", "get_account_risk"], 150)
+    ]
+    cells = cell_table(advice, queue)
+    assert by_key(cells.where("field = 'account_id'"), "row_no", "value") == dict(enumerate(accounts))
+    assert bag(cells.select("tool")) == {("blast_radius",): 150 * 5, ("get_account_risk",): 1}
+    assert call_cells(queue["tool_outputs"]).count() == 150 * 5 + 6
+    assert by_key(tool_usage(advice), "tool", "uses", "empty_uses", "max_rows")["blast_radius"] == (1, 0, 150)
+
+    redacted, guest = publish_redacted(queue), queue.as_caller(GUEST)
+    assert by_key(redacted, "incident_id", "readable", "texts_masked", "scores_masked")["I00"] == (True, 1, 1)
+    for outputs in (queue["redacted_tool_outputs"], guest["tool_outputs"]):
+        rows = rows_by_call(redacted, outputs).where("output IS NOT NULL").orderBy("tool", "row_no").collect()
+        *reach, risk = (json.loads(row.output) for row in rows)
+        assert [row["account_id"] for row in reach] == accounts and outputs.count() == 151
+        assert (risk["customer_name"], risk["risk_score"], risk["risk_band"]) == (REDACTED, None, "critical")
+
+
+def test_a_small_batch_shuffles_no_unrelated_rows(spark, queue):
+    def fill(name, *values):
+        many = spark.range(20_000).selectExpr(*values)
+        queue.append(name, table(spark, name).unionByName(many, allowMissingColumns=True))
+
+    for name in ("accounts", "account_risk_scores", "account_actions"):
+        fill(name, "string(id) AS account_id")
+    value = "if(id = 0, 'hot.example', string(id)) AS indicator_value"
+    fill("indicators", "string(id) AS indicator_id", value, "string(id DIV 20) AS campaign_id")
+    fill("indicator_intel", "string(id) AS indicator_id", value)
+    fill("campaigns", "string(id) AS campaign_id")
+    plan = scenario_plan(replace(SCENARIOS[0], tools=tuple(TOOLS)))
+    queue.replace("runbook_rules", queue["runbook_rules"].withColumn("action_plan", F.lit(plan)))
+    register_tools(spark, queue)
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled_rows(spark, lambda: run_triage(queue, limit=40)) < 200
+        assert shuffled_rows(spark, lambda: dossiers(queue, "hot.example").collect()) < 200
+        assert shuffled_rows(spark, spark.sql("SELECT * FROM blast_radius('hot.example')").collect) < 200
 
 
 @pytest.mark.parametrize("job", [run_triage, recover_stopped_run])

@@ -5,11 +5,12 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import at, bag, by_key, frame, table
+from tests.support import AS_IF_LARGE, at, bag, by_key, frame, settings, shuffled_rows, table
 from watchfloor import GUEST, Warehouse
 from watchfloor.session import pin, shared_folder
 from watchfloor.sources import files
 from watchfloor.sources import warehouse as warehouse_module
+from watchfloor.sources.layout import UPSERT, Layout
 
 
 def statuses(spark, **by_url):
@@ -44,14 +45,29 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, warehouse):
     assert bag(warehouse["url_statuses"]) == bag([("a", "online"), ("b", "online")])
 
 
-def test_upserts_replace_by_key_including_null_and_are_compacted(spark, warehouse, monkeypatch):
+def test_upserts_replace_by_key_including_null_through_folds_of_folds(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 2)
     for n in range(5):
         warehouse.upsert("url_statuses", table(spark, "url_statuses", (None, str(n)), (f"u{n % 2}", str(n))))
-        assert len(warehouse.versions("url_statuses")) <= 3
+    assert [change.level for change in Layout.of(warehouse.versions("url_statuses")).changes[UPSERT]] == [2, 0]
     assert bag(warehouse["url_statuses"]) == bag([(None, "4"), ("u0", "4"), ("u1", "3")])
 
 
+def test_many_batches_neither_rewrite_nor_shuffle_untouched_rows(spark, warehouse):
+    warehouse.replace("url_statuses", spark.range(5_000).selectExpr("string(id) AS url", "'old' AS url_status"))
+    batches = warehouse_module.MAX_PENDING_CHANGES + 2
+    for n in range(batches):
+        warehouse.upsert("url_statuses", table(spark, "url_statuses", (str(n), "new")))
+    expected = {str(n): "new" if n < batches else "old" for n in range(5_000)}
+    assert by_key(warehouse["url_statuses"], "url", "url_status") == expected
+    assert spark.read.parquet(f"{warehouse.folder('url_statuses')}/*/*.parquet").count() < 5_000 + 2 * batches
+
+    nearby = warehouse.around("url_statuses", table(spark, "url_statuses", ("3", None), ("4000", None)))
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled_rows(spark, nearby.collect) < 10
+    assert bag(nearby) == bag([("3", "new"), ("4000", "old")])
+
+
 def test_updates_change_only_mutable_columns_of_existing_rows(spark, warehouse):
     def incident(key, status, narrative="kept"):
         return {"incident_id": key, "status": status, "narrative": narrative}
@@ -74,8 +90,9 @@ def test_many_updates_neither_rewrite_a_source_table_nor_hide_what_lands_in_it(s
     land("a", "b")
     for number, key in enumerate("abbbb"):
         warehouse.update("incidents", table(spark, "incidents", {"incident_id": key, "status": str(number)}))
+    warehouse.append("incidents", table(spark, "incidents", {"incident_id": "d", "status": "new"}))
     land("c")
-    assert by_key(warehouse["incidents"], "incident_id", "status") == {"a": "0", "b": "4", "c": "new"}
+    assert by_key(warehouse["incidents"], "incident_id", "status") == {"a": "0", "b": "4", "c": "new", "d": "new"}
 
 
 def test_changes_to_source_tables_stay_in_the_working_copy(spark, stocked, tiny_tables):

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.analytics.relations import with_parent
+from watchfloor.analytics.relations import roll_up, with_parent
 from watchfloor.functions.measures import finite, is_severe
 from watchfloor.functions.sql import exprs
 from watchfloor.governance.views import ACCOUNT_LABEL, safe_view
 from watchfloor.operators.joins import restrict
 from watchfloor.operators.ordered import number_rows
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.schemas import Tables
 from watchfloor.tools.accounts import latest_scores
 
 # A quantile's rank is off by at most one part in this many.
@@ -92,3 +92,50 @@ def neglected_accounts(tables: Tables, since: datetime) -> DataFrame:
         .join(queue, "account_id", "left")
         .fillna(0, ["open_incidents"])
     )
+
+
+def activity_profiles(tables: Tables) -> DataFrame:
+    """One row per account with its signals, scores, actions and investigations. Redelivered rows count once.
+
+    Each table is summarised by itself first, so none multiplies the measures of another.
+    """
+
+    def summary(name: str, columns: list[str], groups: list[str], *measures: str) -> DataFrame:
+        return tables[name].select(*groups, *columns).distinct().groupBy(*groups).agg(*exprs(*measures))
+
+    by_type = summary(
+        "risk_signals",
+        ["signal_id", "observed_at"],
+        ["account_id", "signal_type"],
+        "count(*) AS n",
+        "max(observed_at) AS last_at",
+    )
+    summaries = {
+        "risk_signals": by_type.groupBy("account_id").agg(
+            *exprs(
+                "sum(n) AS signals",
+                "min(struct(-n, signal_type)) FILTER (WHERE signal_type IS NOT NULL).signal_type AS main_signal",
+                "max(last_at) AS last_signal_at",
+            )
+        ),
+        "account_risk_scores": summary(
+            "account_risk_scores",
+            ["score_id", "risk_score"],
+            ["account_id"],
+            "count(*) AS scores",
+            "min(risk_score) AS min_score",
+            "max(risk_score) AS max_score",
+        ),
+        "account_actions": summary(
+            "account_actions",
+            ["action_id", "taken_at"],
+            ["account_id"],
+            "count(*) AS actions",
+            "max(taken_at) AS last_action_at",
+        ),
+        "investigations": tables["investigations"]
+        .groupBy("related_account_id")
+        .agg(*exprs("count(*) AS investigations", "max(opened_at) AS last_investigation_at")),
+    }
+    profiles = roll_up(tables["accounts"].select("account_id", "segment"), "accounts", summaries)
+    return profiles.fillna(0, ["signals", "scores", "actions", "investigations"])

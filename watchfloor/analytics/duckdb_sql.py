@@ -117,3 +117,73 @@ EXACT_INDICATOR_REACH = """
 SELECT indicator_value, CAST(date_trunc('month', make_timestamp(epoch_us(created_at))) AS DATE) AS month,
        count(*) AS incidents, count(DISTINCT account_id) AS accounts
 FROM incidents WHERE indicator_value IS NOT NULL GROUP BY GROUPING SETS ((1, 2), (1))"""
+
+ACTOR_FOOTPRINT = """
+WITH actors AS (
+    (SELECT DISTINCT ON (actor_id) actor_id, actor.actor_name, actor.is_active FROM campaigns
+     WHERE actor_id IS NOT NULL AND actor IS NOT NULL ORDER BY campaign_id)
+    UNION ALL SELECT NULL, NULL, NULL),
+led AS (SELECT campaign_id, a.actor_id AS who FROM campaigns c LEFT JOIN actors a ON a.actor_id = c.actor_id),
+owned AS (SELECT * FROM indicators LEFT JOIN led USING (campaign_id))
+SELECT actor_id, actor_name, actors.is_active,
+       (SELECT count(*) FROM led WHERE who IS NOT DISTINCT FROM actor_id) AS campaigns,
+       count(indicator_id) AS indicators, count(DISTINCT indicator_value) AS indicator_values,
+       CASE WHEN actor_id IS NOT NULL THEN count(DISTINCT indicator_value) FILTER (
+           EXISTS (FROM owned x WHERE x.indicator_value = o.indicator_value AND x.who <> o.who)) END AS shared_values,
+       max(last_seen) AS last_seen
+FROM actors LEFT JOIN owned o ON who IS NOT DISTINCT FROM actor_id GROUP BY 1, 2, 3"""
+
+ACCOUNT_ACTIVITY_PROFILE = """
+SELECT a.account_id, segment, signals,
+       (SELECT signal_type FROM risk_signals x WHERE x.account_id = a.account_id AND signal_type IS NOT NULL
+        GROUP BY signal_type ORDER BY count(DISTINCT signal_id) DESC, signal_type LIMIT 1) AS main_signal,
+       last_signal_at, scores, min_score, max_score, actions, last_action_at, cases AS investigations,
+       last_investigation_at
+FROM accounts a,
+     (SELECT count(DISTINCT signal_id) AS signals, max(observed_at) AS last_signal_at
+      FROM risk_signals x WHERE x.account_id = a.account_id),
+     (SELECT count(DISTINCT score_id) AS scores, min(risk_score) AS min_score, max(risk_score) AS max_score
+      FROM account_risk_scores x WHERE x.account_id = a.account_id),
+     (SELECT count(DISTINCT action_id) AS actions, max(taken_at) AS last_action_at
+      FROM account_actions x WHERE x.account_id = a.account_id),
+     (SELECT count(*) AS cases, max(opened_at) AS last_investigation_at
+      FROM investigations WHERE related_account_id = a.account_id)"""
+
+NARRATIVE_INDICATOR_SWEEP = r"""
+WITH words AS (SELECT *, rtrim(unnest(regexp_extract_all(narrative, '[^ \t-\r]+')), '.,;') AS word FROM incidents)
+SELECT incident_id, word AS indicator_value, account_id, indicator_id, known.indicator_type, campaign_id,
+       count(*) AS mentions, word IS NOT DISTINCT FROM words.indicator_value AS recorded
+FROM words JOIN (SELECT DISTINCT ON (indicator_value) * FROM indicators ORDER BY indicator_id) known
+  ON known.indicator_value = word AND word <> ''
+GROUP BY ALL"""
+
+ALERT_EPISODES = """
+WITH marked AS (
+    SELECT *, (account_id <> '' AND indicator_value <> ''
+               AND epoch_us(created_at) - epoch_us(lag(created_at) OVER w) <= 86400000000) IS NOT TRUE AS opens
+    FROM incidents WINDOW w AS (PARTITION BY account_id, indicator_value ORDER BY created_at, incident_id)),
+numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY account_id, indicator_value ORDER BY created_at, incident_id) AS n
+    FROM marked)
+SELECT incident_id, first(incident_id) OVER w AS episode_id, row_number() OVER w AS position,
+       count(*) OVER w AS episode_incidents, count(*) FILTER (status = 'new') OVER w AS episode_open,
+       min(created_at) OVER w AS started_at, max(created_at) OVER w AS ended_at
+FROM numbered
+WINDOW w AS (PARTITION BY account_id, indicator_value, n ORDER BY created_at, incident_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
+RISK_BAND_PERIODS = """
+WITH days AS (
+    SELECT DISTINCT ON (account_id, score_date) * FROM account_risk_scores
+    WHERE account_id IS NOT NULL AND score_date IS NOT NULL ORDER BY score_id DESC),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY score_date)
+              - row_number() OVER (PARTITION BY account_id, risk_band ORDER BY score_date) AS run
+    FROM days),
+periods AS (
+    SELECT account_id, risk_band, min(score_date) AS valid_from, count(*) AS scored_days,
+           ['low', 'medium', 'high', 'critical'] AS bands
+    FROM runs GROUP BY account_id, risk_band, run)
+SELECT account_id, valid_from, lead(valid_from) OVER w AS valid_to, risk_band, lag(risk_band) OVER w AS previous_band,
+       scored_days, (list_position(bands, risk_band) > list_position(bands, previous_band)) IS TRUE AS escalated
+FROM periods WINDOW w AS (PARTITION BY account_id ORDER BY valid_from)"""

@@ -9,16 +9,16 @@ from watchfloor.functions.measures import is_severe
 from watchfloor.functions.sql import exprs
 from watchfloor.functions.times import utc_date
 from watchfloor.operators.graph import hops_from
-from watchfloor.operators.joins import lookup
-from watchfloor.sources.warehouse import Tables
+from watchfloor.operators.joins import lookup, narrow
+from watchfloor.operators.ordered import number_rows
+from watchfloor.operators.reduce import first_per_key
+from watchfloor.session import stage
+from watchfloor.sources.schemas import Tables
 from watchfloor.tools.accounts import latest_scores
 
 # 2^14 registers give a standard error of 0.8 per cent. Sketches of small sets stay tiny and all but exact.
 SKETCH_BITS = 14
 
-# Campaigns are numbered in this many independent groups when they are packed into 64-bit words.
-_NUMBERING_GROUPS = 12
-
 
 def campaign_reach(tables: Tables) -> DataFrame:
     """Each campaign's indicator values, and the incidents and distinct accounts that show any of them.
@@ -28,12 +28,14 @@ def campaign_reach(tables: Tables) -> DataFrame:
     have been counted together.
     """
     slots = _bit_slots(tables["campaigns"].selectExpr("campaign_id", "actor.actor_name"))
-    values = (
+    values = stage(
         lookup(tables["indicators"].where("indicator_value IS NOT NULL"), slots, ["campaign_id"], "inner")
         .groupBy("indicator_value", "word")
         .agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
     )
-    incidents = lookup(tables["incidents"], values, ["indicator_value"], "inner")
+    hits = tables["incidents"].groupBy("indicator_value", "account_id")
+    hits = hits.agg(*exprs("count(*) AS incidents", "max(created_at) AS last_seen"))
+    incidents = stage(lookup(hits, values, ["indicator_value"], "inner").drop("indicator_value"))
     accounts = (
         incidents.where("account_id IS NOT NULL")
         .groupBy("account_id", "word")
@@ -42,7 +44,7 @@ def campaign_reach(tables: Tables) -> DataFrame:
     )
     contributions = (
         values.selectExpr("word", "mask", "1 AS indicator_values"),
-        incidents.selectExpr("word", "mask", "1 AS incidents", "created_at AS last_seen"),
+        incidents.selectExpr("word", "mask", "incidents", "last_seen"),
         accounts.selectExpr("word", "mask", "1 AS accounts", f"int({is_severe('risk_band')}) AS high_risk_accounts"),
     )
 
@@ -60,11 +62,30 @@ def campaign_reach(tables: Tables) -> DataFrame:
 
 
 def _bit_slots(campaigns: DataFrame) -> DataFrame:
-    """Give each campaign its own ``bit`` in one of a few densely filled 64-bit words, numbered by ``word``."""
-    group = f"pmod(hash(campaign_id), {_NUMBERING_GROUPS})"
-    numbered = campaigns.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY campaign_id) - 1 AS number")
-    return numbered.selectExpr(
-        *campaigns.columns, f"number DIV 64 * {_NUMBERING_GROUPS} + {group} AS word", "number % 64 AS bit"
+    """Give each campaign its own ``bit`` in densely filled 64-bit words, numbered by ``word``."""
+    numbered = number_rows(campaigns, ["campaign_id"])
+    return numbered.selectExpr(*campaigns.columns, "position DIV 64 AS word", "int(position % 64) AS bit")
+
+
+def narrative_mentions(incidents: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The known indicators that occur as whole words in narratives, which the incident's own field may not name.
+
+    A word ends at ASCII white space and sheds trailing '.', ',' and ';'. A value that is listed under several ids takes
+    the first, and ``recorded`` tells whether it is the incident's own indicator.
+    """
+    listed = indicators.select("indicator_value", "indicator_id", "indicator_type", "campaign_id")
+    known = first_per_key(listed.where("indicator_value <> ''"), ["indicator_value"], ["indicator_id"])
+    words = incidents.selectExpr(
+        "incident_id", "account_id", "indicator_value AS own", r"explode(split(narrative, r'[ \t-\r]+')) AS word"
+    ).selectExpr(
+        "incident_id",
+        "trim(TRAILING '.,;' FROM word) AS indicator_value",
+        "account_id",
+        "own <=> indicator_value AS recorded",
+    )
+    counted = narrow(words, listed, ["indicator_value"]).groupBy(*words.columns).agg(F.expr("count(*) AS mentions"))
+    return lookup(counted, known, ["indicator_value"], "inner").selectExpr(
+        "* EXCEPT (mentions, recorded)", "mentions", "recorded"
     )
 
 

@@ -111,3 +111,29 @@ def recommendation_follow_through(spark: SparkSession, sf_dir: str, hours: int =
     """Whether, and how fast, someone took the play that triage recommended."""
     tables = Warehouse.reading(spark, sf_dir)
     return timelines.follow_ups(tables["triage_recommendations"], tables["account_actions"], hours)
+
+
+def actor_footprint(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each actor's infrastructure, reached from indicator over campaign to actor, and how much of it others share."""
+    return threats.actor_footprints(Warehouse.reading(spark, sf_dir))
+
+
+def account_activity_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One profile per account, from its signals, scores, actions and investigations."""
+    return accounts.activity_profiles(Warehouse.reading(spark, sf_dir))
+
+
+def narrative_indicator_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The known indicators named anywhere in incident narratives, to find exposure that was not recorded."""
+    tables = Warehouse.reading(spark, sf_dir)
+    return exposure.narrative_mentions(tables["incidents"], tables["indicators"])
+
+
+def alert_episodes(spark: SparkSession, sf_dir: str, gap_hours: int = 24) -> DataFrame:
+    """Alerts that keep firing for one account and artifact, grouped so that analysts handle each episode once."""
+    return timelines.episodes(Warehouse.reading(spark, sf_dir)["incidents"], gap_hours)
+
+
+def risk_band_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The score history as periods in one risk band, showing when each account escalated."""
+    return timelines.band_periods(Warehouse.reading(spark, sf_dir)["account_risk_scores"])

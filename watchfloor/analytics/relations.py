@@ -1,11 +1,14 @@
 """The many-to-one relations between tables, along which a join never multiplies rows."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchfloor.operators.joins import lookup
-from watchfloor.sources.warehouse import Tables
+from watchfloor.operators.reduce import first_per_key
+from watchfloor.sources.schemas import Tables
 
 
 @dataclass(frozen=True)
@@ -15,8 +18,9 @@ class Relation:
     parent_key: str
 
 
-# Each child table and its parent. A campaign's actor needs no entry: it is stored inside the campaign.
+# Each child table and its parent.
 RELATIONS = {
+    "campaigns": Relation("actor_id", "threat_actors", "actor_id"),
     "indicators": Relation("campaign_id", "campaigns", "campaign_id"),
     "account_risk_scores": Relation("account_id", "accounts", "account_id"),
     "risk_signals": Relation("account_id", "accounts", "account_id"),
@@ -30,3 +34,46 @@ def with_parent(rows: DataFrame, child: str, tables: Tables, *columns: str) -> D
     relation = RELATIONS[child]
     parents = tables[relation.parent].selectExpr(f"{relation.parent_key} AS {relation.column}", *columns)
     return lookup(rows, parents, [relation.column])
+
+
+def combine(tables: Tables, *names: str) -> DataFrame:
+    """Join the named tables, in any order, along the relations and through whatever tables lie between them.
+
+    The result has one row per row of the most detailed table, and a struct for each name, null for a missing parent.
+    Tables that only share a parent would multiply each other's rows; summarise those and use :func:`roll_up`.
+    """
+    path = next((path for path in map(_ancestry, names) if set(names) <= set(path)), None)
+    if path is None:
+        raise ValueError(f"no chain of many-to-one relations links {', '.join(names)}")
+    rows = _table(tables, path[0]).selectExpr(f"struct(*) AS {path[0]}")
+    for child in path[: max(map(path.index, names))]:
+        relation = RELATIONS[child]
+        parents = _table(tables, relation.parent).selectExpr(
+            f"{relation.parent_key} AS _key", f"struct(*) AS {relation.parent}"
+        )
+        rows = lookup(rows.withColumn("_key", F.col(f"{child}.{relation.column}")), parents, ["_key"])
+    return rows.select(*names)
+
+
+def roll_up(parents: DataFrame, parent: str, summaries: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to rows of the table ``parent`` a summary of each named child table, which has one row per parent at most."""
+    for child, summary in summaries.items():
+        relation = RELATIONS.get(child)
+        if relation is None or relation.parent != parent:
+            raise ValueError(f"no relation leads from {child} to {parent}")
+        keyed = summary.withColumnRenamed(relation.column, relation.parent_key)
+        parents = parents.join(keyed, relation.parent_key, "left")
+    return parents
+
+
+def _ancestry(name: str) -> list[str]:
+    return [name, *_ancestry(RELATIONS[name].parent)] if name in RELATIONS else [name]
+
+
+def _table(tables: Tables, name: str) -> DataFrame:
+    """An actor's record is stored inside each of its campaigns, and the first of those speaks for it."""
+    if name != "threat_actors":
+        return tables[name]
+    attributed = tables["campaigns"].where("actor_id IS NOT NULL AND actor IS NOT NULL")
+    records = first_per_key(attributed.select("actor_id", "campaign_id", "actor"), ["actor_id"], ["campaign_id"])
+    return records.select("actor_id", "actor.*")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.analytics.relations import combine
 from watchfloor.functions.measures import ACTIVE_ACTOR, SEVERE_ACTIVE_CAMPAIGN, technique_count
-from watchfloor.functions.sql import exprs
+from watchfloor.functions.sql import constant_table, exprs
 from watchfloor.governance.views import safe_view
-from watchfloor.operators.joins import restrict
+from watchfloor.operators.joins import lookup, lookup_null_safe, restrict
 from watchfloor.operators.ordered import number_rows
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.schemas import Tables
 
 
 def severe_campaigns(tables: Tables) -> DataFrame:
@@ -44,3 +45,30 @@ def sector_measures(tables: Tables) -> DataFrame:
             )
         )
     )
+
+
+def actor_footprints(tables: Tables) -> DataFrame:
+    """Each actor's campaigns, indicators and distinct values, and how many of those values another actor has too.
+
+    One more row, without an actor, holds the campaigns and indicators that lead to none.
+    """
+    actors = combine(tables, "threat_actors").select("threat_actors.*").select("actor_id", "actor_name", "is_active")
+    nobody = constant_table(actors.sparkSession, [{}], "actor_id string, actor_name string, is_active boolean")
+    campaigns = combine(tables, "campaigns", "threat_actors").groupBy("threat_actors.actor_id")
+    values = (
+        combine(tables, "indicators", "threat_actors")
+        .groupBy("threat_actors.actor_id", "indicators.indicator_value")
+        .agg(*exprs("count(*) AS copies", "max(indicators.last_seen) AS last_seen"))
+    )
+    holders = values.groupBy("indicator_value").agg(F.expr("count(actor_id) AS holders"))
+    measures = lookup(values, holders, ["indicator_value"]).groupBy("actor_id").agg(
+        *exprs(
+            "sum(copies) AS indicators",
+            "count(indicator_value) AS indicator_values",
+            "count_if(holders > 1) AS shared_values",
+            "max(last_seen) AS last_seen",
+        )
+    )
+    rows = lookup_null_safe(actors.union(nobody), campaigns.agg(F.expr("count(*) AS campaigns")), ["actor_id"])
+    rows = lookup_null_safe(rows, measures, ["actor_id"]).fillna(0)
+    return rows.withColumn("shared_values", F.expr("if(actor_id IS NULL, NULL, shared_values)"))

@@ -7,11 +7,12 @@ event on one timeline and read the answer off a running aggregate, so the work s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.measures import finite
-from watchfloor.functions.sql import exprs
+from watchfloor.functions.measures import BAND_CEILINGS, finite
+from watchfloor.functions.sql import exprs, listed
 from watchfloor.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
 from watchfloor.operators.joins import lookup
-from watchfloor.operators.ordered import running
+from watchfloor.operators.ordered import number_rows, running
+from watchfloor.operators.reduce import last_per_key
 from watchfloor.tools.accounts import SCORE_ORDER
 
 # The value from which a signal counts as strong.
@@ -105,3 +106,72 @@ def follow_ups(recommendations: DataFrame, actions: DataFrame, hours: int) -> Da
         "if(followed, next.action_id, NULL) AS action_id",
         f"if(followed, (next.moment - moment) DIV {MICROS_PER_SECOND}, NULL) AS delay_seconds",
     )
+
+
+def band_periods(scores: DataFrame) -> DataFrame:
+    """The periods that each account spent in one risk band, and whether each began with an escalation.
+
+    A day's last score decides its band. That leaves an account one row per calendar day, so its windows are small.
+    """
+    dated = scores.dropna(subset=["account_id", "score_date"]).select("account_id", *SCORE_ORDER, "risk_band")
+    by_day = "OVER (PARTITION BY account_id ORDER BY score_date)"
+    days = last_per_key(dated, ["account_id", "score_date"], ["score_id"]).selectExpr(
+        "*",
+        f"row_number() {by_day} AS day_no",
+        f"lag(risk_band) {by_day} AS previous_band",
+        "count(*) OVER (PARTITION BY account_id) AS all_days",
+    )
+    was, now = (f"array_position(array({listed(BAND_CEILINGS)}), {band})" for band in ("previous_band", "risk_band"))
+    return days.where("day_no = 1 OR risk_band IS DISTINCT FROM previous_band").selectExpr(
+        "account_id",
+        "score_date AS valid_from",
+        f"lead(score_date) {by_day} AS valid_to",
+        "risk_band",
+        "previous_band",
+        f"coalesce(lead(day_no) {by_day}, all_days + 1) - day_no AS scored_days",
+        f"({was} > 0 AND {now} > {was}) IS TRUE AS escalated",
+    )
+
+
+def episodes(incidents: DataFrame, gap_hours: int) -> DataFrame:
+    """Each incident's place in its episode: the alerts on one account and artifact with no longer gap between them.
+
+    An incident that lacks either is an episode by itself. Incidents within one period of the gap's length always belong
+    together, so the windows run over one row per period, however many alerts a busy account has.
+    """
+    gap = gap_hours * MICROS_PER_HOUR
+    apart = "if(account_id <> '' AND indicator_value <> '', NULL, incident_id)"
+    alerts = incidents.selectExpr(
+        "incident_id",
+        "created_at",
+        "status",
+        f"struct(account_id, indicator_value, {apart} AS apart) AS subject",
+        f"floor(unix_micros(created_at) / {gap}BD) AS period",
+    )
+    periods = alerts.groupBy("subject", "period").agg(
+        *exprs(
+            "min(struct(created_at, incident_id)) AS first",
+            "max(created_at) AS last_at",
+            "count(*) AS n",
+            "count_if(status = 'new') AS n_open",
+        )
+    )
+    in_order, whole = "OVER (PARTITION BY subject ORDER BY period)", "OVER (PARTITION BY subject, opening)"
+    continues = f"unix_micros(first.created_at) - unix_micros(lag(last_at) {in_order}) <= {gap}"
+    described = (
+        periods.selectExpr("*", f"if({continues}, NULL, first) AS opens")
+        .selectExpr("*", f"max(opens) {in_order} AS opening")
+        .selectExpr(
+            "subject",
+            "period",
+            "opening.incident_id AS episode_id",
+            f"sum(n) {whole} AS episode_incidents",
+            f"sum(n_open) {whole} AS episode_open",
+            "opening.created_at AS started_at",
+            f"max(last_at) {whole} AS ended_at",
+        )
+    )
+    members = lookup(alerts, described, ["subject", "period"]).drop("subject", "period", "status")
+    return number_rows(members, ["created_at", "incident_id"], within=["episode_id"]).selectExpr(
+        "incident_id", "episode_id", "position", *described.columns[3:]
+    )

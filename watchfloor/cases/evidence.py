@@ -1,20 +1,53 @@
-"""Read stored evidence: a JSON object from tool name to the list of rows that the tool returned."""
+"""Read the evidence of recommendations, in either of its forms.
+
+Imported recommendations carry it inline in ``evidence``, a JSON object from tool name to the list of rows that the tool
+returned. Those made here name their ``evidence_calls``, whose rows are stored once per call in ``tool_outputs``.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from watchfloor.functions.jsontext import parsed
+from watchfloor.functions.jsontext import members, parsed
 from watchfloor.functions.sql import computed_once, listed
-from watchfloor.operators.spread import spread
+from watchfloor.operators.joins import lookup, narrow
+from watchfloor.operators.ordered import number_rows
+from watchfloor.sources.schemas import Tables
 from watchfloor.vocabulary import TOOL_PARAMETERS
 
 # Fields that may hold a list as text joined by ';'.
 DELIMITED_FIELDS = ("tags", "sibling_indicators")
 
 
-def list_lengths(evidence: str) -> str:
-    """A map from each key of the evidence to the length of its list, 0 for other values; null if no object."""
-    tools = parsed(evidence, "map<string, variant>")
-    return f"transform_values({tools}, (tool, value) -> coalesce(array_size(try_cast(value AS array<variant>)), 0))"
+def rows_in(calls: str) -> str:
+    """SQL for the number of rows that a list of calls returned."""
+    return f"aggregate({calls}, 0L, (total, call) -> total + call.row_count)"
+
+
+# A map from each tool in a recommendation's evidence to its number of rows. That is null for an inline value that is no
+# list, and the whole map is null for inline evidence that is no JSON object.
+EVIDENCE_SIZES = f"""if(
+    evidence_calls IS NULL,
+    transform_values({members("evidence")}, (name, listing) -> bigint(json_array_length(listing))),
+    map_from_entries(transform(array_distinct(evidence_calls.tool),
+                               name -> struct(name, {rows_in("filter(evidence_calls, own -> own.tool = name)")}))))"""
+
+
+def numbered_outputs(outputs: DataFrame) -> DataFrame:
+    """Add to rows of ``tool_outputs`` their ``row_no``, from 1 within each call and in the tool's own order."""
+    order = ["rank", F.asc_nulls_last("tie_break"), "output"]
+    return number_rows(outputs, order, within=["call_id"]).withColumnRenamed("position", "row_no")
+
+
+def rows_by_call(recommendations: DataFrame, outputs: DataFrame) -> DataFrame:
+    """All rows of the calls that ``recommendations`` name, each once, with how many of them name that call.
+
+    Returns ``(call_id, tool, argument, recommendations, row_no, output)``. A call that found nothing keeps one row.
+    """
+    cited = recommendations.selectExpr("inline(evidence_calls)")
+    calls = cited.groupBy(*cited.columns).agg(F.expr("count(*) AS recommendations"))
+    rows = numbered_outputs(narrow(outputs, cited, ["call_id"])).select("call_id", "row_no", "output")
+    found = lookup(rows, calls, ["call_id"], "inner")
+    return calls.where("row_count = 0").unionByName(found, allowMissingColumns=True).drop("row_count")
 
 
 def readable_evidence(evidence: str, cell_type: str) -> str:
@@ -24,22 +57,51 @@ def readable_evidence(evidence: str, cell_type: str) -> str:
     return f"transform(array({tools}), tools -> if({complete}, tools, NULL))[0]"
 
 
-def cell_table(recommendations: DataFrame) -> DataFrame:
+def cell_table(recommendations: DataFrame, tables: Tables) -> DataFrame:
     """One row per recommendation, tool, row, field and list item, so that evidence can be searched with SQL.
 
-    A tool that found nothing and a cell that holds nothing each keep one row, with nulls.
+    A tool that found nothing and a cell that holds nothing each keep one row, with nulls. A call's cells appear under
+    every recommendation that names it; to store the cells of a whole queue, take :func:`call_cells` instead.
     """
-    documents = computed_once(
-        spread(recommendations), tools=readable_evidence("evidence", "string"), strings=_string_cells("evidence")
-    )
-    tools = documents.selectExpr("recommendation_id", "strings", "explode(tools) AS (tool, rows)")
+    documents = recommendations.selectExpr("recommendation_id", "evidence", "0L AS first_row")
+    if "tool_outputs" in tables:
+        before = rows_in("filter(slice(evidence_calls, 1, place), own -> own.tool = cited.tool)")
+        citations = recommendations.selectExpr("*", "posexplode(evidence_calls) AS (place, cited)").selectExpr(
+            "recommendation_id", "cited.call_id", "cited.tool", f"{before} AS before", f"{EVIDENCE_SIZES} AS sizes"
+        )
+        rows = _row_documents(narrow(tables["tool_outputs"], citations, ["call_id"]))
+        found = citations.join(rows, "call_id").selectExpr("recommendation_id", "evidence", "before + first_row")
+        nothing = citations.where("sizes[tool] = 0").selectExpr("recommendation_id", _document("''"), "0L").distinct()
+        documents = documents.union(found).union(nothing)
+    return _cells(documents, "recommendation_id").withColumn("row_no", F.col("row_no").cast("int"))
+
+
+def call_cells(outputs: DataFrame) -> DataFrame:
+    """:func:`cell_table` for rows of ``tool_outputs``, keyed by ``call_id`` and so no larger than those rows."""
+    return _cells(_row_documents(outputs), "call_id")
+
+
+def _row_documents(outputs: DataFrame) -> DataFrame:
+    """Each output row as inline evidence of its own, with its place in the call."""
+    return numbered_outputs(outputs).selectExpr("call_id", _document("output"), "row_no - 1 AS first_row")
+
+
+def _document(rows: str) -> str:
+    return f"""concat('{{"', tool, '":[', {rows}, ']}}') AS evidence"""
+
+
+def _cells(documents: DataFrame, key: str) -> DataFrame:
+    read = computed_once(documents, tools=readable_evidence("evidence", "string"), strings=_string_cells("evidence"))
+    tools = read.selectExpr(key, "first_row", "strings", "explode(tools) AS (tool, rows)")
     rows = tools.selectExpr(
-        "recommendation_id",
+        key,
+        "first_row",
         "tool",
         f"int(array_position(array({listed(TOOL_PARAMETERS)}, tool), tool)) AS tool_order",
         "posexplode_outer(zip_with(rows, coalesce(strings[tool], array()), (cells, flags) -> struct(cells, flags)))"
         " AS (row_no, line)",
     )
+    rows = rows.withColumn("row_no", F.expr("first_row + row_no")).drop("first_row")
     cells = rows.where("line IS NULL OR size(line.cells) > 0").selectExpr(
         "*", "explode_outer(line.cells) AS (field, text)"
     )

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from watchfloor.cases.evidence import list_lengths
+from watchfloor.cases.evidence import EVIDENCE_SIZES
 from watchfloor.functions.sql import computed_once
 from watchfloor.functions.times import newest_first
 from watchfloor.operators.joins import Keys, lookup, restrict
 from watchfloor.operators.reduce import first_per_key
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.schemas import Tables
 from watchfloor.tools.accounts import latest_scores
 
 ADVICE_COLUMNS = ("matched_rule_id", "recommended_play", "rationale", "recommended_at")
@@ -22,11 +22,11 @@ def standing_recommendations(recommendations: DataFrame, *extra_columns: str) ->
 
 def with_evidence_outline(recommendations: DataFrame) -> DataFrame:
     """Add ``evidence_tools`` and ``evidence_rows``; unreadable evidence counts as none."""
-    lengths = computed_once(recommendations, _lengths=f"coalesce({list_lengths('evidence')}, map())")
+    lengths = computed_once(recommendations, _lengths=f"coalesce({EVIDENCE_SIZES}, map())")
     return lengths.selectExpr(
         "* EXCEPT (_lengths)",
         "sort_array(array_distinct(map_keys(_lengths))) AS evidence_tools",
-        "aggregate(map_values(_lengths), 0, (total, length) -> total + length) AS evidence_rows",
+        "aggregate(array_compact(map_values(_lengths)), 0L, (total, length) -> total + length) AS evidence_rows",
     )
 
 

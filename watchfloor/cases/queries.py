@@ -12,15 +12,16 @@ from watchfloor.sources.warehouse import Warehouse
 
 def recent_recommendations(spark: SparkSession, sf_dir: str, count: int = 100) -> DataFrame:
     """The newest recommendations, for the analysts' feed."""
-    recommendations = Warehouse.reading(spark, sf_dir)["triage_recommendations"].drop("evidence", "recommended_by")
-    return top(recommendations, [F.desc_nulls_last("recommended_at"), "recommendation_id"], count)
+    recommendations = Warehouse.reading(spark, sf_dir)["triage_recommendations"]
+    shown = recommendations.drop("evidence", "evidence_calls", "recommended_by")
+    return top(shown, [F.desc_nulls_last("recommended_at"), "recommendation_id"], count)
 
 
 def latest_recommendation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standing recommendation of each incident, with the tools and the number of rows in its evidence."""
     # Outlining first keeps the evidence, by far the widest column, out of the shuffle.
     outlined = files.with_evidence_outline(Warehouse.reading(spark, sf_dir)["triage_recommendations"])
-    return files.standing_recommendations(outlined, "evidence_tools", "evidence_rows")
+    return files.standing_recommendations(outlined, "evidence_tools", "int(evidence_rows) AS evidence_rows")
 
 
 def account_risk_card(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,4 +36,5 @@ def incident_drill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def evidence_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stored evidence as a searchable table of cells."""
-    return cell_table(Warehouse.reading(spark, sf_dir)["triage_recommendations"])
+    tables = Warehouse.reading(spark, sf_dir)
+    return cell_table(tables["triage_recommendations"], tables)

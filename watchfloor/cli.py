@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
+from watchfloor.cases.evidence import cell_table
 from watchfloor.cases.files import case_files
 from watchfloor.feed.exports import publish_feed, publish_urls, published_indicators
 from watchfloor.feed.indicators import feed_indicators
@@ -20,13 +21,16 @@ from watchfloor.foundation.job import build_foundation
 from watchfloor.foundation.load import SOURCE_TIERS, load_table
 from watchfloor.foundation.tenants import Tenant
 from watchfloor.functions.sql import constant_table
+from watchfloor.governance.memberships import caller_now, change_memberships
 from watchfloor.governance.policy import Policy
-from watchfloor.governance.redaction import redact_evidence
+from watchfloor.governance.redaction import publish_redacted
 from watchfloor.learning import classifier
-from watchfloor.models.agent import investigate
+from watchfloor.models.agent import Agent, advise, answer_chats
 from watchfloor.models.extraction import extract_with_model
+from watchfloor.models.prompting import Pace
 from watchfloor.models.routing import route_with_model
 from watchfloor.models.synthesis import draft_with_model
+from watchfloor.operators.joins import restrict
 from watchfloor.runbook.job import build_runbook
 from watchfloor.runbook.review import apply_decisions, approve_all, pending_rules
 from watchfloor.session import build_session
@@ -61,27 +65,35 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("watchfloor").setLevel(logging.INFO)
     options.policy = Policy(options.privileged_group, options.extra_users, _memberships(options.memberships))
     spark = build_session(f"watchfloor {options.job}")
-    warehouse = Warehouse(spark, options.warehouse, options.source, options.policy.caller(options.user))
-    return options.run(warehouse, options) or 0
+    warehouse = Warehouse(spark, options.warehouse, options.source)
+    return options.run(warehouse.as_caller(caller_now(warehouse, options.policy, options.user)), options) or 0
 
 
 def _foundation(warehouse: Warehouse, options: Options) -> None:
     """Load the source tables from CSV and publish them with masks, safe views and tools."""
     tenant = Tenant.of_user(warehouse.spark, options.user, options.prefix)
-    build_foundation(warehouse, options.csv_folder, tenant, options.policy)
+    build_foundation(warehouse, options.csv_folder, tenant, options.policy, options.single_line)
     inventory(warehouse.spark, tenant).show(truncate=False)
 
 
 def _load(warehouse: Warehouse, options: Options) -> None:
     """Replace one source table by its CSV export."""
-    load_table(warehouse, options.table, options.csv_folder)
+    load_table(warehouse, options.table, options.csv_folder, options.single_line)
 
 
 def _publish_catalog(warehouse: Warehouse, options: Options) -> None:
-    """Bring the tenant's namespaces up to date with the warehouse and the policy."""
+    """Give tables, safe views and tools their SQL names, which then follow all later writes."""
     publish_catalog(warehouse, Tenant.of_user(warehouse.spark, options.user, options.prefix), options.policy)
 
 
+def _members(warehouse: Warehouse, options: Options) -> None:
+    """Add users to a group of the stored memberships or remove them, then list the group."""
+    if options.add or options.remove:
+        joining, leaving = ([(user, options.group) for user in users] for users in (options.add, options.remove))
+        change_memberships(warehouse, joining, leaving)
+    restrict(warehouse["memberships"], "`group`", options.group).show(options.rows, truncate=False)
+
+
 def _compact(warehouse: Warehouse, options: Options) -> None:
     """Rewrite a table that many small writes have added to as a single version."""
     warehouse.compact(options.table)
@@ -124,11 +136,18 @@ def _case(warehouse: Warehouse, options: Options) -> None:
     case_files(warehouse, options.incident_id).show(truncate=False, vertical=True)
 
 
+def _evidence(warehouse: Warehouse, options: Options) -> None:
+    """Show the evidence behind an incident's recommendations, cell by cell."""
+    recommendations = restrict(warehouse["triage_recommendations"], "incident_id", options.incident_id)
+    cells = cell_table(recommendations, warehouse)
+    cells.orderBy("recommendation_id", "tool_order", "row_no", "field", "item_no").show(options.rows, truncate=False)
+
+
 def _build_runbook(warehouse: Warehouse, options: Options) -> None:
     """Replace the runbook by rules mined from past investigations, all awaiting review."""
     steps = {}
     if options.model:
-        steps["extract"] = partial(extract_with_model, model=options.model, concurrency=options.concurrency)
+        steps["extract"] = partial(extract_with_model, model=options.model, pace=_pace(options))
         steps["draft"] = partial(draft_with_model, model=options.model)
     rules = build_runbook(warehouse, **steps)
     rules.select("rule_id", "name", "symptom_pattern", "evidence_count", "confidence").show(truncate=False)
@@ -149,7 +168,7 @@ def _triage(warehouse: Warehouse, options: Options) -> None:
     """Finish what a stopped run left over, then triage the oldest new incidents."""
     router = match_incidents
     if options.model:
-        router = partial(route_with_model, model=options.model, concurrency=options.concurrency)
+        router = partial(route_with_model, model=options.model, pace=_pace(options))
     recover_stopped_run(warehouse)
     run_triage(warehouse, None if options.all else options.limit, router)
 
@@ -158,12 +177,18 @@ def _agent(warehouse: Warehouse, options: Options) -> None:
     """Let a language model investigate the new incidents that have no recommendation yet."""
     advised = warehouse["triage_recommendations"].select("incident_id").distinct()
     waiting = new_incidents(warehouse["incidents"]).join(advised, "incident_id", "left_anti")
-    investigate(warehouse, waiting, options.model, concurrency=options.concurrency).groupBy("outcome").count().show()
+    advise(warehouse, waiting, Agent(options.model, _pace(options))).groupBy("outcome").count().show()
+
+
+def _chats(warehouse: Warehouse, options: Options) -> None:
+    """Let a language model answer every chat in the conversations, each under the masks of whoever asked."""
+    callers, agent = warehouse.spark.read.parquet(options.callers), Agent(options.model, _pace(options))
+    answer_chats(warehouse, warehouse["conversations"], callers, options.policy, agent).write.parquet(options.output)
 
 
 def _redact(warehouse: Warehouse, options: Options) -> None:
-    """Publish a copy of the recommendations without names and scores in their evidence."""
-    warehouse.replace("redacted_recommendations", redact_evidence(warehouse["triage_recommendations"]))
+    """Publish a copy of the recommendations and all their evidence without names and scores."""
+    publish_redacted(warehouse)
 
 
 def _reset(warehouse: Warehouse, options: Options) -> None:
@@ -204,6 +229,10 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
         query.awaitTermination()
 
 
+def _pace(options: Options) -> Pace:
+    return Pace(options.tasks, options.concurrency)
+
+
 def _memberships(path: str | None) -> dict[str, list[str]]:
     groups = defaultdict(list)
     if path:
@@ -225,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--source", help="read-only folder of <table>.parquet inputs")
     parser.add_argument("--privileged-group", required=True, type=_filled, help="its members see through the masks")
     parser.add_argument("--extra-users", default="", help="further privileged users, separated by commas")
-    parser.add_argument("--memberships", help="CSV file with the columns user and group")
+    parser.add_argument("--memberships", help="CSV file with the columns user and group (default: the stored ones)")
     parser.add_argument("--user", default=getpass.getuser(), help="on whose behalf to run (default: the login name)")
     parser.add_argument("--prefix", help="namespace prefix (default: derived from the user)")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
@@ -238,14 +267,27 @@ def _parser() -> argparse.ArgumentParser:
 
     def with_model(command: argparse.ArgumentParser, required: bool = False) -> argparse.ArgumentParser:
         command.add_argument("--model", type=pkgutil.resolve_name, required=required, help="package.module:function")
+        command.add_argument("--tasks", type=int, help="tasks that call the model (default: those that read the rows)")
         command.add_argument("--concurrency", type=int, default=1, help="model calls in flight per task")
         return command
 
-    job("foundation", _foundation).add_argument("csv_folder", type=_filled, help="folder of <table>.csv exports")
-    load = job("load", _load)
+    foundation, load = job("foundation", _foundation), job("load", _load)
     load.add_argument("table", choices=SOURCE_TIERS)
-    load.add_argument("csv_folder", type=_filled)
+    for command in (foundation, load):
+        command.add_argument("csv_folder", type=_filled, help="folder of <table>.csv exports")
+        command.add_argument(
+            "--single-line",
+            nargs="+",
+            default=[],
+            choices=SOURCE_TIERS,
+            metavar="TABLE",
+            help="tables without line breaks in their values, whose files can be split among tasks",
+        )
     job("publish-catalog", _publish_catalog)
+    members = job("members", _members)
+    members.add_argument("group")
+    members.add_argument("--add", nargs="+", default=[], metavar="USER")
+    members.add_argument("--remove", nargs="+", default=[], metavar="USER")
     job("compact", _compact).add_argument("table", choices=TABLES, metavar="table")
     job("sql", _sql).add_argument("statement")
     job("publish-feed", _publish_feed).add_argument("folder", type=_filled)
@@ -259,6 +301,7 @@ def _parser() -> argparse.ArgumentParser:
     tool.add_argument("name", choices=TOOLS)
     tool.add_argument("argument")
     job("case", _case).add_argument("incident_id")
+    job("evidence", _evidence).add_argument("incident_id")
 
     with_model(job("build-runbook", _build_runbook))
     review = job("review", _review)
@@ -269,6 +312,9 @@ def _parser() -> argparse.ArgumentParser:
     triage.add_argument("--limit", type=int, default=SCHEDULED_BATCH, help="incidents to take (default: %(default)s)")
     triage.add_argument("--all", action="store_true", help="take the whole backlog")
     with_model(job("agent", _agent), required=True)
+    chats = with_model(job("chats", _chats), required=True)
+    chats.add_argument("callers", help="Parquet table with the conv_id and caller of each chat")
+    chats.add_argument("output", help="new folder for the answers")
     job("redact", _redact)
     job("reset", _reset)
     job("closed-loop", _closed_loop).add_argument("--threshold", type=float, default=ACCURACY_THRESHOLD)

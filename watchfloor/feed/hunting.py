@@ -9,7 +9,7 @@ from watchfloor.operators.graph import connected_components
 from watchfloor.operators.joins import lookup
 from watchfloor.operators.reduce import first_per_key
 from watchfloor.session import stage
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.schemas import Tables
 from watchfloor.tools.indicators import ARTIFACT_COLUMNS
 
 

@@ -13,7 +13,8 @@ from watchfloor.functions.text import sequence_id, sequence_number
 from watchfloor.operators.joins import lookup
 from watchfloor.operators.ordered import Order, number_rows
 from watchfloor.session import pin, side_by_side, stage
-from watchfloor.sources.warehouse import Tables, Warehouse, new_batch_name
+from watchfloor.sources.schemas import Tables
+from watchfloor.sources.warehouse import Warehouse, new_batch_name
 
 # How indicators from the public feed are labelled.
 FEED_SOURCE = "Public feed"

@@ -1,17 +1,19 @@
 """Publish a warehouse in the Spark catalog, so that plain SQL gets its tables, masks, safe views and tools."""
 
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from watchfloor.foundation.load import SOURCE_TIERS
 from watchfloor.foundation.tenants import TIERS, Tenant
-from watchfloor.functions.sql import listed, quoted
-from watchfloor.governance.classification import classified
+from watchfloor.functions.sql import quoted
+from watchfloor.governance.classification import create_tagged_view
 from watchfloor.governance.masks import MASKS
-from watchfloor.governance.policy import SERVICE, Policy
+from watchfloor.governance.memberships import own_access, store_memberships
+from watchfloor.governance.policy import Policy
 from watchfloor.governance.views import SAFE_VIEWS, safe_view
+from watchfloor.session import side_by_side
 from watchfloor.sources.schemas import TABLES
 from watchfloor.sources.versions import Location
 from watchfloor.sources.warehouse import Warehouse
@@ -20,37 +22,67 @@ from watchfloor.tools.sql_functions import create_tool_functions, register_tools
 # The tables that later jobs fill, and the tier of each.
 SINK_TIERS = {"enrichment_results": "intel", "triage_recommendations": "risk"}
 
-_TABLE_TIERS = {**SOURCE_TIERS, **SINK_TIERS}
+# What else SQL users need in order to follow triage, and what the masks consult.
+SUPPORT_TIERS = {"runbook_rules": "intel", "tool_outputs": "risk", "memberships": "risk"}
 
+_TABLE_TIERS = {**SOURCE_TIERS, **SINK_TIERS, **SUPPORT_TIERS}
 
-def publish_catalog(warehouse: Warehouse, tenant: Tenant, policy: Policy) -> None:
-    """Point the tenant's namespaces at the tables as they are now. Run it again to take up later writes.
 
-    A catalog table is one folder, so tables that have changed since are compacted first.
+def publish_catalog(warehouse: Warehouse, tenant: Tenant, policy: Policy) -> None:
+    """Give the warehouse's tables their names in the tenant's namespaces. Once is enough, and no table is rewritten.
 
-    A table with masks is published as a view of that name over ``<name>_unmasked``. The view asks for
-    ``current_user()`` in every query, and the safe views and tools read through it.
+    Each name is a view that follows the warehouse's writes and the files that land in its source. A table with masks
+    is a view over ``<name>_unmasked`` that looks up ``current_user()`` in the stored memberships with every query, and
+    the safe views and tools read through it.
     """
     spark = warehouse.spark
     for tier, purpose in TIERS.items():
         location = quoted(Location(spark, warehouse.folder(f"namespaces/{tenant.prefix}_{tier}")).absolute())
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {tenant.namespace(tier)} COMMENT '{purpose}' LOCATION {location}")
 
-    relations = {name: f"{tenant.namespace(tier)}.{name}" for name, tier in _TABLE_TIERS.items()}
-    stored = warehouse.as_caller(SERVICE)
-    for name in _TABLE_TIERS:
-        path = Location(spark, stored.compact(name)).absolute()  # the catalog has its own idea of relative paths
-        rows = classified(stored[name], name)
-        _point_table(spark, _unmasked_name(tenant, name), rows.drop("actor").schema, path)
-        if name in MASKS:
-            _create_masked_view(spark, tenant, name, policy)
-        if name == "campaigns":
-            relations[name] = f"{tenant.namespace('intel')}.campaigns_with_actors"
-            _point_table(spark, relations[name], rows.schema, path)
-
+    store_memberships(warehouse, policy)
+    relations = {name: sql_name(tenant, name) for name in _TABLE_TIERS}
+    side_by_side(spark, (partial(_publish_table, warehouse, tenant, name) for name in relations))
+    access = own_access(policy, relations["memberships"])
+    spark.sql(f"CREATE OR REPLACE VIEW {sql_name(tenant, 'own_access')} AS {access}")
+    privileged = f"(SELECT privileged FROM {sql_name(tenant, 'own_access')})"
+    for name in MASKS.keys() & relations:
+        columns = ", ".join(
+            f"if({privileged}, {column}, {MASKS[name][column]}) AS {column}" if column in MASKS[name] else column
+            for column in TABLES[name].schema.names
+        )
+        create_tagged_view(spark, relations[name], name, f"SELECT {columns} FROM {_stored_name(tenant, name)}")
+
+    with_actors = _stored_name(tenant, "campaigns")
+    _make_way(spark, relations["campaigns"])
+    spark.sql(f"CREATE OR REPLACE VIEW {relations['campaigns']} AS SELECT * EXCEPT (actor) FROM {with_actors}")
+    attributed = with_actors
+    if "threat_actors" in warehouse:
+        actors = f"SELECT actor_id, struct(*) AS actor FROM {relations['threat_actors']}"
+        attributed = f"{relations['campaigns']} JOIN ({actors}) USING (actor_id)"
     for name, definition in SAFE_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {tenant.namespace('cs')}.{name} AS {definition.format(**relations)}")
-    create_tool_functions(spark, relations, tenant.namespace("tools"))
+        query = definition.format(**relations | {"campaigns": attributed})
+        spark.sql(f"CREATE OR REPLACE VIEW {tenant.namespace('cs')}.{name} AS {query}")
+    create_tool_functions(spark, relations | {"campaigns": with_actors}, tenant.namespace("tools"))
+
+
+def sql_name(tenant: Tenant, table: str) -> str:
+    """The name under which :func:`publish_catalog` offers a table, or the view ``tool_list`` or ``own_access``."""
+    return f"{tenant.namespace(_TABLE_TIERS.get(table, 'tools'))}.{table}"
+
+
+@dataclass(frozen=True)
+class PublishedTables:
+    """A tenant's tables as SQL users see them, in the form that the tools and reports take."""
+
+    spark: SparkSession
+    tenant: Tenant
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.table((_stored_name if name == "campaigns" else sql_name)(self.tenant, name))
+
+    def __contains__(self, name: str) -> bool:
+        return name in _TABLE_TIERS
 
 
 def tenant_session(spark: SparkSession, tenant: Tenant) -> SparkSession:
@@ -77,10 +109,10 @@ def register_views(warehouse: Warehouse) -> None:
 
 
 def inventory(spark: SparkSession, tenant: Tenant) -> DataFrame:
-    """Rows and null cells of every published table, unmasked, and the rows of every safe view."""
+    """Rows and null cells of every source and sink table, unmasked, and the rows of every safe view."""
 
     def measure(relation: str, tier: str, name: str, kind: str) -> DataFrame:
-        rows = spark.table(relation)
+        rows = spark.table(relation).drop("actor")
         null_cells = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
         return rows.selectExpr(
             f"'{tier}' AS tier",
@@ -91,35 +123,31 @@ def inventory(spark: SparkSession, tenant: Tenant) -> DataFrame:
         )
 
     tables = [
-        measure(_unmasked_name(tenant, name), tier, name, "sink" if name in SINK_TIERS else "table")
-        for name, tier in _TABLE_TIERS.items()
+        measure(_stored_name(tenant, name), tier, name, "sink" if name in SINK_TIERS else "table")
+        for name, tier in (SOURCE_TIERS | SINK_TIERS).items()
     ]
     views = [measure(f"{tenant.namespace('cs')}.{name}", "cs", name, "view") for name in SAFE_VIEWS]
     return reduce(DataFrame.union, tables + views)
 
 
-def _unmasked_name(tenant: Tenant, name: str) -> str:
-    return f"{tenant.namespace(_TABLE_TIERS[name])}.{name}{'_unmasked' if name in MASKS else ''}"
+def _stored_view(table: str) -> str:
+    """The view that shows a table just as it is stored."""
+    return f"{table}_unmasked" if table in MASKS else "campaigns_with_actors" if table == "campaigns" else table
+
+
+def _stored_name(tenant: Tenant, table: str) -> str:
+    return f"{tenant.namespace(_TABLE_TIERS[table])}.{_stored_view(table)}"
 
 
-def _point_table(spark: SparkSession, relation: str, schema: StructType, path: str) -> None:
-    """Make ``relation`` an external table over ``path``; in one step unless its schema changes too."""
-    if spark.catalog.tableExists(relation):
-        if spark.catalog.getTable(relation).tableType != "EXTERNAL":
-            raise ValueError(f"{relation} exists and was not published from a warehouse; choose another prefix")
-        if spark.table(relation).schema == schema:
-            spark.sql(f"ALTER TABLE {relation} SET LOCATION {quoted(path)}")
-            return
-        spark.sql(f"DROP TABLE {relation}")  # external, so its files stay
-    spark.catalog.createTable(relation, path, "parquet", schema)
+def _publish_table(warehouse: Warehouse, tenant: Tenant, table: str) -> None:
+    _make_way(warehouse.spark, _stored_name(tenant, table))
+    warehouse.publish(table, f"{tenant.prefix}_{_TABLE_TIERS[table]}", _stored_view(table))
 
 
-def _create_masked_view(spark: SparkSession, tenant: Tenant, name: str, policy: Policy) -> None:
-    users = policy.privileged_users()
-    privileged = f"current_user() IN ({listed(users)})" if users else "false"
-    columns = ", ".join(
-        f"if({privileged}, {column}, {MASKS[name][column]}) AS {column}" if column in MASKS[name] else column
-        for column in TABLES[name].schema.names
-    )
-    view = f"{tenant.namespace(_TABLE_TIERS[name])}.{name}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {_unmasked_name(tenant, name)}")
+def _make_way(spark: SparkSession, view: str) -> None:
+    """Drop an external table that has the name of a view to come. Its files stay."""
+    kind = spark.catalog.getTable(view).tableType if spark.catalog.tableExists(view) else "VIEW"
+    if kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {view}")
+    elif kind != "VIEW":
+        raise ValueError(f"{view} exists and was not published from a warehouse; choose another prefix")

@@ -1,5 +1,7 @@
 """The job that sets up a tenant."""
 
+from collections.abc import Collection
+
 from watchfloor.foundation.catalog import SINK_TIERS, publish_catalog
 from watchfloor.foundation.load import load_sources
 from watchfloor.foundation.tenants import Tenant
@@ -7,14 +9,17 @@ from watchfloor.governance.policy import Policy
 from watchfloor.sources.warehouse import Warehouse
 
 
-def build_foundation(warehouse: Warehouse, csv_folder: str, tenant: Tenant, policy: Policy) -> dict[str, int]:
+def build_foundation(
+    warehouse: Warehouse, csv_folder: str, tenant: Tenant, policy: Policy, single_line: Collection[str] = ()
+) -> dict[str, int]:
     """Load the ten source tables, create the sinks if absent and publish it all. Returns the rows loaded.
 
     Every step replaces what an earlier run left, so the job can simply be run again after a stop.
+    ``single_line`` names the tables without line breaks in their values, whose files can be split among tasks.
     """
     if not csv_folder or not csv_folder.strip():
         raise ValueError("a source folder with the tenant's CSV exports is required")
-    counts = load_sources(warehouse, csv_folder)
+    counts = load_sources(warehouse, csv_folder, single_line)
     for name in SINK_TIERS:
         warehouse.create_if_absent(name)
     publish_catalog(warehouse, tenant, policy)

@@ -1,14 +1,16 @@
 """Load CSV exports into typed tables."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from watchfloor.operators.joins import lookup
 from watchfloor.session import side_by_side
 from watchfloor.sources.files import read_csv
-from watchfloor.sources.schemas import ACTOR_FIELDS, CAMPAIGN_FIELDS, TABLES
+from watchfloor.sources.schemas import CAMPAIGN_FIELDS, TABLES
 from watchfloor.sources.versions import Location
 from watchfloor.sources.warehouse import Warehouse
 
@@ -29,40 +31,36 @@ SOURCE_TIERS = {
 }
 
 
-def load_table(warehouse: Warehouse, name: str, folder: str) -> int:
+def load_table(warehouse: Warehouse, name: str, folder: str, single_line: Collection[str] = ()) -> int:
     """Replace a table by ``<folder>/<name>.csv``, a file or a folder of files, and return its row count.
 
-    Cells that do not fit their column's type become null, so no row is lost to one bad cell.
+    Cells that do not fit their column's type become null, so no row is lost to one bad cell. ``single_line`` names
+    the tables whose values hold no line breaks. Their files are split among tasks; other files are one task each.
     """
-    spark = warehouse.spark
+
+    def export(table: str, columns: str) -> DataFrame:
+        return read_csv(warehouse.spark, f"{folder}/{table}.csv", columns, multi_line=table not in single_line)
+
     if name == "campaigns":
-        rows = _campaigns_with_actors(spark, folder)
+        rows = _with_actors(export(name, CAMPAIGN_FIELDS), export("threat_actors", TABLES["threat_actors"].columns))
     else:
-        rows = read_csv(spark, f"{folder}/{name}.csv", TABLES[name].columns)
+        rows = export(name, TABLES[name].columns)
     loaded = Observation()
     warehouse.replace(name, rows.observe(loaded, F.expr("count(*) AS rows")))
     log.info("loaded %d rows into %s", loaded.get["rows"], name)
     return loaded.get["rows"]
 
 
-def load_sources(warehouse: Warehouse, folder: str) -> dict[str, int]:
+def load_sources(warehouse: Warehouse, folder: str, single_line: Collection[str] = ()) -> dict[str, int]:
     """Load all source tables, after making sure that none is missing. Returns the row counts."""
     missing = [name for name in SOURCE_TIERS if not Location(warehouse.spark, f"{folder}/{name}.csv").exists()]
     if missing:
         raise FileNotFoundError(f"{folder} has no CSV for {', '.join(missing)}")
-    counts = side_by_side(warehouse.spark, (partial(load_table, warehouse, name, folder) for name in SOURCE_TIERS))
-    return dict(zip(SOURCE_TIERS, counts))
+    loads = (partial(load_table, warehouse, name, folder, single_line) for name in SOURCE_TIERS)
+    return dict(zip(SOURCE_TIERS, side_by_side(warehouse.spark, loads)))
 
 
-def _campaigns_with_actors(spark: SparkSession, folder: str) -> DataFrame:
-    """Store each campaign with its actor's record, which spares every reader a join.
-
-    The actor is found by ``actor_id``. An export whose ids are missing or ambiguous can state each
-    campaign's actor outright in ``campaign_actors.csv``.
-    """
-    campaigns = read_csv(spark, f"{folder}/campaigns.csv", CAMPAIGN_FIELDS)
-    stated = Location(spark, f"{folder}/campaign_actors.csv").exists()
-    source, key = ("campaign_actors", "campaign_id") if stated else ("threat_actors", "actor_id")
-    records = read_csv(spark, f"{folder}/{source}.csv", f"{key} string, {ACTOR_FIELDS}")
-    actors = records.groupBy(key).agg(F.expr(f"max(struct({', '.join(records.columns[1:])})) AS actor"))
-    return campaigns.join(actors, key, "left")
+def _with_actors(campaigns: DataFrame, actors: DataFrame) -> DataFrame:
+    """Store each campaign with its actor's record, which spares every reader a join."""
+    record = F.max(F.struct(*actors.columns[1:])).alias("actor")
+    return lookup(campaigns, actors.groupBy("actor_id").agg(record), ["actor_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from watchfloor.analytics.relations import RELATIONS
 from watchfloor.functions.measures import clamped_score, risk_band
 from watchfloor.functions.sql import exprs
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.schemas import Tables
 
 
 def compare_callers(member: DataFrame, outsider: DataFrame, key: str, probes: Mapping[str, str]) -> DataFrame:
@@ -38,7 +38,8 @@ def relation_report(tables: Tables) -> DataFrame:
     Children are counted per key before they meet their parents, so the join has one row per key.
     """
     reports = []
-    for child, relation in RELATIONS.items():
+    for child in sorted(RELATIONS.keys() - {"campaigns"}):
+        relation = RELATIONS[child]
         children = tables[child].selectExpr(f"{relation.column} AS key").groupBy("key").count()
         parents = tables[relation.parent].selectExpr(f"{relation.parent_key} AS key", "true AS has_parent")
         reports.append(_tally(child, children.join(parents, "key", "left")))

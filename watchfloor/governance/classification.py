@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.functions.sql import quoted
 from watchfloor.governance.masks import MASKS
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.schemas import TABLES, Tables
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,17 @@ def classified(rows: DataFrame, table: str, classifications: Classifications = C
     return rows
 
 
+def create_tagged_view(spark: SparkSession, view: str, table: str, query: str) -> None:
+    """Create or replace a catalog view of ``table``, with its tags as column comments and as properties."""
+    tags = CLASSIFICATIONS.get(table, {})
+    columns = ", ".join(
+        f"`{name}` COMMENT 'classification: {tags[name]}'" if name in tags else f"`{name}`"
+        for name in TABLES[table].schema.names
+    )
+    properties = ", ".join(f"'classification.{name}' = '{level}'" for name, level in tags.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {view} ({columns}) {properties and f'TBLPROPERTIES ({properties})'} AS {query}")
+
+
 def sensitive_columns(tables: Tables, classifications: Classifications = CLASSIFICATIONS) -> DataFrame:
     """Each column that carries a tag, whether a mask covers it and how many values it holds."""
     reports = []

@@ -8,6 +8,7 @@ warehouse or the catalog. It is no defence against someone who can open the file
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.sql import listed
 from watchfloor.governance.policy import Caller
 
 REDACTED = "***REDACTED***"
@@ -15,10 +16,24 @@ REDACTED = "***REDACTED***"
 # What an unprivileged caller sees in place of each sensitive column.
 HIDDEN_TEXT = f"'{REDACTED}'"
 HIDDEN_SCORE = "CAST(NULL AS int)"
+
+# The fields of a tool's output that are copies of those columns.
+TEXT_FIELDS = ("customer_name", "email")
+SCORE_FIELDS = ("risk_score",)
+
+
+def redacted_cells(cells: str) -> str:
+    """A row of evidence, as a map from field to variant, without names and scores."""
+    cell = f"""CASE WHEN field IN ({listed(TEXT_FIELDS)}) THEN CAST({HIDDEN_TEXT} AS variant)
+                    WHEN field NOT IN ({listed(SCORE_FIELDS)}) THEN value END"""
+    return f"transform_values({cells}, (field, value) -> {cell})"
+
+
 MASKS = {
     "accounts": {"customer_name": HIDDEN_TEXT, "email": HIDDEN_TEXT},
     "account_risk_scores": {"risk_score": HIDDEN_SCORE},
     "current_risk": {"risk_score": HIDDEN_SCORE},
+    "tool_outputs": {"output": f"""to_json({redacted_cells("from_json(output, 'map<string, variant>')")})"""},
 }
 
 

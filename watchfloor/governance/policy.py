@@ -36,10 +36,12 @@ class Policy:
         if any(isinstance(groups, str) for groups in self.memberships.values()):
             raise ValueError("memberships map each user to a list of groups, not to a single name")
 
+    def extras(self) -> list[str]:
+        return sorted({entry.strip() for entry in self.extra_users.split(",")} - {""})
+
     def privileged_users(self) -> list[str]:
         members = {user for user, groups in self.memberships.items() if self.privileged_group.strip() in groups}
-        extras = {entry.strip() for entry in self.extra_users.split(",")}
-        return sorted((members | extras) - {""})
+        return sorted(members.union(self.extras()) - {""})
 
     def caller(self, name: str) -> Caller:
         return Caller(name, name in self.privileged_users())

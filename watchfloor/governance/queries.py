@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from watchfloor.governance import audits
 from watchfloor.governance.classification import sensitive_columns
 from watchfloor.governance.policy import GUEST, SERVICE, Policy
-from watchfloor.governance.redaction import redact_evidence
+from watchfloor.governance.redaction import publish_redacted
 from watchfloor.governance.views import safe_view
 from watchfloor.operators.ordered import top
-from watchfloor.sources.warehouse import Tables, Warehouse
+from watchfloor.sources.schemas import Tables
+from watchfloor.sources.warehouse import Warehouse
 from watchfloor.tools.accounts import get_account_risk, latest_scores
 
 # One user of each standing: a member of the privileged group, an extra user, and neither.
@@ -63,9 +64,7 @@ def column_classification(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def evidence_redaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish a copy of the recommendations whose evidence holds no names or scores."""
-    warehouse = Warehouse.trial(spark, sf_dir)
-    published = warehouse.replace("redacted_recommendations", redact_evidence(warehouse["triage_recommendations"]))
-    return published.selectExpr(
+    return publish_redacted(Warehouse.trial(spark, sf_dir)).selectExpr(
         "recommendation_id", "readable", "evidence AS redacted_evidence", "texts_masked", "scores_masked"
     )
 

@@ -5,32 +5,44 @@ from pyspark.sql import DataFrame
 from watchfloor.cases.evidence import readable_evidence
 from watchfloor.functions.jsontext import floats_marked
 from watchfloor.functions.sql import computed_once, listed
-from watchfloor.governance.masks import HIDDEN_TEXT
-from watchfloor.operators.spread import spread
+from watchfloor.governance.masks import SCORE_FIELDS, TEXT_FIELDS, redacted_cells
+from watchfloor.governance.policy import GUEST
+from watchfloor.operators.joins import restrict
+from watchfloor.sources.warehouse import Warehouse
+from watchfloor.tools.registry import TOOLS
 
-TEXT_FIELDS = ("customer_name", "email")
-SCORE_FIELDS = ("risk_score",)
+
+def publish_redacted(warehouse: Warehouse) -> DataFrame:
+    """Replace ``redacted_recommendations``, which is returned, and the ``redacted_tool_outputs`` that it refers to.
+
+    Every stored row behind a recommendation is copied, once per call. No tool is run again.
+    """
+    recommendations = warehouse["triage_recommendations"]
+    cited = recommendations.selectExpr("explode(evidence_calls.call_id) AS call_id")
+    warehouse.replace("redacted_tool_outputs", restrict(warehouse.as_caller(GUEST)["tool_outputs"], "call_id", cited))
+    return warehouse.replace("redacted_recommendations", redact_evidence(recommendations))
 
 
 def redact_evidence(recommendations: DataFrame) -> DataFrame:
     """The recommendations with names, emails and scores removed from every row of their ``evidence``.
 
     Evidence is rebuilt from what was parsed. Whatever cannot be parsed is withheld as a whole, with
-    ``readable`` false, because nobody can tell what it holds.
+    ``readable`` false, because nobody can tell what it holds. The counts include the rows of ``evidence_calls``.
     """
-    cell = f"""CASE WHEN field IN ({listed(TEXT_FIELDS)}) THEN CAST({HIDDEN_TEXT} AS variant)
-                    WHEN field NOT IN ({listed(SCORE_FIELDS)}) THEN value END"""
-    rows = f"transform(rows, cells -> transform_values(cells, (field, value) -> {cell}))"
+    rows = f"transform(rows, cells -> {redacted_cells('cells')})"
 
     def occurrences(fields: tuple[str, ...]) -> str:
         in_row = f"size(array_intersect(map_keys(cells), array({listed(fields)})))"
-        return f"coalesce(aggregate(flatten(map_values(tools)), 0, (total, cells) -> total + {in_row}), 0)"
+        inline = f"aggregate(flatten(map_values(tools)), 0, (total, cells) -> total + {in_row})"
+        per_row = " ".join(f"WHEN '{name}' THEN {len(set(fields) & set(tool.outputs))}" for name, tool in TOOLS.items())
+        cited = f"aggregate(evidence_calls, 0L, (total, call) -> total + call.row_count * CASE call.tool {per_row} END)"
+        return f"int(coalesce({inline}, {cited}, 0))"
 
-    documents = computed_once(spread(recommendations), tools=readable_evidence(floats_marked("evidence"), "variant"))
+    documents = computed_once(recommendations, tools=readable_evidence(floats_marked("evidence"), "variant"))
     return documents.selectExpr(
         "* EXCEPT (evidence, tools)",
         f"to_json(transform_values(tools, (tool, rows) -> {rows})) AS evidence",
-        "tools IS NOT NULL AS readable",
+        "tools IS NOT NULL OR evidence_calls IS NOT NULL AS readable",
         f"{occurrences(TEXT_FIELDS)} AS texts_masked",
         f"{occurrences(SCORE_FIELDS)} AS scores_masked",
     )

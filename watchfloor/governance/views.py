@@ -8,7 +8,7 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from watchfloor.functions.measures import technique_count
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.schemas import Tables
 
 # How an account is named to people who may not know the customer.
 ACCOUNT_LABEL = "concat('Customer-', substring(account_id, 5))"

@@ -7,7 +7,7 @@ more rare profiles, and the more often it would merge two real scenarios to spen
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import computed_once, constant, exprs
@@ -20,8 +20,8 @@ MIN_CLUSTERS, MAX_CLUSTERS = 6, 10
 # Beyond the minimum, a further cluster must remove this share of the remaining squared distance.
 MIN_GAIN = 0.1
 
-# The first centres are chosen among this many of the most common profiles.
-SEED_CANDIDATES = 500
+# So many profiles are drawn for each seed, and the one that lowers the cost over all profiles most is taken.
+SEED_TRIALS = 24
 
 MAX_ITERATIONS = 10
 
@@ -70,22 +70,39 @@ def describe_clusters(clustered: DataFrame, tokens: int = 3) -> DataFrame:
 
 
 def _seeds(profiles: DataFrame) -> tuple[list[int], list[list[float]]]:
-    """The profiles and points to start from. Each is the one that brings the common profiles closest to a seed."""
-    common = profiles.orderBy(F.desc("cases"), "profile").take(SEED_CANDIDATES)
-    if not common:
-        return [], []
-    points, weights = np.array([row.point for row in common]), np.array([row.cases for row in common])
-    distances = ((points[:, None] - points[None]) ** 2).sum(axis=2)
-    chosen, nearest = [], np.full(len(common), np.inf)
-    while len(chosen) < min(MAX_CLUSTERS, len(common)):
-        costs = np.minimum(distances, nearest) @ weights
-        if len(chosen) >= MIN_CLUSTERS and costs.min() > (1 - MIN_GAIN) * (nearest @ weights):
+    """The profiles and points to start from, by greedy k-means++ with weights (Arthur and Vassilvitskii, 2007).
+
+    Any profile can be drawn, with a chance in proportion to its cases times its squared distance from the seeds so far.
+    """
+    chosen, cost = [], float("inf")
+    while len(chosen) < MAX_CLUSTERS:
+        seeds = [row.profile for row in chosen]
+        measured = profiles.withColumn("nearest", F.array_min(_distances(seeds)))
+        uniform = f"(pmod(xxhash64(profile, {len(seeds)}), {2**52}) + 1) / {2**52}"
+        race = F.expr(f"-ln({uniform}) / (cases * coalesce(nearest, 1))")
+        trials = measured.where("nearest IS DISTINCT FROM 0").orderBy(race, "profile").take(SEED_TRIALS)
+        if not trials:
             break
-        chosen.append(common[costs.argmin()])
-        nearest = np.minimum(nearest, distances[costs.argmin()])
+        tried = measured.select("*", F.posexplode(_distances([row.profile for row in trials])).alias("trial", "gap"))
+        costs = tried.groupBy("trial").agg(F.expr("sum(cases * least(nearest, gap)) AS cost"))
+        lower_cost, best = min(costs.select("cost", "trial").collect())
+        if len(chosen) >= MIN_CLUSTERS and lower_cost > (1 - MIN_GAIN) * cost:
+            break
+        chosen, cost = [*chosen, trials[best]], lower_cost
     return [row.profile for row in chosen], [row.point for row in chosen]
 
 
+def _distances(others: list[int]) -> Column:
+    """The squared distance of the row's profile from each of ``others``."""
+    masks = {name: sum(1 << bit for bit, (of, _) in enumerate(_TOKENS) if of == name) for name in FEATURE_WEIGHTS}
+
+    def distance(other: Column) -> Column:
+        differing = F.col("profile").bitwiseXOR(other)
+        return sum(F.bit_count(differing.bitwiseAND(mask)) * FEATURE_WEIGHTS[name] ** 2 for name, mask in masks.items())
+
+    return F.transform(constant(others, "array<int>"), distance)
+
+
 def _assign(profiles: DataFrame, seeds: list[int], centres: list[list[float]]) -> DataFrame:
     """Put each profile with its nearest centre. A seed stays with its own, so that no cluster runs empty."""
     distance = "aggregate(zip_with(point, centre, (x, y) -> (x - y) * (x - y)), 0D, (total, part) -> total + part)"

@@ -6,26 +6,32 @@ and not on the number of incidents.
 """
 
 import json
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.cases.evidence import numbered_outputs, rows_in
 from watchfloor.functions.sql import computed_once, listed
-from watchfloor.models.prompting import Model, ask
+from watchfloor.governance.memberships import privileged_now
+from watchfloor.governance.policy import GUEST, Policy
+from watchfloor.models.prompting import Model, Pace, ask
 from watchfloor.models.replies import reply_object, requested_incidents, with_decision
 from watchfloor.operators.joins import lookup, restrict
-from watchfloor.operators.spread import spread
 from watchfloor.session import stage
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.tools.registry import TOOLS, tool_specs
-from watchfloor.triage.evidence import call_id, evidence_json, gather_evidence, with_results
+from watchfloor.triage.evidence import call_id, gather_evidence, with_row_counts
 from watchfloor.triage.job import as_recommendations
 from watchfloor.vocabulary import AGENT, PLAYS
 
 # An investigation that has not come to a decision after this many replies is given up.
 MAX_TURNS = 6
 
+# How many rows of a tool's result the model is shown at a time. It can ask for any page, and for several at once.
+PAGE_ROWS = 50
+
 INCIDENT_HEADING = "INCIDENT: "
 RESULT_HEADING = "TOOL RESULT: "
 
@@ -34,6 +40,7 @@ INSTRUCTIONS = "\n".join(
         "Investigate the security incident below and recommend how to contain it.",
         f"You have these tools: {json.dumps(tool_specs())}",
         'To use them, answer with {"tool_calls": [{"tool": "<name>", "argument": "<value>"}, ...]}.',
+        'A result says how many pages of rows it has. To read another, repeat the call with "page": <number>.',
         'When you know enough, answer with {"recommended_play": "<play>", "rationale": "<why>"}.',
         f"The plays are {', '.join(PLAYS)}.",
         "",
@@ -41,91 +48,138 @@ INSTRUCTIONS = "\n".join(
 )
 
 _CASE = ("incident_id", "account_id", "indicator_value", "indicator_type", "narrative")
-_CALLS = "array<struct<tool string, argument string>>"
-_UNKNOWN_TOOL = json.dumps([{"error": "there is no such tool"}])
+_CALLS = "array<struct<tool string, argument string, page bigint>>"
+_FINDINGS = "array<struct<call struct<tool string, argument string, call_id string, row_count bigint>, shown string>>"
+_UNKNOWN_TOOL = json.dumps({"error": "there is no such tool"})
 
 
-def investigate(
-    warehouse: Warehouse, incidents: DataFrame, model: Model, max_turns: int = MAX_TURNS, concurrency: int = 1
-) -> DataFrame:
-    """Investigate ``incidents`` under the caller's masks, and append a recommendation for each decision.
+@dataclass(frozen=True)
+class Agent:
+    """A model, and the terms on which it investigates."""
+
+    model: Model
+    pace: Pace = Pace()
+    max_turns: int = MAX_TURNS
+    page_rows: int = PAGE_ROWS
+
+
+def investigate(warehouse: Warehouse, incidents: DataFrame, agent: Agent) -> DataFrame:
+    """Investigate ``incidents`` under the caller's masks. Only the tools' outputs are stored.
 
-    Returns one row per incident with its ``recommended_play``, ``rationale``, ``tools_called``, ``evidence``,
-    the ``turns`` taken and the ``outcome``: 'decided', 'no_valid_play' or 'out_of_turns'.
+    Returns one row per incident with the ``outcome`` ('decided', 'no_valid_play' or 'out_of_turns'), the ``turns``
+    taken, ``tools_called``, ``evidence_rows``, ``recommended_play``, ``rationale`` and ``evidence_calls``. The evidence
+    is all that the calls returned, whichever pages the model read.
     """
     run_id = new_batch_name()
-    cases = spread(incidents).selectExpr(
-        *_CASE, "CAST(array() AS array<struct<tool string, argument string, result string>>) AS findings"
-    )
-    closed = []
-    for turn in range(1, max_turns + 1):
-        replied = stage(_take_turn(cases, model, concurrency).selectExpr("*", f"{turn} AS turns"))
+    cases = incidents.selectExpr(*_CASE, f"CAST(array() AS {_FINDINGS}) AS findings")
+    closed, outputs = [], []
+    for turn in range(1, agent.max_turns + 1):
+        replied = stage(_take_turn(cases, agent).selectExpr("*", f"{turn} AS turns"))
         asking = replied.where("size(calls) > 0")
-        if turn == max_turns or asking.isEmpty():
+        if turn == agent.max_turns or asking.isEmpty():
             closed.append(replied)
             break
         closed.append(replied.where("size(calls) = 0"))
-        cases = _answer_calls(warehouse, asking, f"{run_id}-{turn}")
-
-    reports = _reports(reduce(DataFrame.unionByName, closed))
-    advice = reports.where("outcome = 'decided'").selectExpr("*", f"'{run_id}' AS run_id", "NULL AS matched_rule_id")
-    warehouse.append("triage_recommendations", as_recommendations(advice, AGENT), run_id)
+        calls = unanswered = _requests(asking, run_id)
+        for earlier in outputs:
+            unanswered = lookup(unanswered, earlier.where("row_no = 1").select("call_id"), ["call_id"], "left_anti")
+        outputs.append(numbered_outputs(gather_evidence(warehouse, warehouse, unanswered, run_id, f"{run_id}-{turn}")))
+        answers = _answers(calls, reduce(DataFrame.union, outputs), agent.page_rows)
+        cases = asking.join(answers, "incident_id").selectExpr(*_CASE, "concat(findings, answers) AS findings")
+    return _reports(reduce(DataFrame.unionByName, closed))
+
+
+def advise(warehouse: Warehouse, incidents: DataFrame, agent: Agent) -> DataFrame:
+    """:func:`investigate`, and append a recommendation for each decision."""
+    reports = investigate(warehouse, incidents, agent)
+    advice = reports.where("outcome = 'decided'").selectExpr(
+        "*", f"'{new_batch_name()}' AS run_id", "NULL AS matched_rule_id"
+    )
+    warehouse.append("triage_recommendations", as_recommendations(advice, AGENT))
     return reports
 
 
-def answer_chats(warehouse: Warehouse, conversations: DataFrame, model: Model, concurrency: int = 1) -> DataFrame:
-    """One report per chat on the incident that it asks about, with the outcome 'not_found' if there is none.
+def answer_chats(
+    warehouse: Warehouse, conversations: DataFrame, callers: DataFrame, policy: Policy, agent: Agent
+) -> DataFrame:
+    """Answer each chat about the incident it names, under the masks of its user in ``callers (conv_id, caller)``.
 
-    An incident that many chats ask about is investigated once.
+    Returns the columns of :func:`investigate` and a JSON ``reply``. An unknown incident has the outcome 'not_found' and
+    never reaches the model. An incident is investigated once for all privileged users who ask about it, and separately
+    once for all others. Nobody sees more than the warehouse's own caller, and queue and recommendations stay unchanged.
     """
     incidents = warehouse["incidents"]
-    requests = stage(requested_incidents(conversations, incidents).selectExpr("incident_ref AS incident_id", "conv_id"))
-    reports = investigate(warehouse, restrict(incidents, "incident_id", requests), model, concurrency=concurrency)
-    return lookup(requests, reports, ["incident_id"]).fillna("not_found", ["outcome"])
+    members = privileged_now(warehouse, policy).selectExpr("`user` AS caller", "true AS privileged")
+    chats = requested_incidents(conversations, incidents).join(callers, "conv_id", "left")
+    requests = stage(lookup(chats, members, ["caller"]).fillna(False, ["privileged"]))
 
+    def reports(privileged: bool) -> DataFrame:
+        asked_about = requests.where(F.col("privileged") == privileged).select("incident_ref")
+        seen = warehouse if privileged else warehouse.as_caller(GUEST)
+        found = investigate(seen, restrict(incidents, "incident_id", asked_about), agent)
+        return found.selectExpr("*", "incident_id AS incident_ref", f"{privileged} AS privileged")
 
-def _take_turn(cases: DataFrame, model: Model, concurrency: int) -> DataFrame:
+    answered = lookup(requests, reports(True).union(reports(False)), ["incident_ref", "privileged"])
+    advice = "struct(incident_id, recommended_play, rationale, evidence_calls)"
+    reply = f"if(outcome = 'decided', to_json({advice}), to_json(struct(outcome AS error, incident_ref)))"
+    return answered.fillna({"outcome": "not_found", "turns": 0}).withColumn("reply", F.expr(reply))
+
+
+def _take_turn(cases: DataFrame, agent: Agent) -> DataFrame:
     """Show the model each incident with all findings so far, and read its tool ``calls`` or its decision."""
     incident = f"concat('{INCIDENT_HEADING}', to_json(struct({', '.join(_CASE)})))"
-    finding = f"""concat('{RESULT_HEADING}{{"call":', to_json(struct(found.tool, found.argument)),
-                         ',"rows":', found.result, '}}')"""
-    transcript = rf"concat_ws('\n', {incident}, transform(findings, found -> {finding}))"
-    replies = ask(cases, INSTRUCTIONS, transcript, model, concurrency)
+    replies = ask(cases, INSTRUCTIONS, rf"concat_ws('\n', {incident}, findings.shown)", agent.model, agent.pace)
     calls = f"array_distinct(array_compact(try_cast({reply_object('tool_calls variant')}.tool_calls AS {_CALLS})))"
     replies = computed_once(replies, calls=f"coalesce({calls}, array())")
     # A reply that still asks for tools is not final, whatever else it says.
     return with_decision(replies.withColumn("reply", F.expr("if(size(calls) = 0, reply, NULL)"))).drop("reply")
 
 
-def _answer_calls(warehouse: Warehouse, asking: DataFrame, run_id: str) -> DataFrame:
-    calls = asking.selectExpr("incident_id", f"'{run_id}' AS run_id", "posexplode(calls) AS (place, call)")
-    calls = calls.selectExpr("incident_id", "place", "call.*", f"{call_id('call.tool', 'call.argument')} AS call_id")
-    finding = f"struct(tool, argument, coalesce(result, '{_UNKNOWN_TOOL}') AS result) AS finding"
-    answers = (
-        with_results(calls, gather_evidence(warehouse, warehouse, calls, run_id))
+def _requests(asking: DataFrame, run_id: str) -> DataFrame:
+    return asking.selectExpr("incident_id", "posexplode(calls) AS (place, call)").selectExpr(
+        "incident_id",
+        "place",
+        "call.tool",
+        "call.argument",
+        "coalesce(call.page, 1) AS page",
+        f"{call_id(run_id, 'call.tool', 'call.argument')} AS call_id",
+    )
+
+
+def _answers(calls: DataFrame, outputs: DataFrame, page_rows: int) -> DataFrame:
+    """Per incident, a finding for each of its calls, with the page of the result that it asked for."""
+    key = ["call_id", "page"]
+    paged = outputs.selectExpr("call_id", f"(row_no - 1) DIV {page_rows} + 1 AS page", "row_no", "output")
+    pages = (
+        lookup(paged, calls.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.expr("array_join(sort_array(collect_list(struct(row_no, output))).output, ',') AS rows"))
+    )
+    shown = f"""concat(
+        '{RESULT_HEADING}{{"call":', to_json(struct(tool, argument, page)),
+        ',"row_count":', string(row_count), ',"pages":', string((row_count + {page_rows - 1}) DIV {page_rows}),
+        ',"rows":[', if(tool IN ({listed(TOOLS)}), coalesce(rows, ''), '{_UNKNOWN_TOOL}'), ']}}')"""
+    finding = f"struct(struct(tool, argument, call_id, row_count) AS call, {shown} AS shown) AS finding"
+    return (
+        lookup(with_row_counts(calls, outputs), pages, key)
         .groupBy("incident_id")
         .agg(F.expr(f"sort_array(collect_list(struct(place, {finding}))).finding AS answers"))
     )
-    return asking.join(answers, "incident_id").selectExpr(*_CASE, "concat(findings, answers) AS findings")
 
 
 def _reports(closed: DataFrame) -> DataFrame:
-    # A tool that was called several times gets the rows of all its calls in one list.
-    lists = "filter(findings, found -> found.tool = name AND found.result <> '[]').result"
-    joined = "if(so_far = '[]', more, concat(left(so_far, length(so_far) - 1), ',', substring(more, 2)))"
-    rows = f"aggregate({lists}, '[]', (so_far, more) -> {joined})"
-    results = f"transform(tools_called, name -> struct(name AS tool, {rows} AS result))"
-    called = closed.selectExpr("*", f"array_intersect(findings.tool, array({listed(TOOLS)})) AS tools_called")
-    return called.selectExpr(
+    cited = f"array_distinct(filter(findings.call, call -> call.tool IN ({listed(TOOLS)})))"
+    return closed.selectExpr("*", f"{cited} AS evidence_calls").selectExpr(
         "incident_id",
         "account_id",
         "indicator_value",
         """CASE WHEN size(calls) > 0 THEN 'out_of_turns'
                 WHEN play IS NULL THEN 'no_valid_play'
                 ELSE 'decided' END AS outcome""",
+        "turns",
+        "array_distinct(evidence_calls.tool) AS tools_called",
+        f"{rows_in('evidence_calls')} AS evidence_rows",
         "play AS recommended_play",
         "rationale",
-        "turns",
-        "tools_called",
-        f"{evidence_json(results)} AS evidence",
+        "evidence_calls",
     )

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from watchfloor.functions.sql import computed_once
-from watchfloor.models.prompting import Model, ask
+from watchfloor.models.prompting import Model, Pace, ask
 from watchfloor.models.replies import reply_object
-from watchfloor.operators.spread import spread
 from watchfloor.runbook.features import CASE_COLUMNS, FEATURE_VOCABULARIES
 
 INSTRUCTIONS = "\n".join(
@@ -21,14 +20,14 @@ INSTRUCTIONS = "\n".join(
 )
 
 
-def extract_with_model(investigations: DataFrame, model: Model, concurrency: int = 1) -> DataFrame:
+def extract_with_model(investigations: DataFrame, model: Model, pace: Pace = Pace()) -> DataFrame:
     """The feature table's rows as ``model`` reads them, with the ``prompt_tail`` it got and its ``raw_reply``.
 
     An investigation whose reply cannot be ``parsed`` keeps its row, with null features.
     """
     tail = r"concat('SUMMARY: ', coalesce(summary, ''), '\nNOTES: ', coalesce(detailed_notes, ''))"
-    prompts = spread(investigations).selectExpr(*CASE_COLUMNS, f"{tail} AS prompt_tail")
-    replies = ask(prompts, INSTRUCTIONS, "prompt_tail", model, concurrency)
+    prompts = investigations.selectExpr(*CASE_COLUMNS, f"{tail} AS prompt_tail")
+    replies = ask(prompts, INSTRUCTIONS, "prompt_tail", model, pace)
     lists = ", ".join(f"{name} variant" for name in FEATURE_VOCABULARIES)
     return computed_once(replies, features=reply_object(f"{lists}, outcome string")).selectExpr(
         *prompts.columns,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,13 +11,25 @@ from pyspark.sql import functions as F
 Model = Callable[[str], str | None]
 
 
-def ask(rows: DataFrame, instructions: str, text: str, model: Model, concurrency: int = 1) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """How hard to drive a model: in how many ``tasks``, each with ``concurrency`` calls in flight.
+
+    Calls take far longer than reading their rows, so a small table may need many tasks. By default the rows stay in the
+    tasks that read them.
+    """
+
+    tasks: int | None = None
+    concurrency: int = 1
+
+
+def ask(rows: DataFrame, instructions: str, text: str, model: Model, pace: Pace = Pace()) -> DataFrame:
     """Add the model's ``reply`` to ``instructions`` followed by each row's value of the expression ``text``.
 
-    Each task keeps ``concurrency`` calls in flight. Write or pin the result before using it twice, or the
-    model is asked twice. An exception from the model fails the task, so that Spark retries it and an outage
-    is not recorded as a run of empty answers.
+    Write or pin the result before using it twice, or the model is asked twice. An exception from the model fails the
+    task, so that Spark retries it and an outage is not recorded as a run of empty answers.
     """
+    concurrency, dealt = pace.concurrency, rows.repartition(pace.tasks) if pace.tasks else rows
 
     @F.pandas_udf("string")
     def replies(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -26,4 +39,4 @@ def ask(rows: DataFrame, instructions: str, text: str, model: Model, concurrency
                 answers = call_each(model, (instructions + tail for tail in texts))
                 yield pd.Series([answer if isinstance(answer, str) else None for answer in answers], dtype=object)
 
-    return rows.withColumn("reply", replies.asNondeterministic()(F.expr(f"coalesce({text}, '')")))
+    return dealt.withColumn("reply", replies.asNondeterministic()(F.expr(f"coalesce({text}, '')")))

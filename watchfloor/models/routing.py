@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame
 
 from watchfloor.functions.sql import computed_once
-from watchfloor.models.prompting import Model, ask
+from watchfloor.models.prompting import Model, Pace, ask
 from watchfloor.models.replies import reply_object
 from watchfloor.operators.joins import lookup
-from watchfloor.operators.spread import spread
 from watchfloor.runbook.review import approved_rules
 from watchfloor.vocabulary import NO_RULE
 
-# Every prompt lists the whole runbook, which stops being practical at about this many rules.
+# Every prompt lists the whole runbook, which for most models stops being practical at about this many rules.
 MAX_PROMPT_RULES = 1_000
 
 
-def routing_instructions(rules: DataFrame) -> str:
-    """The start of every routing prompt: the task and the approved rules by id. The narrative follows it."""
+def routing_instructions(rules: DataFrame, max_rules: int = MAX_PROMPT_RULES) -> str:
+    """The start of every routing prompt: the task and the approved rules by id. The narrative follows it.
+
+    A runbook of more than ``max_rules`` is refused rather than cut. Set that to what the model's context holds.
+    """
     listing = approved_rules(rules).select("rule_id", "scenario_hint", "symptom_pattern").fillna("")
-    runbook = listing.orderBy("rule_id").take(MAX_PROMPT_RULES + 1)
-    if len(runbook) > MAX_PROMPT_RULES:
-        raise ValueError(f"over {MAX_PROMPT_RULES} rules do not fit in a prompt; route with match_incidents instead")
+    runbook = listing.orderBy("rule_id").take(max_rules + 1)
+    if len(runbook) > max_rules:
+        raise ValueError(f"over {max_rules} rules do not fit in a prompt; route with match_incidents instead")
     return "\n".join(
         [
             "Decide which rule covers the symptoms observed in the incident at the end.",
@@ -30,9 +32,11 @@ def routing_instructions(rules: DataFrame) -> str:
     )
 
 
-def route_with_model(incidents: DataFrame, rules: DataFrame, model: Model, concurrency: int = 1) -> DataFrame:
+def route_with_model(
+    incidents: DataFrame, rules: DataFrame, model: Model, pace: Pace = Pace(), max_rules: int = MAX_PROMPT_RULES
+) -> DataFrame:
     """A router for the triage job that shows ``model`` the runbook and each narrative, and nothing else."""
-    routed = accept_answers(ask(spread(incidents), routing_instructions(rules), "narrative", model, concurrency), rules)
+    routed = accept_answers(ask(incidents, routing_instructions(rules, max_rules), "narrative", model, pace), rules)
     return routed.selectExpr("*", "double(NULL) AS score", "CAST(array() AS array<string>) AS matched_tokens")
 
 

@@ -1,8 +1,7 @@
-"""Connected components and breadth-first distances, for graphs with hubs and with very long chains."""
+"""Connected components and breadth-first distances, for graphs with hubs."""
 
 import itertools
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
@@ -12,8 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import exprs
-from watchfloor.operators.joins import lookup, restrict
+from watchfloor.operators.joins import lookup, narrow, restrict
 from watchfloor.session import stage
 
 # The task functions below travel with the job, so executors do not need the library installed.
@@ -22,9 +20,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most edges that a Python task works on at a time.
 BLOCK_EDGES = 1_000_000
 
-# A search that is still going after this many levels is following chains.
-LEVELS_BEFORE_SPLIT = 8
-
 
 def connected_components(
     edges: DataFrame, block_edges: int = BLOCK_EDGES, keep: Callable[[DataFrame], DataFrame] = stage
@@ -94,70 +89,23 @@ def _merge_block(block: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "label": nodes.take(label), "home": home})
 
 
-def hops_from(
-    memberships: DataFrame,
-    start: DataFrame,
-    levels_before_split: int = LEVELS_BEFORE_SPLIT,
-    block_edges: int = BLOCK_EDGES,
-) -> DataFrame:
+def hops_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
     """Search the text pairs ``(member, link)`` outward from the links in ``start``: ``(member, hops)``.
 
     Members of a starting link are one hop away, members who share any link with those are two, and so on
-    until nobody is left to reach. A level costs two joins over the pairs not yet reached, so members are
-    never paired with each other, however popular a link is.
+    until nobody is left to reach. Members are never paired with each other, however popular a link is. The pairs
+    are stored once, and a level shuffles and writes only those at its frontier: what it reaches was either reached
+    one level before, or is new.
     """
     pairs = stage(memberships.select("member", "link").distinct())
-    links = start.toDF("link")
-    found = []
+
+    def pairs_of(nodes: DataFrame) -> DataFrame:
+        return restrict(narrow(pairs, nodes, nodes.columns), nodes.columns[0], nodes)
+
+    links, members, found = stage(start.toDF("link").distinct()), pairs.select("member").limit(0), []
     for hops in itertools.count(1):
-        members = restrict(pairs, "link", links).selectExpr("member", "true AS reached").distinct()
-        marked = stage(lookup(pairs, members, ["member"]))
-        level, pairs = marked.where("reached"), marked.where("reached IS NULL").drop("reached")
-        found.append(level.selectExpr("member", f"{hops} AS hops"))
-        if level.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
-        links = level.select("link")
-        if hops % levels_before_split == 0:
-            finished, pairs = _finish_small_components(pairs, links, hops, block_edges)
-            found.append(finished)
-
-
-def _finish_small_components(
-    pairs: DataFrame, links: DataFrame, hops: int, block_edges: int
-) -> tuple[DataFrame, DataFrame]:
-    """Search each small component to its end in one task instead of paying a Spark job per level.
-
-    Returns the members reached that way and the pairs of the large components. Components that the search
-    has not touched by now can never be reached and are left out.
-    """
-    nodes = pairs.selectExpr("*", "concat('m', member) AS node")
-    components = connected_components(nodes.selectExpr("node AS a", "concat('l', link) AS b"))
-    frontier = links.distinct().selectExpr("link", "true AS open")
-    labelled = stage(lookup(lookup(nodes, components, ["node"]), frontier, ["link"]).drop("node"))
-    sizes = labelled.groupBy("component").agg(*exprs("count(*) AS size", "any(open) AS touched")).where("touched")
-    sized = lookup(labelled, sizes, ["component"], "inner")
-
-    def search(component: pa.Table) -> pa.Table:
-        return _search_component(component, hops)
-
-    small, large = sized.where(f"size <= {block_edges}"), sized.where(f"size > {block_edges}")
-    finished = small.groupBy("component").applyInArrow(search, "member string, hops int")
-    return finished, stage(large.select("member", "link"))
-
-
-def _search_component(component: pa.Table, hops: int) -> pa.Table:
-    members_of, links_of, frontier = defaultdict(list), defaultdict(list), set()
-    for member, link, is_open in zip(*(component[name].to_pylist() for name in ("member", "link", "open"))):
-        members_of[link].append(member)
-        links_of[member].append(link)
-        if is_open:
-            frontier.add(link)
-    distances = {}
-    while frontier:
-        hops += 1
-        level = {member for link in frontier for member in members_of.pop(link, ()) if member not in distances}
-        distances.update(dict.fromkeys(level, hops))
-        frontier = {link for member in level for link in links_of[member]}
-    return pa.table(
-        {"member": pa.array(list(distances), pa.string()), "hops": pa.array(list(distances.values()), pa.int32())}
-    )
+        members = stage(pairs_of(links).select("member").distinct().join(members, "member", "left_anti"))
+        found.append(members.selectExpr("member", f"{hops} AS hops"))
+        if members.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        links = stage(pairs_of(members).select("link").distinct().join(links, "link", "left_anti"))

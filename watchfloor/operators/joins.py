@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from watchfloor.functions.sql import constant_table, listed
 from watchfloor.operators.reduce import first_per_key
 
+# ``narrow`` broadcasts at most this many numbers, however many keys there are.
+NARROWING_SLOTS = 2**20
+
 
 @dataclass(frozen=True)
 class FewKeys:
@@ -70,6 +73,26 @@ def restrict(rows: DataFrame, column: str, keys: Keys | None) -> DataFrame:
     return lookup(rows, distinct_keys(rows.sparkSession, keys, column), [column], "left_semi")
 
 
+def key_slot(*columns: str) -> str:
+    """Which of ``NARROWING_SLOTS`` a key hashes to."""
+    return f"pmod(xxhash64({', '.join(columns)}), {NARROWING_SLOTS})"
+
+
+def narrow(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Ahead of a shuffle, drop most of the ``rows`` that match no row of ``keys``, and none that match.
+
+    This is for keys whose number is not known beforehand. Only their hash slots are broadcast, so a handful of keys
+    lets next to nothing else through, and billions of them merely let everything through.
+    """
+    slots = keys.selectExpr(f"{key_slot(*on)} AS _slot").distinct()
+    return rows.join(F.broadcast(slots), F.expr(f"{key_slot(*on)} = _slot"), "left_semi")
+
+
+def narrowing(asked: Keys | None, found: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """:func:`narrow` to what was ``found`` for few ``asked`` keys. For many, most rows are needed and all stay."""
+    return lambda rows, column: narrow(rows, found, [column]) if are_few(asked) else rows
+
+
 def aggregate_for(
     rows: DataFrame, column: str, keys: Keys | None, aggregate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import computed_once, constant, exprs
+from watchfloor.operators.joins import lookup, narrow
 
 # A vocabulary up to this size travels inside the plan; a larger one is joined.
 INLINE_TOKENS = 1_000
@@ -31,14 +32,17 @@ def with_mentions(
 
 
 def _joined_mentions(texts: DataFrame, key: str, tokens: DataFrame) -> DataFrame:
-    """Equi-join every place in a text to the tokens that start with the characters found there."""
+    """Equi-join the places in a text to the tokens that start with the characters found there.
+
+    Places at which no token can start are dropped before the shuffle, and a common anchor is split among tasks.
+    """
     anchored = tokens.selectExpr("token", f"left(token, {_ANCHOR_LENGTH}) AS _anchor")
     widths, longest = anchored.agg(*exprs("collect_set(length(_anchor))", "max(length(token))")).first()
     places = texts.selectExpr(key, f"explode(regexp_extract_all(_text, '(?s)(?=(.{{1,{longest}}})).', 1)) AS _ahead")
     anchors = ", ".join(f"left(_ahead, {width})" for width in widths)
+    starts = places.selectExpr(key, "_ahead", f"explode(array({anchors})) AS _anchor")
     return (
-        places.selectExpr(key, "_ahead", f"explode(array({anchors})) AS _anchor")
-        .join(anchored, "_anchor")
+        lookup(narrow(starts, anchored, ["_anchor"]), anchored, ["_anchor"], "inner")
         .where("startswith(_ahead, token)")
         .groupBy(key)
         .agg(F.expr("sort_array(collect_set(token)) AS mentions"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from watchfloor.functions.text import folded, mentioned, trimmed
-from watchfloor.operators.spread import spread
 from watchfloor.vocabulary import INVESTIGATIVE_STEPS, PLAYS, SYMPTOMS
 
 # What is kept of an investigation next to its features.
@@ -23,7 +22,7 @@ def extract_features(investigations: DataFrame) -> DataFrame:
     """
     text = folded(r"concat_ws('\n', summary, detailed_notes)")
     outcome = trimmed(r"regexp_extract(detailed_notes, r'Outcome: ([^.]*+)\.', 1)")
-    texts = spread(investigations).selectExpr("*", f"{text} AS text")
+    texts = investigations.selectExpr("*", f"{text} AS text")
     return texts.selectExpr(
         *CASE_COLUMNS,
         *(f"{mentioned('text', tokens)} AS {name}" for name, tokens in FEATURE_VOCABULARIES.items()),

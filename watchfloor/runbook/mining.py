@@ -14,8 +14,6 @@ from watchfloor.operators.ordered import top
 from watchfloor.plans.repair import TOOL_ARGUMENTS
 from watchfloor.vocabulary import DECISION, SCENARIOS, TOOL_PARAMETERS, Scenario
 
-_LARGEST_INT = 2**31 - 1
-
 
 def rule_id(position: str) -> str:
     """The id of the rule at a position in the runbook."""
@@ -64,7 +62,7 @@ def mine_rules(features: DataFrame) -> DataFrame:
         f"{per_scenario(lambda scenario: ', '.join(scenario.symptoms))} AS symptom_pattern",
         f"{per_scenario(scenario_plan)} AS action_plan",
         "format_string('%d of %d such investigations took this play.', followed, cases) AS rationale",
-        f"int(least(cases, {_LARGEST_INT})) AS evidence_count",
+        "coalesce(try_cast(cases AS int), raise_error('too many cases for evidence_count')) AS evidence_count",
         "followed / cases AS confidence",
     )
 

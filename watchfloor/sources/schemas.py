@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Protocol
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+class Tables(Protocol):
+    """What read-only code needs: a warehouse, or simply a dict of DataFrames."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+    def __contains__(self, name: str, /) -> bool: ...
+
+
 @dataclass(frozen=True)
 class Table:
     """``key`` identifies a row for upserts and updates, and ``mutable`` lists what an update may change.
@@ -24,6 +35,11 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def casts(self, present: Collection[str]) -> list[str]:
+        """SQL that gives each column its type, or makes it null if it is not ``present``."""
+        values = {name: f"`{name}`" if name in present else "NULL" for name in self.schema.names}
+        return [f"CAST({values[of.name]} AS {of.dataType.simpleString()}) AS `{of.name}`" for of in self.schema]
+
     @cached_property
     def changes(self) -> Table:
         """What an update of this table consists of: the key and the mutable columns."""
@@ -47,10 +63,16 @@ _VERDICT_FIELDS = (
     "feed_type string, host string, url_status string, threat string, tags string, family string, "
     "payload_file_type string, payload_md5 string, payload_sha256 string, feed_reference string, date_added string"
 )
+
+# Refers to the rows of ``tool_outputs`` that are a recommendation's evidence, in the order of the calls.
+EVIDENCE_CALLS = "array<struct<tool string, argument string, call_id string, row_count bigint>>"
+_OUTPUT_FIELDS = "call_id string, tool string, argument string, rank bigint, tie_break string, output string"
+
+# Recommendations from elsewhere carry their ``evidence`` inline as JSON. Those made here have ``evidence_calls``.
 _RECOMMENDATION_FIELDS = (
     "recommendation_id string, incident_id string, account_id string, indicator_value string, "
     "matched_rule_id string, recommended_play string, rationale string, evidence string, "
-    "recommended_at timestamp, recommended_by string"
+    f"recommended_at timestamp, recommended_by string, evidence_calls {EVIDENCE_CALLS}"
 )
 
 TABLES = {
@@ -146,16 +168,20 @@ TABLES = {
         "calls array<struct<tool string, argument string, call_id string>>",
         derived=True,
     ),
-    "tool_outputs": Table(
-        "run_id string, call_id string, tool string, argument string, rank bigint, output string", derived=True
-    ),
-    "tool_results": Table(
-        "run_id string, call_id string, tool string, argument string, row_count bigint, result string", derived=True
+    "tool_outputs": Table(_OUTPUT_FIELDS, derived=True),
+    "redacted_tool_outputs": Table(_OUTPUT_FIELDS, derived=True),
+    "triage_outcomes": Table(
+        "run_id string, incident_id string, created_at timestamp, account_id string, indicator_value string, "
+        "matched_rule_id string, scenario_hint string, status string, recommended_play string, rationale string, "
+        f"evidence_calls {EVIDENCE_CALLS}",
+        derived=True,
     ),
     "triage_recommendations": Table(_RECOMMENDATION_FIELDS, derived=True),
     "redacted_recommendations": Table(
         f"{_RECOMMENDATION_FIELDS}, readable boolean, texts_masked int, scores_masked int", derived=True
     ),
     "predicted_scenarios": Table("incident_id string, predicted_scenario string, confidence double", derived=True),
+    # People
+    "memberships": Table("`user` string, `group` string", derived=True),
     "conversations": Table("conv_id bigint, turn bigint, role string, text string"),
 }

@@ -20,6 +20,7 @@ _NAME = re.compile(r"(?P<number>[0-9]{9})-(?P<kind>[a-z]+)(?:-(?P<batch>[A-Za-z0
 
 @dataclass(frozen=True)
 class Version:
+    number: int
     kind: str
     batch: str | None
     path: str
@@ -39,9 +40,6 @@ class Location:
     def absolute(self) -> str:
         return self._system.makeQualified(self._path).toString()
 
-    def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
-
     def children(self) -> list[str]:
         """The names in a folder, fetched from the JVM in one piece because there can be many thousands."""
         if not self.exists():
@@ -67,6 +65,10 @@ class Versions:
         start = max((index for index, version in enumerate(finished) if version.kind == REPLACE), default=0)
         return finished[start:]
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether ``batch`` has ever been published, even if a later version has replaced it."""
+        return any(version.batch == batch for version in self._finished(Location(self._spark, self._folder).children()))
+
     def latest(self) -> str:
         """The path of the newest finished version."""
         current = self.current()
@@ -94,4 +96,8 @@ class Versions:
 
     def _finished(self, names: list[str]) -> list[Version]:
         marked = (_NAME.fullmatch(name.removesuffix(_MARKER)) for name in names if name.endswith(_MARKER))
-        return [Version(name["kind"], name["batch"], f"{self._folder}/{name.string}") for name in marked if name]
+        return [
+            Version(int(name["number"]), name["kind"], name["batch"], f"{self._folder}/{name.string}")
+            for name in marked
+            if name
+        ]

@@ -4,26 +4,23 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Sequence
-from typing import Protocol
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.functions.sql import constant_table
+from watchfloor.governance.classification import create_tagged_view
 from watchfloor.governance.masks import masked
 from watchfloor.governance.policy import GUEST, SERVICE, Caller
-from watchfloor.operators.joins import lookup_null_safe
-from watchfloor.operators.reduce import last_per_key
+from watchfloor.operators.joins import narrow
 from watchfloor.session import scratch_folder
+from watchfloor.sources.layout import APPEND, FOLDS, UPDATE, UPSERT, Layout, Scan, newest_rows
 from watchfloor.sources.schemas import TABLES, Table
 from watchfloor.sources.versions import REPLACE, Location, Version, Versions
 
-APPEND, UPSERT, UPDATE = "append", "upsert", "update"
-
-# A version of this kind holds the net effect of all updates before it.
-UPDATES_SO_FAR = "updates"
-
-# Readers merge at most this many upserts or updates; the next write first folds them together.
+# So many upserts or updates are folded into one, and so many folds again. A fold rewrites only the rows of those
+# changes, so a row is rewritten a logarithmic number of times, and readers merge a logarithmic number of folders.
 MAX_PENDING_CHANGES = 16
 
 
@@ -32,12 +29,6 @@ def new_batch_name() -> str:
     return uuid.uuid4().hex
 
 
-class Tables(Protocol):
-    """What read-only code needs: a :class:`Warehouse`, or simply a dict of DataFrames."""
-
-    def __getitem__(self, name: str, /) -> DataFrame: ...
-
-
 @dataclasses.dataclass(frozen=True)
 class Warehouse:
     """The tables of one team, as one caller may see them.
@@ -72,6 +63,10 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return bool(self.versions(name)) or self._in_source(name)
 
+    def around(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table's rows for the keys in ``rows``, and a few others. The rest never enters a shuffle."""
+        return masked(self._stored(name, rows), name, self.caller)
+
     def replace(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table.
 
@@ -82,16 +77,15 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` to the table."""
-        if TABLES[name].key and any(self._paths(name)[kind] for kind in (UPSERT, UPDATE)):
-            self.compact(name)  # changes are applied on reading, and older ones must not meet the new rows
+        if TABLES[name].key and self._layout(name).changes[UPSERT]:
+            self.compact(name)  # upserts are applied on reading, and older ones must not replace the new rows
         return self._write(name, rows, APPEND, batch)
 
     def upsert(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows``, one per key, in place of any stored rows with their keys."""
         if not TABLES[name].key or TABLES[name].mutable:
             raise ValueError(f"{name} does not take upserts")
-        if len(self._paths(name)[UPSERT]) >= MAX_PENDING_CHANGES:
-            self.compact(name)
+        self._fold(name, UPSERT, TABLES[name])
         return self._write(name, rows, UPSERT, batch)
 
     def update(self, name: str, changes: DataFrame, batch: str | None = None) -> DataFrame:
@@ -102,9 +96,7 @@ class Warehouse:
         table = TABLES[name]
         if not table.mutable:
             raise ValueError(f"{name} has no mutable columns")
-        pending = self._paths(name)[UPDATE]
-        if len(pending) >= MAX_PENDING_CHANGES:
-            self._write(name, self._newest(table.changes, pending), UPDATES_SO_FAR, None)
+        self._fold(name, UPDATE, table.changes)
         return self._write(name, changes, UPDATE, batch)
 
     def clear(self, name: str) -> None:
@@ -129,6 +121,18 @@ class Warehouse:
         """The writes that make up the table now, oldest first."""
         return Versions(self.spark, self.folder(name)).current() if self.root else []
 
+    def has_batch(self, name: str, batch: str) -> bool:
+        """Whether a write with this batch name has ever finished."""
+        return Versions(self.spark, self.folder(name)).has_batch(batch)
+
+    def publish(self, name: str, namespace: str, view: str) -> None:
+        """Create a catalog view of the unmasked table, and have every later write bring it up to date.
+
+        The view reads the table's folders where they lie, so it also shows source files that land later.
+        """
+        self._define_view(name, f"`{namespace}`.{view}")
+        Location(self.spark, self.folder(f"views/{name}/{namespace}.{view}")).touch()
+
     def folder(self, name: str) -> str:
         """Where the warehouse keeps a table, an export, a model or a stream's progress."""
         if self.root is None:
@@ -136,46 +140,57 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     def _write(self, name: str, rows: DataFrame, kind: str, batch: str | None) -> DataFrame:
-        table = TABLES[name].changes if kind in (UPDATE, UPDATES_SO_FAR) else TABLES[name]
-        casts = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
-        path = Versions(self.spark, self.folder(name)).publish(rows.selectExpr(*casts).write.parquet, kind, batch)
+        table = TABLES[name].changes if kind in (UPDATE, FOLDS[UPDATE]) else TABLES[name]
+        typed = rows.selectExpr(*table.casts(table.schema.names))
+        path = Versions(self.spark, self.folder(name)).publish(typed.write.parquet, kind, batch)
+        for published in Location(self.spark, self.folder(f"views/{name}")).children():
+            view = "`{}`.{}".format(*published.split("."))
+            if self.spark.catalog.tableExists(view):  # a catalog that is held in memory ends with its process
+                self._define_view(name, view)
         return masked(self._read(table, [path]), name, self.caller)
 
-    def _stored(self, name: str) -> DataFrame:
-        table, paths = TABLES[name], self._paths(name)
-        if not paths[REPLACE] and self._in_source(name):
-            paths[REPLACE] = [self._source_path(name)]
-        if not table.derived and not any(paths.values()):
+    def _fold(self, name: str, kind: str, table: Table) -> None:
+        latest = self._layout(name).changes[kind][-MAX_PENDING_CHANGES:]
+        if len(latest) == MAX_PENDING_CHANGES and latest[0].level == latest[-1].level:
+            self._write(name, self._query(partial(newest_rows, table, latest)), FOLDS[kind], str(latest[0].number))
+            self._fold(name, kind, table)
+
+    def _layout(self, name: str) -> Layout:
+        layout = Layout.of(self.versions(name))
+        if not layout.base and self._in_source(name):
+            layout.base.append(self._source_path(name))
+        return layout
+
+    def _stored(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        table, layout = TABLES[name], self._layout(name)
+        if not (table.derived or layout.base or layout.appended or layout.has_changes):
             raise FileNotFoundError(f"table {name} is neither in the source ({self.source}) nor under {self.root}")
+        if keys is None and not layout.has_changes:
+            return self._read(table, layout.base + layout.appended)
+        return self._query(partial(layout.statement, table), keys)
+
+    def _query(self, statement: Callable[[Scan], str], keys: DataFrame | None = None) -> DataFrame:
+        scans = {}
+
+        def scan(table: Table, paths: Sequence[str], version: str) -> str:
+            rows, label = self._read(table, paths).selectExpr("*", f"{version} AS _version"), f"scan{len(scans)}"
+            scans[label] = rows if keys is None else narrow(rows, keys, table.key)
+            return f"{{{label}}}"
 
-        rows = self._read(table, paths[REPLACE] + paths[APPEND])
-        if paths[UPSERT]:
-            newer = self._newest(table, paths[UPSERT])
-            rows = lookup_null_safe(rows, newer.select(*table.key), table.key, "left_anti").unionByName(newer)
-        if paths[UPDATE]:
-            changes = self._newest(table.changes, paths[UPDATE])
-            changes = changes.selectExpr(*table.key, f"struct({', '.join(table.mutable)}) AS _change")
-            changed = {column: f"if(_change IS NULL, {column}, _change.{column})" for column in table.mutable}
-            rows = rows.join(changes, list(table.key), "left").selectExpr(
-                *(f"{changed.get(column, column)} AS {column}" for column in table.schema.names)
-            )
-        return rows
-
-    def _paths(self, name: str) -> dict[str, list[str]]:
-        """The folders that are in force for a table, by the kind of write."""
-        paths = {REPLACE: [], APPEND: [], UPSERT: [], UPDATE: []}
-        for version in self.versions(name):
-            if version.kind == UPDATES_SO_FAR:
-                paths[UPDATE] = [version.path]
-            else:
-                paths[version.kind].append(version.path)
-        return paths
-
-    def _newest(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        """Each key's row from the highest-numbered of the version folders ``paths``."""
-        number = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
-        rows = self._read(table, paths).selectExpr("*", f"{number} AS _version")
-        return last_per_key(rows, table.key, ["_version"]).drop("_version")
+        query = statement(scan)
+        return self.spark.sql(query, **scans)
+
+    def _define_view(self, name: str, view: str) -> None:
+        create_tagged_view(self.spark, view, name, self._layout(name).statement(TABLES[name], self._scan_by_path))
+
+    def _scan_by_path(self, table: Table, paths: Sequence[str], version: str) -> str:
+        """A scan that names its folders, which Spark therefore lists anew in every query."""
+        if not paths:
+            return f"(SELECT {', '.join(table.casts(()))}, {version} AS _version LIMIT 0)"
+        parent = Location(self.spark, paths[0]).absolute().rpartition("/")[0]
+        folders = f"{parent}/{{{','.join(path.rpartition('/')[2] for path in paths)}}}"
+        casts = table.casts(self.spark.read.parquet(paths[0]).columns)
+        return f"(SELECT {', '.join(casts)}, {version} AS _version FROM parquet.`{folders.replace('`', '``')}`)"
 
     def _read(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:

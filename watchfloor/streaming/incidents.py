@@ -1,11 +1,10 @@
 """Triage and exposure tracking for incidents as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.functions.sql import exprs
-from watchfloor.operators.joins import lookup, lookup_null_safe
+from watchfloor.operators.joins import lookup, lookup_null_safe, narrow
 from watchfloor.operators.reduce import last_per_key
 from watchfloor.runbook.review import require_approved_rules
 from watchfloor.session import stage
@@ -14,31 +13,40 @@ from watchfloor.streaming.landing import Landing
 from watchfloor.tools.accounts import SCORE_ORDER
 from watchfloor.tools.indicators import verdicts_by_artifact
 from watchfloor.tools.sql_functions import TOOL_TABLES
-from watchfloor.triage.job import Router, triage_incidents
+from watchfloor.triage.job import Router, finish_stopped_run, triage_incidents
 from watchfloor.triage.matching import match_incidents, new_incidents
 
 
 def start_triage(warehouse: Warehouse, landing: Landing, router: Router = match_incidents) -> list[StreamingQuery]:
-    """Triage each incident that lands as 'new' exactly once, by the rules and tables as they are at the start."""
+    """Triage each incident that lands as 'new' exactly once, by the rules and tables as they are at the start.
+
+    An incident that the queue does not hold yet is added to it. One that it holds is triaged only if it is still new
+    there, so replays, redeliveries and batch runs in between do no harm.
+    """
     tables = {name: warehouse[name] for name in ("runbook_rules", *TOOL_TABLES)}
     require_approved_rules(tables["runbook_rules"])
     # The tools only ever use an account's latest score, so the long history is read once and not per batch.
     tables["account_risk_scores"] = stage(last_per_key(tables["account_risk_scores"], ["account_id"], SCORE_ORDER))
 
-    def triage(arrived: DataFrame, batch: str) -> None:
-        # A redelivered incident keeps its creation time, so older decisions need not be read to recognise it.
-        decided = warehouse["match_audit"].where(F.col("created_at") >= arrived.selectExpr("min(created_at)").scalar())
-        undecided = arrived.dropDuplicates(["incident_id"]).join(decided, "incident_id", "left_anti")
-        triage_incidents(warehouse, tables, undecided, batch, router)
+    def triage(landed: DataFrame, batch: str) -> None:
+        finish_stopped_run(warehouse, tables)
+        queued = warehouse.around("incidents", landed).selectExpr("incident_id", "struct(status) AS queued")
+        once = last_per_key(landed, ["incident_id"], ["status = 'new'", "created_at"])
+        arrived = stage(once.join(queued, "incident_id", "left"))
+        unknown = arrived.where("queued IS NULL")
+        if not unknown.isEmpty():
+            warehouse.append("incidents", unknown)
+        waiting = arrived.where("queued IS NULL OR queued.status = 'new'").drop("queued")
+        triage_incidents(warehouse, tables, new_incidents(waiting), router)
 
-    return [landing.start(warehouse, "triage", new_incidents(landing.read(warehouse.spark, "incidents")), triage)]
+    return [landing.start(warehouse, "triage", landing.read(warehouse.spark, "incidents"), triage)]
 
 
 def start_exposure_tracking(warehouse: Warehouse, landing: Landing) -> list[StreamingQuery]:
     """Keep ``exposures`` current: which accounts have met which known-bad artifacts, how often and when.
 
-    Each batch is counted first and then joined to the verdicts and the stored counts. Inside a stateful query,
-    Spark could neither aggregate ahead of that join nor split a hot artifact in it.
+    Each batch is counted first and then joined to the verdicts and stored counts of its own keys. Inside a stateful
+    query, Spark could neither aggregate ahead of that join nor split a hot artifact in it.
     """
     verdicts = verdicts_by_artifact(warehouse["indicator_intel"], "family")
     known_bad = stage(verdicts.selectExpr("artifact AS indicator_value", "family"))
@@ -46,8 +54,9 @@ def start_exposure_tracking(warehouse: Warehouse, landing: Landing) -> list[Stre
 
     def add(arrived: DataFrame, batch: str) -> None:
         counts = exprs("count(*) AS hits", "min(created_at) AS first_seen", "max(created_at) AS last_seen")
-        fresh = lookup(arrived.groupBy(*key).agg(*counts), known_bad, ["indicator_value"], "inner")
-        stored = warehouse["exposures"].selectExpr(*key, "struct(hits, first_seen, last_seen) AS so_far")
+        relevant = narrow(known_bad, arrived, ["indicator_value"])
+        fresh = stage(lookup(arrived.groupBy(*key).agg(*counts), relevant, ["indicator_value"], "inner"))
+        stored = warehouse.around("exposures", fresh).selectExpr(*key, "struct(hits, first_seen, last_seen) AS so_far")
         totals = lookup_null_safe(fresh, stored, key).selectExpr(
             *key,
             "family",

@@ -1,5 +1,8 @@
 """Current risk and bursts of signals, per account."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,8 +33,14 @@ def start_signal_bursts(warehouse: Warehouse, landing: Landing) -> list[Streamin
 def bursts(signals: DataFrame) -> DataFrame:
     """The intervals that hold enough of an account's signals, with their number of types and strongest value.
 
-    Repeats are dropped by signal id before grouping, so a busy account's ids are spread over all tasks.
+    Repeats are dropped by signal id before grouping, so a busy account's ids are spread over all tasks. Spark's
+    stateful removal has no step ahead of its shuffle, so each task first drops the copies that it holds itself.
     """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
     windowed = signals.dropna(subset=["account_id", "observed_at"]).selectExpr(
         "signal_id",
         "account_id",
@@ -42,5 +51,6 @@ def bursts(signals: DataFrame) -> DataFrame:
     totals = exprs(
         "count(*) AS signals", "bigint(size(collect_set(signal_type))) AS signal_types", "max(value) AS max_value"
     )
-    windows = windowed.dropDuplicates(["signal_id"]).groupBy("window_start", "account_id").agg(*totals)
+    once = windowed.mapInArrow(without_copies, windowed.schema).dropDuplicates(["signal_id"])
+    windows = once.groupBy("window_start", "account_id").agg(*totals)
     return windows.where(f"signals >= {BURST_SIGNALS}")

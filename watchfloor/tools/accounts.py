@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.operators.joins import Keys, aggregate_for, are_few, restrict
 from watchfloor.operators.ordered import number_rows
 from watchfloor.operators.reduce import last_per_key
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.schemas import Tables
 
 # Among an account's scores, the greatest in this order is the current one.
 SCORE_ORDER = ("score_date", "score_id")

@@ -4,23 +4,29 @@ from pyspark.sql import DataFrame
 
 from watchfloor.functions.measures import is_severe
 from watchfloor.functions.sql import exprs
-from watchfloor.operators.joins import Keys, lookup, restrict
-from watchfloor.sources.warehouse import Tables
+from watchfloor.operators.joins import Keys, aggregate_for, are_few, distinct_keys, lookup, narrow
+from watchfloor.session import stage
+from watchfloor.sources.schemas import Tables
 from watchfloor.tools.accounts import get_account_actions, get_account_risk
 from watchfloor.tools.indicators import enrich_indicator, pivot_indicator
 
+_ACCOUNT_TABLES = ("accounts", "account_risk_scores", "account_actions")
+
 
 def dossiers(tables: Tables, artifacts: Keys) -> DataFrame:
     """One row per artifact. The exposed accounts are counted, never listed, so any reach fits in a row."""
+    if not are_few(artifacts):
+        artifacts = stage(distinct_keys(artifacts.sparkSession, artifacts, "artifact"))
     verdicts = enrich_indicator(tables, artifacts).selectExpr("indicator AS indicator_value", "query_status", "family")
     attribution = pivot_indicator(tables, artifacts).selectExpr(
         "lookup_key AS indicator_value", "campaign_id", "actor_name", "sibling_count"
     )
-    actioned = get_account_actions(tables).select("account_id").distinct().selectExpr("*", "true AS actioned")
-    standing = get_account_risk(tables).join(actioned, "account_id", "full")
-    exposed = tables["incidents"].where("account_id IS NOT NULL").select("indicator_value", "account_id").distinct()
+    sightings = tables["incidents"].where("account_id IS NOT NULL").select("indicator_value", "account_id")
+    exposed = stage(aggregate_for(sightings, "indicator_value", artifacts, DataFrame.distinct))
+    theirs = {name: narrow(tables[name], exposed, ["account_id"]) for name in _ACCOUNT_TABLES}
+    actioned = get_account_actions(theirs).select("account_id").distinct().selectExpr("*", "true AS actioned")
     reach = (
-        lookup(restrict(exposed, "indicator_value", artifacts), standing, ["account_id"])
+        lookup(exposed, get_account_risk(theirs).join(actioned, "account_id", "full"), ["account_id"])
         .groupBy("indicator_value")
         .agg(
             *exprs(

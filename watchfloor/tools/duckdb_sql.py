@@ -1,6 +1,7 @@
 """The results of the tool queries in plain DuckDB SQL."""
 
-from watchfloor.functions.duckdb_sql import LATEST_SCORES
+from watchfloor.functions.duckdb_sql import LATEST_SCORES, json_if
+from watchfloor.tools.registry import TOOLS
 
 ACCOUNT_RISK_LOOKUP = f"""
 SELECT account_id, customer_name, segment, risk_score, risk_band, top_signal
@@ -89,3 +90,21 @@ WITH examples(tools, example, argument) AS (
     SELECT ['enrich_indicator'], 'hash', min(nullif(payload_sha256, '')) FROM indicator_intel)
 SELECT *, {row_count("tool", "argument")} AS row_count
 FROM (SELECT unnest(tools) AS tool, example, argument FROM examples WHERE argument IS NOT NULL)"""
+
+_DESCRIPTIONS = ", ".join(f"('{name}', $${tool.description}$$)" for name, tool in TOOLS.items())
+
+TOOL_CATALOG_USAGE = f"""
+WITH entries AS (
+    SELECT recommendation_id, recommended_by, unnest(json_keys(j)) AS tool, unnest(j -> '$.*') AS output,
+           generate_subscripts(json_keys(j), 1) AS place
+    FROM (SELECT *, {json_if("evidence", "OBJECT")} AS j FROM triage_recommendations)),
+used AS (
+    SELECT tool, recommended_by, CAST(json_array_length(output) AS BIGINT) AS n
+    FROM (SELECT DISTINCT ON (recommendation_id, tool) * FROM entries ORDER BY place DESC)
+    WHERE json_type(output) = 'ARRAY')
+SELECT tool, description IS NOT NULL AS registered,
+       CASE WHEN description IS NULL THEN NULL WHEN tool LIKE 'get_account%' THEN 'acct' ELSE 'ind' END AS parameter,
+       description, count(n) AS uses, count(n) FILTER (recommended_by = 'triage-agent') AS agent_uses,
+       count(n) FILTER (n = 0) AS empty_uses, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_returned,
+       coalesce(max(n), 0) AS max_rows
+FROM (VALUES {_DESCRIPTIONS}) tools(tool, description) FULL JOIN used USING (tool) GROUP BY ALL"""

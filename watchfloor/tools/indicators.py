@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import exprs
-from watchfloor.operators.joins import FewKeys, Keys, aggregate_for, are_few, distinct_keys, index_by_any, lookup
-from watchfloor.sources.warehouse import Tables
-from watchfloor.tools.accounts import current_risk
+from watchfloor.operators.joins import Keys, aggregate_for, distinct_keys, index_by_any, lookup, narrowing
+from watchfloor.sources.schemas import Tables
+from watchfloor.tools.accounts import latest_scores
 
 # The verdict columns in which an artifact can be found. The internal id is not one: a feed would not know it.
 ARTIFACT_COLUMNS = ("indicator_value", "payload_md5", "payload_sha256")
@@ -43,10 +43,10 @@ def pivot_indicator(tables: Tables, lookup_keys: Keys | None = None) -> DataFram
     """
     indicators = tables["indicators"].selectExpr("indicator_id", "indicator_value", "indicator_type", "campaign_id")
     hits = index_by_any(indicators, ["indicator_value", "indicator_id"], "lookup_key", ["indicator_id"], lookup_keys)
-    members = indicators.where("campaign_id IS NOT NULL AND indicator_value IS NOT NULL")
-    hit_values = FewKeys(hits.select("indicator_value")) if are_few(lookup_keys) else None  # one per key at most
-    copies = aggregate_for(members, "indicator_value", hit_values, _count_copies)
-    campaigns = tables["campaigns"].selectExpr(
+    of_hits = narrowing(lookup_keys, hits)
+    members = of_hits(indicators.where("campaign_id IS NOT NULL AND indicator_value IS NOT NULL"), "campaign_id")
+    copies = members.groupBy("campaign_id", "indicator_value").agg(F.expr("count(*) AS copies"))
+    campaigns = of_hits(tables["campaigns"], "campaign_id").selectExpr(
         "campaign_id",
         "campaign_name",
         "severity AS campaign_severity",
@@ -54,10 +54,10 @@ def pivot_indicator(tables: Tables, lookup_keys: Keys | None = None) -> DataFram
         "actor.actor_name",
         "actor.aliases AS actor_aliases",
     )
-    verdicts = tables["indicator_intel"].selectExpr("indicator_id", "family", "threat", "tags")
+    verdicts = of_hits(tables["indicator_intel"], "indicator_id").selectExpr("indicator_id", "family", "threat", "tags")
 
     hits = lookup(hits.join(verdicts, "indicator_id", "left"), copies, ["campaign_id", "indicator_value"])
-    hits = lookup(hits, campaigns.join(_campaign_summaries(members), "campaign_id", "full"), ["campaign_id"])
+    hits = lookup(hits, campaigns.join(_campaign_summaries(copies), "campaign_id", "full"), ["campaign_id"])
     return hits.selectExpr(
         "lookup_key",
         "indicator_value",
@@ -72,27 +72,18 @@ def pivot_indicator(tables: Tables, lookup_keys: Keys | None = None) -> DataFram
     )
 
 
-def _count_copies(members: DataFrame) -> DataFrame:
-    return members.groupBy("campaign_id", "indicator_value").agg(F.expr("count(*) AS copies"))
-
-
-def _campaign_summaries(members: DataFrame) -> DataFrame:
+def _campaign_summaries(copies: DataFrame) -> DataFrame:
     """Each campaign's size and enough of its first values to fill a sibling list after any one is taken out."""
-
-    def first_values(rows: DataFrame, group: str) -> DataFrame:
-        ranked = rows.selectExpr("*", f"dense_rank() OVER (PARTITION BY {group} ORDER BY indicator_value) AS place")
-        return ranked.where(f"place <= {SIBLINGS_SHOWN + 1}")
-
-    # Spark applies a rank filter in every task before the shuffle, so only each task's first values move. They
-    # stay apart by task until they are counted, in case one of them has a flood of copies.
-    candidates = first_values(members.selectExpr("*", "spark_partition_id() AS task"), "campaign_id, task")
+    # Spark applies a rank filter in every task before the shuffle, so only each task's first values move.
+    place = "row_number() OVER (PARTITION BY campaign_id ORDER BY indicator_value) AS place"
     repeated = f"array_repeat(indicator_value, int(least(copies, {SIBLINGS_SHOWN})))"
     lists = (
-        first_values(_count_copies(candidates), "campaign_id")
+        copies.selectExpr("*", place)
+        .where(f"place <= {SIBLINGS_SHOWN + 1}")
         .groupBy("campaign_id")
         .agg(F.expr(f"sort_array(flatten(collect_list({repeated}))) AS first_values"))
     )
-    return lists.join(members.groupBy("campaign_id").agg(F.expr("count(*) AS campaign_size")), "campaign_id")
+    return lists.join(copies.groupBy("campaign_id").agg(F.expr("sum(copies) AS campaign_size")), "campaign_id")
 
 
 def blast_radius(tables: Tables, values: Keys | None = None) -> DataFrame:
@@ -104,7 +95,10 @@ def blast_radius(tables: Tables, values: Keys | None = None) -> DataFrame:
 
     incidents = tables["incidents"].where("indicator_value IS NOT NULL")
     hits = aggregate_for(incidents, "indicator_value", values, count_hits)
-    profiles = tables["accounts"].selectExpr("account_id", "segment").join(current_risk(tables), "account_id", "full")
+    of_hits = narrowing(values, hits)
+    segments = of_hits(tables["accounts"], "account_id").selectExpr("account_id", "segment")
+    bands = latest_scores(of_hits(tables["account_risk_scores"], "account_id"), "risk_band")
+    profiles = segments.join(bands, "account_id", "full")
     exposed = lookup(hits, profiles, ["account_id"]).selectExpr(
         "indicator_value", "account_id", "segment", "risk_band", "hits", "last_seen"
     )

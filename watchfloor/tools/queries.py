@@ -12,6 +12,7 @@ from watchfloor.tools.enrichment import store_enrichments
 from watchfloor.tools.registry import TOOLS
 from watchfloor.tools.smoke import smoke_check
 from watchfloor.tools.sql_functions import register_tools
+from watchfloor.tools.usage import tool_usage
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +65,11 @@ def tool_smoke_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return smoke_check(tables)
 
 
+def tool_catalog_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tools of the view ``tool_list``, and any others in stored evidence, with how often each was used."""
+    return tool_usage(Warehouse.reading(spark, sf_dir)["triage_recommendations"])
+
+
 def enrichment_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdicts on file after enriching the handled incidents' artifacts and, a day later, the open queue's."""
     warehouse = Warehouse.trial(spark, sf_dir)

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.sql import listed
 from watchfloor.functions.times import newest_first
 from watchfloor.operators.joins import Keys
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.schemas import Tables
 from watchfloor.tools.accounts import get_account_actions, get_account_risk
 from watchfloor.tools.indicators import blast_radius, enrich_indicator, pivot_indicator
 from watchfloor.vocabulary import TOOL_PARAMETERS
@@ -18,7 +19,8 @@ from watchfloor.vocabulary import TOOL_PARAMETERS
 class Tool:
     """``run`` answers for any keys, naming each row's argument in its ``key`` column.
 
-    ``outputs`` are the columns that one call shows, and ``rank`` is the expression that orders its rows.
+    ``outputs`` are the columns that one call shows. Its rows are ordered by the number ``rank``, and then by the text
+    ``tie_break`` with nulls last.
     """
 
     run: Callable[[Tables, Keys], DataFrame]
@@ -26,6 +28,7 @@ class Tool:
     key: str
     outputs: tuple[str, ...]
     rank: str = "0L"
+    tie_break: str = "string(NULL)"
 
     @property
     def name(self) -> str:
@@ -35,6 +38,11 @@ class Tool:
     def parameter(self) -> str:
         return TOOL_PARAMETERS[self.name]
 
+    @property
+    def sql_parameter(self) -> str:
+        """The parameter's name in SQL, where a column of the same name would hide it."""
+        return {"indicator": "ind", "account_id": "acct"}[self.parameter]
+
 
 TOOLS = {
     tool.name: tool
@@ -71,6 +79,7 @@ TOOLS = {
             key="indicator_value",
             outputs=("account_id", "segment", "risk_band", "hits", "last_seen"),
             rank="-hits",
+            tie_break="account_id",
         ),
         Tool(
             get_account_risk,
@@ -84,10 +93,16 @@ TOOLS = {
             key="account_id",
             outputs=("action_type", "reason_summary", "taken_by", "taken_at", "related_investigation_id"),
             rank=newest_first("taken_at"),
+            tie_break="action_id",
         ),
     )
 }
 
+# A statement that lists the tools, for SQL users to discover them by.
+TOOL_LIST = "SELECT * FROM VALUES {} AS tools(tool, parameter, description)".format(
+    ", ".join(f"({listed((tool.name, tool.sql_parameter, tool.description))})" for tool in TOOLS.values())
+)
+
 
 def find_tool(name: str) -> Tool:
     if name not in TOOLS:
@@ -98,7 +113,8 @@ def find_tool(name: str) -> Tool:
 def call_tool(tables: Tables, name: str, argument: str) -> DataFrame:
     """One tool's answer for one argument, in the tool's own order. The argument is data, never SQL."""
     tool = find_tool(name)
-    return tool.run(tables, argument).orderBy(F.expr(tool.rank)).selectExpr(*tool.outputs)
+    order = F.expr(tool.rank), F.expr(tool.tie_break).asc_nulls_last()
+    return tool.run(tables, argument).orderBy(*order).selectExpr(*tool.outputs)
 
 
 def tool_specs() -> list[dict]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import constant_table
-from watchfloor.sources.warehouse import Tables
+from watchfloor.sources.schemas import Tables
 from watchfloor.tools.registry import call_tool
 
 # Which kind of example each call gets.

@@ -10,9 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from watchfloor.functions.sql import quoted
-from watchfloor.sources.warehouse import Tables
+from watchfloor.operators.joins import key_slot
+from watchfloor.sources.schemas import Tables
 from watchfloor.tools.indicators import SIBLINGS_SHOWN
-from watchfloor.tools.registry import TOOLS
+from watchfloor.tools.registry import TOOL_LIST, TOOLS
 
 TOOL_TABLES = (
     "accounts",
@@ -26,16 +27,16 @@ TOOL_TABLES = (
 
 _BODIES = {
     "enrich_indicator": """
-        SELECT argument AS indicator, if(verdict IS NULL, 'no_results', 'ok') AS query_status, verdict.*
+        SELECT {argument} AS indicator, if(verdict IS NULL, 'no_results', 'ok') AS query_status, verdict.*
         FROM (SELECT min_by(struct(threat, url_status, tags, family), indicator_id) AS verdict
               FROM {indicator_intel}
-              WHERE argument <> ''
-                AND (indicator_value = argument OR payload_md5 = argument OR payload_sha256 = argument))""",
+              WHERE {argument} <> ''
+                AND (indicator_value = {argument} OR payload_md5 = {argument} OR payload_sha256 = {argument}))""",
     "pivot_indicator": """
         WITH found AS (
             SELECT indicator_id, indicator_value, indicator_type, campaign_id
             FROM {indicators}
-            WHERE indicator_value = argument OR indicator_id = argument
+            WHERE indicator_value = {argument} OR indicator_id = {argument}
             ORDER BY indicator_id LIMIT 1),
         siblings AS (
             SELECT campaign_id, other.indicator_value AS sibling
@@ -57,38 +58,47 @@ _BODIES = {
     "blast_radius": """
         WITH exposed AS (
             SELECT account_id, count(*) AS hits, max(created_at) AS last_seen
-            FROM {incidents} WHERE indicator_value = argument GROUP BY account_id),
+            FROM {incidents} WHERE indicator_value = {argument} GROUP BY account_id),
+        slots AS (SELECT DISTINCT {account_slot} AS slot FROM {incidents} WHERE indicator_value = {argument}),
+        segments AS (
+            SELECT /*+ BROADCAST(slots) */ account_id, segment
+            FROM {accounts} LEFT SEMI JOIN slots ON {account_slot} = slot),
         bands AS (
-            SELECT account_id, max_by(risk_band, struct(score_date, score_id)) AS risk_band
-            FROM {account_risk_scores} GROUP BY account_id)
+            SELECT /*+ BROADCAST(slots) */ account_id, max_by(risk_band, struct(score_date, score_id)) AS risk_band
+            FROM {account_risk_scores} LEFT SEMI JOIN slots ON {account_slot} = slot
+            GROUP BY account_id)
         SELECT account_id, segment, risk_band, hits, last_seen
-        FROM exposed LEFT JOIN {accounts} USING (account_id) LEFT JOIN bands USING (account_id)
+        FROM exposed LEFT JOIN segments USING (account_id) LEFT JOIN bands USING (account_id)
         ORDER BY hits DESC, account_id""",
     "get_account_risk": """
         SELECT account_id, customer_name, segment, score.*
         FROM (SELECT account_id,
                      max_by(struct(risk_score, risk_band, top_signal), struct(score_date, score_id)) AS score
-              FROM {account_risk_scores} WHERE account_id = argument GROUP BY account_id)
+              FROM {account_risk_scores} WHERE account_id = {argument} GROUP BY account_id)
         JOIN {accounts} USING (account_id)""",
     "get_account_actions": """
         SELECT * EXCEPT (action_id, account_id) FROM {account_actions}
-        WHERE account_id = argument
+        WHERE account_id = {argument}
         ORDER BY taken_at DESC NULLS LAST, action_id""",
 }
 
 
 def create_tool_functions(spark: SparkSession, relations: Mapping[str, str], namespace: str | None = None) -> None:
-    """Create the five functions over ``relations``, which gives the SQL name of each of ``TOOL_TABLES``.
+    """Create the five functions and the view ``tool_list``. ``relations`` has the SQL name of each of ``TOOL_TABLES``.
 
     With a ``namespace`` they are stored in the catalog; without one they last for the session.
     """
+    lifetime, prefix = ("", f"{namespace}.") if namespace else ("TEMPORARY", "")
     for name, tool in TOOLS.items():
-        function = f"FUNCTION {namespace}.{name}" if namespace else f"TEMPORARY FUNCTION {name}"
-        body = _BODIES[name].format(**relations, siblings_shown=SIBLINGS_SHOWN)
+        body = _BODIES[name].format(
+            **relations, argument=tool.sql_parameter, siblings_shown=SIBLINGS_SHOWN, account_slot=key_slot("account_id")
+        )
         spark.sql(
-            f"CREATE OR REPLACE {function}(argument string COMMENT {quoted(tool.parameter)}) "
+            f"CREATE OR REPLACE {lifetime} FUNCTION {prefix}{name}"
+            f"({tool.sql_parameter} string COMMENT {quoted(tool.parameter)}) "
             f"RETURNS TABLE COMMENT {quoted(tool.description)} RETURN {body}"
         )
+    spark.sql(f"CREATE OR REPLACE {lifetime} VIEW {prefix}tool_list AS {TOOL_LIST}")
 
 
 def register_tools(spark: SparkSession, tables: Tables) -> None:

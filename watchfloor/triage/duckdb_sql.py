@@ -1,9 +1,9 @@
 """The results of the triage queries in plain DuckDB SQL."""
 
-from watchfloor.functions.duckdb_sql import RIGHT_PLAYS, fold, json_if, rounded_percent, words
+from watchfloor.functions.duckdb_sql import LATEST_SCORES, RIGHT_PLAYS, fold, json_if, rounded_percent, words
 from watchfloor.plans.duckdb_sql import ARGUMENTS, LAST_STEPS
 from watchfloor.runbook.duckdb_sql import MINED_RULES, RULE_TOKENS
-from watchfloor.tools.duckdb_sql import row_count
+from watchfloor.tools.duckdb_sql import BLAST_RADIUS, row_count
 from watchfloor.vocabulary import ACTIONS, PLAYS, TOOL_PARAMETERS
 
 
@@ -138,3 +138,36 @@ SELECT recommendation_id, coalesce(recommended_play IN {words(PLAYS)}, false) AS
        play_allowed AND coalesce(rule_approved, true) AND tools IS NOT NULL AS passed
 FROM triage_recommendations LEFT JOIN filled USING (recommendation_id)
 LEFT JOIN runbook_rules r ON rule_id = matched_rule_id"""
+
+TRIAGE_EVIDENCE_EXPORT = f"""
+WITH cited AS MATERIALIZED (
+    SELECT tool, argument, count(*) AS recommendations
+    FROM ({TRIAGE_EVIDENCE}) JOIN ({TRIAGE_BACKLOG}) USING (incident_id)
+    WHERE recommended_play IS NOT NULL GROUP BY ALL),
+found AS (
+    SELECT tool, argument, 1 AS row_no,
+           CASE WHEN argument <> '' AND EXISTS (
+                    FROM indicator_intel WHERE argument IN (indicator_value, payload_md5, payload_sha256))
+                THEN 'ok' ELSE 'no_results' END AS query_status
+    FROM cited WHERE tool = 'enrich_indicator'
+    UNION ALL BY NAME
+    (SELECT DISTINCT ON (argument) tool, argument, 1 AS row_no, campaign_id,
+            (SELECT count(*) FROM indicators x
+             WHERE x.campaign_id = i.campaign_id AND x.indicator_value <> i.indicator_value) AS sibling_count
+     FROM cited JOIN indicators i ON argument IN (indicator_value, indicator_id)
+     WHERE tool = 'pivot_indicator' ORDER BY indicator_id)
+    UNION ALL BY NAME
+    SELECT 'blast_radius' AS tool, indicator_value AS argument, account_id, risk_band, hits,
+           row_number() OVER (PARTITION BY indicator_value ORDER BY hits DESC, account_id NULLS LAST) AS row_no
+    FROM ({BLAST_RADIUS})
+    UNION ALL BY NAME
+    SELECT 'get_account_actions' AS tool, account_id AS argument, action_type, taken_at,
+           row_number() OVER (PARTITION BY account_id ORDER BY taken_at DESC NULLS LAST, action_id) AS row_no
+    FROM account_actions WHERE account_id IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'get_account_risk' AS tool, account_id AS argument, 1 AS row_no, account_id, risk_band,
+           '***REDACTED***' AS customer_name
+    FROM accounts JOIN {LATEST_SCORES} USING (account_id))
+SELECT cited.tool, cited.argument, row_no, recommendations, query_status, campaign_id, sibling_count, account_id,
+       risk_band, hits, action_type, taken_at, customer_name, CAST(NULL AS INT) AS risk_score
+FROM cited LEFT JOIN found ON found.tool = cited.tool AND found.argument IS NOT DISTINCT FROM cited.argument"""

@@ -4,9 +4,8 @@ Every tool runs once, over the distinct arguments of the whole batch, and each o
 ``tool_outputs``. A million incidents on an indicator that touched a million accounts therefore cost two million
 rows and not their product.
 
-``tool_results`` has one row per distinct call, with its row count and its ``result``: the output as a JSON list,
-empty if the tool found nothing. A list that would be too long to read holds the leading rows and ends in
-``{"more_rows": ..., "call_id": ...}``, which names the rows of ``tool_outputs`` with the whole output.
+A recommendation holds none of these rows, however few there are. Its ``evidence_calls`` name the calls, each with its
+number of rows; :mod:`watchfloor.cases.evidence` reads them back.
 """
 
 from functools import reduce
@@ -17,65 +16,47 @@ from pyspark.sql import functions as F
 from watchfloor.functions.sql import constant_table, exprs, quoted
 from watchfloor.operators.joins import FewKeys, Keys, lookup, restrict
 from watchfloor.sources.files import TIMESTAMP_FORMAT
-from watchfloor.sources.warehouse import Tables, Warehouse
+from watchfloor.sources.schemas import Tables
+from watchfloor.sources.warehouse import Warehouse
 from watchfloor.tools.registry import TOOLS
 
-# How many rows of one tool's output are repeated in its result, and so inside recommendations.
-ROWS_SHOWN = 10
-
-# The arguments of a batch with at most this many calls become filters on the scans.
+# The arguments of a batch with at most this many distinct calls become filters on the scans.
 FILTERED_CALLS = 200
 
 # A tool's arguments are broadcast if they measure at most this many bytes, and shuffled otherwise.
 BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_ROW = 32
 
+_OUTPUT_COLUMNS = "tool string, argument string, rank bigint, tie_break string, output string"
 _JSON = f"map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', {quoted(TIMESTAMP_FORMAT)})"
 
 
-def call_id(tool: str, argument: str) -> str:
-    """The id that all equal calls of the run in the column ``run_id`` share, and their output rows with them."""
-    return f"left(sha2(concat_ws('/', run_id, length({tool}), {tool}, {argument}), 256), 32)"
+def call_id(run_id: str, tool: str, argument: str) -> str:
+    """SQL for the id that all equal calls of a run share, and their output rows with them."""
+    return f"left(sha2(concat_ws('/', {quoted(run_id)}, length({tool}), {tool}, {argument}), 256), 32)"
 
 
-def gather_evidence(warehouse: Warehouse, tables: Tables, calls: DataFrame, run_id: str) -> DataFrame:
-    """Answer a run's ``(tool, argument, call_id)`` calls from ``tables``. Returns its rows of ``tool_results``.
+def gather_evidence(
+    warehouse: Warehouse, tables: Tables, calls: DataFrame, run_id: str, batch: str | None = None
+) -> DataFrame:
+    """Answer a run's ``(tool, argument)`` calls from ``tables``, and return the rows added to ``tool_outputs``.
 
-    ``calls`` is read several times, so pass rows that are stored or pinned.
+    ``calls`` is read several times, so pass rows that are stored. A run that gathers in steps names each ``batch``.
     """
-    calls = restrict(calls, "tool", list(TOOLS)).selectExpr("call_id", "tool", "argument")
-    outputs = _run_tools(tables, calls).withColumn("run_id", F.lit(run_id))
-    outputs = warehouse.append(
-        "tool_outputs", outputs.withColumn("call_id", F.expr(call_id("tool", "argument"))), run_id
-    )
-    return warehouse.append("tool_results", _results(calls, outputs).withColumn("run_id", F.lit(run_id)), run_id)
-
-
-def with_results(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the ``row_count`` and ``result`` of each ``call_id``."""
-    return lookup(calls, results.selectExpr("call_id", "row_count", "result"), ["call_id"])
-
-
-def evidence_json(results: str) -> str:
-    """A list of ``(tool, result)`` with distinct tools as one JSON object from tool name to rows."""
-    members = f"""transform({results}, entry -> concat('"', entry.tool, '":', entry.result))"""
-    return f"concat('{{', array_join({members}, ','), '}}')"
-
-
-def full_evidence(tables: Tables, incident_id: str) -> DataFrame:
-    """Every row that the tools of its plan returned for an incident, as rows of ``tool_outputs``."""
-    calls = restrict(tables["match_audit"], "incident_id", incident_id).selectExpr("explode(calls.call_id) AS call_id")
-    return restrict(tables["tool_outputs"], "call_id", calls)
-
-
-def _run_tools(tables: Tables, calls: DataFrame) -> DataFrame:
-    """One row per output row of each distinct call, as JSON, with its ``rank`` in that output."""
-    outputs = [constant_table(calls.sparkSession, [], "tool string, argument string, rank bigint, output string")]
-    for name, arguments in _arguments(calls).items():
+    outputs = [constant_table(calls.sparkSession, [], _OUTPUT_COLUMNS)]
+    distinct_calls = restrict(calls, "tool", list(TOOLS)).select("tool", "argument").distinct()
+    for name, keys in _arguments(distinct_calls).items():
         tool = TOOLS[name]
         as_json = f"to_json(struct({', '.join(tool.outputs)}), {_JSON})"
-        outputs.append(tool.run(tables, arguments).selectExpr(f"'{name}'", tool.key, tool.rank, as_json))
-    return reduce(DataFrame.union, outputs)
+        outputs.append(tool.run(tables, keys).selectExpr(f"'{name}'", tool.key, tool.rank, tool.tie_break, as_json))
+    rows = reduce(DataFrame.union, outputs).withColumn("call_id", F.expr(call_id(run_id, "tool", "argument")))
+    return warehouse.append("tool_outputs", rows, batch or run_id)
+
+
+def with_row_counts(calls: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Add to each ``call_id`` its ``row_count`` in ``outputs``, which is 0 if the tool found nothing."""
+    counts = outputs.groupBy("call_id").agg(F.expr("count(*) AS row_count"))
+    return lookup(calls, counts, ["call_id"]).fillna(0, ["row_count"])
 
 
 def _arguments(calls: DataFrame) -> dict[str, Keys]:
@@ -90,21 +71,3 @@ def _arguments(calls: DataFrame) -> dict[str, Keys]:
         values = restrict(calls, "tool", used.tool).select("argument")
         arguments[used.tool] = FewKeys(values) if used.size <= BROADCAST_BYTES else values
     return arguments
-
-
-def _results(calls: DataFrame, outputs: DataFrame) -> DataFrame:
-    sizes = outputs.groupBy("call_id").agg(F.expr("count(*) AS row_count"))
-    # Spark applies this rank filter in every task before the shuffle, so a huge output arrives trimmed.
-    leading = (
-        outputs.selectExpr("*", "row_number() OVER (PARTITION BY call_id ORDER BY rank, output) AS place")
-        .where(f"place <= {ROWS_SHOWN}")
-        .groupBy("call_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, output))).output AS shown"))
-    )
-    rest = f"if(row_count > {ROWS_SHOWN}, to_json(struct(row_count - {ROWS_SHOWN} AS more_rows, call_id)), NULL)"
-    answered = calls.distinct().join(leading.join(sizes, "call_id"), "call_id", "left")
-    return answered.selectExpr(
-        *calls.columns,
-        "coalesce(row_count, 0) AS row_count",
-        f"concat('[', concat_ws(',', shown, {rest}), ']') AS result",
-    )

@@ -1,4 +1,9 @@
-"""The triage job. However many incidents it takes, it makes the same five writes."""
+"""The triage job. However many incidents it takes, it makes the same five writes.
+
+They are the decisions, the tools' outputs, the outcomes, the recommendations and last the statuses, all under the run's
+name. A run whose statuses are missing has been stopped. Batch runs and streams alike complete it under that name before
+they take anything else, so the stored status is all they need to handle each incident exactly once.
+"""
 
 import logging
 from collections.abc import Callable
@@ -7,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from watchfloor.cases.evidence import rows_in
 from watchfloor.operators.joins import lookup
 from watchfloor.plans.binding import bound, plan_outlines
 from watchfloor.runbook.review import approved_rules, require_approved_rules
-from watchfloor.sources.warehouse import Tables, Warehouse, new_batch_name
-from watchfloor.triage.evidence import call_id, evidence_json, gather_evidence, with_results
+from watchfloor.sources.schemas import Tables
+from watchfloor.sources.warehouse import Warehouse, new_batch_name
+from watchfloor.triage.evidence import call_id, gather_evidence, with_row_counts
 from watchfloor.triage.matching import match_incidents, new_incidents
 from watchfloor.vocabulary import NO_RULE
 
@@ -21,6 +28,9 @@ log = logging.getLogger(__name__)
 SCHEDULED_BATCH = 40
 REPORTED_SAMPLES = 5
 
+# Tells the names of whole runs from those of decisions that were only recorded.
+_RUN = "run-"
+
 OUTCOME_COLUMNS = (
     "incident_id",
     "account_id",
@@ -48,26 +58,23 @@ class Summary:
 
 @dataclass(frozen=True)
 class TriageRecord:
-    """What one or more runs stored: their rows of ``match_audit`` and of ``tool_results``."""
+    """What one or more runs stored in ``triage_outcomes``."""
 
     decisions: DataFrame
-    results: DataFrame
 
     def evidence(self) -> DataFrame:
-        """One row per incident and tool, with the call's argument, number of rows and result."""
-        calls = self.decisions.selectExpr("incident_id", "inline(calls)")
-        return with_results(calls, self.results)
+        """One row per incident and tool, with the call's argument, id and number of rows."""
+        return self.decisions.selectExpr("incident_id", "inline(evidence_calls)")
 
     def outcomes(self, *extra_columns: str) -> DataFrame:
         """What became of each incident, and how many rows of evidence stand behind it."""
-        calls = with_results(self.decisions.selectExpr("*", "inline_outer(calls)"), self.results)
-        evidence_rows = F.expr("coalesce(sum(row_count), 0) AS evidence_rows")
-        return calls.groupBy(*OUTCOME_COLUMNS, *extra_columns).agg(evidence_rows)
+        evidence_rows = f"{rows_in('evidence_calls')} AS evidence_rows"
+        return self.decisions.selectExpr(*OUTCOME_COLUMNS, *extra_columns, evidence_rows)
 
     def summary(self) -> Summary:
         counts = self.decisions.selectExpr("count_if(status = 'triaged')", "count_if(status = 'uncovered')").first()
         samples = self.decisions.where("status = 'triaged'").selectExpr(
-            "incident_id", "matched_rule_id", "scenario_hint", "recommended_play", "calls.tool AS tools"
+            "incident_id", "matched_rule_id", "scenario_hint", "recommended_play", "evidence_calls.tool AS tools"
         )
         return Summary(*counts, samples.take(REPORTED_SAMPLES))
 
@@ -75,40 +82,47 @@ class TriageRecord:
 def run_triage(warehouse: Warehouse, limit: int | None = None, router: Router = match_incidents) -> TriageRecord:
     """Triage the ``limit`` oldest new incidents, or all of them. The tools run under the caller's masks."""
     require_approved_rules(warehouse["runbook_rules"])
+    finish_stopped_run(warehouse, warehouse)
     queue = new_incidents(warehouse["incidents"])
     if limit is not None:
         queue = queue.orderBy("created_at", "incident_id").limit(limit)
-    record = triage_incidents(warehouse, warehouse, queue, new_batch_name(), router)
+    record = triage_incidents(warehouse, warehouse, queue, router)
     log.info("triage finished: %s", record.summary())
     return record
 
 
 def recover_stopped_run(warehouse: Warehouse) -> DataFrame:
-    """Take off the queue those new incidents that were advised on already, and return their ids.
+    """Take off the queue those new incidents that have a recommendation already, and return their ids.
 
-    Recommendations are written before statuses. Calling this ahead of :func:`run_triage` makes a stop between
-    the two harmless: no incident is lost, and none is advised on twice.
+    Call this ahead of :func:`run_triage` if another system may have stopped between advising and updating the queue.
     """
     require_approved_rules(warehouse["runbook_rules"])
+    finish_stopped_run(warehouse, warehouse)
     advised = warehouse["triage_recommendations"].select("incident_id").distinct()
     stranded = new_incidents(warehouse["incidents"]).join(advised, "incident_id", "left_semi")
     return warehouse.update("incidents", stranded.selectExpr("incident_id", "'triaged' AS status")).drop("status")
 
 
+def stopped_run(warehouse: Warehouse) -> str | None:
+    """The name of the latest run, if it has stored its decisions but not its statuses."""
+    runs = [version.batch for version in warehouse.versions("match_audit") if str(version.batch).startswith(_RUN)]
+    return runs[-1] if runs and not warehouse.has_batch("incidents", runs[-1]) else None
+
+
+def finish_stopped_run(warehouse: Warehouse, tables: Tables) -> None:
+    """Make the writes that a stopped run still owes, from its stored decisions."""
+    if run_id := stopped_run(warehouse):
+        log.warning("completing the stopped run %s", run_id)
+        _carry_out(warehouse, tables, warehouse["match_audit"].where(F.col("run_id") == run_id), run_id)
+
+
 def triage_incidents(
-    warehouse: Warehouse, tables: Tables, incidents: DataFrame, run_id: str, router: Router = match_incidents
+    warehouse: Warehouse, tables: Tables, incidents: DataFrame, router: Router = match_incidents
 ) -> TriageRecord:
-    """Triage ``incidents`` by the rules and evidence in ``tables``, and write the results to ``warehouse``.
-
-    Each write reads the stored result of the one before and happens once per ``run_id``. The batch is thus
-    chosen and routed exactly once, and repeating a run completes it without doubling anything.
-    """
+    """Triage ``incidents`` as a new run, by the rules and evidence in ``tables``, and write to ``warehouse``."""
+    run_id = _RUN + new_batch_name()
     decisions = record_decisions(warehouse, incidents, tables["runbook_rules"], run_id, router)
-    results = gather_evidence(warehouse, tables, decisions.selectExpr("inline(calls)"), run_id)
-    advice = _with_evidence(decisions.where("recommended_play IS NOT NULL"), results)
-    warehouse.append("triage_recommendations", as_recommendations(advice, warehouse.caller.name), run_id)
-    warehouse.update("incidents", decisions, run_id)
-    return TriageRecord(decisions, results)
+    return _carry_out(warehouse, tables, decisions, run_id)
 
 
 def record_decisions(
@@ -116,17 +130,37 @@ def record_decisions(
 ) -> DataFrame:
     """Route the incidents and append each decision, with the narrative it rests on, to ``match_audit``."""
     matches = router(incidents, rules).withColumns({"run_id": F.lit(run_id), "decided_at": F.current_timestamp()})
-    return warehouse.append("match_audit", _decide(matches, approved_rules(rules)), run_id)
+    return warehouse.append("match_audit", _decide(matches, approved_rules(rules), run_id), run_id)
 
 
-def _decide(matches: DataFrame, rules: DataFrame) -> DataFrame:
+def record_evidence(warehouse: Warehouse, tables: Tables, decisions: DataFrame, run_id: str) -> TriageRecord:
+    """Make the tool calls of stored ``decisions``, and store each decision's outcome with references to the rows."""
+    calls = decisions.selectExpr("incident_id", "posexplode(calls) AS (place, call)").select("*", "call.*")
+    counted = with_row_counts(calls, gather_evidence(warehouse, tables, calls, run_id))
+    in_plan_order = F.expr("sort_array(collect_list(struct(place, row_count))).row_count AS row_counts")
+    cited = "zip_with(calls, row_counts, (call, n) -> struct(call.tool, call.argument, call.call_id, n AS row_count))"
+    outcomes = decisions.join(counted.groupBy("incident_id").agg(in_plan_order), "incident_id", "left")
+    outcomes = outcomes.withColumn("evidence_calls", F.expr(f"coalesce({cited}, array())"))
+    return TriageRecord(warehouse.append("triage_outcomes", outcomes, run_id))
+
+
+def _carry_out(warehouse: Warehouse, tables: Tables, decisions: DataFrame, run_id: str) -> TriageRecord:
+    """Each write reads the stored result of the one before and happens once per run, so this can be repeated."""
+    record = record_evidence(warehouse, tables, decisions, run_id)
+    advice = record.decisions.where("recommended_play IS NOT NULL")
+    warehouse.append("triage_recommendations", as_recommendations(advice, warehouse.caller.name), run_id)
+    warehouse.update("incidents", record.decisions, run_id)
+    return record
+
+
+def _decide(matches: DataFrame, rules: DataFrame, run_id: str) -> DataFrame:
     """Add each matched incident's new ``status``, its rule's play and rationale, and its bound tool ``calls``.
 
     A match makes an incident 'triaged' even if the rule's plan recommends nothing.
     """
     plans = plan_outlines(rules).selectExpr("rule_id AS matched_rule_id", "play", "decision_rationale", "calls")
     argument = bound("call.argument")
-    bound_call = f"struct(call.tool, {argument} AS argument, {call_id('call.tool', argument)} AS call_id)"
+    bound_call = f"struct(call.tool, {argument} AS argument, {call_id(run_id, 'call.tool', argument)} AS call_id)"
     return lookup(matches, plans, ["matched_rule_id"]).selectExpr(
         *matches.columns,
         f"if(matched_rule_id = '{NO_RULE}', 'uncovered', 'triaged') AS status",
@@ -141,17 +175,8 @@ def as_recommendations(advice: DataFrame, author: str) -> DataFrame:
     return advice.withColumns(
         {
             "recommendation_id": F.expr("concat('REC-', left(sha2(concat(run_id, '/', incident_id), 256), 32))"),
+            "evidence": F.lit(None),
             "recommended_at": F.current_timestamp(),
             "recommended_by": F.lit(author),
         }
     )
-
-
-def _with_evidence(decisions: DataFrame, results: DataFrame) -> DataFrame:
-    calls = decisions.selectExpr("run_id", *OUTCOME_COLUMNS, "posexplode_outer(calls) AS (place, call)")
-    in_plan_order = "sort_array(collect_list(struct(place, call.tool, result)))"  # at most one per tool
-    return (
-        with_results(calls.selectExpr("*", "call.call_id"), results)
-        .groupBy(*OUTCOME_COLUMNS, "run_id")
-        .agg(F.expr(f"{evidence_json(in_plan_order)} AS evidence"))
-    )

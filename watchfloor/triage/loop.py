@@ -10,8 +10,9 @@ from watchfloor.plans.steps import ends_in_decision, with_steps
 from watchfloor.runbook.job import build_runbook
 from watchfloor.runbook.review import approve_all
 from watchfloor.session import pin, side_by_side
-from watchfloor.sources.warehouse import Tables, Warehouse
-from watchfloor.triage.job import run_triage
+from watchfloor.sources.schemas import Tables
+from watchfloor.sources.warehouse import Warehouse
+from watchfloor.triage.job import run_triage, stopped_run
 from watchfloor.triage.scoring import ACCURACY_THRESHOLD, gate, queue_accuracy
 
 log = logging.getLogger(__name__)
@@ -28,11 +29,12 @@ def reset_loop(warehouse: Warehouse) -> None:
     """Clear rules and recommendations, and put the handled incidents back in the queue.
 
     The audit trail stays. The queue comes last, so that a stop never leaves new incidents with old advice.
+    That write takes the name of a stopped run, if there is one, which thereby counts as over.
     """
     cleared = ("runbook_rules", "triage_recommendations")
     side_by_side(warehouse.spark, (partial(warehouse.clear, name) for name in cleared))
     handled = warehouse["incidents"].where("status IN ('triaged', 'uncovered')")
-    warehouse.update("incidents", handled.selectExpr("incident_id", "'new' AS status"))
+    warehouse.update("incidents", handled.selectExpr("incident_id", "'new' AS status"), stopped_run(warehouse))
 
 
 def loop_state(tables: Tables) -> DataFrame:

@@ -2,12 +2,14 @@
 
 A rule earns a share for each of its tokens that the narrative contains, one over the number of rules holding
 that token, so a symptom peculiar to one rule outweighs a common one. Among equals, the rule with more evidence
-wins, and then the smaller id.
+wins, and then the smaller id. Shares are counted in whole multiples of one unit, so sums and ties are exact.
 """
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -59,6 +61,12 @@ def routing_changes(incidents: DataFrame, rules: DataFrame, changed_rules: DataF
     return both.groupBy("rule_now", "rule_afterwards").agg(F.expr("count(*) AS incidents"))
 
 
+def _whole_shares(holders: Collection[int]) -> tuple[int, dict[int, int]]:
+    """How many units make a score of one, and the units in the share of a token with each number of holders."""
+    scale = math.lcm(*holders)
+    return scale, {count: scale // count for count in holders}
+
+
 def _tie_break(term: Row) -> tuple[bool, int, str]:
     return term.evidence_count is None, -(term.evidence_count or 0), term.rule_id
 
@@ -66,7 +74,7 @@ def _tie_break(term: Row) -> tuple[bool, int, str]:
 def _match_inline(incidents: DataFrame, terms: list[Row]) -> DataFrame:
     holders = Counter(term.token for term in terms)
     bits = {token: bit for bit, token in enumerate(sorted(holders))}
-    scale = math.lcm(*holders.values())  # makes every share a whole number, so that ties are exact
+    scale, units = _whole_shares(holders.values())
     tokens_of = defaultdict(list)
     for term in sorted(terms, key=_tie_break, reverse=True):
         tokens_of[term.rule_id, term.scenario_hint].append(term.token)
@@ -76,7 +84,7 @@ def _match_inline(incidents: DataFrame, terms: list[Row]) -> DataFrame:
     ranks = len(tokens_of) + 1
     bids, by_rank = [str(ranks - 1)], []
     for rank, ((rule_id, hint), tokens) in enumerate(tokens_of.items()):
-        score = " + ".join(f"(shiftright(_seen, {bits[token]}) & 1) * {scale // holders[token]}" for token in tokens)
+        score = " + ".join(f"(shiftright(_seen, {bits[token]}) & 1) * {units[holders[token]]}" for token in tokens)
         bids.append(f"({score}) * {ranks} + {rank}")
         by_rank.append({"rule_id": rule_id, "scenario_hint": hint, "own": sum(1 << bits[token] for token in tokens)})
 
@@ -100,15 +108,27 @@ def _match_inline(incidents: DataFrame, terms: list[Row]) -> DataFrame:
 def _match_by_join(incidents: DataFrame, terms: DataFrame) -> DataFrame:
     """Find the winner once per distinct set of mentioned tokens, so that rules never meet single incidents."""
     searched = stage(with_mentions(incidents, "incident_id", folded("narrative"), terms))
-    shares = lookup(terms, terms.groupBy("token").agg(F.expr("1 / count(*) AS share")), ["token"])
+    holders = terms.groupBy("token").agg(F.expr("count(*) AS holders"))
+    # Different counts of holders add up to the number of terms at most, so there are few of them.
+    scale, units = _whole_shares(holders.selectExpr("collect_set(holders)").first()[0])
+    width = scale.bit_length() // 8 + 5
+
+    @F.arrow_udf("shortfall binary, score double")
+    def add_shares(counts: pa.Array) -> pa.Array:
+        """Hundreds of rules can need more units than any numeric type of Spark holds, so the sums sort as bytes."""
+        totals = [sum(units[count] for count in own) for own in counts.to_pylist()]
+        shortfalls = pa.array([(256**width - total).to_bytes(width) for total in totals], pa.binary())
+        return pa.StructArray.from_arrays([shortfalls, [total / scale for total in totals]], ["shortfall", "score"])
+
     candidates = (
         searched.select("mentions")
         .distinct()
         .selectExpr("mentions", "explode(mentions) AS token")
-        .join(shares, "token")
+        .join(lookup(terms, holders, ["token"]), "token")
         .groupBy("mentions", "rule_id", "scenario_hint", "evidence_count")
-        .agg(*exprs("sum(share) AS score", "sort_array(collect_list(token)) AS matched_tokens"))
+        .agg(*exprs("collect_list(holders) AS holders", "sort_array(collect_list(token)) AS matched_tokens"))
+        .withColumn("total", add_shares("holders"))
+        .select("*", "total.*")
     )
-    # Without its floating-point dust, 1/2 + 1/3 + 1/6 ties with 1.
-    order = ["-rint(score * 1e12)", "evidence_count IS NULL", "-bigint(evidence_count)", "rule_id"]
-    return lookup(searched, first_per_key(candidates, ["mentions"], order), ["mentions"])
+    order = ["shortfall", "evidence_count IS NULL", "-bigint(evidence_count)", "rule_id"]
+    return lookup(searched, first_per_key(candidates.drop("holders", "total"), ["mentions"], order), ["mentions"])

@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.cases.evidence import rows_by_call
+from watchfloor.governance.policy import GUEST
+from watchfloor.governance.redaction import publish_redacted
 from watchfloor.operators.ordered import top
 from watchfloor.plans.binding import bound_arguments
 from watchfloor.runbook.review import approved_rules
+from watchfloor.sources.files import TIMESTAMP_FORMAT
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.triage import job, scoring
-from watchfloor.triage.evidence import gather_evidence
 from watchfloor.triage.loop import loop_state, reset_loop, run_closed_loop
 from watchfloor.triage.matching import match_incidents, new_incidents, routing_changes
 
+# The main fields of the five tools, which an export shows as columns.
+EXPORTED_FIELDS = (
+    "query_status string, campaign_id string, sibling_count bigint, account_id string, risk_band string, hits bigint, "
+    "action_type string, taken_at timestamp, customer_name string, risk_score int"
+)
+
 
 def rule_match_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Route each new incident to its best approved rule, and keep a record of why."""
@@ -29,9 +38,20 @@ def plan_argument_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
 def triage_evidence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run and store the tool steps of every matched plan, and say how many rows each call returned."""
     warehouse, run_id = Warehouse.trial(spark, sf_dir), new_batch_name()
-    decisions = _record_decisions(warehouse, run_id)
-    results = gather_evidence(warehouse, warehouse, decisions.selectExpr("inline(calls)"), run_id)
-    return job.TriageRecord(decisions, results).evidence().drop("call_id", "result")
+    record = job.record_evidence(warehouse, warehouse, _record_decisions(warehouse, run_id), run_id)
+    return record.evidence().drop("call_id")
+
+
+def triage_evidence_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Triage the queue, publish all its evidence redacted, and return each row as an unprivileged reader finds it."""
+    warehouse = Warehouse.trial(spark, sf_dir)
+    warehouse.clear("triage_recommendations")
+    job.run_triage(warehouse)
+    publish_redacted(warehouse)
+    reader = warehouse.as_caller(GUEST)
+    rows = rows_by_call(reader["redacted_recommendations"], reader["redacted_tool_outputs"])
+    fields = F.from_json("output", EXPORTED_FIELDS, {"timeZone": "UTC", "timestampFormat": TIMESTAMP_FORMAT})
+    return rows.withColumn("fields", fields).select("tool", "argument", "row_no", "recommendations", "fields.*")
 
 
 def triage_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from watchfloor.cases.evidence import list_lengths
+from watchfloor.cases.evidence import EVIDENCE_SIZES
 from watchfloor.functions.measures import expected_play, percent
 from watchfloor.functions.sql import computed_once, exprs, listed
 from watchfloor.operators.joins import lookup
@@ -49,7 +49,7 @@ def queue_accuracy(decisions: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def audit_recommendations(recommendations: DataFrame, rules: DataFrame) -> DataFrame:
     """Check each recommendation for a disallowed play, an unapproved rule and evidence without a single row."""
-    with_rows = f"map_keys(map_filter({list_lengths('evidence')}, (tool, length) -> length > 0))"
+    with_rows = f"map_keys(map_filter({EVIDENCE_SIZES}, (tool, length) -> length > 0))"
     tools = f"coalesce(sort_array(array_distinct({with_rows})), array())"
     checked = computed_once(recommendations, tools_with_rows=tools)
     approved = approved_rules(rules).selectExpr("rule_id AS matched_rule_id", "true AS approved")

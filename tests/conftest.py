@@ -1,7 +1,10 @@
 import os
+import threading
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.awkward import write_awkward_tables, write_empty_tables
 from watchfloor import SERVICE, Warehouse, build_session
@@ -61,3 +64,29 @@ def warehouse(spark, tmp_path):
 def stocked(spark, tmp_path, tiny_tables):
     """A writable warehouse over the tiny tables."""
     return Warehouse(spark, str(tmp_path / "stocked"), tiny_tables, SERVICE)
+
+
+@pytest.fixture
+def losses(spark):
+    """Make Spark forget one map output of every new shuffle, and collect the ids of those shuffles."""
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+
+    def shuffles():
+        return {int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()}
+
+    earlier, hit, finished = shuffles(), set(), threading.Event()
+
+    def lose_outputs():
+        while not finished.wait(0.02):
+            for shuffle in shuffles() - earlier - hit:
+                with suppress(Py4JJavaError):  # the shuffle may have been cleaned up meanwhile
+                    if tracker.getNumAvailableOutputs(shuffle):
+                        tracker.unregisterMapOutput(shuffle, 0, executor)
+                        hit.add(shuffle)
+
+    thread = threading.Thread(target=lose_outputs)
+    thread.start()
+    yield hit
+    finished.set()
+    thread.join()

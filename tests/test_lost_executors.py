@@ -1,10 +1,6 @@
 """Jobs must give the same result when shuffle files vanish under them, as they do with a lost executor."""
 
-import threading
-from contextlib import suppress
-
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 from watchfloor.analytics import duckdb_sql as analytics_sql
@@ -13,32 +9,6 @@ from watchfloor.feed import duckdb_sql as feed_sql
 from watchfloor.feed import queries as feed
 
 
-@pytest.fixture
-def losses(spark):
-    """Make Spark forget one map output of every new shuffle, and collect the ids of those shuffles."""
-    environment = spark.sparkContext._jsc.sc().env()
-    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
-
-    def shuffles():
-        return {int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()}
-
-    earlier, hit, finished = shuffles(), set(), threading.Event()
-
-    def lose_outputs():
-        while not finished.wait(0.02):
-            for shuffle in shuffles() - earlier - hit:
-                with suppress(Py4JJavaError):  # the shuffle may have been cleaned up meanwhile
-                    if tracker.getNumAvailableOutputs(shuffle):
-                        tracker.unregisterMapOutput(shuffle, 0, executor)
-                        hit.add(shuffle)
-
-    thread = threading.Thread(target=lose_outputs)
-    thread.start()
-    yield hit
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

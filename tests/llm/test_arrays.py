@@ -53,7 +53,8 @@ def test_merged_spans_cover_the_same_places_in_the_fewest_runs(spans):
 def test_a_full_lexicon_forgets_words_without_changing_their_ids():
     lexicon = Lexicon(lambda words: [list(word) for word in words], capacity=2)
     for text in ["a bc d", "bc ef", "", "g a h bc"]:
-        assert lexicon.encode_texts(pa.array([text])).values.tolist() == list(text.replace(" ", "").encode())
+        words = split_words(pa.array([text]))
+        assert lexicon.encode(words.codes, words.vocabulary).values.tolist() == list(text.replace(" ", "").encode())
 
 
 def test_chunks_are_bounded_and_lose_no_row():

@@ -51,7 +51,7 @@ def test_the_curve_visits_every_cell_once_in_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-@given(st.lists(st.text() | st.text(" \n'sΣİa1.́\xa0"), max_size=3))
+@given(st.lists(st.text() | st.text(" \n'sΣİa1~,.́\xa0"), max_size=3))
 def test_encoding_word_by_word_equals_encoding_the_whole_text(tokenizer, expected_ids, texts):
     assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts, pa.string()))] == list(map(expected_ids, texts))
 

@@ -6,10 +6,10 @@ sequence needs padding. Ids are kept as bytes, four per id and little-endian.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate, batched, chain
+from itertools import accumulate, batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from watchfloor.llm.arrays import Ragged, ranges
 from watchfloor.llm.batches import broadcast, chunks, map_chunks, shuffle_partitions
 from watchfloor.llm.hilbert import hilbert_keys
-from watchfloor.llm.words import Lexicon
+from watchfloor.llm.words import Lexicon, split_words
 from watchfloor.session import stage
 
 CURVE_DIMENSIONS = 8
@@ -57,8 +57,9 @@ class DocumentTokenizer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text and then ``end_id``. Strings of special tokens are ordinary text."""
-        if self._drops_white_space:
-            ids = self._lexicon.encode_texts(texts)
+        if self._encodes_by_word:
+            words = split_words(texts, marks_apart=True)
+            ids = self._lexicon.encode(words.codes, words.vocabulary)
         else:
             whole = list(self._translate([text.tobytes() for text in Ragged.from_binary(texts)]))
             ids = Ragged.from_lengths(np.fromiter(chain.from_iterable(whole), "<u4"), list(map(len, whole)))
@@ -79,17 +80,30 @@ class DocumentTokenizer:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
+    def _encodes_by_word(self) -> bool:
         """Whether a text's ids are just those of its words, so that each distinct word need be encoded only once."""
-        probe = b" a b\tc.\n\n1 2,\r\x0b\x0c-  - "
-        whole, *words = self._translate([probe, *probe.split()])
-        return whole == [token for word in words for token in word]
+        probe = b" a b\tc.\n\n1 2,\r\x0b\x0c-  it's e.g. x-ray!! and/or "
+        words = split_words(pa.array([probe]), marks_apart=True)
+        whole, *parts = self._translate([probe, *(words.vocabulary[code] for code in words.codes.values)])
+        has_phrases = any(not token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+        return whole == list(chain.from_iterable(parts)) and not has_phrases
 
     @cached_property
     def _lexicon(self) -> Lexicon:
-        return Lexicon(self._translate)
-
-    def _translate(self, texts: list[bytes]) -> Iterator[list[int]]:
+        return Lexicon(self._translate_words)
+
+    def _translate_words(self, words: list[bytes]) -> Iterator[list[int]]:
+        """Many words in one call cost less than each in its own. A sign between them tells their ids apart."""
+        (divider,) = self._translate([b"~"])
+        for some in batched(words, 256):
+            (ids,) = self._translate([b" ~ ".join(some) + b" ~"])
+            ends = np.flatnonzero(np.array(ids) == divider[0]).tolist() if len(divider) == 1 else []
+            if len(ends) == len(some):
+                yield from (ids[before + 1 : end] for before, end in pairwise([-1, *ends]))
+            else:
+                yield from self._translate(some)
+
+    def _translate(self, texts: Iterable[bytes]) -> Iterator[list[int]]:
         for some in batched((text.decode(errors="replace") for text in texts), 256):
             yield from (found.ids for found in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False))
 

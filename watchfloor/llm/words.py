@@ -30,12 +30,18 @@ class Words:
         return np.union1d(self.texts.offsets, np.flatnonzero(self.texts.values == ord("\n")) + 1)
 
 
-def split_words(column: pa.Array) -> Words:
-    """Split each text at ASCII white space. A null text has no words."""
+def split_words(column: pa.Array, marks_apart: bool = False) -> Words:
+    """Split each text at ASCII white space. A null text has no words.
+
+    With ``marks_apart``, a word also ends where an ASCII letter is followed by a mark from '!' to '/', such as a comma.
+    """
     texts = Ragged.from_binary(column)
     solid = (texts.values != ord(" ")) & ((texts.values < ord("\t")) | (texts.values > ord("\r")))
     is_edge = np.ones(len(solid) + 1, bool)
     is_edge[1:-1] = solid[1:] != solid[:-1]
+    if marks_apart:
+        folded, following = texts.values[:-1] | 0x20, texts.values[1:]
+        is_edge[1:-1] |= (folded >= ord("a")) & (folded <= ord("z")) & (following >= ord("!")) & (following <= ord("/"))
     is_edge[texts.offsets] = True
     edges = np.flatnonzero(is_edge)
     is_word = solid[edges[:-1]]
@@ -69,7 +75,7 @@ def shingle_sets(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, wi
 class Lexicon:
     """Turns words into 32-bit ids, and remembers a bounded number of words so as to work each out only once."""
 
-    def __init__(self, translate: Callable[[list], Iterable[Sequence[int]]], capacity: int = 500_000):
+    def __init__(self, translate: Callable[[list], Iterable[Sequence[int]]], capacity: int = 1_000_000):
         self._translate = translate
         self._capacity = capacity
         self._known: dict[bytes | str, bytes] = {}
@@ -85,7 +91,3 @@ class Lexicon:
         packed = pa.array([known[word] for word in vocabulary], pa.large_binary())
         by_word = Ragged.from_binary(packed.take(codes.values), "<u4")
         return Ragged(by_word.values, by_word.offsets[codes.offsets])
-
-    def encode_texts(self, texts: pa.Array) -> Ragged:
-        words = split_words(texts)
-        return self.encode(words.codes, words.vocabulary)

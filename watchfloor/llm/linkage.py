@@ -72,7 +72,7 @@ def link_buckets(
     pairs ``(a, b, a_size, b_size)``. Returns the links that were verified on the way, as such pairs, and
     ``(set_id, component)`` for every set with a link.
 
-    The first round compares each bucket's members with its smallest set. Each later round draws pivots from outside
+    The first round compares each bucket's members with its hub. Each later round draws pivots from outside
     a bucket's largest component, compares them with the members of other components, and takes them out of the
     bucket. A bucket is done when one component is left in it.
     """
@@ -83,7 +83,7 @@ def link_buckets(
         return keep(overlaps(distinct).where(threshold.reached("overlap", "a_size", "b_size")))
 
     def label(links: DataFrame) -> DataFrame:
-        return keep(connected_components(links.select("a", "b"), keep=keep).toDF("set_id", "component"))
+        return connected_components(links, keep=keep).toDF("set_id", "component")
 
     spokes = keep(_spokes(buckets, threshold))
     links = verify(spokes)
@@ -101,14 +101,17 @@ def link_buckets(
 
 
 def _spokes(buckets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Pair each member with its bucket's smallest set ``a``. From here on, buckets with the same ``a`` are one.
+    """Pair each member with its bucket's hub ``a``. From here on, buckets with the same hub are one.
 
-    A member whose reach is too short even for a set of that size has no partner in the bucket and is left out.
+    The hub is the set with the fewest shingles beyond its reach. Among near copies that is the most typical one, which
+    is the hub of all their buckets and links with most of them. A member whose reach is too short even for the bucket's
+    smallest set has no partner there and is left out.
     """
-    hubs = buckets.groupBy("bucket").agg(F.expr("min(struct(size AS a_size, set_id AS a, reach AS a_reach)) AS hub"))
+    hub = "min(struct(size - reach, set_id AS a, size AS a_size, reach AS a_reach)) AS hub"
+    hubs = buckets.groupBy("bucket").agg(*exprs(hub, "min(size) AS least_size"))
     return (
-        lookup(buckets, hubs.select("bucket", "hub.*"), ["bucket"], "inner")
-        .where(f"set_id <> a AND {threshold.reached('reach', 'size', 'a_size')}")
+        lookup(buckets, hubs.select("bucket", "least_size", "hub.*"), ["bucket"], "inner")
+        .where(f"set_id <> a AND {threshold.reached('reach', 'size', 'least_size')}")
         .groupBy("a", "a_size", "set_id", "size")
         .agg(*exprs("max(a_reach) AS a_reach", "max(reach) AS reach"))
     )

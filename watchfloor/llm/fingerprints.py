@@ -3,24 +3,26 @@
 At that rate a Spark row per fingerprint would weigh several times the text. So the 64-bit range is cut into
 fragments of bounded size, and each chunk of documents sends one row of packed columns to each fragment. What a chunk
 can settle by itself it does not send there, so a fingerprint that a third of the corpus holds reaches its fragment
-just once per chunk.
+just once per chunk. The findings travel back in the same way, to one fragment for each document.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from watchfloor.llm.arrays import Ragged, alone, combine, merge_spans, run_heads, run_starts
-from watchfloor.llm.batches import chunks, map_parts, shuffle_partitions
+from watchfloor.llm.batches import map_chunks, map_parts, shuffle_partitions
 from watchfloor.llm.corpus import KEY, KEY_SCHEMA
 
 # Columns of equal length.
 Records = dict[str, np.ndarray]
 
+# Records, with a 64-bit number for each that decides its fragment.
+Routed = tuple[np.ndarray, Records]
+
 # About this many records meet in one fragment.
 FRAGMENT_RECORDS = 1_000_000
 
@@ -52,13 +54,13 @@ def count_shared(texts: DataFrame, fingerprint: Callable[[pa.Array], Ragged], ex
     several chunks may be counted in each.
     """
 
-    def emit(chunk: pa.RecordBatch) -> tuple[np.ndarray, Records]:
+    def emit(chunk: pa.RecordBatch) -> Routed:
         once = chunk.filter(run_starts(chunk["owner"].to_numpy()))
         return _tally_chunk(fingerprint(once["text"]), once["owner"].to_numpy())
 
     ordered = texts.sortWithinPartitions("owner")
-    tallies = _exchange(ordered, _TALLY_TYPES, expected, emit, _tally_fragment, "owner bigint, n_shared bigint")
-    return tallies.groupBy("owner").agg(F.sum("n_shared").alias("n_shared"))
+    schema = "owner bigint, n_shared bigint"
+    return _exchange(ordered, _TALLY_TYPES, expected, emit, _tally_fragment, _add_tallies, schema)
 
 
 def sift_spans(texts: DataFrame, cut: Callable[[pa.RecordBatch], Records], expected: int) -> DataFrame:
@@ -70,7 +72,7 @@ def sift_spans(texts: DataFrame, cut: Callable[[pa.RecordBatch], Records], expec
     may still be equal. Every span that is left out is the first of its kind and has no rival.
     """
 
-    def emit(chunk: pa.RecordBatch) -> tuple[np.ndarray, Records]:
+    def emit(chunk: pa.RecordBatch) -> Routed:
         spans = cut(chunk)
         rows = spans.pop("row")
         keys = {name: chunk[name].to_numpy()[rows] for name in KEY}
@@ -79,18 +81,20 @@ def sift_spans(texts: DataFrame, cut: Callable[[pa.RecordBatch], Records], expec
         return np.where(spans["state"] >= _COPY, anywhere, spans["anchor"]), spans
 
     schema = f"{KEY_SCHEMA}, start int, length int, anchor bigint, is_copy boolean"
-    return _exchange(texts.sortWithinPartitions(*texts.columns), _SPAN_TYPES, expected, emit, _sift_fragment, schema)
+    ordered = texts.sortWithinPartitions(*texts.columns)
+    return _exchange(ordered, _SPAN_TYPES, expected, emit, _sift_fragment, _list_spans, schema)
 
 
 def _exchange(
     rows: DataFrame,
     types: Mapping[str, str],
     expected: int,
-    emit: Callable[[pa.RecordBatch], tuple[np.ndarray, Records]],
-    settle: Callable[[Records], pa.Table],
+    emit: Callable[[pa.RecordBatch], Routed],
+    settle: Callable[[Records], Routed],
+    report: Callable[[Records], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Send the records that ``emit`` makes to the fragments of their 64-bit routes, and ``settle`` each fragment.
+    """Route the records that ``emit`` makes, ``settle`` each fragment, route the findings, and ``report`` on those.
 
     What a chunk sends depends on which rows are in it. The partitions of ``rows`` must therefore be sorted, or a
     task that is run again after the loss of its executor might not send the same.
@@ -98,23 +102,24 @@ def _exchange(
     tasks = shuffle_partitions(rows)
     n_fragments = tasks * max(1, math.ceil(expected / FRAGMENT_RECORDS / tasks))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for routes, records in map(emit, chunks(batches)):
-            fragments = ((routes >> 32) * n_fragments >> 32).astype(np.min_scalar_type(n_fragments))
-            order = np.argsort(fragments, kind="stable")
-            firsts = np.flatnonzero(run_starts(fragments[order]))
-            offsets = np.append(firsts, len(order))
-            packed = {name: Ragged(records[name].astype(types[name])[order], offsets).to_binary() for name in types}
-            yield pa.record_batch({"fragment": fragments[order[firsts]].astype(np.int32), **packed})
+    def pack(routes: np.ndarray, records: Records) -> pa.RecordBatch:
+        fragments = ((routes >> 32) * n_fragments >> 32).astype(np.min_scalar_type(n_fragments))
+        order = np.argsort(fragments, kind="stable")
+        firsts = np.flatnonzero(run_starts(fragments[order]))
+        offsets = np.append(firsts, len(order))
+        columns = {name: Ragged(records[name].astype(types[name])[order], offsets).to_binary() for name in types}
+        return pa.record_batch({"fragment": fragments[order[firsts]].astype(np.int32), **columns})
 
-    def receive(fragment: pa.Table) -> pa.Table:
-        return settle({name: Ragged.from_binary(fragment[name], dtype).values for name, dtype in types.items()})
+    def unpack(fragment: pa.Table) -> Records:
+        return {name: Ragged.from_binary(fragment[name], dtype).values for name, dtype in types.items()}
 
-    sent = rows.mapInArrow(send, ", ".join(["fragment int", *(f"{name} binary" for name in types)]))
-    return map_parts(sent, "fragment", receive, schema)
+    packed = ", ".join(["fragment int", *(f"{name} binary" for name in types)])
+    sent = map_chunks(rows, lambda chunk: pack(*emit(chunk)), packed)
+    findings = map_parts(sent, "fragment", lambda fragment: pa.table(pack(*settle(unpack(fragment)))), packed)
+    return map_parts(findings, "fragment", lambda fragment: report(unpack(fragment)), schema)
 
 
-def _tally_chunk(fingerprints: Ragged, owners: np.ndarray) -> tuple[np.ndarray, Records]:
+def _tally_chunk(fingerprints: Ragged, owners: np.ndarray) -> Routed:
     order = np.argsort(fingerprints.values)
     is_new = run_starts(fingerprints.values[order])
     once = np.empty(len(order), bool)
@@ -131,14 +136,20 @@ def _tally_chunk(fingerprints: Ragged, owners: np.ndarray) -> tuple[np.ndarray,
     return records["fingerprint"], records
 
 
-def _tally_fragment(records: Records) -> pa.Table:
+def _tally_fragment(records: Records) -> Routed:
     counted, held = _pick(records, records["tally"] > 0), _pick(records, records["tally"] <= 0)
     held = _pick(held, np.argsort(held["fingerprint"]))
     heads, several = run_heads(run_starts(held["fingerprint"])), held["tally"] == _SEVERAL
     shared = np.zeros(len(heads), bool)
     shared[heads[several | (held["owner"] != held["owner"][heads])]] = True
     owners, tallies = np.unique(held["owner"][shared[heads] & ~several], return_counts=True)
-    return pa.table({"owner": np.append(owners, counted["owner"]), "n_shared": np.append(tallies, counted["tally"])})
+    found = _concatenate(counted, {"fingerprint": np.zeros(len(owners), np.uint32), "owner": owners, "tally": tallies})
+    return found["owner"].view(np.uint64), found
+
+
+def _add_tallies(records: Records) -> pa.Table:
+    owners, places = np.unique(records["owner"], return_inverse=True)
+    return pa.table({"owner": owners, "n_shared": np.bincount(places, records["tally"]).astype(np.int64)})
 
 
 def _sift(spans: Records) -> Records:
@@ -163,11 +174,17 @@ def _sift(spans: Records) -> Records:
     return _concatenate(_pick(spans, lonely), _pick(firsts, ~contested), stand_ins, copies, rivals)
 
 
-def _sift_fragment(spans: Records) -> pa.Table:
+def _sift_fragment(spans: Records) -> Routed:
     sifted = _sift(_pick(spans, spans["state"] < _COPY))
     settled = _concatenate(_pick(spans, spans["state"] >= _COPY), _pick(sifted, sifted["state"] >= _COPY))
-    places = {name: settled[name].astype(_SPAN_TYPES[name]) for name in (*_PLACE, "length")}
-    return pa.table(places | {"anchor": settled["anchor"].view(np.int64), "is_copy": settled["state"] == _COPY})
+    return combine(*(settled[name].view(np.uint64) for name in KEY)), settled
+
+
+def _list_spans(settled: Records) -> pa.Table:
+    is_copy = settled["state"] == _COPY
+    spans = _concatenate(_merged(_pick(settled, is_copy)), _pick(settled, ~is_copy))
+    places = {name: spans[name].astype(_SPAN_TYPES[name]) for name in (*_PLACE, "length")}
+    return pa.table(places | {"anchor": spans["anchor"].view(np.int64), "is_copy": spans["state"] == _COPY})
 
 
 def _merged(spans: Records) -> Records:

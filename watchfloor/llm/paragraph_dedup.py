@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.sql import exprs
 from watchfloor.llm.arrays import Ragged, covered, merge_spans, run_starts, scramble, window_argminima, window_hashes
 from watchfloor.llm.batches import map_chunks, map_column
 from watchfloor.llm.corpus import KEY, KEY_SCHEMA, keyed, text_bytes, unpack_spans, with_spans
@@ -85,9 +86,15 @@ def _later_paragraphs(texts: DataFrame, rules: ParagraphRules, banding: Banding,
     threshold = Threshold.of(rules.similarity)
     schema = f"{KEY_SCHEMA}, start int, length int, set_id bigint, shingles array<bigint>, bands array<bigint>"
     paragraphs = keep(map_chunks(texts, partial(_describe, rules, banding), schema))
-    sized = paragraphs.selectExpr("set_id", "bigint(cardinality(shingles)) AS size", "shingles", "bands")
-    sets = keep(sized.dropDuplicates(["set_id"]))
-    _, components = link_buckets(_buckets(sets, threshold, keep), partial(_overlaps, sets), threshold, keep)
+    entries = paragraphs.select("set_id", "bands").distinct().selectExpr("set_id", "explode(bands) AS bucket")
+    counts = entries.groupBy("bucket").agg(F.expr("count(*) AS members")).where("members > 1")
+    small = f"collect_list(bucket) FILTER (WHERE members <= {PIVOTS}) AS buckets"
+    collisions = lookup(entries, counts, ["bucket"], "inner")
+    met = collisions.groupBy("set_id").agg(*exprs(small, f"max(members) > {PIVOTS} AS crowded"))
+    sized = paragraphs.selectExpr("set_id", "bigint(cardinality(shingles)) AS size", "shingles")
+    colliding = keep(sized.dropDuplicates(["set_id"]).join(met, "set_id"))
+    sets = keep(shared_shingles(colliding).join(colliding.select(*met.columns), "set_id"))
+    _, components = link_buckets(_buckets(sets, threshold), partial(_overlaps, sets), threshold, keep)
 
     members = lookup(paragraphs, components, ["set_id"]).selectExpr(
         "coalesce(component, set_id) AS component", "struct(doc_order, text_hash, start) AS place", "length"
@@ -96,18 +103,14 @@ def _later_paragraphs(texts: DataFrame, rules: ParagraphRules, banding: Banding,
     return lookup(members, firsts, ["component"]).where("place > first").select("place.*", "length")
 
 
-def _buckets(sets: DataFrame, threshold: Threshold, keep: Keep) -> DataFrame:
+def _buckets(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The sets that collide, by band key.
 
     Boilerplate makes crowds of paragraphs collide that are not similar enough to link. The members of a crowded
     bucket are therefore regrouped by their rarest shingles, which loses no link among them.
     """
-    entries = sets.selectExpr("explode(bands) AS bucket", "set_id", "size", "size AS reach")
-    counts = entries.groupBy("bucket").agg(F.expr("count(*) AS members")).where("members > 1")
-    collisions = keep(lookup(entries, counts, ["bucket"], "inner"))
-    crowded = keep(sets.drop("bands").join(collisions.where(f"members > {PIVOTS}"), "set_id", "left_semi"))
-    regrouped = prefix_buckets(keep(shared_shingles(crowded)), threshold)
-    return collisions.where(f"members <= {PIVOTS}").drop("members").unionByName(regrouped)
+    by_band = sets.selectExpr("explode(buckets) AS bucket", "set_id", "size", "bigint(cardinality(shingles)) AS reach")
+    return by_band.unionByName(prefix_buckets(sets.where("crowded"), threshold))
 
 
 def _overlaps(sets: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ import os
 import pytest
 from hypothesis import settings
 
+from tests import support
+
 # The first example pays for lazy imports, so a deadline would only measure those.
 settings.register_profile("repeatable", deadline=None, derandomize=True, max_examples=200)
 settings.load_profile("repeatable")
@@ -13,3 +15,14 @@ def tokenizer_folder():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.fail("set TOKENIZER_DIR to the folder that holds the vocabulary files", pytrace=False)
     return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(request):
+    """Every partition starts Python tasks, and three are enough to cross their borders."""
+    if "spark" not in request.fixturenames:
+        yield
+        return
+    three = dict.fromkeys(["spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism"], "3")
+    with support.settings(request.getfixturevalue("spark"), three):
+        yield

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.support import settings
 from watchfloor.llm import queries
 from watchfloor.llm.hilbert import hilbert_keys
 from watchfloor.llm.packing import DocumentTokenizer, assemble_sequences, pack_documents
@@ -95,7 +96,8 @@ def test_similar_documents_become_neighbours_however_the_input_is_partitioned(sp
 
 
 def test_a_flood_of_copies_is_spread_over_the_tasks(spark, tokenizer):
-    pieces = pack_documents(documents(spark, ["the same text"] * 4_000), tokenizer)
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        pieces = pack_documents(documents(spark, ["the same text"] * 4_000), tokenizer)
     assert max(Counter(pieces.selectExpr("spark_partition_id()").collect()).values()) < 800
 
 

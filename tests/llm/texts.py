@@ -5,6 +5,8 @@ import re
 import string
 from itertools import combinations
 
+from tests.support import frame
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "an ble ch de en er ha in ly on or re st the tion wh é ñ".split()
 
@@ -37,7 +39,7 @@ def edited(text: str, seed, n_edits: int) -> str:
 
 
 def documents(spark, texts, ids=None):
-    return spark.createDataFrame(list(zip(ids or range(len(texts)), texts)), "doc_id bigint, text string")
+    return frame(spark, "doc_id bigint, text string", zip(ids or range(len(texts)), texts))
 
 
 def by_id(rows) -> dict:

@@ -133,7 +133,7 @@ def test_a_rerun_after_a_stop_ends_in_the_same_state_and_keeps_the_sinks(spark,
 
 
 def test_a_published_table_with_another_schema_is_replaced(spark, built, tmp_path):
-    spark.sql("DROP TABLE 7_up_intel.indicators")
+    spark.sql("DROP VIEW 7_up_intel.indicators")
     spark.sql(f"CREATE TABLE 7_up_intel.indicators (outdated int) USING parquet LOCATION '{tmp_path}'")
     publish_catalog(built, TENANT, POLICY)
     assert spark.table("7_up_intel.indicators").first().indicator_id == "IOC-1"

@@ -68,7 +68,7 @@ def test_many_batches_neither_rewrite_nor_shuffle_untouched_rows(spark, warehous
     assert bag(nearby) == bag([("3", "new"), ("4000", "old")])
 
 
-def test_updates_change_only_mutable_columns_of_existing_rows(spark, warehouse):
+def test_updates_change_only_mutable_columns_of_existing_rows(spark, warehouse, monkeypatch):
     def incident(key, status, narrative="kept"):
         return {"incident_id": key, "status": status, "narrative": narrative}
 
@@ -78,6 +78,9 @@ def test_updates_change_only_mutable_columns_of_existing_rows(spark, warehouse):
     warehouse.append("incidents", table(spark, "incidents", incident("c", "new")))
     expected = {"a": ("uncovered", "kept"), "b": ("new", "kept"), "c": ("new", "kept")}
     assert by_key(warehouse["incidents"], "incident_id", "status", "narrative") == expected
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 2)
+    warehouse.update("incidents", table(spark, "incidents"))  # folds the two updates, which are still older than c
+    assert by_key(warehouse["incidents"], "incident_id", "status", "narrative") == expected
 
 
 def test_many_updates_neither_rewrite_a_source_table_nor_hide_what_lands_in_it(spark, tmp_path, monkeypatch):

@@ -75,6 +75,7 @@ def newest_rows(table: Table, changes: Sequence[Change], scan: Scan) -> str:
     """The query for each key's row in the newest of ``changes`` that has it, with that folder's ``_version``."""
     key = ", ".join(table.key)
     others = ", ".join(column for column in table.schema.names if column not in table.key)
+    version = f"coalesce(made_in, {FOLDER_NUMBER})" if "made_in" in table.schema.names else FOLDER_NUMBER
     return f"""SELECT {key}, newest.*
                FROM (SELECT {key}, max_by(struct({others}, _version), _version) AS newest
-                     FROM {scan(table, [change.path for change in changes], FOLDER_NUMBER)} GROUP BY {key})"""
+                     FROM {scan(table, [change.path for change in changes], version)} GROUP BY {key})"""

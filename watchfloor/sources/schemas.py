@@ -42,9 +42,12 @@ class Table:
 
     @cached_property
     def changes(self) -> Table:
-        """What an update of this table consists of: the key and the mutable columns."""
-        fields = (self.schema[name] for name in (*self.key, *self.mutable))
-        return Table(", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields), self.key)
+        """What an update of this table consists of: the key and the mutable columns.
+
+        Once updates are folded together, ``made_in`` keeps the number of the version that each came from.
+        """
+        fields = (f"{name} {self.schema[name].dataType.simpleString()}" for name in (*self.key, *self.mutable))
+        return Table(", ".join([*fields, "made_in int"]), self.key)
 
 
 ACTOR_FIELDS = (

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import constant_table
 from watchfloor.governance.classification import create_tagged_view
@@ -97,7 +98,7 @@ class Warehouse:
         if not table.mutable:
             raise ValueError(f"{name} has no mutable columns")
         self._fold(name, UPDATE, table.changes)
-        return self._write(name, changes, UPDATE, batch)
+        return self._write(name, changes.withColumn("made_in", F.lit(None)), UPDATE, batch).drop("made_in")
 
     def clear(self, name: str) -> None:
         """Leave the table empty, with its schema."""
@@ -152,7 +153,8 @@ class Warehouse:
     def _fold(self, name: str, kind: str, table: Table) -> None:
         latest = self._layout(name).changes[kind][-MAX_PENDING_CHANGES:]
         if len(latest) == MAX_PENDING_CHANGES and latest[0].level == latest[-1].level:
-            self._write(name, self._query(partial(newest_rows, table, latest)), FOLDS[kind], str(latest[0].number))
+            newest = self._query(partial(newest_rows, table, latest)).withColumn("made_in", F.col("_version"))
+            self._write(name, newest, FOLDS[kind], str(latest[0].number))
             self._fold(name, kind, table)
 
     def _layout(self, name: str) -> Layout:

@@ -31,6 +31,8 @@ REPORTED_SAMPLES = 5
 # Tells the names of whole runs from those of decisions that were only recorded.
 _RUN = "run-"
 
+_QUEUE_ORDER = ("created_at", "incident_id")
+
 OUTCOME_COLUMNS = (
     "incident_id",
     "account_id",
@@ -85,7 +87,9 @@ def run_triage(warehouse: Warehouse, limit: int | None = None, router: Router =
     finish_stopped_run(warehouse, warehouse)
     queue = new_incidents(warehouse["incidents"])
     if limit is not None:
-        queue = queue.orderBy("created_at", "incident_id").limit(limit)
+        # The batch is chosen on narrow columns, so that only its own narratives meet the stored status changes.
+        oldest = queue.select(*_QUEUE_ORDER).orderBy(*_QUEUE_ORDER).limit(limit)
+        queue = new_incidents(warehouse.around("incidents", oldest)).orderBy(*_QUEUE_ORDER).limit(limit)
     record = triage_incidents(warehouse, warehouse, queue, router)
     log.info("triage finished: %s", record.summary())
     return record

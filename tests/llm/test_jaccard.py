@@ -47,7 +47,7 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
     assert joined.links.count() < 5 * 1_500
 
 
-def test_later_rounds_find_links_that_avoid_every_early_pivot(spark):
+def test_later_passes_find_links_that_avoid_every_early_pivot(spark):
     size = 3 * PIVOTS
     bucket = spark.range(size).selectExpr("0L AS bucket", "id AS set_id", "4L AS size", "4L AS reach")
 

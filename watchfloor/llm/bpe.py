@@ -110,7 +110,8 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add or replace ``ids``, the tokens of the whole ``text``. Strings of special tokens are ordinary text.
 
     Every row is encoded by itself, so null ids, repeated rows and other columns pass through. A null text has no
-    tokens, and bytes that are not UTF-8 are read as U+FFFD.
+    tokens, and bytes that are not UTF-8 are read as U+FFFD. Which newly assigned characters count as letters follows
+    the Unicode version of the installed ``regex`` package.
     """
     shared = broadcast(docs.sparkSession, codec)
     return docs.withColumn("ids", map_column("text", lambda texts: shared.value.encode(texts).to_binary(), "binary"))

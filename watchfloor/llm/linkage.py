@@ -16,7 +16,7 @@ from watchfloor.llm.scratch import Keep
 from watchfloor.operators.graph import connected_components
 from watchfloor.operators.joins import lookup
 
-# The number of pivots per bucket in the second round, and the factor by which it grows in each later one.
+# The number of pivots per bucket in the second pass, and the factor by which it grows in each later one.
 PIVOTS = 32
 
 
@@ -72,7 +72,7 @@ def link_buckets(
     pairs ``(a, b, a_size, b_size)``. Returns the links that were verified on the way, as such pairs, and
     ``(set_id, component)`` for every set with a link.
 
-    The first round compares each bucket's members with its hub. Each later round draws pivots from outside
+    The first pass compares each bucket's members with its hub. Each later pass draws pivots from outside
     a bucket's largest component, compares them with the members of other components, and takes them out of the
     bucket. A bucket is done when one component is left in it.
     """

@@ -24,7 +24,7 @@ _TEMPERATURES = np.geomspace(0.25, 16, 97)
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """How to fit the model. The Spark driver holds one pooled vector for each of at most ``max_examples``."""
+    """How to fit the model. It is fitted in this process, on the pooled vectors of at most ``max_examples``."""
 
     max_examples: int = 50_000
     indexing: RandomIndexing = RandomIndexing()

@@ -28,7 +28,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """How to fit the model. The examples take at most ``max_examples * max_terms`` bits on the Spark driver."""
+    """How to fit the model. It is fitted in this process, on at most ``max_examples * max_terms`` bits."""
 
     max_examples: int = 50_000
     max_terms: int = 4_096

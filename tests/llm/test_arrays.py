@@ -14,7 +14,7 @@ short_texts = st.lists(st.none() | st.text("ab \n\té", max_size=30), max_size=6
 @given(short_texts, st.integers(0, 2))
 def test_words_are_split_at_ascii_white_space_also_in_a_slice(texts, skipped):
     words = split_words(pa.array(texts + ODD_TEXTS, pa.string()).slice(skipped))
-    found = [[words.vocabulary[code].decode() for code in codes] for codes in words.codes]
+    found = [[words.vocabulary[code].as_py().decode() for code in codes] for codes in words.codes]
     assert found == [words_of(text) for text in (texts + ODD_TEXTS)[skipped:]]
 
 

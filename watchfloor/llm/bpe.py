@@ -77,8 +77,8 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> Ragged:
         split = regex.compile(self.pattern).findall
         matches = [split(text.tobytes().decode(errors="replace")) for text in Ragged.from_binary(texts)]
-        pre_tokens = pa.array(matches, pa.large_list(pa.large_string()))
-        codes, vocabulary = dictionary_codes(pre_tokens.values.view(pa.large_binary()))
+        pre_tokens = pa.array(matches, pa.list_(pa.string()))
+        codes, vocabulary = dictionary_codes(pre_tokens.values.view(pa.binary()))
         return self._lexicon.encode(Ragged(codes, pre_tokens.offsets.to_numpy()), vocabulary)
 
     def decode(self, ids: Ragged) -> Ragged:

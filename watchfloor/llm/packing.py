@@ -84,7 +84,7 @@ class DocumentTokenizer:
         """Whether a text's ids are just those of its words, so that each distinct word need be encoded only once."""
         probe = b" a b\tc.\n\n1 2,\r\x0b\x0c-  it's e.g. x-ray!! and/or "
         words = split_words(pa.array([probe]), marks_apart=True)
-        whole, *parts = self._translate([probe, *(words.vocabulary[code] for code in words.codes.values)])
+        whole, *parts = self._translate([probe, *words.vocabulary.take(words.codes.values).to_pylist()])
         has_phrases = any(not token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         return whole == list(chain.from_iterable(parts)) and not has_phrases
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from watchfloor.llm.arrays import Ragged, ranges, window_hashes
@@ -17,13 +18,13 @@ class Words:
 
     texts: Ragged  # the bytes of each text
     codes: Ragged  # per text, each word's place in the vocabulary
-    vocabulary: list[bytes]
+    vocabulary: pa.Array
     starts: np.ndarray  # each word is texts.values[start:stop]
     stops: np.ndarray
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each entry of ``codes.values``, the same in every process."""
-        return hash_each(self.vocabulary)[self.codes.values]
+        return hash_each(self.vocabulary.to_numpy(zero_copy_only=False))[self.codes.values]
 
     def line_borders(self) -> np.ndarray:
         """The places in ``texts.values`` at which a line begins, and the end of the last one."""
@@ -50,10 +51,10 @@ def split_words(column: pa.Array, marks_apart: bool = False) -> Words:
     return Words(texts, Ragged(codes, np.searchsorted(starts, texts.offsets)), vocabulary, starts, stops)
 
 
-def dictionary_codes(items: pa.Array) -> tuple[np.ndarray, list]:
+def dictionary_codes(items: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Each item's place among the distinct items, and those."""
     encoded = items.dictionary_encode()
-    return encoded.indices.to_numpy(), encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return encoded.indices.to_numpy(), encoded.dictionary
 
 
 def hash_each(items: Iterable[bytes | np.ndarray]) -> np.ndarray:
@@ -75,19 +76,24 @@ def shingle_sets(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, wi
 class Lexicon:
     """Turns words into 32-bit ids, and remembers a bounded number of words so as to work each out only once."""
 
-    def __init__(self, translate: Callable[[list], Iterable[Sequence[int]]], capacity: int = 1_000_000):
+    def __init__(self, translate: Callable[[list[bytes]], Iterable[Sequence[int]]], capacity: int = 1_000_000):
         self._translate = translate
         self._capacity = capacity
-        self._known: dict[bytes | str, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
-    def encode(self, codes: Ragged, vocabulary: list) -> Ragged:
+    def encode(self, codes: Ragged, vocabulary: pa.Array) -> Ragged:
         """For each sequence of places in ``vocabulary``, the ids of its words one after the other."""
-        known = self._known
-        if len(known) > self._capacity:
-            known = self._known = {word: known[word] for word in vocabulary if word in known}
-        unseen = [word for word in vocabulary if word not in known]
-        for word, ids in zip(unseen, self._translate(unseen), strict=True):
-            known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        packed = pa.array([known[word] for word in vocabulary], pa.large_binary())
-        by_word = Ragged.from_binary(packed.take(codes.values), "<u4")
+        places = pc.index_in(self._words, value_set=vocabulary)
+        seen = places.drop_null().to_numpy()
+        unseen = np.setdiff1d(np.arange(len(vocabulary)), seen, assume_unique=True)
+        translated = self._translate(vocabulary.take(unseen).to_pylist())
+        new_ids = pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in translated], pa.binary())
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids]).take(np.argsort(np.append(seen, unseen)))
+
+        if len(self._words) < self._capacity:
+            self._words = pa.concat_arrays([self._words, vocabulary.take(unseen)])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        else:
+            self._words, self._ids = vocabulary, ids
+        by_word = Ragged.from_binary(ids.take(codes.values), "<u4")
         return Ragged(by_word.values, by_word.offsets[codes.offsets])

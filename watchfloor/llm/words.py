@@ -86,12 +86,13 @@ class Lexicon:
         places = pc.index_in(self._words, value_set=vocabulary)
         seen = places.drop_null().to_numpy()
         unseen = np.setdiff1d(np.arange(len(vocabulary)), seen, assume_unique=True)
-        translated = self._translate(vocabulary.take(unseen).to_pylist())
+        new_words = vocabulary.take(unseen)
+        translated = self._translate(new_words.to_numpy(zero_copy_only=False).tolist())
         new_ids = pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in translated], pa.binary())
         ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids]).take(np.argsort(np.append(seen, unseen)))
 
         if len(self._words) < self._capacity:
-            self._words = pa.concat_arrays([self._words, vocabulary.take(unseen)])
+            self._words = pa.concat_arrays([self._words, new_words])
             self._ids = pa.concat_arrays([self._ids, new_ids])
         else:
             self._words, self._ids = vocabulary, ids

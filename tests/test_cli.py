@@ -33,6 +33,7 @@ def test_from_mining_over_review_to_triage(run, stocked):
     assert [row.rule_id for row in stocked["runbook_rules"].where("status <> 'approved'").collect()] == ["RB-002"]
     assert stocked["incidents"].where("status <> 'new'").count() == 7
     assert {row.recommended_by for row in stocked["redacted_recommendations"].collect()} == {"ana"}
+    assert run("evidence", stocked["triage_recommendations"].first().incident_id) == 0
 
 
 @pytest.mark.parametrize(
@@ -55,3 +56,14 @@ def test_a_stream_of_json_files_stops_when_nothing_is_left(run, stocked, tmp_pat
     (tmp_path / "scores" / "run.json").write_text('{"score_id": "S", "account_id": "A", "risk_score": 7}\n')
     assert run("stream", "current-risk", str(tmp_path / "scores"), "--format", "json") == 0
     assert stocked["current_risk"].first().risk_score == 7
+
+
+def test_stored_memberships_decide_when_no_file_is_given(stocked, capsys):
+    def run(user, *arguments):
+        common = ["--warehouse", stocked.root, "--source", stocked.source, "--privileged-group", "soc"]
+        main([*common, "--extra-users", "ben", "--user", user, *arguments])
+        return capsys.readouterr().out
+
+    for change, masked in (("--add", False), ("--remove", True)):
+        run("ben", "members", "soc", change, "cy")
+        assert (REDACTED in run("cy", "tool", "get_account_risk", "ACC-001024")) == masked

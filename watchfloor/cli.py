@@ -221,6 +221,7 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     """Keep a table current from the files that land in a folder."""
     landing = Landing(options.folder, options.format, options.files_per_batch, options.every)
     streams = warehouse.spark.streams
+    streams.resetTerminated()  # an earlier failure in a shared session is not this job's
     queries = STREAMS[options.name](warehouse, landing)
     while any(query.isActive for query in queries):
         streams.awaitAnyTermination(1)  # raises as soon as any of them fails

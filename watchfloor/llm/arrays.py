@@ -88,6 +88,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> Ragged:
     return Ragged(np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths), offsets)
 
 
+def slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+    """The bytes of ``data[start:stop]`` for each start and stop."""
+    content, width = data.tobytes(), data.itemsize
+    return (content[start:stop] for start, stop in zip((starts * width).tolist(), (stops * width).tolist()))
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Marks each row that differs from the one before it in any of ``columns``."""
     starts = np.zeros(len(columns[0]), bool)

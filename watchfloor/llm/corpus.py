@@ -15,6 +15,10 @@ from watchfloor.operators.joins import lookup
 KEY = ("doc_order", "text_hash")
 KEY_SCHEMA = "doc_order bigint, text_hash bigint"
 
+# A stretch of a document, in words or in bytes.
+SPAN = (*KEY, "start", "length")
+SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, length int"
+
 _LAST = 2**63 - 1
 
 
@@ -41,4 +45,4 @@ def unpack_spans(lists: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Flatten a portion of the column ``spans``: the row that each span belongs to, and the spans' fields."""
     spans = lists.flatten()
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    return rows, {field.name: spans.field(field.name).to_numpy() for field in spans.type}
+    return rows, {field.name: spans.field(field.name).to_numpy(zero_copy_only=False) for field in spans.type}

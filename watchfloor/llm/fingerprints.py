@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from watchfloor.llm.arrays import Ragged, alone, combine, merge_spans, run_heads, run_starts
 from watchfloor.llm.batches import map_chunks, map_parts, shuffle_partitions
-from watchfloor.llm.corpus import KEY, KEY_SCHEMA
+from watchfloor.llm.corpus import KEY, SPAN, SPAN_SCHEMA
 
 # Columns of equal length.
 Records = dict[str, np.ndarray]
@@ -48,10 +48,9 @@ _PLACE = (*KEY, "start")
 def count_shared(texts: DataFrame, fingerprint: Callable[[pa.Array], Ragged], expected: int) -> DataFrame:
     """How many of its fingerprints each owner in ``texts (owner, text)`` shares: ``(owner, n_shared)``.
 
-    ``fingerprint`` lists the 64-bit fingerprints of each text, about ``expected`` in all. One is shared if another
-    owner has it too, or if the text lists it twice. Rows with the same owner must have the same text. Owners that
-    share nothing are left out. The count is an upper bound: fragments compare only 32 bits, and an owner that is in
-    several chunks may be counted in each.
+    ``fingerprint`` lists the distinct 64-bit fingerprints of each text, about ``expected`` in all. Rows with the same
+    owner must have the same text. Owners that share nothing with another are left out. The count is an upper bound:
+    fragments compare only 32 bits, and an owner that is in several chunks may be counted in each.
     """
 
     def emit(chunk: pa.RecordBatch) -> Routed:
@@ -66,21 +65,23 @@ def count_shared(texts: DataFrame, fingerprint: Callable[[pa.Array], Ragged], ex
 def sift_spans(texts: DataFrame, cut: Callable[[pa.RecordBatch], Records], expected: int) -> DataFrame:
     """Sort out the spans that ``cut`` finds in the keyed ``texts``, about ``expected`` in all.
 
-    ``cut`` gives each span's ``row`` in the chunk, ``start``, ``length`` and two hashes. Spans are equal if ``anchor``
-    and ``digest`` are, and rivals if only ``anchor`` is. Returns ``(*KEY, start, length, anchor, is_copy)``: rows
-    with ``is_copy`` cover spans that equal an earlier one, and the others are spans with a rival, among which some
-    may still be equal. Every span that is left out is the first of its kind and has no rival.
+    Each text begins at ``start`` in its document. ``cut`` gives each span's ``row`` in the chunk, its ``start`` in that
+    text, its ``length`` and two hashes. Spans are equal if ``anchor`` and ``digest`` are, and rivals if only ``anchor``
+    is. Returns ``(*SPAN, anchor, digest, is_copy)``: rows with ``is_copy`` cover spans that equal an earlier one, and
+    the others are spans with a rival, among which some may still be equal. Every span that is left out is the first of
+    its kind and has no rival.
     """
 
     def emit(chunk: pa.RecordBatch) -> Routed:
         spans = cut(chunk)
         rows = spans.pop("row")
         keys = {name: chunk[name].to_numpy()[rows] for name in KEY}
-        spans = _sift(spans | keys | {"state": np.full(len(rows), _OPEN)})
+        starts = chunk["start"].to_numpy()[rows] + spans["start"]
+        spans = _sift(spans | keys | {"start": starts, "state": np.full(len(rows), _OPEN)})
         anywhere = combine((spans["doc_order"] + spans["start"]).view(np.uint64), spans["text_hash"].view(np.uint64))
         return np.where(spans["state"] >= _COPY, anywhere, spans["anchor"]), spans
 
-    schema = f"{KEY_SCHEMA}, start int, length int, anchor bigint, is_copy boolean"
+    schema = f"{SPAN_SCHEMA}, anchor bigint, digest bigint, is_copy boolean"
     ordered = texts.sortWithinPartitions(*texts.columns)
     return _exchange(ordered, _SPAN_TYPES, expected, emit, _sift_fragment, _list_spans, schema)
 
@@ -183,8 +184,9 @@ def _sift_fragment(spans: Records) -> Routed:
 def _list_spans(settled: Records) -> pa.Table:
     is_copy = settled["state"] == _COPY
     spans = _concatenate(_merged(_pick(settled, is_copy)), _pick(settled, ~is_copy))
-    places = {name: spans[name].astype(_SPAN_TYPES[name]) for name in (*_PLACE, "length")}
-    return pa.table(places | {"anchor": spans["anchor"].view(np.int64), "is_copy": spans["state"] == _COPY})
+    places = {name: spans[name].astype(_SPAN_TYPES[name]) for name in SPAN}
+    hashes = {name: spans[name].view(np.int64) for name in ("anchor", "digest")}
+    return pa.table(places | hashes | {"is_copy": spans["state"] == _COPY})
 
 
 def _merged(spans: Records) -> Records:

@@ -11,24 +11,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import exprs
-from watchfloor.llm.arrays import Ragged
 from watchfloor.llm.batches import map_chunks
 from watchfloor.llm.corpus import KEY, KEY_SCHEMA, keyed, text_bytes
 from watchfloor.llm.fingerprints import count_shared
 from watchfloor.llm.linkage import Threshold, link_buckets, prefix_buckets, shared_shingles
 from watchfloor.llm.scratch import scratch_tables
-from watchfloor.llm.words import hash_each, shingle_sets, split_words
+from watchfloor.llm.words import BYTES_PER_WORD, hash_each, text_shingles
 from watchfloor.operators.joins import lookup
 from watchfloor.session import stage
 
-# Used only to choose the number of fragments, which is then off by a factor of three at worst.
-_BYTES_PER_WORD = 6
-
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -57,7 +52,7 @@ def jaccard_join(docs: DataFrame, similarity: float = 0.75, width: int = 5, frag
     texts = keyed(docs, "bigint(doc_id) AS doc_id", "text")
     with scratch_tables(docs.sparkSession) as keep:
         owned = texts.selectExpr("text_hash AS owner", "text")
-        in_common = keep(count_shared(owned, partial(_sets, width), text_bytes(docs) // _BYTES_PER_WORD))
+        in_common = keep(count_shared(owned, partial(text_shingles, width), text_bytes(docs) // BYTES_PER_WORD))
         described = keep(
             map_chunks(
                 lookup(texts, in_common.withColumnRenamed("owner", "text_hash"), ["text_hash"]),
@@ -94,14 +89,9 @@ def sum_partial_overlaps(segments: DataFrame, pairs: DataFrame) -> DataFrame:
     return partial_overlaps.groupBy(*pairs.columns).agg(F.expr("sum(overlap) AS overlap"))
 
 
-def _sets(width: int, texts: pa.Array) -> Ragged:
-    words = split_words(pc.ascii_lower(texts))
-    return shingle_sets(words.hashes(), words.codes.offsets[:-1], words.codes.lengths, width)
-
-
 def _describe(width: int, threshold: Threshold, chunk: pa.RecordBatch) -> pa.RecordBatch:
     """Name and measure each document's set. List it only if other texts hold enough of it for a link."""
-    sets = _sets(width, chunk["text"])
+    sets = text_shingles(width, chunk["text"])
     n_shared = chunk["n_shared"].fill_null(0).to_numpy()
     may_link = n_shared * threshold.denominator >= sets.lengths * threshold.numerator
     return pa.record_batch(

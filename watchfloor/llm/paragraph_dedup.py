@@ -18,21 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import exprs
-from watchfloor.llm.arrays import Ragged, covered, merge_spans, run_starts, scramble, window_argminima, window_hashes
+from watchfloor.llm.arrays import Ragged, covered, merge_spans, scramble, slices, window_hashes
 from watchfloor.llm.batches import map_chunks, map_column
-from watchfloor.llm.corpus import KEY, KEY_SCHEMA, keyed, text_bytes, unpack_spans, with_spans
-from watchfloor.llm.fingerprints import Records, count_shared, sift_spans
+from watchfloor.llm.corpus import KEY, SPAN, SPAN_SCHEMA, keyed, text_bytes, unpack_spans, with_spans
+from watchfloor.llm.fingerprints import Records, sift_spans
 from watchfloor.llm.linkage import PIVOTS, Threshold, link_buckets, prefix_buckets, shared_shingles
 from watchfloor.llm.minhash import Banding
 from watchfloor.llm.scratch import Keep, scratch_tables
-from watchfloor.llm.words import Words, hash_each, shingle_sets, split_words
+from watchfloor.llm.segments import anchored_segments, expected_segments
+from watchfloor.llm.words import BYTES_PER_WORD, hash_each, shingle_sets, split_words, text_shingles
 from watchfloor.operators.joins import lookup
 from watchfloor.session import stage
 
-# Used only to choose the number of fragments in which fingerprints are compared.
-_BYTES_PER_WORD = 6
-_WORDS_PER_BAND_KEY = 4
-
 
 @dataclass(frozen=True)
 class ParagraphRules:
@@ -44,24 +41,39 @@ class ParagraphRules:
     recall: float = 0.995  # of the pairs that are exactly at the threshold; closer ones are found more often
     max_hashes: int = 128
 
+    @property
+    def sliding_width(self) -> int:
+        """The words per shingle of a sliding paragraph. Long shingles keep unrelated text out of its single band."""
+        return (self.min_words + 1) // 2
+
     def banding(self) -> Banding:
         return Banding.tuned(self.similarity, self.recall, self.max_hashes)
 
 
 def find_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
-    """The words to remove from ``docs (doc_id, text)``, as possibly overlapping spans ``(*KEY, start, length)``.
+    """The words to remove from ``docs (doc_id, text)``, as possibly overlapping rows of ``SPAN``.
 
     A paragraph is a line. Earlier means by document, as :mod:`~watchfloor.llm.corpus` orders them, then by place.
     """
-    banding = rules.banding()
-    texts = keyed(docs, "text").withColumn("owner", F.xxhash64(*KEY))
+    banding, texts = rules.banding(), keyed(docs, "0 AS start", "text")
     with scratch_tables(docs.sparkSession) as keep:
-        expected = text_bytes(docs) // _BYTES_PER_WORD // _WORDS_PER_BAND_KEY
-        owners = keep(count_shared(texts.select("owner", "text"), partial(_band_keys, rules, banding), expected))
-        colliding = keep(lookup(texts, owners, ["owner"], "left_semi").drop("owner"))
-        stretches = sift_spans(colliding, partial(_stretches, rules), text_bytes(colliding) // _BYTES_PER_WORD)
-        passages = stage(stretches.select(*KEY, "start", "length"))
-        return passages.unionByName(stage(_later_paragraphs(colliding, rules, banding, keep)))
+        n_words = text_bytes(docs) // BYTES_PER_WORD
+        n_keys = n_words * banding.bands // rules.min_words // 2
+        by_band = keep(sift_spans(texts, partial(_banded_paragraphs, rules, banding), n_keys))
+        n_segments = expected_segments(n_words, rules.min_words, rules.sliding_width)
+        by_anchor = keep(sift_spans(texts, partial(_sliding_segments, rules), n_segments))
+
+        # Exact copies are settled. Only what collides with something different is read again, to be verified.
+        collisions = by_band.where("NOT is_copy").selectExpr(*SPAN, "anchor AS bucket", "digest AS set_id")
+        segments = by_anchor.where("NOT is_copy").selectExpr(*SPAN, "0L AS set_id", "false AS is_paragraph")
+        wanted = collisions.selectExpr(*SPAN, "set_id", "true AS is_paragraph").distinct().union(segments)
+        schema = f"{SPAN_SCHEMA}, set_id bigint, is_paragraph boolean, text string"
+        excerpts = keep(map_chunks(with_spans(texts, wanted, "inner"), _read_excerpts, schema))
+
+        partly_equal = excerpts.where("NOT is_paragraph").select(*texts.columns)
+        stretches = sift_spans(partly_equal, partial(_stretches, rules), text_bytes(partly_equal) // BYTES_PER_WORD)
+        copies = by_band.union(by_anchor).union(stretches).where("is_copy").select(*SPAN)
+        return stage(copies.union(_later_paragraphs(excerpts.where("is_paragraph"), collisions, rules, keep)))
 
 
 def remove_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules(), report: str | None = None) -> DataFrame:
@@ -81,19 +93,18 @@ def remove_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules(), re
     return marked.withColumn("cut", cut).select(rewritten.alias("document")).select("document.*")
 
 
-def _later_paragraphs(texts: DataFrame, rules: ParagraphRules, banding: Banding, keep: Keep) -> DataFrame:
-    """The paragraphs that are not the first of their component."""
+def _later_paragraphs(paragraphs: DataFrame, collisions: DataFrame, rules: ParagraphRules, keep: Keep) -> DataFrame:
+    """The colliding paragraphs that are not the first of their component."""
     threshold = Threshold.of(rules.similarity)
-    schema = f"{KEY_SCHEMA}, start int, length int, set_id bigint, shingles array<bigint>, bands array<bigint>"
-    paragraphs = keep(map_chunks(texts, partial(_describe, rules, banding), schema))
-    entries = paragraphs.select("set_id", "bands").distinct().selectExpr("set_id", "explode(bands) AS bucket")
-    counts = entries.groupBy("bucket").agg(F.expr("count(*) AS members")).where("members > 1")
+    entries = collisions.select("bucket", "set_id").distinct()
+    counted = lookup(entries, entries.groupBy("bucket").agg(F.expr("count(*) AS members")), ["bucket"])
     small = f"collect_list(bucket) FILTER (WHERE members <= {PIVOTS}) AS buckets"
-    collisions = lookup(entries, counts, ["bucket"], "inner")
-    met = collisions.groupBy("set_id").agg(*exprs(small, f"max(members) > {PIVOTS} AS crowded"))
-    sized = paragraphs.selectExpr("set_id", "bigint(cardinality(shingles)) AS size", "shingles")
-    colliding = keep(sized.dropDuplicates(["set_id"]).join(met, "set_id"))
-    sets = keep(shared_shingles(colliding).join(colliding.select(*met.columns), "set_id"))
+    met = counted.groupBy("set_id").agg(*exprs(small, f"max(members) > {PIVOTS} AS crowded"))
+
+    shingles = map_column("text", lambda texts: text_shingles(rules.width, texts).to_list(), "array<bigint>")
+    distinct = paragraphs.select("set_id", "text").dropDuplicates(["set_id"])
+    whole = keep(distinct.select("set_id", shingles.alias("shingles")))
+    sets = keep(shared_shingles(whole.selectExpr("*", "bigint(cardinality(shingles)) AS size")).join(met, "set_id"))
     _, components = link_buckets(_buckets(sets, threshold), partial(_overlaps, sets), threshold, keep)
 
     members = lookup(paragraphs, components, ["set_id"]).selectExpr(
@@ -119,47 +130,31 @@ def _overlaps(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.selectExpr(*pairs.columns, "bigint(cardinality(array_intersect(a_shingles, b_shingles))) AS overlap")
 
 
-def _paragraphs(words: Words, min_words: int) -> tuple[Ragged, np.ndarray]:
-    """Per text, the first word of each line that is long enough; and the number of words in those lines."""
+def _banded_paragraphs(rules: ParagraphRules, banding: Banding, chunk: pa.RecordBatch) -> Records:
+    """One span for each band of each line that is long enough, with the band's key and a digest of the line's set."""
+    words = split_words(pc.ascii_lower(chunk["text"]))
     borders = np.searchsorted(words.starts, words.line_borders())
-    lengths = np.diff(borders)
-    starts = borders[:-1][lengths >= min_words]
-    return Ragged(starts, np.searchsorted(starts, words.codes.offsets)), lengths[lengths >= min_words]
+    long_enough = np.diff(borders) >= rules.min_words
+    starts, lengths = borders[:-1][long_enough], np.diff(borders)[long_enough]
+    rows = np.searchsorted(words.codes.offsets, starts, "right") - 1
+    sets = shingle_sets(words.hashes(), starts, lengths, rules.width)
+    lines = {"row": rows, "start": starts - words.codes.offsets[rows], "length": lengths, "digest": hash_each(sets)}
+    keys = scramble(banding.keys(sets).ravel())
+    return {name: np.repeat(column, banding.bands) for name, column in lines.items()} | {"anchor": keys}
 
 
-def _band_keys(rules: ParagraphRules, banding: Banding, texts: pa.Array) -> Ragged:
-    """Per text, the band keys of its paragraphs and of its sliding stretches, of which neighbours mostly share one."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = words.hashes()
-    starts, lengths = _paragraphs(words, rules.min_words)
-    of_paragraphs = banding.keys(shingle_sets(hashes, starts.values, lengths, rules.width))
-
-    width = (rules.min_words + 1) // 2
-    stretches = words.codes.windows(rules.min_words)
-    shingles = window_hashes(hashes, width)
-    least = window_argminima(shingles, rules.min_words - width + 1)[stretches.values]
-    of_stretches = Ragged(shingles[least], stretches.offsets).where(run_starts(least))
-
-    owners = np.append(np.repeat(starts.owners(), banding.bands), of_stretches.owners())
-    keys = np.append(of_paragraphs.ravel(), of_stretches.values)[np.argsort(owners, kind="stable")]
-    return Ragged.from_lengths(scramble(keys), np.bincount(owners, minlength=len(texts)))
+def _sliding_segments(rules: ParagraphRules, chunk: pa.RecordBatch) -> Records:
+    words = split_words(pc.ascii_lower(chunk["text"]))
+    return anchored_segments(Ragged(words.hashes(), words.codes.offsets), rules.min_words, rules.sliding_width)
 
 
-def _describe(rules: ParagraphRules, banding: Banding, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    words = split_words(pc.ascii_lower(chunk["text"]))
-    starts, lengths = _paragraphs(words, rules.min_words)
-    rows = starts.owners()
-    sets = shingle_sets(words.hashes(), starts.values, lengths, rules.width)
-    return pa.record_batch(
-        {
-            **{name: chunk[name].take(rows) for name in KEY},
-            "start": (starts.values - words.codes.offsets[rows]).astype(np.int32),
-            "length": lengths.astype(np.int32),
-            "set_id": hash_each(sets).view(np.int64),
-            "shingles": sets.to_list(),
-            "bands": Ragged.from_rows(banding.keys(sets)).to_list(),
-        }
-    )
+def _read_excerpts(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    words = split_words(chunk["text"])
+    rows, spans = unpack_spans(chunk["spans"])
+    first = words.codes.offsets[rows] + spans["start"]
+    excerpts = slices(words.texts.values, words.starts[first], words.stops[first + spans["length"] - 1])
+    keys = {name: chunk[name].take(rows) for name in KEY}
+    return pa.record_batch(keys | spans | {"text": pa.array(excerpts, pa.binary()).view(pa.string())})
 
 
 def _stretches(rules: ParagraphRules, chunk: pa.RecordBatch) -> Records:

@@ -20,33 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm import bwt
-from watchfloor.llm.arrays import (
-    Ragged,
-    alone,
-    covered,
-    merge_spans,
-    run_heads,
-    run_starts,
-    scramble,
-    window_argminima,
-    window_hashes,
-)
+from watchfloor.llm.arrays import Ragged, alone, covered, merge_spans, run_heads, run_starts, slices
 from watchfloor.llm.batches import map_chunks, map_parts
-from watchfloor.llm.corpus import KEY, KEY_SCHEMA, keyed, text_bytes, unpack_spans, with_spans
+from watchfloor.llm.corpus import KEY, SPAN, SPAN_SCHEMA, keyed, text_bytes, unpack_spans, with_spans
 from watchfloor.llm.fingerprints import Records, sift_spans
 from watchfloor.llm.scratch import scratch_tables
-from watchfloor.llm.words import hash_each
+from watchfloor.llm.segments import anchored_segments, expected_segments
 from watchfloor.operators.joins import lookup
 from watchfloor.session import stage
 
-_SPAN = (*KEY, "start", "length")
-_SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, length int"
-
-_BYTE_HASHES = np.random.PCG64(0).random_raw(256)
-
-# Windows are hashed in blocks of this many, which bounds the memory for a very long text and stays in the CPU's cache.
-_HASH_BLOCK = 2**15
-
 
 def find_repeated_spans(docs: DataFrame, min_bytes: int = 100, merge_bytes: int = 2**19, shards: int = 4) -> DataFrame:
     """Spans of UTF-8 bytes ``(*KEY, start, length)`` that cover the windows which also start earlier, and no more.
@@ -60,17 +42,17 @@ def find_repeated_spans(docs: DataFrame, min_bytes: int = 100, merge_bytes: int
     anchor_bytes = (min_bytes + 2) // 3
     texts = keyed(docs, "0 AS start", "text")
     with scratch_tables(docs.sparkSession) as keep:
-        expected = 2 * text_bytes(docs) // (min_bytes - anchor_bytes + 2)
+        expected = expected_segments(text_bytes(docs), min_bytes, anchor_bytes)
         sifted = keep(sift_spans(texts, partial(_segments, min_bytes, anchor_bytes), expected))
-        wanted = with_spans(texts, sifted.where("NOT is_copy").drop("is_copy"), "inner")
-        rivals = keep(map_chunks(wanted, _read_segments, f"{_SPAN_SCHEMA}, anchor bigint, text binary"))
+        wanted = with_spans(texts, sifted.where("NOT is_copy").select(*SPAN, "anchor"), "inner")
+        rivals = keep(map_chunks(wanted, _read_segments, f"{SPAN_SCHEMA}, anchor bigint, text binary"))
 
         weights = rivals.groupBy("anchor").agg(F.expr("sum(length) AS weight"))
         weighed = keep(lookup(rivals, weights.where(f"weight > {merge_bytes}"), ["anchor"]))
         crowded = weighed.where("weight IS NOT NULL").select(*texts.columns)
         windows = sift_spans(crowded, partial(_segments, min_bytes, min_bytes), text_bytes(crowded))
         from_intervals = _merge_buckets(weighed.where("weight IS NULL"), min_bytes, merge_bytes, shards)
-        return stage(from_intervals.unionByName(sifted.unionByName(windows).where("is_copy").select(*_SPAN)))
+        return stage(from_intervals.unionByName(sifted.unionByName(windows).where("is_copy").select(*SPAN)))
 
 
 def remove_repeated_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -89,53 +71,29 @@ def _merge_buckets(segments: DataFrame, min_bytes: int, merge_bytes: int, shards
     n_buckets = max(1, math.ceil(text_bytes(segments) / merge_bytes))
     shard = f"int(pmod(anchor, {n_buckets}) * {shards} + pmod(text_hash, {shards})) AS shard"
     transforms = map_parts(
-        segments.selectExpr(shard, *_SPAN, "text"),
+        segments.selectExpr(shard, *SPAN, "text"),
         "shard",
         partial(_transform_shard, shards),
-        f"bucket int, transform binary, segments array<struct<{_SPAN_SCHEMA}>>",
+        f"bucket int, transform binary, segments array<struct<{SPAN_SCHEMA}>>",
     )
-    return map_parts(transforms, "bucket", partial(_later_windows, min_bytes), _SPAN_SCHEMA)
+    return map_parts(transforms, "bucket", partial(_later_windows, min_bytes), SPAN_SCHEMA)
 
 
 def _segments(min_bytes: int, anchor_bytes: int, chunk: pa.RecordBatch) -> Records:
-    """Cut each text, which begins at ``start`` in its document, into the runs of windows that share an anchor."""
-    texts = Ragged.from_binary(chunk["text"])
-    stops = np.maximum(texts.offsets[1:] - min_bytes + 1, texts.offsets[:-1])
-    is_window = covered(texts.offsets[:-1], stops, len(texts.values))
-    firsts, anchors, previous = [np.empty(0, np.intp)], [np.empty(0, np.uint64)], -1
-    for begin in range(0, len(is_window), _HASH_BLOCK):
-        block = texts.values[begin : begin + _HASH_BLOCK + min_bytes - 1]
-        hashes = window_hashes(_BYTE_HASHES[block], anchor_bytes)
-        windows = np.flatnonzero(is_window[begin : begin + _HASH_BLOCK])
-        places = np.append(previous, begin + window_argminima(hashes, min_bytes - anchor_bytes + 1)[windows])
-        moved, previous = np.flatnonzero(np.diff(places)), places[-1]
-        firsts.append(begin + windows[moved])
-        anchors.append(hashes[places[moved + 1] - begin])
-
-    starts = np.concatenate(firsts)
-    rows = np.searchsorted(texts.offsets, starts, "right") - 1
-    ends = np.minimum(np.append(starts, len(is_window))[1:] + min_bytes - 1, texts.offsets[rows + 1])
-    data = texts.values.tobytes()
-    return {
-        "row": rows,
-        "start": starts - texts.offsets[rows] + chunk["start"].to_numpy()[rows],
-        "length": ends - starts,
-        "anchor": scramble(np.concatenate(anchors)),
-        "digest": hash_each(data[start:end] for start, end in zip(starts.tolist(), ends.tolist())),
-    }
+    return anchored_segments(Ragged.from_binary(chunk["text"]), min_bytes, anchor_bytes)
 
 
 def _read_segments(chunk: pa.RecordBatch) -> pa.RecordBatch:
     texts = Ragged.from_binary(chunk["text"])
     rows, spans = unpack_spans(chunk["spans"])
-    data, starts = texts.values.tobytes(), texts.offsets[rows] + spans["start"]
-    segments = [data[start : start + length] for start, length in zip(starts.tolist(), spans["length"].tolist())]
+    starts = texts.offsets[rows] + spans["start"]
+    segments = slices(texts.values, starts, starts + spans["length"])
     keys = {name: chunk[name].take(rows) for name in KEY}
     return pa.record_batch(keys | spans | {"text": pa.array(segments, pa.binary())})
 
 
 def _transform_shard(shards: int, shard: pa.Table) -> pa.Table:
-    segments = shard.select(list(_SPAN)).to_struct_array().combine_chunks()
+    segments = shard.select(list(SPAN)).to_struct_array().combine_chunks()
     return pa.table(
         {
             "bucket": pa.array([shard["shard"][0].as_py() // shards], pa.int32()),

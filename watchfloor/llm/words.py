@@ -11,6 +11,9 @@ import xxhash
 
 from watchfloor.llm.arrays import Ragged, ranges, window_hashes
 
+# A rough figure, used only to choose into how many parts to cut a corpus's work.
+BYTES_PER_WORD = 6
+
 
 @dataclass(frozen=True)
 class Words:
@@ -73,6 +76,12 @@ def shingle_sets(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, wi
     return Ragged(shingles, places.offsets).distinct()
 
 
+def text_shingles(width: int, texts: pa.Array) -> Ragged:
+    """:func:`shingle_sets` of whole texts, with A to Z in lower case."""
+    words = split_words(pc.ascii_lower(texts))
+    return shingle_sets(words.hashes(), words.codes.offsets[:-1], words.codes.lengths, width)
+
+
 class Lexicon:
     """Turns words into 32-bit ids, and remembers a bounded number of words so as to work each out only once."""
 

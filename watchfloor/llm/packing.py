@@ -128,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer: DocumentTokenizer, sequence_lengt
 
     # Fixed borders let the narrow columns tell where each range's tokens begin before the tokens are shuffled, once.
     n_ranges = shuffle_partitions(docs)
-    borders = np.array(placed.approxQuantile("place", [cut / n_ranges for cut in range(1, n_ranges)], 0.1 / n_ranges))
+    borders = _range_borders(placed, n_ranges)
 
     @F.arrow_udf("int")
     def range_of(places: pa.Array) -> pa.Array:
@@ -185,6 +185,12 @@ def _encode(shared: Broadcast, chunk: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _range_borders(placed: DataFrame, n_ranges: int) -> np.ndarray:
+    """Places that give each range about as many tokens. Counting documents would not, as long ones lie together."""
+    weighted = placed.selectExpr("explode(array_repeat(place, int(doc_tokens DIV 512) + 1)) AS place")
+    return np.array(weighted.approxQuantile("place", [cut / n_ranges for cut in range(1, n_ranges)], 0.1 / n_ranges))
+
+
 def _cut_range(
     first_tokens: list[int], sequence_length: int, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -53,8 +53,9 @@ def merge(transforms: Ragged, depth: int) -> Merge:
 
     Each pass reads the symbols in the current order and moves every row to where its symbol sorts, which orders the
     suffixes by one more byte (Holt and McMillan, "Merging of multi-string BWTs with applications", 2014). The pass in
-    which two neighbours first fall apart is their common prefix, and a row that is apart from both its neighbours
-    needs no more passes (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm", 2017).
+    which two neighbours first fall apart is their common prefix (Egidi and Manzini, "Lightweight BWT and LCP merging
+    via the Gap algorithm", 2017). A block of rows with a common prefix can only split if the block that leads to it has
+    just split, so each pass reads only those.
     """
     symbols, longer = transforms.values, last_to_first(transforms)
     by_symbol = np.argsort(symbols, kind="stable")
@@ -62,17 +63,22 @@ def merge(transforms: Ragged, depth: int) -> Merge:
     is_border = np.append(run_starts(initials) | (initials == 0), True)
     common_prefixes = np.where(is_border[:-1], 0, depth)
 
-    sources, targets = np.arange(len(symbols)), np.flatnonzero(initials)
+    sources, destinations = np.arange(len(symbols)), np.arange(len(symbols), dtype=np.int32)
     for shared in range(1, depth):
-        rows, opens = interleave[sources], is_border[sources]
-        unsettled = ~(opens & is_border[sources + 1])
+        rows = interleave[sources]
         in_front = symbols[rows]
-        moves = np.argsort(in_front, kind="stable")[len(sources) - len(targets) :]
+        moves, targets = np.argsort(in_front, kind="stable"), np.sort(destinations[sources])
+        destinations[sources[moves]] = targets
+        n_ends = len(rows) - np.count_nonzero(in_front)
+        moves, targets = moves[n_ends:], targets[n_ends:].astype(np.intp)
         interleave[targets] = longer[rows[moves]]
-        apart = targets[run_starts(in_front[moves], np.cumsum(opens, dtype=np.int32)[moves])]
-        common_prefixes[apart[~is_border[apart]]] = shared
-        is_border[apart] = True
-        sources, targets = sources[unsettled], targets[unsettled[moves]]
+
+        was_border = is_border[targets]
+        splits = np.flatnonzero(run_starts(np.cumsum(is_border[sources])[moves]) & ~was_border)
+        common_prefixes[targets[splits]], is_border[targets[splits]] = shared, True
+        blocks, has_split = np.cumsum(was_border), np.zeros(len(targets) + 1, bool)
+        has_split[blocks[splits]] = True
+        sources = targets[has_split[blocks]]
     return Merge(interleave, common_prefixes)
 
 

@@ -10,7 +10,15 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
 from watchfloor.llm import queries
-from watchfloor.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode_ids, encode_texts, read_ranks, serialise_model
+from watchfloor.llm.bpe import (
+    SPLIT_PATTERN,
+    BytePairCodec,
+    decode_ids,
+    encode_and_decode,
+    encode_texts,
+    read_ranks,
+    serialise_model,
+)
 
 BYTES = [bytes([byte]) for byte in range(256)]
 
@@ -67,6 +75,7 @@ def test_odd_rows_and_clashing_columns(spark, codec, expected_ids):
     rows = decode_ids(encode_texts(docs, codec), codec).collect()
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == [expected_ids(text or "") for text in texts]
     assert [(row.decoded.decode(), row.other) for row in rows] == [(text or "", 3) for text in texts]
+    assert encode_and_decode(docs, codec).select(docs.columns).collect() == rows
     assert decode_ids(encode_texts(docs.limit(0), codec), codec).collect() == []
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchfloor.llm.arrays import Ragged
 from watchfloor.llm.batches import broadcast, map_column
@@ -127,6 +128,18 @@ def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return rows.withColumn("decoded", map_column("ids", decode, "binary"))
 
 
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """:func:`decode_ids` of :func:`encode_texts`, with one Python worker per task in place of two."""
+    shared = broadcast(docs.sparkSession, codec)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids.to_binary(), shared.value.decode(ids).to_binary()], ["ids", "decoded"])
+
+    results = map_column("text", both, "ids binary, decoded binary").alias("results")
+    return docs.drop("ids", "decoded").select(F.struct("*").alias("row"), results).select("row.*", "results.*")
+
+
 def _letters(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", _LETTERS)[0]
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from watchfloor.llm.bpe import BytePairCodec, encode_and_decode
 from watchfloor.llm.jaccard import jaccard_join
 from watchfloor.llm.neighbours import build_index, search
 from watchfloor.llm.packing import DocumentTokenizer, pack_documents
@@ -45,8 +45,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    codec = byte_pair_codec()
-    return decode_ids(encode_texts(read_table(spark, sf_dir, "documents"), codec), codec).selectExpr(
+    return encode_and_decode(read_table(spark, sf_dir, "documents"), byte_pair_codec()).selectExpr(
         "doc_id",
         "length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

@@ -50,6 +50,16 @@ def test_relaxation_trades_recall_for_fewer_comparisons():
     assert share_found(relaxed) > 0.9 > share_found(hasty)
 
 
+@pytest.mark.parametrize("scales", [[5], [5, 10, 30, 100], np.geomspace(0.01, 100, 2_000)], ids=["one", "few", "all"])
+def test_long_vectors_do_not_hide_the_other_neighbours(spark, tmp_path, scales):
+    vectors = np.random.default_rng(2).normal(size=(2_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[: len(scales)] *= np.array(scales)[:, None]
+    vector_table(spark, list(enumerate(vectors.tolist()))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    exact = spark.createDataFrame(brute_force(vectors, range(0, len(vectors), 20), 20), NEIGHBOURS)
+    assert recall(queries.nearest_neighbours(spark, str(tmp_path)), exact) >= 0.95
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (2, [-1.0, 2.0]), (2, [-1.0, 2.0]), (2, [5.0, 5.0])]
     usable += [(3, [1.0]), (4, [2.0]), (5, [1.0, 1.0, 1.0])]

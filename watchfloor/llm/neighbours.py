@@ -1,6 +1,6 @@
-"""Nearest neighbours by inner product, with one vantage-point tree for each shard of the vectors.
+"""Nearest neighbours by inner product, with one vantage-point tree for each band of norms in each shard of the vectors.
 
-Shards and blocks of queries are both of bounded size. Each block searches each shard's tree, and the best of all
+Shards and blocks of queries are both of bounded size. Each block searches each shard's trees, and the best of all
 shards are merged per query. Rows go to shards by the hash of their id, so a flood of equal vectors is spread evenly.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from watchfloor.llm.batches import map_parts, shuffle_partitions
-from watchfloor.llm.vantage_tree import TreeSearch, VantageTree
+from watchfloor.llm.vantage_tree import TreeSearch, VantageTree, norm_bands
 from watchfloor.session import stage
 
 # The numbers in one shard, and in one block of queries.
@@ -104,9 +104,14 @@ def _by_dimensions(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
 
 
 def _build_trees(leaf_size: int, shard: pa.Table) -> pa.Table:
-    trees = {length: VantageTree.build(*group, leaf_size) for length, group in _by_dimensions(shard).items()}
-    arrays = {name: [getattr(tree, name).tobytes() for tree in trees.values()] for name in _TREE_ARRAYS}
-    return pa.table({"shard": shard["shard"][: len(trees)], "dimensions": pa.array(list(trees), pa.int32()), **arrays})
+    trees = [
+        VantageTree.build(ids[band], vectors[band], leaf_size)
+        for ids, vectors in _by_dimensions(shard).values()
+        for band in norm_bands(vectors)
+    ]
+    dimensions = pa.array([tree.vectors.shape[1] for tree in trees], pa.int32())
+    arrays = {name: [getattr(tree, name).tobytes() for tree in trees] for name in _TREE_ARRAYS}
+    return pa.table({"shard": shard["shard"][: len(trees)], "dimensions": dimensions, **arrays})
 
 
 def _read_tree(row: dict) -> VantageTree:
@@ -118,14 +123,16 @@ def _read_tree(row: dict) -> VantageTree:
 
 
 def _search_trees(trees: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    groups = _by_dimensions(block)
+    """The ``k`` best of all the shard's trees together for each query."""
+    stored = trees.to_pylist()
     found = [pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})]
-    for row in trees.to_pylist():
-        if row["dimensions"] in groups:
-            query_ids, queries = groups[row["dimensions"]]
-            best = TreeSearch(_read_tree(row), query_ids, queries, k).run(relaxation)
-            filled = np.nonzero(best.scores > -np.inf)
-            found.append(
-                pa.table({"query_id": query_ids[filled[0]], "vec_id": best.ids[filled], "score": best.scores[filled]})
-            )
+    for length, (query_ids, queries) in _by_dimensions(block).items():
+        scores, ids = np.empty((len(queries), 0)), np.empty((len(queries), 0), np.int64)
+        for tree in (_read_tree(row) for row in stored if row["dimensions"] == length):
+            best = TreeSearch(tree, query_ids, queries, k).run(relaxation)
+            scores, ids = np.hstack([scores, best.scores]), np.hstack([ids, best.ids])
+            order = np.lexsort([ids, -scores])[:, :k]
+            scores, ids = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
+        filled = np.nonzero(scores > -np.inf)
+        found.append(pa.table({"query_id": query_ids[filled[0]], "vec_id": ids[filled], "score": scores[filled]}))
     return pa.concat_tables(found)

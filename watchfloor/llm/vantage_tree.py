@@ -1,7 +1,7 @@
-"""A vantage-point tree over one shard of vectors (Yianilos, "Data structures and algorithms for nearest neighbor
+"""A vantage-point tree over vectors of similar norms (Yianilos, "Data structures and algorithms for nearest neighbor
 search in general metric spaces", 1993).
 
-The inner product is no metric. But when the shard's vectors are scaled into the unit ball and lifted onto the sphere
+The inner product is no metric. But when the tree's vectors are scaled into the unit ball and lifted onto the sphere
 by one more coordinate, a larger inner product with a query is exactly a smaller distance to its direction.
 
 The tree is complete and lies in arrays: node ``i`` has the children ``2 * i`` and ``2 * i + 1``, the root is 1, and
@@ -121,9 +121,24 @@ class TreeSearch:
         self.scores[touched], self.ids[touched] = scores[best], ids[best]
 
 
+def norm_bands(vectors: np.ndarray) -> list[np.ndarray]:
+    """The rows of ``vectors`` in groups that can share a tree, as their norms differ by a factor of sqrt(2) at most.
+
+    Beside a much longer vector, all others would be lifted to the pole. There they are about equally far from every
+    query, so that any relaxation would skip the best along with the rest. Unit vectors lie in the middle of a band.
+    """
+    bands = np.round(2 * np.log2(_norms(vectors)))
+    return [np.flatnonzero(bands == band) for band in np.unique(bands)]
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Unlike a sum of squares, this does not round to zero in a band of tiny vectors."""
+    return np.hypot.reduce(vectors, axis=1, initial=0)
+
+
 def _lift(vectors: np.ndarray) -> tuple[np.ndarray, float]:
     """The vectors as points on the unit sphere with one more dimension, and the length of the longest."""
-    norms = np.linalg.norm(vectors, axis=1)
+    norms = _norms(vectors)
     longest = norms.max()
     return np.column_stack([vectors / longest, np.sqrt(1 - (norms / longest) ** 2)]), longest
 

@@ -1,4 +1,5 @@
 import random
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -32,11 +33,16 @@ def remaining_words(texts: list[str | None], min_words: int = 50) -> list[list[s
             seen.add(stretch)
         for line in (text or "").split("\n"):
             places = range(start, start + len(words_of(line)))
-            paragraphs += [(number, places, shingles_of(line))] * (len(places) >= min_words)
+            paragraphs += [(number, places, shingles_of(line))] * bool(places)
             start = places.stop
+    matched = [set() for _ in texts]
     for index, label in enumerate(similar_components([shingles for _, _, shingles in paragraphs])):
         if label != index:
-            removed[paragraphs[index][0]].update(paragraphs[index][1])
+            matched[paragraphs[index][0]].update(paragraphs[index][1])
+    for cut, places in zip(removed, matched):
+        for _, group in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0]):
+            run = [place for _, place in group]
+            cut.update(run if len(run) >= min_words else ())
     return [[word for at, word in enumerate(words_of(text)) if at not in cut] for text, cut in zip(texts, removed)]
 
 
@@ -71,6 +77,21 @@ def test_removals_equal_those_from_comparing_everything(spark):
         assert (row.text == text) == (row.cut.n_spans == 0)
 
 
+def test_short_near_copies_go_if_they_make_a_long_enough_run(spark):
+    lines = [prose(f"line{n_words}", n_words) for n_words in (25, 48, 2, 21, 7)]
+    first, second, stock, last, least = lines
+    cases = [
+        ("\n".join(lines), None),
+        (f"{first} a\n\n{second} b\n\n{stock}\n\n{last}\n\n{least} c", ""),
+        (f"own start\n{first} d\n{stock}\n \n{last} e\nown end", "own start\nown end"),  # 50 words
+        (f"{first} f\n{stock}\n{last}", None),  # 49 words
+        (f"{first} g\nsomething new\n{second} h", None),
+        (f"{prose('clean', 80)}\n{stock}\n{prose('also clean', 30)}", None),
+    ]
+    found = sorted(remove_repeats(documents(spark, [text for text, _ in cases])).collect())
+    assert [row.text for row in found] == [text if after is None else after for text, after in cases]
+
+
 def test_cuts_keep_the_layout_and_odd_rows_keep_their_columns(spark):
     passage = prose(0, 60)
     cases = [

@@ -1,9 +1,10 @@
 """Removing paragraphs and passages that the corpus already holds, found by MinHash banding.
 
 Each paragraph gets band keys that are tuned for high recall. Paragraphs that collide are compared by their exact
-Jaccard similarity, and of each component of similar ones only the first stays.
+Jaccard similarity, and all but the first of each component of similar ones are repeats. Adjacent repeats are removed
+if they have ``min_words`` words together, so a passage of short paragraphs goes while a lone stock line stays.
 
-A passage pasted into the middle of other text, or spread over several short lines, makes no two paragraphs similar.
+A passage pasted into the middle of other text, or broken into lines at other places, makes no two paragraphs similar.
 So every stretch of ``min_words`` words also counts as a sliding paragraph. It has a single band of one row, in which
 equal stretches always collide, and it is removed if it equals an earlier stretch word for word.
 """
@@ -35,7 +36,7 @@ from watchfloor.session import stage
 class ParagraphRules:
     """What counts as a repeat. Words are separated by ASCII white space, and A to Z count as lower case."""
 
-    min_words: int = 50  # shorter paragraphs and passages are left alone
+    min_words: int = 50  # shorter passages are left alone, however many paragraphs they span
     similarity: float = 0.75
     width: int = 5  # words per shingle
     recall: float = 0.995  # of the pairs that are exactly at the threshold; closer ones are found more often
@@ -57,8 +58,9 @@ def find_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> D
     """
     banding, texts = rules.banding(), keyed(docs, "0 AS start", "text")
     with scratch_tables(docs.sparkSession) as keep:
-        n_words = text_bytes(docs) // BYTES_PER_WORD
-        n_keys = n_words * banding.bands // rules.min_words // 2
+        sizes = "octet_length(text)", r"regexp_count(text, '\n+') + 1"
+        n_bytes, n_lines = docs.selectExpr(*(f"coalesce(sum({size}), 0)" for size in sizes)).first()
+        n_words, n_keys = n_bytes // BYTES_PER_WORD, n_lines * banding.bands
         by_band = keep(sift_spans(texts, partial(_banded_paragraphs, rules, banding), n_keys))
         n_segments = expected_segments(n_words, rules.min_words, rules.sliding_width)
         by_anchor = keep(sift_spans(texts, partial(_sliding_segments, rules), n_segments))
@@ -72,8 +74,9 @@ def find_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> D
 
         partly_equal = excerpts.where("NOT is_paragraph").select(*texts.columns)
         stretches = sift_spans(partly_equal, partial(_stretches, rules), text_bytes(partly_equal) // BYTES_PER_WORD)
-        copies = by_band.union(by_anchor).union(stretches).where("is_copy").select(*SPAN)
-        return stage(copies.union(_later_paragraphs(excerpts.where("is_paragraph"), collisions, rules, keep)))
+        copies = by_anchor.union(stretches).where("is_copy").select(*SPAN)
+        similar = _later_paragraphs(excerpts.where("is_paragraph"), collisions, rules, keep)
+        return stage(copies.union(_long_runs(by_band.where("is_copy").select(*SPAN).union(similar), rules.min_words)))
 
 
 def remove_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules(), report: str | None = None) -> DataFrame:
@@ -93,6 +96,20 @@ def remove_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules(), re
     return marked.withColumn("cut", cut).select(rewritten.alias("document")).select("document.*")
 
 
+def _long_runs(spans: DataFrame, min_words: int) -> DataFrame:
+    """Join the spans of a document that overlap or touch, and keep the runs of at least ``min_words`` words."""
+    in_order = f"PARTITION BY {', '.join(KEY)} ORDER BY start"
+    reached = f"max(start + length) OVER ({in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        spans.selectExpr("*", f"start > {reached} AS after_gap")
+        .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS run")
+        .groupBy(*KEY, "run")
+        .agg(*exprs("min(start) AS start", "max(start + length) AS stop"))
+        .selectExpr(*KEY, "start", "stop - start AS length")
+        .where(f"length >= {min_words}")
+    )
+
+
 def _later_paragraphs(paragraphs: DataFrame, collisions: DataFrame, rules: ParagraphRules, keep: Keep) -> DataFrame:
     """The colliding paragraphs that are not the first of their component."""
     threshold = Threshold.of(rules.similarity)
@@ -131,16 +148,23 @@ def _overlaps(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _banded_paragraphs(rules: ParagraphRules, banding: Banding, chunk: pa.RecordBatch) -> Records:
-    """One span for each band of each line that is long enough, with the band's key and a digest of the line's set."""
+    """One span for each band of each line that has words, with the band's key and a digest of the line's set.
+
+    A set so small that one more shingle takes it below the threshold can only match its equals, and needs just one key.
+    """
     words = split_words(pc.ascii_lower(chunk["text"]))
     borders = np.searchsorted(words.starts, words.line_borders())
-    long_enough = np.diff(borders) >= rules.min_words
-    starts, lengths = borders[:-1][long_enough], np.diff(borders)[long_enough]
+    has_words = np.diff(borders) > 0
+    starts, lengths = borders[:-1][has_words], np.diff(borders)[has_words]
     rows = np.searchsorted(words.codes.offsets, starts, "right") - 1
     sets = shingle_sets(words.hashes(), starts, lengths, rules.width)
     lines = {"row": rows, "start": starts - words.codes.offsets[rows], "length": lengths, "digest": hash_each(sets)}
-    keys = scramble(banding.keys(sets).ravel())
-    return {name: np.repeat(column, banding.bands) for name, column in lines.items()} | {"anchor": keys}
+    threshold, keys = Threshold.of(rules.similarity), banding.keys(sets)
+    tiny = sets.lengths * threshold.denominator < (sets.lengths + 1) * threshold.numerator
+    keys[tiny, 0] = lines["digest"][tiny]
+    n_keys = np.where(tiny, 1, banding.bands)
+    anchors = scramble(keys[np.arange(banding.bands) < n_keys[:, None]])
+    return {name: np.repeat(column, n_keys) for name, column in lines.items()} | {"anchor": anchors}
 
 
 def _sliding_segments(rules: ParagraphRules, chunk: pa.RecordBatch) -> Records:

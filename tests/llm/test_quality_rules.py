@@ -1,5 +1,6 @@
 import base64
 import random
+import string
 from collections import Counter
 
 from tests.llm.texts import ODD_TEXTS, documents, prose, words_of
@@ -61,6 +62,20 @@ def test_each_kind_of_junk_is_rejected_for_its_own_reason(spark):
     assert [(row.kept, row.reason) for row in rows] == [(False, reason) for reason in reasons]
 
 
+def test_random_letters_and_hex_are_rejected_but_not_prose_in_any_script(spark):
+    def gibberish(alphabet, n_bytes):
+        """Made-up noise in words of 3 to 10 characters."""
+        draw = random.Random(n_bytes)
+        return " ".join("".join(draw.choices(alphabet, k=draw.randint(3, 10))) for _ in range(n_bytes))[:n_bytes]
+
+    sizes = (500, 1_000, 2_048, 5_000, 50_000)
+    junk = [gibberish(alphabet, size) for alphabet in (string.ascii_lowercase, "0123456789abcdef") for size in sizes]
+    assert {row.reason for row in measured(spark, junk)} == {"random_letters", "incompressible"}
+    scripts = [str.maketrans("éñ", "en"), *({97 + n: first + n for n in range(26)} for first in (0x430, 0x4E00))]
+    texts = [prose(size, size // 8).translate(script) for script in scripts for size in sizes]
+    assert all(row.kept for row in measured(spark, texts))
+
+
 def test_the_end_of_a_long_text_is_judged_too(spark):
     [row] = measured(spark, [f"{prose(0, 5_000)} {noise(130)}"], QualityRules(max_odd_chunk_percent=0))
     assert row.reason == "odd_chunks"

@@ -3,6 +3,9 @@
 Longer text compresses better, so the band of acceptable zstandard ratios depends on the length. The whole document
 must lie in its band. Fixed chunks are held to the band of their own length too, which catches a document whose
 repetitive and random parts average out.
+
+Noise over a small alphabet, such as random letters or hex, compresses as well as prose does up to a few kilobytes.
+It is told apart by using all its letters about equally often, which no language does.
 """
 
 from dataclasses import dataclass
@@ -31,6 +34,9 @@ PROSE_BANDS = (
     (262_144, 0.13, 0.58),
 )
 
+# Length in bytes, with the highest ratio of prose whose characters nearly all take a single byte.
+SINGLE_BYTE_LIMITS = ((32, 1.60), (128, 1.15), (512, 0.82), (2_048, 0.64), (16_384, 0.52), (262_144, 0.49))
+
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, ratio double, n_chunks bigint, n_odd_chunks bigint, reason string"
@@ -48,11 +54,18 @@ class QualityRules:
     chunk_bytes: int = 2_048
     max_odd_chunk_percent: int = 30
     level: int = 3
+    single_byte_limits: tuple[tuple[int, float], ...] = SINGLE_BYTE_LIMITS
+    min_ascii_percent: int = 95  # of the bytes, for a text to count as single-byte
+    min_coincidence: float = 1.1  # random letters have 1, and English about 1.7
+    min_letters: int = 200  # with fewer, prose can be that even by chance
 
-    def band(self, n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def band(self, n_bytes: np.ndarray, single_byte: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
         lengths, lowest, highest = np.array(self.bands).T
+        tight_lengths, tight = np.array(self.single_byte_limits).T
         scale = np.log(np.maximum(n_bytes, 1))
-        return np.interp(scale, np.log(lengths), lowest), np.interp(scale, np.log(lengths), highest)
+        ceiling = np.where(single_byte, np.interp(scale, np.log(tight_lengths), tight), np.inf)
+        lowest, highest = (np.interp(scale, np.log(lengths), limits) for limits in (lowest, highest))
+        return lowest, np.minimum(highest, ceiling)
 
 
 def quality_measures(text: Column | str = "text", rules: QualityRules = QualityRules()) -> Column:
@@ -76,11 +89,13 @@ def _measure(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
     compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
     n_bytes = words.texts.lengths
     ratios = np.array([len(compress(text)) for text in words.texts]) / np.maximum(n_bytes, 1)
-    lowest, highest = rules.band(n_bytes)
+    counts = np.array([np.bincount(text, minlength=256) for text in words.texts]).reshape(-1, 256)
+    single_byte = 100 * counts[:, :128].sum(axis=1) >= rules.min_ascii_percent * n_bytes
+    lowest, highest = rules.band(n_bytes, single_byte)
 
     starts = _chunk_starts(words.texts, rules.chunk_bytes)
     sizes = np.array([len(compress(words.texts.values[start : start + rules.chunk_bytes])) for start in starts.values])
-    least, most = rules.chunk_bytes * np.array(rules.band(rules.chunk_bytes))
+    least, most = (rules.chunk_bytes * limit for limit in rules.band(rules.chunk_bytes, single_byte[starts.owners()]))
     n_chunks, n_odd_chunks = starts.lengths, starts.where((sizes < least) | (sizes > most)).lengths
 
     broken = {
@@ -89,6 +104,7 @@ def _measure(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
         "repetitive": ratios < lowest,
         "incompressible": ratios > highest,
         "odd_chunks": 100 * n_odd_chunks > rules.max_odd_chunk_percent * n_chunks,
+        "random_letters": single_byte & _even_letters(counts, rules),
     }
     reasons = np.select(list(broken.values()), list(broken), "")
     word_bytes = np.bincount(words.codes.owners(), words.stops - words.starts, len(texts)).astype(np.int64)
@@ -117,6 +133,17 @@ def _chunk_starts(texts: Ragged, size: int) -> Ragged:
     return Ragged(starts, numbers.offsets)
 
 
+def _even_letters(counts: np.ndarray, rules: QualityRules) -> np.ndarray:
+    """Given how often each text has each byte, whether its letters and digits coincide as seldom as random ones.
+
+    The index of coincidence is the chance that two of them are equal, times the number of different ones.
+    """
+    letters = counts[:, [bytes([code]).isalnum() for code in range(256)]].astype(np.float64)
+    total, equal_pairs = letters.sum(axis=1), (letters * (letters - 1)).sum(axis=1)
+    even = np.count_nonzero(letters, axis=1) * equal_pairs < rules.min_coincidence * total * (total - 1)
+    return even & (total >= rules.min_letters)
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

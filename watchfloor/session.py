@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
 import atexit
+import itertools
 import logging
 import shutil
 import tempfile
@@ -17,6 +18,9 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writes a DataFrame to the shared folder and returns it as read from there.
+Keep = Callable[[DataFrame], DataFrame]
+
 # Spark accepts these only while it starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -109,10 +113,23 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Use this in loops. A checkpoint inherits its plan's size estimate, which every join multiplies.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    return _stored(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Offer a :func:`stage` whose tables lie in one new folder, and remove that folder at the end of the block."""
+    folder, numbers = scratch_folder(spark, "scratch"), itertools.count()
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
+    finally:
+        own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,12 +1,20 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
-from watchfloor.llm.token_files import count_tokens, list_token_files
+from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.support import bag
+from watchfloor.llm.queries import byte_pair_codec
+from watchfloor.llm.token_files import count_tokens, count_written, list_token_files, write_token_files
 
 END = 7
 
+# The first id that the byte-level vocabulary leaves free.
+FREE_ID = 50_256
+
 
 def read_in_order(ids):
     """Each document's position, start, length and whether a separator ends it."""
@@ -47,3 +55,25 @@ def test_odd_listings_and_a_torn_last_id(spark, tmp_path):
     files = spark.createDataFrame(listing, "path string, length bigint, first_id int, position int")
     assert counted(files) == [("torn", 0, 0, 2, True)]
     assert counted(files.limit(0)) == []
+
+
+def test_written_documents_come_back_with_their_own_ids_and_counts(spark, tmp_path, tokenizer_folder):
+    codec, texts = byte_pair_codec(tokenizer_folder), [prose(0, 200_000), "twice", "twice", "no id", *ODD_TEXTS]
+    keys = [0, 1, 1, None, *range(2, 2 + len(ODD_TEXTS))]
+    docs = documents(spark, texts, keys).selectExpr("*", "0 AS path", "0 AS length", "0 AS n_tokens")
+    written = write_token_files(docs, codec, f"{tmp_path}/token files", FREE_ID)
+    expected = [(key, ids.tolist()) for key, ids in zip(keys, codec.encode(pa.array(texts)))]
+
+    def read_back(row):
+        ids = np.fromfile(row.path.removeprefix("file:"), "<u2")
+        return row.doc_id, np.split(ids, np.flatnonzero(ids == FREE_ID) + 1)[row.position][:-1].tolist()
+
+    assert bag(map(read_back, written.collect())) == bag(expected)
+    assert bag(count_written(written, FREE_ID)) == bag((key, len(ids), True) for key, ids in expected)
+    assert count_written(write_token_files(docs.limit(0), codec, f"{tmp_path}/none", FREE_ID), FREE_ID).collect() == []
+
+
+def test_ids_that_do_not_fit_the_width_are_refused(spark, tmp_path, tokenizer_folder):
+    docs = documents(spark, ["several words"])
+    with pytest.raises(PythonException, match="must fit"):
+        write_token_files(docs, byte_pair_codec(tokenizer_folder), str(tmp_path), 0, "u1")

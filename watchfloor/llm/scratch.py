@@ -1,15 +1,12 @@
 """Room in the shared folder for intermediate tables that are about as large as the corpus."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from watchfloor.session import defaults, scratch_folder
-
-# Writes a DataFrame to the shared folder and returns it as read from there.
-Keep = Callable[[DataFrame], DataFrame]
+from watchfloor import session
+from watchfloor.session import Keep
 
 # Once a step's result is in the shared folder, nothing will read that step's shuffle files again.
 _DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -17,20 +14,9 @@ _DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
-    """Offer a function that stores tables in a new folder, and remove that folder at the end of the block.
+    """:func:`watchfloor.session.scratch_tables`, which also frees each step's shuffle files as soon as it ends.
 
     Whatever is needed after the block must be stored elsewhere, with :func:`watchfloor.session.stage`.
     """
-    folder, numbers = scratch_folder(spark, "scratch"), count()
-
-    def keep(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    try:
-        with defaults(spark, _DROP_SPENT_SHUFFLES):
-            yield keep
-    finally:
-        own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+    with session.scratch_tables(spark) as keep, session.defaults(spark, _DROP_SPENT_SHUFFLES):
+        yield keep

@@ -1,10 +1,11 @@
-"""Counting the tokens of each document in flat token files that have no index.
+"""Writing flat token files, which have no index, and counting the tokens of each document in them.
 
 Such a file is nothing but fixed-width ids, with a separator id after each document. Tasks scan blocks of a file
 independently for the separator. A prefix scan over one summary row per block then tells each block how many documents
 came before it and where its first document began, however many blocks back that was.
 """
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
@@ -15,10 +16,46 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.llm.batches import shuffle_partitions
+from watchfloor.llm.batches import broadcast, chunks, shuffle_partitions
+from watchfloor.llm.bpe import BytePairCodec
 from watchfloor.operators.joins import lookup
 from watchfloor.operators.ordered import running
 from watchfloor.session import stage
+from watchfloor.sources.versions import Location
+
+
+def write_token_files(
+    docs: DataFrame, codec: BytePairCodec, folder: str, separator: int, dtype: str = "<u2"
+) -> DataFrame:
+    """Encode ``docs (doc_id, text)`` into one flat file per task in ``folder``, which PyArrow must be able to open.
+
+    Returns one row per input row: its ``doc_id``, the ``path`` of its file, its ``position`` among that file's
+    documents and the file's ``length`` so far. A null or empty text is a lone separator, repeated rows are written as
+    often as they occur, other columns are ignored, and an empty table gives no rows. Every attempt of a task writes a
+    file of its own and only those that finished are named, so go by this result and not by a listing of the folder.
+    """
+    target, shared = Location(docs.sparkSession, folder).absolute(), broadcast(docs.sparkSession, codec)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _open(target)
+        system.create_dir(root)
+        name, n_written = f"{uuid.uuid4().hex}.bin", 0
+        with system.open_output_stream(f"{root}/{name}") as file:
+            for chunk in chunks(batches):
+                ids = shared.value.encode(chunk["text"])
+                if (ids.values == separator).any() or ids.values.max(initial=separator) > np.iinfo(dtype).max:
+                    raise ValueError(f"all ids must fit into {dtype} and differ from the separator {separator}")
+                file.write(np.insert(ids.values, ids.offsets[1:], separator).astype(dtype).tobytes())
+                repeated = partial(pa.repeat, size=len(chunk))
+                positions = n_written + np.arange(len(chunk))
+                n_written += len(chunk)
+                yield pa.record_batch(
+                    [chunk["doc_id"], repeated(f"{target}/{name}"), positions, repeated(file.tell())],
+                    names=["doc_id", "path", "position", "length"],
+                )
+
+    schema = "doc_id bigint, path string, position bigint, length bigint"
+    return stage(docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(write, schema))
 
 
 def list_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -67,6 +104,16 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_ids
     )
 
 
+def count_written(written: DataFrame, separator: int, dtype: str = "<u2") -> DataFrame:
+    """:func:`count_tokens` in the files of :func:`write_token_files`: ``(doc_id, n_tokens, terminated)`` per row."""
+    counted = count_tokens(written.select("path", "length"), separator, dtype)
+    return counted.join(written.drop("length"), ["path", "position"]).select("doc_id", "n_tokens", "terminated")
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def _scan_blocks(
     separator: int, dtype: np.dtype, block_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -74,7 +121,7 @@ def _scan_blocks(
     for batch in batches:
         for row, block in enumerate(batch.to_pylist()):
             n_ids = min(block_ids, block["n"] - block["first_id"])
-            system, path = fs.FileSystem.from_uri(quote(block["path"].replace("s3a://", "s3://", 1), safe=":/@"))
+            system, path = _open(block["path"])
             with system.open_input_file(path) as file:
                 content = file.read_at(n_ids * dtype.itemsize, block["first_id"] * dtype.itemsize)
             ids = np.frombuffer(content, dtype, n_ids)

@@ -40,3 +40,27 @@ SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS
   len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols, len(filled) - len(list_distinct(filled)) AS n_dup_lines,
   coalesce(n, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM texts LEFT JOIN repeats USING (doc_id)"""
+
+_INDEXED_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION = f"""
+WITH texts AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_INDEXED_WORDS} AS w FROM documents),
+items AS (SELECT item_id, {_INDEXED_WORDS} AS w FROM benchmark),
+windows AS (
+  SELECT item_id::VARCHAR AS item, least(len(w), 10) AS width,
+    unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, greatest(len(w) - 8, 2))]) AS phrase
+  FROM items WHERE len(w) > 0),
+stretches AS (
+  SELECT doc, unnest(range(1, len(w) - width + 2)) AS place,
+    unnest([array_to_string(w[i:i + width - 1], ' ') FOR i IN range(1, len(w) - width + 2)]) AS phrase
+  FROM texts, (SELECT DISTINCT width FROM windows)),
+hits AS (
+  SELECT doc, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+    string_agg(DISTINCT item, ',' ORDER BY item) AS items
+  FROM (SELECT doc, item, unnest(range(place, place + width)) AS word FROM stretches JOIN windows USING (phrase))
+  GROUP BY doc)
+SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+  sha256(coalesce(items, '')) AS items_sha256, hits.doc IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc)"""

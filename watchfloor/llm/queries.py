@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.llm.bpe import BytePairCodec, encode_and_decode
+from watchfloor.llm.decontamination import find_contamination
 from watchfloor.llm.jaccard import jaccard_join
 from watchfloor.llm.neighbours import build_index, search
 from watchfloor.llm.packing import DocumentTokenizer, pack_documents
@@ -102,6 +103,19 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return search(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20, relaxation=1.25)
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of benchmark items, with a digest of those items."""
+    found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(cardinality(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

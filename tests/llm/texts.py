@@ -3,7 +3,7 @@
 import random
 import re
 import string
-from itertools import combinations
+from itertools import combinations, groupby
 
 from tests.support import frame
 
@@ -69,6 +69,25 @@ def similar_components(sets: list[set], percent: int = 75) -> list[int]:
     return labels
 
 
+def runs_of(words: list, min_words: int = 6, min_repeats: int = 4, max_period: int | None = None) -> list[tuple]:
+    """Each maximal run's start, smallest period and length, from comparing all words at every distance."""
+    found = {}
+    for period in range(1, (max_period or len(words) // min_repeats) + 1):
+        start = 0
+        for equal, pairs in groupby(a == b for a, b in zip(words, words[period:])):
+            n_pairs = len(list(pairs))
+            if equal and n_pairs + period >= max(min_words, min_repeats * period):
+                found.setdefault((start, n_pairs + period), period)
+            start += n_pairs
+    return sorted((start, period, length) for (start, length), period in found.items())
+
+
+def without_runs(words: list, max_period: int | None = None) -> list:
+    runs = runs_of(words, max_period=max_period)
+    dropped = {place for start, period, length in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
+
+
 def _spell(number: int) -> str:
     rest, digit = divmod(number, len(_SYLLABLES))
     return _SYLLABLES[digit] + (_spell(rest) if rest else "")

@@ -66,6 +66,21 @@ def stocked(spark, tmp_path, tiny_tables):
     return Warehouse(spark, str(tmp_path / "stocked"), tiny_tables, SERVICE)
 
 
+@pytest.fixture
+def new_scratch(spark):
+    """Lists what has appeared in the shared folder since the test began, once its streams have let go of theirs."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def listing():
+        for thread in threading.enumerate():
+            if thread.name.startswith("release-"):
+                thread.join(30)
+        return {path.name for kind in ("stage", "scratch") for path in shared.glob(f"{kind}-*")}
+
+    before = listing()
+    return lambda: listing() - before
+
+
 @pytest.fixture
 def losses(spark):
     """Make Spark forget one map output of every new shuffle, and collect the ids of those shuffles."""

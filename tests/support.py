@@ -2,12 +2,13 @@
 
 import inspect
 import itertools
+import json
 import math
-import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest import mock
 
 import duckdb
@@ -107,18 +108,38 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stage_counters(spark, job, name):
+    """Run ``job`` and return a counter of each stage that it ran, from an event log that covers just that time."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        listener = getattr(jvm, "org.apache.spark.scheduler.EventLoggingListener")(
+            "events", jvm.scala.Option.empty(), place, plain, context.hadoopConfiguration()
+        )
+        context.listenerBus().waitUntilEmpty(60_000)
+        listener.start()
+        context.addSparkListener(listener)
+        try:
+            job()
+        finally:
+            context.listenerBus().waitUntilEmpty(60_000)
+            context.removeSparkListener(listener)
+            listener.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    stages = [event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageCompleted"]
+    assert stages, "the job ran no stage"
+    return [sum(counter["Value"] for counter in stage["Accumulables"] if counter["Name"] == name) for stage in stages]
+
+
 def shuffled_rows(spark, job):
     """Run ``job`` and return the most rows that any of its stages wrote to a shuffle."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        job()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return max(stage_counters(spark, job, "internal.metrics.shuffle.write.recordsWritten"))
+
+
+def rows_read(spark, job):
+    """Run ``job`` and return how many rows its scans took from files."""
+    return sum(stage_counters(spark, job, "internal.metrics.input.recordsRead"))
 
 
 @contextmanager

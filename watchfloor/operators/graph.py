@@ -1,6 +1,7 @@
 """Connected components and breadth-first distances, for graphs with hubs."""
 
 import itertools
+import math
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
@@ -29,18 +30,18 @@ def connected_components(
     A component's label is one of its nodes. Each pass shuffles the edges by node, merges whatever is
     connected inside each block of edges, and goes on with the smaller graph of merged groups that share a
     node. A group is named after its node with the lowest hash, so that even a chain shrinks by a constant
-    factor per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
-    last pass is the one whose edges make a single block.
+    factor per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Every
+    graph goes through such passes, until what is left of it makes a single block.
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    merges, edges = [], keep(edges.select("a", "b"))
+    merges, remaining = [], math.inf
 
     def merge_blocks(blocks: DataFrame, seed: int) -> DataFrame:
         hashed = blocks.selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_hash", f"xxhash64(b, {seed}) AS b_hash")
         schema = f"node {node_type}, label {node_type}, home boolean"
         return keep(hashed.mapInArrow(partial(_merge_blocks, block_edges), schema))
 
-    while edges.count() > block_edges:
+    while remaining > block_edges:
         both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         # Unlike a repartition, this splits a hub's oversized partition.
         groups = merge_blocks(both_ways.hint("rebalance", "a").sortWithinPartitions("a"), len(merges))
@@ -48,8 +49,11 @@ def connected_components(
         merges.append(merged)
         touching = lookup(groups, merged, ["node"], "inner").where("label <> component")
         edges = keep(touching.selectExpr("least(label, component) AS a", "greatest(label, component) AS b").distinct())
+        remaining = edges.count()
 
-    labels = merge_blocks(edges.coalesce(1), len(merges)).selectExpr("node", "label AS component")
+    if remaining:
+        merges.append(merge_blocks(edges.coalesce(1), len(merges)).selectExpr("node", "label AS component"))
+    labels = merges.pop()
     while merges:
         coarser = labels.selectExpr("node AS component", "component AS _coarser")
         labels = lookup(merges.pop(), coarser, ["component"]).selectExpr(

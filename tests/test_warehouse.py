@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -5,12 +6,10 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import AS_IF_LARGE, at, bag, by_key, frame, settings, shuffled_rows, table
+from tests.support import AS_IF_LARGE, at, bag, by_key, final_plan, frame, settings, shuffled_rows, table
 from watchfloor import GUEST, Warehouse
 from watchfloor.session import pin, shared_folder
 from watchfloor.sources import files
-from watchfloor.sources import warehouse as warehouse_module
-from watchfloor.sources.layout import UPSERT, Layout
 
 
 def statuses(spark, **by_url):
@@ -45,30 +44,32 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, warehouse):
     assert bag(warehouse["url_statuses"]) == bag([("a", "online"), ("b", "online")])
 
 
-def test_upserts_replace_by_key_including_null_through_folds_of_folds(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 2)
+def test_upserts_replace_by_key_including_null_and_leave_a_plain_scan(spark, warehouse):
     for n in range(5):
         warehouse.upsert("url_statuses", table(spark, "url_statuses", (None, str(n)), (f"u{n % 2}", str(n))))
-    assert [change.level for change in Layout.of(warehouse.versions("url_statuses")).changes[UPSERT]] == [2, 0]
+    assert not re.search("Join|Aggregate|Exchange", final_plan(warehouse["url_statuses"]))
     assert bag(warehouse["url_statuses"]) == bag([(None, "4"), ("u0", "4"), ("u1", "3")])
 
 
-def test_many_batches_neither_rewrite_nor_shuffle_untouched_rows(spark, warehouse):
-    warehouse.replace("url_statuses", spark.range(5_000).selectExpr("string(id) AS url", "'old' AS url_status"))
-    batches = warehouse_module.MAX_PENDING_CHANGES + 2
+def test_many_batches_neither_rewrite_nor_shuffle_untouched_files(spark, warehouse):
+    batches, file_rows = 18, 100
+    urls = spark.range(0, 5_000, 1, 5_000 // file_rows).selectExpr("string(id) AS url", "'old' AS url_status")
+    warehouse.replace("url_statuses", urls)
     for n in range(batches):
         warehouse.upsert("url_statuses", table(spark, "url_statuses", (str(n), "new")))
     expected = {str(n): "new" if n < batches else "old" for n in range(5_000)}
     assert by_key(warehouse["url_statuses"], "url", "url_status") == expected
-    assert spark.read.parquet(f"{warehouse.folder('url_statuses')}/*/*.parquet").count() < 5_000 + 2 * batches
+    assert spark.read.parquet(f"{warehouse.folder('url_statuses')}/*/*.parquet").count() <= 5_000 + batches * file_rows
 
     nearby = warehouse.around("url_statuses", table(spark, "url_statuses", ("3", None), ("4000", None)))
+    three_files = urls.where("int(url) BETWEEN 1000 AND 1299")
     with settings(spark, AS_IF_LARGE):
-        assert shuffled_rows(spark, nearby.collect) < 10
+        assert shuffled_rows(spark, nearby.distinct().collect) < 10
+        assert shuffled_rows(spark, lambda: warehouse.upsert("url_statuses", three_files)) < 4 * file_rows
     assert bag(nearby) == bag([("3", "new"), ("4000", "old")])
 
 
-def test_updates_change_only_mutable_columns_of_existing_rows(spark, warehouse, monkeypatch):
+def test_updates_change_only_mutable_columns_of_existing_rows(spark, warehouse):
     def incident(key, status, narrative="kept"):
         return {"incident_id": key, "status": status, "narrative": narrative}
 
@@ -78,17 +79,16 @@ def test_updates_change_only_mutable_columns_of_existing_rows(spark, warehouse,
     warehouse.append("incidents", table(spark, "incidents", incident("c", "new")))
     expected = {"a": ("uncovered", "kept"), "b": ("new", "kept"), "c": ("new", "kept")}
     assert by_key(warehouse["incidents"], "incident_id", "status", "narrative") == expected
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 2)
-    warehouse.update("incidents", table(spark, "incidents"))  # folds the two updates, which are still older than c
+    warehouse.update("incidents", table(spark, "incidents"))
+    warehouse.update("incidents", table(spark, "incidents", incident("a", "triaged"), incident("a", "uncovered")))
     assert by_key(warehouse["incidents"], "incident_id", "status", "narrative") == expected
 
 
-def test_many_updates_neither_rewrite_a_source_table_nor_hide_what_lands_in_it(spark, tmp_path, monkeypatch):
+def test_many_updates_neither_change_a_source_table_nor_hide_what_lands_in_it(spark, tmp_path):
     def land(*keys):
         rows = table(spark, "incidents", *({"incident_id": key, "status": "new"} for key in keys))
         rows.write.mode("append").parquet(f"{tmp_path}/source/incidents.parquet")
 
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 2)
     warehouse = Warehouse(spark, f"{tmp_path}/root", f"{tmp_path}/source")
     land("a", "b")
     for number, key in enumerate("abbbb"):
@@ -96,6 +96,7 @@ def test_many_updates_neither_rewrite_a_source_table_nor_hide_what_lands_in_it(s
     warehouse.append("incidents", table(spark, "incidents", {"incident_id": "d", "status": "new"}))
     land("c")
     assert by_key(warehouse["incidents"], "incident_id", "status") == {"a": "0", "b": "4", "c": "new", "d": "new"}
+    assert bag(Warehouse.reading(spark, warehouse.source)["incidents"].select("status")) == {("new",): 3}
 
 
 def test_changes_to_source_tables_stay_in_the_working_copy(spark, stocked, tiny_tables):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import listed
-from watchfloor.governance.policy import Caller
+from watchfloor.governance.policy import Identity
 
 REDACTED = "***REDACTED***"
 
@@ -37,8 +37,8 @@ MASKS = {
 }
 
 
-def masked(rows: DataFrame, table: str, caller: Caller) -> DataFrame:
+def masked(rows: DataFrame, table: str, caller: Identity) -> DataFrame:
     """The rows of ``table`` as ``caller`` may see them."""
-    if caller.privileged or table not in MASKS:
+    if table not in MASKS or caller.privileged:
         return rows
     return rows.withColumns({column: F.expr(hidden) for column, hidden in MASKS[table].items()})

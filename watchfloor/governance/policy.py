@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
+
+
+class Identity(Protocol):
+    """On whose behalf tables are read and whose name jobs record."""
+
+    @property
+    def name(self) -> str: ...
+
+    @property
+    def privileged(self) -> bool: ...
 
 
 @dataclass(frozen=True)
 class Caller:
-    """On whose behalf tables are read and whose name jobs record."""
+    """An identity whose privilege is fixed. People get theirs from :func:`~.memberships.signed_in`."""
 
     name: str
     privileged: bool = False
@@ -23,7 +34,7 @@ GUEST = Caller("guest")
 class Policy:
     """Members of ``privileged_group`` and the comma-separated ``extra_users`` see through the masks.
 
-    ``memberships`` maps each user to their groups.
+    ``memberships`` maps the initial members to their groups. Once a warehouse has stored memberships, only those count.
     """
 
     privileged_group: str
@@ -44,4 +55,5 @@ class Policy:
         return sorted(members.union(self.extras()) - {""})
 
     def caller(self, name: str) -> Caller:
+        """The user as the initial members have it, for a folder of tables that has no warehouse."""
         return Caller(name, name in self.privileged_users())

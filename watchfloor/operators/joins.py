@@ -12,6 +12,9 @@ from watchfloor.operators.reduce import first_per_key
 # ``narrow`` broadcasts at most this many numbers, however many keys there are.
 NARROWING_SLOTS = 2**20
 
+# ``near`` writes up to this many keys into a filter.
+FILTERED_KEYS = 200
+
 
 @dataclass(frozen=True)
 class FewKeys:
@@ -88,6 +91,16 @@ def narrow(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(slots), F.expr(f"{key_slot(*on)} = _slot"), "left_semi")
 
 
+def near(keys: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """:func:`narrow` to stored ``keys``. A few become a filter instead, by which a Parquet scan skips row groups."""
+    few = keys.select(*on).take(FILTERED_KEYS + 1)
+    if len(few) > FILTERED_KEYS:
+        return lambda rows: narrow(rows, keys, on)
+    values = {name: [row[name] for row in few] for name, kind in keys.dtypes if name in on and kind == "string"}
+    filters = [f"({_among(name, own)} OR {name} IS NULL AND {None in own})" for name, own in values.items()]
+    return lambda rows: rows.where(" AND ".join(filters) or "true")
+
+
 def narrowing(asked: Keys | None, found: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
     """:func:`narrow` to what was ``found`` for few ``asked`` keys. For many, most rows are needed and all stay."""
     return lambda rows, column: narrow(rows, found, [column]) if are_few(asked) else rows

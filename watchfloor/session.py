@@ -117,14 +117,23 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
-    """Offer a :func:`stage` whose tables lie in one new folder, and remove that folder at the end of the block."""
-    folder, numbers = scratch_folder(spark, "scratch"), itertools.count()
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """Offer a new folder inside the shared one, and remove it at the end of the block."""
+    folder = scratch_folder(spark, "scratch")
+    own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    system = own.getFileSystem(spark._jsc.hadoopConfiguration())
     try:
-        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
+        yield folder
     finally:
-        own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+        system.delete(own, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Offer a :func:`stage` whose tables last until the end of the block."""
+    numbers = itertools.count()
+    with scratch_space(spark) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

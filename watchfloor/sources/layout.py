@@ -1,81 +1,161 @@
-"""Which folders make up a table, and the SQL that reads them as one."""
+"""How a table's Parquet files are written so that readers can skip most of them, and which files are in force.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+* A table that is a work queue is partitioned into its open rows and the rest. Whoever takes work off it never opens a
+  file of the history.
+* Files are sorted by the column that single rows are looked up by, and have a Bloom filter for each such column. A
+  lookup skips the row groups that lack its key, and all but a page or so of one that has it. The sort is within tasks,
+  so a write shuffles nothing.
+* A change rewrites the files that hold its keys into a new version, which names the ones that it takes the place of.
+  Reading is then a plain scan, and every filter reaches it.
+"""
 
+from __future__ import annotations
+
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from watchfloor.functions.sql import constant_table, listed
+from watchfloor.operators.joins import lookup_null_safe, near, restrict
 from watchfloor.sources.schemas import Table
-from watchfloor.sources.versions import REPLACE, Version
+from watchfloor.sources.versions import REPLACE, Location, Version
 
-APPEND, UPSERT, UPDATE = "append", "upsert", "update"
+APPEND, REWRITE = "append", "rewrite"
 
-# A fold holds the net effect of earlier changes of its kind. Its batch name is the number of the first of them.
-FOLDS = {UPSERT: "upserts", UPDATE: "updates"}
+# Parquet's largest Bloom filter, one megabyte, is wrong about once in a thousand lookups at this many keys.
+ROW_GROUP_ROWS = 500_000
 
-# The number of the version folder that a row was read from.
-FOLDER_NUMBER = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
+# The partition column of a table with ``open_when``.
+_OPEN = "is_open"
 
-# Gives a SQL relation with a table's columns in some folders, and a given expression as ``_version``.
-Scan = Callable[[Table, Sequence[str], str], str]
+# In a rewrite's folder: the earlier folders that still count, and the files in them and in the source that do not.
+_SUCCESSION = "_succession.json"
 
+_SOURCE_FILE = "_metadata.file_name"
 
-@dataclass(frozen=True)
-class Change:
-    """A folder of upserts or updates, whose rows have been through ``level`` folds."""
 
-    number: int
-    level: int
-    path: str
+def write_files(rows: DataFrame, table: Table, path: str) -> None:
+    """Write ``rows`` with the table's types, partitions, order and Bloom filters."""
+    typed, partitions = rows.selectExpr(*table.casts(table.schema.names)), []
+    if table.open_when:
+        typed, partitions = typed.selectExpr("*", f"({table.open_when}) IS TRUE AS {_OPEN}"), [_OPEN]
+    options = {f"parquet.bloom.filter.enabled#{column}": True for column in table.lookups}
+    if table.lookups:
+        typed = typed.sortWithinPartitions(*partitions, table.lookups[0])
+        options |= {"parquet.bloom.filter.adaptive.enabled": True, "parquet.block.row.count.limit": ROW_GROUP_ROWS}
+    typed.write.options(**options).parquet(path, mode="append", partitionBy=partitions or None)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Layout:
-    """The folders in force: a ``base``, the rows ``appended`` to it, and ``changes`` by kind, oldest first."""
+    """A table at one moment: the files of its ``source`` and its version ``folders``, less the ``rewritten`` ones.
+
+    A file of the source goes by its name, and one of a version by its path from that version's name on.
+    """
 
-    base: list[str] = field(default_factory=list)
-    appended: list[str] = field(default_factory=list)
-    changes: dict[str, list[Change]] = field(default_factory=lambda: {UPSERT: [], UPDATE: []})
+    spark: SparkSession
+    table: Table
+    source: str | None
+    folders: Sequence[str]
+    rewritten: Collection[str]
 
     @classmethod
-    def of(cls, versions: Sequence[Version]) -> "Layout":
-        layout, folded_kinds = cls(), {fold: kind for kind, fold in FOLDS.items()}
-        for version in versions:
-            if version.kind in (REPLACE, APPEND):
-                (layout.base if version.kind == REPLACE else layout.appended).append(version.path)
-                continue
-            changes, level = layout.changes[folded_kinds.get(version.kind, version.kind)], 0
-            while version.kind in folded_kinds and changes and changes[-1].number >= int(version.batch or 0):
-                level = changes.pop().level + 1
-            changes.append(Change(version.number, level, version.path))
-        return layout
+    def of(cls, spark: SparkSession, table: Table, source: str | None, versions: Sequence[Version]) -> Layout:
+        if unknown := [version.path for version in versions if version.kind not in (REPLACE, APPEND, REWRITE)]:
+            raise ValueError(f"{unknown[0]} has another format; compact the table with the release that wrote it")
+        replaced, rewritten = any(version.kind == REPLACE for version in versions), []
+        if rewrites := [version for version in versions if version.kind == REWRITE]:
+            succession = json.loads(Location(spark, f"{rewrites[-1].path}/{_SUCCESSION}").read())
+            kept, rewritten = set(succession["kept"]), succession["rewritten"]
+            versions = [own for own in versions if own.number >= rewrites[-1].number or _name(own.path) in kept]
+        return cls(spark, table, None if replaced else source, [version.path for version in versions], rewritten)
+
+    def rows(self, open_only: bool = False) -> DataFrame:
+        return self._scan(open_only, with_files=False)
+
+    def rows_in(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some files. Spark drops the other files from its listing, and opens none of them."""
+        return restrict(self._scan(), "_file", files).drop("_file")
+
+    def files_holding(self, changes: DataFrame) -> list[str]:
+        """The files that hold the keys of ``changes``. The history is searched only if some key is not an open row."""
+        key = self.table.key
+        keys, nearby = changes.select(*key), near(changes, key)
+        for open_only in (True, False) if self.table.open_when else (False,):
+            found = lookup_null_safe(keys, nearby(self._scan(open_only)).select(*key, "_file"), key)
+            files = {row[0] for row in found.select("_file").distinct().collect()}  # no more than Spark has listed
+            if None not in files:
+                break
+        return sorted(files - {None})
+
+    def hand_over(self, files: Collection[str], successor: str) -> None:
+        """Record in the folder ``successor`` that it takes the place of ``files``. Emptied folders are forgotten."""
+        gone, touched = {*self.rewritten, *files}, {file.partition("/")[0] for file in files}
+        folders = {_name(path): path for path in self.folders}
+        emptied = {name for name in touched & folders.keys() if gone.issuperset(self._files_of(folders[name]))}
+        succession = {
+            "kept": [name for name in folders if name not in emptied],
+            "rewritten": sorted(file for file in gone if file.partition("/")[0] not in emptied),
+        }
+        Location(self.spark, f"{successor}/{_SUCCESSION}").write(json.dumps(succession))
+
+    def statement(self) -> str:
+        """:meth:`rows` as SQL for a view. It names folders, which Spark lists anew in every query."""
+        parts = []
+        if self.source:
+            present = self.spark.read.parquet(self.source).columns
+            parts.append((present, Location(self.spark, self.source).absolute(), _SOURCE_FILE))
+        if self.folders:
+            home = Location(self.spark, self.folders[0]).absolute().rpartition("/")[0]
+            pattern = f"{home}/{{{','.join(map(_name, self.folders))}}}" + f"/{_OPEN}=*" * bool(self.table.open_when)
+            if Location(self.spark, pattern).matches_any():
+                parts.append((self.table.schema.names, pattern, self._own_file))
+        selects = (
+            f"""SELECT {", ".join(self.table.casts(present))} FROM parquet.`{path.replace("`", "``")}`
+                WHERE {self._in_force(file) or "true"}"""
+            for present, path, file in parts
+        )
+        return " UNION ALL ".join(selects) or f"SELECT {', '.join(self.table.casts(()))} LIMIT 0"
 
     @property
-    def has_changes(self) -> bool:
-        return any(self.changes.values())
-
-    def statement(self, table: Table, scan: Scan) -> str:
-        """The query for the table's current rows. It serves both DataFrames and the views in a catalog."""
-        parts = [scan(table, self.base, "0")] if self.base or not self.appended else []
-        parts += [scan(table, self.appended, FOLDER_NUMBER)] if self.appended else []
-        stored = f"({' UNION ALL '.join(f'SELECT * FROM {part}' for part in parts)}) stored"
-        columns = {name: f"`{name}`" for name in table.schema.names}
-        if self.changes[UPDATE]:
-            for name in table.mutable:
-                columns[name] = f"if(newer._version > stored._version, newer.{name}, stored.{name}) AS {name}"
-            newer = newest_rows(table.changes, self.changes[UPDATE], scan)
-            stored += f" LEFT JOIN ({newer}) newer USING ({', '.join(table.key)})"
-        select = f"SELECT {', '.join(columns.values())} FROM"
-        if self.changes[UPSERT]:
-            newer = newest_rows(table, self.changes[UPSERT], scan)
-            same_key = " AND ".join(f"stored.{name} <=> newer.{name}" for name in table.key)
-            return f"{select} {stored} LEFT ANTI JOIN ({newer}) newer ON {same_key} UNION ALL {select} ({newer})"
-        return f"{select} {stored}"
-
-
-def newest_rows(table: Table, changes: Sequence[Change], scan: Scan) -> str:
-    """The query for each key's row in the newest of ``changes`` that has it, with that folder's ``_version``."""
-    key = ", ".join(table.key)
-    others = ", ".join(column for column in table.schema.names if column not in table.key)
-    version = f"coalesce(made_in, {FOLDER_NUMBER})" if "made_in" in table.schema.names else FOLDER_NUMBER
-    return f"""SELECT {key}, newest.*
-               FROM (SELECT {key}, max_by(struct({others}, _version), _version) AS newest
-                     FROM {scan(table, [change.path for change in changes], version)} GROUP BY {key})"""
+    def _own_file(self) -> str:
+        return f"substring_index(_metadata.file_path, '/', {-3 if self.table.open_when else -2})"
+
+    def _in_force(self, file: str) -> str | None:
+        gone = [name for name in self.rewritten if ("/" in name) == (file == self._own_file)]
+        return f"{file} NOT IN ({listed(gone)})" if gone else None
+
+    def _scan(self, open_only: bool = False, with_files: bool = True) -> DataFrame:
+        def part(rows: DataFrame, file: str, is_open: str | None) -> DataFrame:
+            for condition in filter(None, (self._in_force(file), open_only and is_open)):
+                rows = rows.where(condition)
+            return rows.selectExpr("*", f"{file} AS _file") if with_files else rows
+
+        columns, parts = self.table.columns, []
+        if self.source:
+            parts.append(part(self.spark.read.schema(columns).parquet(self.source), _SOURCE_FILE, self.table.open_when))
+        if self.folders and self.table.open_when:
+            # Each version is a root of partitions, and Spark accepts several roots only with this option.
+            reader = self.spark.read.schema(f"{columns}, {_OPEN} boolean").option("ignoreInvalidPartitionPaths", True)
+            parts.append(part(reader.parquet(*self.folders), self._own_file, _OPEN).drop(_OPEN))
+        elif self.folders:
+            parts.append(part(self.spark.read.schema(columns).parquet(*self.folders), self._own_file, None))
+        if not parts:
+            return constant_table(self.spark, [], columns + ", _file string" * with_files)
+        return reduce(DataFrame.union, parts)
+
+    def _files_of(self, folder: str) -> list[str]:
+        partitions = (f"/{_OPEN}=true", f"/{_OPEN}=false") if self.table.open_when else ("",)
+        return [
+            f"{_name(folder)}{partition}/{name}"
+            for partition in partitions
+            for name in Location(self.spark, folder + partition).children()
+            if name.endswith(".parquet")
+        ]
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -23,13 +23,17 @@ class Tables(Protocol):
 class Table:
     """``key`` identifies a row for upserts and updates, and ``mutable`` lists what an update may change.
 
-    A ``derived`` table is filled by the library's own jobs and reads as empty until then.
+    A ``derived`` table is filled by the library's own jobs and reads as empty until then. Files are sorted by the first
+    of the ``lookups`` and have Bloom filters for all of them. The rows that meet ``open_when`` still await work, and
+    are a partition of their own.
     """
 
     columns: str
     key: tuple[str, ...] = ()
     mutable: tuple[str, ...] = ()
     derived: bool = False
+    lookups: tuple[str, ...] = ()
+    open_when: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -42,12 +46,9 @@ class Table:
 
     @cached_property
     def changes(self) -> Table:
-        """What an update of this table consists of: the key and the mutable columns.
-
-        Once updates are folded together, ``made_in`` keeps the number of the version that each came from.
-        """
+        """What an update of this table consists of: the key and the mutable columns."""
         fields = (f"{name} {self.schema[name].dataType.simpleString()}" for name in (*self.key, *self.mutable))
-        return Table(", ".join([*fields, "made_in int"]), self.key)
+        return Table(", ".join(fields), self.key)
 
 
 ACTOR_FIELDS = (
@@ -83,18 +84,22 @@ TABLES = {
     "feed_records": Table("record_id bigint, pulled_at timestamp, kind string, body string"),
     "threat_actors": Table(f"actor_id string, {ACTOR_FIELDS}"),
     "campaigns": Table(f"{CAMPAIGN_FIELDS}, actor struct<{ACTOR_FIELDS}>"),
-    "indicators": Table(_INDICATOR_FIELDS),
-    "indicator_intel": Table(f"indicator_id string, indicator_value string, {_VERDICT_FIELDS}"),
+    "indicators": Table(_INDICATOR_FIELDS, lookups=("indicator_value", "indicator_id")),
+    "indicator_intel": Table(
+        f"indicator_id string, indicator_value string, {_VERDICT_FIELDS}",
+        lookups=("indicator_value", "payload_md5", "payload_sha256"),
+    ),
     "staged_feed_indicators": Table(f"{_INDICATOR_FIELDS}, {_VERDICT_FIELDS}", derived=True),
     "quarantined_feed_records": Table(
         "record_id bigint, pulled_at timestamp, kind string, reason string, body string", derived=True
     ),
-    "url_statuses": Table("url string, url_status string", key=("url",), derived=True),
+    "url_statuses": Table("url string, url_status string", key=("url",), derived=True, lookups=("url",)),
     "feed_register": Table(
         "indicator_type string, indicator string, sightings bigint, first_record_id bigint, "
         "first_pulled_at timestamp, last_pulled_at timestamp",
         key=("indicator_type", "indicator"),
         derived=True,
+        lookups=("indicator",),
     ),
     "enrichment_results": Table(
         "enrichment_id string, indicator_id string, indicator_value string, query_status string, threat string, "
@@ -102,39 +107,47 @@ TABLES = {
         "source string",
         key=("indicator_value",),
         derived=True,
+        lookups=("indicator_value",),
     ),
     # Account risk
     "accounts": Table(
         "account_id string, customer_name string, email string, segment string, plan_tier string, "
-        "region string, country string, signup_date date, status string"
+        "region string, country string, signup_date date, status string",
+        lookups=("account_id",),
     ),
     "risk_signals": Table(
         "signal_id string, account_id string, signal_type string, signal_value double, weight double, "
-        "observed_at timestamp"
+        "observed_at timestamp",
+        lookups=("account_id",),
     ),
     "account_risk_scores": Table(
         "score_id string, account_id string, score_date date, risk_score int, risk_band string, "
-        "model_version string, top_signal string"
+        "model_version string, top_signal string",
+        lookups=("account_id",),
     ),
     "account_actions": Table(
         "action_id string, account_id string, action_type string, reason_summary string, taken_by string, "
-        "taken_at timestamp, related_investigation_id string"
+        "taken_at timestamp, related_investigation_id string",
+        lookups=("account_id",),
     ),
     "current_risk": Table(
         "account_id string, score_id string, score_date date, risk_score int, risk_band string, top_signal string",
         key=("account_id",),
         derived=True,
+        lookups=("account_id",),
     ),
     "exposures": Table(
         "indicator_value string, account_id string, family string, hits bigint, first_seen timestamp, "
         "last_seen timestamp",
         key=("indicator_value", "account_id"),
         derived=True,
+        lookups=("indicator_value",),
     ),
     "signal_bursts": Table(
         "account_id string, window_start timestamp, signals bigint, signal_types bigint, max_value double",
         key=("account_id", "window_start"),
         derived=True,
+        lookups=("account_id",),
     ),
     # Cases and the runbook
     "investigations": Table(
@@ -163,6 +176,8 @@ TABLES = {
         "indicator_type string, account_id string, status string, scenario_label string",
         key=("incident_id",),
         mutable=("status",),
+        lookups=("incident_id", "indicator_value"),
+        open_when="status = 'new'",
     ),
     "match_audit": Table(
         "run_id string, decided_at timestamp, incident_id string, created_at timestamp, narrative string, "
@@ -179,11 +194,22 @@ TABLES = {
         f"evidence_calls {EVIDENCE_CALLS}",
         derived=True,
     ),
-    "triage_recommendations": Table(_RECOMMENDATION_FIELDS, derived=True),
+    "triage_recommendations": Table(_RECOMMENDATION_FIELDS, derived=True, lookups=("incident_id",)),
     "redacted_recommendations": Table(
         f"{_RECOMMENDATION_FIELDS}, readable boolean, texts_masked int, scores_masked int", derived=True
     ),
     "predicted_scenarios": Table("incident_id string, predicted_scenario string, confidence double", derived=True),
+    # Language models
+    "model_replies": Table(
+        "prompt_id string, model string, attempts int, reply string, error string, run int, asked_at timestamp",
+        key=("prompt_id",),
+        derived=True,
+        lookups=("prompt_id",),
+        open_when="reply IS NULL",
+    ),
+    "model_runs": Table(
+        "run int, model string, answered bigint, reused bigint, unanswered bigint, asked_at timestamp", derived=True
+    ),
     # People
     "memberships": Table("`user` string, `group` string", derived=True),
     "conversations": Table("conv_id bigint, turn bigint, role string, text string"),

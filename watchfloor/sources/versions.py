@@ -7,6 +7,7 @@ One job at a time may write to a folder.
 
 import re
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether anything exists that fits the path as a glob."""
+        return bool(self._system.globStatus(self._path))
+
     def absolute(self) -> str:
         return self._system.makeQualified(self._path).toString()
 
@@ -51,6 +56,15 @@ class Location:
     def touch(self) -> None:
         self._system.createNewFile(self._path)
 
+    def write(self, text: str) -> None:
+        """Create a small text file."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+
 
 class Versions:
     """The versions under one folder."""

@@ -1,10 +1,10 @@
-"""Named Parquet tables, read through their masks and changed without rewriting them."""
+"""Named Parquet tables, read through their masks and changed all at once or not at all."""
 
 from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from watchfloor.functions.sql import constant_table
 from watchfloor.governance.classification import create_tagged_view
 from watchfloor.governance.masks import masked
-from watchfloor.governance.policy import GUEST, SERVICE, Caller
-from watchfloor.operators.joins import narrow
+from watchfloor.governance.policy import GUEST, SERVICE, Identity
+from watchfloor.operators.joins import lookup, lookup_null_safe, near
+from watchfloor.operators.reduce import last_per_key
 from watchfloor.session import scratch_folder
-from watchfloor.sources.layout import APPEND, FOLDS, UPDATE, UPSERT, Layout, Scan, newest_rows
+from watchfloor.sources.layout import APPEND, REWRITE, Layout, write_files
 from watchfloor.sources.schemas import TABLES, Table
 from watchfloor.sources.versions import REPLACE, Location, Version, Versions
 
-# So many upserts or updates are folded into one, and so many folds again. A fold rewrites only the rows of those
-# changes, so a row is rewritten a logarithmic number of times, and readers merge a logarithmic number of folders.
-MAX_PENDING_CHANGES = 16
+# In a rewrite's folder, the changes as they were given. Scans of the table pass over names that start this way.
+_CHANGES = "_changes/rows"
 
 
 def new_batch_name() -> str:
@@ -36,25 +36,25 @@ class Warehouse:
 
     ``root`` receives everything that jobs write. ``source`` is an optional folder of ``<table>.parquet``
     inputs, which is only ever read: changes to those tables are kept under ``root`` as well. Files that are
-    added to a source table later show through, until the table is replaced or compacted.
+    added to a source table later, under new names, show through, until the table is replaced or compacted.
     """
 
     spark: SparkSession
     root: str | None = None
     source: str | None = None
-    caller: Caller = GUEST
+    caller: Identity = GUEST
 
     @classmethod
-    def reading(cls, spark: SparkSession, source: str, caller: Caller = SERVICE) -> Warehouse:
+    def reading(cls, spark: SparkSession, source: str, caller: Identity = SERVICE) -> Warehouse:
         """A read-only view of a folder of tables."""
         return cls(spark, None, source, caller)
 
     @classmethod
-    def trial(cls, spark: SparkSession, source: str | None = None, caller: Caller = SERVICE) -> Warehouse:
+    def trial(cls, spark: SparkSession, source: str | None = None, caller: Identity = SERVICE) -> Warehouse:
         """A private working copy of a folder of tables, kept in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"), source, caller)
 
-    def as_caller(self, caller: Caller) -> Warehouse:
+    def as_caller(self, caller: Identity) -> Warehouse:
         return dataclasses.replace(self, caller=caller)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -64,9 +64,13 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return bool(self.versions(name)) or self._in_source(name)
 
+    def open_rows(self, name: str) -> DataFrame:
+        """The rows that still await work, such as new incidents. Files of other rows are pruned by their partition."""
+        return masked(self._stored(name, open_only=True), name, self.caller)
+
     def around(self, name: str, rows: DataFrame) -> DataFrame:
         """The table's rows for the keys in ``rows``, and a few others. The rest never enters a shuffle."""
-        return masked(self._stored(name, rows), name, self.caller)
+        return near(rows, TABLES[name].key)(self[name])
 
     def replace(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table.
@@ -78,27 +82,34 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` to the table."""
-        if TABLES[name].key and self._layout(name).changes[UPSERT]:
-            self.compact(name)  # upserts are applied on reading, and older ones must not replace the new rows
         return self._write(name, rows, APPEND, batch)
 
     def upsert(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows``, one per key, in place of any stored rows with their keys."""
-        if not TABLES[name].key or TABLES[name].mutable:
+        """Add ``rows`` in place of any stored rows with their keys. Only the files that hold those are rewritten."""
+        table = TABLES[name]
+        if not table.key or table.mutable:
             raise ValueError(f"{name} does not take upserts")
-        self._fold(name, UPSERT, TABLES[name])
-        return self._write(name, rows, UPSERT, batch)
+
+        def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            return lookup_null_safe(stored, changed.select(*table.key), table.key, "left_anti").unionByName(changed)
+
+        return self._rewrite(name, table, rows, merge, batch)
 
     def update(self, name: str, changes: DataFrame, batch: str | None = None) -> DataFrame:
         """Set the table's mutable columns for the keys in ``changes``; unknown keys add nothing.
 
-        Only the key and those columns are ever written, so the cost follows the changes and not the table.
+        Only the files that hold those keys are rewritten, so the cost follows the changes and not the table.
         """
         table = TABLES[name]
         if not table.mutable:
             raise ValueError(f"{name} has no mutable columns")
-        self._fold(name, UPDATE, table.changes)
-        return self._write(name, changes.withColumn("made_in", F.lit(None)), UPDATE, batch).drop("made_in")
+
+        def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            newer = changed.selectExpr(*table.key, f"struct({', '.join(table.mutable)}) AS _new")
+            values = {column: F.expr(f"if(_new IS NULL, {column}, _new.{column})") for column in table.mutable}
+            return lookup(stored, newer, table.key).withColumns(values)
+
+        return self._rewrite(name, table.changes, changes, merge, batch)
 
     def clear(self, name: str) -> None:
         """Leave the table empty, with its schema."""
@@ -109,7 +120,7 @@ class Warehouse:
             self.clear(name)
 
     def compact(self, name: str) -> str:
-        """Fold pending changes into the table, and return the one folder that then holds all of it."""
+        """Merge the many small files that batches leave, and return the one folder that then holds the table."""
         versions = self.versions(name)
         if not versions and self._in_source(name):
             return self._source_path(name)
@@ -141,63 +152,47 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     def _write(self, name: str, rows: DataFrame, kind: str, batch: str | None) -> DataFrame:
-        table = TABLES[name].changes if kind in (UPDATE, FOLDS[UPDATE]) else TABLES[name]
-        typed = rows.selectExpr(*table.casts(table.schema.names))
-        path = Versions(self.spark, self.folder(name)).publish(typed.write.parquet, kind, batch)
+        path = self._add_version(name, partial(write_files, rows, TABLES[name]), kind, batch)
+        return masked(Layout(self.spark, TABLES[name], None, [path], []).rows(), name, self.caller)
+
+    def _rewrite(
+        self, name: str, shape: Table, changes: DataFrame, merge: Callable[..., DataFrame], batch: str | None
+    ) -> DataFrame:
+        """Compute ``changes`` once and ``merge`` them into the files they touch. A key's greatest change counts."""
+
+        def as_stored(path: str) -> DataFrame:
+            return self.spark.read.schema(shape.columns).parquet(f"{path}/{_CHANGES}")
+
+        def write(path: str) -> None:
+            changes.selectExpr(*shape.casts(shape.schema.names)).write.parquet(f"{path}/{_CHANGES}")
+            layout, stored = self._layout(name), as_stored(path)
+            files = layout.files_holding(stored)
+            once = last_per_key(stored, shape.key, [column for column in stored.columns if column not in shape.key])
+            write_files(merge(layout.rows_in(files), once), TABLES[name], path)
+            layout.hand_over(files, path)
+
+        return masked(as_stored(self._add_version(name, write, REWRITE, batch)), name, self.caller)
+
+    def _add_version(self, name: str, write: Callable[[str], None], kind: str, batch: str | None) -> str:
+        path = Versions(self.spark, self.folder(name)).publish(write, kind, batch)
         for published in Location(self.spark, self.folder(f"views/{name}")).children():
             view = "`{}`.{}".format(*published.split("."))
             if self.spark.catalog.tableExists(view):  # a catalog that is held in memory ends with its process
                 self._define_view(name, view)
-        return masked(self._read(table, [path]), name, self.caller)
-
-    def _fold(self, name: str, kind: str, table: Table) -> None:
-        latest = self._layout(name).changes[kind][-MAX_PENDING_CHANGES:]
-        if len(latest) == MAX_PENDING_CHANGES and latest[0].level == latest[-1].level:
-            newest = self._query(partial(newest_rows, table, latest)).withColumn("made_in", F.col("_version"))
-            self._write(name, newest, FOLDS[kind], str(latest[0].number))
-            self._fold(name, kind, table)
+        return path
 
     def _layout(self, name: str) -> Layout:
-        layout = Layout.of(self.versions(name))
-        if not layout.base and self._in_source(name):
-            layout.base.append(self._source_path(name))
-        return layout
-
-    def _stored(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        table, layout = TABLES[name], self._layout(name)
-        if not (table.derived or layout.base or layout.appended or layout.has_changes):
-            raise FileNotFoundError(f"table {name} is neither in the source ({self.source}) nor under {self.root}")
-        if keys is None and not layout.has_changes:
-            return self._read(table, layout.base + layout.appended)
-        return self._query(partial(layout.statement, table), keys)
-
-    def _query(self, statement: Callable[[Scan], str], keys: DataFrame | None = None) -> DataFrame:
-        scans = {}
+        source = self._source_path(name) if self._in_source(name) else None
+        return Layout.of(self.spark, TABLES[name], source, self.versions(name))
 
-        def scan(table: Table, paths: Sequence[str], version: str) -> str:
-            rows, label = self._read(table, paths).selectExpr("*", f"{version} AS _version"), f"scan{len(scans)}"
-            scans[label] = rows if keys is None else narrow(rows, keys, table.key)
-            return f"{{{label}}}"
-
-        query = statement(scan)
-        return self.spark.sql(query, **scans)
+    def _stored(self, name: str, open_only: bool = False) -> DataFrame:
+        layout = self._layout(name)
+        if not (TABLES[name].derived or layout.source or layout.folders):
+            raise FileNotFoundError(f"table {name} is neither in the source ({self.source}) nor under {self.root}")
+        return layout.rows(open_only)
 
     def _define_view(self, name: str, view: str) -> None:
-        create_tagged_view(self.spark, view, name, self._layout(name).statement(TABLES[name], self._scan_by_path))
-
-    def _scan_by_path(self, table: Table, paths: Sequence[str], version: str) -> str:
-        """A scan that names its folders, which Spark therefore lists anew in every query."""
-        if not paths:
-            return f"(SELECT {', '.join(table.casts(()))}, {version} AS _version LIMIT 0)"
-        parent = Location(self.spark, paths[0]).absolute().rpartition("/")[0]
-        folders = f"{parent}/{{{','.join(path.rpartition('/')[2] for path in paths)}}}"
-        casts = table.casts(self.spark.read.parquet(paths[0]).columns)
-        return f"(SELECT {', '.join(casts)}, {version} AS _version FROM parquet.`{folders.replace('`', '``')}`)"
-
-    def _read(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return constant_table(self.spark, [], table.columns)
-        return self.spark.read.schema(table.columns).parquet(*paths)
+        create_tagged_view(self.spark, view, name, self._layout(name).statement())
 
     def _source_path(self, name: str) -> str:
         return f"{self.source}/{name}.parquet"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from watchfloor.operators.joins import lookup
-from watchfloor.session import side_by_side
+from watchfloor.session import scratch_tables, side_by_side
 from watchfloor.sources.files import read_csv
 from watchfloor.sources.schemas import CAMPAIGN_FIELDS, TABLES
 from watchfloor.sources.versions import Location
@@ -34,19 +34,20 @@ SOURCE_TIERS = {
 def load_table(warehouse: Warehouse, name: str, folder: str, single_line: Collection[str] = ()) -> int:
     """Replace a table by ``<folder>/<name>.csv``, a file or a folder of files, and return its row count.
 
-    Cells that do not fit their column's type become null, so no row is lost to one bad cell. ``single_line`` names
-    the tables whose values hold no line breaks. Their files are split among tasks; other files are one task each.
+    Cells that do not fit their column's type become null, so no row is lost to one bad cell. Large files are split
+    among tasks. ``single_line`` names the tables whose values hold no line breaks, which spares them the search for the
+    borders of their records.
     """
+    loaded = Observation()
+    with scratch_tables(warehouse.spark) as keep:
 
-    def export(table: str, columns: str) -> DataFrame:
-        return read_csv(warehouse.spark, f"{folder}/{table}.csv", columns, multi_line=table not in single_line)
+        def export(table: str, columns: str) -> DataFrame:
+            return read_csv(warehouse.spark, f"{folder}/{table}.csv", columns, table not in single_line, keep)
 
-    if name == "campaigns":
-        rows = _with_actors(export(name, CAMPAIGN_FIELDS), export("threat_actors", TABLES["threat_actors"].columns))
-    else:
-        rows = export(name, TABLES[name].columns)
-    loaded = Observation()
-    warehouse.replace(name, rows.observe(loaded, F.expr("count(*) AS rows")))
+        rows = export(name, CAMPAIGN_FIELDS if name == "campaigns" else TABLES[name].columns)
+        if name == "campaigns":
+            rows = _with_actors(rows, export("threat_actors", TABLES["threat_actors"].columns))
+        warehouse.replace(name, rows.observe(loaded, F.expr("count(*) AS rows")))
     log.info("loaded %d rows into %s", loaded.get["rows"], name)
     return loaded.get["rows"]
 

@@ -2,14 +2,15 @@ import os
 
 import pytest
 
-from tests.support import Stopped, bag, by_key, settings, stopping_at, table
-from watchfloor import GUEST, SERVICE, Policy, Warehouse
+from tests.support import Stopped, bag, by_key, settings, shuffled_rows, stopping_at, table
+from watchfloor import GUEST, SERVICE, Policy, Warehouse, signed_in
 from watchfloor.foundation.catalog import PublishedTables, inventory, publish_catalog, tenant_session
 from watchfloor.foundation.job import build_foundation
 from watchfloor.foundation.load import SOURCE_TIERS, load_table
 from watchfloor.foundation.tenants import Tenant
 from watchfloor.governance.masks import REDACTED
-from watchfloor.governance.memberships import acting_as, caller_now, change_memberships
+from watchfloor.governance.memberships import acting_as, caller_now, change_memberships, privileged_now
+from watchfloor.runbook.review import approve_all
 from watchfloor.sources.files import write_csv
 from watchfloor.tools.sql_functions import TOOL_TABLES
 from watchfloor.triage.job import run_triage
@@ -80,7 +81,28 @@ def test_the_very_next_query_follows_the_stored_memberships(spark, built):
         change_memberships(built.as_caller(GUEST), joining=[("guest", "soc")])
 
 
-def test_sql_sees_triage_and_landed_files_without_a_rewrite_or_a_second_publication(spark, tiny_tables, tmp_path):
+def test_a_revocation_holds_on_every_path_also_after_publishing_again(spark, stocked):
+    policy, tenant = Policy("soc", memberships={"ana": ["soc"]}), Tenant("revoked")
+    publish_catalog(stocked, tenant, policy)
+    long_lived = signed_in(stocked, policy, "ana")
+
+    def sees_names():
+        with acting_as(spark, "ana"):
+            readers = (PublishedTables(spark, tenant), long_lived, signed_in(stocked, policy, "ana"))
+            paths = [tables["accounts"].first().customer_name != REDACTED for tables in readers]
+        return {*paths, not privileged_now(stocked, policy).isEmpty()}
+
+    assert sees_names() == {True}
+    change_memberships(stocked, leaving=[("ana", "soc")])
+    assert sees_names() == {False}
+    publish_catalog(stocked, tenant, policy)
+    assert sees_names() == {False}
+    with pytest.raises(PermissionError):
+        approve_all(long_lived)
+    assert not stocked.versions("runbook_rules")
+
+
+def test_sql_sees_triage_and_landed_files_without_a_reload_or_a_second_publication(spark, tiny_tables, tmp_path):
     given, source, tenant = Warehouse.reading(spark, tiny_tables), tmp_path / "source", Tenant("live")
     for name in ("runbook_rules", *TOOL_TABLES):
         given[name].write.parquet(f"{source}/{name}.parquet")
@@ -97,16 +119,17 @@ def test_sql_sees_triage_and_landed_files_without_a_rewrite_or_a_second_publicat
     late.write.mode("append").parquet(f"{source}/incidents.parquet")
     assert waiting() == 1
     assert by_key(run_triage(warehouse).outcomes(), "incident_id", "status") == {"late": "uncovered"}
-    assert waiting() == 0 and {version.kind for version in warehouse.versions("incidents")} == {"update"}
+    assert waiting() == 0 and {version.kind for version in warehouse.versions("incidents")} == {"rewrite"}
 
 
 def test_a_file_without_line_breaks_in_values_is_split_among_tasks(spark, warehouse, tmp_path):
     lines = ["signal_id,account_id,signal_type,signal_value,weight,observed_at", *(f"S{n},A,,,," for n in range(900))]
     (tmp_path / "risk_signals.csv").write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        for single_line, n_files in (((), 1), (["risk_signals"], 3)):
-            assert load_table(warehouse, "risk_signals", str(tmp_path), single_line) == 900
-            assert len(warehouse["risk_signals"].inputFiles()) == n_files
+        assert shuffled_rows(spark, lambda: load_table(warehouse, "risk_signals", str(tmp_path), ["risk_signals"])) == 0
+        declared = warehouse["risk_signals"]
+        assert load_table(warehouse, "risk_signals", str(tmp_path)) == 900
+    assert len(declared.inputFiles()) == 3 and bag(declared) == bag(warehouse["risk_signals"])
 
 
 def test_views_tools_and_tags_are_published(spark, built):

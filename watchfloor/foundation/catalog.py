@@ -10,7 +10,7 @@ from watchfloor.foundation.tenants import TIERS, Tenant
 from watchfloor.functions.sql import quoted
 from watchfloor.governance.classification import create_tagged_view
 from watchfloor.governance.masks import MASKS
-from watchfloor.governance.memberships import own_access, store_memberships
+from watchfloor.governance.memberships import own_access, seed_memberships
 from watchfloor.governance.policy import Policy
 from watchfloor.governance.views import SAFE_VIEWS, safe_view
 from watchfloor.session import side_by_side
@@ -40,7 +40,7 @@ def publish_catalog(warehouse: Warehouse, tenant: Tenant, policy: Policy) -> Non
         location = quoted(Location(spark, warehouse.folder(f"namespaces/{tenant.prefix}_{tier}")).absolute())
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {tenant.namespace(tier)} COMMENT '{purpose}' LOCATION {location}")
 
-    store_memberships(warehouse, policy)
+    seed_memberships(warehouse, policy)
     relations = {name: sql_name(tenant, name) for name in _TABLE_TIERS}
     side_by_side(spark, (partial(_publish_table, warehouse, tenant, name) for name in relations))
     access = own_access(policy, relations["memberships"])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,25 @@ from watchfloor.sources.warehouse import Warehouse
 Pairs = Iterable[tuple[str, str]]
 
 
+@dataclass(frozen=True)
+class Member:
+    """A user whose privilege is looked up in a warehouse's memberships each time that a read or a job depends on it."""
+
+    name: str
+    warehouse: Warehouse
+    policy: Policy
+
+    @property
+    def privileged(self) -> bool:
+        return caller_now(self.warehouse, self.policy, self.name).privileged
+
+
+def signed_in(warehouse: Warehouse, policy: Policy, user: str) -> Warehouse:
+    """The warehouse as ``user`` may see it. A later grant or revocation holds from its next read or job on."""
+    seed_memberships(warehouse, policy)
+    return warehouse.as_caller(Member(user, warehouse, policy))
+
+
 def change_memberships(warehouse: Warehouse, joining: Pairs = (), leaving: Pairs = ()) -> None:
     """Add and remove ``(user, group)`` rows in one step. Only a privileged caller may."""
     if not warehouse.caller.privileged:
@@ -20,9 +40,9 @@ def change_memberships(warehouse: Warehouse, joining: Pairs = (), leaving: Pairs
     warehouse.replace("memberships", staying.unionByName(_rows(warehouse.spark, joining)))
 
 
-def store_memberships(warehouse: Warehouse, policy: Policy) -> None:
-    """Make the policy's memberships the stored ones. A policy that lists none leaves them as they are."""
-    if policy.memberships:
+def seed_memberships(warehouse: Warehouse, policy: Policy) -> None:
+    """Store the policy's initial members, unless there is a membership table already, even an empty one."""
+    if policy.memberships and warehouse.root and "memberships" not in warehouse:
         pairs = ((user, group) for user, groups in policy.memberships.items() for group in groups)
         warehouse.replace("memberships", _rows(warehouse.spark, pairs))
 
@@ -35,10 +55,10 @@ def own_access(policy: Policy, memberships: str) -> str:
 
 
 def privileged_now(warehouse: Warehouse, policy: Policy) -> DataFrame:
-    """Each privileged ``user``: by the policy's memberships if it lists any, and else by the stored ones."""
+    """Each privileged ``user``: the extra users and the stored members, or the initial ones until any are stored."""
     stored = warehouse["memberships"].where(f"`group` = {quoted(policy.privileged_group.strip())}").select("user")
-    named = constant_table(warehouse.spark, [{"user": user} for user in policy.privileged_users()], "`user` string")
-    return named if policy.memberships else stored.union(named).distinct()
+    named = policy.extras() if "memberships" in warehouse else policy.privileged_users()
+    return stored.union(constant_table(warehouse.spark, [{"user": user} for user in named], "`user` string")).distinct()
 
 
 def caller_now(warehouse: Warehouse, policy: Policy, user: str) -> Caller:

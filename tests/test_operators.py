@@ -97,16 +97,15 @@ def test_running_equals_a_window(spark):
     assert bag(running(rows, ["k"], [F.desc("t")], {"total": "sum", "low": "min", "high": "max"})) == bag(expected)
 
 
-@pytest.mark.parametrize("inline_tokens", [1000, 2], ids=["inline", "joined"])
-def test_mentions_equal_substring_search(spark, inline_tokens):
+@pytest.mark.parametrize("pass_bytes", [1000, 50], ids=["one pass", "three passes"])
+def test_mentions_equal_substring_search(spark, pass_bytes):
     tokens = ["a", "ab", "abcdefgh", "abcdefghij", "abcdefghxy", "😀\n.", "ab", "", None]
     texts = ["", None, "xab", "abcdefghi", "-" * 3000 + "abcdefghxy", "😀\n. abcdefghij abcdefghij"]
     found = with_mentions(
         frame(spark, "id int, text string", enumerate(texts)),
-        "id",
         "text",
         frame(spark, "token string", [(token,) for token in tokens]),
-        inline_tokens,
+        pass_bytes,
     )
     expected = {n: tuple(sorted({t for t in tokens if t and t in (text or "")})) for n, text in enumerate(texts)}
     assert by_key(found, "id", "mentions") == expected

@@ -1,49 +1,90 @@
-"""Search texts for the tokens of a vocabulary that is itself a table."""
+"""Search texts for all tokens of a vocabulary at once (Aho and Corasick, "Efficient string matching", 1975).
 
-from pyspark.sql import DataFrame
+An automaton over the tokens reads each text once, however many tokens there are and however they overlap. It is sent to
+every executor, so the vocabulary is measured first and taken in as many passes as keep each automaton within a bound.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from watchfloor.session import stage
 
-from watchfloor.functions.sql import computed_once, constant, exprs
-from watchfloor.operators.joins import lookup, narrow
+# The terms of one pass measure about this many bytes. Their automaton takes some forty times as much memory.
+PASS_BYTES = 4 * 2**20
 
-# A vocabulary up to this size travels inside the plan; a larger one is joined.
-INLINE_TOKENS = 1_000
+# An aggregate for the size of a table of terms.
+TERM_BYTES = "coalesce(sum(octet_length(token) + 16), 0)"
+
+
+def with_mentions(rows: DataFrame, text: str, tokens: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
+    """Add ``mentions``: the sorted, distinct values of ``tokens.token`` that the expression ``text`` contains."""
+    terms = tokens.where("token <> ''").select("token").distinct()
+    parts = in_passes(terms, "token", terms.selectExpr(TERM_BYTES).first()[0], pass_bytes)
+    found = search_texts(
+        rows,
+        text,
+        parts,
+        lambda contained: sorted(token for (token,) in contained),
+        "array<string>",
+        lambda earlier, later: F.sort_array(F.concat(earlier, later)),
+    )
+    return found.withColumnRenamed("found", "mentions")
 
-# Tokens are joined to texts by this many leading characters, then compared in full.
-_ANCHOR_LENGTH = 8
 
+def in_passes(terms: DataFrame, together: str, size: int, pass_bytes: int) -> list[DataFrame]:
+    """Deal terms of ``size`` in all into parts of about ``pass_bytes``, keeping equal values of a column together."""
+    n_passes = max(1, math.ceil(size / pass_bytes))
+    return [terms.where(f"pmod(xxhash64({together}), {n_passes}) = {number}") for number in range(n_passes)]
 
-def with_mentions(
-    rows: DataFrame, key: str, text: str, tokens: DataFrame, inline_tokens: int = INLINE_TOKENS
+
+def search_texts(
+    rows: DataFrame,
+    text: str,
+    passes: list[DataFrame],
+    conclude: Callable[[list[tuple]], object],
+    result_type: str,
+    merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add ``mentions``: the sorted, distinct values of ``tokens.token`` that the expression ``text`` contains.
+    """Add ``found``: what ``conclude`` makes of the terms that the expression ``text`` contains. Nothing is shuffled.
 
-    ``key`` identifies a row. Both ways of searching are exact and read the whole text.
+    Each of the ``passes`` is a table of terms, whose first column is their token. ``conclude`` runs on the executors,
+    once for each distinct set of tokens in a batch, and ``merge`` combines the results of two passes.
     """
-    tokens = tokens.where("token <> ''").select("token").distinct()
-    texts = computed_once(rows, _text=text)
-    few = [row.token for row in tokens.limit(inline_tokens + 1).collect()]
-    if len(few) > inline_tokens:
-        found = _joined_mentions(texts.select(key, "_text"), key, tokens)
-        return rows.join(found, key, "left").withColumn("mentions", F.expr("coalesce(mentions, array())"))
-    return texts.withColumn("_tokens", constant(sorted(few), "array<string>")).selectExpr(
-        "* EXCEPT (_text, _tokens)", "filter(_tokens, token -> contains(_text, token)) AS mentions"
-    )
+    searched = F.expr(f"make_valid_utf8(coalesce({text}, ''))")
+    for number, terms in enumerate(passes):
+        found = _searcher(terms, conclude, DataType.fromDDL(result_type))(searched)
+        if number:  # storing the rows in between keeps one automaton in memory at a time
+            rows, found = stage(rows), merge(F.col("found"), found)
+        rows = rows.withColumn("found", found)
+    return rows
 
 
-def _joined_mentions(texts: DataFrame, key: str, tokens: DataFrame) -> DataFrame:
-    """Equi-join the places in a text to the tokens that start with the characters found there.
+def _searcher(terms: DataFrame, conclude: Callable[[list[tuple]], object], result: DataType) -> Callable[..., Column]:
+    by_token = defaultdict(list)
+    for term in terms.collect():  # bounded by the size of a pass
+        by_token[term[0]].append(tuple(term))
+    built = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, token in enumerate(by_token):
+        built.add_word(token, number)
+    built.make_automaton()
+    shared = terms.sparkSession.sparkContext.broadcast((built if by_token else None, list(by_token.values())))
+    arrow_type = to_arrow_type(result)
 
-    Places at which no token can start are dropped before the shuffle, and a common anchor is split among tasks.
-    """
-    anchored = tokens.selectExpr("token", f"left(token, {_ANCHOR_LENGTH}) AS _anchor")
-    widths, longest = anchored.agg(*exprs("collect_set(length(_anchor))", "max(length(token))")).first()
-    places = texts.selectExpr(key, f"explode(regexp_extract_all(_text, '(?s)(?=(.{{1,{longest}}})).', 1)) AS _ahead")
-    anchors = ", ".join(f"left(_ahead, {width})" for width in widths)
-    starts = places.selectExpr(key, "_ahead", f"explode(array({anchors})) AS _anchor")
-    return (
-        lookup(narrow(starts, anchored, ["_anchor"]), anchored, ["_anchor"], "inner")
-        .where("startswith(_ahead, token)")
-        .groupBy(key)
-        .agg(F.expr("sort_array(collect_set(token)) AS mentions"))
-    )
+    @F.arrow_udf(result)
+    def search(texts: pa.Array) -> pa.Array:
+        automaton, terms_of = shared.value
+        sets: dict[frozenset[int], int] = {}
+        found = (frozenset(hit for _, hit in automaton.iter(own)) if terms_of else () for own in texts.to_pylist())
+        places = pa.array([sets.setdefault(tokens, len(sets)) for tokens in found], pa.int32())
+        results = [conclude([term for token in tokens for term in terms_of[token]]) for tokens in sets]
+        return pa.array(results, arrow_type).take(places)
+
+    return search

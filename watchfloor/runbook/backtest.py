@@ -17,7 +17,7 @@ def backtest(rules: DataFrame, incidents: DataFrame) -> DataFrame:
     """
     tokens = rules.selectExpr("rule_id", f"explode({pattern_tokens('symptom_pattern')}) AS token")
     groups = (
-        with_mentions(incidents, "incident_id", folded("narrative"), tokens)
+        with_mentions(incidents, folded("narrative"), tokens)
         .selectExpr("mentions", f"{expected_play('scenario_label')} AS expected")
         .groupBy("mentions", "expected")
         .count()

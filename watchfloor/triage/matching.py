@@ -6,24 +6,23 @@ wins, and then the smaller id. Shares are counted in whole multiples of one unit
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Collection
+from collections import defaultdict
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.sql import constant, exprs, listed, quoted
 from watchfloor.functions.text import folded, pattern_tokens
 from watchfloor.operators.joins import lookup
-from watchfloor.operators.mentions import with_mentions
-from watchfloor.operators.reduce import first_per_key
+from watchfloor.operators.mentions import PASS_BYTES, TERM_BYTES, in_passes, search_texts
 from watchfloor.runbook.review import approved_rules
-from watchfloor.session import stage
 from watchfloor.vocabulary import NO_RULE
 
-# A runbook with up to this many (rule, token) pairs is written into the plan, with one bit per token.
-INLINE_TERMS = 63
+# A rule's bid for a narrative; the least one wins. Hundreds of rules can need more units than any numeric type of
+# Spark holds, so the units that a rule falls short of a fixed total are compared as bytes.
+_BID = (
+    "shortfall binary, no_evidence boolean, less_evidence bigint, rule_id string, scenario_hint string, score double, "
+    "matched_tokens array<string>"
+)
 
 
 def new_incidents(incidents: DataFrame) -> DataFrame:
@@ -31,23 +30,44 @@ def new_incidents(incidents: DataFrame) -> DataFrame:
     return incidents.where("status = 'new'").drop("status", "scenario_label")
 
 
-def match_incidents(incidents: DataFrame, rules: DataFrame) -> DataFrame:
+def uncovered_incidents(incidents: DataFrame) -> DataFrame:
+    """The incidents that no rule matched, likewise without the label."""
+    return incidents.where("status = 'uncovered'").drop("status", "scenario_label")
+
+
+def match_incidents(incidents: DataFrame, rules: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Add ``matched_rule_id``, ``scenario_hint``, ``score`` and ``matched_tokens`` to each incident.
 
-    A runbook of the usual size becomes plain column expressions, so matching is one code-generated pass
-    without a shuffle. A larger one is joined, with the same result.
+    One automaton over the tokens of all rules reads each narrative once, without a shuffle. Only the rules that hold a
+    token found there bid for it.
     """
-    terms = approved_rules(rules).selectExpr(
-        "rule_id", "scenario_hint", "evidence_count", f"explode({pattern_tokens('symptom_pattern')}) AS token"
+    tokens = approved_rules(rules).selectExpr(
+        f"explode({pattern_tokens('symptom_pattern')}) AS token", "rule_id", "scenario_hint", "evidence_count"
     )
-    few = terms.take(INLINE_TERMS + 1)
-    matches = _match_inline(incidents, few) if 0 < len(few) <= INLINE_TERMS else _match_by_join(incidents, terms)
-    return matches.selectExpr(
+    terms = lookup(tokens, tokens.groupBy("token").agg(F.expr("count(*) AS holders")), ["token"])
+    # Different counts of holders add up to the number of terms at most, so there are few of them.
+    size, holder_counts = terms.selectExpr(TERM_BYTES, "collect_set(holders)").first()
+    scale = math.lcm(*holder_counts)
+    width = scale.bit_length() // 8 + 5
+
+    def best_bid(contained: list[tuple]) -> tuple | None:
+        shares = defaultdict(dict)
+        for token, *rule, holders in contained:
+            shares[tuple(rule)][token] = scale // holders
+        bids = []
+        for (rule_id, hint, evidence), own in shares.items():
+            units = sum(own.values())
+            precedence = (256**width - units).to_bytes(width), evidence is None, -(evidence or 0), rule_id
+            bids.append((*precedence, hint, units / scale, sorted(own)))
+        return min(bids, key=lambda bid: bid[:4], default=None)
+
+    passes = in_passes(terms, "rule_id", size, pass_bytes)
+    return search_texts(incidents, folded("narrative"), passes, best_bid, _BID, F.least).selectExpr(
         *incidents.columns,
-        f"coalesce(rule_id, '{NO_RULE}') AS matched_rule_id",
-        "scenario_hint",
-        "coalesce(score, 0) AS score",
-        "coalesce(matched_tokens, array()) AS matched_tokens",
+        f"coalesce(found.rule_id, '{NO_RULE}') AS matched_rule_id",
+        "found.scenario_hint",
+        "coalesce(found.score, 0) AS score",
+        "coalesce(found.matched_tokens, array()) AS matched_tokens",
     )
 
 
@@ -59,76 +79,3 @@ def routing_changes(incidents: DataFrame, rules: DataFrame, changed_rules: DataF
     now = match_incidents(incidents, rules).selectExpr("incident_id", "narrative", "matched_rule_id AS rule_now")
     both = match_incidents(now, changed_rules).withColumnRenamed("matched_rule_id", "rule_afterwards")
     return both.groupBy("rule_now", "rule_afterwards").agg(F.expr("count(*) AS incidents"))
-
-
-def _whole_shares(holders: Collection[int]) -> tuple[int, dict[int, int]]:
-    """How many units make a score of one, and the units in the share of a token with each number of holders."""
-    scale = math.lcm(*holders)
-    return scale, {count: scale // count for count in holders}
-
-
-def _tie_break(term: Row) -> tuple[bool, int, str]:
-    return term.evidence_count is None, -(term.evidence_count or 0), term.rule_id
-
-
-def _match_inline(incidents: DataFrame, terms: list[Row]) -> DataFrame:
-    holders = Counter(term.token for term in terms)
-    bits = {token: bit for bit, token in enumerate(sorted(holders))}
-    scale, units = _whole_shares(holders.values())
-    tokens_of = defaultdict(list)
-    for term in sorted(terms, key=_tie_break, reverse=True):
-        tokens_of[term.rule_id, term.scenario_hint].append(term.token)
-
-    # Each rule bids its score, with its rank in the tie-break as the last digit. The top rank stands for
-    # "no rule", whose score of 0 thus beats every other 0.
-    ranks = len(tokens_of) + 1
-    bids, by_rank = [str(ranks - 1)], []
-    for rank, ((rule_id, hint), tokens) in enumerate(tokens_of.items()):
-        score = " + ".join(f"(shiftright(_seen, {bits[token]}) & 1) * {units[holders[token]]}" for token in tokens)
-        bids.append(f"({score}) * {ranks} + {rank}")
-        by_rank.append({"rule_id": rule_id, "scenario_hint": hint, "own": sum(1 << bits[token] for token in tokens)})
-
-    seen = " + ".join(f"if(contains(_text, {quoted(token)}), {1 << bit}L, 0)" for token, bit in bits.items())
-    rulebook = constant(by_rank, "array<struct<rule_id string, scenario_hint string, own bigint>>")
-    return (
-        incidents.selectExpr("*", f"{folded('narrative')} AS _text")
-        .selectExpr("*", f"{seen} AS _seen")
-        .selectExpr("*", f"greatest({', '.join(bids)}) AS _bid")
-        .withColumn("_winner", F.get(rulebook, F.expr(f"int(_bid % {ranks})")))
-        .selectExpr(
-            *incidents.columns,
-            "_winner.rule_id",
-            "_winner.scenario_hint",
-            f"(_bid DIV {ranks}) / {scale} AS score",
-            f"filter(array({listed(bits)}), (token, bit) -> getbit(_seen & _winner.own, bit) = 1) AS matched_tokens",
-        )
-    )
-
-
-def _match_by_join(incidents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Find the winner once per distinct set of mentioned tokens, so that rules never meet single incidents."""
-    searched = stage(with_mentions(incidents, "incident_id", folded("narrative"), terms))
-    holders = terms.groupBy("token").agg(F.expr("count(*) AS holders"))
-    # Different counts of holders add up to the number of terms at most, so there are few of them.
-    scale, units = _whole_shares(holders.selectExpr("collect_set(holders)").first()[0])
-    width = scale.bit_length() // 8 + 5
-
-    @F.arrow_udf("shortfall binary, score double")
-    def add_shares(counts: pa.Array) -> pa.Array:
-        """Hundreds of rules can need more units than any numeric type of Spark holds, so the sums sort as bytes."""
-        totals = [sum(units[count] for count in own) for own in counts.to_pylist()]
-        shortfalls = pa.array([(256**width - total).to_bytes(width) for total in totals], pa.binary())
-        return pa.StructArray.from_arrays([shortfalls, [total / scale for total in totals]], ["shortfall", "score"])
-
-    candidates = (
-        searched.select("mentions")
-        .distinct()
-        .selectExpr("mentions", "explode(mentions) AS token")
-        .join(lookup(terms, holders, ["token"]), "token")
-        .groupBy("mentions", "rule_id", "scenario_hint", "evidence_count")
-        .agg(*exprs("collect_list(holders) AS holders", "sort_array(collect_list(token)) AS matched_tokens"))
-        .withColumn("total", add_shares("holders"))
-        .select("*", "total.*")
-    )
-    order = ["shortfall", "evidence_count IS NULL", "-bigint(evidence_count)", "rule_id"]
-    return lookup(searched, first_per_key(candidates.drop("holders", "total"), ["mentions"], order), ["mentions"])

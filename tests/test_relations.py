@@ -1,7 +1,7 @@
 import pytest
 
-from tests.support import bag, tables_of
-from watchfloor.analytics.relations import combine, roll_up
+from tests.support import AS_IF_LARGE, bag, settings, shuffled_rows, tables_of
+from watchfloor.analytics.relations import Measure, combine, roll_up, summarise
 
 
 def test_tables_are_combined_through_the_ones_between_them(spark):
@@ -19,10 +19,76 @@ def test_tables_are_combined_through_the_ones_between_them(spark):
     assert bag(found) == bag([("I1", "Newt"), ("I2", None)])
 
 
-@pytest.mark.parametrize("names", [("indicators", "accounts"), ("risk_signals", "account_actions")])
-def test_tables_that_are_not_linked_or_would_multiply_each_other_are_refused(spark, names):
+@pytest.mark.parametrize("names", [("indicators", "accounts"), ("risk_signals", "incidents")])
+def test_tables_that_are_not_linked_are_refused(spark, names):
     with pytest.raises(ValueError, match="no chain"):
         combine(tables_of(spark), *names)
+    with pytest.raises(ValueError, match="no chain"):
+        summarise(tables_of(spark), [], {name: Measure("count", name) for name in names})
+
+
+COUNTS = {name: Measure("count", name) for name in ("accounts", "risk_signals", "account_actions")}
+
+
+@pytest.fixture
+def family(spark):
+    signals = [("1", "A", "x", 1.0), ("1", "A", "x", 1.0), ("2", "A", "x", 2.0), ("3", "A", "y", None)]
+    signals += [("4", "B", "x", 6.0), ("5", "gone", "x", 9.0), ("6", None, "x", 9.0)]
+    actions = [("1", "A", "lock"), ("2", "A", "lock"), ("3", "A", "call"), ("4", "C", None)]
+    return tables_of(
+        spark,
+        accounts=[{"account_id": key, "segment": segment} for key, segment in zip("ABCD", ["big", "big", "big", None])],
+        risk_signals=[(*signal, None, None) for signal in signals],
+        account_actions=[(*action, None, None, None, None) for action in actions],
+    )
+
+
+def test_tables_that_share_a_parent_give_one_row_per_parent(family):
+    expected = [("A", 1, 3, 3), ("B", 1, 1, 0), ("C", 1, 0, 1), ("D", 1, 0, 0)]
+    assert bag(summarise(family, ["accounts.account_id"], COUNTS)) == bag(expected)
+    combined = combine(family, "risk_signals", "accounts", "account_actions")
+    counted = combined.selectExpr("accounts.account_id", "1", "risk_signals.rows", "account_actions.rows")
+    assert bag(counted) == bag(expected)
+    assert combine(family, "risk_signals", "account_actions").count() == 4
+
+
+def test_within_a_cell_of_columns_from_several_children_no_row_counts_twice(family):
+    cell = ["accounts.segment", "risk_signals.signal_type", "account_actions.action_type"]
+    values = {name: Measure(name, "risk_signals", "signal_value") for name in ("mean", "max")}
+    assert bag(summarise(family, cell, COUNTS | values)) == bag(
+        [
+            ("big", "x", "lock", 1, 2, 2, 1.5, 2.0),
+            ("big", "x", "call", 1, 2, 1, 1.5, 2.0),
+            ("big", "y", "lock", 1, 1, 2, None, None),
+            ("big", "y", "call", 1, 1, 1, None, None),
+            ("big", "x", None, 1, 1, 0, 6.0, 6.0),
+            ("big", None, None, 1, 0, 1, None, None),
+            (None, None, None, 1, 0, 0, None, None),
+        ]
+    )
+    assert summarise(family, [], COUNTS | values).collect() == [(4, 4, 4, 3.0, 6.0)]
+
+
+def test_measures_on_three_levels_of_a_chain_and_clashing_column_names(spark):
+    tables = tables_of(
+        spark,
+        indicators=[{"campaign_id": key, "is_active": True, "confidence": 10} for key in ("C1", "C1", "C2", "C9")],
+        campaigns=[{"campaign_id": key, "actor_id": "T", "actor": {"is_active": False}} for key in ("C1", "C2", "C3")],
+    )
+    measures = {name: Measure("count", name) for name in ("threat_actors", "campaigns")}
+    measures["confidence"] = Measure("sum", "indicators", "confidence")
+    found = summarise(tables, ["threat_actors.is_active", "indicators.is_active"], measures)
+    assert found.columns[:2] == ["threat_actors_is_active", "indicators_is_active"]
+    assert bag(found) == bag([(False, True, 1, 2, 30), (False, None, 1, 1, None)])
+
+
+def test_the_children_of_a_hot_account_are_never_paired(spark):
+    many = spark.range(100_000).selectExpr("'A' AS account_id", "id AS signal_id", "id AS action_id", "id % 3 AS kind")
+    tables = {"accounts": many.limit(1), "risk_signals": many, "account_actions": many}
+    found, rows = summarise(tables, ["risk_signals.kind", "account_actions.kind"], COUNTS), []
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled_rows(spark, lambda: rows.extend(found.collect())) <= 100_000
+    assert len(rows) == 9 and sum(row.risk_signals for row in rows) == 3 * 100_000
 
 
 def test_only_children_roll_up_into_a_parent(spark):

@@ -187,3 +187,26 @@ periods AS (
 SELECT account_id, valid_from, lead(valid_from) OVER w AS valid_to, risk_band, lag(risk_band) OVER w AS previous_band,
        scored_days, (list_position(bands, risk_band) > list_position(bands, previous_band)) IS TRUE AS escalated
 FROM periods WINDOW w AS (PARTITION BY account_id ORDER BY valid_from)"""
+
+SIGNAL_RESPONSE_MATRIX = """
+WITH members AS MATERIALIZED (
+    SELECT account_id, segment, signal_type, action_type,
+           dense_rank() OVER (ORDER BY segment, signal_type, action_type) AS cell
+    FROM accounts
+    LEFT JOIN (SELECT DISTINCT account_id, signal_type FROM risk_signals) USING (account_id)
+    LEFT JOIN (SELECT DISTINCT account_id, action_type FROM account_actions) USING (account_id)),
+signals AS (
+    SELECT cell, count(*) AS n, avg(signal_value) FILTER (isfinite(signal_value)) AS mean_signal_value
+    FROM members m JOIN (SELECT DISTINCT * FROM risk_signals) s
+         ON s.account_id = m.account_id AND s.signal_type IS NOT DISTINCT FROM m.signal_type
+    GROUP BY cell),
+actions AS (
+    SELECT cell, count(DISTINCT action_id) AS n
+    FROM members m JOIN account_actions a
+         ON a.account_id = m.account_id AND a.action_type IS NOT DISTINCT FROM m.action_type
+    GROUP BY cell),
+cases AS (SELECT cell, count(*) AS n FROM members JOIN investigations ON related_account_id = account_id GROUP BY cell)
+SELECT segment, signal_type, action_type, accounts, coalesce(signals.n, 0) AS signals, mean_signal_value,
+       coalesce(actions.n, 0) AS actions, coalesce(cases.n, 0) AS investigations
+FROM (SELECT cell, segment, signal_type, action_type, count(*) AS accounts FROM members GROUP BY ALL)
+LEFT JOIN signals USING (cell) LEFT JOIN actions USING (cell) LEFT JOIN cases USING (cell)"""

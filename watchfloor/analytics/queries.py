@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.analytics import accounts, exposure, threats, timelines
+from watchfloor.analytics.relations import Measure, summarise
+from watchfloor.functions.measures import finite
 from watchfloor.governance.policy import GUEST
 from watchfloor.governance.views import safe_view
 from watchfloor.operators.ordered import top
@@ -123,6 +125,19 @@ def account_activity_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accounts.activity_profiles(Warehouse.reading(spark, sf_dir))
 
 
+def signal_response_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which types of signal meet which protective actions on the same accounts, in each customer segment."""
+    measures = {
+        "accounts": Measure("count", "accounts"),
+        "signals": Measure("count", "risk_signals"),
+        "mean_signal_value": Measure("mean", "risk_signals", finite("signal_value")),
+        "actions": Measure("count", "account_actions"),
+        "investigations": Measure("count", "investigations"),
+    }
+    cell = ["accounts.segment", "risk_signals.signal_type", "account_actions.action_type"]
+    return summarise(Warehouse.reading(spark, sf_dir), cell, measures)
+
+
 def narrative_indicator_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The known indicators named anywhere in incident narratives, to find exposure that was not recorded."""
     tables = Warehouse.reading(spark, sf_dir)

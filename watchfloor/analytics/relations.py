@@ -1,11 +1,16 @@
-"""The many-to-one relations between tables, along which a join never multiplies rows."""
+"""Questions across tables, answered along their many-to-one relations so that no row is ever counted twice.
 
-from collections.abc import Mapping
+The relations form trees. Naming tables picks the smallest subtree that links them. It is walked from the leaves up, and
+each table is aggregated before it meets its parent, so tables that share a parent never multiply each other's rows.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.sql import exprs
 from watchfloor.operators.joins import lookup
 from watchfloor.operators.reduce import first_per_key
 from watchfloor.sources.schemas import Tables
@@ -28,6 +33,31 @@ RELATIONS = {
     "investigations": Relation("related_account_id", "accounts", "account_id"),
 }
 
+# In these tables, rows with the same id are one row that was delivered again.
+REDELIVERED = {"risk_signals": "signal_id", "account_risk_scores": "score_id", "account_actions": "action_id"}
+
+# The partial aggregates that each function needs, and how it ends.
+_FUNCTIONS = {
+    "count": (("count",), "coalesce({count}, 0)"),
+    "sum": (("sum",), "{sum}"),
+    "min": (("min",), "{min}"),
+    "max": (("max",), "{max}"),
+    "mean": (("sum", "count"), "try_divide({sum}, {count})"),
+}
+
+
+@dataclass(frozen=True)
+class Measure:
+    """The 'count', 'sum', 'min', 'max' or 'mean' of a SQL expression over one table's rows. Nulls are skipped."""
+
+    function: str
+    table: str
+    value: str = "1"
+
+    def __post_init__(self) -> None:
+        if self.function not in _FUNCTIONS:
+            raise ValueError(f"there is no function {self.function!r}; the functions are {', '.join(_FUNCTIONS)}")
+
 
 def with_parent(rows: DataFrame, child: str, tables: Tables, *columns: str) -> DataFrame:
     """Add expressions over the parent to ``rows``, which come from the table ``child``; null for orphans."""
@@ -36,17 +66,78 @@ def with_parent(rows: DataFrame, child: str, tables: Tables, *columns: str) -> D
     return lookup(rows, parents, [relation.column])
 
 
+def join_tree(names: Collection[str]) -> tuple[str, list[str]]:
+    """The nearest table that all the named ones lead to, and the tables on their ways there."""
+    ways = [_ancestry(name) for name in names]
+    root = next((table for way in ways[:1] for table in way if all(table in other for other in ways)), None)
+    if root is None:
+        raise ValueError(f"no chain of relations links the tables {', '.join(names)}")
+    return root, list(dict.fromkeys(table for way in ways for table in way[: way.index(root)]))
+
+
+def summarise(tables: Tables, by: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """Group by columns of any linked tables, each given as 'table.column', and take the named ``measures``.
+
+    A row of the topmost table belongs to one cell for each combination of its children's values, with null for a table
+    in which it has no children. Within a cell, every row of every table counts once. Rows without a parent in the
+    topmost table are ignored. A grouping column keeps its name, with the table's in front if two would clash.
+    """
+    columns = [tuple(name.split(".", 1)) for name in by]
+    if not measures or any(len(column) < 2 for column in columns):
+        raise ValueError("name at least one measure, and each grouping column as table.column")
+    root, below = join_tree([*(table for table, _ in columns), *(measure.table for measure in measures.values())])
+    values = {f"_by{number}": column for number, column in enumerate(columns)}
+    values |= {f"_of{number}": (measure.table, measure.value) for number, measure in enumerate(measures.values())}
+
+    def aggregated(name: str) -> DataFrame:
+        """Partial aggregates of the table and all below it, by their grouping columns and its parent's key."""
+        children = [child for child in below if RELATIONS[child].parent == name]
+        wanted = {alias: value for alias, (table, value) in values.items() if table == name}
+        wanted |= {"_parent": RELATIONS[name].column} if name != root else {}
+        wanted |= {"_key": RELATIONS[children[0]].parent_key} if children else {}
+        wanted |= {"_id": REDELIVERED[name]} if name in REDELIVERED else {}
+        rows = _table(tables, name).selectExpr(*(f"{value} AS {alias}" for alias, value in wanted.items()))
+        rows = rows.distinct() if name in REDELIVERED else rows
+        for child in children:
+            rows = rows.join(aggregated(child).withColumnRenamed("_parent", "_key"), "_key", "left")
+        partials = []
+        for number, measure in enumerate(measures.values()):
+            for part in _FUNCTIONS[measure.function][0]:
+                if measure.table == name:
+                    partials.append(f"{part}(_of{number}) AS _{part}{number}")
+                elif f"_{part}{number}" in rows.columns:
+                    partials.append(f"{'sum' if part == 'count' else part}(_{part}{number}) AS _{part}{number}")
+        groups = [column for column in rows.columns if column.startswith(("_by", "_parent"))]
+        return rows.groupBy(*groups).agg(*exprs(*partials)) if partials else rows.select(*groups).distinct()
+
+    titles = [*(column for _, column in columns), *measures]
+    results = [
+        f"_by{number} AS `{column if titles.count(column) == 1 else f'{table}_{column}'}`"
+        for number, (table, column) in enumerate(columns)
+    ]
+    for number, (title, measure) in enumerate(measures.items()):
+        parts, ending = _FUNCTIONS[measure.function]
+        results.append(f"{ending.format_map({part: f'_{part}{number}' for part in parts})} AS `{title}`")
+    return aggregated(root).selectExpr(*results)
+
+
 def combine(tables: Tables, *names: str) -> DataFrame:
-    """Join the named tables, in any order, along the relations and through whatever tables lie between them.
+    """Join the named tables, in any order, through whatever tables lie between them. Each name becomes a struct.
 
-    The result has one row per row of the most detailed table, and a struct for each name, null for a missing parent.
-    Tables that only share a parent would multiply each other's rows; summarise those and use :func:`roll_up`.
+    Along a chain, the result has one row per row of the most detailed table, with null for a missing parent. Tables
+    that share a parent give one row per parent, in which each has its number of ``rows``; :func:`summarise` takes any
+    other measure of them.
     """
-    path = next((path for path in map(_ancestry, names) if set(names) <= set(path)), None)
-    if path is None:
-        raise ValueError(f"no chain of many-to-one relations links {', '.join(names)}")
+    root, below = join_tree(names)
+    siblings = [name for name in below if RELATIONS[name].parent == root]
+    if len(siblings) > 1:
+        key, once = RELATIONS[siblings[0]].parent_key, {name: {name: Measure("count", name)} for name in siblings}
+        counts = {name: summarise(tables, [f"{name}.{RELATIONS[name].column}"], once[name]) for name in siblings}
+        rows = roll_up(_table(tables, root).selectExpr(key, f"struct(*) AS {root}"), root, counts)
+        return rows.selectExpr(*(own if own == root else f"struct(nvl({own}, 0) AS rows) AS {own}" for own in names))
+    path = max(map(_ancestry, names), key=len)
     rows = _table(tables, path[0]).selectExpr(f"struct(*) AS {path[0]}")
-    for child in path[: max(map(path.index, names))]:
+    for child in path[: path.index(root)]:
         relation = RELATIONS[child]
         parents = _table(tables, relation.parent).selectExpr(
             f"{relation.parent_key} AS _key", f"struct(*) AS {relation.parent}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from watchfloor.functions.sql import computed_once
-from watchfloor.models.prompting import Model, Pace, ask
+from watchfloor.models.prompting import Asker, Model, Pace, ask
 from watchfloor.models.replies import reply_object
 from watchfloor.runbook.features import CASE_COLUMNS, FEATURE_VOCABULARIES
 
@@ -20,7 +20,7 @@ INSTRUCTIONS = "\n".join(
 )
 
 
-def extract_with_model(investigations: DataFrame, model: Model, pace: Pace = Pace()) -> DataFrame:
+def extract_with_model(investigations: DataFrame, model: Model, pace: Pace = Pace(), ask: Asker = ask) -> DataFrame:
     """The feature table's rows as ``model`` reads them, with the ``prompt_tail`` it got and its ``raw_reply``.
 
     An investigation whose reply cannot be ``parsed`` keeps its row, with null features.

@@ -23,6 +23,10 @@ class Pace:
     concurrency: int = 1
 
 
+# :func:`ask`, or a method of :class:`~watchfloor.models.ledger.ReplyLedger`, which stores replies and retries calls.
+Asker = Callable[[DataFrame, str, str, Model, Pace], DataFrame]
+
+
 def ask(rows: DataFrame, instructions: str, text: str, model: Model, pace: Pace = Pace()) -> DataFrame:
     """Add the model's ``reply`` to ``instructions`` followed by each row's value of the expression ``text``.
 

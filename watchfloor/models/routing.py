@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from watchfloor.functions.sql import computed_once
-from watchfloor.models.prompting import Model, Pace, ask
+from watchfloor.models.prompting import Asker, Model, Pace, ask
 from watchfloor.models.replies import reply_object
 from watchfloor.operators.joins import lookup
 from watchfloor.runbook.review import approved_rules
@@ -33,15 +33,26 @@ def routing_instructions(rules: DataFrame, max_rules: int = MAX_PROMPT_RULES) ->
 
 
 def route_with_model(
-    incidents: DataFrame, rules: DataFrame, model: Model, pace: Pace = Pace(), max_rules: int = MAX_PROMPT_RULES
+    incidents: DataFrame,
+    rules: DataFrame,
+    model: Model,
+    pace: Pace = Pace(),
+    max_rules: int = MAX_PROMPT_RULES,
+    ask: Asker = ask,
 ) -> DataFrame:
-    """A router for the triage job that shows ``model`` the runbook and each narrative, and nothing else."""
+    """A router for the triage job that shows ``model`` the runbook and each narrative, and nothing else.
+
+    With a ledger's ``answered`` as ``ask``, an incident whose calls all fail is left out, and so stays new.
+    """
     routed = accept_answers(ask(incidents, routing_instructions(rules, max_rules), "narrative", model, pace), rules)
     return routed.selectExpr("*", "double(NULL) AS score", "CAST(array() AS array<string>) AS matched_tokens")
 
 
 def accept_answers(replies: DataFrame, rules: DataFrame) -> DataFrame:
-    """Turn each ``reply`` into ``answered_rule_id`` and, if that rule is approved, a match with its hint."""
+    """Turn each ``reply`` into ``answered_rule_id`` and, if that rule is approved, a match with its hint.
+
+    A prompt that the ledger has no reply to is not a verdict of 'NONE'; leave such rows out first.
+    """
     answers = computed_once(replies, answered_rule_id=f"{reply_object('rule_id string')}.rule_id").drop("reply")
     approved = approved_rules(rules).selectExpr(
         "rule_id AS answered_rule_id", "rule_id AS matched_rule_id", "scenario_hint"

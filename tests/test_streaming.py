@@ -1,18 +1,24 @@
 """Each stream is stopped in the middle of a batch, started again, and must end like the batch job."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, bag, by_key, settings, stopping_at, table
+from tests.support import at, bag, by_key, final_plan, frame, rows_read, settings, stopping_at, table
 from watchfloor import SERVICE, Warehouse
 from watchfloor.feed.records import rejected_records
+from watchfloor.operators.joins import FewKeys
+from watchfloor.runbook.mining import action_plan
 from watchfloor.runbook.review import NoApprovedRules
+from watchfloor.streaming.answers import BucketedAnswers
 from watchfloor.streaming.feed import sightings, start_feed_register
 from watchfloor.streaming.incidents import start_exposure_tracking, start_triage
 from watchfloor.streaming.landing import Landing
 from watchfloor.streaming.risk import start_current_risk, start_signal_bursts
+from watchfloor.tools.registry import TOOLS
+from watchfloor.tools.sql_functions import TOOL_TABLES
 from watchfloor.triage.job import TriageRecord
 from watchfloor.triage.queries import triage_backlog
 
@@ -78,7 +84,7 @@ def test_a_record_with_a_huge_payload_list_counts_once_per_hash(spark):
     )
 
 
-def test_exposures_add_up_over_batches(spark, warehouse, landing):
+def test_exposures_add_up_over_batches(spark, warehouse, landing, new_scratch):
     def incidents(*rows):
         records = (
             {"indicator_value": value, "account_id": account, "created_at": at(day)} for value, account, day in rows
@@ -94,7 +100,7 @@ def test_exposures_add_up_over_batches(spark, warehouse, landing):
     land(landing, incidents(("bad", "A", 1), ("bad", None, 4), ("", "A", 3)))
     run_with_a_stop(start_exposure_tracking, warehouse, landing, "upsert", "exposures")
     expected = [("bad", "A", "First", 2, at(1), at(20)), ("bad", None, "First", 2, at(3), at(4))]
-    assert bag(warehouse["exposures"]) == bag(expected)
+    assert bag(warehouse["exposures"]) == bag(expected) and not new_scratch()
 
 
 def test_a_late_signal_completes_a_burst_and_a_repeat_does_not(spark, warehouse, landing):
@@ -129,3 +135,44 @@ def test_streamed_triage_does_not_start_without_an_approved_rule(stocked, landin
     stocked.clear("runbook_rules")
     with pytest.raises(NoApprovedRules):
         start_triage(stocked, landing)
+
+
+def test_bucketed_answers_equal_the_tools_and_one_key_selects_one_bucket(spark, stocked, tmp_path):
+    answers = BucketedAnswers.build(stocked, list(TOOLS), str(tmp_path / "answers"), buckets=4)
+    known = stocked["incidents"].join(stocked["indicator_intel"], "indicator_value").where("account_id <> ''").first()
+    keys = [known.indicator_value, known.indicator_id, "ACC-001024", "unknown", "", None]
+    as_table = frame(spark, "argument string", [(key,) for key in keys])
+    for tool in TOOLS.values():
+        expected = bag(tool.run(stocked, keys))
+        assert expected and all(bag(answers(tool, form)) == expected for form in (keys, FewKeys(as_table), as_table))
+        one = "ACC-001024" if tool.parameter == "account_id" else known.indicator_value
+        # Spark prunes buckets either way, but shows it only for a scan that keeps them apart.
+        with settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+            assert "SelectedBucketsCount: 1 out of 4" in final_plan(answers(tool, one))
+    assert not spark.catalog.listTables(pattern="bucketed_*")
+
+
+def test_a_micro_batch_reads_only_its_keys_buckets_and_leaves_no_scratch(spark, warehouse, landing, new_scratch):
+    accounts = spark.range(16_000).selectExpr("string(id) AS account_id")
+    for name in TOOL_TABLES:
+        rows = table(spark, name).unionByName(accounts, allowMissingColumns=True)
+        warehouse.replace(name, rows if name.startswith("account") else rows.limit(0))
+    plan = action_plan(["get_account_risk", "get_account_actions"], "manual_review")
+    rule = {"rule_id": "R", "symptom_pattern": "x", "action_plan": plan, "status": "approved"}
+    warehouse.replace("runbook_rules", table(spark, "runbook_rules", rule))
+
+    def arrive(key):
+        incident = {"incident_id": key, "account_id": key, "narrative": "x", "status": "new"}
+        land(landing, table(spark, "incidents", incident))
+
+    arrive("1")
+    # Without the filters inside Parquet, only the choice of buckets can spare a scan any rows.
+    with settings(spark, {"spark.sql.parquet.filterPushdown": "false"}):
+        (query,) = start_triage(warehouse, replace(landing, every="1 second"), buckets=16)
+        try:
+            query.processAllAvailable()
+            assert 1_800 < rows_read(spark, lambda: (arrive("2"), query.processAllAvailable())) < 2_400
+        finally:
+            query.stop()
+    evidence = by_key(warehouse["triage_recommendations"], "incident_id", "evidence_calls.row_count")
+    assert evidence == {"1": (1, 1), "2": (1, 1)} and not new_scratch()

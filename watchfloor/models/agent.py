@@ -83,7 +83,7 @@ def investigate(warehouse: Warehouse, incidents: DataFrame, agent: Agent) -> Dat
         calls = unanswered = _requests(asking, run_id)
         for earlier in outputs:
             unanswered = lookup(unanswered, earlier.where("row_no = 1").select("call_id"), ["call_id"], "left_anti")
-        outputs.append(numbered_outputs(gather_evidence(warehouse, warehouse, unanswered, run_id, f"{run_id}-{turn}")))
+        outputs.append(numbered_outputs(gather_evidence(warehouse, unanswered, run_id, f"{run_id}-{turn}")))
         answers = _answers(calls, reduce(DataFrame.union, outputs), agent.page_rows)
         cases = asking.join(answers, "incident_id").selectExpr(*_CASE, "concat(findings, answers) AS findings")
     return _reports(reduce(DataFrame.unionByName, closed))

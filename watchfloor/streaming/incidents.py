@@ -1,45 +1,56 @@
 """Triage and exposure tracking for incidents as they arrive."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.functions.sql import exprs
 from watchfloor.operators.joins import lookup, lookup_null_safe, narrow
 from watchfloor.operators.reduce import last_per_key
-from watchfloor.runbook.review import require_approved_rules
-from watchfloor.session import stage
+from watchfloor.plans.binding import plan_outlines
+from watchfloor.runbook.review import approved_rules, require_approved_rules
+from watchfloor.session import scratch_space, scratch_tables
 from watchfloor.sources.warehouse import Warehouse
-from watchfloor.streaming.landing import Landing
-from watchfloor.tools.accounts import SCORE_ORDER
+from watchfloor.streaming.answers import BucketedAnswers
+from watchfloor.streaming.landing import Landing, release_after
 from watchfloor.tools.indicators import verdicts_by_artifact
 from watchfloor.tools.sql_functions import TOOL_TABLES
 from watchfloor.triage.job import Router, finish_stopped_run, triage_incidents
 from watchfloor.triage.matching import match_incidents, new_incidents
 
 
-def start_triage(warehouse: Warehouse, landing: Landing, router: Router = match_incidents) -> list[StreamingQuery]:
+def start_triage(
+    warehouse: Warehouse, landing: Landing, router: Router = match_incidents, buckets: int | None = None
+) -> list[StreamingQuery]:
     """Triage each incident that lands as 'new' exactly once, by the rules and tables as they are at the start.
 
     An incident that the queue does not hold yet is added to it. One that it holds is triaged only if it is still new
-    there, so replays, redeliveries and batch runs in between do no harm.
+    there, so replays, redeliveries and batch runs in between do no harm. The answers of the tools that the rules call
+    are stored for the stream's lifetime, in as many ``buckets`` as there are shuffle partitions unless given.
     """
-    tables = {name: warehouse[name] for name in ("runbook_rules", *TOOL_TABLES)}
-    require_approved_rules(tables["runbook_rules"])
-    # The tools only ever use an account's latest score, so the long history is read once and not per batch.
-    tables["account_risk_scores"] = stage(last_per_key(tables["account_risk_scores"], ["account_id"], SCORE_ORDER))
+    spark, rules = warehouse.spark, warehouse["runbook_rules"]
+    require_approved_rules(rules)
+    tables = {name: warehouse[name] for name in TOOL_TABLES}
+    called = plan_outlines(approved_rules(rules)).selectExpr("explode(calls.tool) AS tool").distinct().collect()
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def triage(landed: DataFrame, batch: str) -> None:
-        finish_stopped_run(warehouse, tables)
+        finish_stopped_run(warehouse, answers)
         queued = warehouse.around("incidents", landed).selectExpr("incident_id", "struct(status) AS queued")
         once = last_per_key(landed, ["incident_id"], ["status = 'new'", "created_at"])
-        arrived = stage(once.join(queued, "incident_id", "left"))
-        unknown = arrived.where("queued IS NULL")
-        if not unknown.isEmpty():
-            warehouse.append("incidents", unknown)
-        waiting = arrived.where("queued IS NULL OR queued.status = 'new'").drop("queued")
-        triage_incidents(warehouse, tables, new_incidents(waiting), router)
+        with scratch_tables(spark) as keep:
+            arrived = keep(once.join(queued, "incident_id", "left"))
+            unknown = arrived.where("queued IS NULL")
+            if not unknown.isEmpty():
+                warehouse.append("incidents", unknown)
+            waiting = arrived.where("queued IS NULL OR queued.status = 'new'").drop("queued")
+            triage_incidents(warehouse, new_incidents(waiting), rules, router, answers)
 
-    return [landing.start(warehouse, "triage", landing.read(warehouse.spark, "incidents"), triage)]
+    with ExitStack() as scratch:
+        folder = scratch.enter_context(scratch_space(spark))
+        answers = BucketedAnswers.build(tables, [row.tool for row in called], folder, buckets)
+        return [release_after(landing.start(warehouse, "triage", landing.read(spark, "incidents"), triage), scratch)]
 
 
 def start_exposure_tracking(warehouse: Warehouse, landing: Landing) -> list[StreamingQuery]:
@@ -48,23 +59,26 @@ def start_exposure_tracking(warehouse: Warehouse, landing: Landing) -> list[Stre
     Each batch is counted first and then joined to the verdicts and stored counts of its own keys. Inside a stateful
     query, Spark could neither aggregate ahead of that join nor split a hot artifact in it.
     """
-    verdicts = verdicts_by_artifact(warehouse["indicator_intel"], "family")
-    known_bad = stage(verdicts.selectExpr("artifact AS indicator_value", "family"))
-    key = ["indicator_value", "account_id"]
+    spark, key = warehouse.spark, ["indicator_value", "account_id"]
 
     def add(arrived: DataFrame, batch: str) -> None:
         counts = exprs("count(*) AS hits", "min(created_at) AS first_seen", "max(created_at) AS last_seen")
         relevant = narrow(known_bad, arrived, ["indicator_value"])
-        fresh = stage(lookup(arrived.groupBy(*key).agg(*counts), relevant, ["indicator_value"], "inner"))
-        stored = warehouse.around("exposures", fresh).selectExpr(*key, "struct(hits, first_seen, last_seen) AS so_far")
-        totals = lookup_null_safe(fresh, stored, key).selectExpr(
-            *key,
-            "family",
-            "hits + coalesce(so_far.hits, 0) AS hits",
-            "least(first_seen, so_far.first_seen) AS first_seen",
-            "greatest(last_seen, so_far.last_seen) AS last_seen",
-        )
-        warehouse.upsert("exposures", totals, batch)
+        with scratch_tables(spark) as keep:
+            fresh = keep(lookup(arrived.groupBy(*key).agg(*counts), relevant, ["indicator_value"], "inner"))
+            stored = warehouse.around("exposures", fresh).selectExpr(*key, "struct(*) AS so_far")
+            totals = lookup_null_safe(fresh, stored, key).selectExpr(
+                *key,
+                "family",
+                "hits + coalesce(so_far.hits, 0) AS hits",
+                "least(first_seen, so_far.first_seen) AS first_seen",
+                "greatest(last_seen, so_far.last_seen) AS last_seen",
+            )
+            warehouse.upsert("exposures", totals, batch)
 
-    incidents = landing.read(warehouse.spark, "incidents").select(*key, "created_at")
-    return [landing.start(warehouse, "exposures", incidents, add)]
+    with ExitStack() as scratch:
+        verdicts = verdicts_by_artifact(warehouse["indicator_intel"], "family")
+        keep_for_stream = scratch.enter_context(scratch_tables(spark))
+        known_bad = keep_for_stream(verdicts.selectExpr("artifact AS indicator_value", "family"))
+        incidents = landing.read(spark, "incidents").select(*key, "created_at")
+        return [release_after(landing.start(warehouse, "exposures", incidents, add), scratch)]

@@ -1,8 +1,11 @@
 """A folder that files land in, read as a stream."""
 
+import threading
 from collections.abc import Callable
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,3 +64,17 @@ class Landing:
         A replayed batch is written again, to the same effect: Spark saves its state only by computing it.
         """
         return self.start(warehouse, table, aggregate, lambda changed, _: warehouse.upsert(table, changed))
+
+
+def release_after(query: StreamingQuery, scratch: ExitStack) -> StreamingQuery:
+    """Hand the contexts in ``scratch`` over to ``query``. They end when it does, however that comes about."""
+    held = scratch.pop_all()
+
+    def wait() -> None:
+        with held, suppress(StreamingQueryException):  # the query's owner learns of a failure by awaiting it
+            while not query.awaitTermination(1):
+                if not threading.main_thread().is_alive():
+                    query.stop()
+
+    threading.Thread(target=wait, name=f"release-{query.runId}").start()
+    return query

@@ -11,6 +11,9 @@ from watchfloor.tools.accounts import latest_scores
 # The verdict columns in which an artifact can be found. The internal id is not one: a feed would not know it.
 ARTIFACT_COLUMNS = ("indicator_value", "payload_md5", "payload_sha256")
 
+# What enrichment reports of a verdict.
+VERDICT = ("threat", "url_status", "tags", "family")
+
 # How many siblings a pivot names; it counts all of them.
 SIBLINGS_SHOWN = 8
 
@@ -24,13 +27,15 @@ def verdicts_by_artifact(intel: DataFrame, *columns: str, artifacts: Keys | None
 
 def enrich_indicator(tables: Tables, artifacts: Keys) -> DataFrame:
     """The feed's verdict on each artifact: exactly one row each, 'ok' if it is known and else 'no_results'."""
-    intel = tables["indicator_intel"]
-    verdict = ("threat", "url_status", "tags", "family")
-    asked = distinct_keys(intel.sparkSession, artifacts, "artifact")
-    return asked.join(verdicts_by_artifact(intel, *verdict, artifacts=artifacts), "artifact", "left").selectExpr(
+    return enrichments(verdicts_by_artifact(tables["indicator_intel"], *VERDICT, artifacts=artifacts), artifacts)
+
+
+def enrichments(verdicts: DataFrame, artifacts: Keys) -> DataFrame:
+    """:func:`enrich_indicator`, given the :func:`verdicts_by_artifact`."""
+    return distinct_keys(verdicts.sparkSession, artifacts, "artifact").join(verdicts, "artifact", "left").selectExpr(
         "artifact AS indicator",
         "if(indicator_id IS NULL, 'no_results', 'ok') AS query_status",
-        *verdict,
+        *VERDICT,
         "indicator_id",
     )
 

@@ -8,6 +8,7 @@ A recommendation holds none of these rows, however few there are. Its ``evidence
 number of rows; :mod:`watchfloor.cases.evidence` reads them back.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from watchfloor.functions.sql import constant_table, exprs, quoted
 from watchfloor.operators.joins import FewKeys, Keys, lookup, restrict
 from watchfloor.sources.files import TIMESTAMP_FORMAT
-from watchfloor.sources.schemas import Tables
 from watchfloor.sources.warehouse import Warehouse
-from watchfloor.tools.registry import TOOLS
+from watchfloor.tools.registry import TOOLS, Tool
+
+# Answers a tool's calls from somewhere else than the warehouse's present tables.
+Toolbox = Callable[[Tool, Keys], DataFrame]
 
 # The arguments of a batch with at most this many distinct calls become filters on the scans.
 FILTERED_CALLS = 200
@@ -37,9 +40,9 @@ def call_id(run_id: str, tool: str, argument: str) -> str:
 
 
 def gather_evidence(
-    warehouse: Warehouse, tables: Tables, calls: DataFrame, run_id: str, batch: str | None = None
+    warehouse: Warehouse, calls: DataFrame, run_id: str, batch: str | None = None, toolbox: Toolbox | None = None
 ) -> DataFrame:
-    """Answer a run's ``(tool, argument)`` calls from ``tables``, and return the rows added to ``tool_outputs``.
+    """Answer a run's ``(tool, argument)`` calls, and return the rows added to ``tool_outputs``.
 
     ``calls`` is read several times, so pass rows that are stored. A run that gathers in steps names each ``batch``.
     """
@@ -48,7 +51,8 @@ def gather_evidence(
     for name, keys in _arguments(distinct_calls).items():
         tool = TOOLS[name]
         as_json = f"to_json(struct({', '.join(tool.outputs)}), {_JSON})"
-        outputs.append(tool.run(tables, keys).selectExpr(f"'{name}'", tool.key, tool.rank, tool.tie_break, as_json))
+        answers = toolbox(tool, keys) if toolbox else tool.run(warehouse, keys)
+        outputs.append(answers.selectExpr(f"'{name}'", tool.key, tool.rank, tool.tie_break, as_json))
     rows = reduce(DataFrame.union, outputs).withColumn("call_id", F.expr(call_id(run_id, "tool", "argument")))
     return warehouse.append("tool_outputs", rows, batch or run_id)
 

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from watchfloor.cases.evidence import rows_in
-from watchfloor.operators.joins import lookup
+from watchfloor.operators.joins import lookup, near
 from watchfloor.plans.binding import bound, plan_outlines
 from watchfloor.runbook.review import approved_rules, require_approved_rules
-from watchfloor.sources.schemas import Tables
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
-from watchfloor.triage.evidence import call_id, gather_evidence, with_row_counts
-from watchfloor.triage.matching import match_incidents, new_incidents
+from watchfloor.triage.evidence import Toolbox, call_id, gather_evidence, with_row_counts
+from watchfloor.triage.matching import match_incidents, new_incidents, uncovered_incidents
 from watchfloor.vocabulary import NO_RULE
 
 log = logging.getLogger(__name__)
@@ -84,26 +83,39 @@ class TriageRecord:
 def run_triage(warehouse: Warehouse, limit: int | None = None, router: Router = match_incidents) -> TriageRecord:
     """Triage the ``limit`` oldest new incidents, or all of them. The tools run under the caller's masks."""
     require_approved_rules(warehouse["runbook_rules"])
-    finish_stopped_run(warehouse, warehouse)
-    queue = new_incidents(warehouse["incidents"])
-    if limit is not None:
-        # The batch is chosen on narrow columns, so that only its own narratives meet the stored status changes.
-        oldest = queue.select(*_QUEUE_ORDER).orderBy(*_QUEUE_ORDER).limit(limit)
-        queue = new_incidents(warehouse.around("incidents", oldest)).orderBy(*_QUEUE_ORDER).limit(limit)
-    record = triage_incidents(warehouse, warehouse, queue, router)
+    finish_stopped_run(warehouse)
+    record = triage_incidents(warehouse, next_batch(warehouse, limit), warehouse["runbook_rules"], router)
     log.info("triage finished: %s", record.summary())
     return record
 
 
+def next_batch(warehouse: Warehouse, limit: int | None = None) -> DataFrame:
+    """The ``limit`` oldest new incidents, or all of them, read from the queue's open partition alone."""
+    queue = new_incidents(warehouse.open_rows("incidents"))
+    if limit is None:
+        return queue
+    # The batch is chosen on two narrow columns, and only its own narratives are read.
+    oldest = queue.select(*_QUEUE_ORDER).orderBy(*_QUEUE_ORDER).limit(limit)
+    return near(oldest, ["incident_id"])(queue).orderBy(*_QUEUE_ORDER).limit(limit)
+
+
+def triage_uncovered(warehouse: Warehouse, router: Router = match_incidents) -> TriageRecord:
+    """Give the uncovered incidents, and no others, another try with the rules as they are now."""
+    require_approved_rules(warehouse["runbook_rules"])
+    finish_stopped_run(warehouse)
+    gaps = uncovered_incidents(warehouse["incidents"])
+    return triage_incidents(warehouse, gaps, warehouse["runbook_rules"], router)
+
+
 def recover_stopped_run(warehouse: Warehouse) -> DataFrame:
     """Take off the queue those new incidents that have a recommendation already, and return their ids.
 
     Call this ahead of :func:`run_triage` if another system may have stopped between advising and updating the queue.
     """
     require_approved_rules(warehouse["runbook_rules"])
-    finish_stopped_run(warehouse, warehouse)
+    finish_stopped_run(warehouse)
     advised = warehouse["triage_recommendations"].select("incident_id").distinct()
-    stranded = new_incidents(warehouse["incidents"]).join(advised, "incident_id", "left_semi")
+    stranded = next_batch(warehouse).join(advised, "incident_id", "left_semi")
     return warehouse.update("incidents", stranded.selectExpr("incident_id", "'triaged' AS status")).drop("status")
 
 
@@ -113,20 +125,20 @@ def stopped_run(warehouse: Warehouse) -> str | None:
     return runs[-1] if runs and not warehouse.has_batch("incidents", runs[-1]) else None
 
 
-def finish_stopped_run(warehouse: Warehouse, tables: Tables) -> None:
+def finish_stopped_run(warehouse: Warehouse, toolbox: Toolbox | None = None) -> None:
     """Make the writes that a stopped run still owes, from its stored decisions."""
     if run_id := stopped_run(warehouse):
         log.warning("completing the stopped run %s", run_id)
-        _carry_out(warehouse, tables, warehouse["match_audit"].where(F.col("run_id") == run_id), run_id)
+        _carry_out(warehouse, warehouse["match_audit"].where(F.col("run_id") == run_id), run_id, toolbox)
 
 
 def triage_incidents(
-    warehouse: Warehouse, tables: Tables, incidents: DataFrame, router: Router = match_incidents
+    warehouse: Warehouse, incidents: DataFrame, rules: DataFrame, router: Router, toolbox: Toolbox | None = None
 ) -> TriageRecord:
-    """Triage ``incidents`` as a new run, by the rules and evidence in ``tables``, and write to ``warehouse``."""
+    """Triage ``incidents`` by ``rules`` as a new run. Evidence comes from the warehouse, or else from ``toolbox``."""
     run_id = _RUN + new_batch_name()
-    decisions = record_decisions(warehouse, incidents, tables["runbook_rules"], run_id, router)
-    return _carry_out(warehouse, tables, decisions, run_id)
+    decisions = record_decisions(warehouse, incidents, rules, run_id, router)
+    return _carry_out(warehouse, decisions, run_id, toolbox)
 
 
 def record_decisions(
@@ -137,10 +149,12 @@ def record_decisions(
     return warehouse.append("match_audit", _decide(matches, approved_rules(rules), run_id), run_id)
 
 
-def record_evidence(warehouse: Warehouse, tables: Tables, decisions: DataFrame, run_id: str) -> TriageRecord:
+def record_evidence(
+    warehouse: Warehouse, decisions: DataFrame, run_id: str, toolbox: Toolbox | None = None
+) -> TriageRecord:
     """Make the tool calls of stored ``decisions``, and store each decision's outcome with references to the rows."""
     calls = decisions.selectExpr("incident_id", "posexplode(calls) AS (place, call)").select("*", "call.*")
-    counted = with_row_counts(calls, gather_evidence(warehouse, tables, calls, run_id))
+    counted = with_row_counts(calls, gather_evidence(warehouse, calls, run_id, toolbox=toolbox))
     in_plan_order = F.expr("sort_array(collect_list(struct(place, row_count))).row_count AS row_counts")
     cited = "zip_with(calls, row_counts, (call, n) -> struct(call.tool, call.argument, call.call_id, n AS row_count))"
     outcomes = decisions.join(counted.groupBy("incident_id").agg(in_plan_order), "incident_id", "left")
@@ -148,9 +162,9 @@ def record_evidence(warehouse: Warehouse, tables: Tables, decisions: DataFrame,
     return TriageRecord(warehouse.append("triage_outcomes", outcomes, run_id))
 
 
-def _carry_out(warehouse: Warehouse, tables: Tables, decisions: DataFrame, run_id: str) -> TriageRecord:
+def _carry_out(warehouse: Warehouse, decisions: DataFrame, run_id: str, toolbox: Toolbox | None) -> TriageRecord:
     """Each write reads the stored result of the one before and happens once per run, so this can be repeated."""
-    record = record_evidence(warehouse, tables, decisions, run_id)
+    record = record_evidence(warehouse, decisions, run_id, toolbox)
     advice = record.decisions.where("recommended_play IS NOT NULL")
     warehouse.append("triage_recommendations", as_recommendations(advice, warehouse.caller.name), run_id)
     warehouse.update("incidents", record.decisions, run_id)

@@ -1,18 +1,22 @@
 import json
 import random
+import re
+from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, Stopped, at, bag, by_key, settings, shuffled_rows, stopping_at, table
+from tests.support import AS_IF_LARGE, Stopped, at, bag, by_key, final_plan, settings, shuffled_rows, stopping_at, table
 from watchfloor import GUEST
 from watchfloor.cases.evidence import call_cells, cell_table, rows_by_call
 from watchfloor.cases.files import with_evidence_outline
 from watchfloor.governance.masks import REDACTED
 from watchfloor.governance.redaction import publish_redacted
+from watchfloor.operators.mentions import PASS_BYTES
 from watchfloor.runbook.mining import scenario_plan
 from watchfloor.runbook.review import NoApprovedRules
 from watchfloor.streaming.incidents import start_triage
@@ -21,7 +25,7 @@ from watchfloor.tools.dossier import dossiers
 from watchfloor.tools.registry import TOOLS
 from watchfloor.tools.sql_functions import TOOL_TABLES, register_tools
 from watchfloor.tools.usage import tool_usage
-from watchfloor.triage import matching
+from watchfloor.triage import matching, queries
 from watchfloor.triage.job import recover_stopped_run, run_triage
 from watchfloor.triage.loop import loop_state, reset_loop, run_closed_loop
 from watchfloor.triage.scoring import audit_recommendations
@@ -72,18 +76,36 @@ def assert_all_advised_once(warehouse):
     assert len(evidence_of(warehouse, "I00")["blast_radius"]) == MATCHED + 1
 
 
-@pytest.mark.parametrize("inline_terms", [matching.INLINE_TERMS, 3], ids=["inline", "joined"])
-def test_matching_equals_exact_fractions(spark, monkeypatch, inline_terms):
-    monkeypatch.setattr(matching, "INLINE_TERMS", inline_terms)
-    chance = random.Random(5)
+def every_subset_of_seven_tokens(chance):
     words = [f"<{letter}>" for letter in "abcdefg"]
     rules = {f"R{n}": (chance.sample(words, chance.randrange(5)), chance.choice([None, 0, 5])) for n in range(14)}
-    narratives = ["".join(word for bit, word in enumerate(words) if pick >> bit & 1) for pick in range(2 ** len(words))]
+    return rules, ["".join(word for bit, word in enumerate(words) if pick >> bit & 1) for pick in range(2**7)]
+
+
+def thousands_of_overlapping_tokens(chance):
+    """All 5,461 words of up to six letters out of four, and some with so many holders that shares outgrow 64 bits."""
+    words = ["z", *("".join(letters) for size in range(1, 7) for letters in product("abcé", repeat=size))]
+    chance.shuffle(words)
+    rules = {f"R{n}": ({*words[n::400], *words[n:90]}, chance.choice([None, 0, 5])) for n in range(400)}
+    return rules, ["", *words[:40], *("".join(chance.choices("abcé", k=7 + size)) for size in range(150))]
+
+
+@pytest.mark.parametrize(
+    ("runbook", "pass_bytes"),
+    [
+        (every_subset_of_seven_tokens, PASS_BYTES),
+        (thousands_of_overlapping_tokens, PASS_BYTES),
+        (every_subset_of_seven_tokens, 200),
+    ],
+)
+def test_matching_equals_exact_fractions(spark, runbook, pass_bytes):
+    rules, narratives = runbook(random.Random(5))
+    holders = Counter(token for tokens, _ in rules.values() for token in tokens)
 
     def winner(narrative):
         def rank(rule):
             tokens, evidence = rules[rule]
-            shares = [Fraction(1, sum(t in other for other, _ in rules.values())) for t in tokens if t in narrative]
+            shares = [Fraction(1, holders[token]) for token in tokens if token in narrative]
             return -sum(shares), evidence is None, -(evidence or 0), rule
 
         score, *_, rule = min(map(rank, rules))
@@ -94,11 +116,12 @@ def test_matching_equals_exact_fractions(spark, monkeypatch, inline_terms):
         {"rule_id": rule, "symptom_pattern": ", ".join(tokens), "evidence_count": evidence, "status": "approved"}
         for rule, (tokens, evidence) in rules.items()
     ]
-    unapproved = {"rule_id": "A", "symptom_pattern": ",".join(words), "status": "proposed"}
+    unapproved = {"rule_id": "A", "symptom_pattern": ",".join(holders), "status": "proposed"}
     incidents = table(spark, "incidents", *({"incident_id": text, "narrative": text.upper()} for text in narratives))
-    matched = matching.match_incidents(incidents, table(spark, "runbook_rules", *rule_rows, unapproved))
+    matched = matching.match_incidents(incidents, table(spark, "runbook_rules", *rule_rows, unapproved), pass_bytes)
     decisions = matched.select("incident_id", "matched_rule_id", "score", "matched_tokens")
     assert sorted(map(tuple, decisions.collect())) == sorted(map(winner, narratives))
+    assert re.findall("ArrowEvalPython|Exchange|Generate", final_plan(decisions)) == ["ArrowEvalPython"]
 
 
 @pytest.mark.parametrize("limits", [(), ("FILTERED_CALLS", "BROADCAST_BYTES")], ids=["filtered", "shuffled"])
@@ -259,3 +282,15 @@ def test_the_closed_loop_passes_its_gate_and_stores_what_it_scored(stocked):
     triaged = sum(row.triaged for row in result.by_label.collect())
     assert stocked["triage_recommendations"].count() == triaged
     assert stocked["incidents"].where("status = 'triaged'").count() == triaged
+
+
+def test_the_cells_by_call_hold_each_row_of_each_distinct_call_once(spark, tiny_tables):
+    calls = queries.triage_evidence(spark, tiny_tables).where("row_count > 0").select("tool", "argument", "row_count")
+    expected = [
+        (tool, argument, row_no, field)
+        for tool, argument, row_count in calls.distinct().collect()
+        for row_no in range(row_count)
+        for field in TOOLS[tool].outputs
+    ]
+    cells = queries.evidence_cells_by_call(spark, tiny_tables).where("item_no = 0")
+    assert bag(cells.select("tool", "argument", "row_no", "field")) == bag(expected)

@@ -4,6 +4,8 @@ Imported recommendations carry it inline in ``evidence``, a JSON object from too
 returned. Those made here name their ``evidence_calls``, whose rows are stored once per call in ``tool_outputs``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,45 +65,41 @@ def cell_table(recommendations: DataFrame, tables: Tables) -> DataFrame:
     A tool that found nothing and a cell that holds nothing each keep one row, with nulls. A call's cells appear under
     every recommendation that names it; to store the cells of a whole queue, take :func:`call_cells` instead.
     """
-    documents = recommendations.selectExpr("recommendation_id", "evidence", "0L AS first_row")
+    documents, cited = recommendations.select("recommendation_id", "evidence"), []
     if "tool_outputs" in tables:
         before = rows_in("filter(slice(evidence_calls, 1, place), own -> own.tool = cited.tool)")
         citations = recommendations.selectExpr("*", "posexplode(evidence_calls) AS (place, cited)").selectExpr(
             "recommendation_id", "cited.call_id", "cited.tool", f"{before} AS before", f"{EVIDENCE_SIZES} AS sizes"
         )
-        rows = _row_documents(narrow(tables["tool_outputs"], citations, ["call_id"]))
-        found = citations.join(rows, "call_id").selectExpr("recommendation_id", "evidence", "before + first_row")
-        nothing = citations.where("sizes[tool] = 0").selectExpr("recommendation_id", _document("''"), "0L").distinct()
-        documents = documents.union(found).union(nothing)
-    return _cells(documents, "recommendation_id").withColumn("row_no", F.col("row_no").cast("int"))
+        nothing = citations.where("sizes[tool] = 0").selectExpr("recommendation_id", _document("''")).distinct()
+        documents = documents.union(nothing)
+        by_call = call_cells(narrow(tables["tool_outputs"], citations, ["call_id"]))
+        found = citations.select("recommendation_id", "call_id", "before").join(by_call, "call_id")
+        cited.append(found.withColumn("row_no", F.expr("int(before + row_no)")).drop("call_id", "argument", "before"))
+    return reduce(DataFrame.unionByName, cited, _cells(documents))
 
 
 def call_cells(outputs: DataFrame) -> DataFrame:
-    """:func:`cell_table` for rows of ``tool_outputs``, keyed by ``call_id`` and so no larger than those rows."""
-    return _cells(_row_documents(outputs), "call_id")
-
-
-def _row_documents(outputs: DataFrame) -> DataFrame:
-    """Each output row as inline evidence of its own, with its place in the call."""
-    return numbered_outputs(outputs).selectExpr("call_id", _document("output"), "row_no - 1 AS first_row")
+    """:func:`cell_table` for rows of ``tool_outputs``, by ``call_id`` and ``argument``. Each row is parsed once."""
+    rows = numbered_outputs(outputs).selectExpr("call_id", "argument", "row_no - 1 AS in_call", _document("output"))
+    return _cells(rows).withColumn("row_no", F.col("in_call")).drop("in_call")
 
 
 def _document(rows: str) -> str:
     return f"""concat('{{"', tool, '":[', {rows}, ']}}') AS evidence"""
 
 
-def _cells(documents: DataFrame, key: str) -> DataFrame:
+def _cells(documents: DataFrame) -> DataFrame:
+    keys = [column for column in documents.columns if column != "evidence"]
     read = computed_once(documents, tools=readable_evidence("evidence", "string"), strings=_string_cells("evidence"))
-    tools = read.selectExpr(key, "first_row", "strings", "explode(tools) AS (tool, rows)")
+    tools = read.selectExpr(*keys, "strings", "explode(tools) AS (tool, rows)")
     rows = tools.selectExpr(
-        key,
-        "first_row",
+        *keys,
         "tool",
         f"int(array_position(array({listed(TOOL_PARAMETERS)}, tool), tool)) AS tool_order",
         "posexplode_outer(zip_with(rows, coalesce(strings[tool], array()), (cells, flags) -> struct(cells, flags)))"
         " AS (row_no, line)",
     )
-    rows = rows.withColumn("row_no", F.expr("first_row + row_no")).drop("first_row")
     cells = rows.where("line IS NULL OR size(line.cells) > 0").selectExpr(
         "*", "explode_outer(line.cells) AS (field, text)"
     )

@@ -8,6 +8,9 @@ from watchfloor.vocabulary import INVESTIGATIVE_STEPS, PLAYS, SYMPTOMS
 # What is kept of an investigation next to its features.
 CASE_COLUMNS = ("investigation_id", "related_account_id", "title", "severity")
 
+# The text of an investigation that is searched for tokens.
+CASE_TEXT = folded(r"concat_ws('\n', summary, detailed_notes)")
+
 FEATURE_VOCABULARIES = {
     "symptoms": SYMPTOMS,
     "investigative_steps": INVESTIGATIVE_STEPS,
@@ -20,9 +23,8 @@ def extract_features(investigations: DataFrame) -> DataFrame:
 
     ``raw_reply`` is null; it is filled when a language model does the reading instead.
     """
-    text = folded(r"concat_ws('\n', summary, detailed_notes)")
     outcome = trimmed(r"regexp_extract(detailed_notes, r'Outcome: ([^.]*+)\.', 1)")
-    texts = investigations.selectExpr("*", f"{text} AS text")
+    texts = investigations.selectExpr("*", f"{CASE_TEXT} AS text")
     return texts.selectExpr(
         *CASE_COLUMNS,
         *(f"{mentioned('text', tokens)} AS {name}" for name, tokens in FEATURE_VOCABULARIES.items()),

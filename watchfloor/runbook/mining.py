@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -68,12 +68,13 @@ def mine_rules(features: DataFrame) -> DataFrame:
 
 
 def scenario_plan(scenario: Scenario) -> str:
-    """The plan that runs a scenario's tools on the incident and then recommends its play."""
-    steps = [
-        {"action": tool, "args": {TOOL_PARAMETERS[tool]: TOOL_ARGUMENTS[TOOL_PARAMETERS[tool]]}}
-        for tool in scenario.tools
-    ]
-    return json.dumps([*steps, {"action": DECISION, "args": {"play": scenario.play}}])
+    return action_plan(scenario.tools, scenario.play)
+
+
+def action_plan(tools: Iterable[str], play: str) -> str:
+    """The plan that runs ``tools`` on the incident and then recommends ``play``."""
+    steps = [{"action": tool, "args": {TOOL_PARAMETERS[tool]: TOOL_ARGUMENTS[TOOL_PARAMETERS[tool]]}} for tool in tools]
+    return json.dumps([*steps, {"action": DECISION, "args": {"play": play}}])
 
 
 def _title(scenario: Scenario) -> str:

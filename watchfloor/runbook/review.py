@@ -33,11 +33,11 @@ def pending_rules(rules: DataFrame) -> DataFrame:
     return number_rows(pending, order).withColumn("position", F.expr("int(position)"))
 
 
-def approve_all(warehouse: Warehouse, at: datetime | None = None) -> None:
-    """Approve every proposed rule in the caller's name. Earlier decisions stand."""
+def approve_all(warehouse: Warehouse, at: datetime | None = None) -> DataFrame:
+    """Approve every proposed rule in the caller's name, and return those decisions. Earlier ones stand."""
     _require_privilege(warehouse)
     proposed = warehouse["runbook_rules"].where("status = 'proposed'")
-    _record(warehouse, proposed.selectExpr("rule_id", "'approved' AS status"), at)
+    return _record(warehouse, proposed.selectExpr("rule_id", "'approved' AS status"), at)
 
 
 def apply_decisions(warehouse: Warehouse, decisions: DataFrame, at: datetime | None = None) -> None:
@@ -63,9 +63,9 @@ def _require_privilege(warehouse: Warehouse) -> None:
         raise PermissionError(f"{warehouse.caller.name} is not privileged and may not decide on rules")
 
 
-def _record(warehouse: Warehouse, decisions: DataFrame, at: datetime | None) -> None:
+def _record(warehouse: Warehouse, decisions: DataFrame, at: datetime | None) -> DataFrame:
     stamp = {
         "reviewed_by": F.lit(warehouse.caller.name),
         "reviewed_at": F.current_timestamp() if at is None else F.lit(at),
     }
-    warehouse.update("runbook_rules", decisions.withColumns(stamp))
+    return warehouse.update("runbook_rules", decisions.withColumns(stamp))

@@ -1,18 +1,21 @@
-"""The whole loop from a clean slate: reset, mine, approve, triage, score."""
+"""The whole loop in one job: from a clean slate to a score, or from what triage left uncovered to a better runbook."""
 
 import logging
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchfloor.plans.steps import ends_in_decision, with_steps
-from watchfloor.runbook.job import build_runbook
+from watchfloor.runbook.induction import Induction, induce_rules
+from watchfloor.runbook.job import build_runbook, propose_rules
 from watchfloor.runbook.review import approve_all
 from watchfloor.session import pin, side_by_side
 from watchfloor.sources.schemas import Tables
 from watchfloor.sources.warehouse import Warehouse
-from watchfloor.triage.job import run_triage, stopped_run
+from watchfloor.triage.job import run_triage, stopped_run, triage_uncovered
+from watchfloor.triage.matching import uncovered_incidents
 from watchfloor.triage.scoring import ACCURACY_THRESHOLD, gate, queue_accuracy
 
 log = logging.getLogger(__name__)
@@ -25,6 +28,15 @@ class LoopResult:
     passed: bool
 
 
+@dataclass(frozen=True)
+class Feedback:
+    """The learned ``rules``, each with the uncovered incidents that it ``recovered``, and their total numbers."""
+
+    rules: DataFrame
+    uncovered_before: int
+    uncovered_after: int
+
+
 def reset_loop(warehouse: Warehouse) -> None:
     """Clear rules and recommendations, and put the handled incidents back in the queue.
 
@@ -56,8 +68,7 @@ def run_closed_loop(warehouse: Warehouse, threshold: float = ACCURACY_THRESHOLD)
 
     This approves rules unread and discards earlier recommendations, so run it on a working copy.
     """
-    if not warehouse.caller.privileged:
-        raise PermissionError(f"{warehouse.caller.name} is not privileged and could not approve the new rules")
+    _require_approver(warehouse)
     reset_loop(warehouse)
     build_runbook(warehouse)
     undecided = with_steps(warehouse["runbook_rules"]).where(f"NOT {ends_in_decision('steps')}").first()
@@ -68,3 +79,31 @@ def run_closed_loop(warehouse: Warehouse, threshold: float = ACCURACY_THRESHOLD)
     overall = gate(by_label, threshold).first()
     log.info("%s%% of the plays are right, which %s", overall.pct, "passes" if overall.passed else "fails")
     return LoopResult(by_label, overall.pct, overall.passed)
+
+
+def learn_runbook(warehouse: Warehouse, settings: Induction = Induction()) -> DataFrame:
+    """Replace the runbook by rules induced from the investigations and the queue's gaps, and return them by id.
+
+    The rules await review. If none has a valid plan, the old runbook stays.
+    """
+    gaps = uncovered_incidents(warehouse["incidents"])
+    propose_rules(warehouse, induce_rules(warehouse["investigations"], gaps, settings))
+    return warehouse["runbook_rules"].orderBy("rule_id")
+
+
+def run_feedback_loop(warehouse: Warehouse, settings: Induction = Induction()) -> Feedback:
+    """Triage the backlog, learn a runbook with what stays uncovered, approve it unread, and triage those gaps again."""
+    _require_approver(warehouse)
+    run_triage(warehouse)
+    learn_runbook(warehouse, settings)
+    approve_all(warehouse)
+    retried = triage_uncovered(warehouse).decisions
+    before, after = retried.selectExpr("count(*)", "count_if(status = 'uncovered')").first()
+    log.info("%d incidents were uncovered, and with the learned runbook %d still are", before, after)
+    wins = retried.groupBy(F.col("matched_rule_id").alias("rule_id")).agg(F.expr("count(*) AS recovered"))
+    return Feedback(warehouse["runbook_rules"].join(wins, "rule_id", "left").fillna(0, ["recovered"]), before, after)
+
+
+def _require_approver(warehouse: Warehouse) -> None:
+    if not warehouse.caller.privileged:
+        raise PermissionError(f"{warehouse.caller.name} is not privileged and could not approve the new rules")

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.cases.evidence import rows_by_call
+from watchfloor.cases.evidence import call_cells, rows_by_call
 from watchfloor.governance.policy import GUEST
 from watchfloor.governance.redaction import publish_redacted
 from watchfloor.operators.ordered import top
-from watchfloor.plans.binding import bound_arguments
+from watchfloor.plans.binding import bound_arguments, plan_outlines
 from watchfloor.runbook.review import approved_rules
 from watchfloor.sources.files import TIMESTAMP_FORMAT
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.triage import job, scoring
-from watchfloor.triage.loop import loop_state, reset_loop, run_closed_loop
+from watchfloor.triage.evidence import gather_evidence
+from watchfloor.triage.loop import loop_state, reset_loop, run_closed_loop, run_feedback_loop
 from watchfloor.triage.matching import match_incidents, new_incidents, routing_changes
 
 # The main fields of the five tools, which an export shows as columns.
@@ -38,10 +39,17 @@ def plan_argument_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
 def triage_evidence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run and store the tool steps of every matched plan, and say how many rows each call returned."""
     warehouse, run_id = Warehouse.trial(spark, sf_dir), new_batch_name()
-    record = job.record_evidence(warehouse, warehouse, _record_decisions(warehouse, run_id), run_id)
+    record = job.record_evidence(warehouse, _record_decisions(warehouse, run_id), run_id)
     return record.evidence().drop("call_id")
 
 
+def evidence_cells_by_call(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The evidence for the whole queue as searchable cells, each once however many incidents cite its call."""
+    warehouse, run_id = Warehouse.trial(spark, sf_dir), new_batch_name()
+    gather_evidence(warehouse, _record_decisions(warehouse, run_id).selectExpr("inline(calls)"), run_id)
+    return call_cells(warehouse["tool_outputs"]).select("tool", "argument", "row_no", "field", "item_no", "value")
+
+
 def triage_evidence_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Triage the queue, publish all its evidence redacted, and return each row as an unprivileged reader finds it."""
     warehouse = Warehouse.trial(spark, sf_dir)
@@ -97,6 +105,13 @@ def closed_loop_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_closed_loop(Warehouse.trial(spark, sf_dir)).by_label
 
 
+def runbook_feedback_loop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn the next runbook from past cases and from what triage left uncovered, and say what each rule recovers."""
+    return plan_outlines(run_feedback_loop(Warehouse.trial(spark, sf_dir)).rules).select(
+        "rule_id", "symptom_pattern", "evidence_count", "play", "confidence", "actions", "recovered"
+    )
+
+
 def accuracy_by_scenario(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored recommendations scored against the hidden labels, per scenario."""
     tables = Warehouse.reading(spark, sf_dir)

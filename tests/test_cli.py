@@ -1,5 +1,6 @@
 import pytest
 
+from tests.support import bag
 from watchfloor.cli import main
 from watchfloor.governance.masks import REDACTED
 
@@ -67,3 +68,25 @@ def test_stored_memberships_decide_when_no_file_is_given(stocked, capsys):
     for change, masked in (("--add", False), ("--remove", True)):
         run("ben", "members", "soc", change, "cy")
         assert (REDACTED in run("cy", "tool", "get_account_risk", "ACC-001024")) == masked
+
+
+def test_a_removed_member_stays_out_although_the_file_still_lists_them(run, capsys):
+    run("members", "soc", "--add", "cy", "--remove", "ana")
+    for user, masked in (("ana", True), ("cy", False)):
+        run("tool", "get_account_risk", "ACC-001024", user=user)
+        assert (REDACTED in capsys.readouterr().out) == masked
+    with pytest.raises(PermissionError):
+        run("review", "--approve-all")
+
+
+def test_from_learning_over_review_to_a_second_triage_of_the_gaps(run, stocked, tmp_path):
+    before = bag(stocked["incidents"].select("status"))
+    assert run("learn-runbook", "--min-rules", "1", "--max-rules", "2") == run("review", "--approve-all") == 0
+    assert run("triage", "--uncovered") == run("export-cells", str(tmp_path / "cells")) == 0
+    after = bag(stocked["incidents"].select("status"))
+    assert after[("uncovered",)] < before[("uncovered",)] == stocked["triage_outcomes"].count()
+
+
+def test_a_summary_across_tables_is_masked_like_any_other_read(run, capsys):
+    run(*"summarise --by accounts.email --measure top max account_risk_scores risk_score".split(), user="cy")
+    assert f"|{REDACTED}|NULL|" in capsys.readouterr().out

@@ -8,9 +8,11 @@ import pkgutil
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from fractions import Fraction
 from functools import partial
 
-from watchfloor.cases.evidence import cell_table
+from watchfloor.analytics.relations import Measure, summarise
+from watchfloor.cases.evidence import call_cells, cell_table
 from watchfloor.cases.files import case_files
 from watchfloor.feed.exports import publish_feed, publish_urls, published_indicators
 from watchfloor.feed.indicators import feed_indicators
@@ -21,16 +23,18 @@ from watchfloor.foundation.job import build_foundation
 from watchfloor.foundation.load import SOURCE_TIERS, load_table
 from watchfloor.foundation.tenants import Tenant
 from watchfloor.functions.sql import constant_table
-from watchfloor.governance.memberships import caller_now, change_memberships
+from watchfloor.governance.memberships import change_memberships, signed_in
 from watchfloor.governance.policy import Policy
 from watchfloor.governance.redaction import publish_redacted
 from watchfloor.learning import classifier
 from watchfloor.models.agent import Agent, advise, answer_chats
 from watchfloor.models.extraction import extract_with_model
-from watchfloor.models.prompting import Pace
+from watchfloor.models.ledger import ReplyLedger
+from watchfloor.models.prompting import Model, Pace
 from watchfloor.models.routing import route_with_model
 from watchfloor.models.synthesis import draft_with_model
 from watchfloor.operators.joins import restrict
+from watchfloor.runbook.induction import Induction
 from watchfloor.runbook.job import build_runbook
 from watchfloor.runbook.review import apply_decisions, approve_all, pending_rules
 from watchfloor.session import build_session
@@ -42,13 +46,15 @@ from watchfloor.streaming.landing import Landing
 from watchfloor.streaming.risk import start_current_risk, start_signal_bursts
 from watchfloor.tools.enrichment import store_enrichments
 from watchfloor.tools.registry import TOOLS, call_tool
-from watchfloor.triage.job import SCHEDULED_BATCH, recover_stopped_run, run_triage
-from watchfloor.triage.loop import reset_loop, run_closed_loop
-from watchfloor.triage.matching import match_incidents, new_incidents
+from watchfloor.triage.job import SCHEDULED_BATCH, next_batch, recover_stopped_run, run_triage, triage_uncovered
+from watchfloor.triage.loop import learn_runbook, reset_loop, run_closed_loop, run_feedback_loop
+from watchfloor.triage.matching import match_incidents
 from watchfloor.triage.scoring import ACCURACY_THRESHOLD
 
 Options = argparse.Namespace
 
+RULE_LISTING = ("rule_id", "name", "symptom_pattern", "evidence_count", "confidence")
+
 STREAMS = {
     "triage": start_triage,
     "feed": start_feed_register,
@@ -66,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options.policy = Policy(options.privileged_group, options.extra_users, _memberships(options.memberships))
     spark = build_session(f"watchfloor {options.job}")
     warehouse = Warehouse(spark, options.warehouse, options.source)
-    return options.run(warehouse.as_caller(caller_now(warehouse, options.policy, options.user)), options) or 0
+    return options.run(signed_in(warehouse, options.policy, options.user), options) or 0
 
 
 def _foundation(warehouse: Warehouse, options: Options) -> None:
@@ -105,6 +111,13 @@ def _sql(warehouse: Warehouse, options: Options) -> None:
     warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
+def _summarise(warehouse: Warehouse, options: Options) -> None:
+    """Group and measure tables that the documented relations link, without counting any row twice."""
+    measures = {name: Measure(*definition) for name, *definition in options.measure}
+    result = summarise(warehouse, options.by, measures)
+    result.orderBy(*range(1, len(result.columns) + 1)).show(options.rows, truncate=False)
+
+
 def _publish_feed(warehouse: Warehouse, options: Options) -> None:
     """Publish the landed feed as files of indicators, payloads and URLs."""
     publish_feed(warehouse["feed_records"], f"{options.folder}/feed")
@@ -123,7 +136,7 @@ def _merge_feed(warehouse: Warehouse, options: Options) -> None:
 
 def _enrich(warehouse: Warehouse, options: Options) -> None:
     """Store the feed's verdict on every artifact in the open queue."""
-    store_enrichments(warehouse, new_incidents(warehouse["incidents"]).select("indicator_value"))
+    store_enrichments(warehouse, next_batch(warehouse).select("indicator_value"))
 
 
 def _tool(warehouse: Warehouse, options: Options) -> None:
@@ -143,14 +156,30 @@ def _evidence(warehouse: Warehouse, options: Options) -> None:
     cells.orderBy("recommendation_id", "tool_order", "row_no", "field", "item_no").show(options.rows, truncate=False)
 
 
+def _export_cells(warehouse: Warehouse, options: Options) -> None:
+    """Write all stored tool outputs as searchable cells, each once however many recommendations cite it."""
+    call_cells(warehouse["tool_outputs"]).write.parquet(options.output)
+
+
 def _build_runbook(warehouse: Warehouse, options: Options) -> None:
     """Replace the runbook by rules mined from past investigations, all awaiting review."""
     steps = {}
     if options.model:
-        steps["extract"] = partial(extract_with_model, model=options.model, pace=_pace(options))
-        steps["draft"] = partial(draft_with_model, model=options.model)
-    rules = build_runbook(warehouse, **steps)
-    rules.select("rule_id", "name", "symptom_pattern", "evidence_count", "confidence").show(truncate=False)
+        model, ledger = _model(options), _ledger(warehouse, options)
+        steps["extract"] = partial(extract_with_model, model=model, pace=_pace(options), ask=ledger.ask)
+        steps["draft"] = partial(draft_with_model, model=model)
+    build_runbook(warehouse, **steps).select(*RULE_LISTING).show(truncate=False)
+
+
+def _learn_runbook(warehouse: Warehouse, options: Options) -> None:
+    """Replace the runbook by rules learned from past investigations and uncovered incidents, all awaiting review."""
+    learn_runbook(warehouse, _induction(options)).select(*RULE_LISTING).show(options.rows, truncate=False)
+
+
+def _feedback_loop(warehouse: Warehouse, options: Options) -> None:
+    """Triage, learn a runbook with what stays uncovered, approve it, and triage those incidents again."""
+    rules = run_feedback_loop(warehouse, _induction(options)).rules
+    rules.orderBy("rule_id").select(*RULE_LISTING, "recovered").show(options.rows, truncate=False)
 
 
 def _review(warehouse: Warehouse, options: Options) -> None:
@@ -165,24 +194,28 @@ def _review(warehouse: Warehouse, options: Options) -> None:
 
 
 def _triage(warehouse: Warehouse, options: Options) -> None:
-    """Finish what a stopped run left over, then triage the oldest new incidents."""
+    """Finish what a stopped run left over, then triage the oldest new incidents, or the uncovered ones again."""
     router = match_incidents
     if options.model:
-        router = partial(route_with_model, model=options.model, pace=_pace(options))
+        ledger = _ledger(warehouse, options)
+        router = partial(route_with_model, model=_model(options), pace=_pace(options), ask=ledger.answered)
     recover_stopped_run(warehouse)
-    run_triage(warehouse, None if options.all else options.limit, router)
+    if options.uncovered:
+        print(triage_uncovered(warehouse, router).summary())
+    else:
+        run_triage(warehouse, None if options.all else options.limit, router)
 
 
 def _agent(warehouse: Warehouse, options: Options) -> None:
     """Let a language model investigate the new incidents that have no recommendation yet."""
     advised = warehouse["triage_recommendations"].select("incident_id").distinct()
-    waiting = new_incidents(warehouse["incidents"]).join(advised, "incident_id", "left_anti")
-    advise(warehouse, waiting, Agent(options.model, _pace(options))).groupBy("outcome").count().show()
+    waiting = next_batch(warehouse).join(advised, "incident_id", "left_anti")
+    advise(warehouse, waiting, Agent(_model(options), _pace(options))).groupBy("outcome").count().show()
 
 
 def _chats(warehouse: Warehouse, options: Options) -> None:
     """Let a language model answer every chat in the conversations, each under the masks of whoever asked."""
-    callers, agent = warehouse.spark.read.parquet(options.callers), Agent(options.model, _pace(options))
+    callers, agent = warehouse.spark.read.parquet(options.callers), Agent(_model(options), _pace(options))
     answer_chats(warehouse, warehouse["conversations"], callers, options.policy, agent).write.parquet(options.output)
 
 
@@ -214,7 +247,7 @@ def _train(warehouse: Warehouse, options: Options) -> None:
 def _classify(warehouse: Warehouse, options: Options) -> None:
     """Store the saved classifier's scenario for each new incident."""
     model = classifier.load_classifier(warehouse.spark, warehouse.folder("scenario_classifier"))
-    warehouse.replace("predicted_scenarios", classifier.classify(new_incidents(warehouse["incidents"]), model))
+    warehouse.replace("predicted_scenarios", classifier.classify(next_batch(warehouse), model))
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
@@ -230,6 +263,18 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
         query.awaitTermination()
 
 
+def _induction(options: Options) -> Induction:
+    return Induction(options.min_rules, options.max_rules, options.min_share)
+
+
+def _model(options: Options) -> Model:
+    return pkgutil.resolve_name(options.model)
+
+
+def _ledger(warehouse: Warehouse, options: Options) -> ReplyLedger:
+    return ReplyLedger(warehouse, options.model_name or options.model, options.attempts)
+
+
 def _pace(options: Options) -> Pace:
     return Pace(options.tasks, options.concurrency)
 
@@ -255,7 +300,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--source", help="read-only folder of <table>.parquet inputs")
     parser.add_argument("--privileged-group", required=True, type=_filled, help="its members see through the masks")
     parser.add_argument("--extra-users", default="", help="further privileged users, separated by commas")
-    parser.add_argument("--memberships", help="CSV file with the columns user and group (default: the stored ones)")
+    parser.add_argument("--memberships", help="CSV file of initial members (user, group); ignored once any are stored")
     parser.add_argument("--user", default=getpass.getuser(), help="on whose behalf to run (default: the login name)")
     parser.add_argument("--prefix", help="namespace prefix (default: derived from the user)")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
@@ -266,8 +311,13 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
+    def with_ledger(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command.add_argument("--model-name", help="under which replies are stored and reused (default: as --model)")
+        command.add_argument("--attempts", type=int, default=ReplyLedger.max_attempts, help="calls per prompt and run")
+        return with_model(command)
+
     def with_model(command: argparse.ArgumentParser, required: bool = False) -> argparse.ArgumentParser:
-        command.add_argument("--model", type=pkgutil.resolve_name, required=required, help="package.module:function")
+        command.add_argument("--model", required=required, help="package.module:function")
         command.add_argument("--tasks", type=int, help="tasks that call the model (default: those that read the rows)")
         command.add_argument("--concurrency", type=int, default=1, help="model calls in flight per task")
         return command
@@ -291,6 +341,10 @@ def _parser() -> argparse.ArgumentParser:
     members.add_argument("--remove", nargs="+", default=[], metavar="USER")
     job("compact", _compact).add_argument("table", choices=TABLES, metavar="table")
     job("sql", _sql).add_argument("statement")
+    summary = job("summarise", _summarise)
+    summary.add_argument("--by", nargs="+", default=[], metavar="TABLE.COLUMN")
+    measure = ("NAME", "FUNCTION", "TABLE", "VALUE")
+    summary.add_argument("--measure", nargs=len(measure), action="append", required=True, metavar=measure)
     job("publish-feed", _publish_feed).add_argument("folder", type=_filled)
     merge = job("merge-feed", _merge_feed)
     merge.add_argument("--indicators", help="published JSON lines to merge in place of the landed records")
@@ -303,15 +357,21 @@ def _parser() -> argparse.ArgumentParser:
     tool.add_argument("argument")
     job("case", _case).add_argument("incident_id")
     job("evidence", _evidence).add_argument("incident_id")
+    job("export-cells", _export_cells).add_argument("output", help="new folder for the cells")
 
-    with_model(job("build-runbook", _build_runbook))
+    with_ledger(job("build-runbook", _build_runbook))
+    for command in (job("learn-runbook", _learn_runbook), job("feedback-loop", _feedback_loop)):
+        command.add_argument("--min-rules", type=int, default=Induction.min_rules)
+        command.add_argument("--max-rules", type=int, default=Induction.max_rules)
+        command.add_argument("--min-share", type=Fraction, default=Induction.min_share, help="of gaps, for a new term")
     review = job("review", _review)
     review.add_argument("--approve", nargs="+", default=[], metavar="RULE_ID")
     review.add_argument("--reject", nargs="+", default=[], metavar="RULE_ID")
     review.add_argument("--approve-all", action="store_true", help="approve every rule that is still proposed")
-    triage = with_model(job("triage", _triage))
+    triage = with_ledger(job("triage", _triage))
     triage.add_argument("--limit", type=int, default=SCHEDULED_BATCH, help="incidents to take (default: %(default)s)")
     triage.add_argument("--all", action="store_true", help="take the whole backlog")
+    triage.add_argument("--uncovered", action="store_true", help="take all uncovered incidents instead of new ones")
     with_model(job("agent", _agent), required=True)
     chats = with_model(job("chats", _chats), required=True)
     chats.add_argument("callers", help="Parquet table with the conv_id and caller of each chat")

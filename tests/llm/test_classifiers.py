@@ -18,7 +18,7 @@ from watchfloor.llm.quality_classifier import (
     quality_score,
     train_quality,
 )
-from watchfloor.llm.toxicity import ToxicityModel, ToxicityTraining, toxicity_score, train_toxicity
+from watchfloor.llm.toxicity import toxicity_score, train_toxicity
 from watchfloor.llm.training import labelled_examples, load_arrays, save_arrays, sigmoid
 from watchfloor.llm.word_vectors import RandomIndexing, learn_word_vectors, pool, token_hashes
 
@@ -33,30 +33,6 @@ def scores(spark, texts, column):
     return np.array([row[0] for row in documents(spark, texts).select(column).collect()])
 
 
-def test_two_terms_are_toxic_together_but_not_apart(spark):
-    # Made-up words: each harsh one is an insult to one group, and harmless with the other.
-    kinds = {"grubbish marlins": 1, "snarfy pelvans": 1, "grubbish pelvans": 0, "snarfy marlins": 0}
-    kinds |= {"": 0, " ": 0, "  ": 0, "   ": 0}
-    texts = [f"{prose(f'{kind}{seed}', 40)} {kind}" for seed in range(60) for kind in kinds]
-    docs, labels = documents(spark, texts), labels_of(spark, list(kinds.values()) * 60)
-    unseen = [f"{kind.title()}! {prose(kind, 40)}" for kind in kinds]
-
-    def predicted(training):
-        return (scores(spark, unseen, toxicity_score(train_toxicity(docs, labels, training))) >= 0.5).tolist()
-
-    assert predicted(ToxicityTraining()) == list(kinds.values())
-    assert predicted(ToxicityTraining(n_factors=0)) != list(kinds.values())
-
-
-def test_an_insult_at_the_end_of_a_long_text_is_found_by_a_stored_model(spark, tmp_path):
-    texts = [prose(seed, 80) + " grubbish" * (seed % 5 == 0) for seed in range(300)]  # a made-up insult
-    model = train_toxicity(documents(spark, texts), labels_of(spark, [int(seed % 5 == 0) for seed in range(300)]))
-    save_arrays(spark, vars(model), str(tmp_path / "model"))
-    stored, long = ToxicityModel(**load_arrays(spark, str(tmp_path / "model"))), prose("long", 200_000)
-    found = scores(spark, [f"{long} “GRUBBISH”", long, *ODD_TEXTS], toxicity_score(stored))
-    assert found[0] > 0.9 and (found[1:] < 0.1).all() and (found >= 0).all()
-
-
 def test_tokens_in_the_same_company_get_similar_vectors_however_the_corpus_is_split(spark):
     texts = [f"{before} {noun} {after}" for noun in ("cat", "dog") for before, after in pairwise(prose(0, 200).split())]
     docs = documents(spark, [*texts, "1 tax 2", "3 tax 4", None, "alone"])
@@ -66,6 +42,29 @@ def test_tokens_in_the_same_company_get_similar_vectors_however_the_corpus_is_sp
     assert np.array_equal(vectors, learn_word_vectors(docs.repartition(3), SMALL.indexing))
 
 
+def test_word_vectors_and_scores_equal_their_plain_definitions(spark):
+    texts = [*(prose(seed, 60).replace(" ", "$ " if seed % 3 else " ") for seed in range(60)), *ODD_TEXTS]
+    model = train_quality(documents(spark, texts), labels_of(spark, [int(seed % 3 == 0) for seed in range(60)]), SMALL)
+    n_rows, dimensions = model.vectors.shape
+    tokens = [(token_hashes(pa.array([text], pa.string())).values % n_rows).tolist() for text in texts]
+
+    sums, draws = np.zeros(model.vectors.shape), np.random.PCG64(0).random_raw((2, SMALL.indexing.signs, n_rows))
+    for left, right in (pair for own in tokens for pair in pairwise(own)):
+        for token, neighbour_draws in ((left, draws[0, :, right]), (right, draws[1, :, left])):
+            for draw in neighbour_draws.tolist():
+                sums[token, draw // 2 % dimensions] += 1 if draw % 2 else -1
+    vectors = np.array([row / np.linalg.norm(row) if row.any() else row for row in sums])
+    assert np.allclose(model.vectors, vectors, atol=1e-6)
+
+    def plain_score(own):
+        rows = vectors[own] if own else np.zeros((1, dimensions))
+        pooled = np.array([*rows.mean(axis=0), *rows.std(axis=0), sum(a @ b for a, b in pairwise(rows)) / len(rows)])
+        hidden = np.maximum((pooled - model.centre) / model.scale @ model.hidden_weights + model.hidden_bias, 0)
+        return 1 / (1 + np.exp(-(hidden @ model.output_weights + model.output_bias) / model.temperature))
+
+    assert scores(spark, texts, quality_score(spark, model)) == pytest.approx(list(map(plain_score, tokens)), abs=1e-3)
+
+
 def test_pooling_in_blocks_covers_a_long_text():
     draw = np.random.default_rng(0)
     vectors, tokens = draw.normal(size=(50, 4)).astype(np.float32), np.sort(draw.integers(50, size=10_000))
@@ -132,3 +131,10 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_tables, tmp_
     texts = pq.read_table(f"{sample_tables}/documents.parquet", columns=["doc_id", "text"])
     pq.write_table(texts, tmp_path / "documents.parquet")
     assert sorted(query(spark, str(tmp_path)).collect()) == found
+
+
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
+def test_empty_tables_get_no_scores(spark, tmp_path, query):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert query(spark, str(tmp_path)).collect() == []

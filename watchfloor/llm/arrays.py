@@ -55,6 +55,11 @@ class Ragged:
         marked = np.flatnonzero(mask)
         return Ragged(self.values[marked], np.searchsorted(marked, self.offsets))
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """The sequences with these numbers."""
+        places = ranges(self.offsets[rows], self.offsets[rows + 1] - self.offsets[rows])
+        return Ragged(self.values[places.values], places.offsets)
+
     def windows(self, width: int) -> "Ragged":
         """Per sequence, the places in ``values`` at which ``width`` of its own values begin."""
         return ranges(self.offsets[:-1], np.maximum(self.lengths - width + 1, 0))

@@ -1,152 +1,85 @@
-"""Scoring toxicity with a factorization machine over hashed terms (Rendle, "Factorization machines", 2010).
+"""Scoring toxicity with a :mod:`~watchfloor.llm.factorization` machine over hashed words and stems.
 
-Each term has a weight and a short vector of factors. A text's logit is the sum of its terms' weights plus, for every
-pair of them, the product of their factors. So two terms that are harmless apart, such as a harsh word and the name of
-a group, can be toxic together. A term counts once and the logit is not divided by the length, so that a few toxic words
-are not lost in a long text.
+Every term hashes to a slot with a weight and factors. So two terms that are harmless apart, such as a harsh word and
+the name of a group, can be toxic together. A term counts once and the logit is not divided by the length, so that a few
+toxic words are not lost in a long text.
+
+Each shard of the labelled examples is fitted by its own task, and the machines are averaged (Zinkevich, Weimer, Smola
+and Li, "Parallelized stochastic gradient descent", 2010). Only the fitted machines leave the executors.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row
 
-from watchfloor.functions.sql import exprs
 from watchfloor.llm.arrays import Ragged
-from watchfloor.llm.batches import map_column
+from watchfloor.llm.batches import map_column, map_parts
+from watchfloor.llm.factorization import Fitting, Machine, average, fit_machine
 from watchfloor.llm.scratch import scratch_tables
 from watchfloor.llm.terms import split_terms
-from watchfloor.llm.training import Arrays, descend, labelled_examples, log_odds, sigmoid
+from watchfloor.llm.training import labelled_examples, log_odds, sigmoid
+
+# The rows of the table that terms are hashed to.
+SLOTS = 2**22
 
 # A word also yields its beginnings of these lengths as terms, which its unseen inflections then share.
 STEM_LENGTHS = (4, 5, 6, 7)
 
+_FITTED = "shard int, slots binary, bias double, weights binary, factors binary"
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """How to fit the model. It is fitted in this process, on at most ``max_examples * max_terms`` bits."""
+    """The model is fitted on at most ``max_examples`` labelled documents, about ``shard_examples`` in each task."""
 
     max_examples: int = 50_000
-    max_terms: int = 4_096
-    min_evidence: float = 10.83  # the G statistic that a term unrelated to the label exceeds once in a thousand
-    n_factors: int = 8
-    penalty: float = 0.5  # on each weight's size and each factor vector's length, in units of one example's loss
-    dropout: float = 0.2  # the share of terms hidden in each step, so that one toxic word does not lean on the others
-    steps: int = 1_000
-    rate: float = 0.05
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    terms: np.ndarray  # sorted hashes
-    bias: np.ndarray
-    weights: np.ndarray
-    factors: np.ndarray
+    shard_examples: int = 4_500
+    fitting: Fitting = Fitting()
 
-    def logits(self, present: np.ndarray) -> np.ndarray:
-        """For rows of zeros and ones, one per term. The sum over pairs is half a square, less the diagonal."""
-        alone = self.weights - (self.factors**2).sum(axis=1) / 2
-        return self.bias + present @ alone + ((present @ self.factors) ** 2).sum(axis=1) / 2
 
-
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> Machine:
     """Fit the model to the texts of ``docs`` that ``labels (doc_id, label)`` marks as toxic (1) or not (0).
 
-    Spark counts all terms of the examples, and those most strongly tied to the label enter the model. See
-    :func:`~watchfloor.llm.training.labelled_examples` for odd rows. Without examples of both kinds no term has any
-    evidence, and every text gets the same score.
+    See :func:`~watchfloor.llm.training.labelled_examples` for odd rows. Without examples of both kinds, as on an empty
+    table, there is nothing to learn, and every text gets the smoothed share of toxic examples as its score.
     """
-    packed_terms = map_column("text", lambda texts: _hashed_terms(texts).distinct().to_binary(), "binary")
+    packed_slots = map_column("text", lambda texts: term_slots(texts).distinct().to_binary(), "binary")
     with scratch_tables(docs.sparkSession) as keep:
-        examples = keep(labelled_examples(docs, labels, packed_terms, training.max_examples))
-        terms = _telling_terms(examples, training)
-        bits = map_column("features", partial(_presence_bits, terms), "binary")
-        table = examples.select("doc_id", "label", bits.alias("bits")).toArrow().sort_by("doc_id")
-    present = Ragged.from_binary(table["bits"]).values.reshape(len(table), (len(terms) + 7) // 8)
-    return fit_machine(terms, present, table["label"].to_numpy(), training)
-
-
-def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
-    """The probability that the whole text is toxic. A null or empty text gets that of a text without known terms."""
-
-    def score(texts: pa.Array) -> pa.Array:
-        present = _presence(model.terms, _hashed_terms(texts))
-        return pa.array(sigmoid(model.logits(present.astype(np.float32)).astype(np.float64)))
-
-    return map_column(text, score, "double")
-
-
-def fit_machine(terms: np.ndarray, bits: np.ndarray, labels: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
-    """Minimise the penalised logistic loss on examples whose rows of packed ``bits`` say which ``terms`` they hold."""
-    random = np.random.default_rng(1)
-    parameters = {
-        "bias": np.array(log_odds(labels), np.float32),
-        "weights": np.zeros(len(terms), np.float32),
-        "factors": random.normal(0, 0.01, (len(terms), training.n_factors)).astype(np.float32),
-    }
-    model = ToxicityModel(terms, **parameters)
-
-    def gradients(rows: np.ndarray) -> Arrays:
-        present = np.unpackbits(bits[rows], axis=1, count=len(terms)).astype(np.float32)
-        present *= random.random(present.shape, np.float32) >= training.dropout
-        errors = (sigmoid(model.logits(present)) - labels[rows]).astype(np.float32) / len(rows)
-        by_term = errors @ present
-        pairwise = present.T @ (errors[:, None] * (present @ model.factors)) - by_term[:, None] * model.factors
-        lengths = np.linalg.norm(model.factors, axis=1, keepdims=True)
-        shrink = training.penalty / len(labels)
-        return {
-            "bias": errors.sum(),
-            "weights": by_term + shrink * np.sign(model.weights),
-            "factors": pairwise + shrink * model.factors / np.maximum(lengths, 0.1),
-        }
-
-    descend(parameters, gradients, len(labels) if len(terms) else 0, training.steps, training.rate)
-    return model
-
-
-def _telling_terms(examples: DataFrame, training: ToxicityTraining) -> np.ndarray:
-    """The terms whose presence depends most surely on the label, by the likelihood ratio statistic G."""
-    n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    listed = map_column("features", lambda packed: Ragged.from_binary(packed, "<u4").to_list(), "array<int>")
-    counts = (
-        examples.select("label", F.explode(listed).alias("term"))
-        .groupBy("term")
-        .agg(*exprs("count_if(label = 1) AS toxic", "count_if(label = 0) AS clean"))
-    )
-
-    def spread(first: Column, second: Column) -> Column:
-        both, one, other = (count * F.log(F.greatest(count, F.lit(1))) for count in (first + second, first, second))
-        return both - one - other
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    gain = spread(F.lit(n_toxic), F.lit(n_clean)) - spread(toxic, clean) - spread(n_toxic - toxic, n_clean - clean)
-    telling = counts.withColumn("evidence", 2 * gain).where(F.col("evidence") >= training.min_evidence)
-    best = telling.orderBy(F.desc("evidence"), "term").limit(training.max_terms).select("term").toArrow()
-    return np.sort(best["term"].to_numpy().view(np.uint32))
-
-
-def _hashed_terms(texts: pa.Array) -> Ragged:
-    """Per text, each word without its case, followed by its stems."""
+        examples = keep(labelled_examples(docs, labels, packed_slots, training.max_examples))
+        known = examples.select("label").toArrow()["label"].to_numpy()
+        if len(set(known)) < 2:
+            return Machine(np.empty(0, np.uint32), np.array(log_odds(known)), np.empty(0), np.empty((0, 0)))
+        shard = f"pmod(hash(doc_id), {math.ceil(len(known) / training.shard_examples)}) AS shard"
+        fitted = map_parts(examples.selectExpr("*", shard), "shard", partial(_fit_shard, training.fitting), _FITTED)
+        return average([_read_machine(row, training.fitting) for row in sorted(fitted.collect())])
+
+
+def toxicity_score(model: Machine, text: Column | str = "text") -> Column:
+    """The probability that the whole text is toxic. A null or empty text gets that of a text without telling terms."""
+    return map_column(text, lambda texts: pa.array(sigmoid(model.logits(term_slots(texts)))), "double")
+
+
+def term_slots(texts: pa.Array) -> Ragged:
+    """Per text, the slot of each word without its case, followed by those of its stems."""
     words = split_terms(texts, str.casefold).words()
     stems = [words.hashes(length).values + 1 for length in STEM_LENGTHS]  # a stem is not the word that it spells
     applies = words.lengths[:, None] > np.array([0, *STEM_LENGTHS])
-    by_word = Ragged.from_rows(np.column_stack([words.hashes().values, *stems]))
+    by_word = Ragged.from_rows(np.column_stack([words.hashes().values, *stems]) % SLOTS)
     return Ragged(by_word.values, by_word.offsets[words.starts.offsets]).where(applies.ravel())
 
 
-def _presence(terms: np.ndarray, found: Ragged) -> np.ndarray:
-    places = pc.index_in(found.values, value_set=pa.array(terms)).fill_null(len(terms)).to_numpy()
-    present = np.zeros((len(found), len(terms) + 1), bool)
-    present[found.owners(), places] = True
-    return present[:, :-1]
+def _fit_shard(fitting: Fitting, shard: pa.Table) -> pa.Table:
+    examples = shard.sort_by("doc_id")  # so that a task which is run again fits the same machine
+    machine = fit_machine(Ragged.from_binary(examples["features"], "<u4"), examples["label"].to_numpy(), fitting)
+    packed = {name: [values.tobytes()] for name, values in vars(machine).items()}
+    return pa.table({"shard": shard["shard"][:1], **packed, "bias": [float(machine.bias)]})
 
 
-def _presence_bits(terms: np.ndarray, packed: pa.Array) -> pa.Array:
-    bits = np.packbits(_presence(terms, Ragged.from_binary(packed, "<u4")), axis=1)
-    return Ragged.from_rows(bits).to_binary()
+def _read_machine(row: Row, fitting: Fitting) -> Machine:
+    weights, factors = (np.frombuffer(row[name], "<f4") for name in ("weights", "factors"))
+    slots = np.frombuffer(row.slots, "<u4")
+    return Machine(slots, np.array(row.bias), weights, factors.reshape(len(slots), fitting.n_factors))

@@ -1,12 +1,11 @@
 import numpy as np
 import pytest
 
+from tests.support import stage_counters
 from watchfloor.llm import queries
-from watchfloor.llm.neighbours import build_index, recall, search
+from watchfloor.llm.neighbours import NEIGHBOURS, build_index, recall, search
 from watchfloor.llm.vantage_tree import TreeSearch, VantageTree
 
-NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
-
 
 def vector_table(spark, rows):
     return spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
@@ -28,15 +27,27 @@ def clustered(n_vectors: int, dimensions: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_without_relaxation_the_search_is_exact_for_any_lengths_and_ties(spark):
+@pytest.mark.parametrize("shard_values", [2_000, 30], ids=["one wave", "three waves"])
+def test_without_relaxation_the_search_is_exact_for_any_lengths_and_ties(spark, shard_values):
     draw = np.random.default_rng(1)
     vectors = clustered(1_500, 6) * draw.lognormal(0, 0.5, (1_500, 1))
     vectors[::3] = 2 * vectors[1]
     table = vector_table(spark, list(enumerate(vectors.tolist())))
-    found = search(build_index(table, leaf_size=8, shard_values=2_000), table.where("vec_id % 10 = 0"), 7, 1, 400)
+    found = search(build_index(table, 8, shard_values), table.where("vec_id % 10 = 0"), 7, 1, 400)
     assert sorted(found.collect()) == brute_force(vectors, range(0, 1_500, 10), 7)
 
 
+def test_the_trees_stay_in_place_however_many_blocks_of_queries_pass(spark):
+    vectors = clustered(6_000, 32)
+    table = vector_table(spark, list(enumerate(vectors.tolist())))
+    index, asked, found = build_index(table, shard_values=5_000), table.where("vec_id % 100 = 0"), []
+    shuffled = stage_counters(
+        spark, lambda: found.append(search(index, asked, 10, 1.25, 700)), "internal.metrics.shuffle.write.bytesWritten"
+    )
+    assert sum(shuffled) < vectors.nbytes / 8
+    assert recall(found[0], spark.createDataFrame(brute_force(vectors, range(0, 6_000, 100), 10), NEIGHBOURS)) >= 0.95
+
+
 def test_relaxation_trades_recall_for_fewer_comparisons():
     vectors, ids = clustered(8_000, 16), np.arange(8_000)
     tree = VantageTree.build(ids, vectors, 16)

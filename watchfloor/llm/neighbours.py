@@ -1,23 +1,38 @@
 """Nearest neighbours by inner product, with one vantage-point tree for each band of norms in each shard of the vectors.
 
-Shards and blocks of queries are both of bounded size. Each block searches each shard's trees, and the best of all
-shards are merged per query. Rows go to shards by the hash of their id, so a flood of equal vectors is spread evenly.
+The trees stay where they are stored. Each block of queries, of bounded size, is broadcast and passes them in waves of
+ever more shards. A query carries its k-th best score from tree to tree and from wave to wave, so it prunes more and
+more, and only the few vectors that beat that score are shuffled. Rows go to shards by the hash of their id, so every
+wave is a fair sample and a flood of equal vectors is spread evenly.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.llm.batches import map_parts, shuffle_partitions
+from watchfloor.functions.sql import constant_table
+from watchfloor.llm.batches import broadcast, map_parts
+from watchfloor.llm.scratch import Keep, scratch_tables
 from watchfloor.llm.vantage_tree import TreeSearch, VantageTree, norm_bands
-from watchfloor.session import stage
+from watchfloor.session import defaults, stage
+
+NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 # The numbers in one shard, and in one block of queries.
 SHARD_VALUES = 2**19
+BLOCK_VALUES = 2**21
+
+# Each wave multiplies the number of shards that have been searched by this.
+WAVE_GROWTH = 16
+
+# A tree takes megabytes, and Parquet would gather a hundred rows before it first looks at the size of a row group.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
 
 # The arrays of a tree with their types. Each is stored as a binary column.
 _TREE_ARRAYS = {"ids": "i8", "vectors": "f8", "rows": "i8", "vantages": "f8", "shells": "f8"}
@@ -44,11 +59,12 @@ def build_index(rows: DataFrame, leaf_size: int = 128, shard_values: int = SHARD
     """
     schema = ", ".join(["shard int", "dimensions int", *(f"{name} binary" for name in _TREE_ARRAYS)])
     sharded, _ = _deal(rows, "shard", shard_values)
-    return stage(map_parts(sharded, "shard", partial(_build_trees, leaf_size), schema))
+    with defaults(rows.sparkSession, _LARGE_ROWS):
+        return stage(map_parts(sharded, "shard", partial(_build_trees, leaf_size), schema))
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int, relaxation: float = 1.0, block_values: int = SHARD_VALUES
+    index: DataFrame, queries: DataFrame, k: int, relaxation: float = 1.0, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """The ``k`` indexed vectors with the largest inner product for each query: ``(query_id, rank, vec_id, score)``.
 
@@ -59,24 +75,13 @@ def search(
     """
     if relaxation < 1:
         raise ValueError(f"the relaxation is at least 1, unlike {relaxation}")
-    blocks, n_blocks = _deal(queries, "block", block_values)
+    dealt, n_blocks = _deal(queries, "block", block_values)
     n_shards = index.selectExpr("coalesce(max(shard), 0) + 1").first()[0]
-    tasks = shuffle_partitions(index)
-
-    def tiles(rows: DataFrame, other: str, n_others: int) -> GroupedData:
-        tiled = rows.selectExpr("*", f"explode(sequence(0, {n_others - 1})) AS {other}")
-        return tiled.repartition(tasks, "shard", "block").groupBy("shard", "block")
-
-    found = (
-        tiles(index, "block", n_blocks)
-        .cogroup(tiles(blocks, "shard", n_shards))
-        .applyInArrow(
-            lambda trees, block: _search_trees(trees, block, k, relaxation),
-            "query_id bigint, vec_id bigint, score double",
-        )
-    )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    with scratch_tables(index.sparkSession) as keep:
+        stored = keep(dealt.repartition("block").sortWithinPartitions("block"))
+        blocks = (stored.where(f"block = {number}") for number in range(n_blocks))
+        found = [_search_in_waves(index, n_shards, block, k, relaxation, keep) for block in blocks]
+        return stage(reduce(DataFrame.union, found))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -122,17 +127,35 @@ def _read_tree(row: dict) -> VantageTree:
     )
 
 
-def _search_trees(trees: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    """The ``k`` best of all the shard's trees together for each query."""
-    stored = trees.to_pylist()
-    found = [pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})]
-    for length, (query_ids, queries) in _by_dimensions(block).items():
-        scores, ids = np.empty((len(queries), 0)), np.empty((len(queries), 0), np.int64)
-        for tree in (_read_tree(row) for row in stored if row["dimensions"] == length):
-            best = TreeSearch(tree, query_ids, queries, k).run(relaxation)
-            scores, ids = np.hstack([scores, best.scores]), np.hstack([ids, best.ids])
-            order = np.lexsort([ids, -scores])[:, :k]
-            scores, ids = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
-        filled = np.nonzero(scores > -np.inf)
-        found.append(pa.table({"query_id": query_ids[filled[0]], "vec_id": ids[filled], "score": scores[filled]}))
-    return pa.concat_tables(found)
+def _search_in_waves(
+    index: DataFrame, n_shards: int, block: DataFrame, k: int, relaxation: float, keep: Keep
+) -> DataFrame:
+    spark, searched = index.sparkSession, 0
+    queries, best = broadcast(spark, _by_dimensions(block.toArrow())), constant_table(spark, [], NEIGHBOURS)
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    while searched < n_shards:
+        reach = WAVE_GROWTH * max(searched, 1)
+        bars = {row.query_id: (row.score, row.vec_id) for row in best.where(f"rank = {k}").collect()}
+        found = index.where(f"shard >= {searched} AND shard < {reach}").mapInArrow(
+            partial(_search_trees, queries, bars, k, relaxation), best.drop("rank").schema
+        )
+        ranked = found.union(best.drop("rank")).selectExpr("query_id", rank, "vec_id", "score")
+        best, searched = keep(ranked.where(f"rank <= {k}")), reach
+    queries.destroy()
+    return best
+
+
+def _search_trees(
+    block: Broadcast, bars: dict[int, tuple[float, int]], k: int, relaxation: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each query, the ``k`` best of a task's trees that beat its bar, which is the ``k``-th of earlier waves."""
+    to_beat, best = {}, {}
+    for length, (query_ids, _) in block.value.items():
+        own = zip(*(bars.get(query, (-np.inf, 0)) for query in query_ids.tolist()))
+        to_beat[length] = [np.array(column)[:, None] for column in own]
+        best[length] = [column.repeat(k, axis=1) for column in to_beat[length]]
+    for row in (row for batch in batches for row in batch.to_pylist() if row["dimensions"] in best):
+        TreeSearch(_read_tree(row), *block.value[row["dimensions"]], k, best[row["dimensions"]]).run(relaxation)
+    for length, (scores, ids) in best.items():
+        new = np.nonzero((scores != to_beat[length][0]) | (ids != to_beat[length][1]))
+        yield pa.record_batch({"query_id": block.value[length][0][new[0]], "vec_id": ids[new], "score": scores[new]})

@@ -8,6 +8,7 @@ The tree is complete and lies in arrays: node ``i`` has the children ``2 * i`` a
 the vectors are stored in the order of the leaves.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,16 +54,20 @@ class VantageTree:
 
 
 class TreeSearch:
-    """Takes a block of queries through a tree together, keeping the ``k`` best vectors for each."""
+    """Takes a block of queries through a tree together, keeping the ``k`` best vectors for each.
 
-    def __init__(self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    ``best`` holds the scores and the ids that other trees have given, which are then improved in place.
+    """
+
+    def __init__(
+        self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, best: Sequence[np.ndarray] = ()
+    ):
         self._tree, self._query_ids, self._queries, self._k = tree, query_ids, queries, k
         self._points, longest = _lift(tree.vectors)
         norms = np.linalg.norm(queries, axis=1)
         self._directions = np.pad(queries / norms[:, None], ((0, 0), (0, 1)))
         self._full_scores = norms * longest
-        self.scores = np.full((len(queries), k), -np.inf)
-        self.ids = np.zeros((len(queries), k), np.int64)
+        self.scores, self.ids = best or (np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64))
         self.n_compared = 0
 
     def run(self, relaxation: float) -> "TreeSearch":

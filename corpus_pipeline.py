@@ -8,6 +8,7 @@ Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +19,39 @@ from watchfloor.llm.paragraph_dedup import remove_repeats
 from watchfloor.llm.quality_classifier import keep_by_score, train_quality
 from watchfloor.llm.quality_rules import keep_by_rules
 from watchfloor.llm.queries import read_table, training_labels, word_tokenizer
-from watchfloor.session import build_session, stage
+from watchfloor.session import build_session, scratch_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or too random."""
+    """Drop documents that are too short, too repetitive or too random, among them those with a null or blank text.
+
+    Each row is judged by its whole text alone, so repeated rows and other columns pass through.
+    """
     return keep_by_rules(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents like the ones that passed the rules and yet are labelled as bad."""
+    """Drop documents like the ones that passed the rules and yet are labelled as bad.
+
+    Each row is scored by its whole text alone, a null one as an empty one, so repeated rows, rows without an id and
+    other columns pass through. Null labels are ignored. If no label or only good ones are left, every row stays.
+    """
     return keep_by_score(docs, train_quality(docs, training_labels(spark, sf_dir, "quality")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies, with all its columns.
+
+    Of repeated rows one stays. A text without words is a copy of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove paragraphs and passages that came earlier, and bring ``n_chars`` up to date if the table has it."""
+    """Remove paragraphs and passages that came earlier, and bring ``n_chars`` up to date if the table has it.
+
+    Every row stays with all its columns, even if nothing is left of its text. A null text stays null.
+    """
     cleaned = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -45,7 +59,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into the pieces of 4,096-token sequences, each with its ids and their checksum."""
+    """Cut the documents' tokens into the pieces of 4,096-token sequences, each with its ids and their checksum.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is just the end id, a long one
+    fills several sequences, and other columns are ignored.
+    """
     return pack_documents(docs, word_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -59,11 +77,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents in a folder of tables through all stages, each reading its input from Parquet."""
+    """Take the documents in a folder of tables through all stages, each reading its input from Parquet.
+
+    A stage's input is removed from the shared folder once its output is there. No copy of the texts outlasts the run.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for number, (_, apply) in enumerate(STAGES):
-        docs = apply(spark, stage(docs) if number else docs, sf_dir)
-    return docs
+    *cleaning, (_, finish) = STAGES
+    with ExitStack() as stored:
+        for _, apply in cleaning:
+            with stored.pop_all():
+                docs = stored.enter_context(scratch_tables(spark))(apply(spark, docs, sf_dir))
+        return finish(spark, docs, sf_dir)
 
 
 def main() -> None:

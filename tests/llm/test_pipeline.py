@@ -46,5 +46,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
     assert not list(Path(shared_folder(spark)).glob("scratch-*"))
 
 
+def test_a_run_keeps_a_stored_corpus_only_until_the_next_is_there(spark, tmp_path, monkeypatch, new_scratch):
+    stored = []
+
+    def passing_on(spark, docs, sf_dir):
+        stored.append(len(new_scratch()))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*[("look", passing_on)] * 4, corpus_pipeline.STAGES[-1]])
+    pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, prose(0, 50)), (2, None)], []))
+    assert stored == [0, 1, 1, 1] and not any(name.startswith("scratch-") for name in new_scratch())
+    assert sorted(piece.doc_id for piece in pieces.collect()) == [1, 2]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, tokenizer_folder):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []

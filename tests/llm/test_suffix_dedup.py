@@ -71,6 +71,18 @@ def test_removals_equal_those_from_remembering_every_window(spark, min_bytes, me
     assert [(row.n_bytes, row.removed, row.kept) for row in found] == without_repeats(texts, min_bytes)
 
 
+def test_only_whole_copies_are_removed_without_a_merge(spark):
+    passage = prose("passage", 120)
+    texts = [f"{prose(seed, 30)} {passage} {prose(-seed, 30)}" for seed in range(1, 200)]
+    texts += [prose("copied", 100)] * 3 + ["again " * 20_000]
+    docs = documents(spark, texts)
+    spans = find_repeated_spans(docs, merge_bytes=8_000)
+    assert {row.doc_order for row in spans.where("is_copy").collect()} == {200, 201}
+    merged = sorted(remove_repeated_spans(docs, spans.where("NOT is_copy")).collect())
+    expected = [kept for _, _, kept in without_repeats(texts, 100)]
+    assert [row.doc_id for row, kept in zip(merged, expected) if row.kept != kept] == [200, 201]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(0, 100)
     docs = documents(spark, [text, text, text, None], [None, 4, 4, 4]).selectExpr("*", "9 AS start", "9 AS spans")
@@ -78,6 +90,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert sorted(map(tuple, found), key=repr) == [(4, b""), (4, text.encode()), (4, text.encode()), (None, b"")]
 
 
+def test_a_row_that_is_repeated_many_times_is_one_document(spark):
+    docs = documents(spark, ["ab" * 2_000] * 300, [7] * 300)
+    found = remove_repeated_spans(docs, find_repeated_spans(docs, merge_bytes=8_000))
+    assert found.groupBy("kept").count().collect() == [(b"ab", 300)]
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert remove_repeated_spans(docs, find_repeated_spans(docs)).collect() == []

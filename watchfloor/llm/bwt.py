@@ -1,8 +1,8 @@
 """Burrows-Wheeler transforms of string collections, and merging them without sorting their suffixes again.
 
-A transform has one row per suffix, in sorted order, and holds the symbol in front of each. A symbol is a byte plus
-one, and 0 is the end of a string. Ends sort before all bytes, and among themselves by the number of their string, so
-no common prefix runs past one and row ``i`` is the empty suffix of string ``i``.
+A transform has one row per suffix, in sorted order, and holds the symbol in front of each. A symbol is a byte, or a
+wider value, plus one, and 0 is the end of a string. Ends sort before all bytes, and among themselves by the number of
+their string, so no common prefix runs past one and row ``i`` is the empty suffix of string ``i``.
 """
 
 from dataclasses import dataclass
@@ -23,11 +23,11 @@ class Merge:
 
 
 def transform(strings: Ragged) -> np.ndarray:
-    """The transform of a shard of byte strings. Each pass ranks the suffixes by a multiple of the last prefix."""
+    """The transform of a shard of strings. Each pass ranks the suffixes by a multiple of the last prefix."""
     symbols = np.insert(strings.values.astype(SYMBOL) + 1, strings.offsets[1:], 0)
     ranks = symbols.astype(np.int64) + len(strings)
     ranks[symbols == 0] = np.arange(len(strings))
-    bits, sorted_by = (len(symbols) + 257).bit_length(), 1
+    bits, sorted_by = (len(symbols) + 2**16).bit_length(), 1
     while True:
         keys = np.zeros_like(ranks)
         for part in range(63 // bits):

@@ -158,10 +158,7 @@ def _sift(spans: Records) -> Records:
     by_anchor = np.argsort(spans["anchor"])
     lonely = np.empty(len(by_anchor), bool)
     lonely[by_anchor] = alone(run_starts(spans["anchor"][by_anchor]))
-    met = _pick(spans, ~lonely)
-    identity = [met[name] for name in ("anchor", "digest", *_PLACE)]
-    order = np.lexsort(identity[::-1])
-    met = _pick(met, order[run_starts(*(column[order] for column in identity))])
+    met = _distinct(_pick(spans, ~lonely), "anchor", "digest", *_PLACE)
 
     is_first = run_starts(met["anchor"], met["digest"])
     copies = _merged(_pick(met, ~is_first & (met["state"] == _OPEN)))
@@ -183,7 +180,7 @@ def _sift_fragment(spans: Records) -> Routed:
 
 def _list_spans(settled: Records) -> pa.Table:
     is_copy = settled["state"] == _COPY
-    spans = _concatenate(_merged(_pick(settled, is_copy)), _pick(settled, ~is_copy))
+    spans = _concatenate(_merged(_pick(settled, is_copy)), _distinct(_pick(settled, ~is_copy), *_PLACE, "anchor"))
     places = {name: spans[name].astype(_SPAN_TYPES[name]) for name in SPAN}
     hashes = {name: spans[name].view(np.int64) for name in ("anchor", "digest")}
     return pa.table(places | hashes | {"is_copy": spans["state"] == _COPY})
@@ -198,6 +195,12 @@ def _merged(spans: Records) -> Records:
     return _pick(spans, rows) | {"start": starts, "length": lengths, "anchor": no_hashes, "digest": no_hashes}
 
 
+def _distinct(records: Records, *identity: str) -> Records:
+    """One record for each value of the columns ``identity``, in their order."""
+    order = np.lexsort([records[name] for name in reversed(identity)])
+    return _pick(records, order[run_starts(*(records[name][order] for name in identity))])
+
+
 def _pick(records: Records, rows: np.ndarray) -> Records:
     return {name: column[rows] for name, column in records.items()}
 

@@ -169,7 +169,10 @@ def _banded_paragraphs(rules: ParagraphRules, banding: Banding, chunk: pa.Record
 
 def _sliding_segments(rules: ParagraphRules, chunk: pa.RecordBatch) -> Records:
     words = split_words(pc.ascii_lower(chunk["text"]))
-    return anchored_segments(Ragged(words.hashes(), words.codes.offsets), rules.min_words, rules.sliding_width)
+    hashes = Ragged(words.hashes(), words.codes.offsets)
+    segments = anchored_segments(hashes, rules.min_words, rules.sliding_width)
+    starts = hashes.offsets[segments["row"]] + segments["start"]
+    return segments | {"digest": hash_each(slices(hashes.values, starts, starts + segments["length"]))}
 
 
 def _read_excerpts(chunk: pa.RecordBatch) -> pa.RecordBatch:

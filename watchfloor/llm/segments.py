@@ -7,9 +7,8 @@ mostly have their anchor in the same place, and together they form a segment.
 
 import numpy as np
 
-from watchfloor.llm.arrays import Ragged, covered, scramble, slices, window_argminima, window_hashes
+from watchfloor.llm.arrays import Ragged, covered, scramble, window_argminima, window_hashes
 from watchfloor.llm.fingerprints import Records
-from watchfloor.llm.words import hash_each
 
 # Windows are hashed in blocks of this many, which bounds the memory for a very long text and stays in the CPU's cache.
 _HASH_BLOCK = 2**15
@@ -22,7 +21,7 @@ def expected_segments(n_symbols: int, window: int, anchor_width: int) -> int:
 
 
 def anchored_segments(sequences: Ragged, window: int, anchor_width: int) -> Records:
-    """The ``row``, ``start``, ``length``, ``anchor`` and ``digest`` of each segment of some bytes or 64-bit hashes.
+    """The ``row``, ``start``, ``length`` and ``anchor`` of each segment of some bytes or 64-bit hashes.
 
     No two windows within a segment are equal, since they have their anchors at different offsets.
     """
@@ -46,5 +45,4 @@ def anchored_segments(sequences: Ragged, window: int, anchor_width: int) -> Reco
         "start": starts - offsets[rows],
         "length": ends - starts,
         "anchor": scramble(np.concatenate(anchors)),
-        "digest": hash_each(slices(values, starts, ends)),
     }

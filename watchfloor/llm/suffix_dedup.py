@@ -6,13 +6,14 @@ partitioned by content:
 
 1. Each window of ``min_bytes`` has an anchor, its substring of a third of that length with the least hash. Equal
    windows have equal anchors. Consecutive windows with the same anchor form a segment.
-2. Equal segments are combined, so that a group of copies is indexed once however large it is. A segment whose anchor
-   no different segment has cannot hold any further repeat, and needs no index.
-3. The other segments are bucketed by anchor. Each bucket's shards are transformed in separate tasks, then merged.
+2. Copies of whole documents are collapsed. A segment whose anchor occurs nowhere else holds no repeat.
+3. All other segments are bucketed by anchor. Each bucket's shards are transformed in separate tasks, then merged.
+4. A common anchor is shared out among several buckets. Each hands on the windows that are the earliest it has seen,
+   and these take the same steps again, anchored by their whole content, until no anchor is shared out.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,39 +21,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm import bwt
-from watchfloor.llm.arrays import Ragged, alone, covered, merge_spans, run_heads, run_starts, slices
+from watchfloor.llm.arrays import Ragged, alone, combine, covered, merge_spans, ranges, run_heads, run_starts, slices
 from watchfloor.llm.batches import map_chunks, map_parts
 from watchfloor.llm.corpus import KEY, SPAN, SPAN_SCHEMA, keyed, text_bytes, unpack_spans, with_spans
 from watchfloor.llm.fingerprints import Records, sift_spans
-from watchfloor.llm.scratch import scratch_tables
+from watchfloor.llm.scratch import Keep, scratch_tables
 from watchfloor.llm.segments import anchored_segments, expected_segments
-from watchfloor.operators.joins import lookup
+from watchfloor.operators.joins import lookup, narrow
 from watchfloor.session import stage
 
+# A bucket writes its groups of segments in this many disjoint alphabets. Suffixes of unrelated groups then differ in
+# their first symbol, which spares the merge most of its refinements.
+_ALPHABETS = 255
+
+# Where a text repeats itself, one anchor lasts indefinitely. Its segments end at every multiple of this many bytes.
+_SEGMENT_STRIDE = 256
 
-def find_repeated_spans(docs: DataFrame, min_bytes: int = 100, merge_bytes: int = 2**19, shards: int = 4) -> DataFrame:
-    """Spans of UTF-8 bytes ``(*KEY, start, length)`` that cover the windows which also start earlier, and no more.
 
-    Earlier means by document, as :mod:`~watchfloor.llm.corpus` orders them, then by place. Spans may overlap.
+def find_repeated_spans(docs: DataFrame, min_bytes: int = 100, merge_bytes: int = 2**18, shards: int = 4) -> DataFrame:
+    """Spans of UTF-8 bytes ``(*KEY, start, length)`` that cover the windows which also start earlier, and no more.
 
-    One merge takes ``shards`` transforms of about ``merge_bytes`` together. Boilerplate can give a single anchor more
-    than that. Its segments are then cut into single windows, for which combining equal ones is the whole answer.
-    Neither parameter changes the result.
+    Earlier means by document, as :mod:`~watchfloor.llm.corpus` orders them, then by place. Spans may overlap. Those
+    with ``is_copy`` lie in a copy of a whole document, and all others come from the repeated intervals of a merge. One
+    merge takes ``shards`` transforms of about ``merge_bytes`` together. Neither parameter changes what is covered.
     """
-    anchor_bytes = (min_bytes + 2) // 3
-    texts = keyed(docs, "0 AS start", "text")
+    texts, found = keyed(docs, "0 AS start", "text"), []
+    unsettled, anchor_bytes = texts, (min_bytes + 2) // 3
     with scratch_tables(docs.sparkSession) as keep:
-        expected = expected_segments(text_bytes(docs), min_bytes, anchor_bytes)
-        sifted = keep(sift_spans(texts, partial(_segments, min_bytes, anchor_bytes), expected))
-        wanted = with_spans(texts, sifted.where("NOT is_copy").select(*SPAN, "anchor"), "inner")
-        rivals = keep(map_chunks(wanted, _read_segments, f"{SPAN_SCHEMA}, anchor bigint, text binary"))
-
-        weights = rivals.groupBy("anchor").agg(F.expr("sum(length) AS weight"))
-        weighed = keep(lookup(rivals, weights.where(f"weight > {merge_bytes}"), ["anchor"]))
-        crowded = weighed.where("weight IS NOT NULL").select(*texts.columns)
-        windows = sift_spans(crowded, partial(_segments, min_bytes, min_bytes), text_bytes(crowded))
-        from_intervals = _merge_buckets(weighed.where("weight IS NULL"), min_bytes, merge_bytes, shards)
-        return stage(from_intervals.unionByName(sifted.unionByName(windows).where("is_copy").select(*SPAN)))
+        while True:
+            expected = expected_segments(text_bytes(unsettled), min_bytes, anchor_bytes)
+            sifted = keep(sift_spans(unsettled, partial(_segments, min_bytes, anchor_bytes), expected).drop("digest"))
+            groups = _share_out(sifted.where("NOT is_copy"), max(merge_bytes // 8, 4 * min_bytes), keep)
+            merged = keep(_merge_buckets(keep(_read(texts, groups)), min_bytes, merge_bytes, shards))
+            found.append(sifted.where("is_copy").select(*SPAN, "is_copy"))
+            found.append(merged.where("is_repeat").selectExpr(*SPAN, "false AS is_copy"))
+            handed_on = merged.where("NOT is_repeat").select(*SPAN)
+            if handed_on.isEmpty():
+                return stage(reduce(DataFrame.union, found))
+            texts = narrow(texts, handed_on, KEY)
+            unsettled, anchor_bytes = keep(_read(texts, handed_on)), min_bytes
 
 
 def remove_repeated_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -67,59 +74,94 @@ def remove_repeated_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return map_chunks(marked, _cut, schema)
 
 
+def _share_out(segments: DataFrame, share_bytes: int, keep: Keep) -> DataFrame:
+    """Give each segment a ``group``: that of its anchor, or a share of it if the anchor has over ``share_bytes``."""
+    weights = segments.groupBy("anchor").agg(F.expr(f"ceil(sum(length) / {share_bytes}) AS shares"))
+    group = "xxhash64(anchor, pmod(xxhash64(doc_order, text_hash, start), shares)) AS group"
+    common = keep(weights.where("shares > 1"))
+    return lookup(segments, common, ["anchor"]).selectExpr(*SPAN, group, "shares IS NOT NULL AS is_share")
+
+
+def _read(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """``spans`` with their bytes as ``text``."""
+    return map_chunks(with_spans(texts, spans, "inner"), _read_spans, f"{spans.schema.toDDL()}, text binary")
+
+
 def _merge_buckets(segments: DataFrame, min_bytes: int, merge_bytes: int, shards: int) -> DataFrame:
-    n_buckets = max(1, math.ceil(text_bytes(segments) / merge_bytes))
-    shard = f"int(pmod(anchor, {n_buckets}) * {shards} + pmod(text_hash, {shards})) AS shard"
+    n_bytes = segments.selectExpr("coalesce(sum(length), 1)").first()[0]
+    bucket = f"pmod(group, {math.ceil(n_bytes / merge_bytes)})"
+    shard = f"int({bucket} * {shards} + pmod(hash(doc_order, start), {shards})) AS shard"
     transforms = map_parts(
-        segments.selectExpr(shard, *SPAN, "text"),
+        segments.selectExpr(shard, f"pmod(hash(group), {_ALPHABETS}) AS alphabet", *SPAN, "is_share", "text"),
         "shard",
         partial(_transform_shard, shards),
-        f"bucket int, transform binary, segments array<struct<{SPAN_SCHEMA}>>",
+        f"bucket int, transform binary, segments array<struct<{SPAN_SCHEMA}, is_share boolean>>",
     )
-    return map_parts(transforms, "bucket", partial(_later_windows, min_bytes), SPAN_SCHEMA)
+    return map_parts(transforms, "bucket", partial(_judge_windows, min_bytes), f"{SPAN_SCHEMA}, is_repeat boolean")
 
 
 def _segments(min_bytes: int, anchor_bytes: int, chunk: pa.RecordBatch) -> Records:
-    return anchored_segments(Ragged.from_binary(chunk["text"]), min_bytes, anchor_bytes)
-
-
-def _read_segments(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    texts = Ragged.from_binary(chunk["text"])
-    rows, spans = unpack_spans(chunk["spans"])
+    """The segments of a chunk. Two have the same digest only if they lie at the same place of equal documents."""
+    pieces = anchored_segments(Ragged.from_binary(chunk["text"]), min_bytes, anchor_bytes)
+    # Pieces in a row with equal anchors are joined, except for the first, which shows that the anchor recurs.
+    new_anchor = run_starts(pieces["row"], pieces["anchor"])
+    is_first = new_anchor | np.roll(new_anchor, 1) | run_starts(pieces["start"] // _SEGMENT_STRIDE)
+    rows, starts, anchors = (pieces[name][is_first] for name in ("row", "start", "anchor"))
+    lengths = (pieces["start"] + pieces["length"])[np.roll(is_first, -1)] - starts
+    places = ((chunk["start"].to_numpy()[rows] + starts) << 32) + lengths
+    digests = combine(chunk["text_hash"].to_numpy()[rows].view(np.uint64), places.view(np.uint64))
+    return {"row": rows, "start": starts, "length": lengths, "anchor": anchors, "digest": digests}
+
+
+def _read_spans(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    once = chunk.filter(run_starts(*(chunk[name].to_numpy() for name in KEY)))
+    texts = Ragged.from_binary(once["text"])
+    rows, spans = unpack_spans(once["spans"])
     starts = texts.offsets[rows] + spans["start"]
-    segments = slices(texts.values, starts, starts + spans["length"])
-    keys = {name: chunk[name].take(rows) for name in KEY}
-    return pa.record_batch(keys | spans | {"text": pa.array(segments, pa.binary())})
+    contents = slices(texts.values, starts, starts + spans["length"])
+    keys = {name: once[name].take(rows) for name in KEY}
+    return pa.record_batch(keys | spans | {"text": pa.array(contents, pa.binary())})
 
 
 def _transform_shard(shards: int, shard: pa.Table) -> pa.Table:
-    segments = shard.select(list(SPAN)).to_struct_array().combine_chunks()
+    texts = Ragged.from_binary(shard["text"])
+    symbols = np.repeat(shard["alphabet"].to_numpy().astype(bwt.SYMBOL) << 8, texts.lengths) + texts.values
+    segments = shard.select([*SPAN, "is_share"]).to_struct_array().combine_chunks()
     return pa.table(
         {
             "bucket": pa.array([shard["shard"][0].as_py() // shards], pa.int32()),
-            "transform": [bwt.transform(Ragged.from_binary(shard["text"])).tobytes()],
+            "transform": [bwt.transform(Ragged(symbols, texts.offsets)).tobytes()],
             "segments": pa.ListArray.from_arrays([0, len(segments)], segments),
         }
     )
 
 
-def _later_windows(min_bytes: int, bucket: pa.Table) -> pa.Table:
-    """Merge a bucket's transforms, and cover the windows that are not the earliest of their repeated interval."""
+def _judge_windows(min_bytes: int, bucket: pa.Table) -> pa.Table:
+    """Merge a bucket's transforms, and cover the windows that are not the earliest of their repeated interval.
+
+    Spans without ``is_repeat`` cover the other windows of shares, which may yet have an earlier one in another bucket.
+    """
     transforms = Ragged.from_binary(bucket["transform"], bwt.SYMBOL)
     _, segments = unpack_spans(bucket["segments"].combine_chunks())
     merged = bwt.merge(transforms, min_bytes)
     opens = merged.common_prefixes < min_bytes
-    repeated = ~alone(opens)
+    repeated = np.flatnonzero(~alone(opens))
     strings, suffix_lengths = (column[merged.interleave[repeated]] for column in bwt.locate(transforms))
-    starts = segments["start"][strings] + segments["length"][strings] - suffix_lengths
-
-    ranking = [np.cumsum(opens)[repeated], *(segments[name][strings] for name in KEY), starts]
-    order = np.lexsort(ranking[::-1])
-    ranked = [column[order] for column in ranking]
-    later = order[run_heads(run_starts(*ranked)) != run_heads(run_starts(ranked[0]))]
-    strings, starts, lengths = merge_spans(strings[later], starts[later], min_bytes)
-    spans = {"start": starts.astype(np.int32), "length": lengths.astype(np.int32)}
-    return pa.table({name: segments[name][strings] for name in KEY} | spans)
+    offsets = segments["length"][strings] - suffix_lengths
+
+    by_document = np.lexsort([segments[name] for name in reversed(KEY)])
+    documents = np.empty_like(by_document)
+    documents[by_document] = run_heads(run_starts(*(segments[name][by_document] for name in KEY)))
+    places = (documents[strings] << 32) + segments["start"][strings] + offsets
+    later = places > np.minimum.reduceat(places, np.flatnonzero(opens[repeated]))[np.cumsum(opens[repeated]) - 1]
+
+    windows = ranges(segments["start"], segments["length"] - min_bytes + 1)
+    owners, is_repeat = windows.owners(), np.zeros(len(windows.values), bool)
+    is_repeat[(windows.offsets[strings] + offsets)[later]] = True
+    told = is_repeat | segments["is_share"][owners]
+    kinds, starts, lengths = merge_spans((2 * owners + is_repeat)[told], windows.values[told], min_bytes)
+    spans = {"start": starts.astype(np.int32), "length": lengths.astype(np.int32), "is_repeat": kinds % 2 == 1}
+    return pa.table({name: segments[name][kinds // 2] for name in KEY} | spans)
 
 
 def _cut(chunk: pa.RecordBatch) -> pa.RecordBatch:

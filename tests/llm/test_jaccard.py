@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, shingles_of, similar_components
 from tests.support import assert_matches_sql
-from watchfloor.llm import duckdb_sql, queries
+from watchfloor.llm import duckdb_sql, jaccard, linkage, queries
 from watchfloor.llm.jaccard import cut_into_segments, drop_near_duplicates, jaccard_join, sum_partial_overlaps
 from watchfloor.llm.linkage import PIVOTS, Threshold, link_buckets
 from watchfloor.session import stage
@@ -47,14 +47,32 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
     assert joined.links.count() < 5 * 1_500
 
 
-def test_later_passes_find_links_that_avoid_every_early_pivot(spark):
+def test_templated_texts_are_told_apart_by_their_sketches(spark, monkeypatch):
+    draw, verified = random.Random(0), []
+    texts = [" ".join(prose(f"{slot}/{draw.randrange(4)}", 20) for slot in range(12)) for _ in range(600)]
+
+    def counting(segments, pairs):
+        verified.append(pairs.count())
+        return sum_partial_overlaps(segments, pairs)
+
+    monkeypatch.setattr(jaccard, "sum_partial_overlaps", counting)
+    rows = sorted(jaccard_join(documents(spark, texts)).documents.collect())
+    assert [row.component_id for row in rows] == similar_components(list(map(shingles_of, texts)))
+    with_hubs, *with_pivots = verified
+    assert with_hubs < 20 * len(texts) and sum(with_pivots) < len(texts), verified
+
+
+@pytest.mark.parametrize("tile", [linkage.TILE, 10])
+def test_later_passes_find_links_that_avoid_every_early_pivot(spark, monkeypatch, tile):
+    monkeypatch.setattr(linkage, "TILE", tile)
     size = 3 * PIVOTS
     bucket = spark.range(size).selectExpr("0L AS bucket", "id AS set_id", "4L AS size", "4L AS reach")
 
     def overlaps(pairs):
         return pairs.selectExpr("*", f"if(a + b = {size}, 4L, 0L) AS overlap")
 
-    links, components = link_buckets(bucket, overlaps, Threshold.of(0.75), stage)
+    alike = bucket.selectExpr("set_id", "sequence(1L, 4L) AS shingles")
+    links, components = link_buckets(bucket, alike, overlaps, Threshold.of(0.75), stage)
     assert sorted(min(link.a, link.b) for link in links.collect()) == list(range(1, size // 2))
     assert components.select("component").distinct().count() == size // 2 - 1
 

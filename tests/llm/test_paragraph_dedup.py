@@ -2,6 +2,7 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import (
@@ -19,6 +20,7 @@ from watchfloor.llm import queries
 from watchfloor.llm.arrays import Ragged
 from watchfloor.llm.minhash import Banding
 from watchfloor.llm.paragraph_dedup import ParagraphRules, remove_repeats
+from watchfloor.llm.words import text_shingles
 
 
 def remaining_words(texts: list[str | None], min_words: int = 50) -> list[list[str]]:
@@ -77,6 +79,18 @@ def test_removals_equal_those_from_comparing_everything(spark):
         assert (row.text == text) == (row.cut.n_spans == 0)
 
 
+def test_paragraphs_link_exactly_if_they_collide_and_are_similar_however_many_collide(spark):
+    rules, draw = ParagraphRules(min_words=60, recall=0.4, max_hashes=3), random.Random(0)
+    families = [family for family, size in enumerate([300, *[4] * 40]) for _ in range(size)]
+    texts = [edited(prose(family, 60), seed, draw.randint(1, 2)) for seed, family in enumerate(families)]
+    texts += [f"{prose(family // 2 + 100, 59)} own{family}" for family in range(200)]
+    keys, sets = rules.banding().keys(text_shingles(5, pa.array(texts))), list(map(shingles_of, texts))
+    labels = similar_components(sets, meet=lambda a, b: (keys[a] == keys[b]).any())
+    assert labels != similar_components(sets) and np.unique(keys, return_counts=True)[1].max() > 100
+    found = sorted(remove_repeats(documents(spark, texts), rules).collect())
+    assert [row.text == "" for row in found] == [label != number for number, label in enumerate(labels)]
+
+
 def test_short_near_copies_go_if_they_make_a_long_enough_run(spark):
     lines = [prose(f"line{n_words}", n_words) for n_words in (25, 48, 2, 21, 7)]
     first, second, stock, last, least = lines

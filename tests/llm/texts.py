@@ -59,11 +59,12 @@ def shingles_of(text: str | None, width: int = 5) -> set[tuple]:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} if words else set()
 
 
-def similar_components(sets: list[set], percent: int = 75) -> list[int]:
-    """For each set, the smallest index that links lead to, from comparing all pairs."""
+def similar_components(sets: list[set], percent: int = 75, meet=lambda a, b: True) -> list[int]:
+    """For each set, the smallest index that links lead to, from comparing all pairs of indexes that ``meet``."""
     labels = list(range(len(sets)))
     for a, b in combinations(range(len(sets)), 2):
-        if sets[a] and labels[a] != labels[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        apart = sets[a] and labels[a] != labels[b]
+        if apart and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and meet(a, b):
             low, high = sorted((labels[a], labels[b]))
             labels = [low if label == high else label for label in labels]
     return labels

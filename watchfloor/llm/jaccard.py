@@ -63,7 +63,7 @@ def jaccard_join(docs: DataFrame, similarity: float = 0.75, width: int = 5, frag
         candidates = described.where("cardinality(shingles) > 0").select("set_id", "size", "shingles")
         shared = keep(shared_shingles(keep(candidates.dropDuplicates(["set_id"]))))
         overlaps = partial(sum_partial_overlaps, keep(cut_into_segments(shared, fragments)))
-        links, components = link_buckets(prefix_buckets(shared, threshold), overlaps, threshold, keep)
+        links, components = link_buckets(prefix_buckets(shared, threshold), shared, overlaps, threshold, keep)
         return NearDuplicates(stage(_name_components(described.drop("shingles"), components)), stage(links))
 
 

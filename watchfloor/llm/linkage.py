@@ -1,17 +1,21 @@
 """Components of similar sets, without comparing all pairs in a bucket of candidates.
 
 Two sets that are already connected need no comparison. So a group of near copies costs a few comparisons per member
-however large it is, and yet no link between two components is missed.
+however large it is, and yet no link between two components is missed. Texts made from a template meet in buckets
+without being similar; a sketch of each set rules those pairs out before any shingles are joined.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import exprs
+from watchfloor.llm.batches import shuffle_partitions
 from watchfloor.llm.scratch import Keep
 from watchfloor.operators.graph import connected_components
 from watchfloor.operators.joins import lookup
@@ -19,6 +23,13 @@ from watchfloor.operators.joins import lookup
 # The number of pivots per bucket in the second pass, and the factor by which it grows in each later one.
 PIVOTS = 32
 
+# A bucket's members meet its pivots in tiles of about this many of each, which go to different tasks.
+TILE = 2_048
+
+# A sketch cuts the order of hashes into 2**_SKETCH_BITS fragments, and has one bit for each.
+_SKETCH_BITS = 10
+_SKETCH_WORDS = 2**_SKETCH_BITS // 64
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -49,24 +60,25 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
     )
 
 
-def prefix_buckets(shared: DataFrame, threshold: Threshold) -> DataFrame:
+def prefix_buckets(shared: DataFrame, threshold: Threshold, *within: str) -> DataFrame:
     """Buckets ``(bucket, set_id, size, reach)`` of :func:`shared_shingles`, such that similar sets meet in one.
 
     The rarest shingle that two similar sets share must leave enough commoner ones in each to reach the threshold
     (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). ``reach`` is that
-    number. Boilerplate comes last in this order, so it brings together only sets that consist of little else.
+    number. Boilerplate comes last in this order, so it brings together only sets that consist of little else. Rows that
+    differ in the columns ``within`` never meet.
     """
     least_overlap = f"(size * {threshold.numerator}L + {threshold.denominator - 1}) DIV {threshold.denominator}"
     prefix = f"slice(shingles, 1, int(greatest(cardinality(shingles) - {least_overlap} + 1, 0)))"
     return shared.selectExpr(
-        "set_id", "size", "bigint(cardinality(shingles)) AS n_shared", f"posexplode({prefix}) AS (place, bucket)"
-    ).selectExpr("bucket", "set_id", "size", "n_shared - place AS reach")
+        "*", "bigint(cardinality(shingles)) AS n_shared", f"posexplode({prefix}) AS (place, rare)"
+    ).selectExpr(f"xxhash64({', '.join([*within, 'rare'])}) AS bucket", "set_id", "size", "n_shared - place AS reach")
 
 
 def link_buckets(
-    buckets: DataFrame, overlaps: Callable[[DataFrame], DataFrame], threshold: Threshold, keep: Keep
+    buckets: DataFrame, shared: DataFrame, overlaps: Callable[[DataFrame], DataFrame], threshold: Threshold, keep: Keep
 ) -> tuple[DataFrame, DataFrame]:
-    """Connect the similar sets that meet in ``buckets (bucket, set_id, size, reach)``.
+    """Connect the similar sets of :func:`shared_shingles` that meet in ``buckets (bucket, set_id, size, reach)``.
 
     ``reach`` bounds the overlap that a set can have through that bucket. ``overlaps`` adds the exact ``overlap`` to
     pairs ``(a, b, a_size, b_size)``. Returns the links that were verified on the way, as such pairs, and
@@ -90,8 +102,8 @@ def link_buckets(
     components = label(links)
     members, n_pivots = spokes.selectExpr("a AS bucket", "set_id", "size", "reach"), PIVOTS
     while not members.isEmpty():
-        mixed = keep(_draw_pivots(members, components, n_pivots))
-        found = verify(_pivot_pairs(mixed))
+        mixed = keep(lookup(_draw_pivots(members, components, n_pivots), _sketches(shared), ["set_id"], "inner"))
+        found = verify(_pivot_pairs(mixed, n_pivots).where(threshold.reached(_most_overlap(), "a_size", "size")))
         if not found.isEmpty():
             links = links.unionByName(found)
             components = label(links)
@@ -124,7 +136,7 @@ def _draw_pivots(members: DataFrame, components: DataFrame, n_pivots: int) -> Da
         labelled.groupBy("bucket", "component")
         .agg(F.expr("count(*) AS n"))
         .groupBy("bucket")
-        .agg(*exprs("max(struct(n, component)).component AS largest", "sum(n) - max(n) AS outsiders"))
+        .agg(*exprs("max(struct(n, component)).component AS largest", "sum(n) - max(n) AS outsiders", "sum(n) AS n"))
         .where("outsiders > 0")
     )
     return lookup(labelled, mixed, ["bucket"], "inner").selectExpr(
@@ -132,8 +144,39 @@ def _draw_pivots(members: DataFrame, components: DataFrame, n_pivots: int) -> Da
     )
 
 
-def _pivot_pairs(mixed: DataFrame) -> DataFrame:
-    pivots = mixed.where("is_pivot").selectExpr(
-        "bucket", "set_id AS a", "size AS a_size", "reach AS a_reach", "component AS a_component"
-    )
-    return mixed.join(pivots, "bucket").where("component <> a_component AND (NOT is_pivot OR a < set_id)")
+def _pivot_pairs(mixed: DataFrame, n_pivots: int) -> DataFrame:
+    """Each pivot ``a`` beside the members of other components in its bucket."""
+    tiles = {"member_tile": f"ceil(n / {TILE})", "pivot_tile": f"ceil(least(outsiders, {n_pivots}) / {TILE})"}
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "*", f"1 + pmod(hash(set_id), {tiles[own]}) AS {own}", f"explode(sequence(1L, {tiles[other]})) AS {other}"
+        )
+
+    facts = (f"{name} AS a_{name}" for name in ("size", "reach", "component", "n_shared", "parities"))
+    pivots = tiled(mixed.where("is_pivot"), *reversed(tiles)).selectExpr("bucket", *tiles, "set_id AS a", *facts)
+    # A tile is much work for few bytes, so adaptive execution must not merge these partitions.
+    members = tiled(mixed, *tiles).repartition(shuffle_partitions(mixed), "bucket", *tiles)
+    return members.join(pivots, ["bucket", *tiles]).where("component <> a_component AND (NOT is_pivot OR a < set_id)")
+
+
+def _sketches(shared: DataFrame) -> DataFrame:
+    """For each set, its number of shared shingles and the ``parities`` of their numbers in the fragments."""
+
+    @F.arrow_udf("array<bigint>")
+    def parities(sets: pa.Array) -> pa.Array:
+        fragments = sets.flatten().to_numpy().view(np.uint64) >> (64 - _SKETCH_BITS)
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * _SKETCH_WORDS
+        places = np.repeat(offsets[:-1], sets.value_lengths().to_numpy()) + (fragments >> 6).astype(np.int32)
+        words = np.zeros(offsets[-1], np.uint64)
+        np.bitwise_xor.at(words, places, np.uint64(1) << (fragments & 63))
+        return pa.ListArray.from_arrays(offsets, words.view(np.int64))
+
+    return shared.select("set_id", F.array_size("shingles").alias("n_shared"), parities("shingles").alias("parities"))
+
+
+def _most_overlap() -> str:
+    """SQL for a bound on the overlap of a pivot and a member. Where their parities differ, one has a shingle that the
+    other lacks (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins", 2020)."""
+    differing = " + ".join(f"bit_count(a_parities[{word}] ^ parities[{word}])" for word in range(_SKETCH_WORDS))
+    return f"((a_n_shared + n_shared - ({differing})) DIV 2)"

@@ -1,8 +1,8 @@
 """Removing paragraphs and passages that the corpus already holds, found by MinHash banding.
 
-Each paragraph gets band keys that are tuned for high recall. Paragraphs that collide are compared by their exact
-Jaccard similarity, and all but the first of each component of similar ones are repeats. Adjacent repeats are removed
-if they have ``min_words`` words together, so a passage of short paragraphs goes while a lone stock line stays.
+Each paragraph gets band keys that are tuned for high recall. Two paragraphs are linked if they collide in a band and
+their exact Jaccard similarity reaches the threshold. All but the first of each component are repeats. Adjacent repeats
+are removed if they have ``min_words`` words together, so a passage of short paragraphs goes while a stock line stays.
 
 A passage pasted into the middle of other text, or broken into lines at other places, makes no two paragraphs similar.
 So every stretch of ``min_words`` words also counts as a sliding paragraph. It has a single band of one row, in which
@@ -23,7 +23,7 @@ from watchfloor.llm.arrays import Ragged, covered, merge_spans, scramble, slices
 from watchfloor.llm.batches import map_chunks, map_column
 from watchfloor.llm.corpus import KEY, SPAN, SPAN_SCHEMA, keyed, text_bytes, unpack_spans, with_spans
 from watchfloor.llm.fingerprints import Records, sift_spans
-from watchfloor.llm.linkage import PIVOTS, Threshold, link_buckets, prefix_buckets, shared_shingles
+from watchfloor.llm.linkage import Threshold, link_buckets, prefix_buckets, shared_shingles
 from watchfloor.llm.minhash import Banding
 from watchfloor.llm.scratch import Keep, scratch_tables
 from watchfloor.llm.segments import anchored_segments, expected_segments
@@ -111,18 +111,21 @@ def _long_runs(spans: DataFrame, min_words: int) -> DataFrame:
 
 
 def _later_paragraphs(paragraphs: DataFrame, collisions: DataFrame, rules: ParagraphRules, keep: Keep) -> DataFrame:
-    """The colliding paragraphs that are not the first of their component."""
-    threshold = Threshold.of(rules.similarity)
-    entries = collisions.select("bucket", "set_id").distinct()
-    counted = lookup(entries, entries.groupBy("bucket").agg(F.expr("count(*) AS members")), ["bucket"])
-    small = f"collect_list(bucket) FILTER (WHERE members <= {PIVOTS}) AS buckets"
-    met = counted.groupBy("set_id").agg(*exprs(small, f"max(members) > {PIVOTS} AS crowded"))
+    """The colliding paragraphs that are not the first of their component.
+
+    Those of a band bucket are joined under its leader, so that near copies meet once and not in each of their bands.
+    Boilerplate makes crowds collide that are not similar, so they must also share a rare shingle, which loses no link.
+    """
+    threshold, entries = Threshold.of(rules.similarity), collisions.select("bucket", "set_id")
+    led = lookup(entries, entries.groupBy("bucket").agg(F.expr("min(set_id) AS leader")), ["bucket"])
+    met = led.groupBy("set_id").agg(*exprs("collect_set(bucket) AS bands", "collect_set(leader) AS leaders"))
 
     shingles = map_column("text", lambda texts: text_shingles(rules.width, texts).to_list(), "array<bigint>")
     distinct = paragraphs.select("set_id", "text").dropDuplicates(["set_id"])
     whole = keep(distinct.select("set_id", shingles.alias("shingles")))
     sets = keep(shared_shingles(whole.selectExpr("*", "bigint(cardinality(shingles)) AS size")).join(met, "set_id"))
-    _, components = link_buckets(_buckets(sets, threshold), partial(_overlaps, sets), threshold, keep)
+    buckets = prefix_buckets(sets.selectExpr("*", "explode(leaders) AS leader"), threshold, "leader")
+    _, components = link_buckets(buckets, sets, partial(_overlaps, sets), threshold, keep)
 
     members = lookup(paragraphs, components, ["set_id"]).selectExpr(
         "coalesce(component, set_id) AS component", "struct(doc_order, text_hash, start) AS place", "length"
@@ -131,19 +134,10 @@ def _later_paragraphs(paragraphs: DataFrame, collisions: DataFrame, rules: Parag
     return lookup(members, firsts, ["component"]).where("place > first").select("place.*", "length")
 
 
-def _buckets(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The sets that collide, by band key.
-
-    Boilerplate makes crowds of paragraphs collide that are not similar enough to link. The members of a crowded
-    bucket are therefore regrouped by their rarest shingles, which loses no link among them.
-    """
-    by_band = sets.selectExpr("explode(buckets) AS bucket", "set_id", "size", "bigint(cardinality(shingles)) AS reach")
-    return by_band.unionByName(prefix_buckets(sets.where("crowded"), threshold))
-
-
 def _overlaps(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    shingles = sets.select("set_id", "shingles")
-    both = pairs.join(shingles.toDF("a", "a_shingles"), "a").join(shingles.toDF("b", "b_shingles"), "b")
+    """The ``pairs`` that collide in a band, with their exact ``overlap``."""
+    a, b = (sets.selectExpr(f"set_id AS {own}", f"bands AS {own}_bands", f"shingles AS {own}_shingles") for own in "ab")
+    both = pairs.join(a, "a").join(b, "b").where("arrays_overlap(a_bands, b_bands)")
     return both.selectExpr(*pairs.columns, "bigint(cardinality(array_intersect(a_shingles, b_shingles))) AS overlap")
 
 

@@ -43,7 +43,7 @@ def test_merging_shards_equals_sorting_all_suffixes(parts, depth):
     transforms = Ragged.from_binary(pa.array([transform_of(part).tobytes() for part in parts]), bwt.SYMBOL)
     merged = bwt.merge(transforms, depth)
 
-    located = zip(*(column[merged.interleave] for column in bwt.locate(transforms)))
+    located = zip(merged.strings, merged.lengths)
     found = [collection[number][len(collection[number]) - length :] for number, length in located]
     assert [suffix[:depth] for suffix in found] == [suffix[:depth] for suffix, _ in suffixes]
     shared = [min(len(commonprefix(pair)), depth) for pair in zip([b"", *found], found)]
@@ -76,7 +76,7 @@ def test_only_whole_copies_are_removed_without_a_merge(spark):
     texts = [f"{prose(seed, 30)} {passage} {prose(-seed, 30)}" for seed in range(1, 200)]
     texts += [prose("copied", 100)] * 3 + ["again " * 20_000]
     docs = documents(spark, texts)
-    spans = find_repeated_spans(docs, merge_bytes=8_000)
+    spans = find_repeated_spans(docs, merge_bytes=80_000)
     assert {row.doc_order for row in spans.where("is_copy").collect()} == {200, 201}
     merged = sorted(remove_repeated_spans(docs, spans.where("NOT is_copy")).collect())
     expected = [kept for _, _, kept in without_repeats(texts, 100)]

@@ -9,10 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from watchfloor.llm.arrays import Ragged, ranges, run_starts
+from watchfloor.llm.arrays import Ragged, alone, run_starts
 
 SYMBOL = "<u2"
 
+# So many bytes are refined in passes over all rows. Until then nearly every block splits, and none can be skipped.
+_DENSE_DEPTH = 5
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -20,31 +23,37 @@ class Merge:
 
     interleave: np.ndarray  # for each merged row, its row in the transforms laid end to end
     common_prefixes: np.ndarray  # the bytes that each merged row shares with the one before it, at most the depth
+    strings: np.ndarray  # the number of each merged row's string among all transforms
+    lengths: np.ndarray  # the length of each merged row's suffix
 
 
 def transform(strings: Ragged) -> np.ndarray:
-    """The transform of a shard of strings. Each pass ranks the suffixes by a multiple of the last prefix."""
+    """The transform of a shard of strings. Each pass ranks the suffixes that still tie by a longer prefix."""
     symbols = np.insert(strings.values.astype(SYMBOL) + 1, strings.offsets[1:], 0)
     ranks = symbols.astype(np.int64) + len(strings)
     ranks[symbols == 0] = np.arange(len(strings))
     bits, sorted_by = (len(symbols) + 2**16).bit_length(), 1
-    while True:
-        keys = np.zeros_like(ranks)
-        for part in range(63 // bits):
-            keys = (keys << bits) | np.roll(ranks, -part * sorted_by)
-        suffixes = np.argsort(keys)
-        differs = run_starts(keys[suffixes])
-        if differs.all():
-            return symbols[suffixes - 1]
-        ranks[suffixes] = np.cumsum(differs)
-        sorted_by *= 63 // bits
+    tied = rows = np.arange(len(symbols))
+    while len(tied):
+        keys = ranks.take(tied)
+        for part in range(1, 63 // bits):
+            keys <<= bits
+            keys |= ranks[min(part * sorted_by, len(ranks) - 1) :].take(tied, mode="clip")
+        order = np.argsort(keys)
+        tied, differs = tied.take(order), run_starts(keys.take(order))
+        ranks[tied] = np.maximum.accumulate(rows * differs)
+        still = np.flatnonzero(~alone(differs))
+        tied, rows, sorted_by = tied.take(still), rows.take(still), sorted_by * (63 // bits)
+    in_front = np.empty_like(symbols)
+    in_front[ranks] = np.roll(symbols, 1)
+    return in_front
 
 
 def last_to_first(transforms: Ragged) -> np.ndarray:
     """For each row, the row in the same transform of the suffix that is one symbol longer."""
     longer = np.empty(len(transforms.values), np.intp)
     for start, symbols in zip(transforms.offsets, transforms):
-        longer[start + np.argsort(symbols, kind="stable")] = start + np.arange(len(symbols))
+        longer[start:][np.argsort(symbols, kind="stable")] = np.arange(start, start + len(symbols))
     return longer
 
 
@@ -54,42 +63,61 @@ def merge(transforms: Ragged, depth: int) -> Merge:
     Each pass reads the symbols in the current order and moves every row to where its symbol sorts, which orders the
     suffixes by one more byte (Holt and McMillan, "Merging of multi-string BWTs with applications", 2014). The pass in
     which two neighbours first fall apart is their common prefix (Egidi and Manzini, "Lightweight BWT and LCP merging
-    via the Gap algorithm", 2017). A block of rows with a common prefix can only split if the block that leads to it has
-    just split, so each pass reads only those.
+    via the Gap algorithm", 2017), and equal suffixes never do. A block of rows with a common prefix can only split if
+    the block that leads to it has just split, so the later passes read only those.
     """
     symbols, longer = transforms.values, last_to_first(transforms)
     by_symbol = np.argsort(symbols, kind="stable")
-    interleave, initials = longer[by_symbol], symbols[by_symbol]
-    is_border = np.append(run_starts(initials) | (initials == 0), True)
-    common_prefixes = np.where(is_border[:-1], 0, depth)
-
-    sources, destinations = np.arange(len(symbols)), np.arange(len(symbols), dtype=np.int32)
-    for shared in range(1, depth):
-        rows = interleave[sources]
-        in_front = symbols[rows]
-        moves, targets = np.argsort(in_front, kind="stable"), np.sort(destinations[sources])
-        destinations[sources[moves]] = targets
+    interleave, is_border = longer.take(by_symbol), run_starts(symbols.take(by_symbol))
+    n_strings = len(symbols) - np.count_nonzero(symbols)
+    common_prefixes, was_border = (~is_border).astype(np.min_scalar_type(depth)), np.zeros_like(is_border)
+
+    for _ in range(1, min(depth, _DENSE_DEPTH)):
+        by_symbol, was_border = np.argsort(symbols.take(interleave), kind="stable"), is_border.copy()
+        interleave[n_strings:] = longer.take(interleave.take(by_symbol[n_strings:]))
+        is_border[n_strings:] |= run_starts(_numbered(was_border).take(by_symbol[n_strings:]))
+        common_prefixes += ~is_border
+    common_prefixes = np.where(is_border, common_prefixes, depth)
+
+    sources = _in_split_blocks(was_border, np.flatnonzero(is_border ^ was_border))
+    destinations = np.empty(len(symbols), np.int32)
+    destinations[by_symbol] = np.arange(len(symbols), dtype=np.int32)
+    for shared in range(_DENSE_DEPTH, depth):
+        rows = interleave.take(sources)
+        in_front = symbols.take(rows)
+        moves, targets = np.argsort(in_front, kind="stable"), np.sort(destinations.take(sources))
+        destinations[sources.take(moves)] = targets
         n_ends = len(rows) - np.count_nonzero(in_front)
         moves, targets = moves[n_ends:], targets[n_ends:].astype(np.intp)
-        interleave[targets] = longer[rows[moves]]
-
-        was_border = is_border[targets]
-        splits = np.flatnonzero(run_starts(np.cumsum(is_border[sources])[moves]) & ~was_border)
-        common_prefixes[targets[splits]], is_border[targets[splits]] = shared, True
-        blocks, has_split = np.cumsum(was_border), np.zeros(len(targets) + 1, bool)
-        has_split[blocks[splits]] = True
-        sources = targets[has_split[blocks]]
-    return Merge(interleave, common_prefixes)
-
-
-def locate(transforms: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the number of its string among all transforms, and the length of its suffix."""
-    longer = last_to_first(transforms)
-    strings, lengths = np.empty_like(longer), np.empty_like(longer)
-    rows = ranges(transforms.offsets[:-1], transforms.where(transforms.values == 0).lengths).values
-    numbers, length = np.arange(len(rows)), 0
+        interleave[targets] = longer.take(rows.take(moves))
+
+        was_border = is_border.take(targets)
+        splits = np.flatnonzero(run_starts(_numbered(is_border.take(sources)).take(moves)) > was_border)
+        borders = targets.take(splits)
+        common_prefixes[borders], is_border[borders] = shared, True
+        sources = targets.take(_in_split_blocks(was_border, splits))
+
+    strings, lengths = (column.take(interleave) for column in _locate(symbols, longer, interleave[:n_strings]))
+    return Merge(interleave, np.minimum(common_prefixes, lengths), strings, lengths)
+
+
+def _numbered(is_border: np.ndarray) -> np.ndarray:
+    return np.cumsum(is_border, dtype=np.int32)
+
+
+def _in_split_blocks(was_border: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The rows of the blocks in which the rows ``splits`` have become borders."""
+    blocks, has_split = _numbered(was_border), np.zeros(len(was_border) + 1, bool)
+    has_split[blocks.take(splits)] = True
+    return np.flatnonzero(has_split.take(blocks))
+
+
+def _locate(symbols: np.ndarray, longer: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the number of its string and the length of its suffix, by walking back from the strings' ends."""
+    strings, lengths = np.empty((2, len(longer)), np.int32)
+    rows, numbers, length = ends, np.arange(len(ends), dtype=np.int32), 0
     while len(rows):
         strings[rows], lengths[rows] = numbers, length
-        goes_on = transforms.values[rows] != 0
-        rows, numbers, length = longer[rows[goes_on]], numbers[goes_on], length + 1
+        goes_on = symbols.take(rows) != 0
+        rows, numbers, length = longer.take(rows[goes_on]), numbers[goes_on], length + 1
     return strings, lengths

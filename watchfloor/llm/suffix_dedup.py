@@ -7,9 +7,11 @@ partitioned by content:
 1. Each window of ``min_bytes`` has an anchor, its substring of a third of that length with the least hash. Equal
    windows have equal anchors. Consecutive windows with the same anchor form a segment.
 2. Copies of whole documents are collapsed. A segment whose anchor occurs nowhere else holds no repeat.
-3. All other segments are bucketed by anchor. Each bucket's shards are transformed in separate tasks, then merged.
-4. A common anchor is shared out among several buckets. Each hands on the windows that are the earliest it has seen,
-   and these take the same steps again, anchored by their whole content, until no anchor is shared out.
+3. Every other anchor has a home, a region of one of the documents that hold it. The segments of a long repeat mostly
+   have the same home, and are joined again. They are bucketed by home, and each bucket's shards are transformed in
+   separate tasks, then merged.
+4. A crowded home is shared out among several buckets. Each hands on the windows that are the earliest it has seen, and
+   these take the same steps again, anchored by their whole content, until no home is shared out.
 """
 
 import math
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.sql import exprs
 from watchfloor.llm import bwt
 from watchfloor.llm.arrays import Ragged, alone, combine, covered, merge_spans, ranges, run_heads, run_starts, slices
 from watchfloor.llm.batches import map_chunks, map_parts
@@ -37,8 +40,11 @@ _ALPHABETS = 255
 # Where a text repeats itself, one anchor lasts indefinitely. Its segments end at every multiple of this many bytes.
 _SEGMENT_STRIDE = 256
 
+# A share has room for at least this many occurrences of each window of its home, and hands on one.
+_FAN_IN = 8
 
-def find_repeated_spans(docs: DataFrame, min_bytes: int = 100, merge_bytes: int = 2**18, shards: int = 4) -> DataFrame:
+
+def find_repeated_spans(docs: DataFrame, min_bytes: int = 100, merge_bytes: int = 2**19, shards: int = 4) -> DataFrame:
     """Spans of UTF-8 bytes ``(*KEY, start, length)`` that cover the windows which also start earlier, and no more.
 
     Earlier means by document, as :mod:`~watchfloor.llm.corpus` orders them, then by place. Spans may overlap. Those
@@ -51,15 +57,15 @@ def find_repeated_spans(docs: DataFrame, min_bytes: int = 100, merge_bytes: int
         while True:
             expected = expected_segments(text_bytes(unsettled), min_bytes, anchor_bytes)
             sifted = keep(sift_spans(unsettled, partial(_segments, min_bytes, anchor_bytes), expected).drop("digest"))
-            groups = _share_out(sifted.where("NOT is_copy"), max(merge_bytes // 8, 4 * min_bytes), keep)
-            merged = keep(_merge_buckets(keep(_read(texts, groups)), min_bytes, merge_bytes, shards))
+            groups = _group_by_home(sifted.where("NOT is_copy"), min_bytes, merge_bytes // 2, keep)
+            merged = keep(_merge_buckets(keep(_read(texts, groups, min_bytes)), min_bytes, merge_bytes, shards))
             found.append(sifted.where("is_copy").select(*SPAN, "is_copy"))
             found.append(merged.where("is_repeat").selectExpr(*SPAN, "false AS is_copy"))
             handed_on = merged.where("NOT is_repeat").select(*SPAN)
             if handed_on.isEmpty():
                 return stage(reduce(DataFrame.union, found))
             texts = narrow(texts, handed_on, KEY)
-            unsettled, anchor_bytes = keep(_read(texts, handed_on)), min_bytes
+            unsettled, anchor_bytes = keep(_read(texts, handed_on, min_bytes)), min_bytes
 
 
 def remove_repeated_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -74,17 +80,24 @@ def remove_repeated_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return map_chunks(marked, _cut, schema)
 
 
-def _share_out(segments: DataFrame, share_bytes: int, keep: Keep) -> DataFrame:
-    """Give each segment a ``group``: that of its anchor, or a share of it if the anchor has over ``share_bytes``."""
-    weights = segments.groupBy("anchor").agg(F.expr(f"ceil(sum(length) / {share_bytes}) AS shares"))
-    group = "xxhash64(anchor, pmod(xxhash64(doc_order, text_hash, start), shares)) AS group"
-    common = keep(weights.where("shares > 1"))
-    return lookup(segments, common, ["anchor"]).selectExpr(*SPAN, group, "shares IS NOT NULL AS is_share")
+def _group_by_home(segments: DataFrame, min_bytes: int, share_bytes: int, keep: Keep) -> DataFrame:
+    """Give each segment a ``group``: its anchor's home, or a share of it if the home has over ``share_bytes``."""
+    region = max(share_bytes // (_FAN_IN * min_bytes), 1)
+    home = f"min(shiftright(text_hash, 1) + start DIV {region}) AS home"
+    anchors = keep(segments.groupBy("anchor").agg(*exprs(home, "sum(length) AS weight")))
+    shares = anchors.groupBy("home").agg(F.expr(f"ceil(sum(weight) / {_FAN_IN * region * min_bytes}) AS shares"))
+    group = "xxhash64(home, pmod(hash(doc_order, text_hash, stretch), shares)) AS group"
+    return (
+        lookup(segments, lookup(anchors, shares.where("shares > 1"), ["home"]), ["anchor"])
+        .selectExpr("*", f"start DIV {_FAN_IN * region} AS stretch", "shares IS NOT NULL AS is_share")
+        .selectExpr(*SPAN, "stretch", "is_share", group)
+    )
 
 
-def _read(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """``spans`` with their bytes as ``text``."""
-    return map_chunks(with_spans(texts, spans, "inner"), _read_spans, f"{spans.schema.toDDL()}, text binary")
+def _read(texts: DataFrame, spans: DataFrame, min_bytes: int) -> DataFrame:
+    """``spans`` with their bytes as ``text``, joined where their windows are consecutive and all else is equal."""
+    schema = f"{spans.schema.toDDL()}, text binary"
+    return map_chunks(with_spans(texts, spans, "inner"), partial(_read_spans, min_bytes - 1), schema)
 
 
 def _merge_buckets(segments: DataFrame, min_bytes: int, merge_bytes: int, shards: int) -> DataFrame:
@@ -113,10 +126,17 @@ def _segments(min_bytes: int, anchor_bytes: int, chunk: pa.RecordBatch) -> Recor
     return {"row": rows, "start": starts, "length": lengths, "anchor": anchors, "digest": digests}
 
 
-def _read_spans(chunk: pa.RecordBatch) -> pa.RecordBatch:
+def _read_spans(overlap: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
     once = chunk.filter(run_starts(*(chunk[name].to_numpy() for name in KEY)))
     texts = Ragged.from_binary(once["text"])
     rows, spans = unpack_spans(once["spans"])
+    labels = [rows, *(column for name, column in spans.items() if name not in SPAN)]
+    order = np.lexsort(labels[::-1])
+    alike = run_heads(run_starts(*(column[order] for column in labels)))
+    heads, starts, n_windows = merge_spans(alike, spans["start"][order], spans["length"][order] - overlap)
+    rows, joined = rows[order[heads]], {"start": starts, "length": n_windows + overlap}
+    spans = {name: joined.get(name, column[order[heads]]).astype(column.dtype) for name, column in spans.items()}
+
     starts = texts.offsets[rows] + spans["start"]
     contents = slices(texts.values, starts, starts + spans["length"])
     keys = {name: once[name].take(rows) for name in KEY}
@@ -146,8 +166,8 @@ def _judge_windows(min_bytes: int, bucket: pa.Table) -> pa.Table:
     merged = bwt.merge(transforms, min_bytes)
     opens = merged.common_prefixes < min_bytes
     repeated = np.flatnonzero(~alone(opens))
-    strings, suffix_lengths = (column[merged.interleave[repeated]] for column in bwt.locate(transforms))
-    offsets = segments["length"][strings] - suffix_lengths
+    strings = merged.strings[repeated].astype(np.intp)
+    offsets = segments["length"][strings] - merged.lengths[repeated]
 
     by_document = np.lexsort([segments[name] for name in reversed(KEY)])
     documents = np.empty_like(by_document)

@@ -37,6 +37,11 @@ def test_only_one_complete_json_value_is_parsed(spark):
         '{"a": 1}],"x":[1',
         '{"a": 1}],"closed":true} x',
         '{}],"value":[{"a": 1}',
+        '{"a": 1},"x":{}',
+        '{"a": 1},"x":null}} x',
+        '{"a": 1},"x":null},"y":{"z":1',
+        '{}},"sealed":{"x":{"a": 1}',
+        '{"a": {"b": 1',
         "",
         None,
     ]

@@ -1,5 +1,7 @@
 """JSON that tries to slip past the readers. All of it is made up and corrupted on purpose."""
 
+import pytest
+
 from tests.support import bag, by_key, table
 from watchfloor.feed.exports import publish_feed
 from watchfloor.feed.indicators import feed_indicators
@@ -40,7 +42,8 @@ def test_a_repeated_key_in_one_step_leaves_the_plan_readable(spark):
     assert by_key(problem_table(rules), "rule_id", "problem") == {"injected": "empty_plan"}
 
 
-def test_a_release_reads_the_landed_records_once(spark, tmp_path):
+@pytest.mark.parametrize("tasks", [None, 3])
+def test_a_release_reads_the_landed_records_once(spark, tmp_path, tasks):
     landed, n_read = records(spark, ("payload", '{"md5_hash":"a"}'), ("url", "{")), spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -48,5 +51,5 @@ def test_a_release_reads_the_landed_records_once(spark, tmp_path):
             n_read.add(len(batch))
             yield batch
 
-    release = publish_feed(landed.mapInArrow(counting, landed.schema), str(tmp_path))
+    release = publish_feed(landed.mapInArrow(counting, landed.schema), str(tmp_path), tasks)
     assert (n_read.value, release.rows_per_file) == (2, {"indicators": 1, "payloads": 1, "quarantine": 1})

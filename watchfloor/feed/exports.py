@@ -26,6 +26,18 @@ _INDICATOR_FIELDS = (
     "linked_url string"
 )
 
+# All that the files of a release need of a parsed record.
+_RELEASED = (
+    "record_id",
+    "kind",
+    "named",
+    "reason",
+    "payload",
+    "struct(url.host, url.url_status, url.threat, url.tags, url.date_added, url.reporter, url.reference) AS url",
+    "struct(url_detail.url) AS url_detail",
+    *(f"if(reason IS NULL, NULL, {column}) AS {column}" for column in ("pulled_at", "body")),
+)
+
 
 @dataclass(frozen=True)
 class FeedRelease:
@@ -37,14 +49,15 @@ class FeedRelease:
     rows_per_file: dict[str, int]
 
 
-def publish_feed(records: DataFrame, folder: str) -> FeedRelease:
+def publish_feed(records: DataFrame, folder: str, tasks: int | None = None) -> FeedRelease:
     """Publish ``indicators``, ``payloads``, ``quarantine`` and ``counts`` together as the next version of ``folder``.
 
     The release replaces the previous one as a whole, once all its files are complete. The records are read and
-    parsed once for all files, and rows are counted while they are written.
+    parsed once for all files, and rows are counted while they are written. Parsing takes far longer than reading, so a
+    pull that lies in few files can be dealt to more ``tasks``. By default the records stay where they are read.
     """
-    spark = records.sparkSession
-    checked = stage(with_reason(parse_records(records)).withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
+    spark, dealt = records.sparkSession, records.repartition(tasks, "record_id") if tasks else records
+    checked = stage(with_reason(parse_records(dealt)).selectExpr(*_RELEASED))
     outputs = {
         "indicators": (first_occurrences(checked), write_json_lines),
         "payloads": (checked.where("payload IS NOT NULL").select("record_id", "payload.*"), write_csv),

@@ -4,10 +4,15 @@
 readable part of a broken document. Feeds, plans and model replies need all or nothing.
 """
 
+import secrets
+
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 )
 
+# A key that no stored text can know.
+_SEAL = secrets.token_hex(8)
+
 # A JSON string with its quotes.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -18,13 +23,12 @@ def parsed(text: str, shape: str) -> str:
     Where ``shape`` asks for a string, other JSON values arrive as their compact text. Of a key that an object repeats,
     a struct gets the last value and a map gets all, while a variant cannot be read.
     """
-    # Inside this envelope, anything that trails the value is a syntax error or a second element.
-    envelope = f"""concat('{{"value":[', {text}, '],"closed":true}}')"""
-    read = f"from_json({envelope}, 'value array<{shape}>, closed boolean, broken string', {_STRICT})"
-    whole = "envelope.closed AND envelope.broken IS NULL AND size(envelope.value) = 1"
-    # Only a bracket that the text did not open could break out of the envelope, and inside braces that is an error.
-    balanced = f"""(NOT contains({text}, ']') OR json_object_keys(concat('{{"value":', {text}, '}}')) IS NOT NULL)"""
-    return f"transform(array({read}), envelope -> if({whole} AND {balanced}, envelope.value[0], NULL))[0]"
+    # The text stands in a map between two sealed keys. Whatever trails its value is a syntax error or a third entry,
+    # and a text that closes the map cannot put both seals into another. So a single parse settles everything.
+    envelope = f"""concat('{{"sealed":{{"{_SEAL}":', {text}, ',"{_SEAL}":null}}}}')"""
+    read = f"from_json({envelope}, 'sealed map<string, {shape} >, broken string', {_STRICT})"
+    whole = f"envelope.broken IS NULL AND map_keys(envelope.sealed) = array('{_SEAL}', '{_SEAL}')"
+    return f"transform(array({read}), envelope -> if({whole}, map_values(envelope.sealed)[0], NULL))[0]"
 
 
 def embedded_object(reply: str) -> str:

@@ -37,7 +37,6 @@ def test_records_are_whole_wherever_the_splits_fall(spark, tmp_path):
     expected = bag((number, first or None, second or None) for rows in files.values() for number, first, second in rows)
     with small_splits(spark, 211):
         assert bag(read_csv_in_splits(spark, str(tmp_path), COLUMNS)) == expected
-        assert bag(read_csv(spark, str(tmp_path), COLUMNS)) == expected
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
@@ -48,7 +47,7 @@ def test_untidy_files_give_the_rows_that_one_task_would_read(spark, tmp_path, li
     in_one_task = bag(read_csv(spark, str(tmp_path), COLUMNS))
     assert in_one_task.total() == 6 * 12 + 1
     with small_splits(spark, 97):
-        assert bag(read_csv(spark, str(tmp_path), COLUMNS)) == in_one_task
+        assert bag(read_csv_in_splits(spark, str(tmp_path), COLUMNS)) == in_one_task
 
 
 def test_one_large_export_loads_in_several_tasks_and_leaves_no_scratch(spark, warehouse, tmp_path, new_scratch):

@@ -10,16 +10,21 @@ from watchfloor.sources.warehouse import Warehouse
 
 
 def build_foundation(
-    warehouse: Warehouse, csv_folder: str, tenant: Tenant, policy: Policy, single_line: Collection[str] = ()
+    warehouse: Warehouse,
+    csv_folder: str,
+    tenant: Tenant,
+    policy: Policy,
+    single_line: Collection[str] = (),
+    whole_files: bool = False,
 ) -> dict[str, int]:
     """Load the ten source tables, create the sinks if absent and publish it all. Returns the rows loaded.
 
     Every step replaces what an earlier run left, so the job can simply be run again after a stop.
-    ``single_line`` names the tables without line breaks in their values, whose files can be split among tasks.
+    :func:`~watchfloor.foundation.load.load_table` explains ``single_line`` and ``whole_files``.
     """
     if not csv_folder or not csv_folder.strip():
         raise ValueError("a source folder with the tenant's CSV exports is required")
-    counts = load_sources(warehouse, csv_folder, single_line)
+    counts = load_sources(warehouse, csv_folder, single_line, whole_files)
     for name in SINK_TIERS:
         warehouse.create_if_absent(name)
     publish_catalog(warehouse, tenant, policy)

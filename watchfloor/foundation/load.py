@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.operators.joins import lookup
 from watchfloor.session import scratch_tables, side_by_side
-from watchfloor.sources.files import read_csv
+from watchfloor.sources.files import read_csv, read_csv_in_splits
 from watchfloor.sources.schemas import CAMPAIGN_FIELDS, TABLES
 from watchfloor.sources.versions import Location
 from watchfloor.sources.warehouse import Warehouse
@@ -31,18 +31,22 @@ SOURCE_TIERS = {
 }
 
 
-def load_table(warehouse: Warehouse, name: str, folder: str, single_line: Collection[str] = ()) -> int:
+def load_table(
+    warehouse: Warehouse, name: str, folder: str, single_line: Collection[str] = (), whole_files: bool = False
+) -> int:
     """Replace a table by ``<folder>/<name>.csv``, a file or a folder of files, and return its row count.
 
-    Cells that do not fit their column's type become null, so no row is lost to one bad cell. Large files are split
-    among tasks. ``single_line`` names the tables whose values hold no line breaks, which spares them the search for the
-    borders of their records.
+    Cells that do not fit their column's type become null, so no row is lost to one bad cell. Files are split among
+    tasks, after a search for the borders of their records. That search is spared for the tables in ``single_line``,
+    whose values hold no line breaks, and with ``whole_files``, which reads each file in one task.
     """
     loaded = Observation()
     with scratch_tables(warehouse.spark) as keep:
 
         def export(table: str, columns: str) -> DataFrame:
-            return read_csv(warehouse.spark, f"{folder}/{table}.csv", columns, table not in single_line, keep)
+            if whole_files or table in single_line:
+                return read_csv(warehouse.spark, f"{folder}/{table}.csv", columns, table not in single_line)
+            return read_csv_in_splits(warehouse.spark, f"{folder}/{table}.csv", columns, keep)
 
         rows = export(name, CAMPAIGN_FIELDS if name == "campaigns" else TABLES[name].columns)
         if name == "campaigns":
@@ -52,12 +56,14 @@ def load_table(warehouse: Warehouse, name: str, folder: str, single_line: Collec
     return loaded.get["rows"]
 
 
-def load_sources(warehouse: Warehouse, folder: str, single_line: Collection[str] = ()) -> dict[str, int]:
+def load_sources(
+    warehouse: Warehouse, folder: str, single_line: Collection[str] = (), whole_files: bool = False
+) -> dict[str, int]:
     """Load all source tables, after making sure that none is missing. Returns the row counts."""
     missing = [name for name in SOURCE_TIERS if not Location(warehouse.spark, f"{folder}/{name}.csv").exists()]
     if missing:
         raise FileNotFoundError(f"{folder} has no CSV for {', '.join(missing)}")
-    loads = (partial(load_table, warehouse, name, folder, single_line) for name in SOURCE_TIERS)
+    loads = (partial(load_table, warehouse, name, folder, single_line, whole_files) for name in SOURCE_TIERS)
     return dict(zip(SOURCE_TIERS, side_by_side(warehouse.spark, loads)))
 
 

@@ -10,26 +10,18 @@ _CSV = {"header": "true", "escape": '"', "timeZone": "UTC"}
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_csv(spark: SparkSession, path: str, columns: str, multi_line: bool = True, keep: Keep = stage) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: str, multi_line: bool = True) -> DataFrame:
     """Read headered CSV as ``columns``. Empty cells and cells that don't fit their type become null.
 
-    Where values may hold line breaks, Spark reads each file in one task. So a file that is more than one task's share
-    goes through :func:`read_csv_in_splits` instead. Pass ``multi_line=False`` if there are none, which spares that
-    work.
+    Where values may hold line breaks, each file is one task, which suits an export in many files or a compressed one.
+    For large files take :func:`read_csv_in_splits`, or pass ``multi_line=False`` if there are no such values.
     """
-    whole_files = spark.read.schema(columns).options(**_CSV, mode="PERMISSIVE", multiLine=multi_line).csv(path)
-    share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    oversized = f"_metadata.file_size > {share}"
-    if not multi_line or spark.read.text(path).where(oversized).isEmpty():
-        return whole_files
-    return whole_files.where(f"NOT {oversized}").union(read_csv_in_splits(spark, path, columns, oversized, keep))
-
-
-def read_csv_in_splits(
-    spark: SparkSession, path: str, columns: str, files: str = "true", keep: Keep = stage
-) -> DataFrame:
-    """:func:`read_csv` with one task for each split of a file. ``files`` picks files by their ``_metadata``."""
-    records = read_records(spark.read.text(path, lineSep="\n").where(files), keep)
+    return spark.read.schema(columns).options(**_CSV, mode="PERMISSIVE", multiLine=multi_line).csv(path)
+
+
+def read_csv_in_splits(spark: SparkSession, path: str, columns: str, keep: Keep = stage) -> DataFrame:
+    """:func:`read_csv` with one task for each split of a file. The result reads tables that ``keep`` stores."""
+    records = read_records(spark.read.text(path, lineSep="\n"), keep)
     return records.select(F.inline(F.array(F.from_csv("record", columns, _CSV | {"header": "false"}))))
 
 

@@ -66,6 +66,29 @@ def test_only_the_bloom_filters_rule_out_an_unknown_key_that_lies_within_the_fil
         assert rows_read(spark, look_up) == 4 * ROWS // 20
 
 
+def test_after_compaction_a_change_of_neighbouring_keys_rewrites_one_file(spark, warehouse):
+    scattered = "format_string('I%04d', id * 7919 % 4000) AS incident_id", "'new' AS status"
+    oldest = spark.range(40).selectExpr("format_string('I%04d', id) AS incident_id", "'new' AS status")
+
+    def rewritten_rows():
+        warehouse.update("incidents", oldest)
+        return spark.read.parquet(warehouse.versions("incidents")[-1].path).count()
+
+    warehouse.replace("incidents", filled(spark, "incidents", 4_000, 4, *scattered))
+    assert rewritten_rows() == 4_000
+    warehouse.compact("incidents", files=8)
+    assert rewritten_rows() < 800 and warehouse["incidents"].select("incident_id").distinct().count() == 4_000
+
+
+def test_compaction_gives_each_file_its_own_keys_and_a_hot_key_several_files(spark, warehouse):
+    values = "string(id) AS signal_id", "if(id % 2 = 0, '8-hot', md5(string(id))) AS account_id"
+    warehouse.replace("risk_signals", filled(spark, "risk_signals", 8_000, 4, *values))
+    warehouse.compact("risk_signals", files=8)
+    files = [pq.read_table(path.removeprefix("file:")) for path in warehouse["risk_signals"].inputFiles()]
+    keys = [key for own in sorted(file["account_id"].to_pylist() for file in files) for key in own]
+    assert len(keys) == 8_000 and keys == sorted(keys) and max(map(len, files)) < 1_600
+
+
 def test_scheduled_batches_open_no_file_of_handled_incidents(spark, warehouse):
     values = (
         "format_string('I%03d', id) AS incident_id",

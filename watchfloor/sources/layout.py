@@ -4,7 +4,7 @@
   file of the history.
 * Files are sorted by the column that single rows are looked up by, and have a Bloom filter for each such column. A
   lookup skips the row groups that lack its key, and all but a page or so of one that has it. The sort is within tasks,
-  so a write shuffles nothing.
+  so a write shuffles nothing. Compaction does shuffle, to give each file its own range of keys.
 * A change rewrites the files that hold its keys into a new version, which names the ones that it takes the place of.
   Reading is then a plain scan, and every filter reaches it.
 """
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import constant_table, listed
 from watchfloor.operators.joins import lookup_null_safe, near, restrict
@@ -49,6 +50,19 @@ def write_files(rows: DataFrame, table: Table, path: str) -> None:
     typed.write.options(**options).parquet(path, mode="append", partitionBy=partitions or None)
 
 
+def in_key_ranges(rows: DataFrame, table: Table, files: int | None = None) -> DataFrame:
+    """Deal ``rows`` to about so many ``files``, or to as many as their size calls for, by ranges of their lookup key.
+
+    A lookup then finds its key in one file, and a change of neighbouring keys rewrites one. The rows of a hot key are
+    told apart by a hash, so that they fill several files of the usual size.
+    """
+    count = [files] if files else []
+    if not table.lookups:
+        return rows.hint("rebalance", *count)
+    is_open = F.expr(f"({table.open_when or 'false'}) IS TRUE")
+    return rows.repartitionByRange(*count, is_open, table.lookups[0], F.xxhash64(*rows.columns))
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table at one moment: the files of its ``source`` and its version ``folders``, less the ``rewritten`` ones.

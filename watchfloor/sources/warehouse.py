@@ -17,7 +17,7 @@ from watchfloor.governance.policy import GUEST, SERVICE, Identity
 from watchfloor.operators.joins import lookup, lookup_null_safe, near
 from watchfloor.operators.reduce import last_per_key
 from watchfloor.session import scratch_folder
-from watchfloor.sources.layout import APPEND, REWRITE, Layout, write_files
+from watchfloor.sources.layout import APPEND, REWRITE, Layout, in_key_ranges, write_files
 from watchfloor.sources.schemas import TABLES, Table
 from watchfloor.sources.versions import REPLACE, Location, Version, Versions
 
@@ -119,15 +119,9 @@ class Warehouse:
         if name not in self:
             self.clear(name)
 
-    def compact(self, name: str) -> str:
-        """Merge the many small files that batches leave, and return the one folder that then holds the table."""
-        versions = self.versions(name)
-        if not versions and self._in_source(name):
-            return self._source_path(name)
-        if [version.kind for version in versions] != [REPLACE]:
-            self.replace(name, self._stored(name))
-            versions = self.versions(name)
-        return versions[0].path
+    def compact(self, name: str, files: int | None = None) -> None:
+        """Rewrite a table, from the source or from many small writes, as one version with a range of keys per file."""
+        self.replace(name, in_key_ranges(self._stored(name), TABLES[name], files))
 
     def versions(self, name: str) -> list[Version]:
         """The writes that make up the table now, oldest first."""

@@ -69,6 +69,27 @@ def test_within_a_cell_of_columns_from_several_children_no_row_counts_twice(fami
     assert summarise(family, [], COUNTS | values).collect() == [(4, 4, 4, 3.0, 6.0)]
 
 
+def test_a_condition_on_a_child_keeps_its_parents_and_all_their_other_children(family):
+    by_account = ["accounts.account_id"]
+    assert bag(summarise(family, by_account, COUNTS, {"risk_signals": "signal_value >= 2"})) == bag(
+        [("A", 1, 1, 3), ("B", 1, 1, 0)]
+    )
+    both = {"risk_signals": "signal_type = 'x'", "account_actions": "action_type = 'lock'"}
+    assert summarise(family, by_account, {"accounts": COUNTS["accounts"]}, both).collect() == [("A", 1)]
+    assert summarise(family, [], COUNTS, {"accounts": "segment IS NULL"}).collect() == [(1, 0, 0)]
+    with pytest.raises(ValueError, match="no chain"):
+        summarise(family, [], COUNTS, {"campaigns": "is_severe_active"})
+
+
+def test_a_value_that_several_parents_have_counts_once_among_the_distinct_ones(family):
+    kinds = {"signal_types": Measure("distinct", "risk_signals", "signal_type")}
+    kinds["action_types"] = Measure("distinct", "account_actions", "action_type")
+    by_segment = summarise(family, ["accounts.segment"], kinds | COUNTS)
+    assert bag(by_segment) == bag([("big", 2, 2, 3, 4, 4), (None, 0, 0, 1, 0, 0)])
+    assert summarise(family, [], kinds).collect() == [(2, 2)]
+    assert summarise(family, [], kinds, {"accounts": "false"}).collect() == [(0, 0)]
+
+
 def test_measures_on_three_levels_of_a_chain_and_clashing_column_names(spark):
     tables = tables_of(
         spark,

@@ -210,3 +210,32 @@ SELECT segment, signal_type, action_type, accounts, coalesce(signals.n, 0) AS si
        coalesce(actions.n, 0) AS actions, coalesce(cases.n, 0) AS investigations
 FROM (SELECT cell, segment, signal_type, action_type, count(*) AS accounts FROM members GROUP BY ALL)
 LEFT JOIN signals USING (cell) LEFT JOIN actions USING (cell) LEFT JOIN cases USING (cell)"""
+
+HIGH_RISK_RESPONSE = """
+WITH members AS MATERIALIZED (
+    SELECT account_id, CAST(date_trunc('month', score_date) AS DATE) AS score_month, segment,
+           count(DISTINCT score_id) AS scores, dense_rank() OVER (ORDER BY score_month, segment) AS cell
+    FROM accounts JOIN account_risk_scores USING (account_id) WHERE risk_band IN ('high', 'critical')
+    GROUP BY account_id, score_month, segment),
+acted AS (
+    SELECT cell, count(DISTINCT account_actions.account_id) AS actioned_accounts, count(DISTINCT action_id) AS actions
+    FROM members LEFT JOIN account_actions USING (account_id) GROUP BY cell),
+cases AS (
+    SELECT cell, count(DISTINCT analyst) AS analysts
+    FROM members LEFT JOIN investigations ON related_account_id = account_id GROUP BY cell)
+SELECT * EXCLUDE (cell)
+FROM (SELECT cell, score_month, segment, count(*) AS accounts, CAST(sum(scores) AS BIGINT) AS high_scores
+      FROM members GROUP BY ALL)
+JOIN acted USING (cell) JOIN cases USING (cell)"""
+
+LIVE_THREAT_LANDSCAPE = """
+WITH actors AS (
+    SELECT DISTINCT ON (actor_id) actor_id, actor.origin_region, actor.is_active FROM campaigns
+    WHERE actor_id IS NOT NULL AND actor IS NOT NULL ORDER BY campaign_id),
+live AS (SELECT campaign_id, list(indicator_value) AS found FROM indicators WHERE is_active GROUP BY campaign_id)
+SELECT origin_region, target_sector, count(DISTINCT actor_id) AS actors, count(*) AS campaigns,
+       count(*) FILTER (status = 'active' AND severity IN ('high', 'critical')) AS severe_active_campaigns,
+       avg(len(string_split(mitre_ttps, ';'))) AS mean_techniques,
+       len(list_distinct(flatten(list(found)))) AS live_values
+FROM campaigns JOIN actors USING (actor_id) JOIN live USING (campaign_id)
+WHERE is_active GROUP BY origin_region, target_sector"""

@@ -138,6 +138,33 @@ def signal_response_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summarise(Warehouse.reading(spark, sf_dir), cell, measures)
 
 
+def high_risk_response(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For the accounts scored as high risk in each month and segment, all that has ever been done about them."""
+    measures = {
+        "accounts": Measure("count", "accounts"),
+        "high_scores": Measure("count", "account_risk_scores"),
+        "actioned_accounts": Measure("distinct", "account_actions", "account_id"),
+        "actions": Measure("count", "account_actions"),
+        "analysts": Measure("distinct", "investigations", "analyst"),
+    }
+    cell = ["account_risk_scores.score_month", "accounts.segment"]
+    return summarise(Warehouse.reading(spark, sf_dir), cell, measures, {"account_risk_scores": "is_high_risk"})
+
+
+def live_threat_landscape(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which regions' active actors have live indicators aimed at which sectors, with how much of each."""
+    measures = {
+        "actors": Measure("count", "threat_actors"),
+        "campaigns": Measure("count", "campaigns"),
+        "severe_active_campaigns": Measure("count", "campaigns", "if(is_severe_active, 1, NULL)"),
+        "mean_techniques": Measure("mean", "campaigns", "technique_count"),
+        "live_values": Measure("distinct", "indicators", "indicator_value"),
+    }
+    cell = ["threat_actors.origin_region", "campaigns.target_sector"]
+    live = dict.fromkeys(["threat_actors", "indicators"], "is_active")
+    return summarise(Warehouse.reading(spark, sf_dir), cell, measures, live)
+
+
 def narrative_indicator_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The known indicators named anywhere in incident narratives, to find exposure that was not recorded."""
     tables = Warehouse.reading(spark, sf_dir)

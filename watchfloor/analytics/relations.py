@@ -6,10 +6,12 @@ each table is aggregated before it meets its parent, so tables that share a pare
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.measures import SEVERE_ACTIVE_CAMPAIGN, is_severe, technique_count
 from watchfloor.functions.sql import exprs
 from watchfloor.operators.joins import lookup
 from watchfloor.operators.reduce import first_per_key
@@ -36,9 +38,16 @@ RELATIONS = {
 # In these tables, rows with the same id are one row that was delivered again.
 REDELIVERED = {"risk_signals": "signal_id", "account_risk_scores": "score_id", "account_actions": "action_id"}
 
+# Shared definitions, which a question can use like any other column of their table.
+DERIVED_COLUMNS = {
+    "campaigns": {"technique_count": technique_count("mitre_ttps"), "is_severe_active": SEVERE_ACTIVE_CAMPAIGN},
+    "account_risk_scores": {"score_month": "trunc(score_date, 'month')", "is_high_risk": is_severe("risk_band")},
+}
+
 # The partial aggregates that each function needs, and how it ends.
 _FUNCTIONS = {
     "count": (("count",), "coalesce({count}, 0)"),
+    "distinct": (("count",), "{count}"),
     "sum": (("sum",), "{sum}"),
     "min": (("min",), "{min}"),
     "max": (("max",), "{max}"),
@@ -48,7 +57,7 @@ _FUNCTIONS = {
 
 @dataclass(frozen=True)
 class Measure:
-    """The 'count', 'sum', 'min', 'max' or 'mean' of a SQL expression over one table's rows. Nulls are skipped."""
+    """The 'count', 'distinct' count, 'sum', 'min', 'max' or 'mean' of SQL over one table's rows, skipping nulls."""
 
     function: str
     table: str
@@ -75,40 +84,35 @@ def join_tree(names: Collection[str]) -> tuple[str, list[str]]:
     return root, list(dict.fromkeys(table for way in ways for table in way[: way.index(root)]))
 
 
-def summarise(tables: Tables, by: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def summarise(
+    tables: Tables, by: Sequence[str], measures: Mapping[str, Measure], where: Mapping[str, str] | None = None
+) -> DataFrame:
     """Group by columns of any linked tables, each given as 'table.column', and take the named ``measures``.
 
     A row of the topmost table belongs to one cell for each combination of its children's values, with null for a table
     in which it has no children. Within a cell, every row of every table counts once. Rows without a parent in the
     topmost table are ignored. A grouping column keeps its name, with the table's in front if two would clash.
+
+    ``where`` gives tables a SQL condition. A row that fails it is left out with all rows below it, and so is a parent
+    that has no row left in such a table.
     """
     columns = [tuple(name.split(".", 1)) for name in by]
     if not measures or any(len(column) < 2 for column in columns):
         raise ValueError("name at least one measure, and each grouping column as table.column")
-    root, below = join_tree([*(table for table, _ in columns), *(measure.table for measure in measures.values())])
-    values = {f"_by{number}": column for number, column in enumerate(columns)}
-    values |= {f"_of{number}": (measure.table, measure.value) for number, measure in enumerate(measures.values())}
-
-    def aggregated(name: str) -> DataFrame:
-        """Partial aggregates of the table and all below it, by their grouping columns and its parent's key."""
-        children = [child for child in below if RELATIONS[child].parent == name]
-        wanted = {alias: value for alias, (table, value) in values.items() if table == name}
-        wanted |= {"_parent": RELATIONS[name].column} if name != root else {}
-        wanted |= {"_key": RELATIONS[children[0]].parent_key} if children else {}
-        wanted |= {"_id": REDELIVERED[name]} if name in REDELIVERED else {}
-        rows = _table(tables, name).selectExpr(*(f"{value} AS {alias}" for alias, value in wanted.items()))
-        rows = rows.distinct() if name in REDELIVERED else rows
-        for child in children:
-            rows = rows.join(aggregated(child).withColumnRenamed("_parent", "_key"), "_key", "left")
-        partials = []
-        for number, measure in enumerate(measures.values()):
-            for part in _FUNCTIONS[measure.function][0]:
-                if measure.table == name:
-                    partials.append(f"{part}(_of{number}) AS _{part}{number}")
-                elif f"_{part}{number}" in rows.columns:
-                    partials.append(f"{'sum' if part == 'count' else part}(_{part}{number}) AS _{part}{number}")
-        groups = [column for column in rows.columns if column.startswith(("_by", "_parent"))]
-        return rows.groupBy(*groups).agg(*exprs(*partials)) if partials else rows.select(*groups).distinct()
+    named = [*(table for table, _ in columns), *(measure.table for measure in measures.values()), *(where or ())]
+    tree = _Tree(tables, *join_tree(named), where or {})
+    cell = {f"_by{number}": column for number, column in enumerate(columns)}
+    numbered = dict(enumerate(measures.values()))
+
+    # Distinct counts cannot be added up, so each carries its values to the top as one more grouping column.
+    additive = {number: measure for number, measure in numbered.items() if measure.function != "distinct"}
+    pieces = [tree.aggregated(tree.root, cell, additive)] if additive else []
+    for number in sorted(numbered.keys() - additive.keys()):
+        values = tree.aggregated(tree.root, cell | {"_value": (numbered[number].table, numbered[number].value)}, {})
+        pieces.append(values.groupBy(*cell).agg(F.expr(f"count(_value) AS _count{number}")))
+    cells = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
+    if len(pieces) > 1:
+        cells = cells.groupBy(*cell).agg(*(F.max(name).alias(name) for name in cells.columns if name not in cell))
 
     titles = [*(column for _, column in columns), *measures]
     results = [
@@ -118,7 +122,7 @@ def summarise(tables: Tables, by: Sequence[str], measures: Mapping[str, Measure]
     for number, (title, measure) in enumerate(measures.items()):
         parts, ending = _FUNCTIONS[measure.function]
         results.append(f"{ending.format_map({part: f'_{part}{number}' for part in parts})} AS `{title}`")
-    return aggregated(root).selectExpr(*results)
+    return cells.selectExpr(*results)
 
 
 def combine(tables: Tables, *names: str) -> DataFrame:
@@ -157,6 +161,42 @@ def roll_up(parents: DataFrame, parent: str, summaries: Mapping[str, DataFrame])
     return parents
 
 
+@dataclass(frozen=True)
+class _Tree:
+    """The tables of one question, and the conditions on them."""
+
+    tables: Tables
+    root: str
+    below: Sequence[str]
+    where: Mapping[str, str]
+
+    def aggregated(self, name: str, cell: Mapping[str, tuple[str, str]], measures: Mapping[int, Measure]) -> DataFrame:
+        """Partial aggregates of a table and all below it, by their part of the ``cell`` and by its parent's key."""
+        children = [child for child in self.below if RELATIONS[child].parent == name]
+        wanted = {alias: value for alias, (table, value) in cell.items() if table == name}
+        wanted |= {f"_of{number}": measure.value for number, measure in measures.items() if measure.table == name}
+        wanted |= {"_parent": RELATIONS[name].column} if name != self.root else {}
+        wanted |= {"_key": RELATIONS[children[0]].parent_key} if children else {}
+        wanted |= {"_id": REDELIVERED[name]} if name in REDELIVERED else {}
+        derived = (f"{value} AS {alias}" for alias, value in DERIVED_COLUMNS.get(name, {}).items())
+        rows = _table(self.tables, name).selectExpr("*", *derived).where(self.where.get(name, "true"))
+        rows = rows.selectExpr(*(f"{value} AS {alias}" for alias, value in wanted.items()))
+        rows = rows.distinct() if name in REDELIVERED else rows
+        for child in children:
+            how = "inner" if any(child in _ancestry(table) for table in self.where) else "left"
+            rows = rows.join(self.aggregated(child, cell, measures).withColumnRenamed("_parent", "_key"), "_key", how)
+
+        partials = []
+        for number, measure in measures.items():
+            for part in _FUNCTIONS[measure.function][0]:
+                if measure.table == name:
+                    partials.append(f"{part}(_of{number}) AS _{part}{number}")
+                elif f"_{part}{number}" in rows.columns:
+                    partials.append(f"{'sum' if part == 'count' else part}(_{part}{number}) AS _{part}{number}")
+        groups = [column for column in rows.columns if column in (*cell, "_parent")]
+        return rows.groupBy(*groups).agg(*exprs(*partials)) if partials else rows.select(*groups).distinct()
+
+
 def _ancestry(name: str) -> list[str]:
     return [name, *_ancestry(RELATIONS[name].parent)] if name in RELATIONS else [name]
 

@@ -7,6 +7,9 @@ from functools import partial
 import pytest
 
 from tests.support import Stopped, bag, by_key, frame, stopping_at, table
+from watchfloor import GUEST
+from watchfloor.governance.masks import REDACTED
+from watchfloor.models.agent import RESULT_HEADING, Agent, investigate
 from watchfloor.models.ledger import ReplyLedger
 from watchfloor.models.prompting import Pace
 from watchfloor.models.routing import route_with_model
@@ -104,3 +107,32 @@ def test_an_incident_whose_calls_fail_stays_new_for_the_next_triage(spark, wareh
         run_triage(warehouse, router=partial(route_with_model, model=router, ask=ledger.answered))
         expected = [("easy", "triaged"), ("hard", status), ("odd", "uncovered")]
         assert bag(warehouse["incidents"].select("incident_id", "status")) == bag(expected)
+
+
+def test_an_agent_resumes_where_its_model_failed_and_no_privileged_reply_reaches_a_guest(spark, warehouse, calls):
+    def investigator(prompt, attempt):
+        case, result = "hard" if '"hard"' in prompt else "easy", prompt.partition(RESULT_HEADING)[2]
+        with open(calls, "a") as file:
+            file.write(f"{case} {'decides' if result else 'looks'}\n")
+        if not result:
+            return json.dumps({"tool_calls": [{"tool": "get_account_risk", "argument": "A"}]})
+        if case == "hard" and attempt == 1:
+            raise TimeoutError(result)
+        name = json.loads(result)["rows"][0]["customer_name"]
+        return json.dumps({"recommended_play": "manual_review", "rationale": name})
+
+    def run(as_seen):
+        agent = Agent(investigator, ask=ReplyLedger(as_seen, "agent", max_attempts=1, tell_attempt=True).ask)
+        queue = table(spark, "incidents", {"incident_id": "easy"}, {"incident_id": "hard"})
+        return by_key(investigate(as_seen, queue, agent), "incident_id", "outcome", "rationale")
+
+    warehouse.replace("accounts", table(spark, "accounts", {"account_id": "A", "customer_name": "Made Up"}))
+    warehouse.replace("account_risk_scores", table(spark, "account_risk_scores", {"account_id": "A"}))
+    assert run(warehouse) == {"easy": ("decided", "Made Up"), "hard": ("unanswered", "")}
+    assert calls_since_last_look(calls).total() == 4
+    assert run(warehouse) == dict.fromkeys(["easy", "hard"], ("decided", "Made Up"))
+    assert calls_since_last_look(calls) == {"hard decides": 1}
+
+    guest = warehouse.as_caller(GUEST)
+    assert run(guest)["easy"] == ("decided", REDACTED)
+    assert set(bag(guest["model_replies"].select("reply", "error"))) == {(REDACTED, None), (None, REDACTED)}

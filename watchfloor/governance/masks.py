@@ -33,6 +33,7 @@ MASKS = {
     "accounts": {"customer_name": HIDDEN_TEXT, "email": HIDDEN_TEXT},
     "account_risk_scores": {"risk_score": HIDDEN_SCORE},
     "current_risk": {"risk_score": HIDDEN_SCORE},
+    "model_replies": {column: f"if({column} IS NULL, NULL, {HIDDEN_TEXT})" for column in ("reply", "error")},
     "tool_outputs": {"output": f"""to_json({redacted_cells("from_json(output, 'map<string, variant>')")})"""},
 }
 

@@ -16,7 +16,7 @@ from watchfloor.cases.evidence import numbered_outputs, rows_in
 from watchfloor.functions.sql import computed_once, listed
 from watchfloor.governance.memberships import privileged_now
 from watchfloor.governance.policy import GUEST, Policy
-from watchfloor.models.prompting import Model, Pace, ask
+from watchfloor.models.prompting import Asker, Model, Pace, ask
 from watchfloor.models.replies import reply_object, requested_incidents, with_decision
 from watchfloor.operators.joins import lookup, restrict
 from watchfloor.session import stage
@@ -55,20 +55,25 @@ _UNKNOWN_TOOL = json.dumps({"error": "there is no such tool"})
 
 @dataclass(frozen=True)
 class Agent:
-    """A model, and the terms on which it investigates."""
+    """A model, and the terms on which it investigates.
+
+    With a ledger's ``ask``, a failed call ends only its own investigation, as 'unanswered'. The next run replays the
+    stored turns, as long as the tools return the same rows, and calls the model only from there on.
+    """
 
     model: Model
     pace: Pace = Pace()
     max_turns: int = MAX_TURNS
     page_rows: int = PAGE_ROWS
+    ask: Asker = ask
 
 
 def investigate(warehouse: Warehouse, incidents: DataFrame, agent: Agent) -> DataFrame:
     """Investigate ``incidents`` under the caller's masks. Only the tools' outputs are stored.
 
-    Returns one row per incident with the ``outcome`` ('decided', 'no_valid_play' or 'out_of_turns'), the ``turns``
-    taken, ``tools_called``, ``evidence_rows``, ``recommended_play``, ``rationale`` and ``evidence_calls``. The evidence
-    is all that the calls returned, whichever pages the model read.
+    Returns one row per incident with the ``outcome`` ('decided', 'no_valid_play', 'out_of_turns' or 'unanswered'), the
+    ``turns`` taken, ``tools_called``, ``evidence_rows``, ``recommended_play``, ``rationale`` and ``evidence_calls``.
+    The evidence is all that the calls returned, whichever pages the model read.
     """
     run_id = new_batch_name()
     cases = incidents.selectExpr(*_CASE, f"CAST(array() AS {_FINDINGS}) AS findings")
@@ -128,7 +133,9 @@ def answer_chats(
 def _take_turn(cases: DataFrame, agent: Agent) -> DataFrame:
     """Show the model each incident with all findings so far, and read its tool ``calls`` or its decision."""
     incident = f"concat('{INCIDENT_HEADING}', to_json(struct({', '.join(_CASE)})))"
-    replies = ask(cases, INSTRUCTIONS, rf"concat_ws('\n', {incident}, findings.shown)", agent.model, agent.pace)
+    asked = agent.ask(cases, INSTRUCTIONS, rf"concat_ws('\n', {incident}, findings.shown)", agent.model, agent.pace)
+    failed = "error IS NOT NULL" if "error" in asked.columns else "false"
+    replies = asked.selectExpr(*cases.columns, "reply", f"{failed} AS failed")
     calls = f"array_distinct(array_compact(try_cast({reply_object('tool_calls variant')}.tool_calls AS {_CALLS})))"
     replies = computed_once(replies, calls=f"coalesce({calls}, array())")
     # A reply that still asks for tools is not final, whatever else it says.
@@ -173,7 +180,8 @@ def _reports(closed: DataFrame) -> DataFrame:
         "incident_id",
         "account_id",
         "indicator_value",
-        """CASE WHEN size(calls) > 0 THEN 'out_of_turns'
+        """CASE WHEN failed THEN 'unanswered'
+                WHEN size(calls) > 0 THEN 'out_of_turns'
                 WHEN play IS NULL THEN 'no_valid_play'
                 ELSE 'decided' END AS outcome""",
         "turns",

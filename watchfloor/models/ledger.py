@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import constant_table
+from watchfloor.governance.policy import SERVICE
 from watchfloor.models.prompting import Pace
 from watchfloor.operators.joins import lookup
 from watchfloor.session import scratch_tables
@@ -30,6 +31,9 @@ class ReplyLedger:
     ``pause`` seconds after the first failure and twice as long after each further one. With ``tell_attempt``, the
     model's second argument is the number of the attempt, which counts on from earlier runs. Replies are saved after
     about every ``prompts_per_save``, so a run that is stopped loses no more than those.
+
+    A reply may repeat names and scores from its prompt, so the table masks it. Only someone who can put together that
+    whole prompt gets it back.
     """
 
     warehouse: Warehouse
@@ -53,7 +57,8 @@ class ReplyLedger:
         tail = F.expr(f"coalesce({text}, '')")
         keyed = rows.withColumn("prompt_id", F.sha2(F.concat(prefix, tail), 256))
         self._run(keyed.select("prompt_id", tail.alias("text")).distinct(), instructions, model, pace)
-        stored = self.warehouse["model_replies"].select("prompt_id", "reply", "error", "attempts", "run")
+        replies = self.warehouse.as_caller(SERVICE)["model_replies"]
+        stored = replies.select("prompt_id", "reply", "error", "attempts", "run")
         return lookup(keyed.drop(*stored.columns[1:]), stored, ["prompt_id"])
 
     def answered(
@@ -63,7 +68,7 @@ class ReplyLedger:
         return self.ask(rows, instructions, text, model, pace).where("reply IS NOT NULL")
 
     def _run(self, prompts: DataFrame, instructions: str, model: Callable, pace: Pace) -> None:
-        warehouse = self.warehouse
+        warehouse = self.warehouse.as_caller(SERVICE)
         run = warehouse["model_runs"].selectExpr("coalesce(max(run), 0) + 1").first()[0]
         known = warehouse["model_replies"].selectExpr("prompt_id", "attempts", "reply IS NOT NULL AS has_reply")
         with scratch_tables(warehouse.spark) as keep:

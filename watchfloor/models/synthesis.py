@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import exprs, listed
-from watchfloor.models.prompting import Model, ask
+from watchfloor.models.prompting import Asker, Model, Pace, ask
 from watchfloor.models.replies import drafted_rules
 from watchfloor.runbook.mining import scenario_plan
 from watchfloor.runbook.patterns import list_signature
@@ -48,13 +48,13 @@ def pattern_digest(features: DataFrame) -> DataFrame:
     )
 
 
-def draft_with_model(features: DataFrame, model: Model) -> DataFrame:
+def draft_with_model(features: DataFrame, model: Model, ask: Asker = ask) -> DataFrame:
     """Draft rules with a single prompt that holds the whole :func:`pattern_digest`, commonest pattern first.
 
     The drafts are as yet unchecked; the runbook job screens them. A repeated id gets a suffix.
     """
     lines = "sort_array(collect_list(struct(-support, to_json(struct(symptoms, support, tools, plays)) AS line))).line"
     evidence = pattern_digest(features).selectExpr(rf"array_join({lines}, '\n') AS evidence")
-    drafts = drafted_rules(ask(evidence, INSTRUCTIONS, "evidence", model).select("reply"))
+    drafts = drafted_rules(ask(evidence, INSTRUCTIONS, "evidence", model, Pace()).select("reply"))
     repeated = "row_number() OVER (PARTITION BY rule_id ORDER BY position) > 1"
     return drafts.withColumn("rule_id", F.expr(f"if({repeated}, concat(rule_id, '#', position), rule_id)"))

@@ -1,18 +1,21 @@
 """Each stream is stopped in the middle of a batch, started again, and must end like the batch job."""
 
 import json
+from contextlib import closing
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import at, bag, by_key, final_plan, frame, rows_read, settings, stopping_at, table
-from watchfloor import SERVICE, Warehouse
+from watchfloor import SERVICE, Policy, Warehouse
 from watchfloor.feed.records import rejected_records
+from watchfloor.governance.masks import REDACTED
+from watchfloor.governance.memberships import change_memberships, signed_in
 from watchfloor.operators.joins import FewKeys
 from watchfloor.runbook.mining import action_plan
 from watchfloor.runbook.review import NoApprovedRules
-from watchfloor.streaming.answers import BucketedAnswers
+from watchfloor.streaming.answers import BucketedAnswers, StaticSide
 from watchfloor.streaming.feed import sightings, start_feed_register
 from watchfloor.streaming.incidents import start_exposure_tracking, start_triage
 from watchfloor.streaming.landing import Landing
@@ -176,3 +179,30 @@ def test_a_micro_batch_reads_only_its_keys_buckets_and_leaves_no_scratch(spark,
             query.stop()
     evidence = by_key(warehouse["triage_recommendations"], "incident_id", "evidence_calls.row_count")
     assert evidence == {"1": (1, 1), "2": (1, 1)} and not new_scratch()
+
+
+def test_the_static_side_is_renewed_for_other_rules_a_revocation_and_age(spark, stocked, new_scratch):
+    def approve(tool):
+        rule = {"rule_id": tool, "action_plan": action_plan([tool], "manual_review"), "status": "approved"}
+        stocked.replace("runbook_rules", table(spark, "runbook_rules", rule))
+
+    def renews(static):
+        before = new_scratch()
+        static.refresh()
+        assert len(new_scratch()) == 1
+        return new_scratch() != before
+
+    def is_masked(static):
+        return static.answers(TOOLS["get_account_risk"], "ACC-001024").first().customer_name == REDACTED
+
+    approve("get_account_risk")
+    member = signed_in(stocked, Policy("soc", memberships={"ana": ["soc"]}), "ana")
+    with closing(StaticSide(member, 2, max_age_seconds=3_600)) as static:
+        assert renews(static) and not renews(static) and not is_masked(static)
+        change_memberships(member, leaving=[("ana", "soc")])
+        assert renews(static) and is_masked(static)
+        approve("enrich_indicator")
+        assert renews(static) and list(static.answers.stored) == [static.rules.first().rule_id] == ["enrich_indicator"]
+    with closing(StaticSide(stocked, 2, max_age_seconds=0)) as static:
+        assert renews(static) and renews(static)
+    assert not new_scratch()

@@ -4,19 +4,25 @@ Running the tools anew for each micro-batch would scan their tables every few mi
 all keys, and its rows are bucketed and sorted by their argument. A batch then reads only the buckets of its own keys.
 """
 
+import time
 import uuid
 from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from watchfloor.operators.joins import FewKeys, Keys, restrict
-from watchfloor.session import side_by_side
+from watchfloor.plans.binding import plan_outlines
+from watchfloor.runbook.review import approved_rules, require_approved_rules
+from watchfloor.session import scratch_space, side_by_side
 from watchfloor.sources.schemas import Tables
 from watchfloor.sources.versions import Location
+from watchfloor.sources.warehouse import Warehouse
 from watchfloor.tools.indicators import VERDICT, enrich_indicator, enrichments, verdicts_by_artifact
 from watchfloor.tools.registry import TOOLS, Tool
+from watchfloor.tools.sql_functions import TOOL_TABLES
 
 # With more keys than this for each bucket, hardly any bucket is left to skip.
 _KEYS_PER_BUCKET = 4
@@ -55,6 +61,36 @@ class BucketedAnswers:
         return restrict(self.stored[tool.name], tool.key, keys)
 
 
+class StaticSide:
+    """The ``rules`` that a stream follows and the ``answers`` of their tools, in scratch space until it is closed."""
+
+    def __init__(self, warehouse: Warehouse, buckets: int, max_age_seconds: float):
+        self._warehouse, self._buckets, self._max_age = warehouse, buckets, max_age_seconds
+        self._scratch, self._basis, self._built = ExitStack(), None, 0.0
+
+    def refresh(self) -> None:
+        """Build them anew if the runbook or the caller's privilege has changed, or if they have grown too old.
+
+        So no batch follows a withdrawn rule or sees through a mask that applies by now.
+        """
+        warehouse = self._warehouse
+        basis = warehouse.versions("runbook_rules"), warehouse.caller.privileged
+        if basis == self._basis and time.monotonic() - self._built <= self._max_age:
+            return
+        self.rules = warehouse["runbook_rules"]
+        require_approved_rules(self.rules)
+        called = plan_outlines(approved_rules(self.rules)).selectExpr("explode(calls.tool)").distinct().collect()
+        self.close()
+        folder = self._scratch.enter_context(scratch_space(warehouse.spark))
+        tables = {name: warehouse[name] for name in TOOL_TABLES}
+        self.answers = BucketedAnswers.build(tables, [tool for (tool,) in called], folder, self._buckets)
+        self._basis, self._built = basis, time.monotonic()
+
+    def close(self) -> None:
+        self._basis = None
+        self._scratch.close()
+
+
 def bucketed(rows: DataFrame, key: str, buckets: int, path: str) -> DataFrame:
     """Write ``rows`` as a bucketed table in the new folder ``path``, and return it as read from there.
 

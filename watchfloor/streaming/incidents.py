@@ -1,6 +1,7 @@
 """Triage and exposure tracking for incidents as they arrive."""
 
-from contextlib import ExitStack
+import math
+from contextlib import ExitStack, closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,35 +9,35 @@ from pyspark.sql.streaming import StreamingQuery
 from watchfloor.functions.sql import exprs
 from watchfloor.operators.joins import lookup, lookup_null_safe, narrow
 from watchfloor.operators.reduce import last_per_key
-from watchfloor.plans.binding import plan_outlines
-from watchfloor.runbook.review import approved_rules, require_approved_rules
-from watchfloor.session import scratch_space, scratch_tables
+from watchfloor.session import scratch_tables
 from watchfloor.sources.warehouse import Warehouse
-from watchfloor.streaming.answers import BucketedAnswers
+from watchfloor.streaming.answers import StaticSide
 from watchfloor.streaming.landing import Landing, release_after
 from watchfloor.tools.indicators import verdicts_by_artifact
-from watchfloor.tools.sql_functions import TOOL_TABLES
 from watchfloor.triage.job import Router, finish_stopped_run, triage_incidents
 from watchfloor.triage.matching import match_incidents, new_incidents
 
 
 def start_triage(
-    warehouse: Warehouse, landing: Landing, router: Router = match_incidents, buckets: int | None = None
+    warehouse: Warehouse,
+    landing: Landing,
+    router: Router = match_incidents,
+    buckets: int | None = None,
+    max_age_seconds: float = math.inf,
 ) -> list[StreamingQuery]:
-    """Triage each incident that lands as 'new' exactly once, by the rules and tables as they are at the start.
+    """Triage each incident that lands as 'new' exactly once. The stream fails whenever no rule is approved.
 
     An incident that the queue does not hold yet is added to it. One that it holds is triaged only if it is still new
     there, so replays, redeliveries and batch runs in between do no harm. The answers of the tools that the rules call
-    are stored for the stream's lifetime, in as many ``buckets`` as there are shuffle partitions unless given.
+    are stored at the start, in as many ``buckets`` as there are shuffle partitions unless given. They are renewed when
+    the runbook or the caller's privilege changes, and when they are older than ``max_age_seconds``.
     """
-    spark, rules = warehouse.spark, warehouse["runbook_rules"]
-    require_approved_rules(rules)
-    tables = {name: warehouse[name] for name in TOOL_TABLES}
-    called = plan_outlines(approved_rules(rules)).selectExpr("explode(calls.tool) AS tool").distinct().collect()
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark = warehouse.spark
+    static = StaticSide(warehouse, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), max_age_seconds)
 
     def triage(landed: DataFrame, batch: str) -> None:
-        finish_stopped_run(warehouse, answers)
+        static.refresh()
+        finish_stopped_run(warehouse, static.answers)
         queued = warehouse.around("incidents", landed).selectExpr("incident_id", "struct(status) AS queued")
         once = last_per_key(landed, ["incident_id"], ["status = 'new'", "created_at"])
         with scratch_tables(spark) as keep:
@@ -45,11 +46,10 @@ def start_triage(
             if not unknown.isEmpty():
                 warehouse.append("incidents", unknown)
             waiting = arrived.where("queued IS NULL OR queued.status = 'new'").drop("queued")
-            triage_incidents(warehouse, new_incidents(waiting), rules, router, answers)
+            triage_incidents(warehouse, new_incidents(waiting), static.rules, router, static.answers)
 
     with ExitStack() as scratch:
-        folder = scratch.enter_context(scratch_space(spark))
-        answers = BucketedAnswers.build(tables, [row.tool for row in called], folder, buckets)
+        scratch.enter_context(closing(static)).refresh()
         return [release_after(landing.start(warehouse, "triage", landing.read(spark, "incidents"), triage), scratch)]
 
 

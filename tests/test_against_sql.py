@@ -20,6 +20,7 @@ REFUSALS = {
     "triage_batch": NoApprovedRules,
     "triage_evidence_export": NoApprovedRules,
     "triage_resume": NoApprovedRules,
+    "triage_schedule": NoApprovedRules,
 }
 
 

@@ -1,23 +1,25 @@
 """Learning rules from cases and gaps. The notes, narratives and new symptoms here are made up."""
 
 import re
+import zlib
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from tests.support import bag, by_key, table
+from tests.support import bag, by_key, frame, table
 from watchfloor import GUEST, Warehouse
 from watchfloor.plans.binding import plan_outlines
 from watchfloor.plans.validation import problem_table
 from watchfloor.runbook.induction import Induction, emerging_terms, induce_rules
 from watchfloor.runbook.job import NoSoundRules
 from watchfloor.runbook.mining import action_plan
-from watchfloor.runbook.review import NoApprovedRules
+from watchfloor.runbook.review import NoApprovedRules, apply_decisions
 from watchfloor.tools.sql_functions import TOOL_TABLES
+from watchfloor.triage.gaps import extend_runbook
 from watchfloor.triage.job import triage_uncovered
 from watchfloor.triage.loop import learn_runbook, run_feedback_loop
-from watchfloor.triage.queries import runbook_feedback_loop
+from watchfloor.triage.queries import runbook_extension, runbook_feedback_loop, runbook_holdout
 from watchfloor.vocabulary import EXPECTED_PLAYS, INVESTIGATIVE_STEPS, PLAYS, SYMPTOMS
 
 NOTES = [
@@ -102,6 +104,26 @@ def test_learned_rules_wait_for_approval_and_unsound_ones_leave_the_old_runbook(
         triage_uncovered(history)
 
 
+def test_an_extension_keeps_the_approvals_and_proposes_nothing_twice(spark, history):
+    # Beside the known symptom, the new one was mostly answered by the known symptom's play. That must not count.
+    history.append("investigations", investigations(spark, ["sim_swap and mfa_fatigue: mfa_enforced"] * 9))
+    contested = {"incident_id": "contested", "narrative": "mfa_fatigue, sim_swap, port_out_request", "status": "new"}
+    history.append("incidents", table(spark, "incidents", contested))
+    history.append("runbook_rules", table(spark, "runbook_rules", {"rule_id": "RB-999", "status": "rejected"}))
+    columns = ("symptom_pattern", "evidence_count", "play", "recovered", "diverted")
+    assert by_key(plan_outlines(extend_runbook(history)), "rule_id", *columns) == {
+        "RB-1000": ("port_out_request, sim_swap", 4, "session_revoked", 3, 1),
+        "RB-1001": ("badge_cloned", 0, "manual_review", 1, 0),
+    }
+    statuses = {"OLD": "approved", "RB-999": "rejected", "RB-1000": "proposed", "RB-1001": "proposed"}
+    assert by_key(history["runbook_rules"], "rule_id", "status") == statuses
+
+    decisions = {"RB-1000": "approved", "RB-1001": "rejected"}
+    apply_decisions(history, frame(spark, "rule_id string, status string", decisions.items()))
+    assert extend_runbook(history).isEmpty()
+    assert by_key(history["runbook_rules"], "rule_id", "status") == statuses | decisions
+
+
 def test_tokens_beyond_the_last_rule_join_the_one_that_has_their_play(spark):
     notes = [*["api_token_abuse: rate_limited"] * 3, "credential_stuffing: rate_limited", "data_staging: manual_review"]
     rules = induce_rules(investigations(spark, notes), narratives(spark, []), Induction(1, 2))
@@ -154,3 +176,47 @@ def test_the_loop_on_whole_tables_equals_plain_counting(spark, request, folder):
         matched = zip(labelled, winners(rules, (row.narrative for row in labelled)))
         right = [rule.play == EXPECTED_PLAYS[row.scenario_label] for row, rule in matched if rule]
         assert sum(right) >= 0.75 * len(right) and terms - set(SYMPTOMS) and recovered
+
+
+def test_the_extension_of_whole_tables_is_greedy_and_its_effects_equal_plain_counting(spark, sample_tables):
+    tables = Warehouse.reading(spark, sample_tables)
+    added = sorted(runbook_extension(spark, sample_tables).collect())
+    approved = tables["runbook_rules"].where("status = 'approved'").collect()
+    texts = [fold(row.narrative) for row in tables["incidents"].where("status IN ('new', 'uncovered')").collect()]
+    moves = list(zip(winners(approved, texts), winners([*approved, *added], texts)))
+    effects = Counter((after.rule_id, before is None) for before, after in moves if after)
+    assert [(rule.recovered, rule.diverted) for rule in added] == [
+        (effects[rule.rule_id, True], effects[rule.rule_id, False]) for rule in added
+    ]
+
+    gaps = [text for text, (before, _) in zip(texts, moves) if before is None]
+    groups = [rule.symptom_pattern.split(", ") for rule in added]
+    assert groups
+    for number, group in enumerate(groups):
+        closes = {token: sum(token in text for text in gaps) for later in groups[number:] for token in later}
+        assert max(closes[token] for token in group) == max(closes.values()) > 0
+        gaps = [text for text in gaps if not any(token in text for token in group)]
+
+
+def test_learned_rules_hold_on_the_investigations_that_they_never_saw(spark, sample_tables):
+    rules, folds = runbook_holdout(spark, sample_tables).collect(), ([], [])
+    for row in Warehouse.reading(spark, sample_tables)["investigations"].collect():
+        text = fold(f"{row.summary or ''}\n{row.detailed_notes or ''}")
+        folds[zlib.crc32(row.investigation_id.encode()) % 5 == 0].append(text)
+    seen, unseen = folds
+    routed = list(zip(unseen, winners(rules, unseen)))
+    for rule in rules:
+        won = [text for text, winner in routed if winner == rule]
+        evidence = sum(any(token in text for token in rule.symptom_pattern.split(", ")) for text in seen)
+        assert (rule.evidence_count, rule.unseen) == (evidence, len(won))
+        assert rule.followed == sum(rule.play in text for text in won)
+
+    followed, promised = sum(rule.followed for rule in rules), sum(rule.confidence * rule.unseen for rule in rules)
+    one_play_for_all = max(sum(play in text for text in unseen) for play in PLAYS)
+    assert followed == pytest.approx(promised, rel=0.1) and followed > 2 * one_play_for_all
+
+
+def test_empty_tables_need_no_extension_and_have_no_unseen_cases(spark, empty_tables):
+    assert runbook_extension(spark, empty_tables).collect() == []
+    tried = runbook_holdout(spark, empty_tables).select("unseen", "followed", "unseen_confidence")
+    assert bag(tried) == {(0, 0, None): 6}

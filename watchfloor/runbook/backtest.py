@@ -39,3 +39,18 @@ def backtest(rules: DataFrame, incidents: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "try_divide(correct, labelled) AS precision")
     )
+
+
+def token_coverage(rules: DataFrame, incidents: DataFrame) -> DataFrame:
+    """For each token of ``rules``, how many rules hold it and how many ``incidents`` mention it.
+
+    ``uncovered`` counts those of them that triage found no rule for, and ``alone`` those that mention no other token. A
+    token without incidents is misspelt or obsolete, and one that is never alone widens no rule's reach.
+    """
+    tokens = rules.selectExpr("status", f"explode({pattern_tokens('symptom_pattern')}) AS token")
+    holders = tokens.groupBy("token").agg(*exprs("count(*) AS rules", "count_if(status = 'approved') AS approved"))
+    mentions = with_mentions(incidents, folded("narrative"), tokens).selectExpr(
+        "status", "cardinality(mentions) = 1 AS is_alone", "explode_outer(mentions) AS token"
+    )
+    totals = "count(*) AS incidents", "count_if(status = 'uncovered') AS uncovered", "count_if(is_alone) AS alone"
+    return holders.join(mentions.groupBy("token").agg(*exprs(*totals)), "token", "left").fillna(0)

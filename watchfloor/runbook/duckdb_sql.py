@@ -83,6 +83,16 @@ FROM runbook_rules LEFT JOIN plays USING (rule_id) LEFT JOIN firings USING (rule
 LEFT JOIN {RIGHT_PLAYS} USING (scenario_label)
 WHERE status = 'proposed' GROUP BY rule_id, play"""
 
+RULE_TOKEN_COVERAGE = f"""
+WITH holders AS (
+    SELECT token, count(*) AS rules, count(*) FILTER (status = 'approved') AS approved FROM {RULE_TOKENS} GROUP BY ALL),
+texts AS MATERIALIZED (SELECT row_number() OVER () AS number, status, {fold("narrative")} AS text FROM incidents),
+hits AS (
+    SELECT token, status, count(*) OVER (PARTITION BY number) AS found FROM holders JOIN texts ON contains(text, token))
+SELECT token, rules, approved, count(found) AS incidents, count(*) FILTER (status = 'uncovered') AS uncovered,
+       count(*) FILTER (found = 1) AS alone
+FROM holders LEFT JOIN hits USING (token) GROUP BY ALL"""
+
 RUNBOOK_APPROVE_ALL = """
 SELECT rule_id, scenario_hint, status, reviewed_by, reviewed_at FROM runbook_rules WHERE status <> 'proposed'
 UNION ALL

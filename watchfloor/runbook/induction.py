@@ -5,7 +5,7 @@ patterns of tokens, steps and plays, and a weighted greedy set cover (Chvátal,
 problem", 1979) picks the sets of tokens that answer the most of them. Neither scenarios nor labels are consulted.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -83,13 +83,19 @@ def emerging_terms(gaps: DataFrame, min_share: Fraction = Induction.min_share) -
     return counts.where(f"token IS NOT NULL AND {frequent}")
 
 
-def case_patterns(investigations: DataFrame, gaps: DataFrame, tokens: DataFrame) -> DataFrame:
+def symptom_vocabulary(gaps: DataFrame, min_share: Fraction) -> set[str]:
+    """The known symptoms and the :func:`emerging_terms`, which number at most an average narrative's over the share."""
+    return {*SYMPTOMS, *(row.token for row in emerging_terms(gaps, min_share).collect())}
+
+
+def case_patterns(investigations: DataFrame, gaps: DataFrame, vocabulary: Collection[str]) -> DataFrame:
     """Each combination of ``mentions`` and of steps and plays ``taken``, with its numbers of ``cases`` and ``gaps``."""
     cases = investigations.selectExpr(f"{CASE_TEXT} AS text").selectExpr(
         "text", f"{mentioned('text', (*INVESTIGATIVE_STEPS, *PLAYS))} AS taken", "false AS is_gap"
     )
     texts = cases.union(gaps.selectExpr(folded("narrative"), "array()", "true"))
     counts = exprs("count_if(NOT is_gap) AS cases", "count_if(is_gap) AS gaps")
+    tokens = constant_table(gaps.sparkSession, [{"token": token} for token in sorted(vocabulary)], "token string")
     return with_mentions(texts, "text", tokens).groupBy("mentions", "taken").agg(*counts)
 
 
@@ -99,37 +105,37 @@ def induce_rules(investigations: DataFrame, gaps: DataFrame, settings: Induction
     A rule's evidence is the investigations that mention any of its tokens. It recommends their commonest play, with the
     share that took it as its confidence, after running the tools that over half of them used.
     """
-    spark = investigations.sparkSession
-    # However many gaps there are, frequent terms number at most those of an average narrative over ``min_share``.
-    vocabulary = {*SYMPTOMS, *(row.token for row in emerging_terms(gaps, settings.min_share).collect())}
-    tokens = constant_table(spark, [{"token": token} for token in sorted(vocabulary)], "token string")
-    with scratch_tables(spark) as keep:
-        patterns = keep(case_patterns(investigations, gaps, tokens))
-        groups = cover(patterns, vocabulary, settings)
-        holding = "transform(groups, (tokens, number) -> if(arrays_overlap(tokens, mentions), number, NULL))"
-        by_rule = patterns.withColumn("groups", constant(groups, "array<array<string>>"))
-        support = _support_by(by_rule, f"array_compact({holding})")
-    drafts = [_draft(number + 1, group, support.get(number, _NO_SUPPORT)) for number, group in enumerate(groups)]
-    return constant_table(spark, drafts, _DRAFT)
+    vocabulary = symptom_vocabulary(gaps, settings.min_share)
+    with scratch_tables(gaps.sparkSession) as keep:
+        patterns = keep(case_patterns(investigations, gaps, vocabulary))
+        return draft_rules(patterns, cover(patterns, vocabulary, settings))
 
 
-def cover(patterns: DataFrame, vocabulary: Collection[str], settings: Induction = Induction()) -> list[list[str]]:
-    """Partition ``vocabulary`` into groups that cover the :func:`case_patterns`, each headed by its seed.
+def draft_rules(patterns: DataFrame, groups: Sequence[Sequence[str]], first_number: int = 1) -> DataFrame:
+    """One rule for each group of tokens, from the :func:`case_patterns` that mention any of them."""
+    holding = "transform(groups, (tokens, number) -> if(arrays_overlap(tokens, mentions), number, NULL))"
+    by_rule = patterns.withColumn("groups", constant(groups, "array<array<string>>"))
+    support = _support_by(by_rule, f"array_compact({holding})")
+    drafts = [_draft(first_number + n, group, support.get(n, _NO_SUPPORT)) for n, group in enumerate(groups)]
+    return constant_table(patterns.sparkSession, drafts, _DRAFT)
 
-    A seed is the token with the greatest gain on the patterns that are still uncovered. It takes along the tokens that
-    ask for no other play and lose most of their uncovered weight to it, which needs no counts of pairs. Once no token
-    gains anything, or one rule is left, a remaining token joins the first group that has its play, if most of its cases
-    took that play or are covered already. All others make one last group. If that makes too few groups, the largest are
-    split.
+
+def pick_groups(
+    patterns: DataFrame, overall: dict[str, Support], gain: Callable[[Support], int], max_groups: int
+) -> tuple[list[list[str]], dict[str, Support]]:
+    """Greedily pick groups of tokens, each headed by its seed. Also returns the support that they leave uncovered.
+
+    ``overall`` is the :func:`token_support` of the patterns. A seed is the token with the greatest ``gain`` on those
+    that are still uncovered. It takes along the tokens that ask for no other play and lose most of their uncovered
+    weight to it, which needs no counts of pairs. The search ends once no token gains anything.
     """
-    overall = uncovered = _uncovered(patterns, [])
     groups: list[list[str]] = []
-    placed: list[str] = []
-    while uncovered and len(groups) < settings.max_rules - 1:
-        seed = min(uncovered, key=lambda token: (-uncovered[token].gain, token))
-        if uncovered[seed].gain <= 0:
+    placed, uncovered = [], overall
+    while uncovered and len(groups) < max_groups:
+        seed = min(uncovered, key=lambda token: (-gain(uncovered[token]), token))
+        if gain(uncovered[seed]) <= 0:
             break
-        left = _uncovered(patterns, [*placed, seed])
+        left = token_support(patterns, [*placed, seed])
         companions = [
             token
             for token in sorted(uncovered.keys() - {seed})
@@ -138,10 +144,21 @@ def cover(patterns: DataFrame, vocabulary: Collection[str], settings: Induction
         ]
         groups.append([seed, *companions])
         placed += groups[-1]
-        uncovered = _uncovered(patterns, placed) if companions else left
+        uncovered = token_support(patterns, placed) if companions else left
+    return groups, uncovered
+
 
+def cover(patterns: DataFrame, vocabulary: Collection[str], settings: Induction = Induction()) -> list[list[str]]:
+    """Partition ``vocabulary`` into groups that cover the :func:`case_patterns`, each headed by its seed.
+
+    Groups are picked by their gain until one rule is left. A remaining token joins the first group that has its play,
+    if most of its cases took that play or are covered already. All others make one last group. If that makes too few
+    groups, the largest are split.
+    """
+    overall = token_support(patterns)
+    groups, uncovered = pick_groups(patterns, overall, lambda support: support.gain, settings.max_rules - 1)
     by_play, last = {overall[group[0]].play: group for group in reversed(groups)}, []
-    for token in sorted(set(vocabulary).difference(placed)):
+    for token in sorted(set(vocabulary).difference(*groups)):
         own = overall.get(token, _NO_SUPPORT)
         belongs = 2 * own.followed > own.cases or 2 * uncovered.get(token, _NO_SUPPORT).weight < own.weight
         (by_play.get(own.play, last) if belongs else last).append(token)
@@ -151,11 +168,15 @@ def cover(patterns: DataFrame, vocabulary: Collection[str], settings: Induction
     return groups
 
 
-def _uncovered(patterns: DataFrame, placed: Sequence[str]) -> dict[str, Support]:
+def token_support(patterns: DataFrame, placed: Sequence[str] = ()) -> dict[str, Support]:
     """Each token's support among the patterns that mention none of ``placed``."""
     return _support_by(patterns.where(~F.arrays_overlap("mentions", constant(placed, "array<string>"))), "mentions")
 
 
+def symptom_pattern(group: Collection[str]) -> str:
+    return ", ".join(sorted(group))
+
+
 def _support_by(patterns: DataFrame, keys: str) -> dict:
     """Add up the patterns under each element of the list expression ``keys``, which are tokens or rules."""
     taken = ", ".join(f"'{name}', sum(if(array_contains(taken, '{name}'), cases, 0))" for name in _NO_SUPPORT.taken)
@@ -170,7 +191,7 @@ def _draft(position: int, group: Sequence[str], support: Support) -> dict:
         "rule_id": f"RB-{position:03d}",
         "name": group[0].replace("_", " ").strip().capitalize(),
         "scenario_hint": group[0],
-        "symptom_pattern": ", ".join(sorted(group)),
+        "symptom_pattern": symptom_pattern(group),
         "action_plan": action_plan(tools, support.play or FALLBACK_PLAY),
         "rationale": (
             f"{support.followed} of {support.cases} such investigations took this play, "

@@ -39,6 +39,20 @@ def propose_rules(warehouse: Warehouse, drafts: DataFrame) -> DataFrame:
     read. The dropped drafts and their problems are stored in ``dropped_rules``. If no draft is sound, the
     old runbook stays.
     """
+    screened, proposed = _screen(warehouse, drafts)
+    warehouse.replace("runbook_rules", proposed)
+    return screened
+
+
+def propose_additions(warehouse: Warehouse, drafts: DataFrame) -> DataFrame:
+    """Screen ``drafts``, which have new ids, and add the sound ones to the runbook to await review. Returns those."""
+    if drafts.isEmpty():
+        return warehouse["runbook_rules"].limit(0)
+    return warehouse.append("runbook_rules", _screen(warehouse, drafts)[1])
+
+
+def _screen(warehouse: Warehouse, drafts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All drafts as screened, and the sound ones as proposed rules. The others are stored with their problems."""
     screened = pin(screen_rules(drafts))
     kept, dropped = screened.selectExpr("count_if(kept)", "count_if(NOT kept)").first()
     log.log(logging.WARNING if dropped else logging.INFO, "%d drafted rules are sound, %d dropped", kept, dropped)
@@ -53,5 +67,4 @@ def propose_rules(warehouse: Warehouse, drafts: DataFrame) -> DataFrame:
         "NULL AS reviewed_by",
         "NULL AS reviewed_at",
     )
-    warehouse.replace("runbook_rules", proposed.selectExpr("*", *provenance))
-    return screened
+    return screened, proposed.selectExpr("*", *provenance)

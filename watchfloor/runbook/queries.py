@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.governance.policy import Caller
 from watchfloor.plans.binding import plan_outlines
 from watchfloor.runbook import patterns
-from watchfloor.runbook.backtest import backtest
+from watchfloor.runbook.backtest import backtest, token_coverage
 from watchfloor.runbook.features import extract_features
 from watchfloor.runbook.job import build_runbook, propose_rules
 from watchfloor.runbook.review import approve_all, pending_rules
@@ -72,6 +72,12 @@ def rule_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backtest(tables["runbook_rules"].where("status = 'proposed'"), tables["incidents"])
 
 
+def rule_token_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every token of every rule with the incidents that mention it, to find the dead ones and those worth approving."""
+    tables = Warehouse.reading(spark, sf_dir)
+    return token_coverage(tables["runbook_rules"], tables["incidents"])
+
+
 def runbook_approve_all(
     spark: SparkSession, sf_dir: str, approver: Caller = APPROVER, at: datetime = APPROVAL_TIME
 ) -> DataFrame:

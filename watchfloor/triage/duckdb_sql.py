@@ -63,6 +63,11 @@ TRIAGE_BATCH = f"""
 SELECT CAST(row_number() OVER (ORDER BY created_at, incident_id) AS INT) AS position, backlog.*
 FROM ({TRIAGE_BACKLOG}) backlog JOIN incidents USING (incident_id) QUALIFY position <= 40"""
 
+TRIAGE_SCHEDULE = f"""
+SELECT backlog.* EXCLUDE (evidence_rows),
+       CAST((row_number() OVER (ORDER BY created_at, incident_id) + 39) // 40 AS INT) AS run, evidence_rows
+FROM ({TRIAGE_BACKLOG}) backlog JOIN incidents USING (incident_id) QUALIFY run <= 3"""
+
 TRIAGE_RESUME = f"""
 WITH advised AS (SELECT incident_id, count(*) AS earlier FROM triage_recommendations GROUP BY incident_id)
 SELECT incident_id,

@@ -1,5 +1,7 @@
 """The triage jobs and their checks over a folder of tables. Changes go to a private working copy."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from watchfloor.sources.files import TIMESTAMP_FORMAT
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.triage import job, scoring
 from watchfloor.triage.evidence import gather_evidence
+from watchfloor.triage.gaps import extend_runbook, try_on_unseen_cases
 from watchfloor.triage.loop import loop_state, reset_loop, run_closed_loop, run_feedback_loop
-from watchfloor.triage.matching import match_incidents, new_incidents, routing_changes
+from watchfloor.triage.matching import match_incidents, new_incidents, routing_changes, uncovered_incidents
 
 # The main fields of the five tools, which an export shows as columns.
 EXPORTED_FIELDS = (
@@ -73,6 +76,14 @@ def triage_batch(spark: SparkSession, sf_dir: str, limit: int = job.SCHEDULED_BA
     return top(outcomes, ["created_at", "incident_id"], limit).drop("created_at")
 
 
+def triage_schedule(spark: SparkSession, sf_dir: str, runs: int = 3) -> DataFrame:
+    """Lay the queue out for scheduled work, then make several runs in a row, and say which run took which incident."""
+    warehouse = Warehouse.trial(spark, sf_dir)
+    warehouse.compact("incidents")
+    taken = (job.run_triage(warehouse, job.SCHEDULED_BATCH).outcomes(f"{run + 1} AS run") for run in range(runs))
+    return reduce(DataFrame.union, taken)
+
+
 def triage_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restart triage after a stop, without advising twice, and say what became of every incident."""
     warehouse = Warehouse.trial(spark, sf_dir)
@@ -112,6 +123,19 @@ def runbook_feedback_loop(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def runbook_extension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Propose rules for just the incidents that the approved ones miss, with what each would recover and divert."""
+    return plan_outlines(extend_runbook(Warehouse.trial(spark, sf_dir))).select(
+        "rule_id", "symptom_pattern", "evidence_count", "play", "confidence", "actions", "recovered", "diverted"
+    )
+
+
+def runbook_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn a runbook from four fifths of the investigations, and hold each rule's confidence to the other fifth."""
+    tables = Warehouse.reading(spark, sf_dir)
+    return try_on_unseen_cases(tables["investigations"], uncovered_incidents(tables["incidents"]))
+
+
 def accuracy_by_scenario(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored recommendations scored against the hidden labels, per scenario."""
     tables = Warehouse.reading(spark, sf_dir)

@@ -90,3 +90,11 @@ def test_from_learning_over_review_to_a_second_triage_of_the_gaps(run, stocked,
 def test_a_summary_across_tables_is_masked_like_any_other_read(run, capsys):
     run(*"summarise --by accounts.email --measure top max account_risk_scores risk_score".split(), user="cy")
     assert f"|{REDACTED}|NULL|" in capsys.readouterr().out
+    run(*"summarise --measure found count accounts 1 --where account_risk_scores risk_score>0".split(), user="cy")
+    assert "|0    |" in capsys.readouterr().out
+
+
+def test_an_extension_adds_its_rules_to_the_stored_ones(run, stocked):
+    before = stocked["runbook_rules"].count()
+    assert run("extend-runbook", "--max-rules", "1") == run("try-runbook", "--min-rules", "1", "--max-rules", "1") == 0
+    assert stocked["runbook_rules"].count() == before + 1

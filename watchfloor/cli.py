@@ -46,9 +46,10 @@ from watchfloor.streaming.landing import Landing
 from watchfloor.streaming.risk import start_current_risk, start_signal_bursts
 from watchfloor.tools.enrichment import store_enrichments
 from watchfloor.tools.registry import TOOLS, call_tool
+from watchfloor.triage.gaps import extend_runbook, try_on_unseen_cases
 from watchfloor.triage.job import SCHEDULED_BATCH, next_batch, recover_stopped_run, run_triage, triage_uncovered
 from watchfloor.triage.loop import learn_runbook, reset_loop, run_closed_loop, run_feedback_loop
-from watchfloor.triage.matching import match_incidents
+from watchfloor.triage.matching import match_incidents, uncovered_incidents
 from watchfloor.triage.scoring import ACCURACY_THRESHOLD
 
 Options = argparse.Namespace
@@ -78,13 +79,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _foundation(warehouse: Warehouse, options: Options) -> None:
     """Load the source tables from CSV and publish them with masks, safe views and tools."""
     tenant = Tenant.of_user(warehouse.spark, options.user, options.prefix)
-    build_foundation(warehouse, options.csv_folder, tenant, options.policy, options.single_line)
+    build_foundation(warehouse, options.csv_folder, tenant, options.policy, options.single_line, options.whole_files)
     inventory(warehouse.spark, tenant).show(truncate=False)
 
 
 def _load(warehouse: Warehouse, options: Options) -> None:
     """Replace one source table by its CSV export."""
-    load_table(warehouse, options.table, options.csv_folder, options.single_line)
+    load_table(warehouse, options.table, options.csv_folder, options.single_line, options.whole_files)
 
 
 def _publish_catalog(warehouse: Warehouse, options: Options) -> None:
@@ -101,8 +102,8 @@ def _members(warehouse: Warehouse, options: Options) -> None:
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
-    """Rewrite a table that many small writes have added to as a single version."""
-    warehouse.compact(options.table)
+    """Rewrite a table as a single version, in which each file has its own range of keys."""
+    warehouse.compact(options.table, options.files)
 
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
@@ -114,13 +115,16 @@ def _sql(warehouse: Warehouse, options: Options) -> None:
 def _summarise(warehouse: Warehouse, options: Options) -> None:
     """Group and measure tables that the documented relations link, without counting any row twice."""
     measures = {name: Measure(*definition) for name, *definition in options.measure}
-    result = summarise(warehouse, options.by, measures)
+    conditions = defaultdict(list)
+    for table, condition in options.where:
+        conditions[table].append(f"({condition})")
+    result = summarise(warehouse, options.by, measures, {table: " AND ".join(own) for table, own in conditions.items()})
     result.orderBy(*range(1, len(result.columns) + 1)).show(options.rows, truncate=False)
 
 
 def _publish_feed(warehouse: Warehouse, options: Options) -> None:
     """Publish the landed feed as files of indicators, payloads and URLs."""
-    publish_feed(warehouse["feed_records"], f"{options.folder}/feed")
+    publish_feed(warehouse["feed_records"], f"{options.folder}/feed", options.tasks)
     publish_urls(warehouse["feed_records"], f"{options.folder}/urls")
 
 
@@ -167,7 +171,7 @@ def _build_runbook(warehouse: Warehouse, options: Options) -> None:
     if options.model:
         model, ledger = _model(options), _ledger(warehouse, options)
         steps["extract"] = partial(extract_with_model, model=model, pace=_pace(options), ask=ledger.ask)
-        steps["draft"] = partial(draft_with_model, model=model)
+        steps["draft"] = partial(draft_with_model, model=model, ask=ledger.ask)
     build_runbook(warehouse, **steps).select(*RULE_LISTING).show(truncate=False)
 
 
@@ -176,6 +180,19 @@ def _learn_runbook(warehouse: Warehouse, options: Options) -> None:
     learn_runbook(warehouse, _induction(options)).select(*RULE_LISTING).show(options.rows, truncate=False)
 
 
+def _extend_runbook(warehouse: Warehouse, options: Options) -> None:
+    """Add proposed rules for the incidents that the approved ones miss, and leave all other rules as they are."""
+    added = extend_runbook(warehouse, _induction(options))
+    added.orderBy("rule_id").select(*RULE_LISTING, "recovered", "diverted").show(options.rows, truncate=False)
+
+
+def _try_runbook(warehouse: Warehouse, options: Options) -> None:
+    """Learn a runbook without storing it, and show how each rule does on investigations that it has not seen."""
+    gaps = uncovered_incidents(warehouse["incidents"])
+    tried = try_on_unseen_cases(warehouse["investigations"], gaps, _induction(options))
+    tried.orderBy("rule_id").show(options.rows, truncate=False)
+
+
 def _feedback_loop(warehouse: Warehouse, options: Options) -> None:
     """Triage, learn a runbook with what stays uncovered, approve it, and triage those incidents again."""
     rules = run_feedback_loop(warehouse, _induction(options)).rules
@@ -210,12 +227,12 @@ def _agent(warehouse: Warehouse, options: Options) -> None:
     """Let a language model investigate the new incidents that have no recommendation yet."""
     advised = warehouse["triage_recommendations"].select("incident_id").distinct()
     waiting = next_batch(warehouse).join(advised, "incident_id", "left_anti")
-    advise(warehouse, waiting, Agent(_model(options), _pace(options))).groupBy("outcome").count().show()
+    advise(warehouse, waiting, _investigator(warehouse, options)).groupBy("outcome").count().show()
 
 
 def _chats(warehouse: Warehouse, options: Options) -> None:
     """Let a language model answer every chat in the conversations, each under the masks of whoever asked."""
-    callers, agent = warehouse.spark.read.parquet(options.callers), Agent(_model(options), _pace(options))
+    callers, agent = warehouse.spark.read.parquet(options.callers), _investigator(warehouse, options)
     answer_chats(warehouse, warehouse["conversations"], callers, options.policy, agent).write.parquet(options.output)
 
 
@@ -255,7 +272,8 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     landing = Landing(options.folder, options.format, options.files_per_batch, options.every)
     streams = warehouse.spark.streams
     streams.resetTerminated()  # an earlier failure in a shared session is not this job's
-    queries = STREAMS[options.name](warehouse, landing)
+    renewal = {"max_age_seconds": 3_600 * options.renew_hours} if options.name == "triage" else {}
+    queries = STREAMS[options.name](warehouse, landing, **renewal)
     while any(query.isActive for query in queries):
         streams.awaitAnyTermination(1)  # raises as soon as any of them fails
         streams.resetTerminated()
@@ -275,6 +293,10 @@ def _ledger(warehouse: Warehouse, options: Options) -> ReplyLedger:
     return ReplyLedger(warehouse, options.model_name or options.model, options.attempts)
 
 
+def _investigator(warehouse: Warehouse, options: Options) -> Agent:
+    return Agent(_model(options), _pace(options), ask=_ledger(warehouse, options).ask)
+
+
 def _pace(options: Options) -> Pace:
     return Pace(options.tasks, options.concurrency)
 
@@ -311,13 +333,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    def with_ledger(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command.add_argument("--model-name", help="under which replies are stored and reused (default: as --model)")
-        command.add_argument("--attempts", type=int, default=ReplyLedger.max_attempts, help="calls per prompt and run")
-        return with_model(command)
-
     def with_model(command: argparse.ArgumentParser, required: bool = False) -> argparse.ArgumentParser:
         command.add_argument("--model", required=required, help="package.module:function")
+        command.add_argument("--model-name", help="under which replies are stored and reused (default: as --model)")
+        command.add_argument("--attempts", type=int, default=ReplyLedger.max_attempts, help="calls per prompt and run")
         command.add_argument("--tasks", type=int, help="tasks that call the model (default: those that read the rows)")
         command.add_argument("--concurrency", type=int, default=1, help="model calls in flight per task")
         return command
@@ -332,20 +351,26 @@ def _parser() -> argparse.ArgumentParser:
             default=[],
             choices=SOURCE_TIERS,
             metavar="TABLE",
-            help="tables without line breaks in their values, whose files can be split among tasks",
+            help="tables without line breaks in their values, which need no search for the borders of records",
         )
+        command.add_argument("--whole-files", action="store_true", help="one task a file, for many small or gzip files")
     job("publish-catalog", _publish_catalog)
     members = job("members", _members)
     members.add_argument("group")
     members.add_argument("--add", nargs="+", default=[], metavar="USER")
     members.add_argument("--remove", nargs="+", default=[], metavar="USER")
-    job("compact", _compact).add_argument("table", choices=TABLES, metavar="table")
+    compact = job("compact", _compact)
+    compact.add_argument("table", choices=TABLES, metavar="table")
+    compact.add_argument("--files", type=int, help="how many to write (default: as the table's size calls for)")
     job("sql", _sql).add_argument("statement")
     summary = job("summarise", _summarise)
     summary.add_argument("--by", nargs="+", default=[], metavar="TABLE.COLUMN")
     measure = ("NAME", "FUNCTION", "TABLE", "VALUE")
     summary.add_argument("--measure", nargs=len(measure), action="append", required=True, metavar=measure)
-    job("publish-feed", _publish_feed).add_argument("folder", type=_filled)
+    summary.add_argument("--where", nargs=2, action="append", default=[], metavar=("TABLE", "CONDITION"))
+    publish = job("publish-feed", _publish_feed)
+    publish.add_argument("folder", type=_filled)
+    publish.add_argument("--tasks", type=int, help="tasks that parse the records (default: those that read them)")
     merge = job("merge-feed", _merge_feed)
     merge.add_argument("--indicators", help="published JSON lines to merge in place of the landed records")
     merge.add_argument(
@@ -359,16 +384,21 @@ def _parser() -> argparse.ArgumentParser:
     job("evidence", _evidence).add_argument("incident_id")
     job("export-cells", _export_cells).add_argument("output", help="new folder for the cells")
 
-    with_ledger(job("build-runbook", _build_runbook))
-    for command in (job("learn-runbook", _learn_runbook), job("feedback-loop", _feedback_loop)):
+    with_model(job("build-runbook", _build_runbook))
+    learners = [job("learn-runbook", _learn_runbook), job("try-runbook", _try_runbook)]
+    learners.append(job("feedback-loop", _feedback_loop))
+    for command in learners:
         command.add_argument("--min-rules", type=int, default=Induction.min_rules)
+    extension = job("extend-runbook", _extend_runbook)
+    extension.set_defaults(min_rules=1)
+    for command in (*learners, extension):
         command.add_argument("--max-rules", type=int, default=Induction.max_rules)
         command.add_argument("--min-share", type=Fraction, default=Induction.min_share, help="of gaps, for a new term")
     review = job("review", _review)
     review.add_argument("--approve", nargs="+", default=[], metavar="RULE_ID")
     review.add_argument("--reject", nargs="+", default=[], metavar="RULE_ID")
     review.add_argument("--approve-all", action="store_true", help="approve every rule that is still proposed")
-    triage = with_ledger(job("triage", _triage))
+    triage = with_model(job("triage", _triage))
     triage.add_argument("--limit", type=int, default=SCHEDULED_BATCH, help="incidents to take (default: %(default)s)")
     triage.add_argument("--all", action="store_true", help="take the whole backlog")
     triage.add_argument("--uncovered", action="store_true", help="take all uncovered incidents instead of new ones")
@@ -388,4 +418,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--format", choices=("parquet", "json"), default="parquet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="such as '15 minutes' (default: stop when nothing is left)")
+    stream.add_argument("--renew-hours", type=float, default=24, help="greatest age of the tools' answers in triage")
     return parser

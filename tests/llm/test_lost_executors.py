@@ -3,10 +3,31 @@
 import pytest
 
 from tests.support import AS_IF_LARGE, bag, settings
-from watchfloor.llm.queries import deduplicated_bytes, near_duplicate_components, packed_pieces
+from watchfloor.llm import queries
+from watchfloor.llm.token_files import count_written, write_token_files
+from watchfloor.session import scratch_folder
 
 
-@pytest.mark.parametrize("query", [packed_pieces, near_duplicate_components, deduplicated_bytes])
+def token_counts(spark, tables):
+    docs, separator = queries.read_table(spark, tables, "documents"), 50_256
+    written = write_token_files(docs, queries.byte_pair_codec(), scratch_folder(spark, "tokens"), separator)
+    return count_written(written, separator)
+
+
+JOBS = [
+    token_counts,
+    queries.packed_pieces,
+    queries.near_duplicate_components,
+    queries.toxicity_scores,
+    queries.deduplicated_paragraphs,
+    queries.quality_scores,
+    queries.deduplicated_bytes,
+    queries.nearest_neighbours,
+    queries.benchmark_contamination,
+]
+
+
+@pytest.mark.parametrize("query", JOBS)
 def test_results_survive_lost_shuffle_files(spark, request, tiny_tables, query):
     undisturbed = bag(query(spark, tiny_tables))
     losses = request.getfixturevalue("losses")

@@ -1,12 +1,16 @@
 import base64
+import math
 import random
 import string
 from collections import Counter
+from itertools import pairwise
+
+import zstandard
 
 from tests.llm.texts import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_matches_sql
 from watchfloor.llm import duckdb_sql, queries
-from watchfloor.llm.quality_rules import QualityRules, keep_by_rules, quality_measures
+from watchfloor.llm.quality_rules import PROSE_BANDS, SINGLE_BYTE_LIMITS, QualityRules, keep_by_rules, quality_measures
 
 
 def measured(spark, texts, rules=QualityRules()):
@@ -41,6 +45,47 @@ def test_counts_equal_their_plain_definitions(spark):
     assert [row[:6] for row in measured(spark, texts)] == list(map(plain_counts, texts))
 
 
+def plain_limit(table, column, n_bytes):
+    n_bytes = min(max(n_bytes, table[0][0]), table[-1][0])
+    low, high = next(rows for rows in pairwise(table) if n_bytes <= rows[1][0])
+    return low[column] + (high[column] - low[column]) * math.log(n_bytes / low[0], high[0] / low[0])
+
+
+def plain_reason(text):
+    n_words, *_, failed = plain_counts(text)
+    if failed:
+        return "too_few_words" if n_words < 20 else "repeated_words"
+    data = text.encode()
+    single_byte = sum(byte < 128 for byte in data) >= 0.95 * len(data)
+
+    def fault(part):
+        ratio = len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(part)) / len(part)
+        ceilings = [plain_limit(PROSE_BANDS, 2, len(part)), plain_limit(SINGLE_BYTE_LIMITS, 1, len(part))]
+        if ratio < plain_limit(PROSE_BANDS, 1, len(part)):
+            return "repetitive"
+        return "incompressible" if ratio > min(ceilings[: 1 + single_byte]) else None
+
+    chunks = [data[: start + 2_048][-2_048:] for start in range(0, len(data), 2_048)]
+    letters = Counter(letter for letter in text if letter in string.ascii_letters + string.digits)
+    equal_pairs, total = sum(count * (count - 1) for count in letters.values()), letters.total()
+    if fault(data) or 100 * sum(bool(fault(chunk)) for chunk in chunks) > 30 * len(chunks):
+        return fault(data) or "odd_chunks"
+    is_even = total >= 200 and len(letters) * equal_pairs < 1.1 * total * (total - 1)
+    return "random_letters" if single_byte and is_even else None
+
+
+def test_verdicts_equal_their_plain_definition(spark, tiny_tables):
+    draw = random.Random(1)
+    texts = [*ODD_TEXTS, *(row.text for row in queries.read_table(spark, tiny_tables, "documents").collect())]
+    for size in (20, 60, 200, 900, 30_000):
+        hexes = " ".join(draw.randbytes(3).hex() for _ in range(size))
+        texts += [prose(size, size), noise(size), template(size), hexes, "again " * size]
+        texts += [f"{prose(size, 2 * size)} {noise(size // 3)} {template(size // 8)}"]
+    expected = list(map(plain_reason, texts))
+    assert len(set(expected)) == 7
+    assert [(row.reason, row.kept) for row in measured(spark, texts)] == [(own, own is None) for own in expected]
+
+
 def test_the_word_limits_are_exact(spark):
     def with_repeats(n_other):
         run = " ".join(f"r{number}" for number in range(9))

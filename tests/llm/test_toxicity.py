@@ -1,5 +1,6 @@
 """The insults and the groups in these tests are made-up words."""
 
+from dataclasses import replace
 from itertools import combinations
 from pathlib import Path
 
@@ -61,6 +62,14 @@ def test_the_average_of_machines_has_their_mean_logit():
     assert average(machines).logits(ragged(EXAMPLES)) == pytest.approx(expected, abs=1e-5)
 
 
+def test_machines_that_differ_by_a_rotation_lose_nothing_when_their_average_is_reduced():
+    machine = random_machine(2, range(6))
+    rotation, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(3, 3)))
+    reduced = average([machine, replace(machine, factors=machine.factors @ rotation)]).reduced(3)
+    assert reduced.factors.shape == (6, 3)
+    assert reduced.logits(ragged(EXAMPLES)) == pytest.approx(plain_logits(machine, EXAMPLES), abs=1e-4)
+
+
 @pytest.mark.parametrize(
     ("training", "n_each", "accuracies"),
     [

@@ -9,7 +9,7 @@ length of a factor vector bring the slots that explain nothing to exactly zero,
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,11 @@ class Machine:
         held = Ragged(rows, examples.offsets).where(rows >= 0).distinct()
         return self.bias + _forward(self.weights, self.factors, held)[0]
 
+    def reduced(self, n_factors: int) -> "Machine":
+        """The machine with so many factors whose products of pairs are nearest to this one's."""
+        _, directions = np.linalg.eigh(self.factors.T @ self.factors)
+        return replace(self, factors=self.factors @ directions[:, ::-1][:, :n_factors])
+
 
 def fit_machine(examples: Ragged, labels: np.ndarray, fitting: Fitting = Fitting()) -> Machine:
     """Minimise the penalised logistic loss on one or more sets of slots with labels 0 and 1.

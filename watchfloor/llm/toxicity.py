@@ -55,7 +55,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTrainin
             return Machine(np.empty(0, np.uint32), np.array(log_odds(known)), np.empty(0), np.empty((0, 0)))
         shard = f"pmod(hash(doc_id), {math.ceil(len(known) / training.shard_examples)}) AS shard"
         fitted = map_parts(examples.selectExpr("*", shard), "shard", partial(_fit_shard, training.fitting), _FITTED)
-        return average([_read_machine(row, training.fitting) for row in sorted(fitted.collect())])
+        machines = [_read_machine(row, training.fitting) for row in sorted(fitted.collect())]
+    return average(machines).reduced(training.fitting.n_factors)
 
 
 def toxicity_score(model: Machine, text: Column | str = "text") -> Column:

@@ -24,7 +24,7 @@ from watchfloor.operators.joins import lookup
 PIVOTS = 32
 
 # A bucket's members meet its pivots in tiles of about this many of each, which go to different tasks.
-TILE = 2_048
+TILE = 256
 
 # A sketch cuts the order of hashes into 2**_SKETCH_BITS fragments, and has one bit for each.
 _SKETCH_BITS = 10

@@ -90,6 +90,7 @@ def _document(rows: str) -> str:
 
 
 def _cells(documents: DataFrame) -> DataFrame:
+    """After the parse, no step uses a lambda. So all of them compile into one loop, which copies no row on the way."""
     keys = [column for column in documents.columns if column != "evidence"]
     read = computed_once(documents, tools=readable_evidence("evidence", "string"), strings=_string_cells("evidence"))
     tools = read.selectExpr(*keys, "strings", "explode(tools) AS (tool, rows)")
@@ -97,19 +98,19 @@ def _cells(documents: DataFrame) -> DataFrame:
         *keys,
         "tool",
         f"int(array_position(array({listed(TOOL_PARAMETERS)}, tool), tool)) AS tool_order",
-        "posexplode_outer(zip_with(rows, coalesce(strings[tool], array()), (cells, flags) -> struct(cells, flags)))"
-        " AS (row_no, line)",
-    )
-    cells = rows.where("line IS NULL OR size(line.cells) > 0").selectExpr(
-        "*", "explode_outer(line.cells) AS (field, text)"
-    )
+        "strings",
+        "rows",
+    ).selectExpr("* EXCEPT (rows)", "posexplode_outer(rows) AS (row_no, line)")
+    cells = rows.where("line IS NULL OR size(line) > 0").selectExpr("*", "explode_outer(line) AS (field, text)")
     items = f"""CASE
-        WHEN left(text, 1) IN ('[', '{{') AND line.flags[field] IS NOT TRUE
-            THEN coalesce(transform(from_json(text, 'array<string>'), item -> coalesce(item, 'null')), array(text))
+        WHEN left(text, 1) IN ('[', '{{') AND get(strings[tool], row_no)[field] IS NOT TRUE
+            THEN coalesce(from_json(text, 'array<string>'), array(text))
         WHEN field IN ({listed(DELIMITED_FIELDS)}) THEN array_remove(split(text, ';'), '')
         WHEN text <> '' THEN array(text) END"""
-    return cells.selectExpr("* EXCEPT (line, text)", f"posexplode_outer({items}) AS (place, value)").selectExpr(
-        "* EXCEPT (place, value)", "if(field IS NULL, NULL, coalesce(place, 0)) AS item_no", "value"
+    return cells.selectExpr("* EXCEPT (strings, line, text)", f"posexplode_outer({items}) AS (place, item)").selectExpr(
+        "* EXCEPT (place, item)",
+        "if(field IS NULL, NULL, coalesce(place, 0)) AS item_no",
+        "if(place IS NULL, NULL, coalesce(item, 'null')) AS value",
     )
 
 

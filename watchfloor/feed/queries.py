@@ -17,9 +17,12 @@ PULL_DATE = date(2026, 6, 11)
 
 
 def feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the feed files and return the indicators as written: one typed row per URL, host and hash."""
-    warehouse = Warehouse.trial(spark, sf_dir)
-    return exports.publish_feed(warehouse["feed_records"], warehouse.folder("feed_files")).indicators
+    """Publish the feed files and return the indicators as written: one typed row per URL, host and hash.
+
+    The records are parsed in as many tasks as the session has shuffle partitions, however few files they landed in.
+    """
+    warehouse, tasks = Warehouse.trial(spark, sf_dir), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return exports.publish_feed(warehouse["feed_records"], warehouse.folder("feed_files"), tasks).indicators
 
 
 def feed_indicator_typing(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,10 +27,14 @@ from watchfloor.llm.linkage import Threshold, link_buckets, prefix_buckets, shar
 from watchfloor.llm.minhash import Banding
 from watchfloor.llm.scratch import Keep, scratch_tables
 from watchfloor.llm.segments import anchored_segments, expected_segments
-from watchfloor.llm.words import BYTES_PER_WORD, hash_each, shingle_sets, split_words, text_shingles
+from watchfloor.llm.words import BYTES_PER_WORD, Words, hash_each, shingle_sets, split_words, text_shingles
 from watchfloor.operators.joins import lookup
 from watchfloor.session import stage
 
+# No text that Spark can hold has this many words. While paragraphs and sliding segments are sifted together, the
+# segments' places count from here, so that spans of the two kinds are never joined.
+_SLIDING = 2**30
+
 
 @dataclass(frozen=True)
 class ParagraphRules:
@@ -60,10 +64,10 @@ def find_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> D
     with scratch_tables(docs.sparkSession) as keep:
         sizes = "octet_length(text)", r"regexp_count(text, '\n+') + 1"
         n_bytes, n_lines = docs.selectExpr(*(f"coalesce(sum({size}), 0)" for size in sizes)).first()
-        n_words, n_keys = n_bytes // BYTES_PER_WORD, n_lines * banding.bands
-        by_band = keep(sift_spans(texts, partial(_banded_paragraphs, rules, banding), n_keys))
-        n_segments = expected_segments(n_words, rules.min_words, rules.sliding_width)
-        by_anchor = keep(sift_spans(texts, partial(_sliding_segments, rules), n_segments))
+        n_segments = expected_segments(n_bytes // BYTES_PER_WORD, rules.min_words, rules.sliding_width)
+        sifted = keep(sift_spans(texts, partial(_all_spans, rules, banding), n_lines * banding.bands + n_segments))
+        by_band = sifted.where(f"start < {_SLIDING}")
+        by_anchor = sifted.where(f"start >= {_SLIDING}").withColumn("start", F.col("start") - _SLIDING)
 
         # Exact copies are settled. Only what collides with something different is read again, to be verified.
         collisions = by_band.where("NOT is_copy").selectExpr(*SPAN, "anchor AS bucket", "digest AS set_id")
@@ -141,17 +145,25 @@ def _overlaps(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.selectExpr(*pairs.columns, "bigint(cardinality(array_intersect(a_shingles, b_shingles))) AS overlap")
 
 
-def _banded_paragraphs(rules: ParagraphRules, banding: Banding, chunk: pa.RecordBatch) -> Records:
+def _all_spans(rules: ParagraphRules, banding: Banding, chunk: pa.RecordBatch) -> Records:
+    """The banded paragraphs and the sliding segments, from one reading of the words."""
+    words = split_words(pc.ascii_lower(chunk["text"]))
+    hashes = Ragged(words.hashes(), words.codes.offsets)
+    paragraphs, segments = _banded_paragraphs(rules, banding, words, hashes), _sliding_segments(rules, hashes)
+    segments["start"] += _SLIDING
+    return {name: np.concatenate([column, segments[name]]) for name, column in paragraphs.items()}
+
+
+def _banded_paragraphs(rules: ParagraphRules, banding: Banding, words: Words, hashes: Ragged) -> Records:
     """One span for each band of each line that has words, with the band's key and a digest of the line's set.
 
     A set so small that one more shingle takes it below the threshold can only match its equals, and needs just one key.
     """
-    words = split_words(pc.ascii_lower(chunk["text"]))
     borders = np.searchsorted(words.starts, words.line_borders())
     has_words = np.diff(borders) > 0
     starts, lengths = borders[:-1][has_words], np.diff(borders)[has_words]
     rows = np.searchsorted(words.codes.offsets, starts, "right") - 1
-    sets = shingle_sets(words.hashes(), starts, lengths, rules.width)
+    sets = shingle_sets(hashes.values, starts, lengths, rules.width)
     lines = {"row": rows, "start": starts - words.codes.offsets[rows], "length": lengths, "digest": hash_each(sets)}
     threshold, keys = Threshold.of(rules.similarity), banding.keys(sets)
     tiny = sets.lengths * threshold.denominator < (sets.lengths + 1) * threshold.numerator
@@ -161,9 +173,7 @@ def _banded_paragraphs(rules: ParagraphRules, banding: Banding, chunk: pa.Record
     return {name: np.repeat(column, n_keys) for name, column in lines.items()} | {"anchor": anchors}
 
 
-def _sliding_segments(rules: ParagraphRules, chunk: pa.RecordBatch) -> Records:
-    words = split_words(pc.ascii_lower(chunk["text"]))
-    hashes = Ragged(words.hashes(), words.codes.offsets)
+def _sliding_segments(rules: ParagraphRules, hashes: Ragged) -> Records:
     segments = anchored_segments(hashes, rules.min_words, rules.sliding_width)
     starts = hashes.offsets[segments["row"]] + segments["start"]
     return segments | {"digest": hash_each(slices(hashes.values, starts, starts + segments["length"]))}

@@ -42,6 +42,20 @@ def test_tokens_in_the_same_company_get_similar_vectors_however_the_corpus_is_sp
     assert np.array_equal(vectors, learn_word_vectors(docs.repartition(3), SMALL.indexing))
 
 
+def test_context_sums_of_every_magnitude_add_up_over_several_lanes(spark, monkeypatch):
+    docs = documents(spark, [f"a{count} b{count} " * count + "end" for count in (1, 127, 128, 32_767, 32_768, 70_000)])
+    together = learn_word_vectors(docs.coalesce(1), SMALL.indexing)
+    monkeypatch.setattr("watchfloor.llm.word_vectors.shuffle_partitions", lambda rows: 257)
+    assert np.array_equal(together, learn_word_vectors(docs.repartition(6), SMALL.indexing))
+
+
+def test_a_frequent_token_keeps_the_direction_that_it_has_when_rare(spark):
+    rare = learn_word_vectors(documents(spark, ["left right"]), SMALL.indexing)
+    for count in (128, 32_768):
+        docs = spark.range(0, count, 1, 1).selectExpr("'left right' AS text")
+        assert np.allclose(learn_word_vectors(docs, SMALL.indexing), rare)
+
+
 def test_word_vectors_and_scores_equal_their_plain_definitions(spark):
     texts = [*(prose(seed, 60).replace(" ", "$ " if seed % 3 else " ") for seed in range(60)), *ODD_TEXTS]
     model = train_quality(documents(spark, texts), labels_of(spark, [int(seed % 3 == 0) for seed in range(60)]), SMALL)

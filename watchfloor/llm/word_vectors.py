@@ -6,13 +6,16 @@ number of rows, which bounds the table whatever the vocabulary. The sums are int
 which tasks finish.
 """
 
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchfloor.llm.arrays import Ragged
 from watchfloor.llm.batches import chunks, shuffle_partitions
@@ -21,6 +24,9 @@ from watchfloor.llm.terms import split_terms
 # Tasks send their sums in this many bands of rows, which are added up side by side.
 _BANDS = 256
 
+# The ``rows`` of a band that are not all zero, and their ``sums`` in the narrowest ``type`` of integer that holds them.
+_PART = "band int, rows binary, type string, sums binary"
+
 # The vectors of at most this many tokens are looked up at a time.
 _POOLING_BLOCK = 2**12
 
@@ -40,13 +46,19 @@ def token_hashes(texts: pa.Array) -> Ragged:
 
 
 def learn_word_vectors(docs: DataFrame, indexing: RandomIndexing = RandomIndexing()) -> np.ndarray:
-    """A unit vector for each row of tokens in the whole ``text`` of all ``docs``, and zeros for an unused row."""
-    schema = "band int, sums binary"
-    by_task = docs.select("text").mapInArrow(partial(_sum_contexts, indexing), schema)
-    bands = by_task.repartitionById(min(shuffle_partitions(docs), _BANDS), "band").mapInArrow(_add_bands, schema)
-    sums = np.zeros((_BANDS, indexing.rows // _BANDS * indexing.dimensions), np.float32)
-    for band, packed in bands.collect():  # _BANDS rows
-        sums[band] = np.frombuffer(packed, np.float32)
+    """A unit vector for each row of tokens in the whole ``text`` of all ``docs``, and zeros for an unused row.
+
+    The tasks' sums are added in two steps. In the first, all shuffle partitions share the work, so a band has several
+    lanes where they outnumber the bands. The second adds up each band's lanes.
+    """
+    tasks, add = shuffle_partitions(docs), partial(_add_bands, indexing)
+    lane = F.expr(f"band + {_BANDS} * pmod(hash(sums), {math.ceil(tasks / _BANDS)})")
+    by_task = docs.select("text").mapInArrow(partial(_sum_contexts, indexing), _PART)
+    by_lane = by_task.repartitionById(tasks, lane).mapInArrow(add, _PART)
+    by_band = by_lane.repartition("band").mapInArrow(add, _PART)
+    sums = np.zeros((_BANDS, indexing.rows // _BANDS, indexing.dimensions), np.float32)
+    for part in by_band.collect():  # _BANDS rows
+        _add_part(sums[part.band], part.asDict())
     vectors = sums.reshape(indexing.rows, indexing.dimensions)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
@@ -77,15 +89,26 @@ def _sum_contexts(indexing: RandomIndexing, batches: Iterator[pa.RecordBatch]) -
         for side, (token, neighbour) in enumerate([(rows[pairs], rows[pairs + 1]), (rows[pairs + 1], rows[pairs])]):
             for place, sign in zip(places[side], signs[side]):
                 np.add.at(sums, token * indexing.dimensions + place[neighbour], sign[neighbour])
-    for band, part in enumerate(sums.reshape(_BANDS, -1)):
-        if part.any():
-            yield pa.record_batch({"band": pa.array([band], pa.int32()), "sums": [part.tobytes()]})
+    yield from _parts(enumerate(sums.reshape(_BANDS, -1, indexing.dimensions)))
 
 
-def _add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
+def _add_bands(indexing: RandomIndexing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(partial(np.zeros, (indexing.rows // _BANDS, indexing.dimensions), np.int64))
     for batch in batches:
-        for band, part in zip(batch["band"].to_pylist(), Ragged.from_binary(batch["sums"], "i8")):
-            totals[band] = totals.get(band, 0) + part
-    for band, total in totals.items():
-        yield pa.record_batch({"band": pa.array([band], pa.int32()), "sums": [total.astype(np.float32).tobytes()]})
+        for part in batch.to_pylist():
+            _add_part(totals[part["band"]], part)
+    yield from _parts(totals.items())
+
+
+def _parts(bands: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for band, sums in bands:
+        rows = np.flatnonzero(sums.any(axis=1)).astype(np.int32)
+        if len(rows):
+            narrow = sums[rows].astype(np.min_scalar_type(-np.abs(sums).max() - 1))
+            packed = {"rows": [rows.tobytes()], "type": [narrow.dtype.str], "sums": [narrow.tobytes()]}
+            yield pa.record_batch({"band": pa.array([band], pa.int32()), **packed})
+
+
+def _add_part(total: np.ndarray, part: Mapping) -> None:
+    rows = np.frombuffer(part["rows"], np.int32)
+    total[rows] += np.frombuffer(part["sums"], part["type"]).reshape(len(rows), -1)

@@ -13,6 +13,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.llm.batches import in_small_batches
 from watchfloor.llm.jaccard import drop_near_duplicates
 from watchfloor.llm.packing import pack_documents
 from watchfloor.llm.paragraph_dedup import remove_repeats
@@ -27,7 +28,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Each row is judged by its whole text alone, so repeated rows and other columns pass through.
     """
-    return keep_by_rules(docs)
+    return keep_by_rules(in_small_batches(docs))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Each row is scored by its whole text alone, a null one as an empty one, so repeated rows, rows without an id and
     other columns pass through. Null labels are ignored. If no label or only good ones are left, every row stays.
     """
-    return keep_by_score(docs, train_quality(docs, training_labels(spark, sf_dir, "quality")))
+    return keep_by_score(docs, train_quality(in_small_batches(docs), training_labels(spark, sf_dir, "quality")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Of repeated rows one stays. A text without words is a copy of nothing.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays with all its columns, even if nothing is left of its text. A null text stays null.
     """
-    cleaned = remove_repeats(docs)
+    cleaned = remove_repeats(in_small_batches(docs))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -64,7 +65,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row is packed, also a repeated one or one without an id. A null or empty text is just the end id, a long one
     fills several sequences, and other columns are ignored.
     """
-    return pack_documents(docs, word_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(in_small_batches(docs), word_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -17,12 +17,26 @@ CHUNK_BYTES = 2**21
 # Every row counts as this many bytes more, which also bounds the rows of a chunk of empty texts.
 _ROW_BYTES = 512
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same ``rows``, whose session from now on sends Python two chunks at a time, unless its owner chose a size.
+
+    Each task holds several copies of a batch outside the JVM's heap. The setting stays, as results are computed later.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
+    return rows
+
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in portions of about ``CHUNK_BYTES`` of ``column``."""
     for batch in batches:
         for start, stop in _chunk_borders(batch[column]):
             yield batch.slice(start, stop - start)
+        _release_memory()
 
 
 def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -40,6 +54,7 @@ def map_column(column: Column | str, work: Callable[[pa.Array], pa.Array], retur
         for values in batches:
             for start, stop in _chunk_borders(values.field(0) if pa.types.is_struct(values.type) else values):
                 yield work(values.slice(start, stop - start))
+            _release_memory()
 
     return F.arrow_udf(in_chunks, return_type)(column)
 
@@ -49,8 +64,13 @@ def map_parts(rows: DataFrame, part: str, work: Callable[[pa.Table], pa.Table],
 
     The parts are dealt to the tasks in turn, so that no task gets more than its share by chance.
     """
-    dealt = rows.repartitionById(shuffle_partitions(rows), part)
-    return dealt.groupBy(part).applyInArrow(lambda table: work(table), schema)
+
+    def on_part(table: pa.Table) -> pa.Table:
+        result = work(table)
+        _release_memory()
+        return result
+
+    return rows.repartitionById(shuffle_partitions(rows), part).groupBy(part).applyInArrow(on_part, schema)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -70,6 +90,12 @@ class _WithClass:
         return pickle.loads, (cloudpickle.dumps(self._model),)
 
 
+def _release_memory() -> None:
+    """Arrow and NumPy each keep what they free, and a worker outlives its task, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _chunk_borders(values: pa.Array) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, prepend=-1))

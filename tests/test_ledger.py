@@ -10,9 +10,13 @@ from tests.support import Stopped, bag, by_key, frame, stopping_at, table
 from watchfloor import GUEST
 from watchfloor.governance.masks import REDACTED
 from watchfloor.models.agent import RESULT_HEADING, Agent, investigate
+from watchfloor.models.extraction import HOLDS_FEATURES, extract_with_model
 from watchfloor.models.ledger import ReplyLedger
 from watchfloor.models.prompting import Pace
-from watchfloor.models.routing import route_with_model
+from watchfloor.models.routing import NAMES_A_RULE, route_with_model
+from watchfloor.models.synthesis import draft_with_ledger
+from watchfloor.runbook.job import NoSoundRules, build_runbook
+from watchfloor.runbook.mining import action_plan
 from watchfloor.triage.job import run_triage
 
 
@@ -136,3 +140,44 @@ def test_an_agent_resumes_where_its_model_failed_and_no_privileged_reply_reaches
     guest = warehouse.as_caller(GUEST)
     assert run(guest)["easy"] == ("decided", REDACTED)
     assert set(bag(guest["model_replies"].select("reply", "error"))) == {(REDACTED, None), (None, REDACTED)}
+
+
+def test_an_incident_with_a_garbled_reply_stays_new_and_is_asked_about_again(spark, warehouse):
+    def router(prompt, attempt):
+        return '{"rule_id": "R' if prompt.endswith("garbled") and attempt == 1 else '{"rule_id": "R"}'
+
+    queue = ({"incident_id": text, "narrative": text, "status": "new"} for text in ("clear", "garbled"))
+    warehouse.replace("incidents", table(spark, "incidents", *queue))
+    warehouse.replace("runbook_rules", table(spark, "runbook_rules", {"rule_id": "R", "status": "approved"}))
+    ledger = ReplyLedger(warehouse, "router", tell_attempt=True).expecting(NAMES_A_RULE)
+    for status in ("new", "triaged"):
+        run_triage(warehouse, router=partial(route_with_model, model=router, ask=ledger.answered))
+        assert by_key(warehouse["incidents"], "incident_id", "status") == {"clear": "triaged", "garbled": status}
+    assert reports(warehouse) == {1: (1, 0, 1), 2: (1, 0, 0)}
+
+
+def test_of_the_replies_that_are_stored_already_only_the_unreadable_are_asked_again(spark, warehouse):
+    def reader(prompt, attempt):
+        return "Sorry?" if "vague" in prompt and attempt == 1 else json.dumps({"outcome": f"read {attempt}"})
+
+    def outcomes(ledger):
+        return by_key(extract_with_model(cases, reader, ask=ledger.ask), "investigation_id", "outcome")
+
+    cases = table(spark, "investigations", *({"investigation_id": own, "summary": own} for own in ("plain", "vague")))
+    lenient = ReplyLedger(warehouse, "reader", tell_attempt=True)
+    assert outcomes(lenient) == outcomes(lenient) == {"plain": "read 1", "vague": None}
+    assert outcomes(lenient.expecting(HOLDS_FEATURES)) == {"plain": "read 1", "vague": "read 2"}
+    assert reports(warehouse)[3] == (1, 1, 0)
+
+
+def test_a_draft_without_a_sound_rule_is_not_reused_but_a_good_one_is(spark, warehouse):
+    def drafter(prompt, attempt):
+        plan = json.loads(action_plan([], "shrug" if attempt == 1 else "manual_review"))
+        return json.dumps({"rules": [{"name": f"draft {attempt}", "action_plan": plan}]})
+
+    warehouse.replace("investigations", table(spark, "investigations", {"summary": "mfa fatigue"}))
+    draft = partial(draft_with_ledger, model=drafter, ledger=ReplyLedger(warehouse, "drafter", tell_attempt=True))
+    with pytest.raises(NoSoundRules):
+        build_runbook(warehouse, draft=draft)
+    assert warehouse["dropped_rules"].first().name == "draft 1"
+    assert [build_runbook(warehouse, draft=draft).first().name for _ in range(2)] == ["draft 2"] * 2

@@ -28,11 +28,11 @@ from watchfloor.governance.policy import Policy
 from watchfloor.governance.redaction import publish_redacted
 from watchfloor.learning import classifier
 from watchfloor.models.agent import Agent, advise, answer_chats
-from watchfloor.models.extraction import extract_with_model
+from watchfloor.models.extraction import HOLDS_FEATURES, extract_with_model
 from watchfloor.models.ledger import ReplyLedger
 from watchfloor.models.prompting import Model, Pace
-from watchfloor.models.routing import route_with_model
-from watchfloor.models.synthesis import draft_with_model
+from watchfloor.models.routing import NAMES_A_RULE, route_with_model
+from watchfloor.models.synthesis import draft_with_ledger
 from watchfloor.operators.joins import restrict
 from watchfloor.runbook.induction import Induction
 from watchfloor.runbook.job import build_runbook
@@ -170,8 +170,9 @@ def _build_runbook(warehouse: Warehouse, options: Options) -> None:
     steps = {}
     if options.model:
         model, ledger = _model(options), _ledger(warehouse, options)
-        steps["extract"] = partial(extract_with_model, model=model, pace=_pace(options), ask=ledger.ask)
-        steps["draft"] = partial(draft_with_model, model=model, ask=ledger.ask)
+        reader = ledger.expecting(HOLDS_FEATURES)
+        steps["extract"] = partial(extract_with_model, model=model, pace=_pace(options), ask=reader.ask)
+        steps["draft"] = partial(draft_with_ledger, model=model, ledger=ledger)
     build_runbook(warehouse, **steps).select(*RULE_LISTING).show(truncate=False)
 
 
@@ -214,7 +215,7 @@ def _triage(warehouse: Warehouse, options: Options) -> None:
     """Finish what a stopped run left over, then triage the oldest new incidents, or the uncovered ones again."""
     router = match_incidents
     if options.model:
-        ledger = _ledger(warehouse, options)
+        ledger = _ledger(warehouse, options).expecting(NAMES_A_RULE)
         router = partial(route_with_model, model=_model(options), pace=_pace(options), ask=ledger.answered)
     recover_stopped_run(warehouse)
     if options.uncovered:

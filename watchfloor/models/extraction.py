@@ -19,6 +19,11 @@ INSTRUCTIONS = "\n".join(
     ]
 )
 
+_FEATURES = reply_object(", ".join([*(f"{name} variant" for name in FEATURE_VOCABULARIES), "outcome string"]))
+
+# What a ledger should expect of a reply to these instructions.
+HOLDS_FEATURES = f"{_FEATURES} IS NOT NULL"
+
 
 def extract_with_model(investigations: DataFrame, model: Model, pace: Pace = Pace(), ask: Asker = ask) -> DataFrame:
     """The feature table's rows as ``model`` reads them, with the ``prompt_tail`` it got and its ``raw_reply``.
@@ -28,8 +33,7 @@ def extract_with_model(investigations: DataFrame, model: Model, pace: Pace = Pac
     tail = r"concat('SUMMARY: ', coalesce(summary, ''), '\nNOTES: ', coalesce(detailed_notes, ''))"
     prompts = investigations.selectExpr(*CASE_COLUMNS, f"{tail} AS prompt_tail")
     replies = ask(prompts, INSTRUCTIONS, "prompt_tail", model, pace)
-    lists = ", ".join(f"{name} variant" for name in FEATURE_VOCABULARIES)
-    return computed_once(replies, features=reply_object(f"{lists}, outcome string")).selectExpr(
+    return computed_once(replies, features=_FEATURES).selectExpr(
         *prompts.columns,
         "features IS NOT NULL AS parsed",
         *(f"try_cast(features.{name} AS array<string>) AS {name}" for name in FEATURE_VOCABULARIES),

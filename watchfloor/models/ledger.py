@@ -5,7 +5,7 @@ import math
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.sql import constant_table
 from watchfloor.governance.policy import SERVICE
 from watchfloor.models.prompting import Pace
-from watchfloor.operators.joins import lookup
+from watchfloor.operators.joins import lookup, restrict
 from watchfloor.session import scratch_tables
 from watchfloor.sources.warehouse import Warehouse
 
@@ -32,6 +32,9 @@ class ReplyLedger:
     model's second argument is the number of the attempt, which counts on from earlier runs. Replies are saved after
     about every ``prompts_per_save``, so a run that is stopped loses no more than those.
 
+    A reply counts only if it meets ``usable``, a SQL condition on the column ``reply``. One that does not, as when it
+    was cut off, is stored for inspection, and the next run asks again.
+
     A reply may repeat names and scores from its prompt, so the table masks it. Only someone who can put together that
     whole prompt gets it back.
     """
@@ -42,11 +45,16 @@ class ReplyLedger:
     pause: float = 1.0
     tell_attempt: bool = False
     prompts_per_save: int = 1_000_000
+    usable: str = "true"
 
     def __post_init__(self) -> None:
         if self.max_attempts < 1:
             raise ValueError(f"a run makes at least one attempt, unlike {self.max_attempts}")
 
+    def expecting(self, usable: str) -> "ReplyLedger":
+        """The same ledger for a job that can only use the replies that meet this condition."""
+        return replace(self, usable=usable)
+
     def ask(self, rows: DataFrame, instructions: str, text: str, model: Callable, pace: Pace = Pace()) -> DataFrame:
         """Like :func:`watchfloor.models.prompting.ask`, but the calls are made now and the result reads stored replies.
 
@@ -64,13 +72,23 @@ class ReplyLedger:
     def answered(
         self, rows: DataFrame, instructions: str, text: str, model: Callable, pace: Pace = Pace()
     ) -> DataFrame:
-        """:meth:`ask`, without the rows that have no reply yet. A job then leaves those for its next run."""
-        return self.ask(rows, instructions, text, model, pace).where("reply IS NOT NULL")
+        """:meth:`ask`, without the rows that have no usable reply yet. A job then leaves those for its next run."""
+        return self.ask(rows, instructions, text, model, pace).where(self._is_answered)
+
+    def withdraw(self, asked: DataFrame, reason: str) -> None:
+        """Turn the replies in a result of :meth:`ask` into failures for ``reason``, so that the next run asks again."""
+        warehouse = self.warehouse.as_caller(SERVICE)
+        stored = restrict(warehouse["model_replies"].where("reply IS NOT NULL"), "prompt_id", asked.select("prompt_id"))
+        warehouse.upsert("model_replies", stored.withColumns({"reply": F.lit(None), "error": F.lit(reason)}))
+
+    @property
+    def _is_answered(self) -> str:
+        return f"reply IS NOT NULL AND ({self.usable}) IS TRUE"
 
     def _run(self, prompts: DataFrame, instructions: str, model: Callable, pace: Pace) -> None:
         warehouse = self.warehouse.as_caller(SERVICE)
         run = warehouse["model_runs"].selectExpr("coalesce(max(run), 0) + 1").first()[0]
-        known = warehouse["model_replies"].selectExpr("prompt_id", "attempts", "reply IS NOT NULL AS has_reply")
+        known = warehouse["model_replies"].selectExpr("prompt_id", "attempts", f"{self._is_answered} AS has_reply")
         with scratch_tables(warehouse.spark) as keep:
             listed = keep(prompts.join(known, "prompt_id", "left").sortWithinPartitions("prompt_id"))
             n_prompts, reused = listed.selectExpr("count(*)", "count_if(has_reply)").first()
@@ -78,7 +96,7 @@ class ReplyLedger:
             for portion in _hash_ranges(math.ceil((n_prompts - reused) / self.prompts_per_save)):
                 outcomes = self._call(listed.where(f"has_reply IS NOT TRUE AND {portion}"), instructions, model, pace)
                 saved = warehouse.upsert("model_replies", outcomes.withColumns(stamp))
-                answered += saved.where("reply IS NOT NULL").count()
+                answered += saved.where(self._is_answered).count()
         counts = {"answered": answered, "reused": reused, "unanswered": n_prompts - reused - answered}
         log.log(logging.WARNING if counts["unanswered"] else logging.INFO, "model run %d: %s", run, counts)
         report = constant_table(warehouse.spark, [counts], ", ".join(f"{name} bigint" for name in counts))

@@ -12,6 +12,11 @@ from watchfloor.vocabulary import NO_RULE
 # Every prompt lists the whole runbook, which for most models stops being practical at about this many rules.
 MAX_PROMPT_RULES = 1_000
 
+_ANSWER = f"{reply_object('rule_id string')}.rule_id"
+
+# What a ledger should expect of a routing reply. An unreadable one does not say that no rule fits.
+NAMES_A_RULE = f"{_ANSWER} IS NOT NULL"
+
 
 def routing_instructions(rules: DataFrame, max_rules: int = MAX_PROMPT_RULES) -> str:
     """The start of every routing prompt: the task and the approved rules by id. The narrative follows it.
@@ -53,7 +58,7 @@ def accept_answers(replies: DataFrame, rules: DataFrame) -> DataFrame:
 
     A prompt that the ledger has no reply to is not a verdict of 'NONE'; leave such rows out first.
     """
-    answers = computed_once(replies, answered_rule_id=f"{reply_object('rule_id string')}.rule_id").drop("reply")
+    answers = computed_once(replies, answered_rule_id=_ANSWER).drop("reply")
     approved = approved_rules(rules).selectExpr(
         "rule_id AS answered_rule_id", "rule_id AS matched_rule_id", "scenario_hint"
     )

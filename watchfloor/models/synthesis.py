@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import exprs, listed
+from watchfloor.models.ledger import ReplyLedger
 from watchfloor.models.prompting import Asker, Model, Pace, ask
 from watchfloor.models.replies import drafted_rules
+from watchfloor.plans.repair import screen_rules
 from watchfloor.runbook.mining import scenario_plan
 from watchfloor.runbook.patterns import list_signature
+from watchfloor.session import pin
 from watchfloor.vocabulary import INVESTIGATIVE_STEPS, PLAYS, SCENARIOS, SYMPTOMS
 
 EVIDENCE_HEADING = "PATTERNS:"
@@ -58,3 +61,18 @@ def draft_with_model(features: DataFrame, model: Model, ask: Asker = ask) -> Dat
     drafts = drafted_rules(ask(evidence, INSTRUCTIONS, "evidence", model, Pace()).select("reply"))
     repeated = "row_number() OVER (PARTITION BY rule_id ORDER BY position) > 1"
     return drafts.withColumn("rule_id", F.expr(f"if({repeated}, concat(rule_id, '#', position), rule_id)"))
+
+
+def draft_with_ledger(features: DataFrame, model: Model, ledger: ReplyLedger) -> DataFrame:
+    """:func:`draft_with_model`, where a reply is reused only if it holds a sound rule.
+
+    Otherwise every later run on the same investigations would get the same useless drafts and fail as this one will.
+    """
+
+    def ask_and_screen(*question: object) -> DataFrame:
+        replies = pin(ledger.ask(*question))
+        if screen_rules(drafted_rules(replies.select("reply"))).where("kept").isEmpty():
+            ledger.withdraw(replies, "no drafted rule has a valid plan")
+        return replies
+
+    return draft_with_model(features, model, ask_and_screen)

@@ -4,9 +4,9 @@ import re
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tests.support import AS_IF_LARGE, assert_matches_sql, bag, frame, settings, shuffled_rows
+from tests.support import AS_IF_LARGE, assert_matches_sql, bag, final_plan, frame, settings, shuffled_rows
 from watchfloor.llm import duckdb_sql, queries
-from watchfloor.llm.decontamination import contamination_in, find_contamination
+from watchfloor.llm.decontamination import contamination_in, decontaminate, find_contamination
 from watchfloor.llm.inverted_index import build_postings, find_phrases, terms_of
 
 
@@ -100,3 +100,32 @@ def test_the_sample_documents(spark, sample_tables):
     found = queries.benchmark_contamination(spark, sample_tables)
     assert_matches_sql(found, duckdb_sql.BENCHMARK_CONTAMINATION, sample_tables)
     assert not found.where("contaminated").isEmpty()
+
+
+@pytest.mark.parametrize("max_share", [0, 0.5, 1])
+def test_decontaminating_drops_or_cuts_exactly_the_hit_words(spark, max_share):
+    question = "Which of these twelve rivers flows north into the Arctic sea, Émile?"
+    benchmark = [(1, question), (None, "two words"), (3, None)]
+    filler = "some harmless text, kept as it is.\n" * 3
+    planted = [question, f" ({question}) {filler}", f"{filler}TWO-words {filler}{question}", f"{question} Yes"]
+    texts = [*ODD_TEXTS, *planted, *planted, filler, f"{filler * 3_000}{question} {filler}"]
+    rows = [(number % 3 or None, text, number, "mine") for number, text in enumerate(texts)]
+
+    expected = []
+    for doc_id, text, *others in rows:
+        _, n_words, spans, n_hit, _, _ = brute_force(doc_id, text, benchmark)
+        starts = [word.start() for word in re.finditer(r"[0-9A-Za-z\x80-\U0010FFFF]+|\Z", text or "")]
+        for start, stop in reversed(spans):
+            text = text[: starts[start]] + text[starts[stop] :]
+        expected += [(doc_id, text, *others)] * (n_hit <= max_share * n_words)
+
+    docs = frame(spark, "doc_id bigint, text string, spans int, document string", rows)
+    with settings(spark, AS_IF_LARGE):
+        cleaned = decontaminate(docs, items(spark, benchmark), max_share)
+        assert cleaned.columns == docs.columns and bag(cleaned) == bag(expected)
+        assert not re.search("Python|Arrow", final_plan(cleaned))
+    assert len(rows) - len(expected) >= {0: 9, 0.5: 4, 1: 0}[max_share]
+
+
+def test_decontaminating_an_empty_table_leaves_it_empty(spark):
+    assert decontaminate(frame(spark, "doc_id bigint, text string", []), items(spark, [(1, "a b")])).isEmpty()

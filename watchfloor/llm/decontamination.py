@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.sql import computed_once, exprs
-from watchfloor.llm.inverted_index import build_postings, find_phrases, indexed_documents, terms_of
+from watchfloor.llm.inverted_index import build_postings, find_phrases, indexed_documents, pieces_of, terms_of
 from watchfloor.llm.scratch import scratch_tables
 from watchfloor.operators.joins import lookup
 from watchfloor.session import stage
@@ -49,6 +49,30 @@ def contamination_in(postings: DataFrame, benchmark: DataFrame, width: int = 10,
         )
 
 
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, max_share: float = 0.0, width: int = 10, slop: int = 0
+) -> DataFrame:
+    """``docs`` with all their columns, less what :func:`find_contamination` finds in them.
+
+    A row goes if more than ``max_share`` of its words are hit, so by default for any hit. From the others, the hit
+    words are cut with the separators that follow them; the words that a cut brings together are not searched again.
+    Each row is judged by its text alone, so ids may be null or repeated. A clean, null or empty text stays as it is,
+    and an empty table stays empty.
+    """
+    if not 0 <= max_share <= 1:
+        raise ValueError(f"a share is from 0 to 1, unlike {max_share}")
+    keyed = docs.selectExpr("xxhash64(text) AS doc_id", "struct(*) AS document")
+    found = find_contamination(keyed.select("doc_id", "document.text"), benchmark, width, slop).where("contaminated")
+    hits = found.selectExpr("doc_id", "spans", "n_hit / n_words AS share").distinct()
+    kept = lookup(keyed, hits, ["doc_id"]).where(F.coalesce("share", F.lit(0.0)) <= max_share)
+
+    borders = "array_prepend(spans.stop, -1), array_append(spans.start, cardinality(pieces) - 1)"
+    between = f"zip_with({borders}, (low, high) -> slice(pieces, low + 2, high - low))"
+    rest = F.expr(f"if(spans IS NULL, document.text, array_join(flatten({between}), ''))")
+    split = computed_once(kept, pieces=f"if(spans IS NULL, NULL, {pieces_of('document.text')})")
+    return split.select(F.col("document").withField("text", rest).alias("document")).select("document.*")
+
+
 def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """``(item_id, phrase_id, terms)`` for every ``width`` consecutive words of an item. Equal windows share their id.
 

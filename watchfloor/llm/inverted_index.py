@@ -17,7 +17,8 @@ from watchfloor.functions.sql import exprs
 from watchfloor.operators.joins import lookup, narrow
 from watchfloor.session import Keep, stage
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def terms_of(text: str) -> str:
@@ -25,6 +26,12 @@ def terms_of(text: str) -> str:
     return f"transform({_words(text)}, word -> {_term('word')})"
 
 
+def pieces_of(text: str) -> str:
+    """SQL for a whole text in pieces: what precedes its first word, and then each word with what follows it."""
+    words = f"regexp_extract_all({text}, r'{_WORD}[{_SEPARATORS}]*', 0)"
+    return f"array_prepend({words}, regexp_extract({text}, r'^[{_SEPARATORS}]*', 0))"
+
+
 def build_postings(docs: DataFrame, keep: Keep = stage) -> DataFrame:
     """Index every word of ``docs (doc_id, text)`` in one pass, as rows ``(term, doc, position)`` that ``keep`` stores.
 

@@ -98,3 +98,10 @@ def test_an_extension_adds_its_rules_to_the_stored_ones(run, stocked):
     before = stocked["runbook_rules"].count()
     assert run("extend-runbook", "--max-rules", "1") == run("try-runbook", "--min-rules", "1", "--max-rules", "1") == 0
     assert stocked["runbook_rules"].count() == before + 1
+
+
+def test_a_shortlist_only_advises(run, stocked, capsys):
+    assert run("shortlist", "--afresh", "--length", "2") == 0
+    printed = capsys.readouterr().out
+    assert printed.count("|keep") + printed.count("|approve") == 2 and "|withdraw" in printed
+    assert not stocked.versions("runbook_rules")

@@ -37,6 +37,7 @@ from watchfloor.operators.joins import restrict
 from watchfloor.runbook.induction import Induction
 from watchfloor.runbook.job import build_runbook
 from watchfloor.runbook.review import apply_decisions, approve_all, pending_rules
+from watchfloor.runbook.shortlist import SHORTLIST_LENGTH, consolidate, shortlist
 from watchfloor.session import build_session
 from watchfloor.sources.schemas import TABLES
 from watchfloor.sources.warehouse import Warehouse
@@ -200,6 +201,13 @@ def _feedback_loop(warehouse: Warehouse, options: Options) -> None:
     rules.orderBy("rule_id").select(*RULE_LISTING, "recovered").show(options.rows, truncate=False)
 
 
+def _shortlist(warehouse: Warehouse, options: Options) -> None:
+    """Show the few proposed rules that together would close most gaps. No rule is changed."""
+    pick = consolidate if options.afresh else shortlist
+    picks = pick(warehouse["runbook_rules"], warehouse["incidents"], options.length)
+    picks.orderBy(picks["position"].asc_nulls_last(), "rule_id").show(options.rows, truncate=False)
+
+
 def _review(warehouse: Warehouse, options: Options) -> None:
     """Approve or reject rules, then show those still waiting."""
     decisions = [{"rule_id": rule_id, "status": "approved"} for rule_id in options.approve]
@@ -395,6 +403,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (*learners, extension):
         command.add_argument("--max-rules", type=int, default=Induction.max_rules)
         command.add_argument("--min-share", type=Fraction, default=Induction.min_share, help="of gaps, for a new term")
+    picking = job("shortlist", _shortlist)
+    picking.add_argument("--length", type=int, default=SHORTLIST_LENGTH, help="rules at most (default: %(default)s)")
+    picking.add_argument("--afresh", action="store_true", help="let approved rules compete, and say which could go")
     review = job("review", _review)
     review.add_argument("--approve", nargs="+", default=[], metavar="RULE_ID")
     review.add_argument("--reject", nargs="+", default=[], metavar="RULE_ID")

@@ -1,7 +1,8 @@
 """The results of the runbook queries in plain DuckDB SQL."""
 
 from watchfloor.functions.duckdb_sql import RIGHT_PLAYS, fold, trim, words
-from watchfloor.plans.duckdb_sql import LAST_STEPS, REPAIRED
+from watchfloor.plans.duckdb_sql import LAST_STEPS, PLAN_VALIDATION, REPAIRED
+from watchfloor.runbook.shortlist import SHORTLIST_LENGTH
 from watchfloor.vocabulary import INVESTIGATIVE_STEPS, PLAYS, SCENARIOS, SYMPTOMS
 
 
@@ -83,6 +84,44 @@ FROM runbook_rules LEFT JOIN plays USING (rule_id) LEFT JOIN firings USING (rule
 LEFT JOIN {RIGHT_PLAYS} USING (scenario_label)
 WHERE status = 'proposed' GROUP BY rule_id, play"""
 
+# One step of the greedy cover: the best rule for the firings that are still open, and the firings that it leaves.
+_PICK = """
+pick_{0} AS MATERIALIZED (
+    SELECT {1} AS position, rule_id, play, count(*) AS recovered, count(*) FILTER (play = right_play) AS correct,
+           count(*) FILTER (play <> right_play) AS wrong, at_risk
+    FROM open_{0} GROUP BY rule_id, play, at_risk HAVING recovered - 2 * wrong - at_risk > 0
+    ORDER BY recovered - 2 * wrong - at_risk DESC, rule_id LIMIT 1),
+open_{1} AS MATERIALIZED (FROM open_{0} ANTI JOIN (FROM open_{0} SEMI JOIN pick_{0} USING (rule_id)) USING (number))"""
+
+
+def _cover(in_use: str, offered: str) -> str:
+    """The picks among the rules that meet ``offered``, for the incidents that those which meet ``in_use`` miss."""
+    return f"""
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS number, right_play, {fold("narrative")} AS text
+        FROM incidents LEFT JOIN {RIGHT_PLAYS} USING (scenario_label)),
+    plays AS (SELECT rule_id, args ->> 'play' AS play FROM {LAST_STEPS} WHERE action = 'recommend_action'),
+    firings AS MATERIALIZED (
+        SELECT DISTINCT rule_id, status, play, number, right_play,
+               bool_or({in_use}) OVER (PARTITION BY number) AS taken,
+               bool_or({in_use}) OVER (PARTITION BY number, play) AS is_bid
+        FROM {RULE_TOKENS} LEFT JOIN plays USING (rule_id) JOIN texts ON contains(text, token)),
+    open_0 AS MATERIALIZED (
+        SELECT *, count(*) FILTER (taken AND play <> right_play AND NOT is_bid) OVER (PARTITION BY rule_id) AS at_risk
+        FROM firings ANTI JOIN ({PLAN_VALIDATION}) USING (rule_id)
+        WHERE {offered} AND play IS NOT NULL QUALIFY NOT taken),
+    {",".join(_PICK.format(step, step + 1) for step in range(SHORTLIST_LENGTH))}
+    {" UNION ALL ".join(f"SELECT * FROM pick_{step}" for step in range(SHORTLIST_LENGTH))}"""
+
+
+REVIEW_SHORTLIST = _cover("status = 'approved'", "status = 'proposed'")
+
+RUNBOOK_CONSOLIDATION = f"""
+SELECT position, rule_id, play, recovered, correct, wrong, at_risk,
+       CASE WHEN status = 'proposed' THEN 'approve' WHEN position > 0 THEN 'keep' ELSE 'withdraw' END AS advice
+FROM runbook_rules LEFT JOIN ({_cover("false", "status IN ('approved', 'proposed')")}) USING (rule_id)
+WHERE status = 'approved' OR position > 0"""
+
 RULE_TOKEN_COVERAGE = f"""
 WITH holders AS (
     SELECT token, count(*) AS rules, count(*) FILTER (status = 'approved') AS approved FROM {RULE_TOKENS} GROUP BY ALL),

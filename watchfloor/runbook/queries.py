@@ -11,6 +11,7 @@ from watchfloor.runbook.backtest import backtest, token_coverage
 from watchfloor.runbook.features import extract_features
 from watchfloor.runbook.job import build_runbook, propose_rules
 from watchfloor.runbook.review import approve_all, pending_rules
+from watchfloor.runbook.shortlist import consolidate, shortlist
 from watchfloor.sources.warehouse import Warehouse
 
 # Who signs off the runbook, and when.
@@ -66,6 +67,18 @@ def review_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pending_rules(Warehouse.reading(spark, sf_dir)["runbook_rules"])
 
 
+def review_shortlist(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The few proposed rules that together would close most of the approved runbook's gaps, at the least harm."""
+    tables = Warehouse.reading(spark, sf_dir)
+    return shortlist(tables["runbook_rules"], tables["incidents"])
+
+
+def runbook_consolidation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A compact runbook out of the approved and the proposed rules: which to keep, to approve and to withdraw."""
+    tables = Warehouse.reading(spark, sf_dir)
+    return consolidate(tables["runbook_rules"], tables["incidents"])
+
+
 def rule_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each proposed rule would have fired on all incidents so far, and been right."""
     tables = Warehouse.reading(spark, sf_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from watchfloor.cases.evidence import EVIDENCE_SIZES
 from watchfloor.functions.sql import computed_once
 from watchfloor.functions.times import newest_first
-from watchfloor.operators.joins import Keys, lookup, restrict
+from watchfloor.operators.joins import Keys, lookup, lookup_each, restrict
 from watchfloor.operators.reduce import first_per_key
 from watchfloor.sources.schemas import Tables
 from watchfloor.tools.accounts import latest_scores
@@ -53,5 +53,10 @@ def case_files(tables: Tables, incident_ids: Keys | None = None) -> DataFrame:
         keys = incidents.selectExpr("coalesce(indicator_value, '')", "coalesce(account_id, '')").first()
         value, account_id = keys or ("", "")
     advice = standing_recommendations(tables["triage_recommendations"]).drop("recommendation_id")
-    files = lookup(incidents.join(advice, "incident_id", "left"), feed_verdicts(tables, value), ["indicator_value"])
-    return lookup(files, risk_cards(tables, account_id).withColumnRenamed("status", "account_status"), ["account_id"])
+    verdicts = feed_verdicts(tables, value)
+    cards = risk_cards(tables, account_id).withColumnRenamed("status", "account_status")
+    if incident_ids is None:
+        sections = {"incident_id": advice, "indicator_value": verdicts, "account_id": cards}
+        return lookup_each(incidents, sections, together="account_id")
+    files = lookup(incidents.join(advice, "incident_id", "left"), verdicts, ["indicator_value"])
+    return lookup(files, cards, ["account_id"])

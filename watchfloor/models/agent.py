@@ -18,7 +18,7 @@ from watchfloor.governance.memberships import privileged_now
 from watchfloor.governance.policy import GUEST, Policy
 from watchfloor.models.prompting import Asker, Model, Pace, ask
 from watchfloor.models.replies import reply_object, requested_incidents, with_decision
-from watchfloor.operators.joins import lookup, restrict
+from watchfloor.operators.joins import lookup, narrow, restrict
 from watchfloor.session import stage
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.tools.registry import TOOLS, tool_specs
@@ -119,9 +119,10 @@ def answer_chats(
     requests = stage(lookup(chats, members, ["caller"]).fillna(False, ["privileged"]))
 
     def reports(privileged: bool) -> DataFrame:
-        asked_about = requests.where(F.col("privileged") == privileged).select("incident_ref")
+        asked_about = requests.where(f"found AND privileged = {privileged}").selectExpr("incident_ref AS incident_id")
+        nearby = narrow(incidents, asked_about, ["incident_id"])
         seen = warehouse if privileged else warehouse.as_caller(GUEST)
-        found = investigate(seen, restrict(incidents, "incident_id", asked_about), agent)
+        found = investigate(seen, restrict(nearby, "incident_id", asked_about), agent)
         return found.selectExpr("*", "incident_id AS incident_ref", f"{privileged} AS privileged")
 
     answered = lookup(requests, reports(True).union(reports(False)), ["incident_ref", "privileged"])

@@ -1,6 +1,7 @@
 """Joins from many rows to one, shaped so that adaptive execution can split a hot key."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ NARROWING_SLOTS = 2**20
 # ``near`` writes up to this many keys into a filter.
 FILTERED_KEYS = 200
 
+# ``lookup_each`` gives a task about this many rows at most, and holds their matches in memory.
+PART_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class FewKeys:
@@ -49,6 +53,28 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how:
     return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], together: str) -> DataFrame:
+    """:func:`lookup` in several ``tables``, each by its own key, for wide stored ``rows`` that are shuffled only once.
+
+    The rows are dealt into parts, and each table sends a part one copy of every row that it needs. A hot key therefore
+    costs a row per part. Rows that share the key ``together`` share a part, unless there are too many of them.
+    """
+    n_parts = max(math.ceil(rows.count() / PART_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    sizes = rows.groupBy(F.col(together).alias("_crowded")).agg(F.expr("count(*) AS _size"))
+    crowded = F.broadcast(sizes.where(f"_size > {PART_ROWS // 4}"))  # at most four keys for each part
+    spread = f"if(_size IS NULL, xxhash64({together}), xxhash64({', '.join(tables)}))"
+    placed = rows.join(crowded, F.expr(f"{together} <=> _crowded"), "left").select(
+        *rows.columns, F.expr(f"int(pmod({spread}, {n_parts})) AS _part")
+    )
+    joined = placed.repartitionById(n_parts, "_part")
+    for key, table in tables.items():
+        wanted = placed.groupBy(key).agg(F.expr("collect_set(_part) AS _parts"))
+        copies = table.join(wanted, key).selectExpr("* EXCEPT (_parts)", "explode(_parts) AS _to")
+        sent = copies.withColumnRenamed(key, "_key").repartitionById(n_parts, "_to").hint("shuffle_hash")
+        joined = joined.join(sent, F.expr(f"_part = _to AND {key} = _key"), "left").drop("_to", "_key")
+    return joined.drop("_part")
+
+
 def distinct_keys(spark: SparkSession, keys: Keys, name: str) -> DataFrame:
     """The distinct ``keys`` as a table with the one column ``name``."""
     if isinstance(keys, Sequence):

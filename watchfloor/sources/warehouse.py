@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import threading
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -24,6 +25,9 @@ from watchfloor.sources.versions import REPLACE, Location, Version, Versions
 # In a rewrite's folder, the changes as they were given. Scans of the table pass over names that start this way.
 _CHANGES = "_changes/rows"
 
+# Spark replaces a view by dropping and creating it, which fails if two threads do so at once.
+_VIEW_LOCK = threading.Lock()
+
 
 def new_batch_name() -> str:
     """A name for a batch of writes that no other run has used."""
@@ -171,8 +175,9 @@ class Warehouse:
         path = Versions(self.spark, self.folder(name)).publish(write, kind, batch)
         for published in Location(self.spark, self.folder(f"views/{name}")).children():
             view = "`{}`.{}".format(*published.split("."))
-            if self.spark.catalog.tableExists(view):  # a catalog that is held in memory ends with its process
-                self._define_view(name, view)
+            with _VIEW_LOCK:
+                if self.spark.catalog.tableExists(view):  # a catalog that is held in memory ends with its process
+                    self._define_view(name, view)
         return path
 
     def _layout(self, name: str) -> Layout:

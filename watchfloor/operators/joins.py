@@ -118,10 +118,14 @@ def narrow(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def near(keys: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """:func:`narrow` to stored ``keys``. A few become a filter instead, by which a Parquet scan skips row groups."""
+    """:func:`narrow` to stored ``keys``. A few become a filter instead, by which a Parquet scan skips row groups.
+
+    More keys than slots would let most rows through anyway, so then all stay and nothing is broadcast.
+    """
     few = keys.select(*on).take(FILTERED_KEYS + 1)
     if len(few) > FILTERED_KEYS:
-        return lambda rows: narrow(rows, keys, on)
+        n_keys = keys.select(F.approx_count_distinct(F.xxhash64(*on))).first()[0]
+        return lambda rows: rows if n_keys > NARROWING_SLOTS else narrow(rows, keys, on)
     values = {name: [row[name] for row in few] for name, kind in keys.dtypes if name in on and kind == "string"}
     filters = [f"({_among(name, own)} OR {name} IS NULL AND {None in own})" for name, own in values.items()]
     return lambda rows: rows.where(" AND ".join(filters) or "true")

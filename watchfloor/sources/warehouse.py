@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +41,14 @@ class Warehouse:
     ``root`` receives everything that jobs write. ``source`` is an optional folder of ``<table>.parquet``
     inputs, which is only ever read: changes to those tables are kept under ``root`` as well. Files that are
     added to a source table later, under new names, show through, until the table is replaced or compacted.
+    ``source_paths`` names the source tables that lie elsewhere, such as a queue with a landing folder of its own.
     """
 
     spark: SparkSession
     root: str | None = None
     source: str | None = None
     caller: Identity = GUEST
+    source_paths: Mapping[str, str] = dataclasses.field(default_factory=dict, hash=False)
 
     @classmethod
     def reading(cls, spark: SparkSession, source: str, caller: Identity = SERVICE) -> Warehouse:
@@ -194,7 +196,8 @@ class Warehouse:
         create_tagged_view(self.spark, view, name, self._layout(name).statement())
 
     def _source_path(self, name: str) -> str:
-        return f"{self.source}/{name}.parquet"
+        return self.source_paths.get(name, f"{self.source}/{name}.parquet")
 
     def _in_source(self, name: str) -> bool:
-        return self.source is not None and Location(self.spark, self._source_path(name)).exists()
+        has_path = self.source is not None or name in self.source_paths
+        return has_path and Location(self.spark, self._source_path(name)).exists()

@@ -62,7 +62,10 @@ class BucketedAnswers:
 
 
 class StaticSide:
-    """The ``rules`` that a stream follows and the ``answers`` of their tools, in scratch space until it is closed."""
+    """The ``rules`` that a stream follows and the ``answers`` of their tools, in scratch space until it is closed.
+
+    With 0 ``buckets``, the tools answer each batch's own calls, from the tables as they were at the last renewal.
+    """
 
     def __init__(self, warehouse: Warehouse, buckets: int, max_age_seconds: float):
         self._warehouse, self._buckets, self._max_age = warehouse, buckets, max_age_seconds
@@ -79,11 +82,12 @@ class StaticSide:
             return
         self.rules = warehouse["runbook_rules"]
         require_approved_rules(self.rules)
-        called = plan_outlines(approved_rules(self.rules)).selectExpr("explode(calls.tool)").distinct().collect()
+        called = plan_outlines(approved_rules(self.rules)).selectExpr("explode(calls.tool)").distinct()
+        to_store = [tool for (tool,) in called.collect()] if self._buckets else []
         self.close()
         folder = self._scratch.enter_context(scratch_space(warehouse.spark))
         tables = {name: warehouse[name] for name in TOOL_TABLES}
-        self.answers = BucketedAnswers.build(tables, [tool for (tool,) in called], folder, self._buckets)
+        self.answers = BucketedAnswers.build(tables, to_store, folder, self._buckets)
         self._basis, self._built = basis, time.monotonic()
 
     def close(self) -> None:

@@ -31,9 +31,13 @@ def start_triage(
     there, so replays, redeliveries and batch runs in between do no harm. The answers of the tools that the rules call
     are stored at the start, in as many ``buckets`` as there are shuffle partitions unless given. They are renewed when
     the runbook or the caller's privilege changes, and when they are older than ``max_age_seconds``.
+
+    A single batch cannot repay storing the answers to every key. Unless ``buckets`` is given, its tools answer just the
+    calls that it makes, likewise from the tables as they were at the start.
     """
     spark = warehouse.spark
-    static = StaticSide(warehouse, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), max_age_seconds)
+    usual_buckets = 0 if landing.in_one_batch else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    static = StaticSide(warehouse, buckets or usual_buckets, max_age_seconds)
 
     def triage(landed: DataFrame, batch: str) -> None:
         static.refresh()
@@ -41,12 +45,11 @@ def start_triage(
         queued = warehouse.around("incidents", landed).selectExpr("incident_id", "struct(status) AS queued")
         once = last_per_key(landed, ["incident_id"], ["status = 'new'", "created_at"])
         with scratch_tables(spark) as keep:
-            arrived = keep(once.join(queued, "incident_id", "left"))
-            unknown = arrived.where("queued IS NULL")
+            waiting = keep(once.join(queued, "incident_id", "left").where("queued IS NULL OR queued.status = 'new'"))
+            unknown = waiting.where("queued IS NULL")
             if not unknown.isEmpty():
                 warehouse.append("incidents", unknown)
-            waiting = arrived.where("queued IS NULL OR queued.status = 'new'").drop("queued")
-            triage_incidents(warehouse, new_incidents(waiting), static.rules, router, static.answers)
+            triage_incidents(warehouse, new_incidents(waiting.drop("queued")), static.rules, router, static.answers)
 
     with ExitStack() as scratch:
         scratch.enter_context(closing(static)).refresh()

@@ -36,6 +36,11 @@ class Landing:
     files_per_batch: int | None = None
     every: str | None = None
 
+    @property
+    def in_one_batch(self) -> bool:
+        """Whether a job takes all that has landed at once and then stops."""
+        return not (self.every or self.files_per_batch)
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The landed files as a stream with the declared schema of ``table``."""
         reader = spark.readStream.format(self.file_format).schema(TABLES[table].columns)

@@ -19,7 +19,11 @@ def latest_scores(scores: DataFrame, *columns: str) -> DataFrame:
     """
     needed = dict.fromkeys(("account_id", *columns, *SCORE_ORDER))
     history = scores.where("account_id IS NOT NULL").selectExpr(*needed)
-    return last_per_key(history, ["account_id"], SCORE_ORDER).selectExpr("account_id", *columns)
+    keys = ["account_id"]
+    if not scores.isStreaming:  # a stream's stored state is keyed by the account alone
+        # The history is sorted by its keys, and a number sorts faster than ids that all begin alike.
+        history, keys = history.withColumn("_hash", F.xxhash64("account_id")), ["_hash", *keys]
+    return last_per_key(history, keys, SCORE_ORDER).selectExpr("account_id", *columns)
 
 
 def current_risk(tables: Tables, account_ids: Keys | None = None) -> DataFrame:

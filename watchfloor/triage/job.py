@@ -19,7 +19,7 @@ from watchfloor.runbook.review import approved_rules, require_approved_rules
 from watchfloor.sources.warehouse import Warehouse, new_batch_name
 from watchfloor.triage.evidence import Toolbox, call_id, gather_evidence, with_row_counts
 from watchfloor.triage.matching import match_incidents, new_incidents, uncovered_incidents
-from watchfloor.vocabulary import NO_RULE
+from watchfloor.vocabulary import NO_RULE, TOOL_PARAMETERS
 
 log = logging.getLogger(__name__)
 
@@ -155,8 +155,10 @@ def record_evidence(
     """Make the tool calls of stored ``decisions``, and store each decision's outcome with references to the rows."""
     calls = decisions.selectExpr("incident_id", "posexplode(calls) AS (place, call)").select("*", "call.*")
     counted = with_row_counts(calls, gather_evidence(warehouse, calls, run_id, toolbox=toolbox))
-    in_plan_order = F.expr("sort_array(collect_list(struct(place, row_count))).row_count AS row_counts")
-    cited = "zip_with(calls, row_counts, (call, n) -> struct(call.tool, call.argument, call.call_id, n AS row_count))"
+    # A plan calls each tool once at most, so the counts fit a fixed number of cells, which Spark fills without sorting.
+    cells = ", ".join(f"max(if(place = {place}, row_count, NULL))" for place in range(len(TOOL_PARAMETERS)))
+    in_plan_order = F.expr(f"array({cells}) AS row_counts")
+    cited = "transform(calls, (call, n) -> struct(call.tool, call.argument, call.call_id, row_counts[n] AS row_count))"
     outcomes = decisions.join(counted.groupBy("incident_id").agg(in_plan_order), "incident_id", "left")
     outcomes = outcomes.withColumn("evidence_calls", F.expr(f"coalesce({cited}, array())"))
     return TriageRecord(warehouse.append("triage_outcomes", outcomes, run_id))
